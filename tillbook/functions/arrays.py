@@ -1,23 +1,22 @@
 """Grouping and summing inside the short lists that belong to one ticket."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.functions.records import Fields, Record, pick, struct_of
-
-_SUM_TYPE = "decimal(28,4)"
+from tillbook.functions.money import MONEY_TOTAL
+from tillbook.functions.records import Fields, Record, struct_of
 
 
 def array_sum(items: Column, addend: Callable[[Record], Column]) -> Column:
-    """Sum an amount over an array of structs as SQL does: nulls are skipped, none gives null."""
+    """Sum cents over an array of structs as SQL does: nulls are skipped, none gives null."""
 
-    def add(total: Column, amount: Column) -> Column:
-        return F.coalesce(total + amount, total, amount).try_cast(_SUM_TYPE)
+    def add(total: Column, item: Column) -> Column:
+        amount = addend(item.getField)
+        return F.coalesce(total + amount, total, amount).try_cast(MONEY_TOTAL)
 
-    amounts = F.transform(items, lambda item: addend(item.getField))
-    return F.aggregate(amounts, F.lit(None).cast(_SUM_TYPE), add)
+    return F.aggregate(items, F.lit(None).cast(MONEY_TOTAL), add)
 
 
 def array_any(items: Column, condition: Callable[[Record], Column]) -> Column:
@@ -25,22 +24,14 @@ def array_any(items: Column, condition: Callable[[Record], Column]) -> Column:
     return F.exists(items, lambda item: condition(item.getField))
 
 
-def array_group_by(
-    items: Column, keys: Sequence[str], summarise: Callable[[Column], Fields]
-) -> Column:
-    """One struct per distinct key, in key order: the key and a summary of its items."""
-
-    def key_of(item: Column) -> Column:
-        return struct_of(pick(item.getField, *keys))
-
-    def members(key: Column) -> Column:
-        return F.filter(items, lambda item: key_of(item) == key)
+def array_group_by(items: Column, key: str, summarise: Callable[[Column], Fields]) -> Column:
+    """One struct per distinct value of a field, in order: the value and a summary of its items."""
 
-    def summary(group: Column) -> Column:
-        return struct_of(pick(group[0].getField, *keys) | summarise(group))
+    def members(value: Column) -> Column:
+        return F.filter(items, lambda item: item[key].eqNullSafe(value))
 
-    distinct_keys = F.sort_array(F.array_distinct(F.transform(items, key_of)))
-    return F.transform(F.transform(distinct_keys, members), summary)
+    groups = F.transform(F.sort_array(F.array_distinct(items[key])), members)
+    return F.transform(groups, lambda group: struct_of({key: group[0][key]} | summarise(group)))
 
 
 def array_flat_map(items: Column, expand: Callable[[Column], Column]) -> Column:

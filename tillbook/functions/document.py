@@ -14,8 +14,8 @@ from tillbook.config import Rules
 from tillbook.functions.dates import dashed_date
 from tillbook.functions.fiscal import printed_number
 from tillbook.functions.headers import attributes
-from tillbook.functions.lines import printed_discount, printed_line, printed_tax
-from tillbook.functions.records import Fields, struct_of
+from tillbook.functions.lines import OWN, printed_discount, printed_line, printed_tax
+from tillbook.functions.records import Fields, Record, struct_of
 from tillbook.functions.styles import AmountStyle
 from tillbook.functions.totals import allowance_total, legal_totals, printed_rate
 
@@ -65,7 +65,7 @@ class Layout:
                 "issueDate": head["issue_date"],
                 "issueTime": head["issue_time"],
                 "invoiceTypeCode": head["type_code"],
-                "lineCountNumeric": F.size("lines"),
+                "lineCountNumeric": F.col("line_count"),
                 "resolucionNotes": number["resolution_notes"],
                 "plazo": head["instalments"],
                 "subtotal": self.style.no_amount(),
@@ -101,7 +101,7 @@ class Layout:
                 "taxInclusiveAmountCurrencyCode": currency,
                 "payableAmountCurrencyCode": currency,
                 "invoiceCurrencyCode": currency,
-                "lines": _unless_empty("lines", lambda line: self.line(line)),
+                "lines": _unless_empty("lines", lambda line: self.line(line.getField)),
                 "payments": _unless_empty("payments", _payment),
                 "totalTaxes": _unless_empty("taxes", lambda rate: self.rate(rate)),
                 "allowanceCharge": F.transform("allowances", lambda each: self.allowance(each)),
@@ -112,14 +112,24 @@ class Layout:
             }
         )
 
-    def line(self, line: Column) -> Column:
-        """An invoice line with its one tax entry and its one discount entry."""
+    def line(self, line: Record) -> Column:
+        """An invoice line with its one tax entry and its one discount entry.
+
+        Most lines are own goods other than the bag. Saying so once lets Spark fold away, for
+        those lines, the choices in all forty fields.
+        """
+        usual = {"kind": F.lit(OWN), "is_bag": F.lit(False)}
+        is_usual = (line("kind") == OWN) & ~line("is_bag")
+        as_usual = self._line(lambda name: usual[name] if name in usual else line(name))
+        return F.when(is_usual, as_usual).otherwise(self._line(line))
+
+    def _line(self, line: Record) -> Column:
         currency = F.lit(self.rules.currency)
-        body = printed_line(line.getField, self.style)
+        body = printed_line(line, self.style)
         return struct_of(
             {
                 "lineSchemeId": body["scheme_id"],
-                "lineId": line["line_id"],
+                "lineId": line("line_id"),
                 "invoicedQuantityValue": body["quantity"],
                 "lineExtensionAmountInvoiceLineCurrencyCode": currency,
                 "lineExtensionAmountInvoiceLineValue": body["line_amount"],
@@ -138,10 +148,10 @@ class Layout:
                 "mndtSubtotal": body["mandate_subtotal"],
                 "mndtSubtotalConImpuesto": body["mandate_subtotal_with_tax"],
                 "priceAmountAlertnativeConditionPriceCurrencyCode": F.when(
-                    line["is_bag"], currency
+                    line("is_bag"), currency
                 ),
                 "priceAmountAlertnativeConditionPriceValue": body["alternative_price"],
-                "taxes": F.array(self._tax(printed_tax(line.getField, self.style, self.rules))),
+                "taxes": F.array(self._tax(printed_tax(line, self.style, self.rules))),
                 "allowanceCharges": F.array(self._line_discount(line)),
             }
         )
@@ -185,9 +195,9 @@ class Layout:
             }
         )
 
-    def _line_discount(self, line: Column) -> Column:
+    def _line_discount(self, line: Record) -> Column:
         currency = F.lit(self.rules.currency)
-        discount = printed_discount(line.getField, self.style)
+        discount = printed_discount(line, self.style)
         return struct_of(
             {
                 "amountValue": discount["amount"],

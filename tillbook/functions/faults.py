@@ -1,6 +1,6 @@
 """The ways in which a ticket gives no invoice, a partial one or several."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +22,8 @@ WITHHOLDING_REASONS = ("zero_gross", "bad_code", "wide_terminal")
 # Amounts from these on take more than the ten characters that invoice layouts allow.
 WIDE_POSITIVE, WIDE_NEGATIVE = 10_000_000, -1_000_000
 
+TENDER_FACTS = ("allowance_tender", "bad_tender", "wide_tender_till")
+
 
 def any_row(condition: Callable[[Record], Column]) -> Column:
     """The ``Tester`` for use in ``agg``."""
@@ -51,13 +53,14 @@ def line_facts(any_of: Tester, sum_of: Summer) -> Fields:
     }
 
 
-def tender_facts(any_of: Tester, rules: Rules) -> Fields:
-    """What ``reasons`` needs to know about a ticket's tenders."""
-    return {
-        "allowance_tender": any_of(lambda tender: ~is_payment(tender, rules)),
-        "bad_tender": any_of(lambda tender: has_non_digit(tender("medio_pago"))),
-        "wide_tender_till": any_of(lambda tender: is_wide_till(tender("terminal_pos"))),
-    }
+def tender_facts(rules: Rules) -> Fields:
+    """What ``reasons`` needs to know about a ticket's tenders, as aggregates."""
+    conditions = (
+        ~is_payment(F.col, rules),
+        has_non_digit(F.col("medio_pago")),
+        is_wide_till(F.col("terminal_pos")),
+    )
+    return dict(zip(TENDER_FACTS, map(F.bool_or, conditions)))
 
 
 def header_facts(any_of: Tester) -> Fields:
@@ -70,10 +73,15 @@ def number_facts(any_of: Tester) -> Fields:
     return {"wide_fiscal_till": any_of(lambda number: is_wide_till(number("nro_terminal")))}
 
 
+def combined(facts: Iterable[str]) -> Fields:
+    """Aggregates that give the named facts of a ticket from those of its parts."""
+    return {name: F.sum(name) if name == "printed_gross" else F.bool_or(name) for name in facts}
+
+
 def reasons(facts: Record) -> Column:
-    """The reasons that apply to a ticket. The four counts among its facts must not be null."""
-    headers, numbers, stores = facts("header_count"), facts("number_count"), facts("store_count")
-    own_classes = facts("own_classes")
+    """The reasons that apply to a ticket."""
+    headers, numbers = facts("header_count"), facts("number_count")
+    stores, own_classes = F.size(facts("profiles")), F.size(facts("own"))
     is_complete = F.least(headers, numbers, stores) > 0
     has_repeats = F.greatest(headers, numbers, stores, own_classes) > 1
     share_of_nothing = (facts("allowance_base") == 0) & facts("allowance_tender")

@@ -9,7 +9,6 @@ from tillbook.functions.keys import store_number
 from tillbook.functions.money import money, whole
 from tillbook.functions.records import Fields, Record, is_true
 from tillbook.functions.text import has_non_digit, last_chars, without_leading_zeros
-from tillbook.functions.totals import Summer
 
 # Tenders of one ticket that differ in any of these give separate headers.
 HEADER_KEY = ("fecha_hora", "customer", "issue_time")
@@ -61,14 +60,15 @@ def is_payment(tender: Record, rules: Rules) -> Column:
     return ~is_true(tender("medio_pago").isin(*rules.allowance_tenders))
 
 
-def header_amounts(sum_of: Summer, rules: Rules) -> Fields:
-    """A header's takings and the two kinds of tender that pay nothing, in whole pesos."""
+def header_amounts(rules: Rules) -> Fields:
+    """Aggregates for the takings and the two kinds of tender that pay nothing, in whole pesos."""
+    valor = F.col("valor")
     addends = {
-        "total": lambda t: t("valor"),
-        "expense_discount": lambda t: F.when(is_expense(t, rules), t("valor")).otherwise(0),
-        "change_adjustment": lambda t: F.when(is_change(t, rules), t("valor")).otherwise(0),
+        "total": valor,
+        "expense_discount": F.when(is_expense(F.col, rules), valor).otherwise(0),
+        "change_adjustment": F.when(is_change(F.col, rules), valor).otherwise(0),
     }
-    return {name: money(whole(sum_of(addend))) for name, addend in addends.items()}
+    return {name: money(whole(F.sum(addend))) for name, addend in addends.items()}
 
 
 def invoiced_customer(header: Record, rules: Rules) -> Column:

@@ -43,7 +43,7 @@ def total(amount: Column | str, data_type: str = MONEY_TOTAL) -> Column:
 
 def amount_text(amount: Column) -> Column:
     """Two decimals, no grouping and no padding, as in ``-1234.50``."""
-    return amount.cast(MONEY_TOTAL).cast("string")
+    return money(amount).cast("string")
 
 
 def parse_amount(text: Column) -> Column:
@@ -51,9 +51,14 @@ def parse_amount(text: Column) -> Column:
     return F.when(F.trim(text).rlike(_DECIMAL_NUMBER), money(text))
 
 
+def _quotient(dividend: Column, divisor: Column, rounded: Column) -> Column:
+    """``rounded``, without the cost of a decimal division for the many discounts that are zero."""
+    return F.when((dividend == 0) & (divisor != 0), 0).otherwise(money(rounded))
+
+
 def without_vat(amount: Column, rate: Column) -> Column:
     """The part of a VAT-inclusive amount that is not VAT."""
-    return money(F.try_divide(amount * 100, rate + 100))
+    return _quotient(amount, rate + 100, F.try_divide(amount * 100, rate + 100))
 
 
 def vat_within(amount: Column, rate: Column) -> Column:
@@ -67,7 +72,7 @@ def percentage(part: Column, base: Column, places: int) -> Column:
     Dividing first keeps the operands narrow. Spark then carries enough digits for the quotient to
     be rounded only once.
     """
-    return money(F.round(F.try_divide(part, base), places + 2) * 100)
+    return _quotient(part, base, F.round(F.try_divide(part, base), places + 2) * 100)
 
 
 def share(part: Column, base: Column) -> Column:

@@ -36,22 +36,24 @@ def _taxable(line: Record) -> Column:
     return F.when((line("kind") != MANDATE) & line("vat_excluded"), 0).otherwise(_base(line))
 
 
-def goods_totals(sum_of: Summer) -> Fields:
-    """The seven amounts of one class of goods."""
-    gross = money(sum_of(lambda line: line("gross")))
-    discount = money(sum_of(lambda line: line("discount")))
-    vat = money(sum_of(lambda line: line("iva")))
+def goods_sums(sum_of: Summer) -> Fields:
+    """The five sums over the lines of one class of goods."""
     return {
-        "gross": gross,
-        "discount": discount,
-        "subtotal": money(gross - discount),
-        "vat": vat,
-        "payable": money(gross - discount + vat),
+        "gross": money(sum_of(lambda line: line("gross"))),
+        "discount": money(sum_of(lambda line: line("discount"))),
+        "vat": money(sum_of(lambda line: line("iva"))),
         "base": money(sum_of(_base)),
         "taxable": money(sum_of(_taxable)),
     }
 
 
+def goods_totals(sums: Record) -> Fields:
+    """The ``GOODS_AMOUNTS``: the ``goods_sums`` and the two amounts that follow from them."""
+    subtotal = sums("gross") - sums("discount")
+    derived = {"subtotal": money(subtotal), "payable": money(subtotal + sums("vat"))}
+    return {name: derived[name] if name in derived else sums(name) for name in GOODS_AMOUNTS}
+
+
 def or_no_goods(totals: Column) -> Column:
     """A struct of ``goods_totals``, with zeros in place of a missing one."""
     zero = money(F.lit(0))

@@ -8,7 +8,7 @@ from tillbook.functions.arrays import array_sum
 from tillbook.functions.money import total
 from tillbook.jobs.issue import replace_days
 from tillbook.operators.invoices import invoice_summaries, is_invoiced
-from tillbook.operators.joins import stack
+from tillbook.operators.pages import is_first_page
 from tillbook.operators.tickets import assemble_tickets
 from tillbook.sources.output import OutputFolder, Table
 from tillbook.sources.scratch import checkpointed
@@ -42,7 +42,7 @@ def backfill_invoices(
 def _unfinished_days(
     sales: PointOfSale, output: OutputFolder, first_date: str | None, last_date: str | None
 ) -> list[str]:
-    days = stack(feed.select("fecha") for feed in sales.feeds).distinct()
+    days = sales.days()
     if first_date is not None:
         days = days.where(F.col("fecha") >= first_date)
     if last_date is not None:
@@ -56,7 +56,7 @@ def _issue_days(sales: PointOfSale, output: OutputFolder, days: list[str], rules
     of_days = sales.narrowed(lambda feed: feed.where(F.col("fecha").isin(days)))
     tickets = checkpointed(assemble_tickets(of_days, rules))
     payable = array_sum(invoice_summaries(rules), lambda invoice: invoice("payable_amount"))
-    finished = tickets.groupBy("fecha").agg(
+    finished = tickets.where(is_first_page()).groupBy("fecha").agg(
         F.count("*").alias("tickets"),
         F.count_if(is_invoiced()).alias("invoiced"),
         F.count_if("withheld").alias("withheld"),

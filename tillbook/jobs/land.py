@@ -7,12 +7,12 @@ from tillbook.functions.keys import TICKET
 from tillbook.functions.money import EXACT
 from tillbook.operators.joins import stack
 from tillbook.sources.output import OutputFolder, Table
-from tillbook.sources.partitions import BY_BUSINESS_DATE
+from tillbook.sources.partitions import BY_BUSINESS_DATE, BY_BUSINESS_MONTH
 from tillbook.sources.schemas import FEEDS
 from tillbook.sources.tables import check_schema, has_ticket_key, read_table, with_ticket_key
 
 LANDED = {feed: Table(feed, BY_BUSINESS_DATE, sort_by=TICKET) for feed in FEEDS}
-UNKEYED = {feed: Table(f"unkeyed_{feed}", BY_BUSINESS_DATE) for feed in FEEDS}
+UNKEYED = {feed: Table(f"unkeyed_{feed}", BY_BUSINESS_MONTH) for feed in FEEDS}
 CONTROL_AMOUNTS = {"pos_scans": "precio", "tenders": "valor"}
 
 
@@ -31,9 +31,9 @@ def land_pos_history(
             if date is not None:
                 rows = rows.where(F.col("fecha_pos") == date)
             dated = rows.withColumn("fecha", F.col("fecha_pos"))
-            days = LANDED[feed].partitions_of(dated)
-            commit.replace(LANDED[feed], with_ticket_key(rows, feed), days)
-            commit.replace(UNKEYED[feed], dated.where(~has_ticket_key(feed)), days)
+            days = dated.select("fecha").distinct()
+            commit.replace(LANDED[feed], with_ticket_key(rows, feed), scope=days)
+            commit.merge(UNKEYED[feed], dated.where(~has_ticket_key(feed)), replacing=days)
     return control_totals(output)
 
 

@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from tillbook.config import DEFAULT_RULES, Rules
 from tillbook.functions import faults
 from tillbook.functions.faults import any_row
-from tillbook.functions.headers import HEADER_KEY
 from tillbook.functions.keys import TICKET
 from tillbook.functions.records import named
 from tillbook.functions.totals import sum_of_rows
 from tillbook.operators.context import with_store_profiles
 from tillbook.operators.joins import stack
-from tillbook.operators.tenders import with_header_key
-from tillbook.operators.totals import class_totals, side_by_side, with_allowance_base
+from tillbook.operators.tenders import ticket_headers
+from tillbook.operators.totals import class_totals, combine_totals, with_allowance_base
 
 
 def ticket_exceptions(
@@ -30,31 +29,23 @@ def ticket_exceptions(
     supplies the tickets whose lines were all voided.
     """
     of_lines = faults.line_facts(any_row, sum_of_rows)
-    of_tenders = faults.tender_facts(any_row, rules)
-    headers = (
-        with_header_key(tenders, rules)
-        .groupBy(*TICKET, *HEADER_KEY)
-        .agg(F.lit(True).alias("is_header"), F.max("cuotas").alias("cuotas"), *named(of_tenders))
-    )
+    of_tenders = faults.tender_facts(rules)
     evidence = [
-        scans.select(*TICKET),
+        scans.select(*TICKET).distinct(),
         class_totals(lines, *named(of_lines)),
-        headers,
+        ticket_headers(tenders, rules, *named(of_tenders)).withColumn("is_header", F.lit(True)),
         fiscal_numbers.select(*TICKET, "nro_terminal"),
     ]
     facts = {
-        **{name: F.bool_or(name) for name in (*of_lines, *of_tenders)},
-        "printed_gross": F.sum("printed_gross"),
-        "header_count": F.count("is_header"),
-        "number_count": F.count("nro_terminal"),
+        **faults.combined([*of_lines, *of_tenders]),
         **faults.header_facts(any_row),
         **faults.number_facts(any_row),
-        **side_by_side(),
+        "header_count": F.count("is_header"),
+        "number_count": F.count("nro_terminal"),
     }
-    tickets = with_allowance_base(stack(evidence).groupBy(*TICKET).agg(*named(facts)))
+    tickets = with_allowance_base(combine_totals(stack(evidence), *named(facts)))
     return (
         with_store_profiles(tickets, stores, rules)
-        .withColumns({"store_count": F.size("profiles"), "own_classes": F.size("own")})
         .select(*TICKET, F.explode(faults.reasons(F.col)).alias("reason"))
         .withColumn("withheld", faults.withholds(F.col("reason")))
     )

@@ -21,6 +21,7 @@ LINE_DETAIL = (
     "codigo", "description", "indicat3", "kind", "vat_excluded", "is_bag", "porcentaje",
     "cantidad", "precio", "descuento", "iva", "neto", "gross", "discount",
 )
+PRINTED_DETAIL = tuple(name for name in LINE_DETAIL if name not in ("indicat3", "vat_excluded"))
 DESCRIPTION_WIDTH = 18
 
 
@@ -30,7 +31,11 @@ def line_groups(scans: DataFrame, *extra: Column) -> DataFrame:
     The scans are combined before the shuffle and spread by the whole line key, so neither a
     popular product nor a long ticket weighs on one task. ``extra`` adds aggregates of the scans.
     """
-    return scans.groupBy(*TICKET, *LINE_KEY).agg(
+    key = [*TICKET, *LINE_KEY]
+    # The least of a text makes Spark aggregate by sorting, and a sort is quickest when its first
+    # column has a fixed width and few ties.
+    time_first = ["fecha_hora", *(name for name in key if name != "fecha_hora")]
+    groups = scans.groupBy(*time_first).agg(
         exact(F.sum("cantidad")).alias("cantidad"),
         exact(F.sum("precio")).alias("precio"),
         exact(F.sum("descuento")).alias("descuento"),
@@ -40,6 +45,7 @@ def line_groups(scans: DataFrame, *extra: Column) -> DataFrame:
         (or_zero(F.sum("neto")) == 0).alias("voided"),
         *extra,
     )
+    return groups.select(*key, *groups.columns[len(key) :])
 
 
 def strip_tax(lines: DataFrame) -> DataFrame:
@@ -94,22 +100,32 @@ def detail_lines(scans: DataFrame, products: DataFrame, rules: Rules = DEFAULT_R
     return numbered.select(*TICKET, "line_no", *LINE_DETAIL)
 
 
-def per_printed_line(detail: DataFrame, fields: Fields) -> DataFrame:
-    """The fields for each line that is printed. An unclassified line only uses up its number."""
-    line_id = F.col("line_no").cast("string").alias("line_id")
-    return detail.where(F.col("kind").isNotNull()).select(*TICKET, line_id, *named(fields))
+def printed_lines(detail: DataFrame) -> DataFrame:
+    """The lines that are printed, with ``line_id``. An unclassified one only uses up a number."""
+    classified = detail.where(F.col("kind").isNotNull())
+    return classified.withColumn("line_id", F.col("line_no").cast("string"))
+
+
+def order_lines(detail: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
+    """``printed_lines`` with their ``position`` on the invoice, which sorts the ids as text."""
+    as_text = OrderedGroups.of(printed_lines(detail), TICKET, ["line_id"], sized_by)
+    return as_text.numbered("position").rows()
+
+
+def _print(detail: DataFrame, fields: Fields) -> DataFrame:
+    return printed_lines(detail).select(*TICKET, "line_id", *named(fields))
 
 
 def invoice_lines(detail: DataFrame) -> DataFrame:
     """The printed amounts of own goods, mandate goods and the bag levy."""
-    return per_printed_line(detail, printed_line(F.col, AS_TEXT))
+    return _print(detail, printed_line(F.col, AS_TEXT))
 
 
 def line_taxes(detail: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The tax entry of each printed line."""
-    return per_printed_line(detail, printed_tax(F.col, AS_TEXT, rules))
+    return _print(detail, printed_tax(F.col, AS_TEXT, rules))
 
 
 def line_discounts(detail: DataFrame) -> DataFrame:
     """The discount entry of each printed line."""
-    return per_printed_line(detail, printed_discount(F.col, AS_TEXT))
+    return _print(detail, printed_discount(F.col, AS_TEXT))

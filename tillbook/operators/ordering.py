@@ -24,11 +24,10 @@ _SLICE = "_slice"
 _ROW_IN_PARTITION_MASK = (1 << 33) - 1
 
 
-def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some group is too large for one task. Only the key columns are read."""
+def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of the groups that are too large for one task. No other column is read."""
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    largest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    return (largest or 0) > limit
+    return rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
 
 
 def _in_ranges(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -54,7 +53,7 @@ class OrderedGroups:
         sized_by: DataFrame | None = None,
     ) -> "OrderedGroups":
         """Order the rows. ``sized_by`` may name a cheaper table whose groups are about as large."""
-        sliced = has_hot_group(rows if sized_by is None else sized_by, keys)
+        sliced = not hot_groups(rows if sized_by is None else sized_by, keys).isEmpty()
         if sliced:
             # Range bounds come from a sample, so the slices are fixed before they are read twice.
             in_ranges = _in_ranges(rows, [*keys, *order])

@@ -1,0 +1,62 @@
+"""Tickets with more lines than one row or one task can hold, as from a till whose counter sticks.
+
+Their lines are never gathered whole. They are summed as flat tables and printed in pages.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.config import DEFAULT_RULES, Rules
+from tillbook.functions import faults
+from tillbook.functions.keys import TICKET
+from tillbook.functions.records import named
+from tillbook.functions.totals import sum_of_rows
+from tillbook.operators.joins import look_up
+from tillbook.operators.lines import PRINTED_DETAIL, detail_lines, order_lines, sold_lines
+from tillbook.operators.ordering import hot_groups
+from tillbook.operators.totals import class_totals, combine_totals, rate_totals
+from tillbook.sources.scratch import staged
+
+PAGE_LINES = 5_000
+
+
+def is_first_page() -> Column:
+    """Whether an assembled row is the one that stands for its ticket."""
+    return F.coalesce("page", F.lit(1)) == 1
+
+
+def long_tickets(scans: DataFrame, products: DataFrame) -> DataFrame | None:
+    """The keys of the tickets with too many lines; ``None`` if, as usual, there are none.
+
+    Only the keys are read to find the tickets with many scans. Those may be repeats, so the lines
+    of these few are then counted.
+    """
+    with_many_scans = hot_groups(scans, TICKET)
+    if with_many_scans.isEmpty():
+        return None
+    their_scans = scans.join(staged(with_many_scans), list(TICKET), "left_semi")
+    long = staged(hot_groups(sold_lines(their_scans, products), TICKET))
+    return None if long.isEmpty() else long
+
+
+def paged_lines(scans: DataFrame, products: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per ticket and ``page`` of its printed ``lines``, with the whole ticket's sums."""
+    detail = staged(detail_lines(scans, products, rules))
+
+    facts = faults.line_facts(faults.any_row, sum_of_rows)
+    printed = F.sum(F.when(F.col("goods_class").isNotNull(), F.col("line_count")).otherwise(0))
+    goods = combine_totals(
+        class_totals(detail, *named(facts)),
+        *named(faults.combined(facts)),
+        printed.alias("line_count"),
+    )
+    rate = F.struct("porcentaje", "taxable_amount", "tax_amount")
+    taxes = rate_totals(detail).groupBy(*TICKET).agg(F.sort_array(F.collect_list(rate)).alias("taxes"))
+
+    pages = (
+        order_lines(detail)
+        .groupBy(*TICKET, F.ceil(F.col("position") / PAGE_LINES).cast("int").alias("page"))
+        .agg(F.sort_array(F.collect_list(F.struct("line_id", *PRINTED_DETAIL))).alias("lines"))
+    )
+    nothing_printed = goods.where(F.col("line_count") == 0).select(*TICKET, F.lit(1), F.array())
+    return look_up(pages.union(nothing_printed), goods.join(taxes, list(TICKET)), TICKET)

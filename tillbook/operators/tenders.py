@@ -1,6 +1,6 @@
 """From tenders to a ticket's header and its list of payments."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT_RULES, Rules
@@ -9,8 +9,7 @@ from tillbook.functions.dates import dashed_date
 from tillbook.functions.headers import HEADER_KEY
 from tillbook.functions.keys import TICKET
 from tillbook.functions.money import exact
-from tillbook.functions.records import named
-from tillbook.functions.totals import sum_of_rows
+from tillbook.functions.records import Fields, named
 
 PAYMENT_KEY = ("payment_code", "payment_name")
 
@@ -40,20 +39,17 @@ def classify_tenders(tenders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     return tenders.withColumn("kind", kind)
 
 
-def ticket_headers(tenders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per ticket, time and customer. A sound ticket has exactly one."""
-    amounts = headers.header_amounts(sum_of_rows, rules)
+def ticket_headers(tenders: DataFrame, rules: Rules = DEFAULT_RULES, *extra: Column) -> DataFrame:
+    """One row per ticket, time and customer, with any ``extra`` aggregates of its tenders."""
     return (
         with_header_key(tenders, rules)
         .groupBy(*TICKET, *HEADER_KEY)
-        .agg(*named(amounts), F.max("cuotas").alias("cuotas"))
-        .select(
-            *TICKET,
-            *HEADER_KEY,
+        .agg(
             dashed_date(F.col("fecha")).alias("issue_date"),
             headers.transaction_id(F.col).alias("transaction_id"),
-            *amounts,
-            "cuotas",
+            *named(headers.header_amounts(rules)),
+            F.max("cuotas").alias("cuotas"),
+            *extra,
         )
     )
 
@@ -95,13 +91,15 @@ def payment_entries(
     )
 
 
+def largest_allowances(rules: Rules = DEFAULT_RULES) -> Fields:
+    """Aggregates for the single largest ``expense`` tender and ``change`` tender."""
+    return {
+        "expense": F.max(F.when(headers.is_expense(F.col, rules), F.col("valor"))),
+        "change": F.max(F.when(headers.is_change(F.col, rules), F.col("valor"))),
+    }
+
+
 def largest_allowance_tenders(tenders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per ticket that has any, its single largest ``expense`` and ``change`` tender."""
-    return (
-        tenders.where(F.col("medio_pago").isin(*rules.allowance_tenders))
-        .groupBy(*TICKET)
-        .agg(
-            F.max(F.when(headers.is_expense(F.col, rules), F.col("valor"))).alias("expense"),
-            F.max(F.when(headers.is_change(F.col, rules), F.col("valor"))).alias("change"),
-        )
-    )
+    """The ``largest_allowances`` of each ticket that has any."""
+    allowed = tenders.where(F.col("medio_pago").isin(*rules.allowance_tenders))
+    return allowed.groupBy(*TICKET).agg(*named(largest_allowances(rules)))

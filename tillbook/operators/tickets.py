@@ -1,8 +1,8 @@
 """Assembles everything that a ticket's invoices need into one compact row.
 
-Each feed is read once and combined before it is shuffled. A single shuffle on the ticket key then
-brings the three together, and nothing is shuffled after it. A ticket's row holds no more than its
-invoice document will, in about a tenth of the space, so the document is printed last.
+Scans and tenders are summed before they are shuffled. A single shuffle on the ticket key then
+brings the three feeds together. A ticket's row holds what its invoice document will, in a fraction
+of the space, so the document is printed last.
 """
 
 from functools import cache, partial
@@ -11,20 +11,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT_RULES, Rules
-from tillbook.functions import faults, headers, totals
+from tillbook.functions import faults, totals
 from tillbook.functions.arrays import array_any, array_flat_map, array_group_by, array_sum
-from tillbook.functions.headers import HEADER_KEY
+from tillbook.functions.headers import HEADER_KEY, is_payment
 from tillbook.functions.keys import TICKET
 from tillbook.functions.lines import MANDATE_CLASS, goods_class
-from tillbook.functions.records import Fields, pick, struct_of
-from tillbook.functions.totals import GOODS_AMOUNTS
+from tillbook.functions.records import Fields, named, pick, struct_of
 from tillbook.operators.context import with_store_profiles
 from tillbook.operators.joins import look_up, stack
-from tillbook.operators.lines import LINE_DETAIL, LINE_ORDER, sold_lines
-from tillbook.operators.tenders import PAYMENT_KEY, payment_names, with_header_key
+from tillbook.operators.lines import LINE_DETAIL, LINE_ORDER, PRINTED_DETAIL, sold_lines
+from tillbook.operators.pages import long_tickets, paged_lines
+from tillbook.operators.tenders import (
+    PAYMENT_KEY,
+    largest_allowances,
+    payment_names,
+    ticket_headers,
+)
 from tillbook.operators.totals import allowances_if_own_goods, with_allowance_base
 from tillbook.sources.tables import PointOfSale
 
+HEADER_FIELDS = (*HEADER_KEY, "expense_discount", "change_adjustment", "cuotas")
 NUMBER_FIELDS = (
     "prefijo", "consecutivo_fiscal", "resolucion", "fecha_ini", "fecha_fin", "rango_ini",
     "rango_fin", "nro_terminal",
@@ -32,7 +38,10 @@ NUMBER_FIELDS = (
 
 
 def assemble_tickets(
-    sales: PointOfSale, rules: Rules = DEFAULT_RULES, skip: DataFrame | None = None
+    sales: PointOfSale,
+    rules: Rules = DEFAULT_RULES,
+    skip: DataFrame | None = None,
+    paging: bool = True,
 ) -> DataFrame:
     """One row per ticket that is in any feed, and not among the ticket keys in ``skip``.
 
@@ -40,130 +49,152 @@ def assemble_tickets(
     ``invoices``. Each of those is a combination of a header, an own class, a fiscal number and a
     store listing: one for a sound ticket, none if a part is missing or the ticket is ``withheld``.
     ``reasons`` says what is wrong with it.
+
+    With ``paging``, the tickets are measured first. One with more lines than a row can hold gets
+    a row for each ``page`` of its lines, alike in all else. For the others ``page`` is null.
     """
-    gathered = _gather(sales, rules)
-    if skip is not None:
-        gathered = gathered.join(skip, list(TICKET), "left_anti")
-    in_stores = with_store_profiles(gathered, sales.stores, rules)
-    summed = in_stores.withColumns(_sums(rules)).withColumns(_own_and_mandate())
-    judged = with_allowance_base(summed).withColumns(_allowances_and_reasons(rules))
+    long = long_tickets(sales.scans, sales.products) if paging else None
+    usual = sales if long is None else sales.narrowed(lambda feed: _without(feed, long))
+    tickets = _gather(_detail(usual, rules), _headers(usual, rules), _numbers(usual))
+    tickets = _without(tickets, skip).withColumns(_line_sums()).withColumns(_own_and_mandate())
+    if long is not None:
+        rest = sales.of_tickets(_without(long, skip))
+        pages = paged_lines(rest.scans, rest.products, rules)
+        others = _gather(_headers(rest, rules), _numbers(rest), long)
+        tickets = stack([tickets, look_up(pages, others, TICKET)])
+
+    in_stores = with_allowance_base(with_store_profiles(tickets, sales.stores, rules))
     return (
-        judged.withColumn("withheld", F.exists("reasons", faults.withholds))
-        .withColumns(_lists(rules))
+        in_stores.withColumns(_from_headers())
+        .withColumns(_allowances_and_reasons())
+        .withColumn("withheld", F.exists("reasons", faults.withholds))
+        .withColumn("invoices", _invoices())
         .select(
-            *TICKET,
-            "reasons",
-            "withheld",
-            "invoices",
-            "lines",
-            "payments",
-            "taxes",
-            "allowances",
-            "mandate",
+            *TICKET, "page", "reasons", "withheld", "invoices", "line_count", "lines", "payments",
+            "taxes", "allowances", "mandate",
         )
     )
 
 
-def _gather(sales: PointOfSale, rules: Rules) -> DataFrame:
-    """Each ticket's ``lines``, ``tenders`` and ``numbers`` as sorted arrays."""
-    line_fields = dict.fromkeys((*LINE_ORDER, *LINE_DETAIL))
-    line = F.struct(*line_fields, goods_class(F.col).alias("goods_class"))
-    parts = {
-        "lines": sold_lines(sales.scans, sales.products, rules).withColumn("lines", line),
-        "tenders": _tender_groups(sales.tenders, sales.tender_types, rules),
-        "numbers": sales.fiscal_numbers.withColumn("numbers", F.struct(*NUMBER_FIELDS)),
-    }
+def _without(rows: DataFrame, tickets: DataFrame | None) -> DataFrame:
+    return rows if tickets is None else rows.join(tickets, list(TICKET), "left_anti")
+
+
+def _gather(*parts: DataFrame) -> DataFrame:
+    """One row per ticket, with each part's column as a sorted array."""
+    stacked = stack(parts)
+    lists = [name for name in stacked.columns if name not in TICKET]
     return (
-        stack(rows.select(*TICKET, name) for name, rows in parts.items())
-        # The parts are already combined; collecting them on the map side would gain nothing.
-        .repartition(*TICKET)
-        .groupBy(*TICKET)
-        .agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in parts))
+        # The parts are already summed; collecting them on the map side would gain nothing.
+        stacked.repartition(*TICKET)
+        # Collecting sorts the rows, and a leading number spares most comparisons of the key.
+        .groupBy(F.xxhash64(*TICKET), *TICKET)
+        .agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in lists))
+        .select(*TICKET, *lists)
     )
 
 
-def _tender_groups(tenders: DataFrame, tender_types: DataFrame, rules: Rules) -> DataFrame:
-    """Tenders summed per header and code, with the payments that the code is listed as."""
+def _detail(sales: PointOfSale, rules: Rules) -> DataFrame:
+    fields = dict.fromkeys((*LINE_ORDER, *LINE_DETAIL))
+    line = F.struct(*fields, goods_class(F.col).alias("goods_class"))
+    return sold_lines(sales.scans, sales.products, rules).select(*TICKET, line.alias("detail"))
+
+
+def _headers(sales: PointOfSale, rules: Rules) -> DataFrame:
+    """The ticket headers, each with what its tenders add to the payments, allowances and faults."""
     listings = (
-        payment_names(tender_types)
+        payment_names(sales.tender_types)
         .groupBy(F.col("payment_code").alias("medio_pago"))
         .agg(F.collect_set(F.struct(*PAYMENT_KEY)).alias("listed_as"))
+        .where(is_payment(F.col, rules))
     )
-    group = (*HEADER_KEY, "medio_pago", "terminal_pos")
-    summed = (
-        with_header_key(tenders, rules)
-        .groupBy(*TICKET, *group, "cuotas")
-        .agg(F.sum("valor").alias("valor"), F.max("valor").alias("largest"))
-    )
-    return look_up(summed, listings, ["medio_pago"]).withColumn(
-        "tenders", F.struct(*group, "cuotas", "valor", "largest", "listed_as")
-    )
-
+    extras = {
+        "payments": F.flatten(F.collect_set("listed_as")),
+        **largest_allowances(rules),
+        **faults.tender_facts(rules),
+    }
+    listed = look_up(sales.tenders, listings, ["medio_pago"])
+    headers = ticket_headers(listed, rules, *named(extras))
+    return headers.select(*TICKET, F.struct(*HEADER_FIELDS, *extras).alias("headers"))
 
-# The expressions below are large, and a stream would build them anew for every batch.
 
+def _numbers(sales: PointOfSale) -> DataFrame:
+    return sales.fiscal_numbers.select(*TICKET, F.struct(*NUMBER_FIELDS).alias("numbers"))
 
-@cache
-def _sums(rules: Rules) -> Fields:
-    lines, tenders = F.col("lines"), F.col("tenders")
 
-    def header(group: Column) -> Fields:
-        amounts = headers.header_amounts(partial(array_sum, group), rules)
-        return amounts | {"cuotas": F.array_max(group["cuotas"])}
+# The expressions below are cached, because a stream would build them anew for every batch.
 
-    def largest(of_kind) -> Column:
-        return F.array_max(F.filter(tenders, lambda t: of_kind(t.getField, rules))["largest"])
 
+@cache
+def _line_sums() -> Fields:
+    lines = F.col("detail")
     return {
+        "page": F.lit(None).cast("int"),
         "classes": array_group_by(
-            lines, ["goods_class"], lambda group: totals.goods_totals(partial(array_sum, group))
+            lines, "goods_class", lambda group: totals.goods_sums(partial(array_sum, group))
         ),
         "taxes": array_group_by(
-            lines, ["porcentaje"], lambda group: totals.rate_totals(partial(array_sum, group))
+            lines, "porcentaje", lambda group: totals.rate_totals(partial(array_sum, group))
         ),
-        "headers": array_group_by(tenders, HEADER_KEY, header),
-        "expense": largest(headers.is_expense),
-        "change": largest(headers.is_change),
+        **faults.line_facts(partial(array_any, lines), partial(array_sum, lines)),
+        "line_count": F.size(F.array_compact(lines["kind"])).cast("bigint"),
+        "lines": _printed(lines),
     }
 
 
+def _printed(lines: Column) -> Column:
+    """The classified lines, numbered among all lines and then sorted as text: 1, 10, 11, 2."""
+
+    def numbered(line: Column, index: Column) -> Column:
+        line_id = (index + 1).cast("string")
+        return struct_of({"line_id": line_id} | pick(line.getField, *PRINTED_DETAIL))
+
+    return F.sort_array(F.filter(F.transform(lines, numbered), lambda it: it["kind"].isNotNull()))
+
+
 @cache
 def _own_and_mandate() -> Fields:
-    own = F.filter("classes", lambda goods: goods["goods_class"] != MANDATE_CLASS)
-    mandate = F.filter("classes", lambda goods: goods["goods_class"] == MANDATE_CLASS)
-    amounts = F.transform(mandate, lambda goods: struct_of(pick(goods.getField, *GOODS_AMOUNTS)))
-    return {"own": own, "mandate": totals.or_no_goods(F.get(amounts, 0))}
+    def own(sums: Column) -> Column:
+        return struct_of({"own_class": sums["goods_class"]} | totals.goods_totals(sums.getField))
+
+    def mandate(sums: Column) -> Column:
+        return struct_of(totals.goods_totals(sums.getField))
+
+    own_classes = F.filter("classes", lambda sums: sums["goods_class"] != MANDATE_CLASS)
+    mandate_class = F.filter("classes", lambda sums: sums["goods_class"] == MANDATE_CLASS)
+    return {
+        "own": F.transform(own_classes, own),
+        "mandate": totals.or_no_goods(F.get(F.transform(mandate_class, mandate), 0)),
+    }
 
 
 @cache
-def _allowances_and_reasons(rules: Rules) -> Fields:
-    lines = F.col("lines")
-    facts = {
-        **faults.line_facts(partial(array_any, lines), partial(array_sum, lines)),
-        **faults.tender_facts(partial(array_any, F.col("tenders")), rules),
-        **faults.header_facts(partial(array_any, F.col("headers"))),
+def _from_headers() -> Fields:
+    headers = F.col("headers")
+    return {
+        "payments": F.sort_array(F.array_distinct(F.flatten(headers["payments"]))),
+        **{name: F.array_max(headers[name]) for name in ("expense", "change", *faults.TENDER_FACTS)},
+        **faults.header_facts(partial(array_any, headers)),
         **faults.number_facts(partial(array_any, F.col("numbers"))),
-        "header_count": F.size("headers"),
+        "header_count": F.size(headers),
         "number_count": F.size("numbers"),
-        "store_count": F.size("profiles"),
-        "own_classes": F.size("own"),
-        "allowance_base": F.col("allowance_base"),
     }
-    return {"allowances": allowances_if_own_goods(), "reasons": faults.reasons(facts.__getitem__)}
 
 
 @cache
-def _lists(rules: Rules) -> Fields:
-    return {"invoices": _invoices(), "lines": _printed_lines(), "payments": _payments(rules)}
+def _allowances_and_reasons() -> Fields:
+    return {"allowances": allowances_if_own_goods(), "reasons": faults.reasons(F.col)}
 
 
+@cache
 def _invoices() -> Column:
     """Every combination of header, own class, number and store listing, in that order."""
     own = F.col("own")
     own_or_none = F.when(F.size(own) > 0, own).otherwise(F.array(F.get(own, 0)))
 
     def per_listing(header: Column, goods: Column, number: Column) -> Column:
-        fields = {"header": header, "own": goods, "number": number}
+        printed_header = struct_of(pick(header.getField, *HEADER_FIELDS))
+        fields = {"header": printed_header, "own": goods, "number": number}
         return F.transform("profiles", lambda profile: struct_of(fields | {"profile_id": profile}))
 
     return array_flat_map(
@@ -175,20 +206,3 @@ def _invoices() -> Column:
             ),
         ),
     )
-
-
-def _printed_lines() -> Column:
-    """The classified lines, numbered among all lines and then sorted as text: 1, 10, 11, 2."""
-
-    def numbered(line: Column, index: Column) -> Column:
-        line_id = (index + 1).cast("string")
-        return struct_of({"line_id": line_id} | pick(line.getField, *LINE_DETAIL))
-
-    lines = F.transform("lines", numbered)
-    return F.sort_array(F.filter(lines, lambda line: line["kind"].isNotNull()))
-
-
-def _payments(rules: Rules) -> Column:
-    """The distinct listed codes and names that paid for the ticket, in order."""
-    paid = F.filter("tenders", lambda tender: headers.is_payment(tender.getField, rules))
-    return F.sort_array(F.array_distinct(F.flatten(F.array_compact(paid["listed_as"]))))

@@ -8,8 +8,7 @@ from tillbook.functions import totals
 from tillbook.functions.headers import HEADER_KEY
 from tillbook.functions.keys import TICKET
 from tillbook.functions.lines import MANDATE_CLASS, goods_class
-from tillbook.functions.money import or_zero
-from tillbook.functions.records import Fields, named
+from tillbook.functions.records import named
 from tillbook.functions.styles import AS_TEXT
 from tillbook.functions.totals import GOODS_AMOUNTS, sum_of_rows
 from tillbook.operators.tenders import largest_allowance_tenders, ticket_headers
@@ -17,8 +16,9 @@ from tillbook.operators.tenders import largest_allowance_tenders, ticket_headers
 
 def class_totals(lines: DataFrame, *extra: Column) -> DataFrame:
     """Totals per ticket and ``goods_class``, with any ``extra`` aggregates of the same lines."""
+    amounts = totals.goods_totals(totals.goods_sums(sum_of_rows).get)
     return lines.groupBy(*TICKET, goods_class(F.col).alias("goods_class")).agg(
-        F.count("*").alias("line_count"), *named(totals.goods_totals(sum_of_rows)), *extra
+        F.count("*").alias("line_count"), *named(amounts), *extra
     )
 
 
@@ -35,7 +35,8 @@ def mandate_totals(lines: DataFrame) -> DataFrame:
 
 def fill_mandate_totals(tickets: DataFrame, mandate: DataFrame) -> DataFrame:
     """A row for every ticket. One without mandate goods gets a single line of zeros."""
-    filled = {name: or_zero(F.col(name)) for name in GOODS_AMOUNTS}
+    has_none = F.col("line_count").isNull()
+    filled = {name: F.when(has_none, 0).otherwise(F.col(name)) for name in GOODS_AMOUNTS}
     return (
         tickets.select(*TICKET)
         .distinct()
@@ -44,23 +45,19 @@ def fill_mandate_totals(tickets: DataFrame, mandate: DataFrame) -> DataFrame:
     )
 
 
-def side_by_side() -> Fields:
-    """Aggregates that turn a ticket's ``class_totals`` into ``own`` and ``mandate``.
+def combine_totals(classes: DataFrame, *extra: Column) -> DataFrame:
+    """Each ticket's ``class_totals`` as ``own`` and ``mandate``, with any ``extra`` aggregates.
 
     ``own`` lists the own classes in order. It is short, since a class is a single character.
     """
     kind = F.col("goods_class")
     own = F.when(kind != MANDATE_CLASS, F.struct(kind.alias("own_class"), *GOODS_AMOUNTS))
     mandate = F.when(kind == MANDATE_CLASS, F.struct(*GOODS_AMOUNTS))
-    return {
-        "own": F.sort_array(F.collect_list(own)),
-        "mandate": totals.or_no_goods(F.max(mandate)),
-    }
-
-
-def combine_totals(classes: DataFrame, *extra: Column) -> DataFrame:
-    """One row per ticket of ``class_totals``, with any ``extra`` aggregates of the same rows."""
-    return classes.groupBy(*TICKET).agg(*named(side_by_side()), *extra)
+    return classes.groupBy(*TICKET).agg(
+        F.sort_array(F.collect_list(own)).alias("own"),
+        totals.or_no_goods(F.max(mandate)).alias("mandate"),
+        *extra,
+    )
 
 
 def with_allowance_base(combined: DataFrame) -> DataFrame:

@@ -7,16 +7,22 @@ in ``-- uses: detail_lines, ticket_headers``.
 from graphlib import TopologicalSorter
 from importlib.resources import files
 
+_FOLDER = files(__package__) / "sql"
 _USES = "-- uses:"
 
 
+def statement_names() -> set[str]:
+    """The names that ``statement`` knows."""
+    return {file.name.removesuffix(".sql") for file in _FOLDER.iterdir()}
+
+
 def statement(name: str) -> str:
     """The named query as one self-contained statement."""
     texts, uses, pending = {}, {}, [name]
     while pending:
         each = pending.pop()
         if each not in texts:
-            texts[each] = (files(__package__) / "sql" / f"{each}.sql").read_text("utf-8").strip()
+            texts[each] = (_FOLDER / f"{each}.sql").read_text("utf-8").strip()
             uses[each] = _uses(texts[each])
             pending += uses[each]
     steps = [f"{each} AS (\n{texts[each]}\n)" for each in TopologicalSorter(uses).static_order()]

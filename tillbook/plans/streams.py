@@ -5,6 +5,7 @@ Run again with the same ``output``, a plan takes up only the files that have arr
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.operators.pages import is_first_page
 from tillbook.plans.common import open_output, read_registry, read_tables
 from tillbook.sources.schemas import FEEDS
 from tillbook.sources.tables import PointOfSale, stream_table, with_ticket_key
@@ -72,7 +73,7 @@ def stream_invoices(spark: SparkSession, folder: str, output: str | None = None)
         *read_tables(spark, folder, "products", "stores", "tender_types"),
     )
     invoices.start_invoices(sales, written).awaitTermination()
-    return invoices.read_live_invoices(written).drop("json_texto")
+    return invoices.read_live_invoices(written).where(is_first_page()).drop("page", "json_texto")
 
 
 def stream_ticket_readiness(
@@ -88,7 +89,9 @@ def stream_ticket_readiness(
 def stream_hourly_vat(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Hourly base, VAT and bag levy per store and rate."""
     written = open_output(spark, output)
-    vat.start_hourly_vat(stream_table(spark, folder, "pos_scans"), written).awaitTermination()
+    scans = stream_table(spark, folder, "pos_scans")
+    for query in (vat.start_hourly_vat(scans, written), vat.start_scans_set_aside(scans, written)):
+        query.awaitTermination()
     return written.read(vat.HOURLY_VAT)
 
 

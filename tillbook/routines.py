@@ -10,7 +10,6 @@ filter on the scans, and a lateral call becomes a join.
 """
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT_RULES, Rules
 from tillbook.functions.keys import TILL_WIDTH, TRANSACTION_WIDTH
@@ -70,7 +69,7 @@ def register_sql(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES)
     tables = {
         name: read_table(spark, folder, name) for name in SCHEMAS if present.exists(f"{name}.parquet")
     }
-    tickets = assemble_tickets(PointOfSale.read(spark, folder), rules)
+    tickets = assemble_tickets(PointOfSale.read(spark, folder), rules, paging=False)
     derived = {
         "payment_code_matches": payment_code_matches(
             tables["tender_types"], tables["authority_codes"], rules

@@ -3,13 +3,15 @@
 Spark writes every change into a fresh folder, ``<table>/<write>/<partition>/``. A small manifest,
 ``_commits/<number>.json``, then names the folders that make up each table. Until it appears,
 readers see the previous state and a stopped job has changed nothing. Nothing is overwritten or
-deleted. A folder takes one writer at a time.
+deleted. A table takes one writer at a time; the jobs of one application may share a folder.
 """
 
 import json
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from copy import deepcopy
 from dataclasses import dataclass, field
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,13 +25,15 @@ from tillbook.sources.partitions import Partitioning
 MAX_WRITES_TO_RESOLVE = 16
 
 _WHOLE_TABLE = ""
+_WRITE_IN_PATH = r".*/([0-9]{10}-[0-9]{3})-[0-9a-f]{8}/"
+_PUBLISHING = Lock()
 
 
 @dataclass(frozen=True)
 class Table:
     """How a table is laid out, and what an appended row does to those before it.
 
-    With ``key``, it replaces the row with the same key. With ``combine``, that function folds the
+    With ``key``, it replaces what earlier writes hold for that key. With ``combine``, that function folds the
     rows together, as when counts add up. With neither, rows only accumulate.
     """
 
@@ -82,13 +86,14 @@ class Snapshot:
         later = [path for writes in folders for path in writes[1:]]
         if later and table.key:
             # Only the later writes, which are usually small, are ranked against each other.
-            newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_file"))
+            newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_write"))
+            write = F.regexp_extract("_metadata.file_path", _WRITE_IN_PATH, 1)
             newest = (
                 self._load(table, later)
-                .withColumn("_file", F.col("_metadata.file_path"))
-                .withColumn("_place", F.row_number().over(newest_first))
+                .withColumn("_write", write)
+                .withColumn("_place", F.rank().over(newest_first))
                 .where(F.col("_place") == 1)
-                .drop("_file", "_place")
+                .drop("_write", "_place")
             )
             kept = without(self._load(table, first), self._load(table, later).select(*table.key))
             return kept.unionByName(newest)
@@ -116,24 +121,28 @@ class Commit(Snapshot):
         self._write_count += 1
         return f"{name}/{self._number:010d}-{self._write_count:03d}-{uuid4().hex[:8]}"
 
-    def append(self, table: Table, rows: DataFrame, columns: Sequence[Column] = ()) -> DataFrame:
-        """Add rows, at most one per key if the table has a key, and return them as written.
+    def append(self, table: Table, rows: DataFrame, columns: Sequence[Column | str] = ()) -> None:
+        """Add rows to the table.
 
         ``columns``, if given, are written in place of the rows' own. They are computed after the
         rows have been shuffled into their partitions, which matters when they are much larger.
         """
         written = self._write(table, table.combine(rows) if table.combine else rows, columns)
-        added = self._load(table, [writes[-1] for writes in self.folders(table, written)])
         if table.key or table.combine:
             writes = self._tables[table.name]["partitions"]
             crowded = [name for name in written if len(writes[name]) >= MAX_WRITES_TO_RESOLVE]
             if crowded:
                 self.replace(table, self.read(table, crowded))
-        return added
 
-    def append_new(self, table: Table, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-        """Add the rows that the table lacks, each once, and return those."""
-        return self.append(table, self.unseen(table, rows, identity).dropDuplicates(list(identity)))
+    def added(self, table: Table) -> DataFrame:
+        """The rows that this commit has written to the table, read back."""
+        own_writes = self._folder.path(f"{table.name}/{self._number:010d}-")
+        paths = [path for writes in self.folders(table) for path in writes]
+        return self._load(table, [path for path in paths if path.startswith(own_writes)])
+
+    def append_new(self, table: Table, rows: DataFrame, identity: Sequence[str]) -> None:
+        """Add the rows that the table lacks, each once."""
+        self.append(table, self.unseen(table, rows, identity).dropDuplicates(list(identity)))
 
     def unseen(self, table: Table, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
         """The rows that the table lacks. Only the partitions that they belong in are searched."""
@@ -145,26 +154,30 @@ class Commit(Snapshot):
         self,
         table: Table,
         rows: DataFrame,
-        clear: Iterable[str] = (),
-        columns: Sequence[Column] = (),
+        scope: DataFrame | None = None,
+        columns: Sequence[Column | str] = (),
     ) -> None:
-        """Replace the partitions that the rows fall in, and empty any others named in ``clear``."""
+        """Replace the partitions that the rows fall in, and empty any others that ``scope`` does."""
+        if scope is not None and self.has(table):
+            self._forget(table, table.partitions_of(scope))
         written = self._write(table, rows, columns)
         writes = self._tables[table.name]["partitions"]
-        for partition in set(clear).difference(written):
-            writes.pop(partition, None)
         for partition in written:
             writes[partition] = writes[partition][-1:]
 
     def merge(self, table: Table, rows: DataFrame, replacing: DataFrame) -> None:
         """Remove what matches ``replacing`` and add the rows, rewriting only their partitions."""
-        touched = []
         if self.has(table):
-            touched = table.partitions_of(replacing.unionByName(rows.select(*replacing.columns)))
+            touched = table.partitions_of(replacing)
             rows = without(self.read(table, touched), replacing).unionByName(rows)
-        self.replace(table, rows, clear=touched)
+            self._forget(table, touched)
+        self._write(table, rows)
+
+    def _forget(self, table: Table, partitions: Iterable[str]) -> None:
+        for partition in partitions:
+            self._tables[table.name]["partitions"].pop(partition, None)
 
-    def _write(self, table: Table, rows: DataFrame, columns: Sequence[Column]) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame, columns: Sequence[Column | str] = ()) -> list[str]:
         """Write the rows, note the write under each partition, and name those partitions."""
         columns = list(columns or rows.columns)
         by = [table.partitioning.name] if table.partitioning else []
@@ -195,7 +208,7 @@ class OutputFolder:
         self.spark = spark
         self._folder = Folder(spark, path)
         commits = self._folder.names("_commits")
-        self._number = int(commits[-1].removesuffix(".json")) if commits else 0
+        self._last_seen = int(commits[-1].removesuffix(".json")) if commits else 0
 
     def path(self, name: str) -> str:
         """The full path of something in the folder."""
@@ -203,7 +216,7 @@ class OutputFolder:
 
     def snapshot(self) -> Snapshot:
         """The tables as they stand. Later commits do not change what it reads."""
-        return Snapshot(self.spark, self._folder, self._latest_manifest())
+        return Snapshot(self.spark, self._folder, self._latest()[1])
 
     def read(self, table: Table, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of a table as it stands."""
@@ -212,17 +225,36 @@ class OutputFolder:
     @contextmanager
     def commit(self) -> Iterator[Commit]:
         """Publish all changes made in the block at its end, or none if it raises."""
-        manifest = self._latest_manifest()
-        number = self._number + 1
-        yield Commit(self.spark, self._folder, manifest, number)
-        self._folder.publish_text(_manifest_name(number), json.dumps(manifest))
-
-    def _latest_manifest(self) -> dict:
-        while self._folder.exists(_manifest_name(self._number + 1)):
-            self._number += 1
-        if self._number == 0:
-            return {"tables": {}, "notes": {}}
-        return json.loads(self._folder.read_text(_manifest_name(self._number)))
+        number, before = self._latest()
+        after = deepcopy(before)
+        yield Commit(self.spark, self._folder, after, number + 1)
+        with _PUBLISHING:
+            number, manifest = self._latest()
+            for section in manifest:
+                _carry_over(before[section], after[section], manifest[section])
+            self._folder.publish_text(_manifest_name(number + 1), json.dumps(manifest))
+
+    def _latest(self) -> tuple[int, dict]:
+        number = self._last_seen
+        while self._folder.exists(_manifest_name(number + 1)):
+            number += 1
+        self._last_seen = number
+        if number == 0:
+            return number, {"tables": {}, "notes": {}}
+        return number, json.loads(self._folder.read_text(_manifest_name(number)))
+
+
+class WriteConflict(RuntimeError):
+    """Another job changed a table while this one was writing to it."""
+
+
+def _carry_over(before: dict, after: dict, latest: dict) -> None:
+    """Put the entries that a commit changed into the latest manifest."""
+    for name, entry in after.items():
+        if entry != before.get(name):
+            if latest.get(name) != before.get(name):
+                raise WriteConflict(f"{name} was changed by another job; run this one again")
+            latest[name] = entry
 
 
 def _manifest_name(number: int) -> str:

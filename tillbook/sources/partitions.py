@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.dates import month_of
+
 BLOCK_SIZE = 1_000_000
 BLOCK_FOLDERS = 1024
 
@@ -23,14 +25,14 @@ class Partitioning:
         return sorted(f"{self.name}={value}" for (value,) in values)
 
 
-def _date_folder() -> Column:
-    """Business dates are unchecked text, so one that is not eight digits gets a safe name."""
-    fecha = F.col("fecha")
-    odd = F.coalesce(F.concat(F.lit("odd-"), F.md5(fecha)), F.lit("undated"))
-    return F.when(fecha.rlike(r"\A[0-9]{8}\z"), fecha).otherwise(odd)
+def _folder_name(date: Column) -> Column:
+    """Business dates are unchecked text, so anything but a few digits gets a safe name."""
+    odd = F.coalesce(F.concat(F.lit("odd-"), F.md5(date)), F.lit("undated"))
+    return F.when(date.rlike(r"\A[0-9]{1,8}\z"), date).otherwise(odd)
 
 
-BY_BUSINESS_DATE = Partitioning("business_date", _date_folder)
+BY_BUSINESS_DATE = Partitioning("business_date", lambda: _folder_name(F.col("fecha")))
+BY_BUSINESS_MONTH = Partitioning("business_month", lambda: _folder_name(month_of(F.col("fecha"))))
 
 
 def by_day_of(moment: str) -> Partitioning:

@@ -102,6 +102,11 @@ class PointOfSale:
         """Scans, tenders and fiscal numbers."""
         return self.scans, self.tenders, self.fiscal_numbers
 
+    def days(self) -> DataFrame:
+        """The distinct values of ``fecha`` in the feeds."""
+        scanned, tendered, numbered = (feed.select("fecha") for feed in self.feeds)
+        return scanned.union(tendered).union(numbered).distinct()
+
     def narrowed(self, keep: Callable[[DataFrame], DataFrame]) -> "PointOfSale":
         """The same tables, with ``keep`` applied to each of the feeds."""
         scans, tenders, fiscal_numbers = (keep(feed) for feed in self.feeds)

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +14,7 @@ from tillbook.operators.joins import stack
 from tillbook.reports.numbering import AUTHORISATION, with_numbers
 from tillbook.sources.output import Commit, OutputFolder, Table
 from tillbook.sources.partitions import by_blocks_of
-from tillbook.streaming.runner import kept, start
+from tillbook.streaming.runner import kept, start, start_appending
 
 STALLED_AFTER_MINUTES = 60
 
@@ -38,7 +38,7 @@ COUNTED_CHANGES = Table("counted_changes", by_blocks_of("seq"))
 COUNTED_RETRIES = Table("counted_retries", by_blocks_of(DOCUMENT_ID))
 RETRY_WINDOWS = Table("retry_windows", combine=_sum_windows)
 
-RANGE_ALERTS = Table("range_alerts")
+RANGE_ALERTS = Table("range_alerts", key=(*AUTHORISATION, "threshold"))
 
 
 def start_stalled_documents(
@@ -52,23 +52,27 @@ def start_stalled_documents(
 
     def apply(batch: DataFrame, commit: Commit) -> None:
         commit.append(STATUS_CHANGES, batch)
-        touched = batch.select(DOCUMENT_ID).distinct()
-        history = commit.read(STATUS_CHANGES, STATUS_CHANGES.partitions_of(batch))
-        candidates = waits(history.join(touched, DOCUMENT_ID, "left_semi"), rules)
-        if commit.has(OPEN_WAITS):
-            untouched = commit.read(OPEN_WAITS).join(touched, DOCUMENT_ID, "left_anti")
-            candidates = candidates.unionByName(untouched)
-
-        ended = F.coalesce("resolved_at", clock_time(_advance_clock(batch, commit)))
-        is_stalled = ended > plus_minutes(F.col("waiting_since"), STALLED_AFTER_MINUTES)
-        with kept(candidates):
-            commit.merge(STALLED_DOCUMENTS, candidates.where(is_stalled), replacing=touched)
-            commit.replace(OPEN_WAITS, candidates.where(~is_stalled & F.isnull("resolved_at")))
+        with kept(batch.groupBy(DOCUMENT_ID).agg(F.max("txn_ts").alias("txn_ts"))) as touched:
+            _judge_waits(touched.select(DOCUMENT_ID), _advance_clock(touched, commit), commit, rules)
 
     statuses = changes.select(DOCUMENT_ID, "seq", "op", "estado", "tienda_pos", "txn_ts")
     return start(STALLED_DOCUMENTS.name, statuses, output, apply, every)
 
 
+def _judge_waits(touched: DataFrame, now: datetime, commit: Commit, rules: Rules) -> None:
+    history = commit.read(STATUS_CHANGES, STATUS_CHANGES.partitions_of(touched))
+    candidates = waits(history.join(touched, DOCUMENT_ID, "left_semi"), rules)
+    if commit.has(OPEN_WAITS):
+        untouched = commit.read(OPEN_WAITS).join(touched, DOCUMENT_ID, "left_anti")
+        candidates = candidates.unionByName(untouched)
+
+    ended = F.coalesce("resolved_at", clock_time(now))
+    is_stalled = ended > plus_minutes(F.col("waiting_since"), STALLED_AFTER_MINUTES)
+    with kept(candidates):
+        commit.merge(STALLED_DOCUMENTS, candidates.where(is_stalled), replacing=touched)
+        commit.replace(OPEN_WAITS, candidates.where(~is_stalled & F.isnull("resolved_at")))
+
+
 def _advance_clock(batch: DataFrame, commit: Commit) -> datetime:
     """The latest transaction time of this batch and all before it."""
     note = f"{STALLED_DOCUMENTS.name}.clock"
@@ -90,17 +94,19 @@ def start_retry_bursts(
     def apply(batch: DataFrame, commit: Commit) -> None:
         window = F.window("txn_ts", BURST_WINDOW, BURST_SLIDE)
         bounds = ("window_start", "window_end")
-        fresh = (
+        with kept(batch):
             commit.append_new(COUNTED_CHANGES, batch, ["seq"])
+        fresh = (
+            commit.added(COUNTED_CHANGES)
             .select(window.alias("window"), DOCUMENT_ID, "retries")
             .select("window.start", "window.end", DOCUMENT_ID, "retries")
             .toDF(*bounds, DOCUMENT_ID, "retries")
         )
         retried = fresh.where(F.col("retries") > 0).select(*bounds, DOCUMENT_ID)
-        newly_retried = commit.append_new(COUNTED_RETRIES, retried, retried.columns)
+        commit.append_new(COUNTED_RETRIES, retried, retried.columns)
         counts = [
             fresh.withColumn("changes", F.lit(1)),
-            newly_retried.withColumn("retried_documents", F.lit(1)),
+            commit.added(COUNTED_RETRIES).withColumn("retried_documents", F.lit(1)),
         ]
         commit.append(RETRY_WINDOWS, stack(counts))
 
@@ -120,7 +126,7 @@ def read_retry_bursts(output: OutputFolder) -> DataFrame:
 def range_alerts(fiscal_numbers: DataFrame) -> DataFrame:
     """The first number with which each authorisation reached each threshold. Suits streams."""
 
-    def count_up_to(end: str):
+    def count_up_to(end: str) -> Column:
         return (F.col(end) - F.col("range_start") + 1).cast("decimal(20,0)")
 
     return (
@@ -139,8 +145,4 @@ def start_range_alerts(
     fiscal_numbers: DataFrame, output: OutputFolder, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``range_alerts`` written. The state is three rows per authorisation."""
-
-    def apply(updated: DataFrame, commit: Commit) -> None:
-        commit.merge(RANGE_ALERTS, updated, replacing=updated.select(*AUTHORISATION, "threshold"))
-
-    return start(RANGE_ALERTS.name, range_alerts(fiscal_numbers), output, apply, every, "update")
+    return start_appending(RANGE_ALERTS, range_alerts(fiscal_numbers), output, every, "update")

@@ -6,12 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.config import DEFAULT_RULES, Rules
 from tillbook.functions.keys import TICKET
+from tillbook.operators.joins import stack
 from tillbook.operators.lookups import customer_eligibility
 from tillbook.operators.sketches import frequent_summary
 from tillbook.operators.tenders import identified_tenders
 from tillbook.sources.output import Commit, OutputFolder, Table
 from tillbook.sources.partitions import BY_BUSINESS_DATE
-from tillbook.streaming.runner import start
+from tillbook.streaming.runner import kept, start
 
 # A number is suspicious if one identified tender in 200 carries it. With 2,000 counters, a count
 # falls short by less than a tenth of that.
@@ -32,12 +33,13 @@ def start_customer_eligibility(
 ) -> StreamingQuery:
     """Answer once per ticket and customer, from a ``merged_registry``."""
 
-    def apply(requests: DataFrame, commit: Commit) -> None:
-        # Narrowed first, so that a small batch does not cause the whole registry to be shuffled.
-        asked_for = registry.join(requests, "document", "left_semi")
-        unanswered = commit.unseen(ELIGIBILITY_ANSWERS, requests, requests.columns).distinct()
-        answers = customer_eligibility(unanswered, asked_for)
-        commit.append(ELIGIBILITY_ANSWERS, answers.drop("registry"))
+    def apply(batch: DataFrame, commit: Commit) -> None:
+        with kept(batch.distinct()) as requests:
+            # Narrowed first, so that a small batch does not have the whole registry shuffled.
+            asked_for = registry.join(requests.select("document").distinct(), "document", "semi")
+            unanswered = commit.unseen(ELIGIBILITY_ANSWERS, requests, requests.columns)
+            answers = customer_eligibility(unanswered, asked_for)
+            commit.append(ELIGIBILITY_ANSWERS, answers.drop("registry"))
 
     asking = identified_tenders(tenders, rules).select(*TICKET, F.col("customer").alias("document"))
     return start(ELIGIBILITY_ANSWERS.name, asking, output, apply, every)
@@ -48,11 +50,11 @@ def start_heavy_customers(
 ) -> StreamingQuery:
     """Count the most used customer numbers in a fixed number of counters."""
 
-    def apply(uses: DataFrame, commit: Commit) -> None:
-        commit.notes[_TENDERS_COUNTED] = commit.notes.get(_TENDERS_COUNTED, 0) + uses.count()
-        if commit.has(CUSTOMER_COUNTERS):
-            uses = uses.unionByName(commit.read(CUSTOMER_COUNTERS))
-        commit.replace(CUSTOMER_COUNTERS, frequent_summary(uses, COUNTERS))
+    def apply(batch: DataFrame, commit: Commit) -> None:
+        with kept(batch) as uses:
+            commit.notes[_TENDERS_COUNTED] = commit.notes.get(_TENDERS_COUNTED, 0) + uses.count()
+            earlier = [commit.read(CUSTOMER_COUNTERS)] if commit.has(CUSTOMER_COUNTERS) else []
+            commit.replace(CUSTOMER_COUNTERS, frequent_summary(stack([uses, *earlier]), COUNTERS))
 
     numbers = identified_tenders(tenders, rules).select("customer", F.lit(1).alias("uses"))
     return start(CUSTOMER_COUNTERS.name, numbers, output, apply, every)

@@ -13,7 +13,7 @@ from tillbook.operators.changes import (
 )
 from tillbook.sources.output import Commit, OutputFolder, Table
 from tillbook.sources.partitions import by_blocks_of
-from tillbook.streaming.runner import start
+from tillbook.streaming.runner import kept, start, start_appending
 
 AUDIT_LOG = Table("audit_log", by_blocks_of("seq"), sort_by=("seq",))
 DOCUMENT_FEED = Table("document_feed", by_blocks_of("txn_id"))
@@ -27,7 +27,8 @@ def start_audit_log(
     """Log every insert and update once, however often and however late it is delivered."""
 
     def apply(entries: DataFrame, commit: Commit) -> None:
-        commit.append_new(AUDIT_LOG, entries, ["seq"])
+        with kept(entries):
+            commit.append_new(AUDIT_LOG, entries, ["seq"])
 
     return start(AUDIT_LOG.name, audit_log(changes), output, apply, every)
 
@@ -38,7 +39,8 @@ def start_document_feed(
     """Announce each document once per transaction, even if the transaction spans batches."""
 
     def apply(announced: DataFrame, commit: Commit) -> None:
-        commit.append_new(DOCUMENT_FEED, announced, ["txn_id", "payload"])
+        with kept(announced):
+            commit.append_new(DOCUMENT_FEED, announced, ["txn_id", "payload"])
 
     return start(DOCUMENT_FEED.name, notifications(changes, rules), output, apply, every)
 
@@ -47,11 +49,7 @@ def start_current_documents(
     changes: DataFrame, output: OutputFolder, every: str | None = None
 ) -> StreamingQuery:
     """Merge the changes into the table that ``read_current_documents`` gives."""
-
-    def apply(batch: DataFrame, commit: Commit) -> None:
-        commit.append(LATEST_CHANGES, batch)
-
-    return start(LATEST_CHANGES.name, changes.drop("txn_id", "txn_ts"), output, apply, every)
+    return start_appending(LATEST_CHANGES, changes.drop("txn_id", "txn_ts"), output, every)
 
 
 def read_current_documents(output: OutputFolder) -> DataFrame:

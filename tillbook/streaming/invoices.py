@@ -17,7 +17,7 @@ from tillbook.operators.tickets import assemble_tickets
 from tillbook.sources.output import Commit, OutputFolder, Table
 from tillbook.sources.partitions import BY_BUSINESS_DATE
 from tillbook.sources.tables import PointOfSale
-from tillbook.streaming.runner import kept, start
+from tillbook.streaming.runner import kept, start, start_appending
 
 # The feeds, in the order of PointOfSale.feeds.
 _FEEDS = ("scan", "tender", "fiscal")
@@ -44,18 +44,23 @@ def start_invoices(
     rows. A ticket that has lost its invoice is written with a count of 0.
     """
 
+    def issue(rows: DataFrame, commit: Commit) -> None:
+        scans, tenders, fiscal_numbers = (
+            rows.where(F.col(feed).isNotNull()).select(*TICKET, f"{feed}.*") for feed in _FEEDS
+        )
+        so_far = replace(sales, scans=scans, tenders=tenders, fiscal_numbers=fiscal_numbers)
+        commit.append(LIVE_INVOICES, assemble_tickets(so_far, rules), _invoice_columns(rules))
+
     def apply(batch: DataFrame, commit: Commit) -> None:
-        with kept(batch.select(*TICKET).distinct()) as touched:
-            rows = batch
-            if commit.has(RECEIVED_ROWS):
-                earlier = commit.read(RECEIVED_ROWS, RECEIVED_ROWS.partitions_of(touched))
-                rows = earlier.join(touched, list(TICKET), "left_semi").unionByName(batch)
-            scans, tenders, fiscal_numbers = (
-                rows.where(F.col(feed).isNotNull()).select(*TICKET, f"{feed}.*") for feed in _FEEDS
-            )
-            so_far = replace(sales, scans=scans, tenders=tenders, fiscal_numbers=fiscal_numbers)
-            commit.append(LIVE_INVOICES, assemble_tickets(so_far, rules), _invoice_columns(rules))
-        commit.append(RECEIVED_ROWS, batch)
+        earlier = output.snapshot()
+        with kept(batch):
+            commit.append(RECEIVED_ROWS, batch)
+            if not earlier.has(RECEIVED_ROWS):
+                issue(batch, commit)
+                return
+            with kept(batch.select(*TICKET).distinct()) as touched:
+                days = earlier.read(RECEIVED_ROWS, RECEIVED_ROWS.partitions_of(touched))
+                issue(days.join(touched, list(TICKET), "left_semi").unionByName(batch), commit)
 
     tagged = stack(
         rows.select(*TICKET, F.struct(*rows.drop(*TICKET).columns).alias(feed))
@@ -69,13 +74,14 @@ def read_live_invoices(output: OutputFolder) -> DataFrame:
     return output.read(LIVE_INVOICES).where(F.col("invoice_count") > 0)
 
 
-def _invoice_columns(rules: Rules) -> list[Column]:
+def _invoice_columns(rules: Rules) -> list[Column | str]:
     summaries = invoice_summaries(rules)
     return [
-        *map(F.col, TICKET),
+        *TICKET,
+        "page",
         F.size("invoices").cast("bigint").alias("invoice_count"),
         F.array_min(summaries["invoice_id"]).alias("invoice_id"),
-        F.size("lines").cast("bigint").alias("line_count"),
+        "line_count",
         F.array_max(summaries["payable_amount"]).alias("payable_amount"),
         as_json(invoice_documents(AS_TEXT, rules)).alias("json_texto"),
     ]
@@ -89,15 +95,11 @@ def start_ticket_readiness(
     every: str | None = None,
 ) -> StreamingQuery:
     """Count each ticket's rows in each feed, and note when the first of them arrived."""
-
-    def apply(batch: DataFrame, commit: Commit) -> None:
-        commit.append(TICKET_ARRIVALS, batch)
-
     arrivals = stack(
         rows.select(*TICKET, F.lit(1), "fecha_carga").toDF(*TICKET, f"{feed}_rows", f"first_{feed}")
         for feed, rows in zip(_FEEDS, (scans, tenders, fiscal_numbers))
     )
-    return start(TICKET_ARRIVALS.name, arrivals, output, apply, every)
+    return start_appending(TICKET_ARRIVALS, arrivals, output, every)
 
 
 def read_ticket_readiness(output: OutputFolder) -> DataFrame:

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.sources.output import Commit, OutputFolder
+from tillbook.sources.output import Commit, OutputFolder, Table
 
 
 def start(
@@ -25,11 +25,13 @@ def start(
     progress = f"{name}.last_batch"
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        with kept(batch):
-            if number > output.snapshot().notes.get(progress, -1):
-                with output.commit() as commit:
-                    apply(batch, commit)
-                    commit.notes[progress] = number
+        if number <= output.snapshot().notes.get(progress, -1):
+            # A stateful query advances its state only if the batch is read.
+            batch.write.format("noop").mode("append").save()
+            return
+        with output.commit() as commit:
+            apply(batch, commit)
+            commit.notes[progress] = number
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
@@ -41,6 +43,17 @@ def start(
     )
 
 
+def start_appending(
+    table: Table,
+    rows: DataFrame,
+    output: OutputFolder,
+    every: str | None = None,
+    mode: str = "append",
+) -> StreamingQuery:
+    """``start`` a stream whose batches are appended to one table."""
+    return start(table.name, rows, output, lambda batch, to: to.append(table, batch), every, mode)
+
+
 @contextmanager
 def kept(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of the block. What a lost executor held is computed again.

@@ -8,19 +8,13 @@ from tillbook.config import DEFAULT_RULES, Rules
 from tillbook.functions.dates import floor_to_minutes, plus_minutes
 from tillbook.functions.money import money, total
 from tillbook.functions.records import is_true
-from tillbook.sources.output import Commit, OutputFolder, Table
-from tillbook.streaming.runner import start
+from tillbook.sources.output import OutputFolder, Table
+from tillbook.streaming.runner import start_appending
 
 HOUR_KEY = ("hour_start", "almacen_pos", "porcentaje")
 LATEST_LOAD_MINUTES = 24 * 60
 
-
-def _sum_hours(hours: DataFrame) -> DataFrame:
-    amounts = [total(name).alias(name) for name in ("base", "vat", "bag_levy")]
-    return hours.groupBy(*HOUR_KEY).agg(F.sum("scans").alias("scans"), *amounts)
-
-
-HOURLY_VAT = Table("hourly_vat", combine=_sum_hours)
+HOURLY_VAT = Table("hourly_vat", key=HOUR_KEY)
 SCANS_SET_ASIDE = Table("scans_set_aside")
 
 
@@ -37,23 +31,28 @@ def hourly_vat(scans: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Base, VAT and bag levy of the raw scans per hour, store and rate. Suits streams."""
     is_bag = F.col("codigo").eqNullSafe(rules.bag_code)
     neto, iva = money(F.col("neto")), money(F.col("iva"))
-    shares = {
-        "hour_start": floor_to_minutes(F.col("fecha_hora"), 60),
-        "scans": F.lit(1),
-        "base": F.when(~is_bag, neto),
-        "vat": F.when(~is_bag, iva),
-        "bag_levy": F.when(is_bag, neto),
-    }
-    return _sum_hours(scans.where(~is_set_aside()).withColumns(shares))
+    return (
+        scans.where(~is_set_aside())
+        .withColumn("hour_start", floor_to_minutes(F.col("fecha_hora"), 60))
+        .groupBy(*HOUR_KEY)
+        .agg(
+            F.count("*").alias("scans"),
+            total(F.when(~is_bag, neto)).alias("base"),
+            total(F.when(~is_bag, iva)).alias("vat"),
+            total(F.when(is_bag, neto)).alias("bag_levy"),
+        )
+    )
 
 
 def start_hourly_vat(
     scans: DataFrame, output: OutputFolder, every: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
-    """Add each batch to the hourly totals, and the scans that do not count to a side table."""
+    """Keep ``hourly_vat`` written. Its state grows with the hours, not with the scans."""
+    return start_appending(HOURLY_VAT, hourly_vat(scans, rules), output, every, "update")
 
-    def apply(batch: DataFrame, commit: Commit) -> None:
-        commit.append(HOURLY_VAT, hourly_vat(batch, rules))
-        commit.append(SCANS_SET_ASIDE, batch.where(is_set_aside()))
 
-    return start(HOURLY_VAT.name, scans, output, apply, every)
+def start_scans_set_aside(
+    scans: DataFrame, output: OutputFolder, every: str | None = None
+) -> StreamingQuery:
+    """Keep the scans that ``hourly_vat`` leaves out."""
+    return start_appending(SCANS_SET_ASIDE, scans.where(is_set_aside()), output, every)
