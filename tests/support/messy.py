@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 from random import Random
 
-from tests.support.tables import BAG
+from tests.support.tables import BAG, fiscal_number, scan, tender
 
 # The sales straddle a month's end and an hour that New York's clocks skip.
 DAYS = ("20230131", "20230209", "20230312")
@@ -44,7 +44,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
     """Rows for all twelve source tables."""
     dice = Dice(seed)
     tickets = [_ticket(dice) for _ in range(160)]
-    return {
+    tables = {
         "pos_scans": [row for ticket in tickets for row in _scans(dice, ticket)],
         "tenders": [row for ticket in tickets for row in _tenders(dice, ticket)],
         "fiscal_numbers": [row for ticket in tickets for row in _numbers(dice, ticket)],
@@ -55,6 +55,24 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         "new_customers": [{"numero_documento": n} for n in ("12345", "777", "777", "13245", None)],
         **_lists(),
     }
+    for name, rows in _rare_tickets().items():
+        tables[name] += rows
+    return tables
+
+
+def _rare_tickets() -> dict[str, list[dict]]:
+    """Cases too rare to leave to chance: one spoiled by a late tender, one without a time."""
+    sale = {"fecha_pos": DAYS[0], "fecha_carga": datetime(2023, 1, 31, 23)}
+    late = {"fecha_carga": datetime(2023, 2, 1, 6), "medio_pago": "X1"}
+    return {
+        "pos_scans": [scan(trx=trx, **sale) for trx in "12"],
+        "tenders": [
+            tender(transaccion="1", **sale),
+            tender(transaccion="1", **sale | late),
+            tender(transaccion="2", fecha_hora=None, **sale),
+        ],
+        "fiscal_numbers": [fiscal_number(nro_transaccion=trx, **sale) for trx in "12"],
+    }
 
 
 def _lists() -> dict[str, list[dict]]:

@@ -10,6 +10,7 @@ from tillbook.plans.common import open_output, read_registry, read_tables
 from tillbook.sources.schemas import FEEDS
 from tillbook.sources.tables import PointOfSale, stream_table, with_ticket_key
 from tillbook.streaming import alerts, customers, documents, invoices, sessions, vat
+from tillbook.streaming.runner import await_all
 
 
 def _changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,8 +91,7 @@ def stream_hourly_vat(spark: SparkSession, folder: str, output: str | None = Non
     """Hourly base, VAT and bag levy per store and rate."""
     written = open_output(spark, output)
     scans = stream_table(spark, folder, "pos_scans")
-    for query in (vat.start_hourly_vat(scans, written), vat.start_scans_set_aside(scans, written)):
-        query.awaitTermination()
+    await_all(vat.start_hourly_vat(scans, written), vat.start_scans_set_aside(scans, written))
     return written.read(vat.HOURLY_VAT)
 
 

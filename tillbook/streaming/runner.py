@@ -54,6 +54,16 @@ def start_appending(
     return start(table.name, rows, output, lambda batch, to: to.append(table, batch), every, mode)
 
 
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait for all the queries to end. If one fails, none is left running."""
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
+
+
 @contextmanager
 def kept(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of the block. What a lost executor held is computed again.
