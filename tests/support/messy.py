@@ -20,6 +20,8 @@ CUSTOMERS = (
 )
 REGISTERED = ("12345", "12345", "AB1", "0777", "77", "8", "", "222222222222", "12", "2😀", None)
 AMOUNTS = ("11900", "2.01", "0.004", "0.005", "1234.9650", "-500.555", "99.5", "-0.004")
+PRICES = ("11900", "2.01", "1234.9650", "-500.555", "99.5")
+INDICATORS = ("00", "00", "00", "09", "40", "49")
 
 
 class Dice(Random):
@@ -80,13 +82,18 @@ def _lists() -> dict[str, list[dict]]:
         (BAG, "BOLSA"), ("101", 'CAFÉ "MOLIDO" 1/2 KG\tEXTRA'), ("102", None), ("102 ", "PAN"),
         ("103", "😀" * 20), ("103", "😀" * 19), ("Té1", ""), ("TE1", "TE VERDE"), (None, "NADA"),
     ]
-    stores = [("001", "FV"), ("002", "se"), ("103", "SE"), ("103", None), ("345", "FV"), (None, "SE")]
+    stores = [
+        ("001", "FV"), ("002", "se"), ("103", "SE"), ("103", None), ("345", "FV"), (None, "SE"),
+    ]
     types = [
         ("11", "EFECTIVO", "10"), ("41", "CREDITO", "48"), ("41", None, "72"), ("17", "BONO", None),
         ("22", "CHEQUE", "29"), ("52", "VALE", "72"), ("52", "VALE", "72"), ("81", "DCTO", "10"),
         (None, "NINGUNO", "10"),
     ]
-    codes = [("10", "Efectivo"), ("48", None), ("72", "a"), ("72", "b"), ("ZZZ", "Otro"), (None, "x")]
+    codes = [
+        ("10", "Efectivo"), ("48", None), ("72", "a"), ("72", "b"), ("ZZZ", "Otro"),
+        ("ZZZ", "Otro"), (None, "x"),
+    ]
 
     def rows(columns: str, values: list[tuple]) -> list[dict]:
         return [dict(zip(columns.split(), row)) for row in values]
@@ -95,7 +102,7 @@ def _lists() -> dict[str, list[dict]]:
         "products": rows("prd_code prd_desc", products),
         "stores": rows("numero prefijo", stores),
         "tender_types": rows("tipovariedad descripcion codigo_dian", types),
-        "authority_codes": rows("codigo descripcion", [*codes, ("ZZZ", "Otro")]),
+        "authority_codes": rows("codigo descripcion", codes),
     }
 
 
@@ -128,7 +135,7 @@ def _scans(dice: Dice, ticket: dict) -> list[dict]:
     for _ in range(dice.one_of(0, 1, 1, 2, 3, 4, 14)):
         amounts = {
             "cantidad": dice.mostly(dice.one_of("1", "2", "0.335", "-1")),
-            "precio": dice.mostly(dice.choice(AMOUNTS[:2] + AMOUNTS[4:7]), "0", "12e6", chance=0.04),
+            "precio": dice.mostly(dice.choice(PRICES), "0", "12e6", chance=0.04),
             "descuento": dice.mostly(dice.one_of("0", "0", "1.005", "900")),
             "iva": dice.mostly(dice.choice(AMOUNTS)),
             "neto": dice.mostly(dice.choice(AMOUNTS), "0"),
@@ -138,7 +145,7 @@ def _scans(dice: Dice, ticket: dict) -> list[dict]:
             "trx": dice.mostly(ticket["trx"].zfill(4), ticket["trx"], "9" + ticket["trx"].zfill(4)),
             "codigo": dice.mostly(dice.choice(CODES)),
             "porcentaje": dice.mostly(dice.one_of("19", "19", "0", "2.5", "100"), "-100", "-150"),
-            "indicat3": dice.mostly(dice.one_of("00", "00", "00", "09", "40", "49"), "", " 9", "1", "A0"),
+            "indicat3": dice.mostly(dice.choice(INDICATORS), "", " 9", "1", "A0"),
             "remision": dice.mostly("0", "7"),
             "rec1": dice.mostly("0", "1"),
             "family": dice.mostly("1", "2", chance=0.3),
@@ -149,12 +156,16 @@ def _scans(dice: Dice, ticket: dict) -> list[dict]:
     return rows
 
 
+def _till(dice: Dice, ticket: dict) -> str | None:
+    return dice.mostly(ticket["till"].zfill(4), "100" + ticket["till"], chance=0.03)
+
+
 def _tenders(dice: Dice, ticket: dict) -> list[dict]:
     codes = ("11", "11", "11", "41", "17", "22", "52", "81", "82", "83", "83", "84", "99")
     rows = []
     for _ in range(dice.one_of(0, 1, 1, 1, 2, 2, 3, 5)):
         row = _common(dice, ticket) | {
-            "terminal": dice.mostly(ticket["till"].zfill(4), "100" + ticket["till"], chance=0.03),
+            "terminal": _till(dice, ticket),
             "transaccion": dice.mostly(ticket["trx"].zfill(4), ticket["trx"]),
             "medio_pago": dice.mostly(dice.choice(codes), "", " 81", "X1", "11\n"),
             "valor": dice.mostly(dice.choice(AMOUNTS), "0"),
@@ -169,12 +180,16 @@ def _numbers(dice: Dice, ticket: dict) -> list[dict]:
     rows = []
     for serial in [ticket["serial"], dice.randint(1, 120)][: dice.one_of(0, 1, 1, 1, 1, 1, 2, 2)]:
         row = _common(dice, ticket) | {
-            "nro_terminal": dice.mostly(ticket["till"].zfill(4), "100" + ticket["till"], chance=0.03),
+            "nro_terminal": _till(dice, ticket),
             "nro_transaccion": ticket["trx"],
-            "consecutivo_fiscal": dice.mostly(f"{serial:010}", str(serial), "12a", "9" * 18, "9" * 19),
+            "consecutivo_fiscal": dice.mostly(
+                f"{serial:010}", str(serial), "12a", "9" * 18, "9" * 19
+            ),
             "prefijo": dice.mostly("FV01", "FV01  ", "FV0123", "F"),
             "resolucion": dice.mostly("900", "901", chance=0.2),
-            "fecha_ini": dice.mostly("2023-01-31", "2023-02-09", "2023-2-9", "31/01/2023", chance=0.2),
+            "fecha_ini": dice.mostly(
+                "2023-01-31", "2023-02-09", "2023-2-9", "31/01/2023", chance=0.2
+            ),
             "fecha_fin": dice.mostly("2023-03-12", "2023-02-08", "2023-02-30", chance=0.2),
             "rango_ini": dice.mostly("1", "10", "500", " 1"),
             "rango_fin": dice.mostly("100", "9" * 18, "100\n"),

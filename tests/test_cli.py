@@ -16,7 +16,8 @@ def test_every_command_says_what_it_does():
 def test_options_take_the_types_of_the_parameters():
     parse = build_parser().parse_args
     assert parse(["top-discounted-products", "in", "--top", "3"]).top == 3
-    assert parse(["documents-as-of", "in", "--moment", "2024-01-31"]).moment == datetime(2024, 1, 31)
+    as_of = parse(["documents-as-of", "in", "--moment", "2024-01-31"])
+    assert as_of.moment == datetime(2024, 1, 31)
     assert parse(["find-invoices", "in", "--store", "01"]).store == "01"
 
 
@@ -30,4 +31,5 @@ def test_issuing_one_day(spark, messy, tmp_path):
     main(["issue-invoices", messy, "--output", output, "--date", "20230209", "--save", register])
     expected = [row for row in stated(messy, "issue_invoices") if row["fecha"] == "20230209"]
     assert_same_rows(spark.read.parquet(register), expected)
-    assert [path.name for path in tmp_path.glob("output/invoices/*/b*")] == ["business_date=20230209"]
+    (day,) = tmp_path.glob("output/invoices/*/business_date=*")
+    assert day.name == "business_date=20230209"

@@ -80,12 +80,13 @@ def test_padding_keeps_the_right_end(spark):
 
 def test_whole_number(spark):
     others = ("9" * 19, "", " 1", "1\n", "-1", "1.0", "١")
-    check(spark, text.whole_number, "string", {"007": 7, "9" * 18: 10**18 - 1} | dict.fromkeys(others))
+    cases = {"007": 7, "9" * 18: 10**18 - 1} | dict.fromkeys(others)
+    check(spark, text.whole_number, "string", cases)
 
 
 def test_instalments(spark):
-    cases = {" 03 ": "3", "": "0", "00": "0", "9" * 30: "9" * 30, "1 2": None, "-1": None, None: None}
-    check(spark, headers.instalments, "string", cases)
+    cases = {" 03 ": "3", "": "0", "00": "0", "9" * 30: "9" * 30}
+    check(spark, headers.instalments, "string", cases | dict.fromkeys(("1 2", "-1", None)))
 
 
 def test_business_dates(spark):

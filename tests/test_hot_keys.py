@@ -12,7 +12,8 @@ from tests.support.compare import assert_same_rows, rows_of, stated, ticket_of
 from tillbook.operators import pages
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import broadcast_if_small, look_up
-from tillbook.operators.ordering import MAX_GROUP_ROWS_SETTING, OrderedGroups, with_serial
+from tillbook.operators.ordering import OrderedGroups, with_serial
+from tillbook.operators.skew import MAX_GROUP_ROWS_SETTING
 from tillbook.plans import blocks, documents, invoicing, reports, streams
 
 

@@ -46,7 +46,11 @@ BLOCKS = {
     "tax_entries": (("totalTaxes",), TAX_KEYS),
     "payment_entries": (
         ("payments",),
-        {"payment_no": "paymentMeansId", "payment_code": "paymentMeansCode", "payment_name": "paymentID"},
+        {
+            "payment_no": "paymentMeansId",
+            "payment_code": "paymentMeansCode",
+            "payment_name": "paymentID",
+        },
     ),
     "document_allowances": (
         ("allowanceCharge",),
@@ -81,19 +85,22 @@ def test_lists_match_their_blocks(messy, documents, block):
         entries = invoices[:1]
         for key in path:
             entries = [inner for entry in entries for inner in entry.get(key, [])]
-        printed.update((ticket, *(str(entry.get(key)) for key in keys.values())) for entry in entries)
+        for entry in entries:
+            printed[(ticket, *(str(entry.get(key)) for key in keys.values()))] += 1
     rows = [row for row in stated(messy, block) if ticket_of(row) in documents]
     assert printed == Counter((ticket_of(row), *(str(row[name]) for name in keys)) for row in rows)
 
 
 def test_every_invoice_is_in_its_tickets_array(messy, documents):
+    keys = ("invoiceId", "documentoCliente", "payableAmountValue")
+    columns = ("invoice_id", "customer", "payable_amount")
     printed = Counter(
-        (ticket, each.get("invoiceId"), each.get("documentoCliente"), str(each.get("payableAmountValue")))
+        (ticket, *(str(each.get(key)) for key in keys))
         for ticket, invoices in documents.items()
         for each in invoices
     )
     assert printed == Counter(
-        (ticket_of(row), row["invoice_id"], row["customer"], str(row["payable_amount"]))
+        (ticket_of(row), *(str(row[name]) for name in columns))
         for row in stated(messy, "issue_invoices")
     )
 
@@ -161,6 +168,7 @@ def test_sql_routines(spark, messy, documents):
 
     ticket = min(documents)
     found = call("SELECT document FROM invoice(?, ?, ?, ?)", *ticket)
-    assert_same_rows([json.loads(text, parse_float=Decimal) for (text,) in found], documents[ticket])
+    parsed = [json.loads(text, parse_float=Decimal) for (text,) in found]
+    assert_same_rows(parsed, documents[ticket])
     in_store = sum(len(invoices) for key, invoices in documents.items() if key[1] == "02")
     assert call("SELECT count(*) FROM invoice(store => ?)", "02") == [(in_store,)]

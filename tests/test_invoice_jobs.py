@@ -134,7 +134,8 @@ def test_each_ticket_is_stored_once(spark, messy, messy_rows, tmp_path):
 
     refused = rows_of(output.read(UNSTORABLE_TICKETS))
     assert len(set(map(ticket_of, refused))) == len(refused)
-    assert {"long:tienda_pos", "null:fecha_pos"} <= {why for row in refused for why in row["reasons"]}
+    reasons = {reason for row in refused for reason in row["reasons"]}
+    assert {"long:tienda_pos", "null:fecha_pos"} <= reasons
 
 
 def test_landing_a_date_again_replaces_only_that_date(spark, messy, messy_rows, tmp_path):

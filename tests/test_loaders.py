@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support.compare import assert_same_rows, rows_of, stated
+from tests.support.compare import assert_same_rows, stated
 from tests.support.faults import stopped
 from tests.support.tables import add_file, submission, write_tables
 from tillbook.jobs.json_documents import JSON_DOCUMENTS, JSON_INBOX
@@ -104,9 +104,10 @@ def test_xml_submissions(spark, messy, messy_rows, inbox, tmp_path):
 )
 def test_a_later_run_goes_on_from_the_last(spark, tmp_path, payload_format, load, to_known_id):
     folder = write_tables(tmp_path / "tables", document_inbox=[submission(5, payload_format)])
-    load(spark, folder, str(tmp_path / "output"))
+    output = str(tmp_path / "output")
+    load(spark, folder, output)
     later = [submission(3, payload_format), submission(8, payload_format, id_transaccion=1)]
     add_file(folder, "document_inbox", later)
-    receipts = {row.envio_id: row for row in load(spark, folder, str(tmp_path / "output")).collect()}
+    receipts = {row.envio_id: row for row in load(spark, folder, output).collect()}
     assert (receipts[5].stored_id, receipts[3].stored_id) == (1, 2)
     assert (receipts[8].outcome, receipts[8].stored_id) == to_known_id

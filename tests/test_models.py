@@ -200,5 +200,6 @@ def test_unusual_days_come_first(spark, tmp_path):
 
 def test_every_till_day_gets_a_finite_score(spark, messy):
     days = models.till_anomaly_scores(spark, messy).collect()
-    assert {day[:3] for day in days} == {ticket_of(row)[:3] for row in stated(messy, "mandate_totals")}
+    tickets = map(ticket_of, stated(messy, "mandate_totals"))
+    assert {day[:3] for day in days} == {ticket[:3] for ticket in tickets}
     assert all(0 <= day.score < np.inf for day in days)

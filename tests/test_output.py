@@ -48,6 +48,8 @@ def test_a_stopped_commit_changes_no_table(spark, output, rows, tmp_path):
     reopened = OutputFolder(spark, str(tmp_path)).snapshot()
     assert content(reopened.read(DAILY)) == [("1", "a", 1)]
     assert not reopened.has(PLAIN)
+    (abandoned,) = reopened.unused_writes()
+    assert spark.read.parquet(abandoned).first().amount == 2
 
 
 def test_replacing_touches_only_its_partitions_and_spares_readers(output, rows, tmp_path):

@@ -25,8 +25,9 @@ def plan_of(capsys, configure):
 def test_invoices_read_each_table_once_and_stay_in_the_jvm(spark, sample, plan_of):
     plan = plan_of(invoicing.invoice_json(spark, sample))
     assert plan.count("FileScan") == 6
-    # One shuffle sums the scans, one the tenders, and one gathers the tickets.
-    assert len(re.findall(r"Exchange hashpartitioning\([^)]*trx", plan)) == 3
+    # Each feed is shuffled by ticket, and only the tenders once before that, to be summed.
+    shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*trx[^)]*)\)", plan)
+    assert sorted(keys.count("#") for keys in shuffles) == [4, 4, 4, 7]
     assert "SortMergeJoin" not in plan
     assert "Python" not in plan
 
@@ -42,14 +43,20 @@ def test_a_request_reaches_all_three_scans(spark, sample, plan_of):
 
 @pytest.mark.parametrize(
     "query",
-    [documents.document_reconciliation, documents.uninvoiced_tickets, documents.daily_status_backlog],
+    [
+        documents.document_reconciliation,
+        documents.uninvoiced_tickets,
+        documents.daily_status_backlog,
+    ],
     ids=lambda query: query.__name__,
 )
 def test_payloads_are_read_only_where_needed(spark, sample, plan_of, query):
     assert "_texto" not in plan_of(query(spark, sample))
 
 
-@pytest.mark.parametrize("query", [documents.validate_documents, documents.xml_amount_reconciliation])
+@pytest.mark.parametrize(
+    "query", [documents.validate_documents, documents.xml_amount_reconciliation]
+)
 def test_payloads_are_parsed_once(spark, sample, plan_of, query):
     plan = plan_of(query(spark, sample))
     assert len(re.findall(r"well_formed\(|invoice_fields\(", plan)) == 1

@@ -45,7 +45,8 @@ def test_every_row_is_read_once_however_the_read_is_divided(spark, tenders, conn
 def test_a_date_and_store_are_matched_exactly(spark, messy, tenders, date, store):
     wanted = tenders.where((F.col("fecha_pos") == date) & (F.col("almacen_pos") == store))
     expected = tender_totals_by_store(wanted, read_table(spark, messy, "stores"))
-    assert_same_rows(remote_tender_totals(spark, messy, URL, "pagos", date, store), rows_of(expected))
+    totals = remote_tender_totals(spark, messy, URL, "pagos", date, store)
+    assert_same_rows(totals, rows_of(expected))
 
 
 def test_the_database_applies_the_filter(spark, tenders, capsys):

@@ -35,11 +35,11 @@ PLANS = [
 def test_shuffled_batches_with_stops(spark, messy, messy_rows, tmp_path, plan):
     lists = {name: rows for name, rows in messy_rows.items() if name not in STREAMED}
     folder, output = write_tables(tmp_path / "tables", **lists), str(tmp_path / "output")
-    shuffled = {name: Random(7).sample(messy_rows[name], len(messy_rows[name])) for name in STREAMED}
 
     def deliver(part: int) -> None:
-        for name, rows in shuffled.items():
-            add_file(folder, name, rows[part::3])
+        for name in STREAMED:
+            shuffled = Random(7).sample(messy_rows[name], len(messy_rows[name]))
+            add_file(folder, name, shuffled[part::3])
 
     deliver(0)
     with stopped(published=True):
@@ -53,7 +53,8 @@ def test_shuffled_batches_with_stops(spark, messy, messy_rows, tmp_path, plan):
 
 
 def test_every_scan_is_counted_or_set_aside(spark, messy, messy_rows, tmp_path):
-    counted = sum(row.scans for row in streams.stream_hourly_vat(spark, messy, str(tmp_path)).collect())
+    hours = streams.stream_hourly_vat(spark, messy, str(tmp_path))
+    counted = sum(hour.scans for hour in hours.collect())
     set_aside = OutputFolder(spark, str(tmp_path)).read(vat.SCANS_SET_ASIDE).count()
     assert 0 < set_aside == len(messy_rows["pos_scans"]) - counted
 

@@ -33,7 +33,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = subcommands.add_parser(name, help=plan.__doc__, description=plan.__doc__)
         command.set_defaults(plan=plan)
         command.add_argument("folder", help="the folder that holds the source tables")
-        command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table")
+        command.add_argument("--save", metavar="PATH", help="save the result as Parquet")
         _, _, *options = inspect.signature(plan).parameters.values()
         for option in options:
             kind = (get_args(option.annotation) or (option.annotation,))[0]

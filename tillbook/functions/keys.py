@@ -19,8 +19,8 @@ TRANSACTION_WIDTH = 4
 
 def ticket_key(date: Column, store: Column, till: Column, transaction: Column) -> Fields:
     """The four key columns: date and store as they are, till and transaction padded."""
-    parts = (date, store, zero_padded(till, TILL_WIDTH), zero_padded(transaction, TRANSACTION_WIDTH))
-    return dict(zip(TICKET, parts))
+    padded = zero_padded(till, TILL_WIDTH), zero_padded(transaction, TRANSACTION_WIDTH)
+    return dict(zip(TICKET, (date, store, *padded)))
 
 
 def document_ticket_key() -> Fields:

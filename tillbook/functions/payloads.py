@@ -32,7 +32,8 @@ def is_well_formed(payload_format: Column, text: Column) -> Column:
         return pa.array(answers, pa.bool_())
 
     # Marked so that Spark does not copy the call into a filter and parse every text twice.
-    return well_formed.asNondeterministic()(payload_format, text)
+    parsed = well_formed.asNondeterministic()(payload_format, F.make_valid_utf8(text))
+    return parsed & F.is_valid_utf8(text)
 
 
 def xml_invoice_fields(text: Column) -> Column:
@@ -42,9 +43,10 @@ def xml_invoice_fields(text: Column) -> Column:
 
     @F.arrow_udf(_XML_FIELDS)
     def invoice_fields(texts: pa.Array) -> pa.Array:
-        return pa.array([parsers.invoice_fields(each or "") for each in texts.to_pylist()], arrow_type)
+        found = [parsers.invoice_fields(each or "") for each in texts.to_pylist()]
+        return pa.array(found, arrow_type)
 
-    return invoice_fields.asNondeterministic()(text)
+    return invoice_fields.asNondeterministic()(F.try_validate_utf8(text))
 
 
 def json_text(value: Column, path: str) -> Column:

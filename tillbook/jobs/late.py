@@ -2,14 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT_RULES, Rules
-from tillbook.functions.dates import clock_time, parse_business_date, plus_minutes
+from tillbook.functions.dates import clock_time, is_late
 from tillbook.functions.keys import TICKET
 from tillbook.functions.money import money
-from tillbook.functions.records import is_true
 from tillbook.jobs.issue import revise_tickets
 from tillbook.operators.invoices import invoice_register
 from tillbook.operators.joins import stack
@@ -18,15 +17,6 @@ from tillbook.sources.output import OutputFolder
 from tillbook.sources.scratch import checkpointed, staged
 from tillbook.sources.tables import PointOfSale
 
-# The nightly run starts at this hour of the day after the business day.
-NIGHTLY_RUN_HOUR = 6
-
-
-def is_late() -> Column:
-    """Whether a row missed its day's run. One without a load time or a real date did not."""
-    midnight = parse_business_date(F.col("fecha")).cast("timestamp_ntz")
-    return is_true(F.col("fecha_carga") >= plus_minutes(midnight, (24 + NIGHTLY_RUN_HOUR) * 60))
-
 
 def on_time(sales: PointOfSale) -> PointOfSale:
     """The sales as the nightly runs saw them."""

@@ -15,8 +15,8 @@ from tillbook.sources.partitions import by_blocks_of
 from tillbook.sources.scratch import checkpointed
 
 XML_DOCUMENTS = Table("xml_documents", by_blocks_of(DOCUMENT_ID))
-SUBMISSION_LOG = Table("submission_log", by_blocks_of("seq"))
-SUBMISSION_FEED = Table("submission_feed", by_blocks_of("txn_id"))
+SUBMISSION_LOG = Table("submission_log")
+SUBMISSION_FEED = Table("submission_feed")
 XML_INBOX = Inbox(XML)
 
 

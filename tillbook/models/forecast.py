@@ -1,4 +1,4 @@
-"""Forecasts each store's daily need for invoice numbers: its recent level times a weekly pattern."""
+"""Forecasts a store's daily need for invoice numbers: its recent level times a weekly pattern."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -64,7 +64,7 @@ def train_rejection_model(
     """Fit a logistic regression to the changes before the cut-off, and save it."""
     known = first_changes(changes.where(F.col("txn_ts") < clock_time(cut_off)), rules)
     # Laplace's rule: a blank document of either outcome keeps a one-sided history fit to learn.
-    blanks = changes.sparkSession.range(2, numPartitions=1).select((F.col("id") == 1).alias("rejected"))
+    blanks = changes.sparkSession.sql("VALUES (false), (true) AS blanks(rejected)")
     examples = checkpointed(
         stack([_described(known), blanks]).withColumn("label", F.col("rejected").cast("double"))
     )

@@ -44,7 +44,8 @@ def predict_vat_rate(products: DataFrame, scans: DataFrame) -> DataFrame:
         return count - F.col("rate").eqNullSafe(F.col("charged_rate")).cast("int")
 
     # One entry per VAT rate.
-    rates = counts(listed).agg(F.map_from_entries(F.collect_list(F.struct("rate", "count")))).scalar()
+    by_rate = F.map_from_entries(F.collect_list(F.struct("rate", "count")))
+    rates = counts(listed).agg(by_rate).scalar()
     labelled = listed.agg(F.count("charged_rate")).scalar()
     others = labelled - F.col("charged_rate").isNotNull().cast("int")
     prior = (held_out(rates[F.col("rate")]) + _ALMOST_NONE) / (others + _ALMOST_NONE)
@@ -66,10 +67,8 @@ def predict_vat_rate(products: DataFrame, scans: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("score", (-F.col("rate")).alias("negated"))).alias("scores"))
         .withColumn("best", F.array_max("scores"))
     )
-    predicted = -F.col("best.negated")
-    odds = F.aggregate(
-        "scores", F.lit(0.0), lambda so_far, each: so_far + F.exp(each["score"] - F.col("best.score"))
-    )
+    predicted, best = -F.col("best.negated"), F.col("best.score")
+    odds = F.aggregate("scores.score", F.lit(0.0), lambda so_far, it: so_far + F.exp(it - best))
     return scores.select(
         *product,
         predicted.alias("predicted_rate"),

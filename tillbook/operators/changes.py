@@ -15,6 +15,7 @@ from tillbook.functions.dates import clock_time
 from tillbook.functions.records import is_true, labels_where
 from tillbook.functions.text import fingerprint
 from tillbook.operators.ordering import OrderedGroups
+from tillbook.operators.skew import has_hot_group
 
 DOCUMENT_ID = "id_transaccion"
 DOCUMENT_FIELDS = (
@@ -92,7 +93,7 @@ def documents_as_of(changes: DataFrame, moment: datetime) -> DataFrame:
 def in_sequence(changes: DataFrame, *columns: Column | str) -> OrderedGroups:
     """Some columns of each distinct change, in order within its document."""
     distinct = changes.select(DOCUMENT_ID, "seq", *columns).distinct()
-    return OrderedGroups.of(distinct, [DOCUMENT_ID], ["seq"], sized_by=changes)
+    return OrderedGroups.of(distinct, [DOCUMENT_ID], ["seq"], has_hot_group(changes, [DOCUMENT_ID]))
 
 
 def status_history(changes: DataFrame) -> DataFrame:

@@ -54,7 +54,8 @@ def _shortcut_neighbours(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node has one root at most, and no root has one itself."""
-    ends = edges.select("node", F.lit(True).alias("is_leaf")).union(edges.select("root", F.lit(False)))
+    leaves = edges.select("node", F.lit(True).alias("is_leaf"))
+    ends = leaves.union(edges.select("root", F.lit(False)))
     tangled = F.bool_or("is_leaf") & (F.count("*") > 1)
     return ends.groupBy("node").agg(tangled.alias("tangled")).where("tangled").isEmpty()
 

@@ -11,6 +11,7 @@ from tillbook.functions.records import Fields, named
 from tillbook.functions.styles import AS_TEXT
 from tillbook.functions.text import product_key
 from tillbook.operators.ordering import OrderedGroups
+from tillbook.operators.skew import has_hot_group
 
 # Scans of one ticket that agree in all of these are one line.
 LINE_KEY = (
@@ -28,8 +29,8 @@ DESCRIPTION_WIDTH = 18
 def line_groups(scans: DataFrame, *extra: Column) -> DataFrame:
     """Merge repeated scans and their voids. A group that nets to nothing is marked ``voided``.
 
-    The scans are combined before the shuffle and spread by the whole line key, so neither a
-    popular product nor a long ticket weighs on one task. ``extra`` adds aggregates of the scans.
+    Unless the scans are ``clustered`` by ticket, they are combined first and then spread by the
+    whole line key, so that a long ticket weighs on no one task. ``extra`` adds aggregates.
     """
     key = [*TICKET, *LINE_KEY]
     # The least of a text makes Spark aggregate by sorting, and a sort is quickest when its first
@@ -88,16 +89,17 @@ def sold_lines(scans: DataFrame, products: DataFrame, rules: Rules = DEFAULT_RUL
     return classify_lines(describe_products(consolidate_lines(scans), products), rules)
 
 
-def number_lines(lines: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
+def number_lines(lines: DataFrame, hot: bool | None = None) -> DataFrame:
     """Add ``line_no``, which counts a ticket's lines in ``LINE_ORDER``."""
-    numbered = OrderedGroups.of(lines, TICKET, LINE_ORDER, sized_by).numbered("line_no").rows()
+    numbered = OrderedGroups.of(lines, TICKET, LINE_ORDER, hot).numbered("line_no").rows()
     return numbered.withColumn("line_no", F.col("line_no").cast("int"))
 
 
 def detail_lines(scans: DataFrame, products: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """``sold_lines`` with their numbers: the input of everything that is printed per line."""
-    numbered = number_lines(sold_lines(scans, products, rules), sized_by=scans)
-    return numbered.select(*TICKET, "line_no", *LINE_DETAIL)
+    hot = has_hot_group(scans, TICKET)
+    lines = sold_lines(scans if hot else scans.repartition(*TICKET), products, rules)
+    return number_lines(lines, hot).select(*TICKET, "line_no", *LINE_DETAIL)
 
 
 def printed_lines(detail: DataFrame) -> DataFrame:
@@ -106,9 +108,9 @@ def printed_lines(detail: DataFrame) -> DataFrame:
     return classified.withColumn("line_id", F.col("line_no").cast("string"))
 
 
-def order_lines(detail: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
+def order_lines(detail: DataFrame, hot: bool | None = None) -> DataFrame:
     """``printed_lines`` with their ``position`` on the invoice, which sorts the ids as text."""
-    as_text = OrderedGroups.of(printed_lines(detail), TICKET, ["line_id"], sized_by)
+    as_text = OrderedGroups.of(printed_lines(detail), TICKET, ["line_id"], hot)
     return as_text.numbered("position").rows()
 
 

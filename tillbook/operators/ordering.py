@@ -14,22 +14,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero
+from tillbook.operators.skew import has_hot_group
 from tillbook.sources.scratch import checkpointed
 
-MAX_GROUP_ROWS_SETTING = "spark.tillbook.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 250_000
-
 _SLICE = "_slice"
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
 _ROW_IN_PARTITION_MASK = (1 << 33) - 1
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys of the groups that are too large for one task. No other column is read."""
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    return rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
-
-
 def _in_ranges(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartitionByRange(slices, *columns)
@@ -46,14 +38,10 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        sized_by: DataFrame | None = None,
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: bool | None = None
     ) -> "OrderedGroups":
-        """Order the rows. ``sized_by`` may name a cheaper table whose groups are about as large."""
-        sliced = not hot_groups(rows if sized_by is None else sized_by, keys).isEmpty()
+        """Order the rows. A caller that has measured the groups says so with ``hot``."""
+        sliced = has_hot_group(rows, keys) if hot is None else hot
         if sliced:
             # Range bounds come from a sample, so the slices are fixed before they are read twice.
             in_ranges = _in_ranges(rows, [*keys, *order])

@@ -13,7 +13,7 @@ from tillbook.functions.records import named
 from tillbook.functions.totals import sum_of_rows
 from tillbook.operators.joins import look_up
 from tillbook.operators.lines import PRINTED_DETAIL, detail_lines, order_lines, sold_lines
-from tillbook.operators.ordering import hot_groups
+from tillbook.operators.skew import hot_groups
 from tillbook.operators.totals import class_totals, combine_totals, rate_totals
 from tillbook.sources.scratch import staged
 
@@ -26,15 +26,8 @@ def is_first_page() -> Column:
 
 
 def long_tickets(scans: DataFrame, products: DataFrame) -> DataFrame | None:
-    """The keys of the tickets with too many lines; ``None`` if, as usual, there are none.
-
-    Only the keys are read to find the tickets with many scans. Those may be repeats, so the lines
-    of these few are then counted.
-    """
-    with_many_scans = hot_groups(scans, TICKET)
-    if with_many_scans.isEmpty():
-        return None
-    their_scans = scans.join(staged(with_many_scans), list(TICKET), "left_semi")
+    """The keys of the tickets with too many lines; ``None`` if their scans were only repeats."""
+    their_scans = scans.join(staged(hot_groups(scans, TICKET)), list(TICKET), "left_semi")
     long = staged(hot_groups(sold_lines(their_scans, products), TICKET))
     return None if long.isEmpty() else long
 
@@ -50,8 +43,8 @@ def paged_lines(scans: DataFrame, products: DataFrame, rules: Rules = DEFAULT_RU
         *named(faults.combined(facts)),
         printed.alias("line_count"),
     )
-    rate = F.struct("porcentaje", "taxable_amount", "tax_amount")
-    taxes = rate_totals(detail).groupBy(*TICKET).agg(F.sort_array(F.collect_list(rate)).alias("taxes"))
+    rates = F.collect_list(F.struct("porcentaje", "taxable_amount", "tax_amount"))
+    taxes = rate_totals(detail).groupBy(*TICKET).agg(F.sort_array(rates).alias("taxes"))
 
     pages = (
         order_lines(detail)

@@ -22,7 +22,8 @@ AMOUNTS = ("quantity", "line_amount", "tax_amount")
 def shred_json_invoices(documents: DataFrame) -> DataFrame:
     """One row per line of each invoice in ``json_texto``. Anything unexpected gives no row."""
     text = F.col("json_texto")
-    as_array = F.when(text.rlike(r"\A\s*\{"), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
+    is_lone_invoice = text.rlike(r"\A\s*\{")
+    as_array = F.when(is_lone_invoice, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
     parsed = F.coalesce(F.try_parse_json(as_array), F.try_parse_json(_with_unique_keys(as_array)))
     line = F.col("line")
     fields = {name: json_text(line, f"$.{key}") for name, key in LINE_KEYS.items()}

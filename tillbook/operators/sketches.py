@@ -74,7 +74,7 @@ def membership_filter(registry: DataFrame) -> DataFrame:
 
 
 def probe_membership(requests: DataFrame, words: DataFrame) -> DataFrame:
-    """Add ``maybe_eligible``, which is false only for a ``document`` that is surely unregistered."""
+    """Add ``maybe_eligible``, which is false only if ``document`` is surely unregistered."""
     first = words.select("word_count").first()
     mask = F.col("mask")
     return (

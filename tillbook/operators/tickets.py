@@ -1,7 +1,7 @@
 """Assembles everything that a ticket's invoices need into one compact row.
 
-Scans and tenders are summed before they are shuffled. A single shuffle on the ticket key then
-brings the three feeds together. A ticket's row holds what its invoice document will, in a fraction
+The scans, which are most of the data, are shuffled once: by ticket, where they meet the summed
+tenders and the fiscal numbers. A ticket's row holds what its invoice document will, in a fraction
 of the space, so the document is printed last.
 """
 
@@ -21,6 +21,7 @@ from tillbook.operators.context import with_store_profiles
 from tillbook.operators.joins import look_up, stack
 from tillbook.operators.lines import LINE_DETAIL, LINE_ORDER, PRINTED_DETAIL, sold_lines
 from tillbook.operators.pages import long_tickets, paged_lines
+from tillbook.operators.skew import has_hot_group
 from tillbook.operators.tenders import (
     PAYMENT_KEY,
     largest_allowances,
@@ -41,7 +42,7 @@ def assemble_tickets(
     sales: PointOfSale,
     rules: Rules = DEFAULT_RULES,
     skip: DataFrame | None = None,
-    paging: bool = True,
+    measure: bool = True,
 ) -> DataFrame:
     """One row per ticket that is in any feed, and not among the ticket keys in ``skip``.
 
@@ -50,18 +51,14 @@ def assemble_tickets(
     store listing: one for a sound ticket, none if a part is missing or the ticket is ``withheld``.
     ``reasons`` says what is wrong with it.
 
-    With ``paging``, the tickets are measured first. One with more lines than a row can hold gets
+    With ``measure``, hot tickets are sought first. One with more lines than a row can hold gets
     a row for each ``page`` of its lines, alike in all else. For the others ``page`` is null.
     """
-    long = long_tickets(sales.scans, sales.products) if paging else None
-    usual = sales if long is None else sales.narrowed(lambda feed: _without(feed, long))
-    tickets = _gather(_detail(usual, rules), _headers(usual, rules), _numbers(usual))
-    tickets = _without(tickets, skip).withColumns(_line_sums()).withColumns(_own_and_mandate())
-    if long is not None:
-        rest = sales.of_tickets(_without(long, skip))
-        pages = paged_lines(rest.scans, rest.products, rules)
-        others = _gather(_headers(rest, rules), _numbers(rest), long)
-        tickets = stack([tickets, look_up(pages, others, TICKET)])
+    if measure and has_hot_group(sales.scans, TICKET):
+        tickets = _with_hot_tickets(sales.narrowed(lambda feed: _without(feed, skip)), rules)
+    else:
+        detail = _detail(sales.scans.repartition(*TICKET), sales.products, rules)
+        tickets = _summed(_without(_gather(detail, sales, rules), skip))
 
     in_stores = with_allowance_base(with_store_profiles(tickets, sales.stores, rules))
     return (
@@ -80,24 +77,40 @@ def _without(rows: DataFrame, tickets: DataFrame | None) -> DataFrame:
     return rows if tickets is None else rows.join(tickets, list(TICKET), "left_anti")
 
 
-def _gather(*parts: DataFrame) -> DataFrame:
-    """One row per ticket, with each part's column as a sorted array."""
-    stacked = stack(parts)
+def _with_hot_tickets(sales: PointOfSale, rules: Rules) -> DataFrame:
+    """Merge the scans before they are shuffled by ticket, and page what is still too long."""
+    long = long_tickets(sales.scans, sales.products)
+    usual = sales.narrowed(lambda feed: _without(feed, long))
+    detail = _detail(usual.scans, sales.products, rules).repartition(*TICKET)
+    tickets = _summed(_gather(detail, usual, rules))
+    if long is None:
+        return tickets
+    rest = sales.of_tickets(long)
+    pages = paged_lines(rest.scans, rest.products, rules)
+    return stack([tickets, look_up(pages, _gather(long, rest, rules), TICKET)])
+
+
+def _gather(detail: DataFrame, sales: PointOfSale, rules: Rules) -> DataFrame:
+    """One row per ticket, with its detail, headers and numbers as sorted arrays."""
+    others = (_headers(sales, rules), _numbers(sales))
+    # Spark sees that the parts are partitioned alike, and shuffles none of them again.
+    stacked = stack([detail, *(part.repartition(*TICKET) for part in others)])
     lists = [name for name in stacked.columns if name not in TICKET]
-    return (
-        # The parts are already summed; collecting them on the map side would gain nothing.
-        stacked.repartition(*TICKET)
-        # Collecting sorts the rows, and a leading number spares most comparisons of the key.
-        .groupBy(F.xxhash64(*TICKET), *TICKET)
-        .agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in lists))
-        .select(*TICKET, *lists)
+    # Collecting sorts the rows, and a leading number spares most comparisons of the key.
+    gathered = stacked.groupBy(F.xxhash64(*TICKET), *TICKET).agg(
+        *(F.sort_array(F.collect_list(name)).alias(name) for name in lists)
     )
+    return gathered.select(*TICKET, *lists)
+
+
+def _summed(gathered: DataFrame) -> DataFrame:
+    return gathered.withColumns(_line_sums()).withColumns(_own_and_mandate())
 
 
-def _detail(sales: PointOfSale, rules: Rules) -> DataFrame:
+def _detail(scans: DataFrame, products: DataFrame, rules: Rules) -> DataFrame:
     fields = dict.fromkeys((*LINE_ORDER, *LINE_DETAIL))
     line = F.struct(*fields, goods_class(F.col).alias("goods_class"))
-    return sold_lines(sales.scans, sales.products, rules).select(*TICKET, line.alias("detail"))
+    return sold_lines(scans, products, rules).select(*TICKET, line.alias("detail"))
 
 
 def _headers(sales: PointOfSale, rules: Rules) -> DataFrame:
@@ -171,9 +184,10 @@ def _own_and_mandate() -> Fields:
 @cache
 def _from_headers() -> Fields:
     headers = F.col("headers")
+    greatest = ("expense", "change", *faults.TENDER_FACTS)
     return {
         "payments": F.sort_array(F.array_distinct(F.flatten(headers["payments"]))),
-        **{name: F.array_max(headers[name]) for name in ("expense", "change", *faults.TENDER_FACTS)},
+        **{name: F.array_max(headers[name]) for name in greatest},
         **faults.header_facts(partial(array_any, headers)),
         **faults.number_facts(partial(array_any, F.col("numbers"))),
         "header_count": F.size(headers),

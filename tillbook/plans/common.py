@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.functions.keys import TICKET
 from tillbook.operators import lines
 from tillbook.operators.lookups import merged_registry
+from tillbook.operators.skew import clustered
 from tillbook.operators.tickets import assemble_tickets
 from tillbook.sources.output import OutputFolder
 from tillbook.sources.scratch import new_folder
@@ -15,14 +17,20 @@ def open_output(spark: SparkSession, path: str | None) -> OutputFolder:
     return OutputFolder(spark, path or new_folder(spark, "output"))
 
 
+def read_clustered_scans(spark: SparkSession, folder: str) -> DataFrame:
+    """All scans, ready to be grouped by line and then by ticket."""
+    return clustered(read_scans(spark, folder), TICKET)
+
+
 def read_consolidated(spark: SparkSession, folder: str) -> DataFrame:
     """The consolidated lines of all scans."""
-    return lines.consolidate_lines(read_scans(spark, folder))
+    return lines.consolidate_lines(read_clustered_scans(spark, folder))
 
 
 def read_sold_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The described and classified lines of all scans."""
-    return lines.sold_lines(read_scans(spark, folder), read_table(spark, folder, "products"))
+    products = read_table(spark, folder, "products")
+    return lines.sold_lines(read_clustered_scans(spark, folder), products)
 
 
 def read_tickets(spark: SparkSession, folder: str) -> DataFrame:

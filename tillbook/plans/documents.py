@@ -80,6 +80,11 @@ def acceptance_delay_report(spark: SparkSession, folder: str) -> DataFrame:
     return workflow.acceptance_delay_report(read_changes(spark, folder))
 
 
+def rejection_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Why XML invoices were rejected, and how many were accepted after each kind of rejection."""
+    return workflow.rejection_causes(read_changes(spark, folder))
+
+
 def document_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Each invoice number's tickets and stored documents, and whether they match."""
     return documents.document_reconciliation(

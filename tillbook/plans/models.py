@@ -5,8 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.models import anomalies, baskets, forecast, rejection, segments, vat_rate
-from tillbook.plans.common import open_output, read_changes, read_consolidated, read_tables
-from tillbook.sources.tables import read_fiscal_numbers, read_scans, read_tenders
+from tillbook.plans.common import (
+    open_output,
+    read_changes,
+    read_clustered_scans,
+    read_consolidated,
+    read_tables,
+)
+from tillbook.sources.tables import read_fiscal_numbers, read_tenders
 
 TRAINING_CUT_OFF = datetime(2023, 2, 1)
 
@@ -53,4 +59,5 @@ def frequent_baskets(spark: SparkSession, folder: str) -> DataFrame:
 
 def till_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each till's days, ranked by unusual voids, markdowns, refunds and tender differences."""
-    return anomalies.till_anomaly_scores(read_scans(spark, folder), read_tenders(spark, folder))
+    scans = read_clustered_scans(spark, folder)
+    return anomalies.till_anomaly_scores(scans, read_tenders(spark, folder))

@@ -4,10 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.jobs.extracts import write_reach_sketches
 from tillbook.operators.sketches import customer_reach
-from tillbook.plans.common import open_output, read_consolidated, read_sold_lines, read_tables
+from tillbook.plans.common import (
+    open_output,
+    read_clustered_scans,
+    read_consolidated,
+    read_sold_lines,
+    read_tables,
+)
 from tillbook.reports import audits, customers, numbering, sales, tax, tills
 from tillbook.sources.remote import RemoteTable
-from tillbook.sources.tables import read_fiscal_numbers, read_scans, read_table, read_tenders
+from tillbook.sources.schemas import FEEDS
+from tillbook.sources.tables import (
+    read_feed,
+    read_fiscal_numbers,
+    read_scans,
+    read_table,
+    read_tenders,
+)
 
 
 def monthly_vat_return(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,13 +81,15 @@ def approx_customer_reach(spark: SparkSession, folder: str, output: str | None =
 def till_day_close(spark: SparkSession, folder: str) -> DataFrame:
     """Each till's daily tickets, invoice numbers, sales and tenders."""
     return tills.till_day_close(
-        read_scans(spark, folder), read_tenders(spark, folder), read_fiscal_numbers(spark, folder)
+        read_clustered_scans(spark, folder),
+        read_tenders(spark, folder),
+        read_fiscal_numbers(spark, folder),
     )
 
 
 def void_report(spark: SparkSession, folder: str) -> DataFrame:
     """What each till scanned in a day that never reached an invoice."""
-    return tills.void_report(read_scans(spark, folder))
+    return tills.void_report(read_clustered_scans(spark, folder))
 
 
 def tender_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,6 +98,11 @@ def tender_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return tills.tender_reconciliation(lines, read_tenders(spark, folder))
 
 
+def feed_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Which stores upload their scans, tenders and invoice numbers too late for the nightly run."""
+    return tills.feed_lateness({feed: read_feed(spark, folder, feed) for feed in FEEDS})
+
+
 def remote_tender_totals(
     spark: SparkSession,
     folder: str,

@@ -16,10 +16,10 @@ FROM (
         right('000' || nro_terminal, 3) AS terminal, right('0000' || nro_transaccion, 4) AS trx,
         prefijo, resolucion, consecutivo_fiscal,
         unnest([
-            CASE WHEN no_number THEN 'unreadable_number' WHEN number < range_start THEN 'below_range' END,
-            CASE WHEN NOT no_number AND number > range_end THEN 'above_range' END,
-            CASE WHEN no_date THEN 'unreadable_date' WHEN day < valid_from THEN 'not_yet_valid' END,
-            CASE WHEN NOT no_date AND day > valid_to THEN 'expired' END
+            if(no_number, 'unreadable_number', if(number < range_start, 'below_range', NULL)),
+            if(NOT no_number AND number > range_end, 'above_range', NULL),
+            if(no_date, 'unreadable_date', if(day < valid_from, 'not_yet_valid', NULL)),
+            if(NOT no_date AND day > valid_to, 'expired', NULL)
         ]) AS reason
     FROM dated
 )

@@ -24,7 +24,8 @@ WITH refused AS (
             WHEN length(document) < length(candidate)
                 THEN if(document[same + 1:] = candidate[same + 2:], 'dropped', NULL)
             WHEN document[same + 2:] = candidate[same + 2:] THEN 'replaced'
-            WHEN document[same + 1] = candidate[same + 2] AND document[same + 2] = candidate[same + 1]
+            WHEN document[same + 1] = candidate[same + 2]
+                AND document[same + 2] = candidate[same + 1]
                 AND document[same + 3:] = candidate[same + 3:] THEN 'swapped'
         END AS slip
     FROM pairs

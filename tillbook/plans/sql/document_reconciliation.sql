@@ -4,7 +4,8 @@ WITH fiscal AS (
     FROM invoice_numbers
     WHERE invoice_id IS NOT NULL
 ), stored AS (
-    SELECT prefijo || numero AS invoice_id, [fecha, almacen, terminal, trx] AS ticket, 'xml' AS format
+    SELECT
+        prefijo || numero AS invoice_id, [fecha, almacen, terminal, trx] AS ticket, 'xml' AS format
     FROM keyed_documents
     UNION ALL
     SELECT
@@ -29,8 +30,9 @@ SELECT
     CASE
         WHEN fiscal_tickets = 0 THEN 'no_fiscal'
         WHEN json_count = 0 AND xml_count = 0 THEN 'no_document'
-        WHEN invoice_id IN (SELECT invoice_id FROM stored ANTI JOIN fiscal USING (invoice_id, ticket))
-            THEN 'wrong_ticket'
+        WHEN invoice_id IN (
+            SELECT invoice_id FROM stored ANTI JOIN fiscal USING (invoice_id, ticket)
+        ) THEN 'wrong_ticket'
         WHEN greatest(fiscal_tickets, json_count, xml_count) > 1 THEN 'repeated'
         ELSE 'ok'
     END AS status

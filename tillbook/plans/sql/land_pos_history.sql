@@ -8,8 +8,8 @@ WITH raw AS (
 )
 SELECT
     source, if(is_keyed, fecha_pos, NULL) AS fecha, count(*) AS row_count,
-    count(DISTINCT (almacen_pos, right('000' || term, 3), right('0000' || trx, 4))) FILTER (is_keyed)
-        AS ticket_count,
+    count(DISTINCT (almacen_pos, right('000' || term, 3), right('0000' || trx, 4)))
+        FILTER (is_keyed) AS ticket_count,
     sum(amount) AS amount
 FROM (SELECT *, fecha_pos || almacen_pos || term || trx IS NOT NULL AS is_keyed FROM raw)
 GROUP BY ALL

@@ -1,8 +1,7 @@
 -- uses: consolidate_lines
 SELECT
     left(fecha, 6) AS month,
-    CASE WHEN indicat3 IS NULL THEN 'unclassified' WHEN indicat3 LIKE '4%' THEN 'mandate' ELSE 'own' END
-        AS kind,
+    if(indicat3 IS NULL, 'unclassified', if(indicat3 LIKE '4%', 'mandate', 'own')) AS kind,
     coalesce(indicat3 LIKE '%9', false) AS vat_excluded,
     porcentaje,
     count(*) AS line_count,

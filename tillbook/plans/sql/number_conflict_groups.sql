@@ -9,12 +9,14 @@ WITH RECURSIVE held AS (
 ), reached AS (
     SELECT invoice_id, other FROM links
     UNION
-    SELECT reached.invoice_id, links.other FROM reached JOIN links ON links.invoice_id = reached.other
+    SELECT reached.invoice_id, links.other
+    FROM reached JOIN links ON links.invoice_id = reached.other
 ), grouped AS (
     SELECT DISTINCT fecha, almacen, terminal, trx, group_id, group_numbers
     FROM held
     JOIN (
-        SELECT invoice_id, min(other) AS group_id, count(*) AS group_numbers FROM reached GROUP BY ALL
+        SELECT invoice_id, min(other) AS group_id, count(*) AS group_numbers
+        FROM reached GROUP BY ALL
     ) USING (invoice_id)
 )
 SELECT

@@ -5,7 +5,9 @@ SELECT
     count(DISTINCT id_transaccion) FILTER (estado = 7) AS retried_documents
 FROM (
     SELECT
-        *, time_bucket(INTERVAL 15 MINUTE, txn_ts) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
+        *,
+        time_bucket(INTERVAL 15 MINUTE, txn_ts) - to_minutes(unnest([0, 15, 30, 45]))
+            AS window_start
     FROM distinct_changes
     WHERE op IN ('INSERT', 'UPDATE')
 )

@@ -3,8 +3,10 @@ WITH arrivals AS (
     SELECT fecha, almacen, terminal, trx, feed, count(*) AS rows, min(fecha_carga) AS arrived
     FROM (
         SELECT fecha, almacen, terminal, trx, fecha_carga, 'scan' AS feed FROM keyed_scans
-        UNION ALL SELECT fecha, almacen, terminal, trx, fecha_carga, 'tender' FROM keyed_tenders
-        UNION ALL SELECT fecha, almacen, terminal, trx, fecha_carga, 'fiscal' FROM keyed_fiscal_numbers
+        UNION ALL
+        SELECT fecha, almacen, terminal, trx, fecha_carga, 'tender' FROM keyed_tenders
+        UNION ALL
+        SELECT fecha, almacen, terminal, trx, fecha_carga, 'fiscal' FROM keyed_fiscal_numbers
     )
     GROUP BY ALL
 )

@@ -3,7 +3,8 @@ WITH first_numbers AS (
     SELECT fecha, almacen, terminal, trx, prefijo, right(consecutivo_fiscal, 7) AS consecutivo
     FROM keyed_fiscal_numbers
     QUALIFY row_number() OVER (
-        PARTITION BY fecha, almacen, terminal, trx ORDER BY prefijo NULLS LAST, consecutivo NULLS LAST
+        PARTITION BY fecha, almacen, terminal, trx
+        ORDER BY prefijo NULLS LAST, consecutivo NULLS LAST
     ) = 1
 ), first_times AS (
     SELECT fecha, almacen, terminal, trx, min(fecha_hora) AS fecha_pos
@@ -16,7 +17,8 @@ WITH first_numbers AS (
     FROM json_documents
 )
 SELECT
-    fecha, almacen, terminal, trx, left(prefijo, 4) AS prefijo, consecutivo, fecha_pos, invoice_count
+    fecha, almacen, terminal, trx,
+    left(prefijo, 4) AS prefijo, consecutivo, fecha_pos, invoice_count
 FROM stream_invoices
 JOIN first_numbers USING (fecha, almacen, terminal, trx)
 JOIN first_times USING (fecha, almacen, terminal, trx)

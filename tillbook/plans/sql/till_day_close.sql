@@ -2,7 +2,8 @@
 WITH days AS (
     SELECT fecha, almacen, terminal, count(*) AS tickets FROM all_tickets GROUP BY ALL
 ), numbers AS (
-    SELECT fecha, almacen, terminal, min(invoice_id) AS first_invoice, max(invoice_id) AS last_invoice
+    SELECT
+        fecha, almacen, terminal, min(invoice_id) AS first_invoice, max(invoice_id) AS last_invoice
     FROM invoice_numbers
     GROUP BY ALL
 ), sold AS (

@@ -1,4 +1,5 @@
--- uses: identified_tenders, merge_customer_registries, ticket_takings, keyed_fiscal_numbers, keyed_documents
+-- uses: identified_tenders, merge_customer_registries, ticket_takings
+-- uses: keyed_fiscal_numbers, keyed_documents
 SELECT
     fecha, almacen, terminal, trx, customer, tender_total AS amount,
     [fecha, almacen, terminal, trx] IN (

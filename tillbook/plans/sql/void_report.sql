@@ -4,8 +4,9 @@ WITH scanned AS (
         fecha, almacen, terminal, count(*) AS scans,
         count(*) FILTER (cantidad < 0) AS negative_scans,
         coalesce(sum(precio) FILTER (cantidad < 0), 0) AS negative_amount,
-        count(DISTINCT (trx, codigo, remision, fecha_hora, rec1, family, hora_pos, porcentaje, desc_iva))
-            AS line_groups,
+        count(DISTINCT (
+            trx, codigo, remision, fecha_hora, rec1, family, hora_pos, porcentaje, desc_iva
+        )) AS line_groups,
         count(DISTINCT trx) AS tickets
     FROM keyed_scans
     GROUP BY ALL

@@ -1,7 +1,7 @@
 """The results of the plans, stated independently in DuckDB's SQL over the source tables.
 
-Each file in ``sql/`` is one query. It may use the others by name if its first line lists them, as
-in ``-- uses: detail_lines, ticket_headers``.
+Each file in ``sql/`` is one query. It may use the others by name if a comment lists them, as in
+``-- uses: detail_lines, ticket_headers``.
 """
 
 from graphlib import TopologicalSorter
@@ -30,7 +30,5 @@ def statement(name: str) -> str:
 
 
 def _uses(text: str) -> list[str]:
-    first_line = text.partition("\n")[0]
-    if not first_line.startswith(_USES):
-        return []
-    return [name.strip() for name in first_line.removeprefix(_USES).split(",")]
+    listed = (line.removeprefix(_USES) for line in text.splitlines() if line.startswith(_USES))
+    return [name.strip() for names in listed for name in names.split(",")]

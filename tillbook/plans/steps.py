@@ -21,7 +21,9 @@ from tillbook.jobs import inbox
 from tillbook.jobs.json_documents import JSON_DOCUMENTS, store_json_invoices
 from tillbook.jobs.xml_documents import XML_DOCUMENTS, load_xml_documents
 from tillbook.operators import changes, context, lines, tenders, totals, validation
+from tillbook.operators.changes import DOCUMENT_ID
 from tillbook.operators.joins import look_up, stack
+from tillbook.operators.skew import has_hot_group
 from tillbook.plans import blocks
 from tillbook.plans.common import (
     open_output,
@@ -42,6 +44,21 @@ from tillbook.sources.tables import (
 _LINE = (*TICKET, *lines.LINE_KEY)
 
 
+def scan_sale_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The item scans as they are read, under the ticket key."""
+    return read_scans(spark, folder)
+
+
+def scan_tenders(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenders as they are read, under the ticket key."""
+    return read_tenders(spark, folder)
+
+
+def scan_fiscal_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """The fiscal numbers as they are read, under the ticket key."""
+    return read_fiscal_numbers(spark, folder)
+
+
 def scan_dimension(spark: SparkSession, folder: str, name: str = "customer_registry") -> DataFrame:
     """A list or registry as it is read."""
     return read_table(spark, folder, name)
@@ -109,7 +126,8 @@ def nest_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each ticket's line ids in the order in which its invoice lists them."""
-    ordered = lines.order_lines(blocks.detail_lines(spark, folder), read_scans(spark, folder))
+    hot = has_hot_group(read_scans(spark, folder), TICKET)
+    ordered = lines.order_lines(blocks.detail_lines(spark, folder), hot)
     return ordered.select(*TICKET, "position", "line_id")
 
 
@@ -230,7 +248,7 @@ def attach_context(spark: SparkSession, folder: str) -> DataFrame:
 def check_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each submission's broken column rules, and whether another of its format has its id."""
     submissions = read_table(spark, folder, "document_inbox")
-    claim = ["formato", changes.DOCUMENT_ID]
+    claim = ["formato", DOCUMENT_ID]
     repeated = submissions.groupBy(*claim).count().where(F.col("count") > 1)
     return look_up(submissions, repeated, claim).select(
         inbox.SUBMISSION_ID,
@@ -258,8 +276,8 @@ def check_xml_payloads(spark: SparkSession, folder: str) -> DataFrame:
 def assign_document_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The ids, above all stored and claimed ones, for the JSON submissions that bring none."""
     submissions, stored = read_tables(spark, folder, "document_inbox", "json_documents")
-    ids = submissions.where(F.col("formato") == JSON).select(inbox.SUBMISSION_ID, changes.DOCUMENT_ID)
-    return inbox.with_new_ids(ids.where(F.isnull(changes.DOCUMENT_ID)), inbox.highest_id(stored, ids))
+    ids = submissions.where(F.col("formato") == JSON).select(inbox.SUBMISSION_ID, DOCUMENT_ID)
+    return inbox.with_new_ids(ids.where(F.isnull(DOCUMENT_ID)), inbox.highest_id(stored, ids))
 
 
 def write_json_documents(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -83,7 +83,9 @@ def reference_data_gaps(
 ) -> DataFrame:
     """The codes in the raw scans and tenders that their lists lack or hold several times."""
 
-    def gaps(name: str, rows: DataFrame, code: Column, listing: DataFrame, key: Column) -> DataFrame:
+    def gaps(
+        name: str, rows: DataFrame, code: Column, listing: DataFrame, key: Column
+    ) -> DataFrame:
         # Counting by day first leaves few rows for the least and greatest date, which must sort.
         uses = (
             rows.groupBy(code.alias("code"), "fecha_pos")

@@ -101,7 +101,7 @@ def payment_means_summary(
 
 def ticket_quantiles(lines: DataFrame) -> DataFrame:
     """Approximate percentiles of ticket value per store, and for the chain under a null store."""
-    cents = ((total("neto") + total("iva")) * 100).cast("bigint")
+    cents = ((total("neto") + total("iva")) * 100).try_cast("bigint")
     fractions = [percentile / 100 for percentile in PERCENTILES]
     return (
         lines.groupBy(*TICKET)

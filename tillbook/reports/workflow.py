@@ -69,7 +69,8 @@ def daily_status_backlog(changes: DataFrame) -> DataFrame:
         .withColumn("until", F.date_sub(F.lead("day").over(per_status), 1))
         .where(F.col("documents") > 0)
         .withColumn("until", F.coalesce("until", last_day))
-        .select(F.explode(F.sequence("day", "until")).alias("day"), "tienda_pos", "estado", "documents")
+        .withColumn("day", F.explode(F.sequence("day", "until")))
+        .select("day", "tienda_pos", "estado", "documents")
     )
 
 
@@ -119,3 +120,27 @@ def acceptance_delay_report(changes: DataFrame, rules: Rules = DEFAULT_RULES) ->
             F.max(delay).alias("max_seconds"),
         )
     )
+
+
+def rejection_causes(changes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per remark given with a rejection: how often, and how many documents were accepted later."""
+    written = changes.where(F.col("op") != DELETE)
+    last_acceptances = (
+        written.where(F.col("estado") == rules.accepted_status)
+        .groupBy(DOCUMENT_ID)
+        .agg(F.max("seq").alias("accepted_seq"))
+    )
+    rejections = (
+        written.where(F.col("estado") == rules.rejected_status)
+        .groupBy(DOCUMENT_ID, F.nullif(F.trim("observaciones"), F.lit("")).alias("cause"))
+        .agg(F.count_distinct("seq").alias("rejections"), F.max("seq").alias("rejected_seq"))
+    )
+    return (
+        look_up(rejections, last_acceptances, [DOCUMENT_ID])
+        .groupBy("cause")
+        .agg(
+            F.sum("rejections").alias("rejections"),
+            F.count("*").alias("documents"),
+            F.count_if(F.col("accepted_seq") > F.col("rejected_seq")).alias("accepted_later"),
+        )
+    )

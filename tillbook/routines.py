@@ -65,11 +65,10 @@ INVOICE = f"""
 
 def register_sql(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
     """Register the folder's tables as views and the routines on top, replacing earlier ones."""
-    present = Folder(spark, folder)
-    tables = {
-        name: read_table(spark, folder, name) for name in SCHEMAS if present.exists(f"{name}.parquet")
-    }
-    tickets = assemble_tickets(PointOfSale.read(spark, folder), rules, paging=False)
+    present = [name for name in SCHEMAS if Folder(spark, folder).exists(f"{name}.parquet")]
+    tables = {name: read_table(spark, folder, name) for name in present}
+    # Measuring would read the whole history now, for the sake of calls that ask for one ticket.
+    tickets = assemble_tickets(PointOfSale.read(spark, folder), rules, measure=False)
     derived = {
         "payment_code_matches": payment_code_matches(
             tables["tender_types"], tables["authority_codes"], rules

@@ -10,7 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._hadoop = spark._jvm.org.apache.hadoop.fs
-        root = self._hadoop.Path(path)
+        root = self._hadoop.Path(str(path))
         self._files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._root = self._files.makeQualified(root).toString()
 

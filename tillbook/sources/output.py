@@ -33,8 +33,8 @@ _PUBLISHING = Lock()
 class Table:
     """How a table is laid out, and what an appended row does to those before it.
 
-    With ``key``, it replaces what earlier writes hold for that key. With ``combine``, that function folds the
-    rows together, as when counts add up. With neither, rows only accumulate.
+    With ``key``, it replaces what earlier writes hold for that key. With ``combine``, that
+    function folds the rows together, as when counts add up. With neither, rows only accumulate.
     """
 
     name: str
@@ -79,6 +79,18 @@ class Snapshot:
             for partition in sorted(wanted)
         ]
 
+    def unused_writes(self) -> list[str]:
+        """The folders that no table draws on: those of replaced writes and of stopped jobs.
+
+        They may be removed once no job is writing and nobody reads an earlier snapshot.
+        """
+        unused = []
+        for name, table in self._tables.items():
+            used = {write for writes in table["partitions"].values() for write in writes}
+            found = self._folder.names(name)
+            unused += [self._folder.path(f"{name}/{write}") for write in found if write not in used]
+        return unused
+
     def read(self, table: Table, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of a table, or of some of its partitions."""
         folders = self.folders(table, partitions)
@@ -157,7 +169,7 @@ class Commit(Snapshot):
         scope: DataFrame | None = None,
         columns: Sequence[Column | str] = (),
     ) -> None:
-        """Replace the partitions that the rows fall in, and empty any others that ``scope`` does."""
+        """Replace the partitions of the rows, and empty any others that ``scope`` falls in."""
         if scope is not None and self.has(table):
             self._forget(table, table.partitions_of(scope))
         written = self._write(table, rows, columns)
@@ -177,14 +189,15 @@ class Commit(Snapshot):
         for partition in partitions:
             self._tables[table.name]["partitions"].pop(partition, None)
 
-    def _write(self, table: Table, rows: DataFrame, columns: Sequence[Column | str] = ()) -> list[str]:
+    def _write(
+        self, table: Table, rows: DataFrame, columns: Sequence[Column | str] = ()
+    ) -> list[str]:
         """Write the rows, note the write under each partition, and name those partitions."""
         columns = list(columns or rows.columns)
         by = [table.partitioning.name] if table.partitioning else []
         if by:
-            rows = rows.withColumn(by[0], table.partitioning.value())
-        # Rebalancing gathers a small partition into one file and splits a large one among tasks.
-        rows = rows.hint("rebalance", *by)
+            # Rebalancing gathers a small partition into one file and splits a large one.
+            rows = rows.withColumn(by[0], table.partitioning.value()).hint("rebalance", *by)
         if by or table.sort_by:
             rows = rows.sortWithinPartitions(*by, *table.sort_by)
         rows = rows.select(*columns, *by)

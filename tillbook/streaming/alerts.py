@@ -26,11 +26,14 @@ RANGE_THRESHOLDS = (80, 90, 100)
 
 
 def _sum_windows(counts: DataFrame) -> DataFrame:
-    sums = [or_zero(F.sum(name)).alias(name) for name in ("changes", "retries", "retried_documents")]
-    return counts.groupBy("window_start", "window_end").agg(*sums)
+    return counts.groupBy("window_start", "window_end").agg(
+        *(or_zero(F.sum(name)).alias(name) for name in ("changes", "retries", "retried_documents"))
+    )
 
 
-STATUS_CHANGES = Table("status_changes", by_blocks_of(DOCUMENT_ID), combine=lambda rows: rows.distinct())
+STATUS_CHANGES = Table(
+    "status_changes", by_blocks_of(DOCUMENT_ID), combine=lambda rows: rows.distinct()
+)
 OPEN_WAITS = Table("open_waits")
 STALLED_DOCUMENTS = Table("stalled_documents", by_blocks_of(DOCUMENT_ID))
 
@@ -53,7 +56,8 @@ def start_stalled_documents(
     def apply(batch: DataFrame, commit: Commit) -> None:
         commit.append(STATUS_CHANGES, batch)
         with kept(batch.groupBy(DOCUMENT_ID).agg(F.max("txn_ts").alias("txn_ts"))) as touched:
-            _judge_waits(touched.select(DOCUMENT_ID), _advance_clock(touched, commit), commit, rules)
+            now = _advance_clock(touched, commit)
+            _judge_waits(touched.select(DOCUMENT_ID), now, commit, rules)
 
     statuses = changes.select(DOCUMENT_ID, "seq", "op", "estado", "tienda_pos", "txn_ts")
     return start(STALLED_DOCUMENTS.name, statuses, output, apply, every)

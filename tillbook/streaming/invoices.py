@@ -44,29 +44,22 @@ def start_invoices(
     rows. A ticket that has lost its invoice is written with a count of 0.
     """
 
-    def issue(rows: DataFrame, commit: Commit) -> None:
-        scans, tenders, fiscal_numbers = (
-            rows.where(F.col(feed).isNotNull()).select(*TICKET, f"{feed}.*") for feed in _FEEDS
-        )
-        so_far = replace(sales, scans=scans, tenders=tenders, fiscal_numbers=fiscal_numbers)
-        commit.append(LIVE_INVOICES, assemble_tickets(so_far, rules), _invoice_columns(rules))
-
     def apply(batch: DataFrame, commit: Commit) -> None:
-        earlier = output.snapshot()
-        with kept(batch):
-            commit.append(RECEIVED_ROWS, batch)
-            if not earlier.has(RECEIVED_ROWS):
-                issue(batch, commit)
-                return
-            with kept(batch.select(*TICKET).distinct()) as touched:
-                days = earlier.read(RECEIVED_ROWS, RECEIVED_ROWS.partitions_of(touched))
-                issue(days.join(touched, list(TICKET), "left_semi").unionByName(batch), commit)
-
-    tagged = stack(
-        rows.select(*TICKET, F.struct(*rows.drop(*TICKET).columns).alias(feed))
-        for feed, rows in zip(_FEEDS, sales.feeds)
-    )
-    return start(LIVE_INVOICES.name, tagged, output, apply, every)
+        commit.append(RECEIVED_ROWS, batch)
+        with kept(commit.added(RECEIVED_ROWS).select(*TICKET).distinct()) as touched:
+            days = commit.read(RECEIVED_ROWS, RECEIVED_ROWS.partitions_of(touched))
+            rows = days.join(touched, list(TICKET), "left_semi")
+            scans, tenders, fiscal_numbers = (
+                rows.where(F.col("feed") == feed).select(*TICKET, f"{feed}.*") for feed in _FEEDS
+            )
+            so_far = replace(sales, scans=scans, tenders=tenders, fiscal_numbers=fiscal_numbers)
+            commit.append(LIVE_INVOICES, assemble_tickets(so_far, rules), _invoice_columns(rules))
+
+    def tagged(feed: str, rows: DataFrame) -> DataFrame:
+        values = F.struct(*rows.drop(*TICKET).columns)
+        return rows.select(*TICKET, F.lit(feed).alias("feed"), values.alias(feed))
+
+    return start(LIVE_INVOICES.name, stack(map(tagged, _FEEDS, sales.feeds)), output, apply, every)
 
 
 def read_live_invoices(output: OutputFolder) -> DataFrame:

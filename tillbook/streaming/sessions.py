@@ -65,7 +65,7 @@ def till_sessions(slots: DataFrame) -> DataFrame:
 def start_till_sessions(
     tenders: DataFrame, output: OutputFolder, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the sessions written. A batch redoes only those on the days and tills that it reaches."""
+    """Keep the sessions written. A batch redoes only those of the tills and days it reaches."""
 
     def apply(batch: DataFrame, commit: Commit) -> None:
         with kept(ticket_slots(batch)) as slots:
