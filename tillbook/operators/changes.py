@@ -92,8 +92,10 @@ def documents_as_of(changes: DataFrame, moment: datetime) -> DataFrame:
 
 def in_sequence(changes: DataFrame, *columns: Column | str) -> OrderedGroups:
     """Some columns of each distinct change, in order within its document."""
-    distinct = changes.select(DOCUMENT_ID, "seq", *columns).distinct()
-    return OrderedGroups.of(distinct, [DOCUMENT_ID], ["seq"], has_hot_group(changes, [DOCUMENT_ID]))
+    hot = has_hot_group(changes, [DOCUMENT_ID])
+    narrow = changes.select(DOCUMENT_ID, "seq", *columns)
+    distinct = (narrow if hot else narrow.repartition(DOCUMENT_ID)).distinct()
+    return OrderedGroups.of(distinct, [DOCUMENT_ID], ["seq"], hot)
 
 
 def status_history(changes: DataFrame) -> DataFrame:

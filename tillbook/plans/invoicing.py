@@ -9,13 +9,7 @@ from tillbook.functions.keys import TICKET, TicketSelection
 from tillbook.jobs import backfill, issue, json_documents, land, late
 from tillbook.operators import exceptions, invoices
 from tillbook.operators.tickets import assemble_tickets
-from tillbook.plans.common import (
-    open_output,
-    read_registry,
-    read_sold_lines,
-    read_tables,
-    read_tickets,
-)
+from tillbook.plans.common import open_output, read_registry, read_sold_lines, read_tickets
 from tillbook.reports import customers
 from tillbook.sources.tables import (
     PointOfSale,
@@ -92,9 +86,8 @@ def ticket_exceptions(spark: SparkSession, folder: str) -> DataFrame:
 def eligible_customer_invoices(spark: SparkSession, folder: str) -> DataFrame:
     """The invoices of registered customers, and whether each is fit to be sent."""
     return customers.eligible_customer_invoices(
-        invoices.invoice_register(read_tickets(spark, folder)),
-        read_tenders(spark, folder),
-        *read_tables(spark, folder, "tender_types", "authority_codes"),
+        PointOfSale.read(spark, folder),
+        read_table(spark, folder, "authority_codes"),
         read_registry(spark, folder),
     )
 

@@ -68,8 +68,8 @@ def approx_ticket_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Each identified customer's monthly purchases and VAT."""
-    lines = read_consolidated(spark, folder)
-    return customers.customer_statements(lines, read_tenders(spark, folder))
+    scans = read_clustered_scans(spark, folder)
+    return customers.customer_statements(scans, read_tenders(spark, folder))
 
 
 def approx_customer_reach(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

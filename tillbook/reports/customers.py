@@ -14,19 +14,24 @@ from tillbook.functions.keys import TICKET, document_ticket_key
 from tillbook.functions.money import EXACT, total
 from tillbook.functions.records import is_true, named
 from tillbook.operators.changes import current_documents
+from tillbook.operators.invoices import invoice_register
 from tillbook.operators.joins import look_up, stack
+from tillbook.operators.lines import consolidate_lines
 from tillbook.operators.lookups import of_registered_customers, with_authority_code
 from tillbook.operators.tenders import identified_tenders, payment_entries
-from tillbook.sources.scratch import checkpointed
+from tillbook.operators.tickets import assemble_tickets
+from tillbook.sources.scratch import checkpointed, staged
+from tillbook.sources.tables import PointOfSale
 
 
 def customer_statements(
-    lines: DataFrame, tenders: DataFrame, rules: Rules = DEFAULT_RULES
+    scans: DataFrame, tenders: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Each customer's monthly purchases and VAT. A ticket belongs to the least one it names."""
     buyers = identified_tenders(tenders, rules).groupBy(*TICKET).agg(
         F.min("customer").alias("customer")
     )
+    lines = consolidate_lines(scans.join(buyers, list(TICKET), "left_semi"))
     sold = lines.groupBy(*TICKET).agg(F.sum("neto").alias("base"), F.sum("iva").alias("vat"))
     return (
         buyers.join(sold, list(TICKET), "left")
@@ -41,22 +46,27 @@ def customer_statements(
 
 
 def eligible_customer_invoices(
-    register: DataFrame,
-    tenders: DataFrame,
-    tender_types: DataFrame,
+    sales: PointOfSale,
     authority_codes: DataFrame,
     registry: DataFrame,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The registered customers' invoices, with their payments in the authority's codes."""
+    """The registered customers' invoices, with their payments in the authority's codes.
+
+    Only the tickets on which a registered customer appears are assembled.
+    """
+    their_tenders = of_registered_customers(identified_tenders(sales.tenders, rules), registry)
+    theirs = sales.of_tickets(staged(their_tenders.select(*TICKET).distinct()))
+    register = invoice_register(assemble_tickets(theirs, rules), rules)
     named_buyers = register.where(~F.col("customer").isin("", rules.final_consumer))
-    payments = payment_entries(tenders, tender_types, rules).withColumnRenamed(
+
+    payments = payment_entries(theirs.tenders, sales.tender_types, rules).withColumnRenamed(
         "payment_code", "medio_pago"
     )
     in_order = F.sort_array(F.collect_list(F.struct("payment_no", "authority_code")))
     # A ticket has at most as many payments as there are tender types.
     means = (
-        with_authority_code(payments, tender_types, authority_codes, rules)
+        with_authority_code(payments, sales.tender_types, authority_codes, rules)
         .groupBy(*TICKET)
         .agg(
             in_order["authority_code"].alias("payment_means"),

@@ -20,37 +20,27 @@ PERCENTILE_ACCURACY = 2000
 def sales_rollup(lines: DataFrame) -> DataFrame:
     """Sales by month, store and family (level 3) and at each coarser level, down to all (0).
 
-    A ticket may span families but has one store and month. So tickets are made distinct twice,
-    by family and overall, and every level is then a plain sum.
+    A ticket may span families but has one store and month. The coarser levels count it under its
+    first family only, so that every level is a plain sum.
     """
     amounts = ("gross", "discount", "neto", "iva")
-    per_ticket = lines.groupingSets([[*TICKET, "family"], list(TICKET)], *TICKET, "family").agg(
-        (F.grouping("family") == 0).alias("by_family"),
-        F.count("*").alias("line_count"),
-        *(F.sum(name).alias(name) for name in amounts),
-    )
-    per_store = per_ticket.groupBy(
-        month_of(F.col("fecha")).alias("month"), "almacen", "family", "by_family"
-    ).agg(
-        F.count("*").alias("tickets"),
-        *(F.sum(name).alias(name) for name in ("line_count", *amounts)),
-    )
-    level = F.col("level")
+    sums = [F.sum("line_count").alias("line_count"), *(total(name).alias(name) for name in amounts)]
+    is_first_family = F.row_number().over(Window.partitionBy(*TICKET).orderBy("family")) == 1
+    level = 3 - F.bit_count(F.grouping_id())
     return (
-        per_store.withColumn(
-            "level", F.explode(F.when(F.col("by_family"), F.lit([3])).otherwise(F.lit([0, 1, 2])))
-        )
-        .groupBy(
-            level,
-            F.when(level >= 1, F.col("month")).alias("month"),
-            F.when(level >= 2, F.col("almacen")).alias("almacen"),
-            "family",
-        )
+        lines.withColumn("line_count", F.lit(1))
+        .groupBy(*TICKET, "family")
+        .agg(*sums)
+        .withColumn("is_first", is_first_family)
+        .groupBy(month_of(F.col("fecha")).alias("month"), "almacen", "family")
+        .agg(F.count("*").alias("tickets"), F.count_if("is_first").alias("firsts"), *sums)
+        .rollup("month", "almacen", "family")
         .agg(
-            F.sum("tickets").alias("tickets"),
-            F.sum("line_count").alias("line_count"),
-            *(total(name).alias(name) for name in amounts),
+            level.alias("level"),
+            F.when(level == 3, F.sum("tickets")).otherwise(F.sum("firsts")).alias("tickets"),
+            *sums,
         )
+        .select("level", "month", "almacen", "family", "tickets", "line_count", *amounts)
     )
 
 

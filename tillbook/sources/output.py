@@ -136,8 +136,9 @@ class Commit(Snapshot):
     def append(self, table: Table, rows: DataFrame, columns: Sequence[Column | str] = ()) -> None:
         """Add rows to the table.
 
-        ``columns``, if given, are written in place of the rows' own. They are computed after the
-        rows have been shuffled into their partitions, which matters when they are much larger.
+        ``columns``, if given, are written in place of the rows' own, for output that is much larger
+        than what it is made from. The rows, which should be cheap to read twice, are first spread
+        evenly over the tasks.
         """
         written = self._write(table, table.combine(rows) if table.combine else rows, columns)
         if table.key or table.combine:
@@ -193,14 +194,8 @@ class Commit(Snapshot):
         self, table: Table, rows: DataFrame, columns: Sequence[Column | str] = ()
     ) -> list[str]:
         """Write the rows, note the write under each partition, and name those partitions."""
-        columns = list(columns or rows.columns)
         by = [table.partitioning.name] if table.partitioning else []
-        if by:
-            # Rebalancing gathers a small partition into one file and splits a large one.
-            rows = rows.withColumn(by[0], table.partitioning.value()).hint("rebalance", *by)
-        if by or table.sort_by:
-            rows = rows.sortWithinPartitions(*by, *table.sort_by)
-        rows = rows.select(*columns, *by)
+        rows = _arranged(table, rows, evenly=bool(columns)).select(*(columns or rows.columns), *by)
 
         path = self.new_path(table.name)
         writer = rows.write.format(table.format).options(**table.options).partitionBy(*by)
@@ -214,6 +209,19 @@ class Commit(Snapshot):
         return written
 
 
+def _arranged(table: Table, rows: DataFrame, evenly: bool) -> DataFrame:
+    """Shuffle and sort the rows, so that a small partition is one file and a large one several.
+
+    Ranges also give each task the same share of rows, at the price of reading them twice.
+    """
+    if table.partitioning is None:
+        return rows.sortWithinPartitions(*table.sort_by) if table.sort_by else rows
+    by = table.partitioning.name
+    rows = rows.withColumn(by, table.partitioning.value())
+    spread = rows.repartitionByRange(by, *table.sort_by) if evenly else rows.hint("rebalance", by)
+    return spread.sortWithinPartitions(by, *table.sort_by)
+
+
 class OutputFolder:
     """The folder that a job writes its tables to."""
 

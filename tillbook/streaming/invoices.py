@@ -32,7 +32,7 @@ def _sum_arrivals(arrivals: DataFrame) -> DataFrame:
 
 TICKET_ARRIVALS = Table("ticket_arrivals", BY_BUSINESS_DATE, combine=_sum_arrivals)
 RECEIVED_ROWS = Table("received_rows", BY_BUSINESS_DATE, sort_by=TICKET)
-LIVE_INVOICES = Table("live_invoices", BY_BUSINESS_DATE, key=TICKET)
+LIVE_INVOICES = Table("live_invoices", BY_BUSINESS_DATE, key=TICKET, sort_by=TICKET)
 
 
 def start_invoices(
@@ -53,7 +53,8 @@ def start_invoices(
                 rows.where(F.col("feed") == feed).select(*TICKET, f"{feed}.*") for feed in _FEEDS
             )
             so_far = replace(sales, scans=scans, tenders=tenders, fiscal_numbers=fiscal_numbers)
-            commit.append(LIVE_INVOICES, assemble_tickets(so_far, rules), _invoice_columns(rules))
+            with kept(assemble_tickets(so_far, rules)) as tickets:
+                commit.append(LIVE_INVOICES, tickets, _invoice_columns(rules))
 
     def tagged(feed: str, rows: DataFrame) -> DataFrame:
         values = F.struct(*rows.drop(*TICKET).columns)
