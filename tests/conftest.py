@@ -1,13 +1,18 @@
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.support.faults import publish_unless_stopped
 from tests.support.messy import messy_tables
 from tests.support.tables import write_tables
 from tillbook.session import build_session
+from tillbook.sources.files import Folder
+
+OUTCOME = pytest.StashKey[Future]()
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +20,7 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         # A zone with daylight saving time, to show that no result depends on the session's.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -56,3 +62,26 @@ def configure(spark) -> Iterator[Callable[[str, object], None]]:
     yield change
     for name in changed:
         spark.conf.unset(name)
+
+
+@pytest.fixture(autouse=True)
+def stoppable_jobs(monkeypatch) -> None:
+    monkeypatch.setattr(Folder, "publish_text", publish_unless_stopped)
+
+
+@pytest.fixture
+def side_by_side(request) -> Callable[[Callable[..., None]], None]:
+    """Run a check for all cases of a parametrized test at once; each reports its own outcome.
+
+    On tables this small, a single query keeps one core busy with planning and the others idle.
+    """
+
+    def run(check: Callable[..., None]) -> None:
+        if OUTCOME not in request.node.stash:
+            cases = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(6) as pool:
+                for case in cases:
+                    case.stash[OUTCOME] = pool.submit(check, **case.callspec.params)
+        request.node.stash[OUTCOME].result()
+
+    return run

@@ -1,8 +1,9 @@
 """Stops a job at the worst moments: just before it publishes, and just after."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
+from pathlib import Path
 
 import pytest
 
@@ -10,19 +11,27 @@ from tillbook.sources.files import Folder
 
 MESSAGE = "stopped by the test"
 
+_publish = Folder.publish_text
+_stand_ins: dict[str, Callable[[Folder, str, str], None]] = {}
+
+
+def publish_unless_stopped(folder: Folder, name: str, text: str) -> None:
+    """Takes the place of ``Folder.publish_text`` while the tests run."""
+    _stand_ins.get(folder.path(""), _publish)(folder, name, text)
+
 
 @contextmanager
-def stopped(at_commit: int = 1, published: bool = False) -> Iterator[None]:
-    """Expect the job in the block to be stopped at the given one of its commits."""
-    publish, commits = Folder.publish_text, count(1)
+def stopped(output: Path | str, at_commit: int = 1, published: bool = False) -> Iterator[None]:
+    """Expect the job in the block to be stopped at the given one of its commits to ``output``."""
+    commits = count(1)
 
     def publish_or_stop(folder: Folder, name: str, text: str) -> None:
         is_due = next(commits) >= at_commit
         if published or not is_due:
-            publish(folder, name, text)
+            _publish(folder, name, text)
         if is_due:
             raise RuntimeError(MESSAGE)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=MESSAGE):
-        patch.setattr(Folder, "publish_text", publish_or_stop)
+        patch.setitem(_stand_ins, f"file:{output}/", publish_or_stop)
         yield

@@ -58,12 +58,11 @@ def test_sliced_groups_equal_a_window(skewed, configure):
         streams.stream_invoices,
         invoicing.backfill_invoices,
     ],
-    ids=lambda plan: plan.__name__,
 )
-def test_plans_when_groups_count_as_hot(spark, messy, configure, monkeypatch, plan):
+def test_plans_when_groups_count_as_hot(spark, messy, configure, monkeypatch, side_by_side, plan):
     configure(MAX_GROUP_ROWS_SETTING, 2)
     monkeypatch.setattr(pages, "PAGE_LINES", 2)
-    assert_same_rows(plan(spark, messy), stated(messy, plan.__name__))
+    side_by_side(lambda plan: assert_same_rows(plan(spark, messy), stated(messy, plan.__name__)))
 
 
 def test_pages_add_up_to_the_whole_invoice(spark, messy, configure, monkeypatch):

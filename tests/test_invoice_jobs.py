@@ -70,7 +70,7 @@ def test_rerunning_a_day_or_a_store_replaces_just_that(spark, messy, messy_rows,
 
 def test_a_backfill_resumes_where_it_stopped(spark, messy, issued, tmp_path):
     output = OutputFolder(spark, str(tmp_path))
-    with stopped(at_commit=2):
+    with stopped(tmp_path, at_commit=2):
         invoicing.backfill_invoices(spark, messy, str(tmp_path), DAYS[0], DAYS[1], days_per_step=1)
     assert [day.fecha for day in output.read(FINISHED_DAYS).collect()] == [DAYS[0]]
     (finished,) = output.snapshot().folders(INVOICES)
@@ -115,7 +115,7 @@ def test_late_rows_are_merged_in(spark, messy, messy_rows, issued, tmp_path):
 
 
 def test_each_ticket_is_stored_once(spark, messy, messy_rows, tmp_path):
-    with stopped():
+    with stopped(tmp_path):
         invoicing.store_json_invoices(spark, messy, str(tmp_path))
     added = invoicing.store_json_invoices(spark, messy, str(tmp_path))
     assert_same_rows(added.drop("id_transaccion"), stated(messy, "tickets_to_store"))

@@ -35,7 +35,7 @@ def test_json_submissions(spark, messy, messy_rows, inbox, tmp_path):
         receipts.append({"envio_id": row["envio_id"], "outcome": outcome, "stored_id": stored_id})
     assert len({receipt["outcome"] for receipt in receipts}) == 3
 
-    with stopped():
+    with stopped(tmp_path):
         documents.load_json_documents(spark, messy, str(tmp_path))
     for _ in range(2):
         assert_same_rows(documents.load_json_documents(spark, messy, str(tmp_path)), receipts)
@@ -76,7 +76,7 @@ def test_xml_submissions(spark, messy, messy_rows, inbox, tmp_path):
         receipt["is_final"] = True
     assert len({receipt["outcome"] for receipt in receipts}) == 4
 
-    with stopped():
+    with stopped(tmp_path):
         documents.load_xml_documents(spark, messy, str(tmp_path))
     assert_same_rows(documents.load_xml_documents(spark, messy, str(tmp_path)), receipts)
     assert_same_rows(steps.write_xml_documents(spark, messy, str(tmp_path)), list(table.values()))

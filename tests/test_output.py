@@ -41,7 +41,7 @@ def content(table: DataFrame) -> list[tuple]:
 def test_a_stopped_commit_changes_no_table(spark, output, rows, tmp_path):
     with output.commit() as commit:
         commit.append(DAILY, rows("('1', 'a', 1)"))
-    with stopped(), output.commit() as commit:
+    with stopped(tmp_path), output.commit() as commit:
         commit.replace(DAILY, rows("('1', 'a', 2)"))
         commit.append(PLAIN, rows("('1', 'a', 2)"))
         assert content(commit.read(DAILY)) == [("1", "a", 2)]

@@ -48,7 +48,6 @@ def test_a_request_reaches_all_three_scans(spark, sample, plan_of):
         documents.uninvoiced_tickets,
         documents.daily_status_backlog,
     ],
-    ids=lambda query: query.__name__,
 )
 def test_payloads_are_read_only_where_needed(spark, sample, plan_of, query):
     assert "_texto" not in plan_of(query(spark, sample))
@@ -76,7 +75,6 @@ def test_payloads_are_parsed_once(spark, sample, plan_of, query):
         reports.top_discounted_products,
         models.predict_vat_rate,
     ],
-    ids=lambda query: query.__name__,
 )
 def test_nothing_depends_on_a_table_being_small(spark, sample, plan_of, configure, query):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)

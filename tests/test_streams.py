@@ -31,24 +31,28 @@ PLANS = [
 ]
 
 
-@pytest.mark.parametrize("plan", PLANS, ids=lambda plan: plan.__name__)
-def test_shuffled_batches_with_stops(spark, messy, messy_rows, tmp_path, plan):
+@pytest.mark.parametrize("plan", PLANS)
+def test_shuffled_batches_with_stops(spark, messy, messy_rows, tmp_path, side_by_side, plan):
     lists = {name: rows for name, rows in messy_rows.items() if name not in STREAMED}
-    folder, output = write_tables(tmp_path / "tables", **lists), str(tmp_path / "output")
 
-    def deliver(part: int) -> None:
+    def deliver(folder: str, part: int) -> None:
         for name in STREAMED:
             shuffled = Random(7).sample(messy_rows[name], len(messy_rows[name]))
             add_file(folder, name, shuffled[part::3])
 
-    deliver(0)
-    with stopped(published=True):
-        plan(spark, folder, output)
-    deliver(1)
-    with stopped(published=False):
-        plan(spark, folder, output)
-    deliver(2)
-    assert_same_rows(plan(spark, folder, output), stated(messy, plan.__name__))
+    def check(plan):
+        folder = write_tables(tmp_path / plan.__name__, **lists)
+        output = f"{folder}/output"
+        deliver(folder, 0)
+        with stopped(output, published=True):
+            plan(spark, folder, output)
+        deliver(folder, 1)
+        with stopped(output, published=False):
+            plan(spark, folder, output)
+        deliver(folder, 2)
+        assert_same_rows(plan(spark, folder, output), stated(messy, plan.__name__))
+
+    side_by_side(check)
     assert not spark.streams.active
 
 

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The JVM's own case tables cover product codes; ICU's take seconds to load on each executor.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # Keep generated code from one streaming batch to the next, also with several streams.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
