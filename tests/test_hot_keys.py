@@ -1,7 +1,8 @@
 """One key with a large share of the rows is spread over tasks, and changes no result."""
 
 import json
-from collections import defaultdict
+from collections import Counter
+from collections.abc import Iterator
 from random import Random
 
 import pytest
@@ -9,12 +10,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of, stated, ticket_of
+from tillbook.jobs.json_documents import UNSTORABLE_TICKETS
 from tillbook.operators import pages
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import broadcast_if_small, look_up
 from tillbook.operators.ordering import OrderedGroups, with_serial
-from tillbook.operators.skew import MAX_GROUP_ROWS_SETTING
+from tillbook.operators.skew import MAX_GROUP_ROWS_SETTING, has_hot_group
 from tillbook.plans import blocks, documents, invoicing, reports, streams
+from tillbook.sources.output import OutputFolder
 
 
 @pytest.fixture
@@ -57,6 +60,8 @@ def test_sliced_groups_equal_a_window(skewed, configure):
         streams.stream_stalled_documents,
         streams.stream_invoices,
         invoicing.backfill_invoices,
+        invoicing.issue_invoices,
+        invoicing.ticket_exceptions,
     ],
 )
 def test_plans_when_groups_count_as_hot(spark, messy, configure, monkeypatch, side_by_side, plan):
@@ -65,24 +70,43 @@ def test_plans_when_groups_count_as_hot(spark, messy, configure, monkeypatch, si
     side_by_side(lambda plan: assert_same_rows(plan(spark, messy), stated(messy, plan.__name__)))
 
 
-def test_pages_add_up_to_the_whole_invoice(spark, messy, configure, monkeypatch):
-    whole = {
-        ticket_of(row): json.loads(row["json_texto"])
-        for row in rows_of(invoicing.invoice_json(spark, messy))
-    }
-    configure(MAX_GROUP_ROWS_SETTING, 0)
+def test_pages_add_up_to_the_whole_invoices(spark, messy, configure, monkeypatch):
+    def invoices() -> Iterator[tuple]:
+        for row in rows_of(invoicing.invoice_json(spark, messy)):
+            yield from ((ticket_of(row), row["page"], it) for it in json.loads(row["json_texto"]))
+
+    whole = list(invoices())
+    configure(MAX_GROUP_ROWS_SETTING, 2 * pages.Paging.EARLY.value)
     monkeypatch.setattr(pages, "PAGE_LINES", 3)
-    paged = defaultdict(list)
-    for row in rows_of(invoicing.invoice_json(spark, messy).orderBy("page")):
-        paged[ticket_of(row)].append(json.loads(row["json_texto"]))
-    assert max(map(len, paged.values())) > 3
-
-    for first, *others in paged.values():
-        for page in others:
-            for invoice, continued in zip(first, page, strict=True):
-                assert len(continued["lines"]) <= 3
-                invoice["lines"] += continued["lines"]
-    assert {ticket: first for ticket, (first, *_) in paged.items()} == whole
+    printed = Counter((ticket, page, json.dumps(invoice)) for ticket, page, invoice in invoices())
+    paged = {ticket for ticket, page, _ in printed if page}
+    assert {None, 1, 4} <= {page for _, page, _ in printed}
+
+    expected = Counter()
+    for ticket, _, invoice in whole:
+        if ticket not in paged or "lines" not in invoice:
+            expected[ticket, 1 if ticket in paged else None, json.dumps(invoice)] += 1
+            continue
+        for page, start in enumerate(range(0, len(invoice["lines"]), 3), 1):
+            part = invoice | {"lines": invoice["lines"][start : start + 3]}
+            expected[ticket, page, json.dumps(part)] += 1
+    assert printed == expected
+
+
+def test_a_ticket_too_large_to_store_is_set_aside_once(spark, messy, configure, tmp_path):
+    configure(MAX_GROUP_ROWS_SETTING, 10)
+    added = rows_of(invoicing.store_json_invoices(spark, messy, str(tmp_path)))
+    refused = rows_of(OutputFolder(spark, str(tmp_path)).read(UNSTORABLE_TICKETS))
+    assert added and ["long:json_texto"] in [row["reasons"] for row in refused]
+    decided = Counter(map(ticket_of, added + refused))
+    assert {decided[ticket_of(row)] for row in stated(messy, "tickets_to_store")} == {1}
+
+
+def test_the_probe_tells_a_hot_group_from_large_ones(spark, configure):
+    configure(MAX_GROUP_ROWS_SETTING, 20_000)
+    rows = spark.range(400_000)
+    assert not has_hot_group(rows.select((F.col("id") % 100).alias("key")), ["key"])
+    assert has_hot_group(rows.select(F.greatest("id", F.lit(20_000)).alias("key")), ["key"])
 
 
 def test_serial_numbers_are_consecutive(skewed):

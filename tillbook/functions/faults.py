@@ -63,14 +63,20 @@ def tender_facts(rules: Rules) -> Fields:
     return dict(zip(TENDER_FACTS, map(F.bool_or, conditions)))
 
 
-def header_facts(any_of: Tester) -> Fields:
-    """What ``reasons`` needs to know about a ticket's headers."""
-    return {"bad_instalments": any_of(lambda header: has_non_digit(header("cuotas")))}
+def header_facts(header: Column) -> Fields:
+    """What ``reasons`` needs to know about a ticket's headers, as aggregates over a struct."""
+    return {
+        "header_count": F.count(header),
+        "bad_instalments": F.bool_or(has_non_digit(header["cuotas"])),
+    }
 
 
-def number_facts(any_of: Tester) -> Fields:
-    """What ``reasons`` needs to know about a ticket's fiscal rows."""
-    return {"wide_fiscal_till": any_of(lambda number: is_wide_till(number("nro_terminal")))}
+def number_facts(number: Column) -> Fields:
+    """What ``reasons`` needs to know about a ticket's fiscal rows, as aggregates over a struct."""
+    return {
+        "number_count": F.count(number),
+        "wide_fiscal_till": F.bool_or(is_wide_till(number["nro_terminal"])),
+    }
 
 
 def combined(facts: Iterable[str]) -> Fields:

@@ -1,10 +1,11 @@
 """Issues a long history in steps, so that a stop costs only the step in hand."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT_RULES, Rules
 from tillbook.functions.arrays import array_sum
+from tillbook.functions.keys import TICKET
 from tillbook.functions.money import total
 from tillbook.jobs.issue import replace_days
 from tillbook.operators.invoices import invoice_summaries, is_invoiced
@@ -55,15 +56,34 @@ def _unfinished_days(
 def _issue_days(sales: PointOfSale, output: OutputFolder, days: list[str], rules: Rules) -> None:
     of_days = sales.narrowed(lambda feed: feed.where(F.col("fecha").isin(days)))
     tickets = checkpointed(assemble_tickets(of_days, rules))
-    payable = array_sum(invoice_summaries(rules), lambda invoice: invoice("payable_amount"))
-    finished = tickets.where(is_first_page()).groupBy("fecha").agg(
-        F.count("*").alias("tickets"),
-        F.count_if(is_invoiced()).alias("invoiced"),
-        F.count_if("withheld").alias("withheld"),
-        F.count_if(~is_invoiced() & ~F.col("withheld")).alias("incomplete"),
-        F.sum(F.size("invoices")).alias("invoices"),
-        total(payable).alias("payable_total"),
-    )
     with output.commit() as commit:
         replace_days(commit, tickets, rules)
-        commit.append(FINISHED_DAYS, finished)
+        commit.append(FINISHED_DAYS, _day_totals(tickets, rules))
+
+
+def _day_totals(tickets: DataFrame, rules: Rules) -> DataFrame:
+    """Tickets by outcome, invoices and amount per day. All rows of a paged ticket count as one."""
+    paged_ticket = F.when(F.col("page").isNotNull(), F.struct(*TICKET)).alias("paged_ticket")
+    payable = array_sum(invoice_summaries(rules), lambda invoice: invoice("payable_amount"))
+    groups = (
+        tickets.where(is_first_page())
+        .groupBy("fecha", is_invoiced().alias("invoiced"), "withheld", paged_ticket)
+        .agg(
+            F.count("*").alias("rows"),
+            F.sum(F.size("invoices")).alias("invoices"),
+            F.sum(payable).alias("payable"),
+        )
+    )
+    count = F.when(F.isnull("paged_ticket"), F.col("rows")).otherwise(1)
+
+    def tickets_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, count).otherwise(0))
+
+    return groups.groupBy("fecha").agg(
+        F.sum(count).alias("tickets"),
+        tickets_where(F.col("invoiced")).alias("invoiced"),
+        tickets_where(F.col("withheld")).alias("withheld"),
+        tickets_where(~F.col("invoiced") & ~F.col("withheld")).alias("incomplete"),
+        F.sum("invoices").alias("invoices"),
+        total("payable").alias("payable_total"),
+    )

@@ -33,15 +33,13 @@ def ticket_exceptions(
     evidence = [
         scans.select(*TICKET).distinct(),
         class_totals(lines, *named(of_lines)),
-        ticket_headers(tenders, rules, *named(of_tenders)).withColumn("is_header", F.lit(True)),
-        fiscal_numbers.select(*TICKET, "nro_terminal"),
+        ticket_headers(tenders, rules, *named(of_tenders)).withColumn("header", F.struct("cuotas")),
+        fiscal_numbers.select(*TICKET, F.struct("nro_terminal").alias("number")),
     ]
     facts = {
         **faults.combined([*of_lines, *of_tenders]),
-        **faults.header_facts(any_row),
-        **faults.number_facts(any_row),
-        "header_count": F.count("is_header"),
-        "number_count": F.count("nro_terminal"),
+        **faults.header_facts(F.col("header")),
+        **faults.number_facts(F.col("number")),
     }
     tickets = with_allowance_base(combine_totals(stack(evidence), *named(facts)))
     return (

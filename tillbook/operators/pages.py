@@ -1,8 +1,10 @@
-"""Tickets with more lines than one row or one task can hold, as from a till whose counter sticks.
+"""Tickets too large for one row or one task, as from a till whose counter sticks.
 
-Their lines are never gathered whole. They are summed as flat tables and printed in pages.
+Nothing of such a ticket is gathered whole. It is summed as flat tables and printed in pages.
 """
 
+from enum import Enum
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,45 +13,72 @@ from tillbook.functions import faults
 from tillbook.functions.keys import TICKET
 from tillbook.functions.records import named
 from tillbook.functions.totals import sum_of_rows
-from tillbook.operators.joins import look_up
+from tillbook.operators.joins import look_up, stack
 from tillbook.operators.lines import PRINTED_DETAIL, detail_lines, order_lines, sold_lines
-from tillbook.operators.skew import hot_groups
+from tillbook.operators.skew import hot_groups, likely_hot_groups
+from tillbook.operators.tenders import ticket_headers
 from tillbook.operators.totals import class_totals, combine_totals, rate_totals
 from tillbook.sources.scratch import staged
+from tillbook.sources.tables import PointOfSale
 
 PAGE_LINES = 5_000
+# Each header or fiscal row adds a whole invoice, which is usually about this many lines long.
+LINES_PER_INVOICE = 5
+
+
+class Paging(Enum):
+    """How soon a ticket is paged. The value is how many plain rows a printed line counts as."""
+
+    # By default from 25,000 lines, or about 35 MB of JSON.
+    EARLY = 10
+    # By default from 250,000 lines, for output that has no way to hold pages.
+    LAST_RESORT = 1
+    # The tickets are not even measured.
+    NEVER = 0
+
+    @property
+    def weights(self) -> tuple[int, int, int]:
+        """What a line, a header and a fiscal row count as."""
+        return self.value, self.value * LINES_PER_INVOICE, self.value * LINES_PER_INVOICE
 
 
 def is_first_page() -> Column:
-    """Whether an assembled row is the one that stands for its ticket."""
+    """Whether an assembled row is the one that stands for its invoices."""
     return F.coalesce("page", F.lit(1)) == 1
 
 
-def long_tickets(scans: DataFrame, products: DataFrame) -> DataFrame | None:
-    """The keys of the tickets with too many lines; ``None`` if their scans were only repeats."""
-    their_scans = scans.join(staged(hot_groups(scans, TICKET)), list(TICKET), "left_semi")
-    long = staged(hot_groups(sold_lines(their_scans, products), TICKET))
-    return None if long.isEmpty() else long
+def busy_tickets(sales: PointOfSale, paging: Paging) -> DataFrame:
+    """The keys of the tickets with very many rows in some feed."""
+    feeds = zip(sales.feeds, paging.weights)
+    return stack(likely_hot_groups(feed, TICKET, weight) for feed, weight in feeds)
+
+
+def oversized_tickets(busy: PointOfSale, paging: Paging) -> DataFrame:
+    """The keys of the tickets that are still too large once their repeats have been merged."""
+    lines, headers = sold_lines(busy.scans, busy.products), ticket_headers(busy.tenders)
+    parts = zip((lines, headers, busy.fiscal_numbers), paging.weights)
+    return stack(hot_groups(part, TICKET, weight) for part, weight in parts).distinct()
 
 
-def paged_lines(scans: DataFrame, products: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per ticket and ``page`` of its printed ``lines``, with the whole ticket's sums."""
-    detail = staged(detail_lines(scans, products, rules))
+def paged_lines(tickets: DataFrame, sales: PointOfSale, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each ticket's printed ``lines`` on one ``page`` or more, with the sums of all its lines."""
+    detail = staged(detail_lines(sales.scans, sales.products, rules))
 
     facts = faults.line_facts(faults.any_row, sum_of_rows)
     printed = F.sum(F.when(F.col("goods_class").isNotNull(), F.col("line_count")).otherwise(0))
     goods = combine_totals(
-        class_totals(detail, *named(facts)),
+        stack([tickets, class_totals(detail, *named(facts))]),
         *named(faults.combined(facts)),
         printed.alias("line_count"),
     )
     rates = F.collect_list(F.struct("porcentaje", "taxable_amount", "tax_amount"))
     taxes = rate_totals(detail).groupBy(*TICKET).agg(F.sort_array(rates).alias("taxes"))
+    sums = goods.join(taxes, list(TICKET), "left").withColumn("taxes", F.ifnull("taxes", F.array()))
 
     pages = (
         order_lines(detail)
         .groupBy(*TICKET, F.ceil(F.col("position") / PAGE_LINES).cast("int").alias("page"))
         .agg(F.sort_array(F.collect_list(F.struct("line_id", *PRINTED_DETAIL))).alias("lines"))
     )
-    nothing_printed = goods.where(F.col("line_count") == 0).select(*TICKET, F.lit(1), F.array())
-    return look_up(pages.union(nothing_printed), goods.join(taxes, list(TICKET)), TICKET)
+    blank_pages = goods.where(F.col("line_count") == 0).select(*TICKET, F.lit(1), F.array())
+    return look_up(pages.union(blank_pages), sums, TICKET)

@@ -7,29 +7,36 @@ from pyspark.sql import functions as F
 
 MAX_GROUP_ROWS_SETTING = "spark.tillbook.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
-# Enough to tell a group's size to within a few percent.
-_SEEN_OF_LARGEST_GROUP = 1000
+# A probe sees this many rows of a group that is just too large. To see fewer than half of them
+# would be five standard deviations off.
+_PROBED_ROWS = 100
 
 
-def _limit(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+def _limit(rows: DataFrame, weight: int) -> int:
+    setting = rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS))
+    return max(int(setting) // weight, 1)
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys of the groups that are too large for one task, by an exact count."""
-    return rows.groupBy(*keys).count().where(F.col("count") > _limit(rows)).select(*keys)
+def hot_groups(rows: DataFrame, keys: Sequence[str], weight: int = 1) -> DataFrame:
+    """The keys of the groups that are too large for one task, if a row counts as ``weight``."""
+    return rows.groupBy(*keys).count().where(F.col("count") > _limit(rows, weight)).select(*keys)
 
 
-def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some group is too large for one task, or comes close.
+def likely_hot_groups(rows: DataFrame, keys: Sequence[str], weight: int = 1) -> DataFrame:
+    """The ``hot_groups`` and those that come close, from a probe that shuffles next to nothing.
 
-    Only the keys are read, and only a sample of them is counted. The answer chooses between two
-    plans with the same result.
+    The probe only chooses a plan. Every row is processed whatever it finds.
     """
-    limit = _limit(rows)
-    fraction = _SEEN_OF_LARGEST_GROUP / max(limit, _SEEN_OF_LARGEST_GROUP)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    return (sizes.agg(F.max("count")).first()[0] or 0) > 0.75 * limit * fraction
+    limit = _limit(rows, weight)
+    if limit <= _PROBED_ROWS:
+        return hot_groups(rows, keys, weight)
+    seen = rows.select(*keys).sample(_PROBED_ROWS / limit, seed=0).groupBy(*keys).count()
+    return seen.where(F.col("count") > _PROBED_ROWS // 2).select(*keys)
+
+
+def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether there are any ``likely_hot_groups``."""
+    return likely_hot_groups(rows, keys).count() > 0
 
 
 def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

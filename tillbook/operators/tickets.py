@@ -20,8 +20,7 @@ from tillbook.functions.records import Fields, named, pick, struct_of
 from tillbook.operators.context import with_store_profiles
 from tillbook.operators.joins import look_up, stack
 from tillbook.operators.lines import LINE_DETAIL, LINE_ORDER, PRINTED_DETAIL, sold_lines
-from tillbook.operators.pages import long_tickets, paged_lines
-from tillbook.operators.skew import has_hot_group
+from tillbook.operators.pages import Paging, busy_tickets, oversized_tickets, paged_lines
 from tillbook.operators.tenders import (
     PAYMENT_KEY,
     largest_allowances,
@@ -29,8 +28,13 @@ from tillbook.operators.tenders import (
     ticket_headers,
 )
 from tillbook.operators.totals import allowances_if_own_goods, with_allowance_base
+from tillbook.sources.scratch import staged
 from tillbook.sources.tables import PointOfSale
 
+ASSEMBLED_COLUMNS = (
+    "page", "reasons", "withheld", "invoices", "line_count", "lines", "payments", "taxes",
+    "allowances", "mandate",
+)
 HEADER_FIELDS = (*HEADER_KEY, "expense_discount", "change_adjustment", "cuotas")
 NUMBER_FIELDS = (
     "prefijo", "consecutivo_fiscal", "resolucion", "fecha_ini", "fecha_fin", "rango_ini",
@@ -42,7 +46,7 @@ def assemble_tickets(
     sales: PointOfSale,
     rules: Rules = DEFAULT_RULES,
     skip: DataFrame | None = None,
-    measure: bool = True,
+    paging: Paging = Paging.EARLY,
 ) -> DataFrame:
     """One row per ticket that is in any feed, and not among the ticket keys in ``skip``.
 
@@ -51,25 +55,22 @@ def assemble_tickets(
     store listing: one for a sound ticket, none if a part is missing or the ticket is ``withheld``.
     ``reasons`` says what is wrong with it.
 
-    With ``measure``, hot tickets are sought first. One with more lines than a row can hold gets
-    a row for each ``page`` of its lines, alike in all else. For the others ``page`` is null.
+    A ticket that is too large for one row gets a row for each header, fiscal number and ``page``
+    of lines. For all others ``page`` is null.
     """
-    if measure and has_hot_group(sales.scans, TICKET):
-        tickets = _with_hot_tickets(sales.narrowed(lambda feed: _without(feed, skip)), rules)
+    if paging is not Paging.NEVER and busy_tickets(sales, paging).count() > 0:
+        wanted = sales.narrowed(lambda feed: _without(feed, skip))
+        tickets = _with_busy_tickets(wanted, rules, paging)
     else:
         detail = _detail(sales.scans.repartition(*TICKET), sales.products, rules)
-        tickets = _summed(_without(_gather(detail, sales, rules), skip))
+        tickets = _summed(_without(_whole(detail, sales, rules), skip))
 
-    in_stores = with_allowance_base(with_store_profiles(tickets, sales.stores, rules))
     return (
-        in_stores.withColumns(_from_headers())
+        with_allowance_base(with_store_profiles(tickets, sales.stores, rules))
         .withColumns(_allowances_and_reasons())
         .withColumn("withheld", F.exists("reasons", faults.withholds))
         .withColumn("invoices", _invoices())
-        .select(
-            *TICKET, "page", "reasons", "withheld", "invoices", "line_count", "lines", "payments",
-            "taxes", "allowances", "mandate",
-        )
+        .select(*TICKET, *ASSEMBLED_COLUMNS)
     )
 
 
@@ -77,44 +78,56 @@ def _without(rows: DataFrame, tickets: DataFrame | None) -> DataFrame:
     return rows if tickets is None else rows.join(tickets, list(TICKET), "left_anti")
 
 
-def _with_hot_tickets(sales: PointOfSale, rules: Rules) -> DataFrame:
-    """Merge the scans before they are shuffled by ticket, and page what is still too long."""
-    long = long_tickets(sales.scans, sales.products)
-    usual = sales.narrowed(lambda feed: _without(feed, long))
+def _with_busy_tickets(sales: PointOfSale, rules: Rules, paging: Paging) -> DataFrame:
+    """Merge the scans before they are shuffled by ticket, and page what is still too large."""
+    busy = sales.of_tickets(staged(busy_tickets(sales, paging)))
+    oversized = staged(oversized_tickets(busy, paging))
+    usual = sales.narrowed(lambda feed: _without(feed, oversized))
     detail = _detail(usual.scans, sales.products, rules).repartition(*TICKET)
-    tickets = _summed(_gather(detail, usual, rules))
-    if long is None:
-        return tickets
-    rest = sales.of_tickets(long)
-    pages = paged_lines(rest.scans, rest.products, rules)
-    return stack([tickets, look_up(pages, _gather(long, rest, rules), TICKET)])
+    in_pages = _in_pages(oversized, sales.of_tickets(oversized), rules)
+    return stack([_summed(_whole(detail, usual, rules)), in_pages])
 
 
-def _gather(detail: DataFrame, sales: PointOfSale, rules: Rules) -> DataFrame:
-    """One row per ticket, with its detail, headers and numbers as sorted arrays."""
+def _whole(detail: DataFrame, sales: PointOfSale, rules: Rules) -> DataFrame:
+    """One row per ticket, with its ``detail``, ``headers`` and ``numbers`` as sorted arrays."""
     others = (_headers(sales, rules), _numbers(sales))
-    # Spark sees that the parts are partitioned alike, and shuffles none of them again.
-    stacked = stack([detail, *(part.repartition(*TICKET) for part in others)])
-    lists = [name for name in stacked.columns if name not in TICKET]
-    # Collecting sorts the rows, and a leading number spares most comparisons of the key.
-    gathered = stacked.groupBy(F.xxhash64(*TICKET), *TICKET).agg(
-        *(F.sort_array(F.collect_list(name)).alias(name) for name in lists)
+    lists = {name: F.sort_array(F.collect_list(name)) for name in ("detail", "headers", "numbers")}
+    return (
+        # Spark sees that the parts are partitioned alike, and shuffles none of them again.
+        stack([detail, *(part.repartition(*TICKET) for part in others)])
+        # Collecting sorts the rows, and a leading number spares most comparisons of the key.
+        .groupBy(F.xxhash64(*TICKET), *TICKET)
+        .agg(*named(lists | _tender_and_number_facts()))
     )
-    return gathered.select(*TICKET, *lists)
 
 
-def _summed(gathered: DataFrame) -> DataFrame:
-    return gathered.withColumns(_line_sums()).withColumns(_own_and_mandate())
+def _in_pages(tickets: DataFrame, sales: PointOfSale, rules: Rules) -> DataFrame:
+    """The same columns as ``_summed``, with one header, one number and one page in a row."""
+    parts = {"headers": _headers(sales, rules), "numbers": _numbers(sales)}
+    by_ticket = stack([tickets, *parts.values()]).groupBy(*TICKET)
+    facts = by_ticket.agg(*named(_tender_and_number_facts()))
+    rows = staged(look_up(paged_lines(tickets, sales, rules), facts, TICKET))
+    for name, part in parts.items():
+        singles = part.select(*TICKET, F.array(name).alias(name))
+        missing = _without(tickets, part.select(*TICKET).distinct()).withColumn(name, F.array())
+        rows = look_up(singles.union(missing), rows, TICKET, "inner")
+    return rows
+
+
+def _summed(tickets: DataFrame) -> DataFrame:
+    """Add the printed ``lines`` and all sums over the ``detail``."""
+    return tickets.withColumns(_line_sums()).withColumns(_own_and_mandate())
 
 
 def _detail(scans: DataFrame, products: DataFrame, rules: Rules) -> DataFrame:
+    """Each line as a struct that sorts in ``LINE_ORDER``."""
     fields = dict.fromkeys((*LINE_ORDER, *LINE_DETAIL))
     line = F.struct(*fields, goods_class(F.col).alias("goods_class"))
     return sold_lines(scans, products, rules).select(*TICKET, line.alias("detail"))
 
 
 def _headers(sales: PointOfSale, rules: Rules) -> DataFrame:
-    """The ticket headers, each with what its tenders add to the payments, allowances and faults."""
+    """Each ticket header as a struct, with what it adds to the payments, allowances and faults."""
     listings = (
         payment_names(sales.tender_types)
         .groupBy(F.col("payment_code").alias("medio_pago"))
@@ -122,13 +135,13 @@ def _headers(sales: PointOfSale, rules: Rules) -> DataFrame:
         .where(is_payment(F.col, rules))
     )
     extras = {
-        "payments": F.flatten(F.collect_set("listed_as")),
+        "paid_by": F.flatten(F.collect_set("listed_as")),
         **largest_allowances(rules),
         **faults.tender_facts(rules),
     }
     listed = look_up(sales.tenders, listings, ["medio_pago"])
-    headers = ticket_headers(listed, rules, *named(extras))
-    return headers.select(*TICKET, F.struct(*HEADER_FIELDS, *extras).alias("headers"))
+    header = F.struct(*HEADER_FIELDS).alias("headers")
+    return ticket_headers(listed, rules, *named(extras)).select(*TICKET, header, *extras)
 
 
 def _numbers(sales: PointOfSale) -> DataFrame:
@@ -182,16 +195,15 @@ def _own_and_mandate() -> Fields:
 
 
 @cache
-def _from_headers() -> Fields:
-    headers = F.col("headers")
-    greatest = ("expense", "change", *faults.TENDER_FACTS)
+def _tender_and_number_facts() -> Fields:
+    """Aggregates over a ticket's rows of ``_headers`` and ``_numbers``."""
     return {
-        "payments": F.sort_array(F.array_distinct(F.flatten(headers["payments"]))),
-        **{name: F.array_max(headers[name]) for name in greatest},
-        **faults.header_facts(partial(array_any, headers)),
-        **faults.number_facts(partial(array_any, F.col("numbers"))),
-        "header_count": F.size(headers),
-        "number_count": F.size("numbers"),
+        "payments": F.sort_array(F.array_distinct(F.flatten(F.collect_set("paid_by")))),
+        "expense": F.max("expense"),
+        "change": F.max("change"),
+        **faults.combined(faults.TENDER_FACTS),
+        **faults.header_facts(F.col("headers")),
+        **faults.number_facts(F.col("numbers")),
     }
 
 
@@ -207,8 +219,7 @@ def _invoices() -> Column:
     own_or_none = F.when(F.size(own) > 0, own).otherwise(F.array(F.get(own, 0)))
 
     def per_listing(header: Column, goods: Column, number: Column) -> Column:
-        printed_header = struct_of(pick(header.getField, *HEADER_FIELDS))
-        fields = {"header": printed_header, "own": goods, "number": number}
+        fields = {"header": header, "own": goods, "number": number}
         return F.transform("profiles", lambda profile: struct_of(fields | {"profile_id": profile}))
 
     return array_flat_map(

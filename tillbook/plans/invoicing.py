@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.functions.keys import TICKET, TicketSelection
 from tillbook.jobs import backfill, issue, json_documents, land, late
 from tillbook.operators import exceptions, invoices
+from tillbook.operators.pages import Paging
 from tillbook.operators.tickets import assemble_tickets
 from tillbook.plans.common import open_output, read_registry, read_sold_lines, read_tickets
 from tillbook.reports import customers
@@ -62,7 +63,8 @@ def find_invoices(
 ) -> DataFrame:
     """Build the invoices of a ticket on request. A part that is left out matches everything."""
     sales = PointOfSale.read(spark, folder).select(TicketSelection(date, store, till, transaction))
-    return invoices.invoices_with_documents(assemble_tickets(sales)).select(
+    tickets = assemble_tickets(sales, paging=Paging.LAST_RESORT)
+    return invoices.invoices_with_documents(tickets).select(
         *TICKET, "invoice_id", "customer", "line_count", "payable_amount", "document"
     )
 

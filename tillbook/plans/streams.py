@@ -5,7 +5,6 @@ Run again with the same ``output``, a plan takes up only the files that have arr
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators.pages import is_first_page
 from tillbook.plans.common import open_output, read_registry, read_tables
 from tillbook.sources.schemas import FEEDS
 from tillbook.sources.tables import PointOfSale, stream_table, with_ticket_key
@@ -74,7 +73,7 @@ def stream_invoices(spark: SparkSession, folder: str, output: str | None = None)
         *read_tables(spark, folder, "products", "stores", "tender_types"),
     )
     invoices.start_invoices(sales, written).awaitTermination()
-    return invoices.read_live_invoices(written).where(is_first_page()).drop("page", "json_texto")
+    return invoices.live_invoice_figures(written)
 
 
 def stream_ticket_readiness(

@@ -20,6 +20,7 @@ from tillbook.operators.lookups import (
     merged_registry,
     payment_code_matches,
 )
+from tillbook.operators.pages import Paging
 from tillbook.operators.tickets import assemble_tickets
 from tillbook.sources.files import Folder
 from tillbook.sources.schemas import SCHEMAS
@@ -68,7 +69,7 @@ def register_sql(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES)
     present = [name for name in SCHEMAS if Folder(spark, folder).exists(f"{name}.parquet")]
     tables = {name: read_table(spark, folder, name) for name in present}
     # Measuring would read the whole history now, for the sake of calls that ask for one ticket.
-    tickets = assemble_tickets(PointOfSale.read(spark, folder), rules, measure=False)
+    tickets = assemble_tickets(PointOfSale.read(spark, folder), rules, paging=Paging.NEVER)
     derived = {
         "payment_code_matches": payment_code_matches(
             tables["tender_types"], tables["authority_codes"], rules

@@ -218,7 +218,11 @@ def _arranged(table: Table, rows: DataFrame, evenly: bool) -> DataFrame:
         return rows.sortWithinPartitions(*table.sort_by) if table.sort_by else rows
     by = table.partitioning.name
     rows = rows.withColumn(by, table.partitioning.value())
-    spread = rows.repartitionByRange(by, *table.sort_by) if evenly else rows.hint("rebalance", by)
+    if evenly:
+        # Many equal rows are told apart by the fixed partition that they come from.
+        spread = rows.repartitionByRange(by, *table.sort_by, F.spark_partition_id())
+    else:
+        spread = rows.hint("rebalance", by)
     return spread.sortWithinPartitions(by, *table.sort_by)
 
 

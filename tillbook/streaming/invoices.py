@@ -13,6 +13,7 @@ from tillbook.functions.money import or_zero
 from tillbook.functions.styles import AS_TEXT
 from tillbook.operators.invoices import as_json, invoice_summaries
 from tillbook.operators.joins import stack
+from tillbook.operators.pages import is_first_page
 from tillbook.operators.tickets import assemble_tickets
 from tillbook.sources.output import Commit, OutputFolder, Table
 from tillbook.sources.partitions import BY_BUSINESS_DATE
@@ -32,7 +33,7 @@ def _sum_arrivals(arrivals: DataFrame) -> DataFrame:
 
 TICKET_ARRIVALS = Table("ticket_arrivals", BY_BUSINESS_DATE, combine=_sum_arrivals)
 RECEIVED_ROWS = Table("received_rows", BY_BUSINESS_DATE, sort_by=TICKET)
-LIVE_INVOICES = Table("live_invoices", BY_BUSINESS_DATE, key=TICKET, sort_by=TICKET)
+LIVE_INVOICES = Table("live_invoices", BY_BUSINESS_DATE, key=TICKET, sort_by=(*TICKET, "page"))
 
 
 def start_invoices(
@@ -68,6 +69,21 @@ def read_live_invoices(output: OutputFolder) -> DataFrame:
     return output.read(LIVE_INVOICES).where(F.col("invoice_count") > 0)
 
 
+def live_invoice_figures(output: OutputFolder) -> DataFrame:
+    """The key figures of each invoiced ticket, in one row even if it is written in pages."""
+    return (
+        read_live_invoices(output)
+        .where(is_first_page())
+        .groupBy(*TICKET)
+        .agg(
+            F.sum("invoice_count").alias("invoice_count"),
+            F.min("invoice_id").alias("invoice_id"),
+            F.max("line_count").alias("line_count"),
+            F.max("payable_amount").alias("payable_amount"),
+        )
+    )
+
+
 def _invoice_columns(rules: Rules) -> list[Column | str]:
     summaries = invoice_summaries(rules)
     return [
