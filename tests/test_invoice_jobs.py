@@ -150,6 +150,10 @@ def test_landing_a_date_again_replaces_only_that_date(spark, messy, messy_rows,
     landed = OutputFolder(spark, output).read(LANDED["tenders"])
     assert_same_rows(landed, stated(messy, "keyed_tenders"))
 
+    from_landed = invoicing.issue_invoices(spark, messy, date=DAYS[0], landed=output)
+    expected = [row for row in stated(messy, "issue_invoices") if row["fecha"] == DAYS[0]]
+    assert_same_rows(from_landed, expected)
+
 
 def test_landing_refuses_a_table_of_another_shape(spark, tmp_path):
     folder = write_tables(tmp_path / "tables")

@@ -30,7 +30,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillbook", description=__doc__)
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, plan in commands().items():
-        command = subcommands.add_parser(name, help=plan.__doc__, description=plan.__doc__)
+        summary = plan.__doc__.partition("\n")[0]
+        command = subcommands.add_parser(name, help=summary, description=plan.__doc__)
         command.set_defaults(plan=plan)
         command.add_argument("folder", help="the folder that holds the source tables")
         command.add_argument("--save", metavar="PATH", help="save the result as Parquet")

@@ -23,6 +23,11 @@ def struct_of(fields: Mapping[str, Column]) -> Column:
     return F.struct(*named(fields))
 
 
+def map_of(fields: Mapping[str, Column]) -> Column:
+    """A map from the names to their values, which must be of one type."""
+    return F.map_from_arrays(F.lit(list(fields)), F.array(*fields.values()))
+
+
 def pick(record: Record, *names: str) -> Fields:
     """Some of a record's fields, unchanged."""
     return {name: record(name) for name in names}

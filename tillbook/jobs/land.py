@@ -37,6 +37,15 @@ def land_pos_history(
     return control_totals(output)
 
 
+def read_landed(output: OutputFolder, date: str | None = None) -> list[DataFrame]:
+    """The three landed feeds. With ``date``, only that date's folders are listed and read."""
+    folders = None
+    if date is not None:
+        folders = BY_BUSINESS_DATE.folders_of(output.spark.sql("SELECT ? AS fecha", args=[date]))
+    landed = output.snapshot()
+    return [landed.read(LANDED[feed], folders) for feed in FEEDS]
+
+
 def control_totals(output: OutputFolder) -> DataFrame:
     """Rows, tickets and amount per feed and date as read back; a null date for rows set aside."""
     landed = output.snapshot()

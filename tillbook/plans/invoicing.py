@@ -29,9 +29,14 @@ def issue_invoices(
     output: str | None = None,
     date: str | None = None,
     store: str | None = None,
+    landed: str | None = None,
 ) -> DataFrame:
-    """Write all invoices, or a day's or a store's, as JSON and list their key figures."""
-    sales = PointOfSale.read(spark, folder)
+    """Write all invoices, or a day's or a store's, as JSON and list their key figures.
+
+    With ``landed``, the feeds are read from that output folder of ``land_pos_history``.
+    """
+    feeds = land.read_landed(open_output(spark, landed), date) if landed else ()
+    sales = PointOfSale.read(spark, folder, feeds)
     return issue.issue_invoices(sales, open_output(spark, output), date, store)
 
 

@@ -11,7 +11,7 @@ from tillbook.operators import lookups
 from tillbook.operators.sketches import probe_membership
 from tillbook.plans.common import open_output, read_registry, read_tables
 from tillbook.plans.invoicing import EXAMPLE_TICKET
-from tillbook.reports import customers
+from tillbook.reports import typos
 from tillbook.routines import register_sql
 from tillbook.sources.schemas import TICKET_COLUMNS
 from tillbook.sources.tables import read_table
@@ -73,4 +73,4 @@ def registry_membership_filter(
 def customer_number_near_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Registered numbers that are one typing slip away from a refused one."""
     tenders = read_table(spark, folder, "tenders")
-    return customers.customer_number_near_matches(tenders, read_registry(spark, folder))
+    return typos.customer_number_near_matches(tenders, read_registry(spark, folder))

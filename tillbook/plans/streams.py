@@ -5,7 +5,7 @@ Run again with the same ``output``, a plan takes up only the files that have arr
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.plans.common import open_output, read_registry, read_tables
+from tillbook.plans.common import open_output, read_registry
 from tillbook.sources.schemas import FEEDS
 from tillbook.sources.tables import PointOfSale, stream_table, with_ticket_key
 from tillbook.streaming import alerts, customers, documents, invoices, sessions, vat
@@ -68,10 +68,7 @@ def stream_range_alerts(spark: SparkSession, folder: str, output: str | None = N
 def stream_invoices(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep each ticket's latest invoice JSON, and list its key figures."""
     written = open_output(spark, output)
-    sales = PointOfSale(
-        *(_feed(spark, folder, feed) for feed in FEEDS),
-        *read_tables(spark, folder, "products", "stores", "tender_types"),
-    )
+    sales = PointOfSale.read(spark, folder, [_feed(spark, folder, feed) for feed in FEEDS])
     invoices.start_invoices(sales, written).awaitTermination()
     return invoices.live_invoice_figures(written)
 

@@ -3,9 +3,7 @@
 The anonymous number, which most tenders carry, is filtered out before any shuffle.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT_RULES, Rules
@@ -15,12 +13,12 @@ from tillbook.functions.money import EXACT, total
 from tillbook.functions.records import is_true, named
 from tillbook.operators.changes import current_documents
 from tillbook.operators.invoices import invoice_register
-from tillbook.operators.joins import look_up, stack
+from tillbook.operators.joins import stack
 from tillbook.operators.lines import consolidate_lines
 from tillbook.operators.lookups import of_registered_customers, with_authority_code
 from tillbook.operators.tenders import identified_tenders, payment_entries
 from tillbook.operators.tickets import assemble_tickets
-from tillbook.sources.scratch import checkpointed, staged
+from tillbook.sources.scratch import staged
 from tillbook.sources.tables import PointOfSale
 
 
@@ -28,9 +26,8 @@ def customer_statements(
     scans: DataFrame, tenders: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Each customer's monthly purchases and VAT. A ticket belongs to the least one it names."""
-    buyers = identified_tenders(tenders, rules).groupBy(*TICKET).agg(
-        F.min("customer").alias("customer")
-    )
+    by_ticket = identified_tenders(tenders, rules).groupBy(*TICKET)
+    buyers = staged(by_ticket.agg(F.min("customer").alias("customer")))
     lines = consolidate_lines(scans.join(buyers, list(TICKET), "left_semi"))
     sold = lines.groupBy(*TICKET).agg(F.sum("neto").alias("base"), F.sum("iva").alias("vat"))
     return (
@@ -117,48 +114,3 @@ def uninvoiced_tickets(
         )
     )
     return buyers.join(tickets.where(~F.col("has_document")), list(TICKET)).drop("has_document")
-
-
-def customer_number_near_matches(
-    tenders: DataFrame, registry: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """For each refused number, the registered numbers that are one typing slip away.
-
-    Both sides spell out what they would be with one character left out or two swapped, and equal
-    spellings are joined. Every pair that the join makes is a match, so nothing is compared in vain.
-    """
-    registered = registry.select("document").where(F.col("document") != "")
-    presented = identified_tenders(tenders, rules).select(F.col("customer").alias("document"))
-    refused = presented.distinct().join(registered, "document", "left_anti")
-
-    text = F.col("document")
-    places = F.sequence(F.lit(1), F.length(text))
-
-    def left_out(place: Column) -> Column:
-        return F.overlay(text, F.lit(""), place, 1)
-
-    def swapped(place: Column) -> Column:
-        return F.overlay(text, F.reverse(F.substring(text, place, F.lit(2))), place)
-
-    def left_out_at(place: Column) -> Column:
-        return F.concat_ws(":", place.cast("string"), left_out(place))
-
-    def spell_out(numbers: DataFrame, **slips: Callable[[Column], Column] | None) -> DataFrame:
-        spellings = [
-            F.array_distinct(F.transform(places, spell)) if spell else F.array(text)
-            for spell in slips.values()
-        ]
-        by_slip = F.map_from_arrays(F.lit(list(slips)), F.array(*spellings))
-        return numbers.select("document", F.explode(by_slip).alias("slip", "spellings")).select(
-            "document", "slip", F.explode("spellings").alias("spelling")
-        )
-
-    typed = spell_out(refused, extra=left_out, dropped=None, replaced=left_out_at, swapped=swapped)
-    meant = spell_out(registered, extra=None, dropped=left_out, replaced=left_out_at, swapped=None)
-    pairs = checkpointed(
-        typed.join(meant.withColumnRenamed("document", "candidate"), ["slip", "spelling"]).select(
-            "document", "candidate", "slip"
-        )
-    )
-    counts = pairs.groupBy("document").agg(F.count("*").alias("candidates"))
-    return look_up(pairs, counts, ["document"], "inner")

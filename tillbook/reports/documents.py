@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.config import DEFAULT_RULES, Rules
 from tillbook.functions.keys import TICKET, document_ticket_key
 from tillbook.functions.money import EXACT, exact, total
-from tillbook.functions.records import named
+from tillbook.functions.records import map_of, named
 from tillbook.functions.text import fingerprint
 from tillbook.operators.changes import DOCUMENT_ID, current_documents
 from tillbook.operators.joins import look_up, stack
@@ -63,7 +63,7 @@ def duplicate_documents(changes: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
         "number": F.array("prefijo", "numero"),
         "code": F.when(F.col("xml_cufe") != "", F.array("xml_cufe")),
     }
-    by_ground = F.map_from_arrays(F.lit(list(grounds)), F.array(*grounds.values()))
+    by_ground = map_of(grounds)
     claims = (
         current_documents(digested)
         .select(DOCUMENT_ID, "estado", "xml_texto", F.explode(by_ground).alias("ground", "value"))

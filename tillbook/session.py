@@ -9,7 +9,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark remove a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression triples the time to build a plan.
+    # Recording the Python call site of every expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The JVM's own case tables cover product codes; ICU's take seconds to load on each executor.
     "spark.sql.icu.caseMappings.enabled": "false",

@@ -72,6 +72,8 @@ class Snapshot:
 
     def folders(self, table: Table, partitions: Iterable[str] | None = None) -> list[list[str]]:
         """For each partition, the paths of the writes that make it up, oldest first."""
+        if not self.has(table):
+            raise FileNotFoundError(f"nothing has been written to {self._folder.path(table.name)}")
         writes = self._tables[table.name]["partitions"]
         wanted = writes if partitions is None else writes.keys() & set(partitions)
         return [

@@ -1,6 +1,6 @@
 """The source tables: ``<folder>/<name>.parquet``, each a file or a folder of files."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -91,9 +91,11 @@ class PointOfSale:
     tender_types: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> "PointOfSale":
-        """The six tables of a source folder."""
-        feeds = [read_feed(spark, folder, feed) for feed in FEEDS]
+    def read(
+        cls, spark: SparkSession, folder: str, feeds: Sequence[DataFrame] = ()
+    ) -> "PointOfSale":
+        """The six tables of a source folder, or its three lists with ``feeds`` from elsewhere."""
+        feeds = feeds or [read_feed(spark, folder, feed) for feed in FEEDS]
         lists = [read_table(spark, folder, name) for name in ("products", "stores", "tender_types")]
         return cls(*feeds, *lists)
 

@@ -10,7 +10,7 @@ from tillbook.config import DEFAULT_RULES, Rules
 from tillbook.functions.dates import clock_time, plus_minutes
 from tillbook.functions.money import or_zero
 from tillbook.operators.changes import DOCUMENT_ID, is_write, waits
-from tillbook.operators.joins import stack
+from tillbook.operators.joins import look_up, stack
 from tillbook.reports.numbering import AUTHORISATION, with_numbers
 from tillbook.sources.output import Commit, OutputFolder, Table
 from tillbook.sources.partitions import by_blocks_of
@@ -49,7 +49,7 @@ def start_stalled_documents(
 ) -> StreamingQuery:
     """Keep an alert for each wait that was not ended in time, by the clock of the feed itself.
 
-    A late change can disprove an alert or cause one, so a batch judges its documents anew. Of the
+    A late change can disprove an alert or cause one, so a batch checks its documents anew. Of the
     other documents it looks only at the waits that began within the last hour.
     """
 
@@ -57,15 +57,15 @@ def start_stalled_documents(
         commit.append(STATUS_CHANGES, batch)
         with kept(batch.groupBy(DOCUMENT_ID).agg(F.max("txn_ts").alias("txn_ts"))) as touched:
             now = _advance_clock(touched, commit)
-            _judge_waits(touched.select(DOCUMENT_ID), now, commit, rules)
+            _check_waits(touched.select(DOCUMENT_ID), now, commit, rules)
 
     statuses = changes.select(DOCUMENT_ID, "seq", "op", "estado", "tienda_pos", "txn_ts")
     return start(STALLED_DOCUMENTS.name, statuses, output, apply, every)
 
 
-def _judge_waits(touched: DataFrame, now: datetime, commit: Commit, rules: Rules) -> None:
+def _check_waits(touched: DataFrame, now: datetime, commit: Commit, rules: Rules) -> None:
     history = commit.read(STATUS_CHANGES, STATUS_CHANGES.partitions_of(touched))
-    candidates = waits(history.join(touched, DOCUMENT_ID, "left_semi"), rules)
+    candidates = waits(look_up(history, touched, [DOCUMENT_ID], "left_semi"), rules)
     if commit.has(OPEN_WAITS):
         untouched = commit.read(OPEN_WAITS).join(touched, DOCUMENT_ID, "left_anti")
         candidates = candidates.unionByName(untouched)

@@ -12,7 +12,7 @@ from tillbook.functions.keys import TICKET
 from tillbook.functions.money import or_zero
 from tillbook.functions.styles import AS_TEXT
 from tillbook.operators.invoices import as_json, invoice_summaries
-from tillbook.operators.joins import stack
+from tillbook.operators.joins import look_up, stack
 from tillbook.operators.pages import is_first_page
 from tillbook.operators.tickets import assemble_tickets
 from tillbook.sources.output import Commit, OutputFolder, Table
@@ -49,7 +49,7 @@ def start_invoices(
         commit.append(RECEIVED_ROWS, batch)
         with kept(commit.added(RECEIVED_ROWS).select(*TICKET).distinct()) as touched:
             days = commit.read(RECEIVED_ROWS, RECEIVED_ROWS.partitions_of(touched))
-            rows = days.join(touched, list(TICKET), "left_semi")
+            rows = look_up(days, touched, TICKET, "left_semi")
             scans, tenders, fiscal_numbers = (
                 rows.where(F.col("feed") == feed).select(*TICKET, f"{feed}.*") for feed in _FEEDS
             )

@@ -92,11 +92,8 @@ def _revise_sessions(slots: DataFrame, commit: Commit) -> None:
     outdated = on_reached_days(commit.read(TILL_SESSIONS))
     with kept(_per_day(outdated, *span).select(*till_day).union(reached).distinct()) as days:
         partitions = TICKET_SLOTS.partitions_of(days.withColumnRenamed("day", "slot"))
-        nearby = (
-            commit.read(TICKET_SLOTS, partitions)
-            .withColumn("day", F.col("slot").cast("date"))
-            .join(days, till_day, "left_semi")
-        )
+        stored = commit.read(TICKET_SLOTS, partitions).withColumn("day", F.col("slot").cast("date"))
+        nearby = look_up(stored, days, till_day, "left_semi")
         with kept(on_reached_days(till_sessions(nearby))) as revised:
             commit.merge(TILL_SESSIONS, revised, replacing=outdated.select(*SESSION))
 
