@@ -16,9 +16,9 @@ from tests.support.tables import write_tables
 from tillbook.functions.keys import TICKET
 from tillbook.jobs.backfill import FINISHED_DAYS
 from tillbook.jobs.issue import INVOICES, WITHHELD_TICKETS, read_invoices
-from tillbook.jobs.json_documents import JSON_DOCUMENTS, UNSTORABLE_TICKETS
+from tillbook.jobs.json_documents import UNSTORABLE_TICKETS
 from tillbook.jobs.land import LANDED
-from tillbook.plans import invoicing
+from tillbook.plans import invoicing, steps
 from tillbook.sources.output import OutputFolder
 from tillbook.sources.schemas import FEEDS
 from tillbook.sources.tables import SchemaMismatch
@@ -122,7 +122,7 @@ def test_each_ticket_is_stored_once(spark, messy, messy_rows, tmp_path):
     assert invoicing.store_json_invoices(spark, messy, str(tmp_path)).isEmpty()
 
     output = OutputFolder(spark, str(tmp_path))
-    table = rows_of(output.read(JSON_DOCUMENTS))
+    table = rows_of(steps.write_json_documents(spark, messy, str(tmp_path)))
     by_id = {row["id_transaccion"]: row for row in table}
     stored = messy_rows["json_documents"]
     assert len(by_id) == len(table) == len(stored) + added.count()

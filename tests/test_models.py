@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.support.compare import assert_same_rows, stated, ticket_of
+from tests.support.compare import assert_same_rows, rows_of, stated, ticket_of
 from tests.support.messy import DAYS
 from tests.support.tables import BAG, change, fiscal_number, scan, tender, write_tables
 from tillbook.plans import models
@@ -107,6 +107,19 @@ def test_the_forecast_does_not_see_its_horizon(spark, tmp_path):
     assert busy["closed", horizon[0]][2:] == (0, 0.0, 0.0)
 
 
+def test_the_coming_weeks_are_forecast_as_the_back_test_would(spark, tmp_path):
+    def history(days: int) -> str:
+        rows = [
+            fiscal_number(fecha_pos=f"202403{day:02}", nro_transaccion=str(trx))
+            for day in range(1, days + 1)
+            for trx in range(1 + day % 7)
+        ]
+        return write_tables(tmp_path / str(days), fiscal_numbers=[*rows, {}])
+
+    tested = models.forecast_invoice_volume(spark, history(31)).drop("actual")
+    assert_same_rows(models.upcoming_invoice_volume(spark, history(17)), rows_of(tested))
+
+
 def test_segments_are_compact(spark, samples):
     customers = models.customer_segments(spark, str(samples / "sf0.01")).collect()
     points = np.log1p([[max(float(value), 0) for value in row[1:4]] for row in customers])

@@ -4,6 +4,7 @@ The keys, their order and their spelling (``Alertnative``, ``Amout``, ``allowane
 the invoice service expects.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache
 
@@ -30,7 +31,7 @@ def invoice_documents(style: AmountStyle, rules: Rules) -> Column:
     return F.transform("invoices", lambda invoice: layout.invoice(invoice))
 
 
-def _unless_empty(items: str, entry) -> Column:
+def _unless_empty(items: str, entry: Callable[..., Column]) -> Column:
     """A list of entries, or null where there are none, so that JSON leaves the key out."""
     return F.when(F.size(items) > 0, F.transform(items, entry))
 

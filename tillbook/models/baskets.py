@@ -75,6 +75,7 @@ def _extensions(baskets: DataFrame, products: list[str], sets: list[list[str]])
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = pa.array(products)
         for batch in batches:
+            # The batch is indexed both ways: each basket's products, and each product's baskets.
             items = batch["items"]
             ranks = pc.index_in(items.flatten(), codes).fill_null(-1).to_numpy()
             contents = pa.ListArray.from_arrays(items.offsets, ranks)

@@ -1,6 +1,6 @@
 """Forecasts a store's daily need for invoice numbers: its recent level times a weekly pattern."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import parse_business_date
@@ -17,8 +17,8 @@ CHAIN_PATTERN_WEIGHT = 5000
 
 
 def daily_volumes(fiscal_numbers: DataFrame) -> DataFrame:
-    """The number of distinct tickets per store and real calendar day."""
-    return (
+    """The number of distinct tickets per store and real calendar day, computed once."""
+    return checkpointed(
         fiscal_numbers.select(*TICKET)
         .distinct()
         .groupBy("almacen", parse_business_date(F.col("fecha")).alias("day"))
@@ -33,42 +33,39 @@ def forecast_volumes(volumes: DataFrame, hold_out_days: int = 0) -> DataFrame:
     ``baseline`` is the store's plain mean over the four weeks before.
     """
     last_known = F.date_sub(volumes.agg(F.max("day")).scalar(), hold_out_days)
-    past = (
-        volumes.withColumn("last_known", last_known)
-        .withColumn("age", F.datediff("last_known", "day"))
-        .where(F.col("age") >= 0)
-    )
-    in_pattern = F.when(F.col("age") < PATTERN_DAYS, F.col("volume")).otherwise(0)
-    weekdays = range(WEEK)
-    by_weekday = F.array(
-        *(or_zero(F.sum(F.when(F.weekday("day") == weekday, in_pattern))) for weekday in weekdays)
-    )
-    stores = past.groupBy("almacen", "last_known").agg(
-        (F.sum(F.when(F.col("age") < LEVEL_DAYS, F.col("volume")).otherwise(0)) / LEVEL_DAYS).alias(
-            "baseline"
-        ),
-        by_weekday.alias("own"),
-    )
+    past = volumes.withColumn("last_known", last_known).where(F.col("day") <= F.col("last_known"))
 
-    weekday = F.weekday("day")
-    own, chain = F.col("own"), F.col("chain")
-    chain_share = (chain[weekday] + 1) / (sum(chain[each] for each in weekdays) + WEEK)
-    share = (own[weekday] + chain_share * CHAIN_PATTERN_WEIGHT) / (
-        sum(own[each] for each in weekdays) + CHAIN_PATTERN_WEIGHT
+    age = F.datediff("last_known", "day")
+    by_weekday = F.array(
+        *(_volume((age < PATTERN_DAYS) & (F.weekday("day") == each)) for each in range(WEEK))
     )
     horizon = F.sequence(F.date_add("last_known", 1), F.date_add("last_known", HORIZON_DAYS))
+    chain_share = _share_of_week("chain", prior=1 / WEEK, prior_weight=WEEK)
+    share = _share_of_week("own", prior=chain_share, prior_weight=CHAIN_PATTERN_WEIGHT)
     return (
-        stores.withColumn("chain", past.agg(by_weekday).scalar())
+        past.groupBy("almacen", "last_known")
+        .agg((_volume(age < LEVEL_DAYS) / LEVEL_DAYS).alias("baseline"), by_weekday.alias("own"))
+        .withColumn("chain", past.agg(by_weekday).scalar())
         .withColumn("day", F.explode(horizon))
         .select("almacen", "day", "baseline", (F.col("baseline") * WEEK * share).alias("forecast"))
     )
 
 
-def forecast_invoice_volume(fiscal_numbers: DataFrame) -> DataFrame:
+def back_test(volumes: DataFrame) -> DataFrame:
     """Forecast the last two weeks from the days before them, next to what actually happened."""
-    volumes = checkpointed(daily_volumes(fiscal_numbers))
     return (
         forecast_volumes(volumes, hold_out_days=HORIZON_DAYS)
         .join(volumes, ["almacen", "day"], "left")
         .select("almacen", "day", or_zero(F.col("volume")).alias("actual"), "baseline", "forecast")
     )
+
+
+def _volume(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("volume")).otherwise(0))
+
+
+def _share_of_week(by_weekday: str, prior: Column | float, prior_weight: int) -> Column:
+    """The part of a week's tickets that falls on the weekday of ``day``, drawn towards a prior."""
+    tickets = F.col(by_weekday)
+    in_week = sum(tickets[each] for each in range(WEEK))
+    return (tickets[F.weekday("day")] + prior * prior_weight) / (in_week + prior_weight)

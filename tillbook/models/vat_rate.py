@@ -4,74 +4,83 @@ The model is a table of counts. Taking a product's own share out of those counts
 model that all other products would have trained. So one pass scores every product as held out.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero
 from tillbook.functions.records import is_true
 from tillbook.functions.text import product_key
-from tillbook.operators.joins import look_up, stack
+from tillbook.operators.joins import look_up
 from tillbook.reports.tax import usual_rates
 from tillbook.sources.scratch import checkpointed
 
+WORD = r"[\p{L}\p{M}\p{N}]+"
 # Every word is taken to have been seen on this many products with the usual mix of rates, so that
 # a rare word says little.
 SMOOTHING = 10.0
+
+_PRODUCT = ("product", "charged_rate")
 # Keeps the logarithm finite for a rate that no other product has.
 _ALMOST_NONE = 1e-9
 
 
 def predict_vat_rate(products: DataFrame, scans: DataFrame) -> DataFrame:
     """Each listed product's charged and predicted rate, and whether the two disagree."""
-    charged = usual_rates(scans).select("product", F.col("rate").alias("charged_rate"))
-    words_of = F.regexp_extract_all(F.upper("prd_desc"), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))
-    words = checkpointed(
-        products.select(
-            product_key(F.col("prd_code")).alias("product"), F.explode_outer(words_of).alias("word")
+    # The window sees one row per VAT rate.
+    per_product = Window.partitionBy(*_PRODUCT)
+    odds = F.exp(F.col("score") - F.max("score").over(per_product))
+    return (
+        _scores(checkpointed(_words(products, scans)))
+        .withColumn("odds", odds)
+        .groupBy(*_PRODUCT)
+        .agg(
+            F.max_by("rate", F.struct("score", -F.col("rate"))).alias("predicted_rate"),
+            or_zero(1 / F.sum("odds")).alias("confidence"),
         )
-        .where(F.col("product").isNotNull())
+        .withColumn("suspect", is_true(F.col("charged_rate") != F.col("predicted_rate")))
+    )
+
+
+def _words(products: DataFrame, scans: DataFrame) -> DataFrame:
+    """Each product and its charged rate with each distinct ``word``, or with null for none."""
+    words = F.regexp_extract_all(F.upper("prd_desc"), F.lit(WORD), F.lit(0))
+    charged = usual_rates(scans).select("product", F.col("rate").alias("charged_rate"))
+    return (
+        products.where(F.col("prd_code").isNotNull())
+        .select(product_key(F.col("prd_code")), F.explode_outer(words))
+        .toDF("product", "word")
         .distinct()
         .join(charged, "product", "left")
     )
-    product = ("product", "charged_rate")
-    listed = words.select(*product).distinct()
-
-    def counts(rows: DataFrame, *by: str) -> DataFrame:
-        labelled = rows.where(F.col("charged_rate").isNotNull())
-        return labelled.groupBy(*by, F.col("charged_rate").alias("rate")).count()
-
-    def held_out(count: Column) -> Column:
-        return count - F.col("rate").eqNullSafe(F.col("charged_rate")).cast("int")
-
-    # One entry per VAT rate.
-    by_rate = F.map_from_entries(F.collect_list(F.struct("rate", "count")))
-    rates = counts(listed).agg(by_rate).scalar()
-    labelled = listed.agg(F.count("charged_rate")).scalar()
-    others = labelled - F.col("charged_rate").isNotNull().cast("int")
-    prior = (held_out(rates[F.col("rate")]) + _ALMOST_NONE) / (others + _ALMOST_NONE)
-
-    terms = [
-        listed.withColumn("rates", rates)
-        .withColumn("rate", F.explode_outer(F.map_keys("rates")))
-        .select(*product, "rate", F.log(prior).alias("term")),
-        look_up(words, counts(words, "word"), ["word"], "inner").select(
-            *product, "rate", F.log1p(held_out(F.col("count")) / (SMOOTHING * prior)).alias("term")
-        ),
-    ]
-    scores = (
-        stack(terms)
-        .groupBy(*product, "rate")
-        # Rounded, so that the order in which the terms were added cannot decide a tie.
-        .agg(F.round(F.sum("term"), 9).alias("score"))
-        .groupBy(*product)
-        .agg(F.collect_list(F.struct("score", (-F.col("rate")).alias("negated"))).alias("scores"))
-        .withColumn("best", F.array_max("scores"))
+
+
+def _scores(words: DataFrame) -> DataFrame:
+    """Each product's log-likelihood for each rate, up to a constant of the product."""
+    listed = words.select(*_PRODUCT).distinct()
+    totals = _counts(listed).agg(F.map_from_entries(F.collect_list(F.struct("rate", "count"))))
+    products_by_rate = totals.scalar()
+    all_charged = listed.agg(F.count("charged_rate")).scalar()
+
+    others = all_charged - F.col("charged_rate").isNotNull().cast("int")
+    prior = (_held_out(products_by_rate[F.col("rate")]) + _ALMOST_NONE) / (others + _ALMOST_NONE)
+    from_priors = (
+        listed.withColumn("rates", F.map_keys(products_by_rate))
+        .withColumn("rate", F.explode_outer("rates"))
+        .select(*_PRODUCT, "rate", F.log(prior).alias("term"))
     )
-    predicted, best = -F.col("best.negated"), F.col("best.score")
-    odds = F.aggregate("scores.score", F.lit(0.0), lambda so_far, it: so_far + F.exp(it - best))
-    return scores.select(
-        *product,
-        predicted.alias("predicted_rate"),
-        or_zero(1 / odds).alias("confidence"),
-        is_true(F.col("charged_rate") != predicted).alias("suspect"),
+    from_words = look_up(words, _counts(words, "word"), ["word"], "inner").select(
+        *_PRODUCT, "rate", F.log1p(_held_out(F.col("count")) / (SMOOTHING * prior))
     )
+    # Rounded, so that the order in which the terms were added cannot decide a tie.
+    score = F.round(F.sum("term"), 9)
+    return from_priors.union(from_words).groupBy(*_PRODUCT, "rate").agg(score.alias("score"))
+
+
+def _counts(rows: DataFrame, *by: str) -> DataFrame:
+    charged = rows.where(F.col("charged_rate").isNotNull())
+    return charged.groupBy(*by, F.col("charged_rate").alias("rate")).count()
+
+
+def _held_out(count: Column) -> Column:
+    """A count of the products that are charged ``rate``, without the product at hand."""
+    return count - F.col("rate").eqNullSafe(F.col("charged_rate")).cast("int")

@@ -44,7 +44,12 @@ def score_document_rejection(
 
 def forecast_invoice_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's forecast and actual need for invoice numbers over the last two weeks."""
-    return forecast.forecast_invoice_volume(read_fiscal_numbers(spark, folder))
+    return forecast.back_test(forecast.daily_volumes(read_fiscal_numbers(spark, folder)))
+
+
+def upcoming_invoice_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store's forecast need for invoice numbers in the two weeks to come."""
+    return forecast.forecast_volumes(forecast.daily_volumes(read_fiscal_numbers(spark, folder)))
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
