@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of, stated, ticket_of
+from tests.support.tables import fiscal_number, scan, tender, write_tables
 from tillbook.jobs.json_documents import UNSTORABLE_TICKETS
 from tillbook.operators import pages
 from tillbook.operators.components import connected_components
@@ -93,6 +94,20 @@ def test_pages_add_up_to_the_whole_invoices(spark, messy, configure, monkeypatch
     assert printed == expected
 
 
+def test_headers_and_numbers_that_multiply_get_a_row_each(spark, configure, tmp_path):
+    configure(MAX_GROUP_ROWS_SETTING, 1000)
+    folder = write_tables(
+        tmp_path,
+        pos_scans=[scan()],
+        tenders=[tender(numero_cliente=f"1{n}") for n in range(5)],
+        fiscal_numbers=[fiscal_number(consecutivo_fiscal=str(n)) for n in range(5)],
+        stores=[{"numero": "002"}],
+    )
+    rows = invoicing.invoice_json(spark, folder).collect()
+    assert [(row.page, row.invoice_count) for row in rows] == [(1, 1)] * 25
+    assert len({row.json_texto for row in rows}) == 25
+
+
 def test_a_ticket_too_large_to_store_is_set_aside_once(spark, messy, configure, tmp_path):
     configure(MAX_GROUP_ROWS_SETTING, 10)
     added = rows_of(invoicing.store_json_invoices(spark, messy, str(tmp_path)))

@@ -16,7 +16,7 @@ from tillbook.functions.dates import dashed_date
 from tillbook.functions.fiscal import printed_number
 from tillbook.functions.headers import attributes
 from tillbook.functions.lines import OWN, printed_discount, printed_line, printed_tax
-from tillbook.functions.records import Fields, Record, struct_of
+from tillbook.functions.records import Fields, Record, named, struct_of
 from tillbook.functions.styles import AmountStyle
 from tillbook.functions.totals import allowance_total, legal_totals, printed_rate
 
@@ -28,7 +28,13 @@ AGREED_UNIT = "ZZ"
 def invoice_documents(style: AmountStyle, rules: Rules) -> Column:
     """The array of complete invoices for a row of ``assemble_tickets``."""
     layout = Layout(style, rules)
-    return F.transform("invoices", lambda invoice: layout.invoice(invoice))
+    return F.transform("invoices", lambda invoice: struct_of(layout.invoice(invoice)))
+
+
+@cache
+def invoice_columns(style: AmountStyle, rules: Rules) -> tuple[Column, ...]:
+    """A column for each key of the document, for an assembled row with a single ``invoice``."""
+    return tuple(named(Layout(style, rules).invoice(F.col("invoice"))))
 
 
 def _unless_empty(items: str, entry: Callable[..., Column]) -> Column:
@@ -43,7 +49,7 @@ class Layout:
     style: AmountStyle
     rules: Rules
 
-    def invoice(self, invoice: Column) -> Column:
+    def invoice(self, invoice: Column) -> Fields:
         """One whole invoice: 50 values and four lists."""
         amount, currency = self.style.amount, F.lit(self.rules.currency)
         zero = amount(F.lit(0))
@@ -54,64 +60,62 @@ class Layout:
         number = printed_number(invoice["number"].getField)
         legal = legal_totals(header.getField, own.getField, mandate.getField)
         allowed = amount(allowance_total(F.col("allowances")))
-        return struct_of(
-            {
-                "idTienda": head["store_id"],
-                "idCaja": F.col("terminal"),
-                "idTransaccion": F.col("trx"),
-                "documentoCliente": head["customer"],
-                "customizationID": head["customization_id"],
-                "profileExecutionID": head["profile_id"],
-                "invoiceId": number["invoice_id"],
-                "issueDate": head["issue_date"],
-                "issueTime": head["issue_time"],
-                "invoiceTypeCode": head["type_code"],
-                "lineCountNumeric": F.col("line_count"),
-                "resolucionNotes": number["resolution_notes"],
-                "plazo": head["instalments"],
-                "subtotal": self.style.no_amount(),
-                "subtotal_con_impto": self.style.no_amount(),
-                "valortotal_total_bruto": amount(own["gross"]),
-                "valortotal_descuentos": amount(own["discount"]),
-                "valortotal_subtotal": amount(own["subtotal"]),
-                "valortotal_iva": amount(own["vat"]),
-                "valortotal_total_a_pagar": amount(own["payable"]),
-                "mndt_subtotal": amount(mandate["subtotal"]),
-                "mndt_subtotal_con_impto": zero,
-                "mndt_valortotal_total_bruto": amount(mandate["gross"]),
-                "mndt_valortotal_descuentos": amount(mandate["discount"]),
-                "mndt_valortotal_subtotal": amount(mandate["subtotal"]),
-                "mndt_valortotal_iva": amount(mandate["vat"]),
-                "mndt_valortotal_total_a_pagar": amount(mandate["payable"]),
-                "otros_descuentos": allowed,
-                "startDate": head["issue_date"],
-                "startTime": head["start_time"],
-                "endDate": head["issue_date"],
-                "endTime": head["end_time"],
-                "corporateRegistrationSchemeId": number["scheme_id"],
-                "taxAmountCurrencyCode": currency,
-                "taxAmountValue": amount(legal["tax_amount"]),
-                "roundingAmountValue": zero,
-                "lineExtensionAmountValue": amount(legal["line_extension"]),
-                "taxExclusiveAmountValue": amount(legal["tax_exclusive"]),
-                "taxInclusiveAmountValue": amount(legal["tax_inclusive"]),
-                "payableAmountValue": amount(legal["payable_amount"]),
-                "roundingAmountCurrencyCode": currency,
-                "lineExtensionAmountCurrencyCode": currency,
-                "taxExclusiveAmountCurrencyCode": currency,
-                "taxInclusiveAmountCurrencyCode": currency,
-                "payableAmountCurrencyCode": currency,
-                "invoiceCurrencyCode": currency,
-                "lines": _unless_empty("lines", lambda line: self.line(line.getField)),
-                "payments": _unless_empty("payments", _payment),
-                "totalTaxes": _unless_empty("taxes", lambda rate: self.rate(rate)),
-                "allowanceCharge": F.transform("allowances", lambda each: self.allowance(each)),
-                "payableRoundingAmountCurrencyCode": currency,
-                "payableRoundingAmountValue": zero,
-                "allowanceTotalAmountCurrencyCode": currency,
-                "allowanceTotalAmountValue": allowed,
-            }
-        )
+        return {
+            "idTienda": head["store_id"],
+            "idCaja": F.col("terminal"),
+            "idTransaccion": F.col("trx"),
+            "documentoCliente": head["customer"],
+            "customizationID": head["customization_id"],
+            "profileExecutionID": head["profile_id"],
+            "invoiceId": number["invoice_id"],
+            "issueDate": head["issue_date"],
+            "issueTime": head["issue_time"],
+            "invoiceTypeCode": head["type_code"],
+            "lineCountNumeric": F.col("line_count"),
+            "resolucionNotes": number["resolution_notes"],
+            "plazo": head["instalments"],
+            "subtotal": self.style.no_amount(),
+            "subtotal_con_impto": self.style.no_amount(),
+            "valortotal_total_bruto": amount(own["gross"]),
+            "valortotal_descuentos": amount(own["discount"]),
+            "valortotal_subtotal": amount(own["subtotal"]),
+            "valortotal_iva": amount(own["vat"]),
+            "valortotal_total_a_pagar": amount(own["payable"]),
+            "mndt_subtotal": amount(mandate["subtotal"]),
+            "mndt_subtotal_con_impto": zero,
+            "mndt_valortotal_total_bruto": amount(mandate["gross"]),
+            "mndt_valortotal_descuentos": amount(mandate["discount"]),
+            "mndt_valortotal_subtotal": amount(mandate["subtotal"]),
+            "mndt_valortotal_iva": amount(mandate["vat"]),
+            "mndt_valortotal_total_a_pagar": amount(mandate["payable"]),
+            "otros_descuentos": allowed,
+            "startDate": head["issue_date"],
+            "startTime": head["start_time"],
+            "endDate": head["issue_date"],
+            "endTime": head["end_time"],
+            "corporateRegistrationSchemeId": number["scheme_id"],
+            "taxAmountCurrencyCode": currency,
+            "taxAmountValue": amount(legal["tax_amount"]),
+            "roundingAmountValue": zero,
+            "lineExtensionAmountValue": amount(legal["line_extension"]),
+            "taxExclusiveAmountValue": amount(legal["tax_exclusive"]),
+            "taxInclusiveAmountValue": amount(legal["tax_inclusive"]),
+            "payableAmountValue": amount(legal["payable_amount"]),
+            "roundingAmountCurrencyCode": currency,
+            "lineExtensionAmountCurrencyCode": currency,
+            "taxExclusiveAmountCurrencyCode": currency,
+            "taxInclusiveAmountCurrencyCode": currency,
+            "payableAmountCurrencyCode": currency,
+            "invoiceCurrencyCode": currency,
+            "lines": _unless_empty("lines", lambda line: self.line(line.getField)),
+            "payments": _unless_empty("payments", _payment),
+            "totalTaxes": _unless_empty("taxes", lambda rate: self.rate(rate)),
+            "allowanceCharge": F.transform("allowances", lambda each: self.allowance(each)),
+            "payableRoundingAmountCurrencyCode": currency,
+            "payableRoundingAmountValue": zero,
+            "allowanceTotalAmountCurrencyCode": currency,
+            "allowanceTotalAmountValue": allowed,
+        }
 
     def line(self, line: Record) -> Column:
         """An invoice line with its one tax entry and its one discount entry.

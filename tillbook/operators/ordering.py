@@ -133,6 +133,7 @@ def with_serial(rows: DataFrame, name: str, after: int, order: Sequence[str] = (
 
     sizes = dict(placed.groupBy(_SLICE).count().collect())
     earlier_sizes = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
+    # Passed as one text, because a list literal costs a call into the JVM for every element.
     starts = ",".join(str(start) for start in accumulate(earlier_sizes, initial=after + 1))
     start = F.split(F.lit(starts), ",").cast("array<bigint>")[F.col(_SLICE)]
     return placed.withColumn(name, start + F.col(name)).drop(_SLICE)

@@ -15,7 +15,7 @@ from tillbook.functions.records import named
 from tillbook.functions.totals import sum_of_rows
 from tillbook.operators.joins import look_up, stack
 from tillbook.operators.lines import PRINTED_DETAIL, detail_lines, order_lines, sold_lines
-from tillbook.operators.skew import hot_groups, likely_hot_groups
+from tillbook.operators.skew import group_limit, hot_groups, likely_hot_groups
 from tillbook.operators.tenders import ticket_headers
 from tillbook.operators.totals import class_totals, combine_totals, rate_totals
 from tillbook.sources.scratch import staged
@@ -60,6 +60,21 @@ def oversized_tickets(busy: PointOfSale, paging: Paging) -> DataFrame:
     return stack(hot_groups(part, TICKET, weight) for part, weight in parts).distinct()
 
 
+def split_if_many_invoices(tickets: DataFrame, paging: Paging) -> DataFrame:
+    """Give each header and number its own row where, few as they are, they multiply to too much."""
+    if paging is Paging.NEVER:
+        return tickets
+    invoices = F.size("headers").cast("bigint") * F.size("numbers")
+    lines = invoices * F.greatest("line_count", F.lit(LINES_PER_INVOICE))
+    too_many = (invoices > 1) & (lines > group_limit(tickets, paging.value))
+    tickets = tickets.withColumn("page", F.when(too_many, 1))
+    for name in ("headers", "numbers"):
+        singles = F.transform(name, lambda each: F.array(each))
+        parts = F.when(F.isnull("page"), F.array(name)).otherwise(singles)
+        tickets = tickets.withColumn(name, F.explode(parts))
+    return tickets
+
+
 def paged_lines(tickets: DataFrame, sales: PointOfSale, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each ticket's printed ``lines`` on one ``page`` or more, with the sums of all its lines."""
     detail = staged(detail_lines(sales.scans, sales.products, rules))

@@ -12,14 +12,16 @@ DEFAULT_MAX_GROUP_ROWS = 250_000
 _PROBED_ROWS = 100
 
 
-def _limit(rows: DataFrame, weight: int) -> int:
+def group_limit(rows: DataFrame, weight: int = 1) -> int:
+    """The most rows of one group that a task is given, if each counts as ``weight``."""
     setting = rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS))
     return max(int(setting) // weight, 1)
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str], weight: int = 1) -> DataFrame:
     """The keys of the groups that are too large for one task, if a row counts as ``weight``."""
-    return rows.groupBy(*keys).count().where(F.col("count") > _limit(rows, weight)).select(*keys)
+    sizes = rows.groupBy(*keys).count()
+    return sizes.where(F.col("count") > group_limit(rows, weight)).select(*keys)
 
 
 def likely_hot_groups(rows: DataFrame, keys: Sequence[str], weight: int = 1) -> DataFrame:
@@ -27,7 +29,7 @@ def likely_hot_groups(rows: DataFrame, keys: Sequence[str], weight: int = 1) ->
 
     The probe only chooses a plan. Every row is processed whatever it finds.
     """
-    limit = _limit(rows, weight)
+    limit = group_limit(rows, weight)
     if limit <= _PROBED_ROWS:
         return hot_groups(rows, keys, weight)
     seen = rows.select(*keys).sample(_PROBED_ROWS / limit, seed=0).groupBy(*keys).count()

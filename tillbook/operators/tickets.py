@@ -20,7 +20,13 @@ from tillbook.functions.records import Fields, named, pick, struct_of
 from tillbook.operators.context import with_store_profiles
 from tillbook.operators.joins import look_up, stack
 from tillbook.operators.lines import LINE_DETAIL, LINE_ORDER, PRINTED_DETAIL, sold_lines
-from tillbook.operators.pages import Paging, busy_tickets, oversized_tickets, paged_lines
+from tillbook.operators.pages import (
+    Paging,
+    busy_tickets,
+    oversized_tickets,
+    paged_lines,
+    split_if_many_invoices,
+)
 from tillbook.operators.tenders import (
     PAYMENT_KEY,
     largest_allowances,
@@ -63,7 +69,7 @@ def assemble_tickets(
         tickets = _with_busy_tickets(wanted, rules, paging)
     else:
         detail = _detail(sales.scans.repartition(*TICKET), sales.products, rules)
-        tickets = _summed(_without(_whole(detail, sales, rules), skip))
+        tickets = _summed(_without(_whole(detail, sales, rules), skip), paging)
 
     return (
         with_allowance_base(with_store_profiles(tickets, sales.stores, rules))
@@ -85,7 +91,7 @@ def _with_busy_tickets(sales: PointOfSale, rules: Rules, paging: Paging) -> Data
     usual = sales.narrowed(lambda feed: _without(feed, oversized))
     detail = _detail(usual.scans, sales.products, rules).repartition(*TICKET)
     in_pages = _in_pages(oversized, sales.of_tickets(oversized), rules)
-    return stack([_summed(_whole(detail, usual, rules)), in_pages])
+    return stack([_summed(_whole(detail, usual, rules), paging), in_pages])
 
 
 def _whole(detail: DataFrame, sales: PointOfSale, rules: Rules) -> DataFrame:
@@ -114,9 +120,10 @@ def _in_pages(tickets: DataFrame, sales: PointOfSale, rules: Rules) -> DataFrame
     return rows
 
 
-def _summed(tickets: DataFrame) -> DataFrame:
+def _summed(tickets: DataFrame, paging: Paging) -> DataFrame:
     """Add the printed ``lines`` and all sums over the ``detail``."""
-    return tickets.withColumns(_line_sums()).withColumns(_own_and_mandate())
+    summed = tickets.withColumns(_line_sums()).withColumns(_own_and_mandate())
+    return split_if_many_invoices(summed, paging)
 
 
 def _detail(scans: DataFrame, products: DataFrame, rules: Rules) -> DataFrame:
