@@ -1,45 +1,91 @@
-"""A shuffle for very many very small rows: a batch's rows for one bucket travel as one row of lists.
+"""Shuffles very many very small rows: those of one batch for one bucket travel as a single value.
 
 That spares Spark's overhead per row, and lets like values lie together, where they compress well.
+A batch is never cut into more than ``fan_out`` parcels. With more buckets than that, a parcel goes
+to a range of buckets first and is packed anew there, so parcels stay large on any cluster.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillbook.llm.batches import changes, list_column
+from tillbook.llm.batches import changes, chunks
 from tillbook.llm.rows import shuffle_partitions
 
+PARCELS = "bucket bigint, rows binary"
+FAN_OUT = 512
+_BYTES_PER_REPACKING = 1 << 23
 
-def parcel_schema(columns: Mapping[str, str]) -> str:
-    """The schema of parcels of rows with these names and types."""
-    return ", ".join(["bucket int", *(f"{name} array<{kind}>" for name, kind in columns.items())])
 
+@dataclass(frozen=True)
+class Buckets:
+    """A number of buckets, and the way to them."""
 
-def in_parcels(parts: list[dict], buckets: int) -> pa.RecordBatch:
-    """Pack some columns by the bucket that the upper half of the 64-bit ``route`` leads to."""
-    rows = pa.concat_batches([pa.record_batch(part) for part in parts])
-    bucket = ((rows["route"].to_numpy() >> 32) % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    firsts = np.flatnonzero(changes(bucket[order]))
-    offsets, rows = np.append(firsts, len(order)), rows.drop_columns("route").take(order)
-    lists = {name: list_column(rows[name], offsets) for name in rows.schema.names}
-    return pa.record_batch({"bucket": bucket[order[firsts]].astype(np.int32), **lists})
+    count: int
+    fan_out: int = FAN_OUT
 
+    def pack(self, rows: pa.Table) -> pa.Table:
+        """Make ``PARCELS`` of rows. The upper half of a row's 64-bit ``route`` picks its bucket."""
+        bucket = ((rows["route"].to_numpy() >> 32) % self.count).astype(np.uint32)
+        addressed = rows.drop_columns("route").append_column("bucket", [bucket])
+        return _packed(addressed, self._spans()[0])
 
-def per_bucket(
-    parcels: DataFrame, work: Callable[[pa.Table], pa.Table], columns: Mapping[str, str]
-) -> DataFrame:
-    """Deal the buckets out evenly, and turn the unpacked rows of each into the given columns."""
-    names = parcels.columns[1:]
+    def deliver(
+        self, parcels: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        """Bring ``PARCELS`` to their buckets, and do some work on the rows of each bucket."""
+        partitions = shuffle_partitions(parcels)
+        partition = F.expr(f"int(bucket * {partitions} div {self.count})")
 
-    def unpacked(bucket: pa.Table) -> pa.Table:
-        return work(pa.table({name: bucket[name].combine_chunks().flatten() for name in names}))
+        def moved(parcels: DataFrame) -> DataFrame:
+            placed = parcels.withColumn("partition", partition)
+            return placed.repartitionById(partitions, "partition")
 
-    return (
-        parcels.repartitionById(shuffle_partitions(parcels), "bucket")
-        .groupBy("bucket")
-        .applyInArrow(unpacked, ", ".join(map(" ".join, columns.items())))
-    )
+        def opened(bucket: pa.Table) -> pa.Table:
+            return work(_unpacked(bucket["rows"]).drop_columns("bucket"))
+
+        for span in self._spans()[1:]:
+            in_order = moved(parcels).sortWithinPartitions("bucket")
+            parcels = in_order.mapInArrow(partial(_repack, span), PARCELS)
+        return moved(parcels).groupBy("partition", "bucket").applyInArrow(opened, schema)
+
+    def _spans(self) -> list[int]:
+        """How many buckets a parcel serves on each leg of the way."""
+        spans = [1]
+        while spans[0] * self.fan_out < self.count:
+            spans.insert(0, spans[0] * self.fan_out)
+        return spans
+
+
+def _packed(rows: pa.Table, span: int) -> pa.Table:
+    """A parcel for each range of buckets. It goes to that of its first row, which spreads them."""
+    bucket = rows["bucket"].to_numpy()
+    ranges = bucket // span
+    order = np.argsort(ranges.astype(np.min_scalar_type(ranges.max(initial=0))), kind="stable")
+    firsts, rows = np.flatnonzero(changes(ranges[order])), rows.take(order)
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    contents = []
+    for start, stop in pairwise([*firsts.tolist(), len(rows)]):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+            writer.write_table(rows[start:stop])
+        contents.append(sink.getvalue().to_pybytes())
+    addresses = bucket[order[firsts]].astype(np.int64)
+    return pa.table({"bucket": addresses, "rows": pa.array(contents, pa.binary())})
+
+
+def _unpacked(contents: pa.Array | pa.ChunkedArray) -> pa.Table:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    parts = (pa.ipc.open_stream(each.as_buffer(), options=options).read_all() for each in contents)
+    return pa.concat_tables(parts).combine_chunks()
+
+
+def _repack(span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for parcels in chunks(batches, "rows", _BYTES_PER_REPACKING):
+        yield from _packed(_unpacked(parcels["rows"]), span).to_batches()

@@ -5,7 +5,7 @@ equal windows side by side (Lee et al., "Deduplicating Training Data Makes Langu
 2022, sort them fully). To shuffle every suffix would cost fifty times the corpus, so:
 
 1. Consecutive windows with the same anchor form a run. Only a short tag of each anchor is
-   shuffled, to learn which runs share theirs with another. The rest cannot hold a repeat.
+   shuffled, to learn which runs share theirs with another document. No others hold a repeat.
 2. The bytes of those runs are dealt into buckets by anchor, which brings equal windows together.
    Each bucket is radix-sorted, and of each group of equal windows the least document's are spared.
 3. The other windows go back to their documents and are cut out.
@@ -15,7 +15,7 @@ step 1. In step 2 each task settles the copies that it sees itself, and deals ou
 windows singly, by their whole content. Hashes only ever route: bytes decide what is equal.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -34,29 +34,29 @@ from tillbook.llm.batches import (
     ranges,
     utf8,
 )
-from tillbook.llm.parcels import in_parcels, parcel_schema, per_bucket
+from tillbook.llm.parcels import FAN_OUT, PARCELS, Buckets
 from tillbook.llm.rows import doc_id, shuffle_partitions
 from tillbook.llm.suffixes import Suffixes, scrambled
 
 _PASSAGE_WINDOWS = 1 << 17
 _RUN_WINDOWS = 64
 _BYTES_PER_DEAL = 1 << 22
-# A bucket of tags stands for this many times the text of a bucket of bytes.
-_TAG_BUCKET_FACTOR = 8
+# A bucket is sorted in this many parts, one after the other, to bound the memory that it takes.
+_SHELVES = 16
 _MAX_CROWDED = 1 << 20
 # The probe sees an anchor that is just crowded about twice this often.
 _SIGHTINGS = 8
 _CROWDED_TAG = 0
 
-_CANDIDATES = {"doc_id": "bigint", "start": "int", "windows": "tinyint"}
-_TAGGED = _CANDIDATES | {"tag": "int"}
-_REPEATS = _CANDIDATES | {"digest": "bigint"}
-_WITH_BYTES = _REPEATS | {"text": "binary"}
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
 def remove_repeats(
-    documents: DataFrame, length: int = 50, bucket_bytes: int = 1 << 20, crowd: int = 1024
+    documents: DataFrame,
+    length: int = 50,
+    bucket_bytes: int = 1 << 24,
+    crowd: int = 1024,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Cut from each document every ``length``-byte string that one with a smaller id also has.
 
@@ -68,23 +68,23 @@ def remove_repeats(
     A null text is empty, and texts of any length are searched whole. A repeat within one document,
     or between rows with the same id, is left alone. Every row gives a row; one whose id is null
     neither loses bytes nor makes others lose any. No documents give no rows, and other columns are
-    ignored. ``bucket_bytes`` (the text sorted at once) and ``crowd`` (the runs from which an
-    anchor is crowded) shape the work but not the result.
+    ignored. ``bucket_bytes`` (the text for each bucket), ``crowd`` (the runs from which an anchor
+    is crowded) and ``fan_out`` (see ``parcels``) shape the work but not the result.
     """
     if length < 1:
         raise ValueError("length must be at least 1")
     texts = documents.select(doc_id(), utf8("text").alias("text"))
     passages = _passages(texts, length)
-    plan = _plan(passages, length, bucket_bytes, crowd)
+    plan = _plan(passages, length, bucket_bytes, crowd, fan_out)
 
-    tags = passages.mapInArrow(partial(_deal_tags, plan), parcel_schema(_TAGGED))
-    candidates = _merged(per_bucket(tags, _shared_runs, _CANDIDATES))
+    tags = passages.mapInArrow(partial(_deal_tags, plan), PARCELS)
+    candidates = _sifted(tags, plan.buckets, _shared_runs, ["doc_id"])
 
     excerpts = _with_texts(texts, candidates, "inner").select(
         "doc_id", F.xxhash64("text").alias("digest"), "start", _excerpt(F.col("windows"), length)
     )
-    runs = excerpts.mapInArrow(partial(_deal_runs, plan), parcel_schema(_WITH_BYTES))
-    repeats = _merged(per_bucket(runs, partial(_repeated_runs, length), _REPEATS))
+    runs = excerpts.mapInArrow(partial(_deal_runs, plan), PARCELS)
+    repeats = _sifted(runs, plan.buckets, partial(_sorted_by_shelf, length), ["doc_id", "digest"])
 
     by_document = repeats.groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.struct("start", "windows", "digest"))).alias("repeats")
@@ -104,8 +104,7 @@ def remove_repeats(
 @dataclass(frozen=True)
 class _Plan:
     length: int
-    tag_buckets: int
-    sort_buckets: int
+    buckets: Buckets
     crowded: Broadcast
 
     def is_crowded(self, anchors: np.ndarray) -> np.ndarray:
@@ -116,7 +115,7 @@ class _Plan:
         return crowded.take(np.searchsorted(crowded, anchors), mode="clip") == anchors
 
 
-def _plan(passages: DataFrame, length: int, bucket_bytes: int, crowd: int) -> _Plan:
+def _plan(passages: DataFrame, length: int, bucket_bytes: int, crowd: int, fan_out: int) -> _Plan:
     """Size the buckets, and find the crowded anchors with a probe. They take 8 MB at most."""
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,15 +136,9 @@ def _plan(passages: DataFrame, length: int, bucket_bytes: int, crowd: int) -> _P
         .toArrow()["anchor"]
     )
     partitions = shuffle_partitions(passages)
-    buckets_each = size // (bucket_bytes * partitions) + 1
-    return _Plan(
-        length,
-        tag_buckets=partitions * max(buckets_each // _TAG_BUCKET_FACTOR, 1),
-        sort_buckets=partitions * buckets_each,
-        crowded=passages.sparkSession.sparkContext.broadcast(
-            np.sort(crowded.to_numpy().view(np.uint64))
-        ),
-    )
+    buckets = Buckets(partitions * (size // (bucket_bytes * partitions) + 1), fan_out)
+    in_order = np.sort(crowded.to_numpy().view(np.uint64))
+    return _Plan(length, buckets, passages.sparkSession.sparkContext.broadcast(in_order))
 
 
 def _passages(texts: DataFrame, length: int) -> DataFrame:
@@ -196,10 +189,10 @@ class _Runs:
     def places(self, begins: np.ndarray, windows: np.ndarray) -> dict[str, np.ndarray]:
         """The columns that say where in which documents some stretches of windows lie."""
         rows = self._rows(begins)
-        given = {name: self._passages[name].to_numpy()[rows] for name in self._passages.schema.names}
-        starts = (given.pop("start") + begins - self._offsets[rows]).astype(np.int32)
-        doc_ids = given.pop("doc_id")
-        return {"doc_id": doc_ids, "start": starts, "windows": windows.astype(np.int8), **given}
+        names = self._passages.schema.names
+        given = {name: self._passages[name].to_numpy()[rows] for name in names}
+        starts = given["start"] + begins - self._offsets[rows]
+        return given | {"start": starts.astype(np.int32), "windows": windows.astype(np.int8)}
 
     def texts(self, begins: np.ndarray, sizes: np.ndarray) -> pa.Array:
         """So many bytes from each of these positions."""
@@ -214,15 +207,19 @@ def _deal_tags(plan: _Plan, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             places, crowded = runs.places(runs.begins, runs.windows), plan.is_crowded(runs.anchors)
             tags = np.where(crowded, _CROWDED_TAG, runs.anchors.astype(np.int32))
             routes = np.where(crowded, scrambled(places["doc_id"]), runs.anchors)
-            parts.append(places | {"tag": tags, "route": routes})
-        yield in_parcels(parts, plan.tag_buckets)
+            parts.append(pa.table(places | {"tag": tags, "route": routes}))
+        yield from plan.buckets.pack(pa.concat_tables(parts)).to_batches()
 
 
 def _shared_runs(runs: pa.Table) -> pa.Table:
-    tags = runs["tag"].combine_chunks()
-    kinds = tags.dictionary_encode().indices.to_numpy()
-    shared = (np.bincount(kinds)[kinds] > 1) | (tags.to_numpy() == _CROWDED_TAG)
-    return runs.drop_columns("tag").filter(shared)
+    """The runs whose tag is in more than one document, or is crowded."""
+    tags, doc_ids = runs["tag"].to_numpy(), runs["doc_id"].to_numpy()
+    kinds, kind_of = np.unique(tags, return_inverse=True)
+    some_holder = np.empty(len(kinds), np.int64)
+    some_holder[kind_of] = doc_ids
+    is_shared = kinds == _CROWDED_TAG
+    is_shared[kind_of[doc_ids != some_holder[kind_of]]] = True
+    return runs.drop_columns("tag").filter(is_shared[kind_of])
 
 
 def _deal_runs(plan: _Plan, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,7 +228,9 @@ def _deal_runs(plan: _Plan, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         parts = []
         for excerpts in chunks([batch], "text", _PASSAGE_WINDOWS):
             parts += _routed(plan, _Runs(excerpts, plan.length), least_holders)
-        yield in_parcels(parts, plan.sort_buckets)
+        runs = pa.concat_tables(map(pa.table, parts))
+        shelves = (runs["route"].to_numpy() % _SHELVES).astype(np.uint8)
+        yield from plan.buckets.pack(runs.append_column("shelf", [shelves])).to_batches()
         if len(least_holders) > _MAX_CROWDED // 2:
             least_holders.clear()
 
@@ -260,8 +259,14 @@ def _routed(plan: _Plan, runs: _Runs, least_holders: dict[bytes, int]) -> Iterat
     yield runs.places(singles, one) | {"text": runs.texts(singles, one + tail), "route": routes}
 
 
+def _sorted_by_shelf(length: int, runs: pa.Table) -> pa.Table:
+    shelves, runs = runs["shelf"].to_numpy(), runs.drop_columns("shelf")
+    on_shelves = (runs.filter(shelves == shelf) for shelf in np.unique(shelves))
+    return pa.concat_tables(_repeated_runs(length, on_shelf) for on_shelf in on_shelves)
+
+
 def _repeated_runs(length: int, runs: pa.Table) -> pa.Table:
-    """Sort a bucket's suffixes, and keep the windows whose group holds a smaller ``doc_id``."""
+    """Sort the runs' suffixes, and keep the windows whose group holds a smaller ``doc_id``."""
     data, offsets = flat_bytes(runs["text"].combine_chunks())
     runs, settled = runs.drop_columns("text"), np.diff(offsets) == 0
     windows = np.where(settled, 0, runs["windows"].to_numpy())
@@ -287,24 +292,29 @@ def _repeated_runs(length: int, runs: pa.Table) -> pa.Table:
     return pa.concat_tables([runs.filter(settled), pa.table(narrowed, schema=runs.schema)])
 
 
-def _merged(runs: DataFrame) -> DataFrame:
-    """Join runs that touch. Those in different batches stay apart, which bounds their length."""
-    owners = [name for name in runs.columns if name not in ("start", "windows")]
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            windows = batch["windows"].to_numpy().astype(np.int32)
-            opens = changes(batch["start"].to_numpy() - offsets_of(windows)[:-1])
-            for name in owners:
-                opens |= changes(batch[name].to_numpy())
-            firsts = np.flatnonzero(opens)
-            merged = batch.select([*owners, "start"]).take(firsts)
-            totals = np.add.reduceat(windows, firsts, dtype=np.int32)
-            yield merged.append_column("windows", pa.array(totals))
+def _sifted(
+    parcels: DataFrame, buckets: Buckets, sift: Callable[[pa.Table], pa.Table], owners: list[str]
+) -> DataFrame:
+    """Sift the runs of each bucket, and join those that remain where they touch in a passage."""
+
+    def sent_home(runs: pa.Table) -> pa.Table:
+        kept = sift(runs)
+        passages = (kept["start"].to_numpy() // _PASSAGE_WINDOWS).astype(np.uint64)
+        routes = scrambled(scrambled(kept["doc_id"].to_numpy()) + passages)
+        return buckets.pack(kept.append_column("route", [routes]))
+
+    def joined(runs: pa.Table) -> pa.Table:
+        runs = runs.sort_by([(name, "ascending") for name in (*owners, "start")])
+        starts, windows = runs["start"].to_numpy(), runs["windows"].to_numpy()
+        opens = changes(starts - offsets_of(windows)[:-1]) | changes(starts // _PASSAGE_WINDOWS)
+        for name in owners:
+            opens |= changes(runs[name].to_numpy())
+        firsts = np.flatnonzero(opens)
+        totals = np.add.reduceat(windows, firsts, dtype=np.int32)
+        return runs.select([*owners, "start"]).take(firsts).append_column("windows", [totals])
 
     schema = ", ".join([*(f"{name} bigint" for name in owners), "start int, windows int"])
-    in_order = runs.repartition("doc_id").sortWithinPartitions(*owners, "start")
-    return in_order.mapInArrow(merge, schema)
+    return buckets.deliver(buckets.deliver(parcels, sent_home, PARCELS), joined, schema)
 
 
 def _cut_out(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
