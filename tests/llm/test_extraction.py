@@ -47,7 +47,7 @@ LAYOUTS = {
     "all in a form": """<form><div><ul>{menu}</ul></div><div class="c"><h1>{TITLE}</h1><p>{FIRST}
         </p><p hidden>{blurb}</p><p style="display: none">{blurb}</p><button>Send</button></div>
         </form><form><p>{blurb}</p></form>""",
-    "tiny article": """<div><p>{essay}</p></div><article><h1>{TITLE}</h1><p>{SHORT}</p></article>""",
+    "tiny article": "<div><p>{essay}</p></div><article><h1>{TITLE}</h1><p>{SHORT}</p></article>",
     "table in the article": """<div class="c"><p>{FIRST}</p><table><tr><td>{ITEM}<td>{SHORT}</table>
         <p>{SECOND}</p></div>""",
     "no article": """<nav><ul>{menu}</ul></nav><div class="notice">{blurb}</div>""",

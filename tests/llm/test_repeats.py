@@ -71,7 +71,8 @@ def test_agrees_with_a_table_of_all_windows(spark, side_by_side, length, options
         for doc_id in chance.sample(range(-50, 50), 60):
             start = chance.randrange(len(shared))
             excerpt = shared[start : start + chance.choice([30, 45, 49, 50, 51, 200])]
-            documents.append((doc_id, f"{prose(doc_id + 100, 10)}{excerpt}#{footer * (doc_id % 3)}"))
+            text = f"{prose(doc_id + 100, 10)}{excerpt}#{footer * (doc_id % 3)}"
+            documents.append((doc_id, text))
         long_text = dict(documents)[9005]
         documents += [(60, "ab" * 400), (61, "ba" * 300), (62, long_text[100_000:200_000])]
         documents += [(63, shared), (63, shared[::-1] + shared), (None, shared), (-99, "é" * 30)]

@@ -38,7 +38,7 @@ def test_hosts_paths_and_rules(spark):
 
 def test_scores_agree_with_matrix_powers(spark):
     chance, size = random.Random(4), 30
-    edges = [(chance.randrange(size), chance.choice([0, chance.randrange(size)])) for _ in range(90)]
+    edges = [(chance.randrange(size), chance.randrange(size) * (n % 2)) for n in range(90)]
     seeds = [(1, ALLOW, 1.0), (2, ALLOW, 0.5), (0, BLOCK, 1.0), (2, BLOCK, 0.25)]
     scores = host_scores(
         spark.createDataFrame(edges, "origin int, target int"),
@@ -70,7 +70,7 @@ def test_distrust_flows_against_links_and_trust_outweighs_it(spark):
     }
     pages = table(spark, [(1, f"http://{host}/", html) for host, html in sites.items()], PAGES)
     rules = [UrlRule(ALLOW, "good.test"), UrlRule(ALLOW, "tied.test"), UrlRule(BLOCK, "tied.test")]
-    listed = spark.createDataFrame([("Bad.test", BLOCK), (None, None)], "host string, verdict string")
+    listed = table(spark, [("Bad.test", BLOCK), (None, None)], "host string, verdict string")
     blocked = judge_urls(pages, rules, listed).where("verdict = 'block'").collect()
     assert {row.host for row in blocked} == {"bad.test", "farm.test", "feeder.test", "tied.test"}
 
