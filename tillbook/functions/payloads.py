@@ -5,10 +5,13 @@ and refuse what those tables accept, such as a repeated key. The strict checks t
 Python, on Arrow batches.
 """
 
+from collections.abc import Mapping
+
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tillbook.functions import parsers
 
@@ -49,6 +52,23 @@ def xml_invoice_fields(text: Column) -> Column:
     return invoice_fields.asNondeterministic()(F.try_validate_utf8(text))
 
 
+def json_invoice_lines(
+    text: Column, line_keys: Mapping[str, str], tax_keys: Mapping[str, str]
+) -> Column:
+    """The lines of a JSON document, with no limit on its depth or its numbers; null for null."""
+    places = [(name, pa.int32()) for name in ("invoice_pos", "line_pos")]
+    texts = [(name, pa.string()) for name in ("invoice_id", *line_keys, *tax_keys)]
+    arrow_type = pa.list_(pa.struct(places + texts))
+    keys = list(line_keys.values()), list(tax_keys.values())
+
+    @F.arrow_udf(from_arrow_type(arrow_type))
+    def lines_of(documents: pa.Array) -> pa.Array:
+        found = [parsers.invoice_lines(it, *keys) if it else None for it in documents.to_pylist()]
+        return pa.array(found, arrow_type)
+
+    return lines_of(F.make_valid_utf8(text))
+
+
 def json_text(value: Column, path: str) -> Column:
     """The text at a path of a variant; null if there is none."""
     return F.try_variant_get(value, path, "string")

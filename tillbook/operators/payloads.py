@@ -1,11 +1,17 @@
 """Turns stored JSON and XML invoices back into typed columns."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import parse_amount
-from tillbook.functions.payloads import is_json_object, json_items, json_text, xml_invoice_fields
-from tillbook.functions.records import is_true, named
+from tillbook.functions.payloads import (
+    is_json_object,
+    json_invoice_lines,
+    json_items,
+    json_text,
+    xml_invoice_fields,
+)
+from tillbook.functions.records import is_true, struct_of
 
 # Output columns, and the keys of a line and of its first tax entry that they come from.
 LINE_KEYS = {
@@ -20,61 +26,39 @@ AMOUNTS = ("quantity", "line_amount", "tax_amount")
 
 
 def shred_json_invoices(documents: DataFrame) -> DataFrame:
-    """One row per line of each invoice in ``json_texto``. Anything unexpected gives no row."""
-    text = F.col("json_texto")
+    """One row per line of each invoice in ``json_texto``. Anything unexpected gives no row.
+
+    Spark's parser refuses repeated keys, deep nesting and very long numbers. Only the texts that
+    it refuses are read in Python.
+    """
+    text, line = F.col("json_texto"), F.col("line")
     is_lone_invoice = text.rlike(r"\A\s*\{")
     as_array = F.when(is_lone_invoice, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
-    parsed = F.coalesce(F.try_parse_json(as_array), F.try_parse_json(_with_unique_keys(as_array)))
-    line = F.col("line")
-    fields = {name: json_text(line, f"$.{key}") for name, key in LINE_KEYS.items()}
-    fields |= {name: json_text(line, f"$.taxes[0].{key}") for name, key in TAX_KEYS.items()}
+    refused = F.when(F.isnull("parsed"), text)
+    fields = {
+        "invoice_pos": F.col("invoice_index") + 1,
+        "line_pos": F.col("line_index") + 1,
+        "invoice_id": F.col("invoice_id"),
+        **{name: json_text(line, f"$.{key}") for name, key in LINE_KEYS.items()},
+        **{name: json_text(line, f"$.taxes[0].{key}") for name, key in TAX_KEYS.items()},
+    }
+    from_spark = F.when(is_json_object(line), F.array(struct_of(fields)))
     return (
-        documents.select(
-            "id_transaccion", F.posexplode(json_items(parsed)).alias("invoice_index", "invoice")
-        )
+        documents.withColumn("parsed", F.try_parse_json(as_array))
+        .select("id_transaccion", "parsed", F.explode(F.array(refused)).alias("refused"))
         .select(
             "id_transaccion",
-            (F.col("invoice_index") + 1).alias("invoice_pos"),
-            json_text(F.col("invoice"), "$.invoiceId").alias("invoice_id"),
-            json_items(F.col("invoice"), "$.lines").alias("lines"),
+            json_invoice_lines(F.col("refused"), LINE_KEYS, TAX_KEYS).alias("from_python"),
+            F.posexplode_outer(json_items(F.col("parsed"))).alias("invoice_index", "invoice"),
         )
+        .withColumn("invoice_id", json_text(F.col("invoice"), "$.invoiceId"))
+        .withColumn("lines", json_items(F.col("invoice"), "$.lines"))
         .select("*", F.posexplode_outer("lines").alias("line_index", "line"))
-        .where(is_json_object(line))
-        .select(
-            "id_transaccion",
-            "invoice_pos",
-            (F.col("line_index") + 1).alias("line_pos"),
-            "invoice_id",
-            *named(fields),
-        )
+        .select("id_transaccion", F.inline(F.coalesce("from_python", from_spark)))
         .withColumns({name: parse_amount(F.col(name)) for name in AMOUNTS})
     )
 
 
-def _with_unique_keys(invoices: Column) -> Column:
-    """The wanted parts of a text that repeats a key, which the variant parser refuses.
-
-    It is read one level at a time, so that an odd element costs only itself.
-    """
-
-    def read(item: Column, keys: list[str], *lists: str) -> Column:
-        fields = [f"{key} string" for key in keys] + [f"{key} array<string>" for key in lists]
-        return F.when(item.startswith("{"), F.from_json(item, ", ".join(fields)))
-
-    def tax(item: Column) -> Column:
-        return read(item, list(TAX_KEYS.values()))
-
-    def line(item: Column) -> Column:
-        fields = read(item, list(LINE_KEYS.values()), "taxes")
-        return fields.withField("taxes", F.transform(fields["taxes"], tax))
-
-    def invoice(item: Column) -> Column:
-        fields = read(item, ["invoiceId"], "lines")
-        return fields.withField("lines", F.transform(fields["lines"], line))
-
-    return F.to_json(F.transform(F.from_json(invoices, "array<string>"), invoice))
-
-
 def with_xml_fields(documents: DataFrame) -> DataFrame:
     """Add the main fields of ``xml_texto``, and whether they agree with the row's own columns."""
     parsed = F.col("_parsed")
