@@ -75,6 +75,16 @@ def test_later_changes_do_not_sway_the_risk(spark, messy, messy_rows, tmp_path):
         assert risks == pytest.approx([row.risk for row in trained])
 
 
+def test_a_later_change_dated_before_the_cut_off_is_not_learnt_from(spark, tmp_path):
+    def risk_after(status: int) -> float:
+        backdated = change(2, estado=status, txn_ts=TRAINING_CUT_OFF - timedelta(seconds=1))
+        changes = [change(1, txn_ts=TRAINING_CUT_OFF), backdated]
+        folder = write_tables(tmp_path / str(status), document_changes=changes)
+        return models.predict_document_rejection(spark, folder).first().risk
+
+    assert risk_after(3) == risk_after(4) == pytest.approx(0.5)
+
+
 def test_without_history_the_risk_is_even(spark, tmp_path):
     folder = write_tables(tmp_path, document_changes=[change(1)])
     assert models.predict_document_rejection(spark, folder).first().risk == pytest.approx(0.5)
@@ -156,8 +166,7 @@ def test_equal_customers_share_a_segment(spark, tmp_path, customers):
     assert [row.segment for row in segmented.collect()] == [0] * customers
 
 
-def test_frequent_baskets_against_counting_every_subset(spark, messy, monkeypatch):
-    monkeypatch.setattr("tillbook.models.baskets.SETS_PER_PASS", 20)
+def test_frequent_baskets_against_counting_every_subset(spark, messy):
     baskets = defaultdict(set)
     for line in stated(messy, "consolidate_lines"):
         if line["neto"] > 0 and line["codigo"] not in (None, BAG):

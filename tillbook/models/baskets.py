@@ -1,102 +1,71 @@
 """Finds the sets of products that are often bought together.
 
-The method is count distribution (Agrawal and Shafer, "Parallel Mining of Association Rules", 1996):
-the frequent sets of one size are sent to the baskets, every task counts their extensions among its
-own baskets, and only counts are shuffled. MLlib's FP-growth would instead send all baskets of a
-product to one task, and its trees do not survive a basket with thousands of products.
+Sets grow one product at a time, over projected baskets (Zaki, "Scalable Algorithms for Association
+Mining", 2000). A row holds a frequent set, ``items``, and the ``tail`` of a basket that has it:
+the later products that are each frequent together with the set. So a set is counted only if two of
+its subsets are frequent, and Spark sums the counts in each partition before it shuffles them.
+MLlib's FP-growth would instead send all baskets of a product to one task.
 """
 
-from collections.abc import Iterator
-from itertools import islice
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT_RULES, Rules
 from tillbook.functions.keys import TICKET
 from tillbook.functions.money import share
-from tillbook.operators.joins import stack
-from tillbook.sources.scratch import checkpointed
+from tillbook.operators.joins import look_up, stack
+from tillbook.sources.scratch import staged
 
 MIN_BASKETS = 5
 ONE_BASKET_IN = 500
-# No more sets than this are sent to the tasks at once; further ones take another pass.
-SETS_PER_PASS = 100_000
 
 
 def frequent_baskets(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every set of two or more products that enough tickets hold."""
-    baskets = checkpointed(
-        lines.where((F.col("neto") > 0) & (F.col("codigo") != rules.bag_code))
+    sold = lines.where((F.col("neto") > 0) & (F.col("codigo") != rules.bag_code))
+    held = staged(sold.select(*TICKET, "codigo").distinct())
+    basket_count = held.select(*TICKET).distinct().count()
+    is_frequent = F.col("baskets") >= max(MIN_BASKETS, -(-basket_count // ONE_BASKET_IN))
+
+    # At most ONE_BASKET_IN times as many products as the mean basket holds can be frequent. That
+    # bounds what is gathered of a basket, however large it is.
+    products = staged(held.groupBy("codigo").agg(F.count("*").alias("baskets")).where(is_frequent))
+    projected = staged(
+        look_up(held, products, ["codigo"], "left_semi")
         .groupBy(*TICKET)
-        .agg(F.collect_set("codigo").alias("items"))
-        .select("items")
+        .agg(F.sort_array(F.collect_list("codigo")).alias("tail"))
+        .where(F.size("tail") > 1)
+        .select(F.array().cast("array<string>").alias("items"), "tail")
     )
-    basket_count = baskets.count()
-
-    def frequent(counts: DataFrame) -> DataFrame:
-        held_by = F.col("baskets")
-        return checkpointed(
-            counts.groupBy("items")
-            .agg(F.sum(held_by).alias("baskets"))
-            .where((held_by >= MIN_BASKETS) & (held_by * ONE_BASKET_IN >= basket_count))
-        )
-
-    held = baskets.select(F.explode("items").alias("code"))
-    levels = [frequent(held.select(F.array("code").alias("items"), F.lit(1).alias("baskets")))]
-    # At most ONE_BASKET_IN times as many products as the mean basket holds can be frequent.
-    products = sorted(row["items"][0] for row in levels[0].collect())
-    sets = ([product] for product in products)
-    while passes := [frequent(_extensions(baskets, products, part)) for part in _in_parts(sets)]:
-        levels.append(stack(passes))
-        sets = (row["items"] for row in levels[-1].toLocalIterator())
-
-    return stack(levels).where(F.size("items") > 1).select(
-        "items",
-        F.size("items").alias("item_count"),
+    levels = []
+    while not levels or not projected.isEmpty():
+        grown = _grown(projected)
+        candidates = grown.select("items", F.explode("tail").alias("added"))
+        counts = candidates.groupBy("items", "added").agg(F.count("*").alias("baskets"))
+        levels.append(staged(counts.where(is_frequent)))
+        projected = staged(_pruned(grown, levels[-1]))
+
+    return stack(levels).select(
+        F.array_append("items", F.col("added")).alias("items"),
+        (F.size("items") + 1).alias("item_count"),
         "baskets",
         share(F.col("baskets"), F.lit(basket_count)).alias("support"),
     )
 
 
-def _in_parts(sets: Iterator[list[str]]) -> Iterator[list[list[str]]]:
-    while part := list(islice(sets, SETS_PER_PASS)):
-        yield part
-
-
-def _extensions(baskets: DataFrame, products: list[str], sets: list[list[str]]) -> DataFrame:
-    """Per batch of baskets, how many hold one of the sorted sets and a product that sorts later."""
-    rank_of = {product: rank for rank, product in enumerate(products)}
-    ranked_sets = np.array([[rank_of[product] for product in each] for each in sets])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = pa.array(products)
-        for batch in batches:
-            # The batch is indexed both ways: each basket's products, and each product's baskets.
-            items = batch["items"]
-            ranks = pc.index_in(items.flatten(), codes).fill_null(-1).to_numpy()
-            contents = pa.ListArray.from_arrays(items.offsets, ranks)
-            by_rank = np.argsort(ranks, kind="stable")
-            starts = np.searchsorted(ranks[by_rank], np.arange(len(codes)))
-            holders = np.split(pc.list_parent_indices(items).to_numpy()[by_rank], starts)[1:]
-
-            extended, counts = [], []
-            for members in ranked_sets:
-                common = holders[members[0]]
-                for rank in members[1:]:
-                    common = np.intersect1d(common, holders[rank], assume_unique=True)
-                others = contents.take(common).flatten().to_numpy()
-                added, times = np.unique(others[others > members[-1]], return_counts=True)
-                extended.append(np.column_stack([np.tile(members, (len(added), 1)), added]))
-                counts.append(times)
+def _grown(projected: DataFrame) -> DataFrame:
+    """Each set with each product of its tail, and the tail that follows that product."""
+    return projected.select("*", F.posexplode("tail").alias("place", "added")).select(
+        F.array_append("items", F.col("added")).alias("items"),
+        F.slice("tail", F.col("place") + 2, F.size("tail")).alias("tail"),
+    )
 
-            found = np.concatenate(extended)
-            offsets = np.arange(0, found.size + 1, found.shape[1])
-            found_sets = pa.ListArray.from_arrays(offsets, codes.take(found.ravel()))
-            yield pa.record_batch({"items": found_sets, "baskets": np.concatenate(counts)})
 
-    larger = baskets.where(F.size("items") > ranked_sets.shape[1])
-    return larger.mapInArrow(count, "items array<string>, baskets bigint")
+def _pruned(grown: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Cut each tail to the products that are frequent with its set, and keep what can grow."""
+    extensions = frequent.groupBy("items").agg(F.collect_list("added").alias("extensions"))
+    return (
+        look_up(grown.where(F.size("tail") > 1), extensions, ["items"], "inner")
+        .select("items", F.sort_array(F.array_intersect("extensions", "tail")).alias("tail"))
+        .where(F.size("tail") > 1)
+    )

@@ -61,8 +61,14 @@ def _described(documents: DataFrame) -> DataFrame:
 def train_rejection_model(
     changes: DataFrame, cut_off: datetime, output: OutputFolder, rules: Rules = DEFAULT_RULES
 ) -> PipelineModel:
-    """Fit a logistic regression to the changes before the cut-off, and save it."""
-    known = first_changes(changes.where(F.col("txn_ts") < clock_time(cut_off)), rules)
+    """Fit a logistic regression to the changes before the cut-off, and save it.
+
+    Clocks may run backwards, so a document counts only if its first change is before the cut-off.
+    Otherwise one that is scored could teach the model its own outcome.
+    """
+    is_before = F.col("txn_ts") < clock_time(cut_off)
+    statuses_so_far = changes.withColumn("estado", F.when(is_before, F.col("estado")))
+    known = first_changes(statuses_so_far, rules).where(is_before)
     # Laplace's rule: a blank document of either outcome keeps a one-sided history fit to learn.
     blanks = changes.sparkSession.sql("VALUES (false), (true) AS blanks(rejected)")
     examples = checkpointed(
