@@ -7,9 +7,10 @@ SELECT
         AS accepted_later
 FROM (
     SELECT
-        *, bool_or(estado = 3) OVER (PARTITION BY id_transaccion ORDER BY seq DESC) AS is_overcome
-    FROM distinct_changes
-    WHERE op <> 'DELETE'
+        *,
+        bool_or(status = 3) OVER (PARTITION BY id_transaccion ORDER BY seq DESC) AS is_overcome,
+        lag(status) OVER (PARTITION BY id_transaccion ORDER BY seq) AS status_before
+    FROM (SELECT *, CASE WHEN op <> 'DELETE' THEN estado END AS status FROM distinct_changes)
 )
-WHERE estado = 4
+WHERE status = 4 AND status_before IS DISTINCT FROM 4
 GROUP BY cause

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.config import DEFAULT_RULES, Rules
 from tillbook.functions.dates import business_date_of, month_of, seconds_between
 from tillbook.functions.money import or_zero, share
+from tillbook.functions.records import is_true
 from tillbook.operators.changes import DELETE, DOCUMENT_ID, in_sequence
 from tillbook.operators.joins import look_up
 from tillbook.operators.ordering import OrderedGroups
@@ -123,17 +124,25 @@ def acceptance_delay_report(changes: DataFrame, rules: Rules = DEFAULT_RULES) ->
 
 
 def rejection_causes(changes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per remark given with a rejection: how often, and how many documents were accepted later."""
+    """Per remark given with a rejection: how often, and how many documents were accepted later.
+
+    A rejection is an entry into that status. An update that leaves a document in it is none.
+    """
     written = changes.where(F.col("op") != DELETE)
+    is_rejected = (F.col("op") != DELETE) & (F.col("estado") == rules.rejected_status)
+    cause = F.when(is_rejected, F.nullif(F.trim("observaciones"), F.lit("")))
     last_acceptances = (
         written.where(F.col("estado") == rules.accepted_status)
         .groupBy(DOCUMENT_ID)
         .agg(F.max("seq").alias("accepted_seq"))
     )
     rejections = (
-        written.where(F.col("estado") == rules.rejected_status)
-        .groupBy(DOCUMENT_ID, F.nullif(F.trim("observaciones"), F.lit("")).alias("cause"))
-        .agg(F.count_distinct("seq").alias("rejections"), F.max("seq").alias("rejected_seq"))
+        in_sequence(changes, is_rejected.alias("rejected"), cause.alias("cause"))
+        .previous("before", "rejected")
+        .rows()
+        .where(F.col("rejected") & ~is_true(F.col("before.rejected")))
+        .groupBy(DOCUMENT_ID, "cause")
+        .agg(F.count("*").alias("rejections"), F.max("seq").alias("rejected_seq"))
     )
     return (
         look_up(rejections, last_acceptances, [DOCUMENT_ID])
