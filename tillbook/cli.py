@@ -3,11 +3,13 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import datetime
 from typing import get_args
 
 from pyspark.sql import DataFrame
 
+from tillbook.config import Rules
 from tillbook.plans import blocks, documents, invoicing, lookups, models, reports, steps, streams
 from tillbook.session import build_session
 
@@ -37,6 +39,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--save", metavar="PATH", help="save the result as Parquet")
         _, _, *options = inspect.signature(plan).parameters.values()
         for option in options:
+            if option.annotation is Rules:
+                _add_rule_options(command)
+                continue
             kind = (get_args(option.annotation) or (option.annotation,))[0]
             command.add_argument(
                 f"--{option.name.replace('_', '-')}",
@@ -47,10 +52,29 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_rule_options(command: argparse.ArgumentParser) -> None:
+    group = command.add_argument_group("business rules")
+    for rule in fields(Rules):
+        items = get_args(rule.type)
+        group.add_argument(
+            f"--{rule.name.replace('_', '-')}",
+            type=items[0] if items else rule.type,
+            nargs="+" if items else None,
+            default=argparse.SUPPRESS,
+            help=f"by default {rule.default}",
+        )
+
+
+def _frozen(value: object) -> object:
+    return tuple(value) if isinstance(value, list) else value
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one plan, and save its result or show the first rows."""
     options = vars(build_parser().parse_args(arguments))
     plan, save = options.pop("plan"), options.pop("save")
+    if given := options.keys() & {rule.name for rule in fields(Rules)}:
+        options["rules"] = Rules(**{name: _frozen(options.pop(name)) for name in given})
     result = plan(build_session(), **options)
     if save:
         result.write.parquet(save)

@@ -23,6 +23,7 @@ class Rules:
     test_store_prefix: str = "SE"
     # Statuses of a stored XML invoice.
     announced_statuses: tuple[int, ...] = (1, 7)
+    ready_status: int = 1
     accepted_status: int = 3
     rejected_status: int = 4
     retry_status: int = 7

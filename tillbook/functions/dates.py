@@ -25,6 +25,11 @@ def month_of(fecha: Column) -> Column:
     return fecha.substr(1, 6)
 
 
+def is_calendar_date(fecha: Column) -> Column:
+    """Whether a business date has the form of a day in this century or the last."""
+    return fecha.rlike(r"\A(19|20)[0-9]{2}(0[1-9]|1[0-2])(0[1-9]|[12][0-9]|3[01])\z")
+
+
 def parse_business_date(fecha: Column) -> Column:
     """The date written exactly as ``yyyyMMdd``; null for any other text."""
     return F.when(fecha.rlike(r"\A(?!0000)[0-9]{8}\z"), dashed_date(fecha).try_cast("date"))

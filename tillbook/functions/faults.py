@@ -38,6 +38,11 @@ def _printed_gross(line: Record) -> Column:
     return F.when(line("kind").isNotNull(), line("gross"))
 
 
+def _lost_amount(line: Record) -> Column:
+    """An amount too wide even for its type is null, so no comparison would report it."""
+    return line("kind").isNotNull() & line("overflowed")
+
+
 def _has_bad_indicator(line: Record) -> Column:
     return has_non_digit(goods_class(line)) | has_non_digit(last_chars(line("indicat3"), 1))
 
@@ -46,7 +51,7 @@ def line_facts(any_of: Tester, sum_of: Summer) -> Fields:
     """What ``reasons`` needs to know about a ticket's lines."""
     return {
         "unclassified_line": any_of(lambda line: line("kind").isNull()),
-        "wide_line": any_of(lambda line: _is_wide(_printed_gross(line))),
+        "wide_line": any_of(lambda line: _is_wide(_printed_gross(line)) | _lost_amount(line)),
         "free_line": any_of(lambda line: _printed_gross(line) == 0),
         "bad_indicator": any_of(_has_bad_indicator),
         "printed_gross": sum_of(_printed_gross),

@@ -48,12 +48,18 @@ class TicketSelection:
     till: str | None = None
     transaction: str | None = None
 
-    def condition(self) -> Column:
-        """The filter on keyed rows. Date and store are plain equalities that reach the scan."""
+    def parts(self) -> Fields:
+        """The key columns that are given, with their padded values."""
         asked = (self.date, self.store, self.till, self.transaction)
         wanted = ticket_key(*(F.lit(part) for part in asked))
+        return {name: wanted[name] for name, part in zip(TICKET, asked) if part is not None}
+
+    def condition(self) -> Column:
+        """The filter on keyed rows. Date and store are plain equalities that reach the scan."""
         condition = F.lit(True)
-        for name, part in zip(TICKET, asked):
-            if part is not None:
-                condition &= F.col(name) == wanted[name]
+        for name, value in self.parts().items():
+            condition &= F.col(name) == value
         return condition
+
+
+ALL_TICKETS = TicketSelection()

@@ -1,7 +1,7 @@
 """Exact decimal arithmetic. All rounding is half away from zero.
 
 An amount that does not fit its type becomes null, and so does a quotient by zero, so that one bad
-row cannot stop a job.
+row cannot stop a job. The ticket is then reported as ``wide_amount`` or ``zero_gross``.
 """
 
 from pyspark.sql import Column
@@ -12,6 +12,7 @@ MONEY = "decimal(18,2)"
 EXACT = "decimal(18,4)"
 MONEY_TOTAL = "decimal(28,2)"
 EXACT_TOTAL = "decimal(28,4)"
+_ANY_AMOUNT = "decimal(38,2)"
 
 _DECIMAL_NUMBER = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]{1,4})?\z"
 
@@ -43,7 +44,7 @@ def total(amount: Column | str, data_type: str = MONEY_TOTAL) -> Column:
 
 def amount_text(amount: Column) -> Column:
     """Two decimals, no grouping and no padding, as in ``-1234.50``."""
-    return money(amount).cast("string")
+    return amount.try_cast(_ANY_AMOUNT).cast("string")
 
 
 def parse_amount(text: Column) -> Column:

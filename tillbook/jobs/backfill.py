@@ -1,18 +1,20 @@
 """Issues a long history in steps, so that a stop costs only the step in hand."""
 
-from pyspark.sql import Column, DataFrame
+from operator import methodcaller
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT_RULES, Rules
 from tillbook.functions.arrays import array_sum
-from tillbook.functions.keys import TICKET
+from tillbook.functions.dates import is_calendar_date
 from tillbook.functions.money import total
-from tillbook.jobs.issue import replace_days
+from tillbook.jobs.issue import INVOICES, replace_tickets
+from tillbook.jobs.listings import publish_listing
 from tillbook.operators.invoices import invoice_summaries, is_invoiced
-from tillbook.operators.pages import is_first_page
-from tillbook.operators.tickets import assemble_tickets
+from tillbook.operators.tickets import staged_tickets
 from tillbook.sources.output import OutputFolder, Table
-from tillbook.sources.scratch import checkpointed
+from tillbook.sources.scratch import staged
 from tillbook.sources.tables import PointOfSale
 
 FINISHED_DAYS = Table("finished_days")
@@ -31,18 +33,25 @@ def backfill_invoices(
 
     A step's invoices and its entries in ``finished_days`` are published together.
     """
-    days = _unfinished_days(sales, output, first_date, last_date)
-    steps = [days[start : start + days_per_step] for start in range(0, len(days), days_per_step)]
-    if not steps and not output.snapshot().has(FINISHED_DAYS):
-        steps = [[]]
-    for step in steps:
-        _issue_days(sales, output, step, rules)
+    days = staged(_unfinished_days(sales, output, first_date, last_date))
+    fecha = F.col("fecha")
+    dates = sorted(day.fecha for day in days.where(is_calendar_date(fecha)).collect())
+    for start in range(0, len(dates), days_per_step):
+        step = fecha.isin(dates[start : start + days_per_step])
+        _issue_days(sales.narrowed(methodcaller("where", step)), output, rules)
+
+    # No calendar bounds the garbled dates, so they stay in Spark and take one step together.
+    garbled = days.where(~is_calendar_date(fecha))
+    if not garbled.isEmpty() or not output.snapshot().has(FINISHED_DAYS):
+        undated = sales.narrowed(lambda feed: feed.join(garbled, "fecha", "left_semi"))
+        _issue_days(undated, output, rules)
+    publish_listing(output, INVOICES)
     return output.read(FINISHED_DAYS)
 
 
 def _unfinished_days(
     sales: PointOfSale, output: OutputFolder, first_date: str | None, last_date: str | None
-) -> list[str]:
+) -> DataFrame:
     days = sales.days()
     if first_date is not None:
         days = days.where(F.col("fecha") >= first_date)
@@ -50,40 +59,24 @@ def _unfinished_days(
         days = days.where(F.col("fecha") <= last_date)
     if output.snapshot().has(FINISHED_DAYS):
         days = days.join(output.read(FINISHED_DAYS), "fecha", "left_anti")
-    return sorted(day.fecha for day in days.collect())
+    return days
 
 
-def _issue_days(sales: PointOfSale, output: OutputFolder, days: list[str], rules: Rules) -> None:
-    of_days = sales.narrowed(lambda feed: feed.where(F.col("fecha").isin(days)))
-    tickets = checkpointed(assemble_tickets(of_days, rules))
+def _issue_days(sales: PointOfSale, output: OutputFolder, rules: Rules) -> None:
+    tickets = staged_tickets(sales, rules)
     with output.commit() as commit:
-        replace_days(commit, tickets, rules)
+        replace_tickets(commit, tickets, tickets.select("fecha").distinct(), rules)
         commit.append(FINISHED_DAYS, _day_totals(tickets, rules))
 
 
 def _day_totals(tickets: DataFrame, rules: Rules) -> DataFrame:
-    """Tickets by outcome, invoices and amount per day. All rows of a paged ticket count as one."""
-    paged_ticket = F.when(F.col("page").isNotNull(), F.struct(*TICKET)).alias("paged_ticket")
+    """Tickets by outcome, invoices and amount per day."""
     payable = array_sum(invoice_summaries(rules), lambda invoice: invoice("payable_amount"))
-    groups = (
-        tickets.where(is_first_page())
-        .groupBy("fecha", is_invoiced().alias("invoiced"), "withheld", paged_ticket)
-        .agg(
-            F.count("*").alias("rows"),
-            F.sum(F.size("invoices")).alias("invoices"),
-            F.sum(payable).alias("payable"),
-        )
-    )
-    count = F.when(F.isnull("paged_ticket"), F.col("rows")).otherwise(1)
-
-    def tickets_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, count).otherwise(0))
-
-    return groups.groupBy("fecha").agg(
-        F.sum(count).alias("tickets"),
-        tickets_where(F.col("invoiced")).alias("invoiced"),
-        tickets_where(F.col("withheld")).alias("withheld"),
-        tickets_where(~F.col("invoiced") & ~F.col("withheld")).alias("incomplete"),
-        F.sum("invoices").alias("invoices"),
-        total("payable").alias("payable_total"),
+    return tickets.groupBy("fecha").agg(
+        F.count("*").alias("tickets"),
+        F.count_if(is_invoiced()).alias("invoiced"),
+        F.count_if("withheld").alias("withheld"),
+        F.count_if(~is_invoiced() & ~F.col("withheld")).alias("incomplete"),
+        F.sum(F.size("invoices")).alias("invoices"),
+        total(payable).alias("payable_total"),
     )

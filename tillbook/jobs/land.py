@@ -32,7 +32,7 @@ def land_pos_history(
                 rows = rows.where(F.col("fecha_pos") == date)
             dated = rows.withColumn("fecha", F.col("fecha_pos"))
             days = dated.select("fecha").distinct()
-            commit.replace(LANDED[feed], with_ticket_key(rows, feed), scope=days)
+            commit.merge(LANDED[feed], with_ticket_key(rows, feed), replacing=days)
             commit.merge(UNKEYED[feed], dated.where(~has_ticket_key(feed)), replacing=days)
     return control_totals(output)
 

@@ -9,12 +9,13 @@ from tillbook.config import DEFAULT_RULES, Rules
 from tillbook.functions.dates import clock_time, is_late
 from tillbook.functions.keys import TICKET
 from tillbook.functions.money import money
-from tillbook.jobs.issue import revise_tickets
+from tillbook.jobs.issue import INVOICES, revise_tickets
+from tillbook.jobs.listings import publish_listing
 from tillbook.operators.invoices import invoice_register
 from tillbook.operators.joins import stack
-from tillbook.operators.tickets import assemble_tickets
+from tillbook.operators.tickets import staged_tickets
 from tillbook.sources.output import OutputFolder
-from tillbook.sources.scratch import checkpointed, staged
+from tillbook.sources.scratch import staged
 from tillbook.sources.tables import PointOfSale
 
 
@@ -39,9 +40,10 @@ def rebuild_tickets(
     sales: PointOfSale, output: OutputFolder, tickets: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Issue the given tickets anew from all their rows; return the register of their invoices."""
-    rebuilt = checkpointed(assemble_tickets(sales.of_tickets(tickets), rules))
+    rebuilt = staged_tickets(sales.of_tickets(tickets), rules)
     with output.commit() as commit:
         revise_tickets(commit, rebuilt, rules)
+    publish_listing(output, INVOICES)
     return invoice_register(rebuilt, rules)
 
 

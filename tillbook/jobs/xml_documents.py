@@ -1,22 +1,19 @@
 """Applies submitted XML documents to their table, logging and announcing every write."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT_RULES, Rules
 from tillbook.functions.payloads import XML
-from tillbook.jobs.inbox import SUBMISSION_ID, Inbox, highest_id, with_new_ids
+from tillbook.jobs.inbox import SUBMISSION_ID, Inbox, with_new_ids
+from tillbook.jobs.xml_store import SUBMISSION, held_versions, open_store, record_writes
 from tillbook.operators import changes
 from tillbook.operators.changes import DOCUMENT_FIELDS, DOCUMENT_ID, INSERT, UPDATE
 from tillbook.operators.joins import look_up, stack
 from tillbook.operators.validation import cut_to_widths
-from tillbook.sources.output import OutputFolder, Table
-from tillbook.sources.partitions import by_blocks_of
-from tillbook.sources.scratch import checkpointed
+from tillbook.sources.output import OutputFolder
+from tillbook.sources.scratch import staged
 
-XML_DOCUMENTS = Table("xml_documents", by_blocks_of(DOCUMENT_ID))
-SUBMISSION_LOG = Table("submission_log")
-SUBMISSION_FEED = Table("submission_feed")
 XML_INBOX = Inbox(XML)
 
 
@@ -29,41 +26,41 @@ def load_xml_documents(
     table, the log and the notifications are published together.
     """
     with output.commit() as commit:
-        if not commit.has(XML_DOCUMENTS):
-            commit.replace(XML_DOCUMENTS, changes.current_documents(history))
-        documents = commit.read(XML_DOCUMENTS)
+        last_id = open_store(commit, history)
         checked = XML_INBOX.undecided(commit, submissions)
         valid, has_id = F.col("valid"), F.col(DOCUMENT_ID).isNotNull()
 
         addressed = checked.where(valid & has_id)
-        inserts = with_new_ids(checked.where(valid & ~has_id), highest_id(history, documents))
-        updates = addressed.join(documents, DOCUMENT_ID, "left_semi")
-        writes = checkpointed(_as_changes(inserts, INSERT).union(_as_changes(updates, UPDATE)))
-        unmatched = addressed.join(documents, DOCUMENT_ID, "left_anti")
+        matched = staged(look_up(addressed, held_versions(commit, addressed), [DOCUMENT_ID]))
+        is_held = F.col("held_revision").isNotNull()
+        inserts = with_new_ids(checked.where(valid & ~has_id), last_id)
+        op = F.when(is_held, UPDATE).otherwise(INSERT)
+        writes = staged(_as_changes(stack([matched.where(is_held), inserts]), op))
+        unmatched = matched.where(~is_held).select(checked.columns)
         refused = checked.where(~valid).unionByName(
             unmatched.withColumn("reasons", F.array(F.lit("unmatched")))
         )
 
-        commit.merge(XML_DOCUMENTS, changes.current_documents(writes), writes.select(DOCUMENT_ID))
-        commit.append(SUBMISSION_LOG, changes.audit_log(writes))
-        commit.append(SUBMISSION_FEED, changes.notifications(writes, rules))
+        record_writes(commit, writes, SUBMISSION, rules)
         commit.append(XML_INBOX.refused, refused.drop("valid"))
         commit.append(XML_INBOX.receipts, _receipts(writes, refused, rules))
     return output.read(XML_INBOX.receipts)
 
 
-def _as_changes(submissions: DataFrame, op: str) -> DataFrame:
+def _as_changes(submissions: DataFrame, op: Column) -> DataFrame:
     """Submissions in the shape of the change feed, each as a transaction of its own."""
     fitted = cut_to_widths(submissions).withColumns(
         {"xml_texto": F.col("texto"), "estado": F.col("estado").cast("smallint")}
     )
     return fitted.select(
         F.col(SUBMISSION_ID).alias("seq"),
-        F.lit(op).alias("op"),
+        op.alias("op"),
         F.col(SUBMISSION_ID).alias("txn_id"),
         F.localtimestamp().alias("txn_ts"),
         DOCUMENT_ID,
         *DOCUMENT_FIELDS,
+        "held_seq",
+        "held_revision",
     )
 
 

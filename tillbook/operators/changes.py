@@ -58,10 +58,10 @@ def collapse_notifications(feed: DataFrame) -> DataFrame:
     return feed.distinct()
 
 
-def latest_changes(changes: DataFrame) -> DataFrame:
+def latest_changes(changes: DataFrame, order: Column | str = "seq") -> DataFrame:
     """Each document's last change, deletes included. Older ones are dropped before the shuffle."""
     fields = [name for name in changes.columns if name != DOCUMENT_ID]
-    return changes.groupBy(DOCUMENT_ID).agg(*(F.max_by(name, "seq").alias(name) for name in fields))
+    return changes.groupBy(DOCUMENT_ID).agg(*(F.max_by(name, order).alias(name) for name in fields))
 
 
 def not_deleted(latest: DataFrame) -> DataFrame:

@@ -48,6 +48,6 @@ def invoice_attributes(
     headers: DataFrame, lines: DataFrame, stores: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The descriptive fields of each ticket header, once per listing of its store."""
-    with_mandate = headers.join(mandate_totals(lines), list(TICKET), "left")
+    with_mandate = look_up(headers, mandate_totals(lines), TICKET)
     fields = attributes(F.col, F.col, F.col, F.col("profile_id"), rules)
     return _per_store_listing(with_mandate, stores, rules).select(*TICKET, *named(fields))

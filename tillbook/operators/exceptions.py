@@ -1,13 +1,14 @@
 """The check that tells in advance which tickets will not give exactly one whole invoice."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT_RULES, Rules
 from tillbook.functions import faults
-from tillbook.functions.faults import any_row
 from tillbook.functions.keys import TICKET
-from tillbook.functions.records import named
+from tillbook.functions.records import Record, named
 from tillbook.functions.totals import sum_of_rows
 from tillbook.operators.context import with_store_profiles
 from tillbook.operators.joins import stack
@@ -16,7 +17,6 @@ from tillbook.operators.totals import class_totals, combine_totals, with_allowan
 
 
 def ticket_exceptions(
-    scans: DataFrame,
     lines: DataFrame,
     tenders: DataFrame,
     fiscal_numbers: DataFrame,
@@ -25,13 +25,12 @@ def ticket_exceptions(
 ) -> DataFrame:
     """One row per ticket and reason, saying whether that reason withholds the ticket.
 
-    Only sums and flags reach the ticket's row, so a ticket of any size can be checked. ``scans``
-    supplies the tickets whose lines were all voided.
+    Only sums and flags reach the ticket's row, so a ticket of any size can be checked. ``lines``
+    are ``scanned_lines``, which include the tickets whose lines were all voided.
     """
-    of_lines = faults.line_facts(any_row, sum_of_rows)
+    of_lines = faults.line_facts(_any_sold_line, sum_of_rows)
     of_tenders = faults.tender_facts(rules)
     evidence = [
-        scans.select(*TICKET).distinct(),
         class_totals(lines, *named(of_lines)),
         ticket_headers(tenders, rules, *named(of_tenders)).withColumn("header", F.struct("cuotas")),
         fiscal_numbers.select(*TICKET, F.struct("nro_terminal").alias("number")),
@@ -47,3 +46,7 @@ def ticket_exceptions(
         .select(*TICKET, F.explode(faults.reasons(F.col)).alias("reason"))
         .withColumn("withheld", faults.withholds(F.col("reason")))
     )
+
+
+def _any_sold_line(condition: Callable[[Record], Column]) -> Column:
+    return F.bool_or(~F.col("voided") & condition(F.col))

@@ -1,5 +1,7 @@
 """From item scans to invoice lines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,13 +28,14 @@ PRINTED_DETAIL = tuple(name for name in LINE_DETAIL if name not in ("indicat3",
 DESCRIPTION_WIDTH = 18
 
 
-def line_groups(scans: DataFrame, *extra: Column) -> DataFrame:
+def line_groups(scans: DataFrame, *extra: Column, also_by: Sequence[str] = ()) -> DataFrame:
     """Merge repeated scans and their voids. A group that nets to nothing is marked ``voided``.
 
     Unless the scans are ``clustered`` by ticket, they are combined first and then spread by the
-    whole line key, so that a long ticket weighs on no one task. ``extra`` adds aggregates.
+    whole line key, so that a long ticket weighs on no one task. ``extra`` adds aggregates, and
+    ``also_by`` columns that follow from the ticket.
     """
-    key = [*TICKET, *LINE_KEY]
+    key = [*TICKET, *LINE_KEY, *also_by]
     # The least of a text makes Spark aggregate by sorting, and a sort is quickest when its first
     # column has a fixed width and few ties.
     time_first = ["fecha_hora", *(name for name in key if name != "fecha_hora")]
@@ -49,6 +52,14 @@ def line_groups(scans: DataFrame, *extra: Column) -> DataFrame:
     return groups.select(*key, *groups.columns[len(key) :])
 
 
+def overflowed() -> Column:
+    """An ``extra`` aggregate: whether a sum of the line is null because its type is too narrow."""
+    sums = [(F.sum(name), exact) for name in ("cantidad", "precio", "descuento")]
+    sums += [(F.sum(money(F.col(name))), money) for name in ("iva", "neto")]
+    lost = (amount.isNotNull() & narrowed(amount).isNull() for amount, narrowed in sums)
+    return F.greatest(*lost).alias("overflowed")
+
+
 def strip_tax(lines: DataFrame) -> DataFrame:
     """Add ``gross`` and ``discount``: the line's price and discount without VAT."""
     rate = F.col("porcentaje")
@@ -84,11 +95,28 @@ def classify_lines(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return lines.withColumns(classification(F.col, rules))
 
 
+def described_lines(
+    groups: DataFrame, products: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Some ``line_groups`` with VAT taken out, described and classified."""
+    return classify_lines(describe_products(strip_tax(groups), products), rules)
+
+
 def sold_lines(scans: DataFrame, products: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Consolidated, described and classified lines: the input of every total."""
     return classify_lines(describe_products(consolidate_lines(scans), products), rules)
 
 
+def scanned_lines(scans: DataFrame, products: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """``sold_lines`` and the ``voided`` ones, so that every scanned ticket has a row.
+
+    A voided line belongs to no class of goods, and so counts in no total.
+    """
+    groups = line_groups(scans, overflowed())
+    unless_voided = F.when(~F.col("voided"), F.col("indicat3"))
+    return described_lines(groups.withColumn("indicat3", unless_voided), products, rules)
+
+
 def number_lines(lines: DataFrame, hot: bool | None = None) -> DataFrame:
     """Add ``line_no``, which counts a ticket's lines in ``LINE_ORDER``."""
     numbered = OrderedGroups.of(lines, TICKET, LINE_ORDER, hot).numbered("line_no").rows()

@@ -12,28 +12,30 @@ DEFAULT_MAX_GROUP_ROWS = 250_000
 _PROBED_ROWS = 100
 
 
-def group_limit(rows: DataFrame, weight: int = 1) -> int:
-    """The most rows of one group that a task is given, if each counts as ``weight``."""
-    setting = rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS))
-    return max(int(setting) // weight, 1)
+def group_limit(rows: DataFrame) -> int:
+    """The most rows of one group that a task is given."""
+    return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str], weight: int = 1) -> DataFrame:
-    """The keys of the groups that are too large for one task, if a row counts as ``weight``."""
-    sizes = rows.groupBy(*keys).count()
-    return sizes.where(F.col("count") > group_limit(rows, weight)).select(*keys)
+def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of the groups that are too large for one task."""
+    return rows.groupBy(*keys).count().where(F.col("count") > group_limit(rows)).select(*keys)
 
 
-def likely_hot_groups(rows: DataFrame, keys: Sequence[str], weight: int = 1) -> DataFrame:
-    """The ``hot_groups`` and those that come close, from a probe that shuffles next to nothing.
+def probed_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The groups that a small probe sees, their ``count`` in it, and whether they may be ``hot``.
 
     The probe only chooses a plan. Every row is processed whatever it finds.
     """
-    limit = group_limit(rows, weight)
-    if limit <= _PROBED_ROWS:
-        return hot_groups(rows, keys, weight)
-    seen = rows.select(*keys).sample(_PROBED_ROWS / limit, seed=0).groupBy(*keys).count()
-    return seen.where(F.col("count") > _PROBED_ROWS // 2).select(*keys)
+    limit = group_limit(rows)
+    if limit > _PROBED_ROWS:
+        rows, limit = rows.select(*keys).sample(_PROBED_ROWS / limit, seed=0), _PROBED_ROWS // 2
+    return rows.groupBy(*keys).count().withColumn("hot", F.col("count") > limit)
+
+
+def likely_hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``hot_groups`` and those that come close, from a probe that shuffles next to nothing."""
+    return probed_groups(rows, keys).where("hot").select(*keys)
 
 
 def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:

@@ -6,6 +6,7 @@ of the space, so the document is printed last.
 """
 
 from functools import cache, partial
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,14 +20,16 @@ from tillbook.functions.lines import MANDATE_CLASS, goods_class
 from tillbook.functions.records import Fields, named, pick, struct_of
 from tillbook.operators.context import with_store_profiles
 from tillbook.operators.joins import look_up, stack
-from tillbook.operators.lines import LINE_DETAIL, LINE_ORDER, PRINTED_DETAIL, sold_lines
-from tillbook.operators.pages import (
-    Paging,
-    busy_tickets,
-    oversized_tickets,
-    paged_lines,
-    split_if_many_invoices,
+from tillbook.operators.lines import (
+    LINE_DETAIL,
+    LINE_ORDER,
+    PRINTED_DETAIL,
+    described_lines,
+    line_groups,
+    overflowed,
 )
+from tillbook.operators.long_tickets import summed_in_slices
+from tillbook.operators.skew import hot_groups, likely_hot_groups, probed_groups
 from tillbook.operators.tenders import (
     PAYMENT_KEY,
     largest_allowances,
@@ -38,38 +41,41 @@ from tillbook.sources.scratch import staged
 from tillbook.sources.tables import PointOfSale
 
 ASSEMBLED_COLUMNS = (
-    "page", "reasons", "withheld", "invoices", "line_count", "lines", "payments", "taxes",
-    "allowances", "mandate",
+    "reasons", "withheld", "invoices", "line_count", "lines", "payments", "taxes", "allowances",
+    "mandate",
 )
 HEADER_FIELDS = (*HEADER_KEY, "expense_discount", "change_adjustment", "cuotas")
 NUMBER_FIELDS = (
     "prefijo", "consecutivo_fiscal", "resolucion", "fecha_ini", "fecha_fin", "rango_ini",
     "rango_fin", "nro_terminal",
 )
+# What the feeds are shuffled by: a business day, and a share of that day's tickets.
+_LOT = ("fecha", "lot")
+_ANY_NUMBER_OF_LOTS = 1 << 30
 
 
 def assemble_tickets(
-    sales: PointOfSale,
-    rules: Rules = DEFAULT_RULES,
-    skip: DataFrame | None = None,
-    paging: Paging = Paging.EARLY,
+    sales: PointOfSale, rules: Rules = DEFAULT_RULES, measure: bool = True, by_day: bool = False
 ) -> DataFrame:
-    """One row per ticket that is in any feed, and not among the ticket keys in ``skip``.
+    """One row per ticket that is in any feed, whatever its size.
 
     ``lines``, ``payments``, ``taxes``, ``allowances`` and ``mandate`` are common to the ticket's
     ``invoices``. Each of those is a combination of a header, an own class, a fiscal number and a
     store listing: one for a sound ticket, none if a part is missing or the ticket is ``withheld``.
     ``reasons`` says what is wrong with it.
 
-    A ticket that is too large for one row gets a row for each header, fiscal number and ``page``
-    of lines. For all others ``page`` is null.
+    The options choose a plan and never change a row. Without ``measure`` no probe runs, and the
+    scans are merged into lines before they are gathered, in case a ticket is hot. With ``by_day``
+    each partition gets few business days, so it can go to date folders with no further shuffle.
     """
-    if paging is not Paging.NEVER and busy_tickets(sales, paging).count() > 0:
-        wanted = sales.narrowed(lambda feed: _without(feed, skip))
-        tickets = _with_busy_tickets(wanted, rules, paging)
+    is_hot, lots = _measured(sales.scans) if measure else (False, _ANY_NUMBER_OF_LOTS)
+    lot = F.pmod(F.xxhash64(*TICKET), F.lit(lots if by_day else _ANY_NUMBER_OF_LOTS))
+    if is_hot:
+        tickets = _with_long_tickets(sales, rules, lot)
     else:
-        detail = _detail(sales.scans.repartition(*TICKET), sales.products, rules)
-        tickets = _summed(_without(_whole(detail, sales, rules), skip), paging)
+        scans = sales.scans.withColumn("lot", lot)
+        lines = _lines(scans.repartition(*_LOT) if measure else scans, sales, rules)
+        tickets = _summed(_gathered(lines, sales, rules, lot))
 
     return (
         with_allowance_base(with_store_profiles(tickets, sales.stores, rules))
@@ -80,57 +86,67 @@ def assemble_tickets(
     )
 
 
-def _without(rows: DataFrame, tickets: DataFrame | None) -> DataFrame:
-    return rows if tickets is None else rows.join(tickets, list(TICKET), "left_anti")
+def staged_tickets(sales: PointOfSale, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """``assemble_tickets`` by day, computed once for a job that writes and reports on them."""
+    return staged(assemble_tickets(sales, rules, by_day=True))
 
 
-def _with_busy_tickets(sales: PointOfSale, rules: Rules, paging: Paging) -> DataFrame:
-    """Merge the scans before they are shuffled by ticket, and page what is still too large."""
-    busy = sales.of_tickets(staged(busy_tickets(sales, paging)))
-    oversized = staged(oversized_tickets(busy, paging))
-    usual = sales.narrowed(lambda feed: _without(feed, oversized))
-    detail = _detail(usual.scans, sales.products, rules).repartition(*TICKET)
-    in_pages = _in_pages(oversized, sales.of_tickets(oversized), rules)
-    return stack([_summed(_whole(detail, usual, rules), paging), in_pages])
+def _measured(scans: DataFrame) -> tuple[bool, int]:
+    """Whether a ticket is hot, and how many lots keep the busiest day from crowding a partition."""
+    by_day = probed_groups(scans, TICKET).groupBy("fecha")
+    days = by_day.agg(F.bool_or("hot").alias("hot"), F.sum("count").alias("count"))
+    is_hot, share = days.agg(F.bool_or("hot"), F.max("count") / F.sum("count")).first()
+    partitions = int(scans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return bool(is_hot), ceil(2 * partitions * (share or 1))
 
 
-def _whole(detail: DataFrame, sales: PointOfSale, rules: Rules) -> DataFrame:
-    """One row per ticket, with its ``detail``, ``headers`` and ``numbers`` as sorted arrays."""
-    others = (_headers(sales, rules), _numbers(sales))
-    lists = {name: F.sort_array(F.collect_list(name)) for name in ("detail", "headers", "numbers")}
+def _with_long_tickets(sales: PointOfSale, rules: Rules, lot: Column) -> DataFrame:
+    """Merge the scans before they are gathered, and sum in slices what is still too long."""
+    busy = sales.of_tickets(staged(likely_hot_groups(sales.scans, TICKET)))
+    busy_lines = staged(_lines(busy.scans.withColumn("lot", lot), sales, rules))
+    long = staged(hot_groups(busy_lines, TICKET))
+    sums = summed_in_slices(staged(look_up(busy_lines, long, TICKET, "left_semi")))
+    in_slices = _gathered(None, sales.of_tickets(long), rules, lot).join(sums, list(TICKET))
+
+    usual = sales.narrowed(lambda feed: feed.join(long, list(TICKET), "left_anti"))
+    lines = _lines(usual.scans.withColumn("lot", lot), sales, rules)
+    return stack([_summed(_gathered(lines, usual, rules, lot)), in_slices])
+
+
+def _gathered(lines: DataFrame | None, sales: PointOfSale, rules: Rules, lot: Column) -> DataFrame:
+    """One row per ticket, with its ``headers``, ``numbers`` and ``detail`` as sorted arrays."""
+    parts = {
+        "headers": _headers(sales, rules).withColumn("lot", lot),
+        "numbers": _numbers(sales).withColumn("lot", lot),
+    }
+    if lines is not None:
+        parts["detail"] = _detail(lines)
+    lists = {name: F.sort_array(F.collect_list(name)) for name in parts}
     return (
         # Spark sees that the parts are partitioned alike, and shuffles none of them again.
-        stack([detail, *(part.repartition(*TICKET) for part in others)])
+        stack(part.repartition(*_LOT) for part in parts.values())
         # Collecting sorts the rows, and a leading number spares most comparisons of the key.
-        .groupBy(F.xxhash64(*TICKET), *TICKET)
+        .groupBy(F.xxhash64(*TICKET), "lot", *TICKET)
         .agg(*named(lists | _tender_and_number_facts()))
     )
 
 
-def _in_pages(tickets: DataFrame, sales: PointOfSale, rules: Rules) -> DataFrame:
-    """The same columns as ``_summed``, with one header, one number and one page in a row."""
-    parts = {"headers": _headers(sales, rules), "numbers": _numbers(sales)}
-    by_ticket = stack([tickets, *parts.values()]).groupBy(*TICKET)
-    facts = by_ticket.agg(*named(_tender_and_number_facts()))
-    rows = staged(look_up(paged_lines(tickets, sales, rules), facts, TICKET))
-    for name, part in parts.items():
-        singles = part.select(*TICKET, F.array(name).alias(name))
-        missing = _without(tickets, part.select(*TICKET).distinct()).withColumn(name, F.array())
-        rows = look_up(singles.union(missing), rows, TICKET, "inner")
-    return rows
+def _summed(tickets: DataFrame) -> DataFrame:
+    """Add the printed ``lines`` and all sums over the ``detail``."""
+    return tickets.withColumns(_line_sums()).withColumns(_own_and_mandate())
 
 
-def _summed(tickets: DataFrame, paging: Paging) -> DataFrame:
-    """Add the printed ``lines`` and all sums over the ``detail``."""
-    summed = tickets.withColumns(_line_sums()).withColumns(_own_and_mandate())
-    return split_if_many_invoices(summed, paging)
+def _lines(scans: DataFrame, sales: PointOfSale, rules: Rules) -> DataFrame:
+    """The lines that were sold. Grouping by the lot as well keeps a partitioning by it."""
+    groups = line_groups(scans, overflowed(), also_by=["lot"])
+    return described_lines(groups.where(~F.col("voided")), sales.products, rules)
 
 
-def _detail(scans: DataFrame, products: DataFrame, rules: Rules) -> DataFrame:
+def _detail(lines: DataFrame) -> DataFrame:
     """Each line as a struct that sorts in ``LINE_ORDER``."""
-    fields = dict.fromkeys((*LINE_ORDER, *LINE_DETAIL))
+    fields = dict.fromkeys((*LINE_ORDER, *LINE_DETAIL, "overflowed"))
     line = F.struct(*fields, goods_class(F.col).alias("goods_class"))
-    return sold_lines(scans, products, rules).select(*TICKET, line.alias("detail"))
+    return lines.select(*TICKET, "lot", line.alias("detail"))
 
 
 def _headers(sales: PointOfSale, rules: Rules) -> DataFrame:
@@ -162,7 +178,6 @@ def _numbers(sales: PointOfSale) -> DataFrame:
 def _line_sums() -> Fields:
     lines = F.col("detail")
     return {
-        "page": F.lit(None).cast("int"),
         "classes": array_group_by(
             lines, "goods_class", lambda group: totals.goods_sums(partial(array_sum, group))
         ),

@@ -1,6 +1,6 @@
 """A ticket's totals as flat tables. Everything is summed before it is gathered by ticket."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT_RULES, Rules
@@ -11,7 +11,10 @@ from tillbook.functions.lines import MANDATE_CLASS, goods_class
 from tillbook.functions.records import named
 from tillbook.functions.styles import AS_TEXT
 from tillbook.functions.totals import GOODS_AMOUNTS, sum_of_rows
-from tillbook.operators.tenders import largest_allowance_tenders, ticket_headers
+from tillbook.operators.joins import look_up, stack
+from tillbook.operators.skew import has_hot_group
+from tillbook.operators.tenders import largest_allowance_tenders, largest_allowances, ticket_headers
+from tillbook.sources.scratch import staged
 
 
 def class_totals(lines: DataFrame, *extra: Column) -> DataFrame:
@@ -33,16 +36,19 @@ def mandate_totals(lines: DataFrame) -> DataFrame:
     return class_totals(lines).where(F.col("goods_class") == MANDATE_CLASS).drop("goods_class")
 
 
-def fill_mandate_totals(tickets: DataFrame, mandate: DataFrame) -> DataFrame:
-    """A row for every ticket. One without mandate goods gets a single line of zeros."""
-    has_none = F.col("line_count").isNull()
-    filled = {name: F.when(has_none, 0).otherwise(F.col(name)) for name in GOODS_AMOUNTS}
-    return (
-        tickets.select(*TICKET)
-        .distinct()
-        .join(mandate, list(TICKET), "left")
-        .withColumns({"line_count": F.coalesce("line_count", F.lit(1)), **filled})
-    )
+def fill_mandate_totals(classes: DataFrame, tickets: DataFrame) -> DataFrame:
+    """The mandate totals of every ticket in ``class_totals`` or in ``tickets``.
+
+    One without mandate goods gets a single line of zeros.
+    """
+    is_mandate = F.col("goods_class") == MANDATE_CLASS
+
+    def of_mandate(name: str, default: int) -> Column:
+        found = F.max(F.when(is_mandate, F.col(name)))
+        return F.when(F.bool_or(is_mandate), found).otherwise(default).alias(name)
+
+    by_ticket = stack([classes, tickets.select(*TICKET)]).groupBy(*TICKET)
+    return by_ticket.agg(of_mandate("line_count", 1), *(of_mandate(n, 0) for n in GOODS_AMOUNTS))
 
 
 def combine_totals(classes: DataFrame, *extra: Column) -> DataFrame:
@@ -92,13 +98,24 @@ def document_allowances(
     return combined.select(*TICKET, F.inline("allowances"))
 
 
-def with_legal_totals(
-    headers: DataFrame, combined: DataFrame, tenders: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Each ticket header with each own class of ``combine_totals``, and their legal totals."""
+def headers_with_allowances(tenders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The ``ticket_headers``, each with the ``largest_allowances`` of its whole ticket."""
+    largest = largest_allowances(rules)
+    if has_hot_group(tenders, TICKET):
+        headers = staged(ticket_headers(tenders, rules, *named(largest)))
+        by_ticket = headers.groupBy(*TICKET).agg(*(F.max(name).alias(name) for name in largest))
+        return look_up(headers.drop(*largest), by_ticket, TICKET)
+    headers = ticket_headers(tenders.repartition(*TICKET), rules, *named(largest))
+    ticket = Window.partitionBy(*TICKET)
+    return headers.withColumns({name: F.max(name).over(ticket) for name in largest})
+
+
+def with_legal_totals(headers: DataFrame, combined: DataFrame) -> DataFrame:
+    """Each of ``headers_with_allowances`` with each own class of ``combine_totals``, totalled."""
     own = F.col("own")
     return (
-        headers.join(with_allowances(combined, tenders, rules), list(TICKET), "left")
+        look_up(headers, with_allowance_base(combined), TICKET)
+        .withColumn("allowances", allowances_if_own_goods())
         .withColumn("own", F.explode_outer(own))
         .withColumns(
             {
@@ -115,7 +132,7 @@ def monetary_totals(
 ) -> DataFrame:
     """The legal totals, one row per ticket header and own class."""
     combined = combine_totals(class_totals(lines))
-    return with_legal_totals(ticket_headers(tenders, rules), combined, tenders, rules).select(
+    return with_legal_totals(headers_with_allowances(tenders, rules), combined).select(
         *TICKET,
         *HEADER_KEY,
         "own_class",

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.functions.keys import TICKET
+from tillbook.config import DEFAULT_RULES, Rules
 from tillbook.operators import context, lines, tenders, totals
-from tillbook.plans.common import read_consolidated, read_sold_lines
+from tillbook.plans.common import read_consolidated, read_scanned_lines, read_sold_lines
 from tillbook.sources.tables import read_fiscal_numbers, read_scans, read_table, read_tenders
 
 
@@ -13,63 +13,66 @@ def consolidate_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_consolidated(spark, folder)
 
 
-def detail_lines(spark: SparkSession, folder: str) -> DataFrame:
+def detail_lines(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each ticket's lines, described, classified and numbered."""
-    return lines.detail_lines(read_scans(spark, folder), read_table(spark, folder, "products"))
+    products = read_table(spark, folder, "products")
+    return lines.detail_lines(read_scans(spark, folder), products, rules)
 
 
-def invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
+def invoice_lines(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The printed amounts of every invoice line."""
-    return lines.invoice_lines(detail_lines(spark, folder))
+    return lines.invoice_lines(detail_lines(spark, folder, rules))
 
 
-def line_taxes(spark: SparkSession, folder: str) -> DataFrame:
+def line_taxes(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The tax entry of every invoice line."""
-    return lines.line_taxes(detail_lines(spark, folder))
+    return lines.line_taxes(detail_lines(spark, folder, rules), rules)
 
 
-def line_discounts(spark: SparkSession, folder: str) -> DataFrame:
+def line_discounts(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The discount entry of every invoice line."""
-    return lines.line_discounts(detail_lines(spark, folder))
+    return lines.line_discounts(detail_lines(spark, folder, rules))
 
 
-def tax_by_rate(spark: SparkSession, folder: str) -> DataFrame:
+def tax_by_rate(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each ticket's taxable base and tax at each VAT rate."""
-    return totals.tax_by_rate(read_sold_lines(spark, folder))
+    return totals.tax_by_rate(read_sold_lines(spark, folder, rules))
 
 
-def own_totals(spark: SparkSession, folder: str) -> DataFrame:
+def own_totals(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The totals of each ticket's own goods."""
-    return totals.own_totals(read_sold_lines(spark, folder))
+    return totals.own_totals(read_sold_lines(spark, folder, rules))
 
 
-def mandate_totals(spark: SparkSession, folder: str) -> DataFrame:
+def mandate_totals(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The totals of what each ticket sells for third parties; zeros if it sells nothing."""
-    scanned, tendered = read_scans(spark, folder), read_tenders(spark, folder)
-    tickets = scanned.select(*TICKET).union(tendered.select(*TICKET))
-    mandate = totals.mandate_totals(read_sold_lines(spark, folder))
-    return totals.fill_mandate_totals(tickets, mandate)
+    classes = totals.class_totals(read_scanned_lines(spark, folder, rules))
+    return totals.fill_mandate_totals(classes, read_tenders(spark, folder))
 
 
-def ticket_headers(spark: SparkSession, folder: str) -> DataFrame:
+def ticket_headers(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each ticket's customer, time, takings and tender discounts."""
-    return tenders.ticket_headers(read_tenders(spark, folder))
+    return tenders.ticket_headers(read_tenders(spark, folder), rules)
 
 
-def payment_entries(spark: SparkSession, folder: str) -> DataFrame:
+def payment_entries(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each ticket's means of payment, named and numbered."""
     tender_types = read_table(spark, folder, "tender_types")
-    return tenders.payment_entries(read_tenders(spark, folder), tender_types)
+    return tenders.payment_entries(read_tenders(spark, folder), tender_types, rules)
 
 
-def document_allowances(spark: SparkSession, folder: str) -> DataFrame:
+def document_allowances(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each ticket's largest expense discount and change adjustment, as shares of its gross."""
-    return totals.document_allowances(read_sold_lines(spark, folder), read_tenders(spark, folder))
+    sold = read_sold_lines(spark, folder, rules)
+    return totals.document_allowances(sold, read_tenders(spark, folder), rules)
 
 
-def monetary_totals(spark: SparkSession, folder: str) -> DataFrame:
+def monetary_totals(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each invoice's legal totals."""
-    return totals.monetary_totals(read_sold_lines(spark, folder), read_tenders(spark, folder))
+    sold = read_sold_lines(spark, folder, rules)
+    return totals.monetary_totals(sold, read_tenders(spark, folder), rules)
 
 
 def invoice_numbers(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,10 +80,11 @@ def invoice_numbers(spark: SparkSession, folder: str) -> DataFrame:
     return context.invoice_numbers(read_fiscal_numbers(spark, folder))
 
 
-def invoice_attributes(spark: SparkSession, folder: str) -> DataFrame:
+def invoice_attributes(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each ticket header's store, customer, flags, instalments and period."""
     return context.invoice_attributes(
-        ticket_headers(spark, folder),
-        read_sold_lines(spark, folder),
+        ticket_headers(spark, folder, rules),
+        read_sold_lines(spark, folder, rules),
         read_table(spark, folder, "stores"),
+        rules,
     )

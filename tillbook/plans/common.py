@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.config import DEFAULT_RULES, Rules
 from tillbook.functions.keys import TICKET
 from tillbook.operators import lines
 from tillbook.operators.lookups import merged_registry
@@ -27,15 +28,21 @@ def read_consolidated(spark: SparkSession, folder: str) -> DataFrame:
     return lines.consolidate_lines(read_clustered_scans(spark, folder))
 
 
-def read_sold_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_sold_lines(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The described and classified lines of all scans."""
     products = read_table(spark, folder, "products")
-    return lines.sold_lines(read_clustered_scans(spark, folder), products)
+    return lines.sold_lines(read_clustered_scans(spark, folder), products, rules)
 
 
-def read_tickets(spark: SparkSession, folder: str) -> DataFrame:
+def read_scanned_lines(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """``read_sold_lines`` and the voided lines."""
+    products = read_table(spark, folder, "products")
+    return lines.scanned_lines(read_clustered_scans(spark, folder), products, rules)
+
+
+def read_tickets(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """All tickets, assembled."""
-    return assemble_tickets(PointOfSale.read(spark, folder))
+    return assemble_tickets(PointOfSale.read(spark, folder), rules)
 
 
 def read_registry(spark: SparkSession, folder: str) -> DataFrame:

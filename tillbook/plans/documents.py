@@ -4,11 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.jobs import extracts, json_documents, xml_documents
+from tillbook.config import DEFAULT_RULES, Rules
+from tillbook.jobs import extracts, json_documents, xml_backlog, xml_documents
 from tillbook.operators import changes, payloads, validation
 from tillbook.plans.common import open_output, read_changes, read_registry, read_tables
 from tillbook.reports import customers, documents, workflow
-from tillbook.sources.tables import read_fiscal_numbers, read_table, read_tenders
+from tillbook.sources.tables import PointOfSale, read_fiscal_numbers, read_table, read_tenders
 
 MONTH_END_CLOSE = datetime(2023, 2, 1)
 
@@ -29,10 +30,12 @@ def load_json_documents(spark: SparkSession, folder: str, output: str | None = N
     return json_documents.load_json_documents(inbox, stored, open_output(spark, output))
 
 
-def load_xml_documents(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def load_xml_documents(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Insert or update the sound XML submissions, and give each one's outcome."""
     inbox, history = read_tables(spark, folder, "document_inbox", "document_changes")
-    return xml_documents.load_xml_documents(inbox, history, open_output(spark, output))
+    return xml_documents.load_xml_documents(inbox, history, open_output(spark, output), rules)
 
 
 def shred_json_invoices(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -60,9 +63,11 @@ def document_status_history(
     return extracts.write_status_history(read_changes(spark, folder), open_output(spark, output))
 
 
-def document_content_changes(spark: SparkSession, folder: str) -> DataFrame:
+def document_content_changes(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The updates that altered an invoice's number, payload or unique code."""
-    return changes.content_changes(read_changes(spark, folder))
+    return changes.content_changes(read_changes(spark, folder), rules)
 
 
 def status_transition_times(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,14 +80,16 @@ def daily_status_backlog(spark: SparkSession, folder: str) -> DataFrame:
     return workflow.daily_status_backlog(read_changes(spark, folder))
 
 
-def acceptance_delay_report(spark: SparkSession, folder: str) -> DataFrame:
+def acceptance_delay_report(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The time from sale to acceptance, per store and month."""
-    return workflow.acceptance_delay_report(read_changes(spark, folder))
+    return workflow.acceptance_delay_report(read_changes(spark, folder), rules)
 
 
-def rejection_causes(spark: SparkSession, folder: str) -> DataFrame:
+def rejection_causes(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Why XML invoices were rejected, and how many were accepted after each kind of rejection."""
-    return workflow.rejection_causes(read_changes(spark, folder))
+    return workflow.rejection_causes(read_changes(spark, folder), rules)
 
 
 def document_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,9 +101,11 @@ def document_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+def duplicate_documents(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The current XML invoices that repeat another's ticket, number or unique code."""
-    return documents.duplicate_documents(read_changes(spark, folder))
+    return documents.duplicate_documents(read_changes(spark, folder), rules)
 
 
 def xml_amount_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,11 +113,25 @@ def xml_amount_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return documents.xml_amount_reconciliation(_current(spark, folder), read_tenders(spark, folder))
 
 
-def uninvoiced_tickets(spark: SparkSession, folder: str) -> DataFrame:
+def uninvoiced_tickets(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The tickets of eligible customers that still have no XML invoice."""
     return customers.uninvoiced_tickets(
         read_tenders(spark, folder),
         read_fiscal_numbers(spark, folder),
         read_changes(spark, folder),
         read_registry(spark, folder),
+        rules,
+    )
+
+
+def issue_xml_backlog(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Store, log and announce an XML invoice for each uninvoiced ticket that can have one."""
+    return xml_backlog.issue_backlog(
+        uninvoiced_tickets(spark, folder, rules),
+        PointOfSale.read(spark, folder),
+        read_changes(spark, folder),
+        open_output(spark, output),
+        rules,
     )

@@ -1,21 +1,23 @@
-"""Whole invoices: issuing, storing, backfilling and correcting them."""
+"""Whole invoices: issuing, storing, backfilling, correcting and crediting them."""
 
 from dataclasses import asdict
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.config import DEFAULT_RULES, Rules
 from tillbook.functions.keys import TICKET, TicketSelection
 from tillbook.jobs import backfill, issue, json_documents, land, late
+from tillbook.jobs.credit_notes import issue_credit_notes
 from tillbook.operators import exceptions, invoices
-from tillbook.operators.pages import Paging
 from tillbook.operators.tickets import assemble_tickets
-from tillbook.plans.common import open_output, read_registry, read_sold_lines, read_tickets
+from tillbook.plans.common import open_output, read_registry, read_scanned_lines, read_tickets
 from tillbook.reports import customers
+from tillbook.sources.remote import RemoteTable, read_remote_sales
 from tillbook.sources.tables import (
     PointOfSale,
+    check_schema,
     read_fiscal_numbers,
-    read_scans,
     read_table,
     read_tenders,
 )
@@ -30,6 +32,7 @@ def issue_invoices(
     date: str | None = None,
     store: str | None = None,
     landed: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Write all invoices, or a day's or a store's, as JSON and list their key figures.
 
@@ -37,25 +40,74 @@ def issue_invoices(
     """
     feeds = land.read_landed(open_output(spark, landed), date) if landed else ()
     sales = PointOfSale.read(spark, folder, feeds)
-    return issue.issue_invoices(sales, open_output(spark, output), date, store)
+    selection = TicketSelection(date, store)
+    tickets = issue.issue_invoices(sales, open_output(spark, output), selection, rules)
+    return invoices.invoice_register(tickets, rules)
 
 
-def invoice_json(spark: SparkSession, folder: str) -> DataFrame:
+def remote_invoices(
+    spark: SparkSession,
+    folder: str,
+    url: str,
+    output: str | None = None,
+    date: str | None = None,
+    store: str | None = None,
+    till: str | None = None,
+    transaction: str | None = None,
+    scans_table: str = "pos_scans",
+    tenders_table: str = "tenders",
+    fiscal_table: str = "fiscal_numbers",
+    stores_table: str = "stores",
+    tender_types_table: str = "tender_types",
+    connections: int = 8,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Issue invoices straight from the point-of-sale database. Only the products are local."""
+    names = {
+        "pos_scans": scans_table,
+        "tenders": tenders_table,
+        "fiscal_numbers": fiscal_table,
+        "stores": stores_table,
+        "tender_types": tender_types_table,
+    }
+    tables = {table: RemoteTable(url, name, connections) for table, name in names.items()}
+    check_schema(spark, folder, "products")
+    sales = read_remote_sales(tables, read_table(spark, folder, "products"), date, store)
+    selection = TicketSelection(date, store, till, transaction)
+    tickets = issue.issue_invoices(sales, open_output(spark, output), selection, rules)
+    amounts = ("tax_amount", "line_extension", "tax_exclusive", "payable_amount")
+    return invoices.invoice_register(tickets, amounts=amounts, rules=rules)
+
+
+def credit_notes(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Write a credit note for each refund that names an invoiced sale, and list all refunds."""
+    check_schema(spark, folder, "refund_links")
+    sales, links = PointOfSale.read(spark, folder), read_table(spark, folder, "refund_links")
+    return issue_credit_notes(sales, links, open_output(spark, output), rules).drop("reason")
+
+
+def invoice_json(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each invoiced ticket with the JSON array of its invoices."""
-    return invoices.invoices_to_json(read_tickets(spark, folder))
+    return invoices.invoices_to_json(read_tickets(spark, folder, rules), rules)
 
 
-def build_invoices(spark: SparkSession, folder: str) -> DataFrame:
+def build_invoices(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each invoice as a nested row, with its values as the document prints them."""
-    return invoices.build_invoices(read_tickets(spark, folder))
+    return invoices.build_invoices(read_tickets(spark, folder, rules), rules=rules)
 
 
 def nested_invoice_table(
-    spark: SparkSession, folder: str, output: str | None = None, date: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    date: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Write the invoices as a nested table with decimal amounts, by business date."""
     sales = PointOfSale.read(spark, folder)
-    return issue.write_nested_invoices(sales, open_output(spark, output), date)
+    return issue.write_nested_invoices(sales, open_output(spark, output), date, rules)
 
 
 def find_invoices(
@@ -65,46 +117,57 @@ def find_invoices(
     store: str | None = None,
     till: str | None = None,
     transaction: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Build the invoices of a ticket on request. A part that is left out matches everything."""
     sales = PointOfSale.read(spark, folder).select(TicketSelection(date, store, till, transaction))
-    tickets = assemble_tickets(sales, paging=Paging.LAST_RESORT)
-    return invoices.invoices_with_documents(tickets).select(
+    tickets = assemble_tickets(sales, rules)
+    return invoices.invoices_with_documents(tickets, rules).select(
         *TICKET, "invoice_id", "customer", "line_count", "payable_amount", "document"
     )
 
 
-def invoice_for_ticket(spark: SparkSession, folder: str) -> DataFrame:
+def invoice_for_ticket(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The invoice of the example ticket; ``find_invoices`` builds any other."""
-    return find_invoices(spark, folder, **asdict(EXAMPLE_TICKET))
+    return find_invoices(spark, folder, **asdict(EXAMPLE_TICKET), rules=rules)
 
 
-def ticket_exceptions(spark: SparkSession, folder: str) -> DataFrame:
+def ticket_exceptions(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every reason why a ticket gives no invoice, a partial one or several."""
     return exceptions.ticket_exceptions(
-        read_scans(spark, folder),
-        read_sold_lines(spark, folder),
+        read_scanned_lines(spark, folder, rules),
         read_tenders(spark, folder),
         read_fiscal_numbers(spark, folder),
         read_table(spark, folder, "stores"),
+        rules,
     )
 
 
-def eligible_customer_invoices(spark: SparkSession, folder: str) -> DataFrame:
+def eligible_customer_invoices(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The invoices of registered customers, and whether each is fit to be sent."""
     return customers.eligible_customer_invoices(
         PointOfSale.read(spark, folder),
         read_table(spark, folder, "authority_codes"),
         read_registry(spark, folder),
+        rules,
     )
 
 
-def store_json_invoices(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Add the invoices of tickets that are not stored yet to the JSON document table."""
+def store_json_invoices(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    date: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Add the invoices that are not stored yet, or a day's, to the JSON document table."""
     return json_documents.store_json_invoices(
-        PointOfSale.read(spark, folder),
+        PointOfSale.read(spark, folder).select(TicketSelection(date)),
         read_table(spark, folder, "json_documents"),
         open_output(spark, output),
+        rules,
     )
 
 
@@ -115,28 +178,36 @@ def backfill_invoices(
     first_date: str | None = None,
     last_date: str | None = None,
     days_per_step: int = backfill.DAYS_PER_STEP,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Issue a range of days in restartable steps, and list the finished days."""
     sales = PointOfSale.read(spark, folder)
     return backfill.backfill_invoices(
-        sales, open_output(spark, output), first_date, last_date, days_per_step
+        sales, open_output(spark, output), first_date, last_date, days_per_step, rules
     )
 
 
 def merge_late_rows(
-    spark: SparkSession, folder: str, output: str, since: datetime | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    since: datetime | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Reissue the tickets with late rows into a folder of issued invoices, and list them."""
-    sales = PointOfSale.read(spark, folder)
-    return late.rebuild_tickets(sales, open_output(spark, output), late.late_tickets(sales, since))
+    sales, written = PointOfSale.read(spark, folder), open_output(spark, output)
+    return late.rebuild_tickets(sales, written, late.late_tickets(sales, since), rules)
 
 
-def rebuild_late_tickets(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def rebuild_late_tickets(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Issue the rows that came on time, merge the late ones in, and show what they changed."""
     sales, written = PointOfSale.read(spark, folder), open_output(spark, output)
-    before = issue.issue_invoices(late.on_time(sales), written)
+    issued = issue.issue_invoices(late.on_time(sales), written, rules=rules)
     tickets = late.late_tickets(sales)
-    return late.rebuild_report(tickets, before, late.rebuild_tickets(sales, written, tickets))
+    after = late.rebuild_tickets(sales, written, tickets, rules)
+    return late.rebuild_report(tickets, invoices.invoice_register(issued, rules), after)
 
 
 def land_pos_history(

@@ -5,6 +5,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.config import DEFAULT_RULES, Rules
 from tillbook.functions.headers import customer_number
 from tillbook.jobs import extracts
 from tillbook.operators import lookups
@@ -35,11 +36,11 @@ def _presented_numbers(spark: SparkSession, folder: str) -> DataFrame:
     return tenders.select(customer_number(F.col).alias("document")).distinct()
 
 
-def map_payment_codes(spark: SparkSession, folder: str) -> DataFrame:
+def map_payment_codes(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every tender with the tax authority's code and name for its means of payment."""
     tenders, *lists = read_tables(spark, folder, "tenders", "tender_types", "authority_codes")
     entries = tenders.select(*TICKET_COLUMNS["tenders"], "medio_pago", "valor")
-    return lookups.map_payment_codes(entries, *lists)
+    return lookups.map_payment_codes(entries, *lists, rules=rules)
 
 
 def customer_eligibility(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,9 +49,9 @@ def customer_eligibility(spark: SparkSession, folder: str) -> DataFrame:
     return lookups.customer_eligibility(presented, read_registry(spark, folder))
 
 
-def sql_entry_points(spark: SparkSession, folder: str) -> DataFrame:
+def sql_entry_points(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The SQL routines' answers for every code and customer in use, and for the example ticket."""
-    register_sql(spark, folder)
+    register_sql(spark, folder, rules)
     return spark.sql(ROUTINE_ANSWERS, args=asdict(EXAMPLE_TICKET))
 
 
@@ -70,7 +71,9 @@ def registry_membership_filter(
     return probe_membership(_presented_numbers(spark, folder).dropna(), words)
 
 
-def customer_number_near_matches(spark: SparkSession, folder: str) -> DataFrame:
+def customer_number_near_matches(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Registered numbers that are one typing slip away from a refused one."""
     tenders = read_table(spark, folder, "tenders")
-    return typos.customer_number_near_matches(tenders, read_registry(spark, folder))
+    return typos.customer_number_near_matches(tenders, read_registry(spark, folder), rules)

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.config import DEFAULT_RULES, Rules
 from tillbook.models import anomalies, baskets, forecast, rejection, segments, vat_rate
 from tillbook.plans.common import (
     open_output,
@@ -27,19 +28,20 @@ def predict_document_rejection(
     folder: str,
     output: str | None = None,
     cut_off: datetime = TRAINING_CUT_OFF,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Train and save a model on the changes before the cut-off, and score the documents since."""
     changes = read_changes(spark, folder)
-    model = rejection.train_rejection_model(changes, cut_off, open_output(spark, output))
-    return rejection.score_new_documents(changes, cut_off, model)
+    model = rejection.train_rejection_model(changes, cut_off, open_output(spark, output), rules)
+    return rejection.score_new_documents(changes, cut_off, model, rules)
 
 
 def score_document_rejection(
-    spark: SparkSession, folder: str, output: str, since: datetime
+    spark: SparkSession, folder: str, output: str, since: datetime, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Score the documents since a moment with the model that is saved in ``output``."""
     model = rejection.load_rejection_model(open_output(spark, output))
-    return rejection.score_new_documents(read_changes(spark, folder), since, model)
+    return rejection.score_new_documents(read_changes(spark, folder), since, model, rules)
 
 
 def forecast_invoice_volume(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,14 +54,14 @@ def upcoming_invoice_volume(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.forecast_volumes(forecast.daily_volumes(read_fiscal_numbers(spark, folder)))
 
 
-def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+def customer_segments(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Identified customers in five segments by recency, frequency and spend."""
-    return segments.customer_segments(read_tenders(spark, folder))
+    return segments.customer_segments(read_tenders(spark, folder), rules)
 
 
-def frequent_baskets(spark: SparkSession, folder: str) -> DataFrame:
+def frequent_baskets(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The sets of products that are often on the same ticket."""
-    return baskets.frequent_baskets(read_consolidated(spark, folder))
+    return baskets.frequent_baskets(read_consolidated(spark, folder), rules)
 
 
 def till_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:

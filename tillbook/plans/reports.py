@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.config import DEFAULT_RULES, Rules
 from tillbook.jobs.extracts import write_reach_sketches
 from tillbook.operators.sketches import customer_reach
 from tillbook.plans.common import (
@@ -23,20 +24,20 @@ from tillbook.sources.tables import (
 )
 
 
-def monthly_vat_return(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_vat_return(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Base and VAT per month, kind of goods and rate, with sales apart from refunds."""
     stores = read_table(spark, folder, "stores")
-    return tax.monthly_vat_return(read_consolidated(spark, folder), stores)
+    return tax.monthly_vat_return(read_consolidated(spark, folder), stores, rules)
 
 
-def bag_levy_report(spark: SparkSession, folder: str) -> DataFrame:
+def bag_levy_report(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The plastic-bag levy per store and month."""
-    return tax.bag_levy_report(read_consolidated(spark, folder))
+    return tax.bag_levy_report(read_consolidated(spark, folder), rules)
 
 
-def mandate_settlement(spark: SparkSession, folder: str) -> DataFrame:
+def mandate_settlement(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """What was collected for third parties per product and day, with a running balance."""
-    return tax.mandate_settlement(read_consolidated(spark, folder))
+    return tax.mandate_settlement(read_consolidated(spark, folder), rules)
 
 
 def product_rate_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,10 +56,12 @@ def top_discounted_products(spark: SparkSession, folder: str, top: int = 10) ->
     return sales.top_discounted_products(read_consolidated(spark, folder), products, top)
 
 
-def payment_means_summary(spark: SparkSession, folder: str) -> DataFrame:
+def payment_means_summary(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each store's monthly takings by the tax authority's means of payment."""
     lists = read_tables(spark, folder, "tender_types", "authority_codes")
-    return sales.payment_means_summary(read_tenders(spark, folder), *lists)
+    return sales.payment_means_summary(read_tenders(spark, folder), *lists, rules=rules)
 
 
 def approx_ticket_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,24 +69,29 @@ def approx_ticket_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return sales.ticket_quantiles(read_consolidated(spark, folder))
 
 
-def customer_statements(spark: SparkSession, folder: str) -> DataFrame:
+def customer_statements(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each identified customer's monthly purchases and VAT."""
     scans = read_clustered_scans(spark, folder)
-    return customers.customer_statements(scans, read_tenders(spark, folder))
+    return customers.customer_statements(scans, read_tenders(spark, folder), rules)
 
 
-def approx_customer_reach(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def approx_customer_reach(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Write a sketch per store and month, and estimate distinct customers at every level."""
-    sketches = write_reach_sketches(read_tenders(spark, folder), open_output(spark, output))
+    sketches = write_reach_sketches(read_tenders(spark, folder), open_output(spark, output), rules)
     return customer_reach(sketches)
 
 
-def till_day_close(spark: SparkSession, folder: str) -> DataFrame:
+def till_day_close(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each till's daily tickets, invoice numbers, sales and tenders."""
     return tills.till_day_close(
         read_clustered_scans(spark, folder),
         read_tenders(spark, folder),
         read_fiscal_numbers(spark, folder),
+        rules,
     )
 
 
@@ -117,10 +125,12 @@ def remote_tender_totals(
     return tills.tender_totals_by_store(tenders, read_table(spark, folder, "stores"))
 
 
-def invoice_arithmetic_audit(spark: SparkSession, folder: str) -> DataFrame:
+def invoice_arithmetic_audit(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The invoice totals that disagree with the invoice's own lines, taxes or allowances."""
-    lines = read_sold_lines(spark, folder)
-    return audits.invoice_arithmetic_audit(lines, read_tenders(spark, folder))
+    lines = read_sold_lines(spark, folder, rules)
+    return audits.invoice_arithmetic_audit(lines, read_tenders(spark, folder), rules)
 
 
 def scan_vat_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,9 @@
 -- uses: tax_by_rate
 SELECT
     fecha, almacen, terminal, trx,
-    taxable_amount::VARCHAR AS taxable_amount, tax_amount::VARCHAR AS tax_amount,
-    tax_percent, tax_scheme_id, tax_scheme_name,
-    '' AS unit_code, '' AS unit_count, '' AS unit_currency, '' AS per_unit_amount
+    'COP' AS taxableAmountCurrency, taxable_amount::VARCHAR AS taxableAmountValue,
+    'COP' AS taxAmountCurrency, tax_amount::VARCHAR AS taxAmountValue,
+    tax_scheme_id AS taxSchemeId, tax_scheme_name AS taxSchemeName, tax_percent AS taxPercent,
+    '' AS baseUnitMeasureUnitCode, '' AS baseUnitMeasureValue,
+    '' AS perUnitAmoutCurrencyCode, '' AS perUnitAmoutValue
 FROM tax_by_rate

@@ -6,7 +6,7 @@ When an invoice looks wrong, these show at which step it went wrong.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.config import DEFAULT_RULES
+from tillbook.config import DEFAULT_RULES, Rules
 from tillbook.functions import fiscal, headers
 from tillbook.functions.dates import dashed_date
 from tillbook.functions.document import Layout
@@ -16,10 +16,11 @@ from tillbook.functions.money import amount_text, exact
 from tillbook.functions.payloads import JSON, XML
 from tillbook.functions.records import labels_where, named
 from tillbook.functions.styles import AS_TEXT
-from tillbook.functions.totals import GOODS_AMOUNTS, allowance_total, printed_rate
+from tillbook.functions.totals import GOODS_AMOUNTS, allowance_total
 from tillbook.jobs import inbox
 from tillbook.jobs.json_documents import JSON_DOCUMENTS, store_json_invoices
-from tillbook.jobs.xml_documents import XML_DOCUMENTS, load_xml_documents
+from tillbook.jobs.xml_documents import load_xml_documents
+from tillbook.jobs.xml_store import read_documents
 from tillbook.operators import changes, context, lines, tenders, totals, validation
 from tillbook.operators.changes import DOCUMENT_ID
 from tillbook.operators.joins import look_up, stack
@@ -91,60 +92,66 @@ def format_amounts(spark: SparkSession, folder: str) -> DataFrame:
     return read_consolidated(spark, folder).select(*_LINE, *named(printed))
 
 
-def describe_products(spark: SparkSession, folder: str) -> DataFrame:
+def describe_products(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each line with each description that the catalogue has for it."""
-    return read_sold_lines(spark, folder).select(*_LINE, "description")
+    return read_sold_lines(spark, folder, rules).select(*_LINE, "description")
 
 
-def classify_lines(spark: SparkSession, folder: str) -> DataFrame:
+def classify_lines(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Whether each line is own or mandate goods, excluded from VAT, or the bag."""
-    classified = lines.classify_lines(read_consolidated(spark, folder))
+    classified = lines.classify_lines(read_consolidated(spark, folder), rules)
     return classified.select(*_LINE, "indicat3", "kind", "vat_excluded", "is_bag")
 
 
-def number_lines(spark: SparkSession, folder: str) -> DataFrame:
+def number_lines(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The number that each line gets within its ticket."""
-    return blocks.detail_lines(spark, folder).select(*TICKET, "line_no", "codigo", "description")
+    detail = blocks.detail_lines(spark, folder, rules)
+    return detail.select(*TICKET, "line_no", "codigo", "description")
 
 
-def own_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
+def own_invoice_lines(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The printed lines of the store's own goods."""
-    return lines.invoice_lines(blocks.detail_lines(spark, folder).where(F.col("kind") == OWN))
+    detail = blocks.detail_lines(spark, folder, rules)
+    return lines.invoice_lines(detail.where(F.col("kind") == OWN))
 
 
-def mandate_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
+def mandate_invoice_lines(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The printed lines of goods sold for third parties, and of the bag levy."""
-    return lines.invoice_lines(blocks.detail_lines(spark, folder).where(F.col("kind") == MANDATE))
+    detail = blocks.detail_lines(spark, folder, rules)
+    return lines.invoice_lines(detail.where(F.col("kind") == MANDATE))
 
 
-def nest_lines(spark: SparkSession, folder: str) -> DataFrame:
+def nest_lines(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each printed line under the document's keys, with its tax and discount entries inside."""
-    line = Layout(AS_TEXT, DEFAULT_RULES).line(F.col).alias("line")
-    printed = lines.printed_lines(blocks.detail_lines(spark, folder))
+    line = Layout(AS_TEXT, rules).line(F.col).alias("line")
+    printed = lines.printed_lines(blocks.detail_lines(spark, folder, rules))
     return printed.select(*TICKET, line).select(*TICKET, "line.*")
 
 
-def order_lines(spark: SparkSession, folder: str) -> DataFrame:
+def order_lines(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each ticket's line ids in the order in which its invoice lists them."""
     hot = has_hot_group(read_scans(spark, folder), TICKET)
-    ordered = lines.order_lines(blocks.detail_lines(spark, folder), hot)
+    ordered = lines.order_lines(blocks.detail_lines(spark, folder, rules), hot)
     return ordered.select(*TICKET, "position", "line_id")
 
 
-def line_counts(spark: SparkSession, folder: str) -> DataFrame:
+def line_counts(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How many lines each ticket prints."""
-    return totals.line_counts(read_sold_lines(spark, folder))
+    return totals.line_counts(read_sold_lines(spark, folder, rules))
 
 
-def tax_entries(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ticket's tax summary as it is printed."""
-    by_rate = totals.rate_totals(read_sold_lines(spark, folder))
-    return by_rate.select(*TICKET, *named(printed_rate(F.col, AS_TEXT)))
+def tax_entries(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each ticket's tax summary under the document's keys."""
+    by_rate = totals.rate_totals(read_sold_lines(spark, folder, rules))
+    entry = Layout(AS_TEXT, rules).rate(F.struct(*by_rate.columns)).alias("entry")
+    return by_rate.select(*TICKET, entry).select(*TICKET, "entry.*")
 
 
-def classify_tenders(spark: SparkSession, folder: str) -> DataFrame:
+def classify_tenders(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Whether each tender is a payment, an expense discount or a change adjustment."""
-    classified = tenders.classify_tenders(read_tenders(spark, folder))
+    classified = tenders.classify_tenders(read_tenders(spark, folder), rules)
     return classified.select(*TICKET, "medio_pago", "valor", "kind")
 
 
@@ -155,15 +162,15 @@ def name_tenders(spark: SparkSession, folder: str) -> DataFrame:
     return listed.select(*TICKET, *tenders.PAYMENT_KEY, "valor")
 
 
-def tender_totals(spark: SparkSession, folder: str) -> DataFrame:
+def tender_totals(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """What each ticket paid by each means of payment."""
     types = read_table(spark, folder, "tender_types")
-    return tenders.tender_totals(read_tenders(spark, folder), types)
+    return tenders.tender_totals(read_tenders(spark, folder), types, rules)
 
 
-def number_payments(spark: SparkSession, folder: str) -> DataFrame:
+def number_payments(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The number that each means of payment gets within its ticket."""
-    return tenders.number_payments(tender_totals(spark, folder)).drop("amount")
+    return tenders.number_payments(tender_totals(spark, folder, rules)).drop("amount")
 
 
 def transaction_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,55 +185,59 @@ def clean_customer_ids(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select(*TICKET, "numero_cliente", "customer")
 
 
-def issue_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+def issue_timestamps(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The date and time that each tender would put on its invoice."""
-    timed = tenders.with_header_key(read_tenders(spark, folder))
+    timed = tenders.with_header_key(read_tenders(spark, folder), rules)
     return timed.select(*TICKET, dashed_date(F.col("fecha")).alias("issue_date"), "issue_time")
 
 
-def _combined(spark: SparkSession, folder: str) -> DataFrame:
-    return totals.combine_totals(totals.class_totals(read_sold_lines(spark, folder)))
+def _combined(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return totals.combine_totals(totals.class_totals(read_sold_lines(spark, folder, rules)))
 
 
-def combine_totals(spark: SparkSession, folder: str) -> DataFrame:
+def combine_totals(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each own class of a ticket with lines, next to the ticket's mandate goods."""
     amounts = {
         f"{side}_{name}": F.col(side)[name] for side in ("own", "mandate") for name in GOODS_AMOUNTS
     }
-    per_class = _combined(spark, folder).withColumn("own", F.explode_outer("own"))
+    per_class = _combined(spark, folder, rules).withColumn("own", F.explode_outer("own"))
     return per_class.select(*TICKET, "own.own_class", *named(amounts))
 
 
-def allowance_base(spark: SparkSession, folder: str) -> DataFrame:
+def allowance_base(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The gross amount that the allowances of each ticket with own goods are a share of."""
-    with_own_goods = _combined(spark, folder).where(F.size("own") > 0)
+    with_own_goods = _combined(spark, folder, rules).where(F.size("own") > 0)
     return totals.with_allowance_base(with_own_goods).select(*TICKET, "allowance_base")
 
 
-def allowance_candidates(spark: SparkSession, folder: str) -> DataFrame:
+def allowance_candidates(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The distinct amounts of which the largest becomes each allowance. Zero is always one."""
-    tickets = allowance_base(spark, folder).select(*TICKET)
+    tickets = allowance_base(spark, folder, rules).select(*TICKET)
     kinds = ["expense", "change"]
     zeros = tickets.select(*TICKET, F.explode(F.lit(kinds)), exact(F.lit(0)))
-    tendered = classify_tenders(spark, folder).where(F.col("kind").isin(kinds))
+    tendered = classify_tenders(spark, folder, rules).where(F.col("kind").isin(kinds))
     offered = tendered.join(tickets, list(TICKET), "left_semi").select(*TICKET, "kind", "valor")
     return offered.union(zeros).distinct()
 
 
-def expense_allowance(spark: SparkSession, folder: str) -> DataFrame:
+def expense_allowance(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each ticket's largest discount that is booked as an expense."""
-    return blocks.document_allowances(spark, folder).where(F.col("kind") == "expense").drop("kind")
+    allowances = blocks.document_allowances(spark, folder, rules)
+    return allowances.where(F.col("kind") == "expense").drop("kind")
 
 
-def change_allowance(spark: SparkSession, folder: str) -> DataFrame:
+def change_allowance(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each ticket's largest adjustment of the change."""
-    return blocks.document_allowances(spark, folder).where(F.col("kind") == "change").drop("kind")
+    allowances = blocks.document_allowances(spark, folder, rules)
+    return allowances.where(F.col("kind") == "change").drop("kind")
 
 
-def allowance_totals(spark: SparkSession, folder: str) -> DataFrame:
+def allowance_totals(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The sum of the two allowances of each ticket that has them."""
-    with_own_goods = _combined(spark, folder).where(F.size("own") > 0)
-    allowed = totals.with_allowances(with_own_goods, read_tenders(spark, folder))
+    with_own_goods = _combined(spark, folder, rules).where(F.size("own") > 0)
+    allowed = totals.with_allowances(with_own_goods, read_tenders(spark, folder), rules)
     return allowed.select(*TICKET, allowance_total(F.col("allowances")).alias("allowance_total"))
 
 
@@ -236,12 +247,13 @@ def resolution_notes(spark: SparkSession, folder: str) -> DataFrame:
     return read_fiscal_numbers(spark, folder).select(*TICKET, note)
 
 
-def attach_context(spark: SparkSession, folder: str) -> DataFrame:
+def attach_context(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each set of totals with each invoice number and store listing, withheld tickets included."""
     return context.attach_context(
-        blocks.monetary_totals(spark, folder),
+        blocks.monetary_totals(spark, folder, rules),
         read_fiscal_numbers(spark, folder),
         read_table(spark, folder, "stores"),
+        rules,
     )
 
 
@@ -280,18 +292,23 @@ def assign_document_ids(spark: SparkSession, folder: str) -> DataFrame:
     return inbox.with_new_ids(ids.where(F.isnull(DOCUMENT_ID)), inbox.highest_id(stored, ids))
 
 
-def write_json_documents(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def write_json_documents(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The whole JSON document table once the new invoices have been stored in it."""
     written, stored = open_output(spark, output), read_table(spark, folder, "json_documents")
-    store_json_invoices(PointOfSale.read(spark, folder), stored, written)
+    store_json_invoices(PointOfSale.read(spark, folder), stored, written, rules)
     return written.read(JSON_DOCUMENTS)
 
 
-def write_xml_documents(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def write_xml_documents(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The whole XML document table once the submissions have been applied to it."""
     written = open_output(spark, output)
-    load_xml_documents(*read_tables(spark, folder, "document_inbox", "document_changes"), written)
-    return written.read(XML_DOCUMENTS)
+    submissions, history = read_tables(spark, folder, "document_inbox", "document_changes")
+    load_xml_documents(submissions, history, written, rules)
+    return read_documents(written.snapshot())
 
 
 def audit_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -299,6 +316,8 @@ def audit_log(spark: SparkSession, folder: str) -> DataFrame:
     return changes.audit_log(read_changes(spark, folder)).distinct()
 
 
-def collapse_notifications(spark: SparkSession, folder: str) -> DataFrame:
+def collapse_notifications(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """What the streamed notification feed should hold, worked out in one batch."""
-    return changes.collapse_notifications(changes.notifications(read_changes(spark, folder)))
+    return changes.collapse_notifications(changes.notifications(read_changes(spark, folder), rules))

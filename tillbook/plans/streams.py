@@ -5,7 +5,9 @@ Run again with the same ``output``, a plan takes up only the files that have arr
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.plans.common import open_output, read_registry
+from tillbook.config import DEFAULT_RULES, Rules
+from tillbook.jobs import xml_documents, xml_store
+from tillbook.plans.common import open_output, read_registry, read_tables
 from tillbook.sources.schemas import FEEDS
 from tillbook.sources.tables import PointOfSale, stream_table, with_ticket_key
 from tillbook.streaming import alerts, customers, documents, invoices, sessions, vat
@@ -24,36 +26,55 @@ def document_audit_log(spark: SparkSession, folder: str, output: str | None = No
     """The append-only log of every insert and update of an XML invoice."""
     written = open_output(spark, output)
     documents.start_audit_log(_changes(spark, folder), written).awaitTermination()
-    return written.read(documents.AUDIT_LOG)
+    return written.read(xml_store.AUDIT_LOG).drop("origin")
 
 
-def new_document_feed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def new_document_feed(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The announcements of XML invoices that are new or ready to be sent."""
     written = open_output(spark, output)
-    documents.start_document_feed(_changes(spark, folder), written).awaitTermination()
-    return written.read(documents.DOCUMENT_FEED)
+    documents.start_document_feed(_changes(spark, folder), written, rules=rules).awaitTermination()
+    return written.read(xml_store.DOCUMENT_FEED).drop("origin")
 
 
 def current_documents(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The up-to-date XML invoice table."""
     written = open_output(spark, output)
     documents.start_current_documents(_changes(spark, folder), written).awaitTermination()
-    return documents.read_current_documents(written)
+    return xml_store.read_documents(written.snapshot())
+
+
+def xml_document_store(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Apply the changes, then the submissions, to one table, log and feed; report on each id."""
+    written, changes = open_output(spark, output), _changes(spark, folder)
+    await_all(
+        documents.start_current_documents(changes, written),
+        documents.start_audit_log(changes, written),
+        documents.start_document_feed(changes, written, rules=rules),
+    )
+    submissions, history = read_tables(spark, folder, "document_inbox", "document_changes")
+    xml_documents.load_xml_documents(submissions, history, written, rules)
+    return xml_store.store_report(written.snapshot())
 
 
 def stream_stalled_documents(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """An alert for each announced document that nobody picked up within an hour."""
     written = open_output(spark, output)
-    alerts.start_stalled_documents(_changes(spark, folder), written).awaitTermination()
+    alerts.start_stalled_documents(_changes(spark, folder), written, rules=rules).awaitTermination()
     return written.read(alerts.STALLED_DOCUMENTS)
 
 
-def stream_retry_bursts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_retry_bursts(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The hours in which many documents had to be sent again."""
     written = open_output(spark, output)
-    alerts.start_retry_bursts(_changes(spark, folder), written).awaitTermination()
+    alerts.start_retry_bursts(_changes(spark, folder), written, rules=rules).awaitTermination()
     return alerts.read_retry_bursts(written)
 
 
@@ -65,12 +86,14 @@ def stream_range_alerts(spark: SparkSession, folder: str, output: str | None = N
     return written.read(alerts.RANGE_ALERTS)
 
 
-def stream_invoices(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_invoices(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Keep each ticket's latest invoice JSON, and list its key figures."""
     written = open_output(spark, output)
     sales = PointOfSale.read(spark, folder, [_feed(spark, folder, feed) for feed in FEEDS])
-    invoices.start_invoices(sales, written).awaitTermination()
-    return invoices.live_invoice_figures(written)
+    invoices.start_invoices(sales, written, rules=rules).awaitTermination()
+    return invoices.read_live_invoices(written).drop("json_texto")
 
 
 def stream_ticket_readiness(
@@ -83,31 +106,34 @@ def stream_ticket_readiness(
     return invoices.read_ticket_readiness(written)
 
 
-def stream_hourly_vat(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_hourly_vat(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Hourly base, VAT and bag levy per store and rate."""
     written = open_output(spark, output)
     scans = stream_table(spark, folder, "pos_scans")
-    await_all(vat.start_hourly_vat(scans, written), vat.start_scans_set_aside(scans, written))
+    totals = vat.start_hourly_vat(scans, written, rules=rules)
+    await_all(totals, vat.start_scans_set_aside(scans, written))
     return written.read(vat.HOURLY_VAT)
 
 
 def stream_customer_eligibility(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """One answer per ticket and customer on whether an electronic invoice may be sent."""
     written = open_output(spark, output)
     tenders, registry = _feed(spark, folder, "tenders"), read_registry(spark, folder)
-    customers.start_customer_eligibility(tenders, registry, written).awaitTermination()
+    customers.start_customer_eligibility(tenders, registry, written, rules=rules).awaitTermination()
     return written.read(customers.ELIGIBILITY_ANSWERS)
 
 
 def approx_heavy_customers(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The customer numbers that are used suspiciously often."""
     written = open_output(spark, output)
     tenders = stream_table(spark, folder, "tenders")
-    customers.start_heavy_customers(tenders, written).awaitTermination()
+    customers.start_heavy_customers(tenders, written, rules=rules).awaitTermination()
     return customers.read_heavy_customers(written)
 
 

@@ -12,7 +12,7 @@ from tillbook.functions.money import exact, money, or_zero, share, total, vat_wi
 from tillbook.functions.records import named, struct_of
 from tillbook.functions.text import product_key
 from tillbook.operators.joins import look_up, stack
-from tillbook.operators.tenders import ticket_headers
+from tillbook.operators.tenders import largest_allowances, ticket_headers
 from tillbook.operators.totals import class_totals, combine_totals, with_legal_totals
 from tillbook.reports.tills import TOLERANCE
 
@@ -39,9 +39,10 @@ def invoice_arithmetic_audit(
     combined = combine_totals(
         class_totals(lines, *named(sums)), *(total(name).alias(name) for name in sums)
     )
-    deductions = ("expense_discount", "change_adjustment")
+    largest = largest_allowances(rules)
+    deductions = ("expense_discount", "change_adjustment", *largest)
     lone_headers = (
-        ticket_headers(tenders, rules)
+        ticket_headers(tenders, rules, *named(largest))
         .groupBy(*TICKET)
         .agg(F.count("*").alias("headers"), *(F.max(name).alias(name) for name in deductions))
         .where(F.col("headers") == 1)
@@ -57,7 +58,7 @@ def invoice_arithmetic_audit(
         for rule, (stated, computed) in checks.items()
     ]
     return (
-        with_legal_totals(lone_headers, combined.where(F.size("own") == 1), tenders, rules)
+        with_legal_totals(lone_headers, combined.where(F.size("own") == 1))
         .select(*TICKET, F.inline(F.array(*results)))
         .withColumn("difference", money(F.col("stated") - F.col("computed")))
         .where(F.abs("difference") * 100 > 1)

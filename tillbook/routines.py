@@ -2,6 +2,7 @@
 
     SELECT * FROM payment_code('41');
     SELECT * FROM eligibility('12345678');
+    SELECT * FROM eligibility('12345678', '01', '7');  -- store and till do not matter
     SELECT * FROM invoice('20230209', '01', '1', '11');
     SELECT t.valor, p.* FROM tenders t, LATERAL payment_code(t.medio_pago) p;
 
@@ -20,7 +21,6 @@ from tillbook.operators.lookups import (
     merged_registry,
     payment_code_matches,
 )
-from tillbook.operators.pages import Paging
 from tillbook.operators.tickets import assemble_tickets
 from tillbook.sources.files import Folder
 from tillbook.sources.schemas import SCHEMAS
@@ -36,7 +36,9 @@ PAYMENT_CODE = """
 """
 
 ELIGIBILITY = f"""
-    CREATE OR REPLACE TEMPORARY FUNCTION eligibility(customer STRING) RETURNS TABLE RETURN
+    CREATE OR REPLACE TEMPORARY FUNCTION eligibility(
+        customer STRING, store STRING DEFAULT NULL, till STRING DEFAULT NULL
+    ) RETURNS TABLE RETURN
     SELECT
         request.asked AS document,
         registered.document IS NOT NULL AS eligible,
@@ -69,7 +71,7 @@ def register_sql(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES)
     present = [name for name in SCHEMAS if Folder(spark, folder).exists(f"{name}.parquet")]
     tables = {name: read_table(spark, folder, name) for name in present}
     # Measuring would read the whole history now, for the sake of calls that ask for one ticket.
-    tickets = assemble_tickets(PointOfSale.read(spark, folder), rules, paging=Paging.NEVER)
+    tickets = assemble_tickets(PointOfSale.read(spark, folder), rules, measure=False)
     derived = {
         "payment_code_matches": payment_code_matches(
             tables["tender_types"], tables["authority_codes"], rules

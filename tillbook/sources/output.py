@@ -139,8 +139,8 @@ class Commit(Snapshot):
         """Add rows to the table.
 
         ``columns``, if given, are written in place of the rows' own, for output that is much larger
-        than what it is made from. The rows, which should be cheap to read twice, are first spread
-        evenly over the tasks.
+        than what it is made from. Such rows are not shuffled, so each task should hold rows of
+        only a few partitions.
         """
         written = self._write(table, table.combine(rows) if table.combine else rows, columns)
         if table.key or table.combine:
@@ -165,39 +165,42 @@ class Commit(Snapshot):
             return rows
         return without(rows, self.read(table, table.partitions_of(rows)).select(*identity))
 
-    def replace(
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Replace the partitions of the rows."""
+        written = self._write(table, rows)
+        writes = self._tables[table.name]["partitions"]
+        for partition in written:
+            writes[partition] = writes[partition][-1:]
+
+    def merge(
         self,
         table: Table,
         rows: DataFrame,
-        scope: DataFrame | None = None,
+        replacing: DataFrame,
         columns: Sequence[Column | str] = (),
     ) -> None:
-        """Replace the partitions of the rows, and empty any others that ``scope`` falls in."""
-        if scope is not None and self.has(table):
-            self._forget(table, table.partitions_of(scope))
-        written = self._write(table, rows, columns)
-        writes = self._tables[table.name]["partitions"]
-        for partition in written:
-            writes[partition] = writes[partition][-1:]
+        """Remove what matches ``replacing`` and add the rows, with ``columns`` as in ``append``.
 
-    def merge(self, table: Table, rows: DataFrame, replacing: DataFrame) -> None:
-        """Remove what matches ``replacing`` and add the rows, rewriting only their partitions."""
+        Only the partitions of ``replacing`` are rewritten, and one that it covers is not read.
+        """
         if self.has(table):
-            touched = table.partitions_of(replacing)
-            rows = without(self.read(table, touched), replacing).unionByName(rows)
-            self._forget(table, touched)
-        self._write(table, rows)
-
-    def _forget(self, table: Table, partitions: Iterable[str]) -> None:
-        for partition in partitions:
-            self._tables[table.name]["partitions"].pop(partition, None)
+            touched, by = table.partitions_of(replacing), table.partitioning
+            mixed = [it for it in touched if not (by and by.holds_one_value(it, replacing.columns))]
+            spared = without(self.read(table, mixed), replacing)
+            for partition in touched:
+                self._tables[table.name]["partitions"].pop(partition, None)
+            if not columns:
+                rows = spared.unionByName(rows)
+            elif mixed:
+                self._write(table, spared, spared.columns)
+        self._write(table, rows, columns)
 
     def _write(
         self, table: Table, rows: DataFrame, columns: Sequence[Column | str] = ()
     ) -> list[str]:
         """Write the rows, note the write under each partition, and name those partitions."""
         by = [table.partitioning.name] if table.partitioning else []
-        rows = _arranged(table, rows, evenly=bool(columns)).select(*(columns or rows.columns), *by)
+        rows = _arranged(table, rows, shuffle=not columns).select(*(columns or rows.columns), *by)
 
         path = self.new_path(table.name)
         writer = rows.write.format(table.format).options(**table.options).partitionBy(*by)
@@ -211,20 +214,13 @@ class Commit(Snapshot):
         return written
 
 
-def _arranged(table: Table, rows: DataFrame, evenly: bool) -> DataFrame:
-    """Shuffle and sort the rows, so that a small partition is one file and a large one several.
-
-    Ranges also give each task the same share of rows, at the price of reading them twice.
-    """
+def _arranged(table: Table, rows: DataFrame, shuffle: bool) -> DataFrame:
+    """Sort the rows, after a shuffle that makes a small partition one file and a large several."""
     if table.partitioning is None:
         return rows.sortWithinPartitions(*table.sort_by) if table.sort_by else rows
     by = table.partitioning.name
     rows = rows.withColumn(by, table.partitioning.value())
-    if evenly:
-        # Many equal rows are told apart by the fixed partition that they come from.
-        spread = rows.repartitionByRange(by, *table.sort_by, F.spark_partition_id())
-    else:
-        spread = rows.hint("rebalance", by)
+    spread = rows.hint("rebalance", by) if shuffle else rows
     return spread.sortWithinPartitions(by, *table.sort_by)
 
 

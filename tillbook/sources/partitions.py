@@ -1,37 +1,48 @@
 """How the rows of a written table are divided among folders."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import month_of
+from tillbook.functions.dates import is_calendar_date, month_of
 
 BLOCK_SIZE = 1_000_000
 BLOCK_FOLDERS = 1024
+GARBLED_DATE_FOLDERS = 16
+_GARBLED = "odd-"
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Folders named ``<name>=<value>``. Their number follows the calendar, or is fixed."""
+    """Folders named ``<name>=<value>``. Their number follows the calendar, or is fixed.
+
+    ``column`` names one of which each folder, but for those of garbled dates, holds a single value.
+    """
 
     name: str
     value: Callable[[], Column]
+    column: str | None = None
 
     def folders_of(self, rows: DataFrame) -> list[str]:
         """The folders that the rows belong in."""
         values = rows.select(self.value()).distinct().collect()
         return sorted(f"{self.name}={value}" for (value,) in values)
 
+    def holds_one_value(self, folder: str, columns: Sequence[str]) -> bool:
+        """Whether all rows of a folder agree in the columns."""
+        return list(columns) == [self.column] and not folder.startswith(f"{self.name}={_GARBLED}")
+
 
-def _folder_name(date: Column) -> Column:
-    """Business dates are unchecked text, so anything but a few digits gets a safe name."""
-    odd = F.coalesce(F.concat(F.lit("odd-"), F.md5(date)), F.lit("undated"))
-    return F.when(date.rlike(r"\A[0-9]{1,8}\z"), date).otherwise(odd)
+def _folder_name(period: Column) -> Column:
+    """Business dates are unchecked text, so those that are no date share a few folders."""
+    fecha = F.col("fecha")
+    garbled = F.concat(F.lit(_GARBLED), F.pmod(F.xxhash64(fecha), GARBLED_DATE_FOLDERS))
+    return F.when(is_calendar_date(fecha), period).otherwise(garbled)
 
 
-BY_BUSINESS_DATE = Partitioning("business_date", lambda: _folder_name(F.col("fecha")))
+BY_BUSINESS_DATE = Partitioning("business_date", lambda: _folder_name(F.col("fecha")), "fecha")
 BY_BUSINESS_MONTH = Partitioning("business_month", lambda: _folder_name(month_of(F.col("fecha"))))
 
 

@@ -40,6 +40,11 @@ SCHEMAS = {
         transaccion string, terminal string, tienda_pos string, estado int,
         observaciones string, fecha_proceso timestamp_ntz
     """,
+    "refund_links": """
+        enlace_id bigint, fecha_pos string, almacen_pos string, terminal string,
+        transaccion string, fecha_venta string, almacen_venta string, terminal_venta string,
+        transaccion_venta string, motivo string, fecha_carga timestamp_ntz
+    """,
 }
 
 # The columns in which each feed from the tills holds date, store, till and transaction.

@@ -1,7 +1,9 @@
 """The source tables: ``<folder>/<name>.parquet``, each a file or a folder of files."""
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,10 @@ from tillbook.functions.keys import TICKET, TicketSelection, ticket_key
 from tillbook.functions.records import named
 from tillbook.sources.schemas import FEEDS, SCHEMAS, TICKET_COLUMNS
 
+LISTS = ("products", "stores", "tender_types")
+# A filter on more days than this would skip too little to be worth collecting them.
+_MAX_DAYS_IN_FILTER = 4000
+
 
 class SchemaMismatch(ValueError):
     """A source table lacks a declared column, or holds it in another type."""
@@ -94,10 +100,14 @@ class PointOfSale:
     def read(
         cls, spark: SparkSession, folder: str, feeds: Sequence[DataFrame] = ()
     ) -> "PointOfSale":
-        """The six tables of a source folder, or its three lists with ``feeds`` from elsewhere."""
+        """The six tables of a source folder, or its three lists with ``feeds`` from elsewhere.
+
+        A table of another shape raises ``SchemaMismatch``.
+        """
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(partial(check_schema, spark, folder), LISTS if feeds else FEEDS + LISTS))
         feeds = feeds or [read_feed(spark, folder, feed) for feed in FEEDS]
-        lists = [read_table(spark, folder, name) for name in ("products", "stores", "tender_types")]
-        return cls(*feeds, *lists)
+        return cls(*feeds, *(read_table(spark, folder, name) for name in LISTS))
 
     @property
     def feeds(self) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -121,8 +131,9 @@ class PointOfSale:
 
     def of_tickets(self, tickets: DataFrame) -> "PointOfSale":
         """The same tables, with only the given tickets. Only their business days are read."""
-        days = [day.fecha for day in tickets.select("fecha").distinct().collect()]
-        on_those_days = F.col("fecha").isin(days)
+        days = [day.fecha for day in tickets.select("fecha").distinct().take(_MAX_DAYS_IN_FILTER)]
+        is_complete = len(days) < _MAX_DAYS_IN_FILTER
+        on_those_days = F.col("fecha").isin(days) if is_complete else F.lit(True)
         return self.narrowed(
             lambda feed: feed.where(on_those_days).join(tickets, list(TICKET), "left_semi")
         )

@@ -1,57 +1,49 @@
 """Keeps the audit log, the notification feed and the XML invoice table from the change feed."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.config import DEFAULT_RULES, Rules
-from tillbook.operators.changes import (
-    DOCUMENT_ID,
-    audit_log,
-    latest_changes,
-    not_deleted,
-    notifications,
+from tillbook.jobs.xml_store import (
+    AUDIT_LOG,
+    CHANGE_FEED,
+    DOCUMENT_FEED,
+    XML_DOCUMENTS,
+    versions_of,
 )
+from tillbook.operators.changes import audit_log, notifications
 from tillbook.sources.output import Commit, OutputFolder, Table
-from tillbook.sources.partitions import by_blocks_of
 from tillbook.streaming.runner import kept, start, start_appending
 
-AUDIT_LOG = Table("audit_log", by_blocks_of("seq"), sort_by=("seq",))
-DOCUMENT_FEED = Table("document_feed", by_blocks_of("txn_id"))
-# Deletes stay in this table, so that an older change that arrives late cannot undo them.
-LATEST_CHANGES = Table("latest_changes", by_blocks_of(DOCUMENT_ID), combine=latest_changes)
-
 
 def start_audit_log(
     changes: DataFrame, output: OutputFolder, every: str | None = None
 ) -> StreamingQuery:
     """Log every insert and update once, however often and however late it is delivered."""
-
-    def apply(entries: DataFrame, commit: Commit) -> None:
-        with kept(entries):
-            commit.append_new(AUDIT_LOG, entries, ["seq"])
-
-    return start(AUDIT_LOG.name, audit_log(changes), output, apply, every)
+    return _start_adding(AUDIT_LOG, audit_log(changes), ["seq"], output, every)
 
 
 def start_document_feed(
     changes: DataFrame, output: OutputFolder, every: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Announce each document once per transaction, even if the transaction spans batches."""
-
-    def apply(announced: DataFrame, commit: Commit) -> None:
-        with kept(announced):
-            commit.append_new(DOCUMENT_FEED, announced, ["txn_id", "payload"])
-
-    return start(DOCUMENT_FEED.name, notifications(changes, rules), output, apply, every)
+    announced = notifications(changes, rules)
+    return _start_adding(DOCUMENT_FEED, announced, ["txn_id", "payload"], output, every)
 
 
 def start_current_documents(
     changes: DataFrame, output: OutputFolder, every: str | None = None
 ) -> StreamingQuery:
-    """Merge the changes into the table that ``read_current_documents`` gives."""
-    return start_appending(LATEST_CHANGES, changes.drop("txn_id", "txn_ts"), output, every)
+    """Merge the changes into the XML invoice table."""
+    return start_appending(XML_DOCUMENTS, versions_of(changes), output, every)
+
 
+def _start_adding(
+    table: Table, rows: DataFrame, identity: list[str], output: OutputFolder, every: str | None
+) -> StreamingQuery:
+    def apply(batch: DataFrame, commit: Commit) -> None:
+        with kept(batch):
+            commit.append_new(table, batch, ["origin", *identity])
 
-def read_current_documents(output: OutputFolder) -> DataFrame:
-    """The XML invoice table as of the last whole batch."""
-    return not_deleted(output.read(LATEST_CHANGES))
+    return start(table.name, rows.withColumn("origin", F.lit(CHANGE_FEED)), output, apply, every)

@@ -13,15 +13,16 @@ from tillbook.functions.money import or_zero
 from tillbook.functions.styles import AS_TEXT
 from tillbook.operators.invoices import as_json, invoice_summaries
 from tillbook.operators.joins import look_up, stack
-from tillbook.operators.pages import is_first_page
 from tillbook.operators.tickets import assemble_tickets
 from tillbook.sources.output import Commit, OutputFolder, Table
 from tillbook.sources.partitions import BY_BUSINESS_DATE
+from tillbook.sources.scratch import staged
 from tillbook.sources.tables import PointOfSale
-from tillbook.streaming.runner import kept, start, start_appending
+from tillbook.streaming.runner import start, start_appending
 
 # The feeds, in the order of PointOfSale.feeds.
 _FEEDS = ("scan", "tender", "fiscal")
+_LAST_DELIVERY = "received_rows.last_delivery"
 
 
 def _sum_arrivals(arrivals: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def _sum_arrivals(arrivals: DataFrame) -> DataFrame:
 
 TICKET_ARRIVALS = Table("ticket_arrivals", BY_BUSINESS_DATE, combine=_sum_arrivals)
 RECEIVED_ROWS = Table("received_rows", BY_BUSINESS_DATE, sort_by=TICKET)
-LIVE_INVOICES = Table("live_invoices", BY_BUSINESS_DATE, key=TICKET, sort_by=(*TICKET, "page"))
+LIVE_INVOICES = Table("live_invoices", BY_BUSINESS_DATE, key=TICKET, sort_by=TICKET)
 
 
 def start_invoices(
@@ -46,16 +47,13 @@ def start_invoices(
     """
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        commit.append(RECEIVED_ROWS, batch)
-        with kept(commit.added(RECEIVED_ROWS).select(*TICKET).distinct()) as touched:
-            days = commit.read(RECEIVED_ROWS, RECEIVED_ROWS.partitions_of(touched))
-            rows = look_up(days, touched, TICKET, "left_semi")
-            scans, tenders, fiscal_numbers = (
-                rows.where(F.col("feed") == feed).select(*TICKET, f"{feed}.*") for feed in _FEEDS
-            )
-            so_far = replace(sales, scans=scans, tenders=tenders, fiscal_numbers=fiscal_numbers)
-            with kept(assemble_tickets(so_far, rules)) as tickets:
-                commit.append(LIVE_INVOICES, tickets, _invoice_columns(rules))
+        rows = _rows_of_touched_tickets(batch, commit)
+        scans, tenders, fiscal_numbers = (
+            rows.where(F.col("feed") == feed).select(*TICKET, f"{feed}.*") for feed in _FEEDS
+        )
+        so_far = replace(sales, scans=scans, tenders=tenders, fiscal_numbers=fiscal_numbers)
+        tickets = assemble_tickets(so_far, rules, by_day=True)
+        commit.append(LIVE_INVOICES, tickets, _invoice_columns(rules))
 
     def tagged(feed: str, rows: DataFrame) -> DataFrame:
         values = F.struct(*rows.drop(*TICKET).columns)
@@ -69,26 +67,29 @@ def read_live_invoices(output: OutputFolder) -> DataFrame:
     return output.read(LIVE_INVOICES).where(F.col("invoice_count") > 0)
 
 
-def live_invoice_figures(output: OutputFolder) -> DataFrame:
-    """The key figures of each invoiced ticket, in one row even if it is written in pages."""
-    return (
-        read_live_invoices(output)
-        .where(is_first_page())
-        .groupBy(*TICKET)
-        .agg(
-            F.sum("invoice_count").alias("invoice_count"),
-            F.min("invoice_id").alias("invoice_id"),
-            F.max("line_count").alias("line_count"),
-            F.max("payable_amount").alias("payable_amount"),
-        )
-    )
+def _rows_of_touched_tickets(batch: DataFrame, commit: Commit) -> DataFrame:
+    """Store a batch, and give its rows together with the earlier rows of its tickets.
+
+    Of the days that it touches only the keys are searched. Whole rows are read just from the
+    deliveries in which a key was found; Parquet's statistics skip the files of all others.
+    """
+    delivery = commit.notes[_LAST_DELIVERY] = commit.notes.get(_LAST_DELIVERY, 0) + 1
+    commit.append(RECEIVED_ROWS, batch.withColumn("delivery", F.lit(delivery).cast("bigint")))
+    arrived = commit.added(RECEIVED_ROWS)
+    if delivery == 1:
+        return arrived
+
+    touched = staged(arrived.select(*TICKET).distinct())
+    days = commit.read(RECEIVED_ROWS, RECEIVED_ROWS.partitions_of(touched))
+    earlier = look_up(days.where(F.col("delivery") < delivery), touched, TICKET, "left_semi")
+    deliveries = [row.delivery for row in earlier.select("delivery").distinct().collect()]
+    return arrived.unionByName(staged(earlier.where(F.col("delivery").isin(deliveries))))
 
 
 def _invoice_columns(rules: Rules) -> list[Column | str]:
     summaries = invoice_summaries(rules)
     return [
         *TICKET,
-        "page",
         F.size("invoices").cast("bigint").alias("invoice_count"),
         F.array_min(summaries["invoice_id"]).alias("invoice_id"),
         "line_count",

@@ -24,6 +24,8 @@ SESSION = (*TILL, "session_start")
 
 TICKET_SLOTS = Table("ticket_slots", by_day_of("slot"))
 TILL_SESSIONS = Table("till_sessions", by_day_of("session_start"))
+# For each day, the days on which the sessions began that have lasted into it.
+SESSION_DAYS = Table("session_days", combine=lambda rows: rows.distinct())
 
 
 def ticket_slots(tenders: DataFrame) -> DataFrame:
@@ -73,7 +75,9 @@ def start_till_sessions(
             if commit.has(TILL_SESSIONS):
                 _revise_sessions(slots, commit)
             else:
-                commit.replace(TILL_SESSIONS, till_sessions(slots))
+                with kept(till_sessions(slots)) as sessions:
+                    commit.replace(TILL_SESSIONS, sessions)
+                    _note_days(sessions, commit)
 
     timed = tenders.select(*TICKET, "fecha_hora", "valor")
     return start(TILL_SESSIONS.name, timed, output, apply, every)
@@ -89,13 +93,20 @@ def _revise_sessions(slots: DataFrame, commit: Commit) -> None:
     def on_reached_days(sessions: DataFrame) -> DataFrame:
         return _per_day(sessions, *span).join(reached, till_day, "left_semi").drop("day").distinct()
 
-    outdated = on_reached_days(commit.read(TILL_SESSIONS))
+    starts = commit.read(SESSION_DAYS).join(reached, "day", "left_semi")
+    outdated = on_reached_days(commit.read(TILL_SESSIONS, TILL_SESSIONS.partitions_of(starts)))
     with kept(_per_day(outdated, *span).select(*till_day).union(reached).distinct()) as days:
         partitions = TICKET_SLOTS.partitions_of(days.withColumnRenamed("day", "slot"))
         stored = commit.read(TICKET_SLOTS, partitions).withColumn("day", F.col("slot").cast("date"))
         nearby = look_up(stored, days, till_day, "left_semi")
         with kept(on_reached_days(till_sessions(nearby))) as revised:
             commit.merge(TILL_SESSIONS, revised, replacing=outdated.select(*SESSION))
+            _note_days(revised, commit)
+
+
+def _note_days(sessions: DataFrame, commit: Commit) -> None:
+    days = _per_day(sessions, F.col("session_start"), F.col("last_sale"))
+    commit.append(SESSION_DAYS, days.select("day", F.col("session_start").cast("date")))
 
 
 def _per_day(rows: DataFrame, first: Column, last: Column) -> DataFrame:
