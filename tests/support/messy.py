@@ -43,7 +43,7 @@ class Dice(Random):
 
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:
-    """Rows for all twelve source tables."""
+    """Rows for all thirteen source tables."""
     dice = Dice(seed)
     tickets = [_ticket(dice) for _ in range(160)]
     tables = {
@@ -59,9 +59,18 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
     }
     for name, rows in _rare_tickets().items():
         tables[name] += rows
+    tables["refund_links"] = [_link(dice, tickets, number) for number in range(400)]
     return tables
 
 
+def _link(dice: Dice, tickets: list[dict], number: int) -> dict:
+    refund, sale = dice.choices(tickets, k=2)
+    parts = [ticket[part] for ticket in (refund, sale) for part in ("day", "store", "till", "trx")]
+    columns = """fecha_pos almacen_pos terminal transaccion
+        fecha_venta almacen_venta terminal_venta transaccion_venta"""
+    return {"enlace_id": number, **dict(zip(columns.split(), parts))}
+
+
 def _rare_tickets() -> dict[str, list[dict]]:
     """Cases too rare to leave to chance: one spoiled by a late tender, one without a time."""
     sale = {"fecha_pos": DAYS[0], "fecha_carga": datetime(2023, 1, 31, 23)}

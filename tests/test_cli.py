@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from tests.support.compare import assert_same_rows, stated
+from tests.support.tables import scan, write_tables
 from tillbook.cli import build_parser, commands, main
 
 
@@ -33,3 +34,10 @@ def test_issuing_one_day(spark, messy, tmp_path):
     assert_same_rows(spark.read.parquet(register), expected)
     (day,) = tmp_path.glob("output/invoices/*/business_date=*")
     assert day.name == "business_date=20230209"
+
+
+def test_business_rules_are_options(spark, tmp_path):
+    folder, saved = write_tables(tmp_path / "tables", pos_scans=[scan()]), str(tmp_path / "saved")
+    main(["tax-by-rate", folder, "--bag-code", "101", "--change-tenders", "9", "--save", saved])
+    (rate,) = spark.read.parquet(saved).collect()
+    assert (rate.taxable_amount, rate.tax_amount) == (0, 10000)

@@ -1,24 +1,23 @@
 """One key with a large share of the rows is spread over tasks, and changes no result."""
 
-import json
-from collections import Counter
-from collections.abc import Iterator
 from random import Random
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_same_rows, rows_of, stated, ticket_of
+from tests.support.compare import assert_same_rows, rows_of, stated
 from tests.support.tables import fiscal_number, scan, tender, write_tables
-from tillbook.jobs.json_documents import UNSTORABLE_TICKETS
-from tillbook.operators import pages
+from tillbook.jobs.issue import read_invoices
+from tillbook.operators import long_tickets
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import broadcast_if_small, look_up
 from tillbook.operators.ordering import OrderedGroups, with_serial
 from tillbook.operators.skew import MAX_GROUP_ROWS_SETTING, has_hot_group
-from tillbook.plans import blocks, documents, invoicing, reports, streams
+from tillbook.plans import blocks, documents, invoicing, reports, steps, streams
+from tillbook.routines import register_sql
 from tillbook.sources.output import OutputFolder
+from tillbook.streaming.invoices import read_live_invoices
 
 
 @pytest.fixture
@@ -52,6 +51,10 @@ def test_sliced_groups_equal_a_window(skewed, configure):
     "plan",
     [
         blocks.detail_lines,
+        blocks.monetary_totals,
+        blocks.mandate_totals,
+        blocks.invoice_attributes,
+        documents.rejection_causes,
         documents.document_status_history,
         documents.document_content_changes,
         documents.status_transition_times,
@@ -67,54 +70,84 @@ def test_sliced_groups_equal_a_window(skewed, configure):
 )
 def test_plans_when_groups_count_as_hot(spark, messy, configure, monkeypatch, side_by_side, plan):
     configure(MAX_GROUP_ROWS_SETTING, 2)
-    monkeypatch.setattr(pages, "PAGE_LINES", 2)
+    monkeypatch.setattr(long_tickets, "SLICE_LINES", 2)
     side_by_side(lambda plan: assert_same_rows(plan(spark, messy), stated(messy, plan.__name__)))
 
 
-def test_pages_add_up_to_the_whole_invoices(spark, messy, configure, monkeypatch):
-    def invoices() -> Iterator[tuple]:
-        for row in rows_of(invoicing.invoice_json(spark, messy)):
-            yield from ((ticket_of(row), row["page"], it) for it in json.loads(row["json_texto"]))
+def test_no_threshold_changes_an_invoice(spark, messy, configure, monkeypatch):
+    whole = rows_of(invoicing.invoice_json(spark, messy))
+    configure(MAX_GROUP_ROWS_SETTING, 2)
+    monkeypatch.setattr(long_tickets, "SLICE_LINES", 3)
+    assert_same_rows(invoicing.invoice_json(spark, messy), whole)
+
+
+def lines_of(rows, name: str, path: str = "$[0].lines"):
+    return rows.select(F.json_array_length(F.get_json_object(name, path)))
+
+
+def from_issued_files(spark, folder: str, output: str):
+    invoicing.issue_invoices(spark, folder, output)
+    invoices = read_invoices(OutputFolder(spark, output)).select(F.inline("invoices"))
+    return invoices.select(F.size("lines"))
+
+
+def from_the_document_table(spark, folder: str, output: str):
+    return lines_of(steps.write_json_documents(spark, folder, output), "json_texto")
+
+
+def from_the_stream(spark, folder: str, output: str):
+    streams.stream_invoices(spark, folder, output)
+    return lines_of(read_live_invoices(OutputFolder(spark, output)), "json_texto")
+
 
-    whole = list(invoices())
-    configure(MAX_GROUP_ROWS_SETTING, 2 * pages.Paging.EARLY.value)
-    monkeypatch.setattr(pages, "PAGE_LINES", 3)
-    printed = Counter((ticket, page, json.dumps(invoice)) for ticket, page, invoice in invoices())
-    paged = {ticket for ticket, page, _ in printed if page}
-    assert {None, 1, 4} <= {page for _, page, _ in printed}
+def from_the_nested_table(spark, folder: str, output: str):
+    return invoicing.nested_invoice_table(spark, folder, output).select(F.size("lines"))
+
+
+def from_a_request(spark, folder: str, output: str):
+    return lines_of(invoicing.find_invoices(spark, folder), "document", "$.lines")
+
+
+def from_sql(spark, folder: str, output: str):
+    register_sql(spark, folder)
+    return lines_of(spark.sql("SELECT * FROM invoice()"), "document", "$.lines")
+
+
+@pytest.mark.parametrize(
+    "line_counts",
+    [
+        from_issued_files,
+        from_the_document_table,
+        from_the_stream,
+        from_the_nested_table,
+        from_a_request,
+        from_sql,
+    ],
+)
+def test_a_very_long_ticket_gives_one_whole_invoice(spark, tmp_path, side_by_side, line_counts):
+    def check(line_counts):
+        folder = write_tables(
+            tmp_path / line_counts.__name__,
+            pos_scans=[scan(codigo=str(n)) for n in range(25_001)],
+            tenders=[tender()],
+            fiscal_numbers=[fiscal_number()],
+            stores=[{"numero": "002"}],
+        )
+        assert line_counts(spark, folder, f"{folder}/output").collect() == [(25_001,)]
 
-    expected = Counter()
-    for ticket, _, invoice in whole:
-        if ticket not in paged or "lines" not in invoice:
-            expected[ticket, 1 if ticket in paged else None, json.dumps(invoice)] += 1
-            continue
-        for page, start in enumerate(range(0, len(invoice["lines"]), 3), 1):
-            part = invoice | {"lines": invoice["lines"][start : start + 3]}
-            expected[ticket, page, json.dumps(part)] += 1
-    assert printed == expected
+    side_by_side(check)
 
 
-def test_headers_and_numbers_that_multiply_get_a_row_each(spark, configure, tmp_path):
-    configure(MAX_GROUP_ROWS_SETTING, 1000)
+def test_headers_and_numbers_that_multiply_are_stored_as_one_document(spark, tmp_path):
     folder = write_tables(
         tmp_path,
         pos_scans=[scan()],
-        tenders=[tender(numero_cliente=f"1{n}") for n in range(5)],
-        fiscal_numbers=[fiscal_number(consecutivo_fiscal=str(n)) for n in range(5)],
+        tenders=[tender(numero_cliente=f"1{n}") for n in range(224)],
+        fiscal_numbers=[fiscal_number(consecutivo_fiscal=str(n)) for n in range(224)],
         stores=[{"numero": "002"}],
     )
-    rows = invoicing.invoice_json(spark, folder).collect()
-    assert [(row.page, row.invoice_count) for row in rows] == [(1, 1)] * 25
-    assert len({row.json_texto for row in rows}) == 25
-
-
-def test_a_ticket_too_large_to_store_is_set_aside_once(spark, messy, configure, tmp_path):
-    configure(MAX_GROUP_ROWS_SETTING, 10)
-    added = rows_of(invoicing.store_json_invoices(spark, messy, str(tmp_path)))
-    refused = rows_of(OutputFolder(spark, str(tmp_path)).read(UNSTORABLE_TICKETS))
-    assert added and ["long:json_texto"] in [row["reasons"] for row in refused]
-    decided = Counter(map(ticket_of, added + refused))
-    assert {decided[ticket_of(row)] for row in stated(messy, "tickets_to_store")} == {1}
+    (stored,) = invoicing.store_json_invoices(spark, folder).collect()
+    assert stored.invoice_count == 224 * 224
 
 
 def test_the_probe_tells_a_hot_group_from_large_ones(spark, configure):

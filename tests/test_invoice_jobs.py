@@ -12,12 +12,13 @@ import pytest
 from tests.support.compare import assert_same_rows, rows_of, stated, ticket_of
 from tests.support.faults import stopped
 from tests.support.messy import DAYS
-from tests.support.tables import write_tables
+from tests.support.tables import fiscal_number, scan, tender, write_tables
 from tillbook.functions.keys import TICKET
 from tillbook.jobs.backfill import FINISHED_DAYS
 from tillbook.jobs.issue import INVOICES, WITHHELD_TICKETS, read_invoices
 from tillbook.jobs.json_documents import UNSTORABLE_TICKETS
 from tillbook.jobs.land import LANDED
+from tillbook.operators.tickets import assemble_tickets
 from tillbook.plans import invoicing, steps
 from tillbook.sources.output import OutputFolder
 from tillbook.sources.schemas import FEEDS
@@ -68,6 +69,53 @@ def test_rerunning_a_day_or_a_store_replaces_just_that(spark, messy, messy_rows,
     assert_same_output(spark, output, issued)
 
 
+def sales_of(folder: Path, *tickets: tuple[str, str, str]) -> str:
+    """Tables with a sound ticket for each date, store and transaction."""
+    keys = [({"fecha_pos": date, "almacen_pos": store}, trx) for date, store, trx in tickets]
+    return write_tables(
+        folder,
+        pos_scans=[scan(trx=trx, **key) for key, trx in keys],
+        tenders=[tender(transaccion=trx, **key) for key, trx in keys],
+        fiscal_numbers=[fiscal_number(nro_transaccion=trx, **key) for key, trx in keys],
+        stores=[{"numero": "001"}, {"numero": "002"}],
+    )
+
+
+def test_a_plain_reader_finds_each_current_ticket_once(spark, tmp_path):
+    def listed() -> list[tuple]:
+        folders = max((tmp_path / "output/current/invoices").glob("*.txt")).read_text().split()
+        files = [file for it in folders for file in Path(it.removeprefix("file:")).glob("*.gz")]
+        texts = [line for file in files for line in gzip.decompress(file.read_bytes()).splitlines()]
+        return sorted((it["fecha"], it["almacen"], it["trx"]) for it in map(json.loads, texts))
+
+    tickets = [(DAYS[0], "01", "0001"), (DAYS[0], "02", "0001"), (DAYS[0], "02", "0002")]
+    tickets.append((DAYS[1], "02", "0001"))
+    folder, output = sales_of(tmp_path / "all", *tickets), str(tmp_path / "output")
+    for _ in range(2):
+        invoicing.issue_invoices(spark, folder, output)
+    assert listed() == tickets
+
+    just_one = sales_of(tmp_path / "one", tickets[1])
+    invoicing.issue_invoices(spark, just_one, output, date=DAYS[0], store="02")
+    assert listed() == [tickets[0], tickets[1], tickets[3]]
+
+
+def test_storing_a_new_day_assembles_only_that_day(spark, tmp_path, monkeypatch, configure, capsys):
+    def explained(sales, *arguments, **options):
+        tickets = assemble_tickets(sales, *arguments, **options)
+        tickets.explain()
+        return tickets
+
+    old, new, output = (DAYS[0], "01", "0001"), (DAYS[1], "01", "0001"), str(tmp_path / "output")
+    invoicing.store_json_invoices(spark, sales_of(tmp_path / "before", old), output)
+    configure("spark.sql.maxMetadataStringLength", 10_000)
+    monkeypatch.setattr("tillbook.jobs.json_documents.assemble_tickets", explained)
+    added = invoicing.store_json_invoices(spark, sales_of(tmp_path / "after", old, new), output)
+    assert [row.fecha for row in added.collect()] == [DAYS[1]]
+    assert capsys.readouterr().out.count(f"EqualTo(fecha_pos,{DAYS[1]})") == 3
+    assert len(list(Path(output).glob("json_documents/*/calendar_day=2024-03-15"))) == 2
+
+
 def test_a_backfill_resumes_where_it_stopped(spark, messy, issued, tmp_path):
     output = OutputFolder(spark, str(tmp_path))
     with stopped(tmp_path, at_commit=2):
@@ -155,11 +203,12 @@ def test_landing_a_date_again_replaces_only_that_date(spark, messy, messy_rows,
     assert_same_rows(from_landed, expected)
 
 
-def test_landing_refuses_a_table_of_another_shape(spark, tmp_path):
+@pytest.mark.parametrize("job", [invoicing.land_pos_history, invoicing.issue_invoices])
+def test_a_table_of_another_shape_is_refused(spark, tmp_path, job):
     folder = write_tables(tmp_path / "tables")
     (file,) = Path(folder, "tenders.parquet").iterdir()
     table = pq.read_table(file).drop_columns("cuotas")
     pq.write_table(table.set_column(5, "valor", table["valor"].cast("double")), file)
     with pytest.raises(SchemaMismatch, match="tenders: valor .* double; cuotas .* missing"):
-        invoicing.land_pos_history(spark, folder, str(tmp_path / "output"))
+        job(spark, folder, str(tmp_path / "output"))
     assert not (tmp_path / "output").exists()

@@ -6,7 +6,8 @@ from tests.support.compare import assert_same_rows, stated
 from tests.support.faults import stopped
 from tests.support.tables import add_file, submission, write_tables
 from tillbook.jobs.json_documents import JSON_DOCUMENTS, JSON_INBOX
-from tillbook.jobs.xml_documents import SUBMISSION_FEED, SUBMISSION_LOG, XML_INBOX
+from tillbook.jobs.xml_documents import XML_INBOX
+from tillbook.jobs.xml_store import AUDIT_LOG, DOCUMENT_FEED
 from tillbook.operators.changes import DOCUMENT_FIELDS
 from tillbook.plans import documents, steps
 from tillbook.sources.output import OutputFolder
@@ -84,10 +85,10 @@ def test_xml_submissions(spark, messy, messy_rows, inbox, tmp_path):
     def written(table, *columns: str) -> list[tuple]:
         return sorted(OutputFolder(spark, str(tmp_path)).read(table).select(*columns).collect())
 
-    assert written(SUBMISSION_LOG, "seq", "id_transaccion") == [
+    assert written(AUDIT_LOG, "seq", "id_transaccion") == [
         (each["envio_id"], each["stored_id"]) for each in receipts if each["stored_id"]
     ]
-    assert written(SUBMISSION_FEED, "txn_id", "payload") == [
+    assert written(DOCUMENT_FEED, "txn_id", "payload") == [
         (each["envio_id"], str(each["stored_id"])) for each in receipts if each["notified"]
     ]
     assert written(XML_INBOX.refused, "envio_id") == [

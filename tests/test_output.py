@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support.faults import stopped
 from tillbook.sources import output as output_module
 from tillbook.sources.output import OutputFolder, Table, WriteConflict
-from tillbook.sources.partitions import BY_BUSINESS_DATE
+from tillbook.sources.partitions import BY_BUSINESS_DATE, GARBLED_DATE_FOLDERS
 
 PLAIN = Table("plain")
 DAILY = Table("daily", BY_BUSINESS_DATE)
@@ -57,12 +57,23 @@ def test_replacing_touches_only_its_partitions_and_spares_readers(output, rows,
         commit.append(DAILY, rows("('1', 'a', 1), ('', 'a', 1), ('../x', 'a', 1), (NULL, 'a', 1)"))
     reader, files = output.read(DAILY), set(Path(tmp_path).rglob("*"))
     with output.commit() as commit:
-        commit.replace(DAILY, rows("('1', 'b', 2)"), scope=rows("('../x', 'any', 0)"))
+        days = rows("('1', 'any', 0), ('../x', 'any', 0)").select("fecha")
+        commit.merge(DAILY, rows("('1', 'b', 2)"), replacing=days)
     assert content(output.read(DAILY)) == [("", "a", 1), ("1", "b", 2), (None, "a", 1)]
     assert reader.count() == 4
     assert files <= set(Path(tmp_path).rglob("*"))
 
 
+def test_garbled_dates_share_a_few_folders_and_are_replaced_singly(spark, output):
+    garbled = spark.range(200).select(F.format_string("day %d", "id").alias("fecha"), "id")
+    with output.commit() as commit:
+        commit.append(DAILY, garbled)
+        again = garbled.where("id = 7").withColumn("id", -F.col("id"))
+        commit.merge(DAILY, again, again.select("fecha"), again.columns)
+    assert len(output.snapshot().folders(DAILY)) == GARBLED_DATE_FOLDERS
+    assert sorted(row.id for row in output.read(DAILY).collect()) == [-7, *range(7), *range(8, 200)]
+
+
 def test_merging_removes_and_adds(output, rows):
     with output.commit() as commit:
         commit.append(DAILY, rows("('1', 'a', 1), ('1', NULL, 1), ('2', 'a', 1), ('3', 'a', 1)"))

@@ -25,13 +25,27 @@ def plan_of(capsys, configure):
 def test_invoices_read_each_table_once_and_stay_in_the_jvm(spark, sample, plan_of):
     plan = plan_of(invoicing.invoice_json(spark, sample))
     assert plan.count("FileScan") == 6
-    # Each feed is shuffled by ticket, and only the tenders once before that, to be summed.
-    shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*trx[^)]*)\)", plan)
-    assert sorted(keys.count("#") for keys in shuffles) == [4, 4, 4, 7]
+    # Each feed is shuffled by day and lot, and only the tenders once before that, to be summed.
+    shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*fecha[^)]*)\)", plan)
+    assert sorted(keys.count("#") for keys in shuffles) == [2, 2, 2, 7]
     assert "SortMergeJoin" not in plan
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize(
+    "query", [invoicing.ticket_exceptions, blocks.mandate_totals, blocks.monetary_totals]
+)
+def test_flat_totals_read_scans_and_tenders_once(spark, sample, plan_of, query):
+    plan = plan_of(query(spark, sample))
+    assert plan.count("pos_scans.parquet") == plan.count("tenders.parquet") == 1
+
+
+def test_sql_merges_scans_into_lines_before_it_gathers_a_ticket(spark, sample, plan_of):
+    register_sql(spark, sample)
+    plan = plan_of(spark.sql("SELECT * FROM invoice('20230209')"))
+    assert re.search(r"Exchange hashpartitioning\([^)]*codigo", plan)
+
+
 def test_a_request_reaches_all_three_scans(spark, sample, plan_of):
     register_sql(spark, sample)
     from_sql = spark.sql("SELECT * FROM invoice('20230209', '01', '1', '11')")

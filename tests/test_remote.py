@@ -3,32 +3,44 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.tables import write_tables
+from tillbook import Rules
+from tillbook.jobs.issue import read_invoices
+from tillbook.plans import invoicing
 from tillbook.plans.reports import remote_tender_totals
 from tillbook.reports.tills import tender_totals_by_store
+from tillbook.sources.output import OutputFolder
 from tillbook.sources.remote import RemoteTable
+from tillbook.sources.schemas import FEEDS
 from tillbook.sources.tables import read_table
 
 URL = "jdbc:derby:memory:tills"
 
 
-@pytest.fixture(scope="module")
-def tenders(spark, messy):
-    """The tenders that the database holds, with some whose store has a trailing space."""
-    rows = read_table(spark, messy, "tenders")
-    rows = rows.union(rows.where("almacen_pos = '02'").withColumn("almacen_pos", F.lit("01 ")))
-    java = spark._jvm.java
+def put_in_database(rows: DataFrame, table: str) -> None:
+    java = rows.sparkSession._jvm.java
     java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    rows.write.jdbc(f"{URL};create=true", "loaded")
+    rows.write.jdbc(f"{URL};create=true", f"loaded_{table}")
     columns = ", ".join(
         f'CAST("{name}" AS VARCHAR(99)) AS {name}' if kind == "string" else f'"{name}" AS {name}'
         for name, kind in rows.dtypes
     )
     connection = java.sql.DriverManager.getConnection(URL)
-    connection.createStatement().execute(f"CREATE VIEW pagos AS SELECT {columns} FROM loaded")
+    view = f"CREATE VIEW {table} AS SELECT {columns} FROM loaded_{table}"
+    connection.createStatement().execute(view)
     connection.close()
+
+
+@pytest.fixture(scope="module")
+def tenders(spark, messy):
+    """The tenders that the database holds, with some whose store has a trailing space."""
+    rows = read_table(spark, messy, "tenders")
+    rows = rows.union(rows.where("almacen_pos = '02'").withColumn("almacen_pos", F.lit("01 ")))
+    put_in_database(rows, "pagos")
     return rows
 
 
@@ -53,3 +65,19 @@ def test_the_database_applies_the_filter(spark, tenders, capsys):
     RemoteTable(URL, "pagos").read(spark, "tenders", date="20230209").explain("formatted")
     pushed = "*GreaterThanOrEqual(FECHA_POS,20230209), *LessThanOrEqual(FECHA_POS,20230209)"
     assert pushed in capsys.readouterr().out
+
+
+def test_invoices_from_the_database_equal_those_from_files(spark, messy, messy_rows, tmp_path):
+    for table in (*FEEDS, "stores", "tender_types"):
+        put_in_database(read_table(spark, messy, table), table)
+    products = write_tables(tmp_path / "products", products=messy_rows["products"])
+    local, remote = (str(tmp_path / name) for name in ("local", "remote"))
+    options = {"store": "01", "till": "1", "rules": Rules(bag_code="101")}
+
+    register = invoicing.remote_invoices(spark, products, URL, remote, **options)
+    expected = invoicing.issue_invoices(spark, messy, local, store="01", rules=options["rules"])
+    of_till = F.col("terminal") == "001"
+    assert_same_rows(register.select(expected.columns), rows_of(expected.where(of_till)))
+    written = rows_of(read_invoices(OutputFolder(spark, remote)))
+    assert written
+    assert_same_rows(read_invoices(OutputFolder(spark, local)).where(of_till), written)

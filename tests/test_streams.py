@@ -2,13 +2,14 @@
 
 from collections import Counter
 from datetime import timedelta
+from pathlib import Path
 from random import Random
 
 import pytest
 
 from tests.support.compare import assert_same_rows, stated
 from tests.support.faults import stopped
-from tests.support.tables import SOLD_AT, add_file, change, tender, write_tables
+from tests.support.tables import SOLD_AT, add_file, change, scan, tender, write_tables
 from tillbook.plans import streams
 from tillbook.sources.output import OutputFolder
 from tillbook.sources.schemas import FEEDS
@@ -86,6 +87,25 @@ def test_a_late_tender_joins_sessions_that_span_days(spark, tmp_path):
     assert sessions_after(150) == [(1, 1), (300, 1)]
 
 
+@pytest.mark.parametrize("plan", [streams.stream_invoices, streams.stream_till_sessions])
+def test_a_batch_opens_no_unrelated_day(spark, tmp_path, side_by_side, plan):
+    def check(plan):
+        folder = write_tables(tmp_path / plan.__name__, pos_scans=[scan()], tenders=[tender()])
+        output = Path(folder, "output")
+        plan(spark, folder, str(output))
+        earlier_files = list(output.glob("*/*/*=2024*15/*.parquet"))
+        assert len(earlier_files) == 2
+        for file in earlier_files:
+            file.write_text("deliberately unreadable")
+
+        later = tender(fecha_pos="20240320", fecha_hora=SOLD_AT + timedelta(days=5))
+        add_file(folder, "tenders", [later])
+        plan(spark, folder, str(output))
+        assert len(list(output.glob("*/*/*=2024*20"))) == 2
+
+    side_by_side(check)
+
+
 def test_heavy_customers_stay_within_their_bounds(spark, tmp_path):
     uses = Counter({"1": 3000, "2": 101, "3": 70, "4": 45} | {str(n): 1 for n in range(10, 16_800)})
     numbers = Random(3).sample(list(uses.elements()), uses.total())
