@@ -30,7 +30,7 @@ def table(spark: SparkSession, rows: Iterable[tuple], schema: str = DOCUMENTS) -
     """The rows in three partitions, with extra columns whose names invite a clash."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
     given = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
-    extras = (F.lit(name).alias(name) for name in CLASHING)
+    extras = (F.lit(name).alias(name) for name in CLASHING if name not in fields.names)
     return spark.createDataFrame(given).select("*", *extras).repartition(3)
 
 

@@ -157,9 +157,9 @@ def _scheduled(
     period = timetable.period
     slots = [slot for stream in timetable.slots for slot in stream]
     turns = pa.table({"turn": range(period), "period_slot": slots})
-    first_turn = F.lit(list(accumulate(timetable.weights, initial=0)))[F.col("stream")]
+    first_turn = F.get(F.lit(list(accumulate(timetable.weights, initial=0))), "stream")
     return (
-        placed.withColumn("weight", F.lit(timetable.weights)[F.col("stream")])
+        placed.withColumn("weight", F.get(F.lit(timetable.weights), "stream"))
         .withColumn("block", F.expr(f"start div {block_chars}"))
         .withColumn("turn", first_turn + F.col("block") % F.col("weight"))
         # A row for each slot of a period: MAX_PERIOD rows at most.
