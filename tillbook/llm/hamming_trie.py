@@ -56,13 +56,12 @@ def _small_subtries(
     A subtrie holds the fingerprints whose bits under ``mask`` equal ``prefix``.
     """
 
-    def blocks(varying: int) -> list[int]:
-        bits = [bit for bit in range(BITS) if varying >> bit & 1]
-        hands = (bits[first :: max_distance + 1] for first in range(max_distance + 1))
-        masks = [sum(1 << bit for bit in hand) for hand in hands]
-        return np.array(masks, np.uint64).view(np.int64).tolist()
+    @F.arrow_udf("array<bigint>")
+    def blocks_of(varying: pa.Array) -> pa.Array:
+        blocks = [_blocks(bits, max_distance + 1) for bits in varying.to_pylist()]
+        return pa.array(blocks, pa.list_(pa.int64()))
 
-    top_blocks = F.lit(blocks(-1)).cast("array<bigint>").alias("blocks")
+    top_blocks = F.lit(_blocks(-1, max_distance + 1)).cast("array<bigint>").alias("blocks")
     crowded = fingerprints.select("fingerprint", F.lit(0).cast("bigint").alias("mask"), top_blocks)
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
     while True:
@@ -80,10 +79,17 @@ def _small_subtries(
             yield members
             return
         yield members.join(large, _SUBTRIE, "left_anti").select(members.columns)
-        divided = large.select(*_SUBTRIE, F.udf(blocks, "array<bigint>")("varying").alias("blocks"))
+        divided = large.select(*_SUBTRIE, blocks_of("varying").alias("blocks"))
         crowded = staged(members.join(divided, _SUBTRIE))
 
 
+def _blocks(mask: int, count: int) -> list[int]:
+    """The bits of a mask, dealt out in turn to so many masks."""
+    bits = [bit for bit in range(BITS) if mask >> bit & 1]
+    masks = [sum(1 << bit for bit in bits[first::count]) for first in range(count)]
+    return np.array(masks, np.uint64).view(np.int64).tolist()
+
+
 def _join_subtries(
     max_distance: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
