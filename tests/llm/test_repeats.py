@@ -59,8 +59,8 @@ def test_the_sort_leaves_exactly_the_repeated_windows_in_order(data, depth):
     ("length", "options"),
     [
         (50, {}),
-        (50, {"crowd": 3, "bucket_bytes": 9000, "fan_out": 8}),
-        (7, {"crowd": 12}),
+        (50, {"crowded_share": 0.005, "bucket_bytes": 9000, "fan_out": 8}),
+        (7, {"crowded_share": 0.0005}),
         (1, {}),
     ],
 )

@@ -55,7 +55,7 @@ def remove_repeats(
     documents: DataFrame,
     length: int = 50,
     bucket_bytes: int = 1 << 24,
-    crowd: int = 1024,
+    crowded_share: float = 1 / _SHELVES,
     fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Cut from each document every ``length``-byte string that one with a smaller id also has.
@@ -68,14 +68,14 @@ def remove_repeats(
     A null text is empty, and texts of any length are searched whole. A repeat within one document,
     or between rows with the same id, is left alone. Every row gives a row; one whose id is null
     neither loses bytes nor makes others lose any. No documents give no rows, and other columns are
-    ignored. ``bucket_bytes`` (the text for each bucket), ``crowd`` (the runs from which an anchor
-    is crowded) and ``fan_out`` (see ``parcels``) shape the work but not the result.
+    ignored. ``bucket_bytes`` (the text for each bucket), ``crowded_share`` (the part of a bucket
+    that makes an anchor crowded) and ``fan_out`` (see ``parcels``) shape the work, not the result.
     """
     if length < 1:
         raise ValueError("length must be at least 1")
     texts = documents.select(doc_id(), utf8("text").alias("text"))
     passages = _passages(texts, length)
-    plan = _plan(passages, length, bucket_bytes, crowd, fan_out)
+    plan = _plan(passages, length, bucket_bytes, crowded_share, fan_out)
 
     tags = passages.mapInArrow(partial(_deal_tags, plan), PARCELS)
     candidates = _sifted(tags, plan.buckets, _shared_runs, ["doc_id"])
@@ -115,7 +115,9 @@ class _Plan:
         return crowded.take(np.searchsorted(crowded, anchors), mode="clip") == anchors
 
 
-def _plan(passages: DataFrame, length: int, bucket_bytes: int, crowd: int, fan_out: int) -> _Plan:
+def _plan(
+    passages: DataFrame, length: int, bucket_bytes: int, crowded_share: float, fan_out: int
+) -> _Plan:
     """Size the buckets, and find the crowded anchors with a probe. They take 8 MB at most."""
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,8 +125,11 @@ def _plan(passages: DataFrame, length: int, bucket_bytes: int, crowd: int, fan_o
             yield pa.record_batch({"anchor": _Runs(chunk, length).anchors.view(np.int64)})
 
     size = passages.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    partitions = shuffle_partitions(passages)
+    buckets = Buckets(partitions * (size // (bucket_bytes * partitions) + 1), fan_out)
     # A run is about a quarter of a window long.
-    crowd = max(crowd, 4 * size // length // _MAX_CROWDED)
+    runs = 4 * size / length
+    crowd = max(runs * crowded_share / buckets.count, runs / _MAX_CROWDED, 2)
     crowded = (
         passages.sample(min(2 * _SIGHTINGS / crowd, 1.0), seed=0)
         .mapInArrow(anchors, "anchor bigint")
@@ -135,8 +140,6 @@ def _plan(passages: DataFrame, length: int, bucket_bytes: int, crowd: int, fan_o
         .limit(_MAX_CROWDED)
         .toArrow()["anchor"]
     )
-    partitions = shuffle_partitions(passages)
-    buckets = Buckets(partitions * (size // (bucket_bytes * partitions) + 1), fan_out)
     in_order = np.sort(crowded.to_numpy().view(np.uint64))
     return _Plan(length, buckets, passages.sparkSession.sparkContext.broadcast(in_order))
 
