@@ -28,6 +28,8 @@ from tillbook.sources.scratch import staged
 
 CODEBOOK = "token_id bigint, count bigint, length bigint"
 DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, checkpoints array<bigint>, bits binary"
+# The plan of the files goes to every task, so files grow rather than exceed this number.
+MAX_FILES = 1 << 17
 # Large steps let many words share one look-up; small ones keep the coder's arrays in the cache.
 _TEXT_BYTES_PER_STEP = 1 << 22
 _CODER_BYTES_PER_STEP = 1 << 19
@@ -130,7 +132,7 @@ def _plan_files(
     tokens: DataFrame, codebook: pa.Table, tokens_per_file: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The least ``doc_id`` of each file but the first, and the number of ids before each file."""
-    files = int(codebook["count"].to_numpy().sum()) // tokens_per_file + 1
+    files = min(int(codebook["count"].to_numpy().sum()) // tokens_per_file + 1, MAX_FILES)
     plan = (
         tokens.select("doc_id", "n_tokens")
         .repartitionByRange(files, "doc_id")
