@@ -50,6 +50,11 @@ LAYOUTS = {
     "tiny article": "<div><p>{essay}</p></div><article><h1>{TITLE}</h1><p>{SHORT}</p></article>",
     "table in the article": """<div class="c"><p>{FIRST}</p><table><tr><td>{ITEM}<td>{SHORT}</table>
         <p>{SECOND}</p></div>""",
+    "headline in the title": """<title>A headline of some length - Site</title><div class="a">
+        <h1>Site</h1><p>{blurb}</p></div><div class="c"><header><h2>{TITLE}</h2></header>
+        <p>{THIRD}</div><div class="d"><h3>Your views</h3>{thread}</div>""",
+    "comments as articles": """<article><div class="post-header"><h1>{TITLE}</h1></div><p>{THIRD}
+        <section><article><p>{essay}</article><article><p>{blurb}</article></section></article>""",
     "no article": """<nav><ul>{menu}</ul></nav><div class="notice">{blurb}</div>""",
 }
 

@@ -144,8 +144,8 @@ def _lineage(element: Element | None) -> list[Element]:
 
 
 def _headline(blocks: list[Block]) -> Element | None:
-    """The first-level heading of an article, or else the longest: a short one may name the site."""
-    headings = [block for block in blocks if block.element.tag == "h1"]
+    """The candidate that is in an article, or else the longest: a short one may name the site."""
+    headings = [block for block in blocks if block.may_be_headline]
     best = max(headings, key=lambda h: (h.element.in_article, len(h.text)), default=None)
     return best and best.element
 
@@ -162,21 +162,30 @@ def _body_chars(elements: list[Element], blocks: list[Block]) -> Counter:
 
 
 def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """Drop suspect elements, but not a wrapper that holds the headline and most of the text."""
+    """Drop suspect elements, but not a wrapper of the article, nor a header of its paragraphs."""
     chars = _body_chars(elements, blocks)
-    wrappers = {
+    with_paragraphs = {block.element.parent for block in blocks if block.element.tag == "p"}
+    spared = {
         element
         for element in _lineage(_headline(blocks))
-        if 2 * chars[element] > chars[None] or element.tag == "article"
+        if 2 * chars[element] > chars[None]
+        or element.tag == "article"
+        or (element.tag == "header" and _heads(element.parent, with_paragraphs))
     }
     dropped = set()
     for element in elements:
-        is_wrapper = element in wrappers or element.tag in ("body", "main")
-        if element.parent in dropped or (element.suspect and not is_wrapper):
+        is_spared = element in spared or element.tag in ("body", "main")
+        if element.parent in dropped or (element.suspect and not is_spared):
             dropped.add(element)
     return [block for block in blocks if block.element not in dropped]
 
 
+def _heads(parent: Element, with_paragraphs: set[Element]) -> bool:
+    """Whether a header with this parent heads a text, and not the page."""
+    is_page = parent.tag in ("body", "html")
+    return parent.tag == "main" or (parent in with_paragraphs and not is_page)
+
+
 def _without_link_lists(paths: _PathTree, blocks: list[Block]) -> list[Block]:
     """Drop blocks that are mostly links, but not a headline, nor one paragraph among plain ones."""
     excess = Counter()
@@ -186,7 +195,7 @@ def _without_link_lists(paths: _PathTree, blocks: list[Block]) -> list[Block]:
         block
         for block in blocks
         if 2 * block.link_chars <= len(block.text)
-        or block.element.tag == "h1"
+        or block.may_be_headline
         or (block.element.tag not in CONTAINERS and excess[paths.path_of(block)] <= 0)
     ]
 
@@ -219,4 +228,4 @@ def _completed(blocks: list[Block], selected: list[bool], paths: _PathTree) -> l
     if _headline(article):
         return article
     above = blocks[max(places[0] - _HEADLINE_GAP - 1, 0) : places[0]]
-    return [block for block in above if block.element.tag == "h1"][-1:] + article
+    return [block for block in above if block.may_be_headline][-1:] + article

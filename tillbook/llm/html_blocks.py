@@ -41,6 +41,7 @@ _FURNITURE_WORDS = re.compile(
     r"replies|reply|share|sharing|side|sidebar|signup|social|sponsor[a-z]*|subscribe|toolbar|"
     r"topbar|widget)(?![a-z])"
 )
+_PAGE_HEADER = re.compile(r"(?<![\w-])(?:(?:global|main|page|site|top)[-_])?head(?:er)?(?![a-z])")
 _CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Eight digits are already beyond Unicode, and Python refuses to convert thousands.
@@ -52,7 +53,8 @@ class Element:
     """An element of a page.
 
     It is ``excluded`` if it or an ancestor is hidden, or has a tag that is never content. It is
-    ``suspect`` if it is a form or a page header, or if its names suggest furniture.
+    ``suspect`` if it is a form, a header outside an article or an article inside one, which is how
+    comments are marked up, or if its names suggest furniture.
     """
 
     tag: str
@@ -65,11 +67,15 @@ class Element:
 
 
 class Block(NamedTuple):
-    """A run of text with its white space collapsed, and the block element that holds it."""
+    """A run of text with its white space collapsed, and the block element that holds it.
+
+    It ``may_be_headline`` if it is a first-level heading, or a heading that the title quotes.
+    """
 
     element: Element
     text: str
     link_chars: int
+    may_be_headline: bool
 
 
 def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
@@ -89,6 +95,7 @@ class _BlockReader(HTMLParser):
         # Each open element, with the block element that its text belongs to.
         self._open = [(root, root)]
         self._open_tags = Counter()
+        self._title = ""
         self._pieces, self._link_chars = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -109,7 +116,7 @@ class _BlockReader(HTMLParser):
             tag,
             holder,
             excluded=outer.excluded or tag in _UNREAD or tag in _FURNITURE,
-            suspect=tag == "form" or (tag == "header" and not outer.in_article),
+            suspect=tag in ("form", "article" if outer.in_article else "header"),
             in_link=outer.in_link or (tag == "a" and "href" in attrs),
             in_article=outer.in_article or tag == "article",
         )
@@ -134,7 +141,9 @@ class _BlockReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element, _ = self._open[-1]
-        if not element.excluded:
+        if element.tag == "title":
+            self._title = self._title or " ".join(data.split())
+        elif not element.excluded:
             self._pieces.append(data)
             if element.in_link:
                 self._link_chars += len(" ".join(data.split()))
@@ -147,7 +156,9 @@ class _BlockReader(HTMLParser):
         """Make a block of the text read since the last one."""
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append(Block(self._open[-1][1], text, self._link_chars))
+                _, holder = self._open[-1]
+                is_title = holder.tag == "h1" or (holder.tag in HEADINGS and text in self._title)
+                self.blocks.append(Block(holder, text, self._link_chars, is_title))
             self._pieces, self._link_chars = [], 0
 
 
@@ -158,5 +169,5 @@ def _apply_attributes(element: Element, attrs: dict[str, str | None]) -> None:
     # The id of a heading is usually made from its words, and says nothing about its part.
     name = "" if element.tag in HEADINGS else name
     names = _CAMEL_HUMP.sub(" ", f"{classes} {name} {role}").lower()
-    is_page_header = "header" in names and not element.in_article
+    is_page_header = bool(_PAGE_HEADER.search(names)) and not element.in_article
     element.suspect |= is_page_header or bool(_FURNITURE_WORDS.search(names))
