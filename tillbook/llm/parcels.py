@@ -12,6 +12,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ class Buckets:
         """Make ``PARCELS`` of rows. The upper half of a row's 64-bit ``route`` picks its bucket."""
         bucket = ((rows["route"].to_numpy() >> 32) % self.count).astype(np.uint32)
         addressed = rows.drop_columns("route").append_column("bucket", [bucket])
-        return _packed(addressed, self._spans()[0])
+        return _packed(addressed, self._spans()[0], self.count)
 
     def deliver(
         self, parcels: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str
@@ -52,7 +53,7 @@ class Buckets:
 
         for span in self._spans()[1:]:
             in_order = moved(parcels).sortWithinPartitions("bucket")
-            parcels = in_order.mapInArrow(partial(_repack, span), PARCELS)
+            parcels = in_order.mapInArrow(partial(_repack, span, self.count), PARCELS)
         return moved(parcels).groupBy("partition", "bucket").applyInArrow(opened, schema)
 
     def _spans(self) -> list[int]:
@@ -63,10 +64,12 @@ class Buckets:
         return spans
 
 
-def _packed(rows: pa.Table, span: int) -> pa.Table:
-    """A parcel for each range of buckets. It goes to that of its first row, which spreads them."""
-    bucket = rows["bucket"].to_numpy()
-    ranges = bucket // span
+def _packed(rows: pa.Table, span: int, buckets: int) -> pa.Table:
+    """A parcel for each range of buckets, addressed to one of them by the sender's partition.
+
+    That spreads a range over tasks, and a task that is run again sends each row the same way.
+    """
+    ranges = rows["bucket"].to_numpy() // span
     order = np.argsort(ranges.astype(np.min_scalar_type(ranges.max(initial=0))), kind="stable")
     firsts, rows = np.flatnonzero(changes(ranges[order])), rows.take(order)
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
@@ -76,7 +79,8 @@ def _packed(rows: pa.Table, span: int) -> pa.Table:
         with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
             writer.write_table(rows[start:stop])
         contents.append(sink.getvalue().to_pybytes())
-    addresses = bucket[order[firsts]].astype(np.int64)
+    lowest = ranges[order[firsts]].astype(np.int64) * span
+    addresses = lowest + TaskContext.get().partitionId() % np.minimum(span, buckets - lowest)
     return pa.table({"bucket": addresses, "rows": pa.array(contents, pa.binary())})
 
 
@@ -86,6 +90,6 @@ def _unpacked(contents: pa.Array | pa.ChunkedArray) -> pa.Table:
     return pa.concat_tables(parts).combine_chunks()
 
 
-def _repack(span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _repack(span: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for parcels in chunks(batches, "rows", _BYTES_PER_REPACKING):
-        yield from _packed(_unpacked(parcels["rows"]), span).to_batches()
+        yield from _packed(_unpacked(parcels["rows"]), span, buckets).to_batches()

@@ -83,7 +83,9 @@ def remove_repeats(
     excerpts = _with_texts(texts, candidates, "inner").select(
         "doc_id", F.xxhash64("text").alias("digest"), "start", _excerpt(F.col("windows"), length)
     )
-    runs = excerpts.mapInArrow(partial(_deal_runs, plan), PARCELS)
+    # In a fixed order, so that a task that is run again settles the same copies.
+    in_order = excerpts.sortWithinPartitions("doc_id", "digest", "start")
+    runs = in_order.mapInArrow(partial(_deal_runs, plan), PARCELS)
     repeats = _sifted(runs, plan.buckets, partial(_sorted_by_shelf, length), ["doc_id", "digest"])
 
     by_document = repeats.groupBy("doc_id").agg(
