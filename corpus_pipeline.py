@@ -44,9 +44,14 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return mix_sources(docs, capped_weights(docs))
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files to shared storage, and give the place and checksum of every row in them."""
-    return token_checksums(docs)
+def write_token_ids(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write token files, and give the place and checksum of every row in them.
+
+    A null text is empty. Without ``output`` the files go to a new folder on shared storage.
+    """
+    return token_checksums(docs, output)
 
 
 STAGES = [
@@ -58,9 +63,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. A stage that is given no rows gives none."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``, and write the token files to ``output``.
+
+    A stage that is given no rows gives none.
+    """
+    *selecting, (_, encode) = STAGES
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in selecting:
         docs = staged(stage(spark, docs, sf_dir))
-    return docs
+    return staged(encode(spark, docs, sf_dir, output))
