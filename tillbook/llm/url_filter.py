@@ -60,7 +60,8 @@ def judge_urls(
     The longest fitting ``rule`` decides; of equally long ones, one that blocks. Without one, the
     ``trust`` and ``distrust`` of the ``host`` do. The result has these columns, ``page_id`` and
     ``path``. A host is a seed for each verdict by the share of its pages that the rules give it.
-    ``seeds`` (``host``, ``verdict``) may name any number of further hosts, which count in full.
+    ``seeds`` (``host``, ``verdict``) may list any number of further hosts. They count in full, and
+    get their listed verdict whatever their scores; ``block`` if they are listed with both.
 
     A URL that is null or lacks ``://`` has an empty host and path, takes no part in the graph and
     is allowed. Null or empty html has no links, and html of any length is searched whole. Every
@@ -79,13 +80,18 @@ def judge_urls(
     )
     hosted = located.where(F.col("host") != "")
     links = hosted.select(F.col("host").alias("origin"), F.explode("targets").alias("target"))
-    scores = host_scores(links, _seed_weights(hosted, seeds), propagation)
+    listed = None if seeds is None else _listed_verdicts(seeds)
+    hosts = host_scores(links, _seed_weights(hosted, listed), propagation)
+    if listed is None:
+        hosts = hosts.withColumn("listed", F.lit(None))
+    else:
+        hosts = hosts.join(listed, "host", "left")
 
     trust, distrust = (F.coalesce(name, F.lit(0.0)).alias(name) for name in ("trust", "distrust"))
     outweighs = distrust > propagation.distrust_ratio * trust
     by_links = F.when((distrust >= propagation.min_distrust) & outweighs, BLOCK).otherwise(ALLOW)
-    verdict = F.coalesce("ruling.verdict", by_links).alias("verdict")
-    return look_up(located, scores, ["host"]).select(
+    verdict = F.coalesce("ruling.verdict", "listed", by_links).alias("verdict")
+    return look_up(located, hosts, ["host"]).select(
         "page_id", "host", "path", "ruling.rule", verdict, trust, distrust
     )
 
@@ -144,6 +150,12 @@ def _ruling(rules: Sequence[UrlRule]) -> Column:
     return F.coalesce(*cases, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
+def _listed_verdicts(seeds: DataFrame) -> DataFrame:
+    verdict = F.when(F.bool_or(F.col("verdict") == BLOCK), BLOCK).otherwise(ALLOW)
+    by_host = seeds.where(F.col("verdict").isin(ALLOW, BLOCK)).groupBy(_lower(F.col("host")))
+    return by_host.agg(verdict).toDF("host", "listed")
+
+
 def _seed_weights(pages: DataFrame, listed: DataFrame | None) -> DataFrame:
     def share(verdict: str) -> Column:
         return F.avg(F.col("ruling.verdict").eqNullSafe(verdict).cast("int")).alias(verdict)
@@ -152,5 +164,5 @@ def _seed_weights(pages: DataFrame, listed: DataFrame | None) -> DataFrame:
     weights = shares.unpivot("host", [ALLOW, BLOCK], "verdict", "weight").where("weight > 0")
     if listed is None:
         return weights
-    weights = weights.union(listed.select(_lower(F.col("host")), "verdict", F.lit(1.0)))
+    weights = weights.union(listed.select("host", "listed", F.lit(1.0)))
     return weights.groupBy("host", "verdict").agg(F.max("weight").alias("weight"))
