@@ -43,7 +43,7 @@ BLOCKS = {
         ("lines", "allowanceCharges"),
         {"amount": "amountValue", "percent": "multiplierFactorNumeric"},
     ),
-    "tax_entries": (("totalTaxes",), TAX_KEYS),
+    "tax_entries": (("totalTaxes",), {key: key for key in TAX_KEYS.values()}),
     "payment_entries": (
         ("payments",),
         {
