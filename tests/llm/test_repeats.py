@@ -89,6 +89,12 @@ def test_a_cut_through_a_character_is_mended_in_the_text(spark):
     assert [rows[n].text for n in (1, 3, 4)] == ["abcdé", "ab", "cdé abab"]
 
 
+def test_very_long_periodic_texts(spark):
+    documents = [(1, "word " * 2_000_000), (2, "#" + "word " * 1_000_000), (3, "a" * 5_000_000)]
+    found = remove_repeats(table(spark, documents)).select("doc_id", "spans").collect()
+    assert dict(found) == {1: [], 2: [(1, 5_000_001)], 3: []}
+
+
 def test_no_documents(spark):
     assert not remove_repeats(table(spark, [])).collect()
 

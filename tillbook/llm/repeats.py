@@ -124,14 +124,17 @@ def _plan(
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text", _PASSAGE_WINDOWS):
-            yield pa.record_batch({"anchor": _Runs(chunk, length).anchors.view(np.int64)})
+            runs = _Runs(chunk, length)
+            holders = runs.places(runs.begins, runs.windows)["doc_id"]
+            _, once_each = np.unique(runs.anchors + scrambled(holders), return_index=True)
+            yield pa.record_batch({"anchor": runs.anchors[once_each].view(np.int64)})
 
     size = passages.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = shuffle_partitions(passages)
     buckets = Buckets(partitions * (size // (bucket_bytes * partitions) + 1), fan_out)
     # A run is about a quarter of a window long.
-    runs = 4 * size / length
-    crowd = max(runs * crowded_share / buckets.count, runs / _MAX_CROWDED, 2)
+    all_runs = 4 * size / length
+    crowd = max(all_runs * crowded_share / buckets.count, all_runs / _MAX_CROWDED, 2)
     crowded = (
         passages.sample(min(2 * _SIGHTINGS / crowd, 1.0), seed=0)
         .mapInArrow(anchors, "anchor bigint")
@@ -271,30 +274,55 @@ def _sorted_by_shelf(length: int, runs: pa.Table) -> pa.Table:
 
 
 def _repeated_runs(length: int, runs: pa.Table) -> pa.Table:
-    """Sort the runs' suffixes, and keep the windows whose group holds a smaller ``doc_id``."""
-    data, offsets = flat_bytes(runs["text"].combine_chunks())
-    runs, settled = runs.drop_columns("text"), np.diff(offsets) == 0
-    windows = np.where(settled, 0, runs["windows"].to_numpy())
-    positions = ranges(offsets[:-1], windows)
-    run_of = np.repeat(np.arange(len(runs)), windows)
-
-    members, groups = Suffixes(data).equal_groups(positions, length)
-    holders = runs["doc_id"].to_numpy()[run_of[members]]
-    least = np.minimum.reduceat(holders, np.flatnonzero(changes(groups)))
-    is_repeat = np.zeros(len(positions), bool)
-    is_repeat[members] = holders > least[groups]
-
-    positions, run_of = positions[is_repeat], run_of[is_repeat]
-    firsts = np.flatnonzero(changes(positions - np.arange(len(positions))) | changes(run_of))
+    """Narrow the runs to the windows that a smaller ``doc_id`` has too.
+
+    Runs with the same bytes are sorted as one, so the work follows the distinct text.
+    """
+    coded = runs["text"].combine_chunks().dictionary_encode()
+    runs, kinds = runs.drop_columns("text"), coded.indices.to_numpy()
+    doc_ids = runs["doc_id"].to_numpy()
+    least, sizes = _least_holders(coded.dictionary, _reduced(np.minimum, doc_ids, kinds), length)
+
+    # Most runs are repeats either in all of their windows or in none.
+    kind_of_window = np.repeat(np.arange(len(sizes)), sizes)
+    lowest, highest = (
+        _reduced(pick, least, kind_of_window, len(sizes)) for pick in (np.minimum, np.maximum)
+    )
+    whole = (sizes[kinds] == 0) | (doc_ids > highest[kinds])
+    mixed = np.flatnonzero(~whole & (doc_ids > lowest[kinds]))
+
+    run_of, places = np.repeat(mixed, sizes[kinds[mixed]]), ranges(0, sizes[kinds[mixed]])
+    is_repeat = doc_ids[run_of] > least[offsets_of(sizes)[kinds[run_of]] + places]
+    run_of, places = run_of[is_repeat], places[is_repeat]
+    firsts = np.flatnonzero(changes(places - np.arange(len(places))) | changes(run_of))
     found = runs.take(run_of[firsts])
-    skipped = positions[firsts] - offsets[run_of[firsts]]
     narrowed = {
         "doc_id": found["doc_id"],
-        "start": found["start"].to_numpy() + skipped,
-        "windows": np.diff(firsts, append=len(positions)),
         "digest": found["digest"],
+        "start": found["start"].to_numpy() + places[firsts],
+        "windows": np.diff(firsts, append=len(places)),
     }
-    return pa.concat_tables([runs.filter(settled), pa.table(narrowed, schema=runs.schema)])
+    return pa.concat_tables([runs.filter(whole), pa.table(narrowed, schema=runs.schema)])
+
+
+def _least_holders(
+    texts: pa.Array, holders: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each window of some texts, the least holder of any equal one; and how many each has."""
+    data, offsets = flat_bytes(texts)
+    sizes = np.maximum(np.diff(offsets) - length + 1, 0)
+    members, groups = Suffixes(data).equal_groups(ranges(offsets[:-1], sizes), length)
+    least = np.repeat(holders, sizes)
+    least[members] = _reduced(np.minimum, least[members], groups)[groups]
+    return least, sizes
+
+
+def _reduced(pick: np.ufunc, values: np.ndarray, groups: np.ndarray, count: int = 0) -> np.ndarray:
+    """The least or greatest value of each numbered group, for ``count`` groups at least."""
+    picked = np.zeros(max(groups.max(initial=-1) + 1, count), values.dtype)
+    picked[groups] = values
+    pick.at(picked, groups, values)
+    return picked
 
 
 def _sifted(
