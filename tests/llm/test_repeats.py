@@ -89,6 +89,13 @@ def test_a_cut_through_a_character_is_mended_in_the_text(spark):
     assert [rows[n].text for n in (1, 3, 4)] == ["abcdé", "ab", "cdé abab"]
 
 
+def test_rows_of_different_lengths_that_share_an_id(spark):
+    shared, own = prose(1, 20), prose(2, 100)
+    documents = [(1, shared), (2, f"{own}#{shared}"), (2, ""), (2, own), (2, f"{own}#{shared[:9]}")]
+    found = remove_repeats(table(spark, documents))
+    assert results(found) == bag(brute_force(documents, 50))
+
+
 def test_very_long_periodic_texts(spark):
     documents = [(1, "word " * 2_000_000), (2, "#" + "word " * 1_000_000), (3, "a" * 5_000_000)]
     found = remove_repeats(table(spark, documents)).select("doc_id", "spans").collect()

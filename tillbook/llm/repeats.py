@@ -83,6 +83,8 @@ def remove_repeats(
     excerpts = _with_texts(texts, candidates, "inner").select(
         "doc_id", F.xxhash64("text").alias("digest"), "start", _excerpt(F.col("windows"), length)
     )
+    # Rows with one id get each other's candidates too, which may lie beyond their end.
+    excerpts = excerpts.where(F.octet_length("text") >= length)
     # In a fixed order, so that a task that is run again settles the same copies.
     in_order = excerpts.sortWithinPartitions("doc_id", "digest", "start")
     runs = in_order.mapInArrow(partial(_deal_runs, plan), PARCELS)
