@@ -74,6 +74,12 @@ def test_three_replaced_words_are_a_leak_and_four_are_not(spark):
     assert bag(kept.select("doc_id", "text")) == bag(documents[n] for n in (1, 3, 4, 5))
 
 
+def test_periodic_texts_do_not_meet_at_every_pair_of_places(spark):
+    documents, items = [(1, "la " * 300_000), (2, "la " * 9)], [(5, "la " * 3000)]
+    flagged = flag_contaminated(table(spark, documents), table(spark, items, ITEMS))
+    assert bag(flagged) == bag([(1, True, 1, 5, 13), (2, False, 0, None, 0)])
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="no mask finds"):
         SpacedSeeds(masks=("111111",))

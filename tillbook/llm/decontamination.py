@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tillbook.llm.batches import binary_column, chunks, flat_bytes, offsets_of, utf8
+from tillbook.llm.batches import binary_column, changes, chunks, flat_bytes, offsets_of, utf8
 from tillbook.llm.rows import KEY_TYPE, document_key, keyed
 from tillbook.llm.words import folded_words
 from tillbook.sources.scratch import staged
@@ -33,6 +33,7 @@ _MAX_FILTER_BITS = 1 << 27
 # The filter is probed with the bits of a seed from each of these places on.
 _PROBE_SHIFTS = (36, 0, 24, 12)
 _BYTES_PER_STEP = 1 << 18
+_SEEDS_PER_BATCH = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -164,15 +165,24 @@ class _HashedWords:
                 values += hashes[place : place + count]
             yield values.view(np.int64), places[-1]
 
-    def texts_at(self, positions: np.ndarray) -> np.ndarray:
-        """The number of the text that each position lies in."""
-        return np.searchsorted(self._starts, positions, "right") - 1
+    def in_context(
+        self, positions: np.ndarray, values: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
+        """Batches of some seeds: the number of each one's text, its value, and the words around it.
 
-    def around(self, positions: np.ndarray) -> pa.Array:
-        """Short hashes of the words of all windows that can hold a seed at each position."""
+        Those are short hashes of the words of all windows that can hold the seed. What a text
+        repeats is given once, or two periodic texts would meet at every pair of places.
+        """
         reach = np.arange(-self._seeds.lead, self._seeds.window)
-        words = self.hashes[positions[:, None] + reach].astype("<u4")
-        return binary_column(words.ravel(), np.arange(len(positions) + 1) * len(reach))
+        for first in range(0, len(positions), _SEEDS_PER_BATCH):
+            at, found = (each[first : first + _SEEDS_PER_BATCH] for each in (positions, values))
+            texts = np.searchsorted(self._starts, at, "right") - 1
+            words = self.hashes[at[:, None] + reach].astype("<u4").ravel()
+            around = binary_column(words, np.arange(len(at) + 1) * len(reach))
+            identity = (around.dictionary_encode().indices.to_numpy(), found, texts)
+            order = np.lexsort(identity)
+            once = order[np.any([changes(part[order]) for part in identity], axis=0)]
+            yield texts[once], found[once], around.take(once)
 
 
 def _item_seeds(seeds: SpacedSeeds, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,15 +192,9 @@ def _item_seeds(seeds: SpacedSeeds, batches: Iterator[pa.RecordBatch]) -> Iterat
         inside = np.flatnonzero(words.hashes != _BEYOND_ITEM)
         for values, last in words.masked():
             positions = inside[words.hashes[inside + last] != _BEYOND_ITEM]
-            rows = words.texts_at(positions)
-            yield pa.record_batch(
-                {
-                    "seed": values[positions],
-                    "item_id": items["item_id"].take(rows),
-                    "needed": needed[rows],
-                    "item_words": words.around(positions),
-                }
-            )
+            for rows, found, around in words.in_context(positions, values[positions]):
+                columns = [found, items["item_id"].take(rows), needed[rows], around]
+                yield pa.record_batch(columns, ["seed", "item_id", "needed", "item_words"])
 
 
 def _bloom_filter(item_seeds: DataFrame) -> np.ndarray:
@@ -227,10 +231,9 @@ def _document_seeds(
         for values, _ in words.masked():
             positions = _positions_in_filter(known.value, values)
             hits.append((positions, values[positions]))
-        positions, values = np.concatenate(hits, axis=1)
-        if len(positions):
-            keys = documents["key"].take(words.texts_at(positions))
-            yield pa.record_batch({"seed": values, "key": keys, "words": words.around(positions)})
+        for rows, found, around in words.in_context(*np.concatenate(hits, axis=1)):
+            keys = documents["key"].take(rows)
+            yield pa.record_batch({"seed": found, "key": keys, "words": around})
 
 
 def _verify(seeds: SpacedSeeds, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
