@@ -1,8 +1,8 @@
 """Assembles everything that a ticket's invoices need into one compact row.
 
-The scans, which are most of the data, are shuffled once: by ticket, where they meet the summed
-tenders and the fiscal numbers. A ticket's row holds what its invoice document will, in a fraction
-of the space, so the document is printed last.
+The scans, which are most of the data, are shuffled once, in lots of one day's tickets. There they
+meet the summed tenders and the fiscal numbers. A ticket's row holds what its invoice document will,
+in a fraction of the space, so the document is printed last.
 """
 
 from functools import cache, partial
