@@ -75,7 +75,7 @@ def assemble_tickets(
     else:
         scans = sales.scans.withColumn("lot", lot)
         lines = _lines(scans.repartition(*_LOT) if measure else scans, sales, rules)
-        tickets = _summed(_gathered(lines, sales, rules, lot))
+        tickets = _summed(_gathered(_detail(lines), sales, rules, lot))
 
     return (
         with_allowance_base(with_store_profiles(tickets, sales.stores, rules))
@@ -106,25 +106,25 @@ def _with_long_tickets(sales: PointOfSale, rules: Rules, lot: Column) -> DataFra
     busy_lines = staged(_lines(busy.scans.withColumn("lot", lot), sales, rules))
     long = staged(hot_groups(busy_lines, TICKET))
     sums = summed_in_slices(staged(look_up(busy_lines, long, TICKET, "left_semi")))
-    in_slices = _gathered(None, sales.of_tickets(long), rules, lot).join(sums, list(TICKET))
+    the_rest = _gathered(long.withColumn("lot", lot), sales.of_tickets(long), rules, lot)
 
     usual = sales.narrowed(lambda feed: feed.join(long, list(TICKET), "left_anti"))
     lines = _lines(usual.scans.withColumn("lot", lot), sales, rules)
-    return stack([_summed(_gathered(lines, usual, rules, lot)), in_slices])
+    whole = _summed(_gathered(_detail(lines), usual, rules, lot))
+    return stack([whole, the_rest.join(sums, list(TICKET))])
 
 
-def _gathered(lines: DataFrame | None, sales: PointOfSale, rules: Rules, lot: Column) -> DataFrame:
-    """One row per ticket, with its ``headers``, ``numbers`` and ``detail`` as sorted arrays."""
-    parts = {
-        "headers": _headers(sales, rules).withColumn("lot", lot),
-        "numbers": _numbers(sales).withColumn("lot", lot),
-    }
-    if lines is not None:
-        parts["detail"] = _detail(lines)
-    lists = {name: F.sort_array(F.collect_list(name)) for name in parts}
+def _gathered(scanned: DataFrame, sales: PointOfSale, rules: Rules, lot: Column) -> DataFrame:
+    """One row per ticket that is ``scanned``, tendered or numbered.
+
+    Its ``headers``, ``numbers`` and any ``detail`` of the scanned rows become sorted arrays.
+    """
+    others = (part.withColumn("lot", lot) for part in (_headers(sales, rules), _numbers(sales)))
+    names = ["headers", "numbers", *scanned.drop(*TICKET, "lot").columns]
+    lists = {name: F.sort_array(F.collect_list(name)) for name in names}
     return (
         # Spark sees that the parts are partitioned alike, and shuffles none of them again.
-        stack(part.repartition(*_LOT) for part in parts.values())
+        stack(part.repartition(*_LOT) for part in (scanned, *others))
         # Collecting sorts the rows, and a leading number spares most comparisons of the key.
         .groupBy(F.xxhash64(*TICKET), "lot", *TICKET)
         .agg(*named(lists | _tender_and_number_facts()))
