@@ -228,6 +228,19 @@ CASES = {
         "ground id_transaccion original_id copies same_payload",
         [("ticket", 1, 2, 2, True)],
     ),
+    documents.uninvoiced_tickets: Case(
+        {
+            "tenders": [tender(), tender(transaccion="1"), tender(transaccion="2", valor=None)],
+            "fiscal_numbers": [numbered(1, 1)],
+            "customer_registry": [{"cedula": "12345678"}] * 2,
+            "document_changes": [
+                change(1, estado=4),
+                change(2, id_transaccion=2, transaccion="1", op="DELETE"),
+            ],
+        },
+        "trx amount has_number had_document",
+        [("0001", 11900, True, True), ("0002", 0, False, False)],
+    ),
     steps.tax_entries: Case(
         {"pos_scans": [scan(), scan(codigo=BAG, neto=60)]},
         """taxableAmountCurrency taxableAmountValue taxAmountCurrency taxAmountValue taxSchemeId
