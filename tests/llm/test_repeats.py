@@ -2,13 +2,16 @@ import hashlib
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import bag, odd_documents, prose, table
+from tillbook.llm import repeats
 from tillbook.llm.queries import repeated_bytes
 from tillbook.llm.repeats import remove_repeats
 from tillbook.llm.suffixes import Suffixes
@@ -102,6 +105,28 @@ def test_very_long_periodic_texts(spark):
     assert dict(found) == {1: [], 2: [(1, 5_000_001)], 3: []}
 
 
+def test_crowded_passages_that_a_text_repeats_itself(spark):
+    footer, rule = prose(2, 14), "=" * 400
+    looped = f"{footer}{rule}#" * 9 + "ab" * 500 + footer * 30
+    documents = [(1, footer[20:75] + "#" + "ab" * 25), (2, looped), (2, looped), (2, looped[7:])]
+    documents += [(n, f"{prose(n, 8)}{footer * (n % 4)}{rule}{'ba' * n}") for n in range(3, 40)]
+    found = remove_repeats(table(spark, documents), crowded_share=0)
+    assert results(found) == bag(brute_force(documents, 50))
+
+
+@pytest.mark.parametrize("unit", ["=", "word ", prose(2, 14)], ids=["letter", "word", "passage"])
+def test_the_bytes_dealt_for_a_crowded_periodic_text_do_not_grow_with_it(unit):
+    all_crowded = SimpleNamespace(length=50, is_crowded=lambda anchors: np.ones(len(anchors), bool))
+
+    def dealt(copies):
+        excerpt = {"doc_id": [1], "digest": [0], "start": [0], "text": [unit.encode() * copies]}
+        runs = repeats._Runs(pa.record_batch(excerpt), 50)
+        parts = repeats._routed(all_crowded, runs, repeats._SeenRuns())
+        return sum(len(text) for part in parts for text in part["text"].to_pylist())
+
+    assert 0 < dealt(640) == dealt(6400)
+
+
 def test_no_documents(spark):
     assert not remove_repeats(table(spark, [])).collect()
 

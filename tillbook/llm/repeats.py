@@ -12,7 +12,9 @@ equal windows side by side (Lee et al., "Deduplicating Training Data Makes Langu
 
 A crowded anchor, such as one in a footer on every third page, would swamp its bucket. It skips
 step 1. In step 2 each task settles the copies that it sees itself, and deals out the remaining
-windows singly, by their whole content. Hashes only ever route: bytes decide what is equal.
+windows singly, by their whole content. A copy within one text is an echo: it only says how far
+back the original lies, and takes its verdict in step 3. So a task deals each crowded run once,
+however often its texts have it. Hashes only ever route: bytes decide what is equal.
 """
 
 from collections.abc import Callable, Iterator
@@ -47,6 +49,7 @@ _MAX_CROWDED = 1 << 20
 # The probe sees an anchor that is just crowded about twice this often.
 _SIGHTINGS = 8
 _CROWDED_TAG = 0
+_UNSEEN = -1
 
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
@@ -88,10 +91,12 @@ def remove_repeats(
     # In a fixed order, so that a task that is run again settles the same copies.
     in_order = excerpts.sortWithinPartitions("doc_id", "digest", "start")
     runs = in_order.mapInArrow(partial(_deal_runs, plan), PARCELS)
-    repeats = _sifted(runs, plan.buckets, partial(_sorted_by_shelf, length), ["doc_id", "digest"])
+    owners = ["doc_id", "digest", "echo"]
+    repeats = _sifted(runs, plan.buckets, partial(_sorted_by_shelf, length), owners)
 
+    stretch = F.struct("start", "windows", "digest", "echo")
     by_document = repeats.groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct("start", "windows", "digest"))).alias("repeats")
+        F.sort_array(F.collect_list(stretch)).alias("repeats")
     )
     return (
         _with_texts(texts, by_document, "left")
@@ -232,41 +237,63 @@ def _shared_runs(runs: pa.Table) -> pa.Table:
     return runs.drop_columns("tag").filter(is_shared[kind_of])
 
 
+class _SeenRuns:
+    """The crowded runs that a task has met, in order of document and place. It may forget some."""
+
+    def __init__(self) -> None:
+        self._least_holders: dict[bytes, int] = {}
+        self._document: tuple[int, int] | None = None
+        self._last_starts: dict[bytes, int] = {}
+
+    def meet(self, text: bytes, holder: int, digest: int, start: int) -> int:
+        """Zero if a smaller id had the run, or how far back its own text had it, or ``_UNSEEN``."""
+        if len(self._least_holders) > _MAX_CROWDED // 2:
+            self._least_holders, self._last_starts = {}, {}
+        if self._least_holders.setdefault(text, holder) < holder:
+            return 0
+        if self._document != (holder, digest):
+            self._document, self._last_starts = (holder, digest), {}
+        before = self._last_starts.get(text, start)
+        self._last_starts[text] = start
+        return start - before if before < start else _UNSEEN
+
+
 def _deal_runs(plan: _Plan, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    least_holders: dict[bytes, int] = {}
+    seen = _SeenRuns()
     for batch in chunks(batches, "text", _BYTES_PER_DEAL // 2):
         parts = []
         for excerpts in chunks([batch], "text", _PASSAGE_WINDOWS):
-            parts += _routed(plan, _Runs(excerpts, plan.length), least_holders)
+            parts += _routed(plan, _Runs(excerpts, plan.length), seen)
         runs = pa.concat_tables(map(pa.table, parts))
         shelves = (runs["route"].to_numpy() % _SHELVES).astype(np.uint8)
         yield from plan.buckets.pack(runs.append_column("shelf", [shelves])).to_batches()
-        if len(least_holders) > _MAX_CROWDED // 2:
-            least_holders.clear()
 
 
-def _routed(plan: _Plan, runs: _Runs, least_holders: dict[bytes, int]) -> Iterator[dict]:
-    """Give runs their bytes and their route. A run without bytes is known to be a repeat."""
+def _routed(plan: _Plan, runs: _Runs, seen: _SeenRuns) -> Iterator[dict]:
+    """Give runs their bytes and their route. A run without bytes is an echo or a known repeat."""
+
+    def with_bytes(begins: np.ndarray, windows: np.ndarray, routes: np.ndarray) -> dict:
+        texts, no_echo = runs.texts(begins, windows + tail), np.zeros(len(begins), np.int64)
+        return runs.places(begins, windows) | {"echo": no_echo, "text": texts, "route": routes}
+
     tail, crowded = plan.length - 1, plan.is_crowded(runs.anchors)
-    begins, windows = runs.begins[~crowded], runs.windows[~crowded]
-    texts = runs.texts(begins, windows + tail)
-    yield runs.places(begins, windows) | {"text": texts, "route": runs.anchors[~crowded]}
+    yield with_bytes(runs.begins[~crowded], runs.windows[~crowded], runs.anchors[~crowded])
 
     begins, windows = runs.begins[crowded], runs.windows[crowded]
-    holders = runs.places(begins, windows)["doc_id"]
-    settled = np.zeros(len(begins), bool)
-    copies = zip(runs.texts(begins, windows + tail).to_pylist(), holders.tolist())
-    for index, (text, holder) in enumerate(copies):
-        least_holders[text] = min(least_holders.get(text, holder), holder)
-        settled[index] = least_holders[text] < holder
-    nothing = pa.repeat(pa.scalar(b""), np.count_nonzero(settled))
-    routes = scrambled(holders[settled])
-    yield runs.places(begins[settled], windows[settled]) | {"text": nothing, "route": routes}
+    places = runs.places(begins, windows)
+    where = (places[name].tolist() for name in ("doc_id", "digest", "start"))
+    texts = runs.texts(begins, windows + tail).to_pylist()
+    echoes = np.fromiter(map(seen.meet, texts, *where), np.int64, len(texts))
+    settled = echoes != _UNSEEN
+    yield runs.places(begins[settled], windows[settled]) | {
+        "echo": echoes[settled],
+        "text": pa.repeat(pa.scalar(b""), np.count_nonzero(settled)),
+        "route": scrambled(places["doc_id"][settled]),
+    }
 
     singles = ranges(begins[~settled], windows[~settled])
-    one = np.ones_like(singles)
     routes = scrambled(runs.suffixes.hashes(plan.length)[singles])
-    yield runs.places(singles, one) | {"text": runs.texts(singles, one + tail), "route": routes}
+    yield with_bytes(singles, np.ones_like(singles), routes)
 
 
 def _sorted_by_shelf(length: int, runs: pa.Table) -> pa.Table:
@@ -303,6 +330,7 @@ def _repeated_runs(length: int, runs: pa.Table) -> pa.Table:
         "digest": found["digest"],
         "start": found["start"].to_numpy() + places[firsts],
         "windows": np.diff(firsts, append=len(places)),
+        "echo": found["echo"],
     }
     return pa.concat_tables([runs.filter(whole), pa.table(narrowed, schema=runs.schema)])
 
@@ -369,16 +397,31 @@ def _cut_out(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 def _spans(repeats: list[dict], digest: int, length: int) -> list[tuple[int, int]]:
     """The maximal byte ranges under the repeated windows of the text with this digest."""
     spans = []
-    for repeat in repeats:
-        if repeat["digest"] == digest:
-            start, end = repeat["start"], repeat["start"] + repeat["windows"] + length - 1
-            if spans and start <= spans[-1][1]:
-                start, reached = spans.pop()
-                end = max(end, reached)
-            spans.append((start, end))
+    for start, stop in _repeated_windows([each for each in repeats if each["digest"] == digest]):
+        end = stop + length - 1
+        if spans and start <= spans[-1][1]:
+            start, reached = spans.pop()
+            end = max(end, reached)
+        spans.append((start, end))
     return spans
 
 
+def _repeated_windows(stretches: list[dict]) -> list[tuple[int, int]]:
+    """The ranges of a text's repeated windows, in order. An echo is one where its original is."""
+    bounds = [(each["start"], each["start"] + each["windows"]) for each in stretches]
+    echoes = [each["echo"] for each in stretches]
+    if not any(echoes):
+        return bounds
+    is_repeat = np.zeros(max(stop for _, stop in bounds), bool)
+    for (start, stop), echo in zip(bounds, echoes):
+        # An echo that overlaps its original goes on to echo itself.
+        original = is_repeat[start - echo : min(start, stop - echo)] if echo else [True]
+        copies = (stop - start) // len(original) + 1
+        is_repeat[start:stop] |= np.tile(original, copies)[: stop - start]
+    edges = np.flatnonzero(np.diff(is_repeat, prepend=False, append=False)).tolist()
+    return list(zip(edges[::2], edges[1::2]))
+
+
 def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     bounds = [0, *(bound for span in spans for bound in span), len(text)]
     return b"".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2]))
