@@ -80,6 +80,15 @@ def test_periodic_texts_do_not_meet_at_every_pair_of_places(spark):
     assert bag(flagged) == bag([(1, True, 1, 5, 13), (2, False, 0, None, 0)])
 
 
+def test_copies_of_an_item_are_counted_but_not_joined_one_by_one(spark):
+    leak, other = prose(1, 30), prose(2, 30)
+    items = [*((n, leak) for n in range(5, 20_005)), (5, leak), (6, other), (None, other)]
+    documents = [*((n, leak) for n in range(2000)), (-1, other), (-2, f"{other} {leak}")]
+    flagged = flag_contaminated(table(spark, documents), table(spark, items, ITEMS))
+    expected = [(-1, True, 2, None, 13), (-2, True, 20_001, None, 13)]
+    assert bag(flagged) == bag([*expected, *((n, True, 20_000, 5, 13) for n in range(2000))])
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="no mask finds"):
         SpacedSeeds(masks=("111111",))

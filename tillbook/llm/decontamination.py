@@ -5,7 +5,8 @@ mask and ignores those under its zeros. The seeds of the documents are joined wi
 benchmark, and the words around each hit are then compared one by one.
 
 Nearly all seeds of a corpus match nothing. A Bloom filter of bounded size discards them where
-they are made, so only the hits are shuffled.
+they are made, so only the hits are shuffled. Items that are copies of one another are searched as
+one, so a group of copies in the corpus never meets a group of them pair by pair.
 """
 
 from collections.abc import Iterator
@@ -98,7 +99,7 @@ def flag_contaminated(
     found = (
         _overlaps(documents, benchmark, seeds)
         .groupBy("key")
-        .agg(F.count("*").alias("n_items"), closest.alias("closest"))
+        .agg(F.sum("copies").alias("n_items"), closest.alias("closest"))
     )
     return (
         documents.select(document_key())
@@ -122,12 +123,11 @@ def drop_contaminated(
 
 
 def _overlaps(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """Each overlapping document ``key`` and ``item_id``, with the most ``equal_words``."""
-    items = benchmark.select(F.col("item_id").cast("bigint"), utf8("text").alias("text"))
+    """Each document ``key`` and distinct item that overlap, with the most ``equal_words``."""
     item_seeds = staged(
-        items.mapInArrow(
+        _distinct_items(benchmark).mapInArrow(
             partial(_item_seeds, seeds),
-            "seed bigint, item_id bigint, needed bigint, item_words binary",
+            "seed bigint, item_id bigint, copies bigint, needed bigint, item_words binary",
         )
     )
     known = documents.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds))
@@ -135,9 +135,25 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) ->
         partial(_document_seeds, seeds, known), f"seed bigint, key {KEY_TYPE}, words binary"
     )
     verified = document_seeds.join(item_seeds, "seed").mapInArrow(
-        partial(_verify, seeds), f"key {KEY_TYPE}, item_id bigint, equal_words bigint"
+        partial(_verify, seeds),
+        f"key {KEY_TYPE}, item_id bigint, copies bigint, equal_words bigint",
     )
-    return verified.groupBy("key", "item_id").agg(F.max("equal_words").alias("equal_words"))
+    best = F.max("equal_words").alias("equal_words")
+    return verified.groupBy("key", "item_id", "copies").agg(best)
+
+
+def _distinct_items(benchmark: DataFrame) -> DataFrame:
+    """Of items with the same texts, the one with the least id, and the number of ``copies``."""
+    # In a struct, the null id is grouped, ranked and joined like any other.
+    item = F.struct(F.col("item_id").cast("bigint").alias("item_id")).alias("item")
+    texts = benchmark.select(item, utf8("text").alias("text")).distinct()
+    originals = (
+        texts.groupBy("item")
+        .agg(F.bit_xor(F.xxhash64("text")).alias("digest"))
+        .groupBy("digest")
+        .agg(F.min("item").alias("item"), F.count("*").alias("copies"))
+    )
+    return texts.join(originals, "item").select("item.item_id", "copies", "text")
 
 
 class _HashedWords:
@@ -193,8 +209,10 @@ def _item_seeds(seeds: SpacedSeeds, batches: Iterator[pa.RecordBatch]) -> Iterat
         for values, last in words.masked():
             positions = inside[words.hashes[inside + last] != _BEYOND_ITEM]
             for rows, found, around in words.in_context(positions, values[positions]):
-                columns = [found, items["item_id"].take(rows), needed[rows], around]
-                yield pa.record_batch(columns, ["seed", "item_id", "needed", "item_words"])
+                item = {name: items[name].take(rows) for name in ("item_id", "copies")}
+                yield pa.record_batch(
+                    {"seed": found, **item, "needed": needed[rows], "item_words": around}
+                )
 
 
 def _bloom_filter(item_seeds: DataFrame) -> np.ndarray:
@@ -241,5 +259,6 @@ def _verify(seeds: SpacedSeeds, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         ours, theirs = (flat_bytes(hits[name])[0].view("<u4") for name in ("words", "item_words"))
         equal = (ours == theirs).reshape(-1, seeds.lead + seeds.window)
         best = sliding_window_view(equal, seeds.window, axis=1).sum(axis=2).max(axis=1)
-        scored = hits.select(["key", "item_id"]).append_column("equal_words", pa.array(best))
+        pairs = hits.select(["key", "item_id", "copies"])
+        scored = pairs.append_column("equal_words", pa.array(best))
         yield scored.filter(best >= hits["needed"].to_numpy())
