@@ -6,6 +6,7 @@ Unless a row says otherwise, it belongs to one ticket: 10,000 net and 1,900 VAT,
 from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from hashlib import sha256
 from typing import NamedTuple
 
 import pytest
@@ -21,6 +22,7 @@ from tests.support.tables import (
     write_tables,
 )
 from tillbook.plans import documents, invoicing, reports, steps
+from tillbook.plans.common import read_tickets
 from tillbook.routines import register_sql
 
 VOID = {"cantidad": -1, "precio": -11900, "iva": -1900, "neto": -10000}
@@ -241,6 +243,19 @@ CASES = {
         "trx amount has_number had_document",
         [("0001", 11900, True, True), ("0002", 0, False, False)],
     ),
+    reports.feed_lateness: Case(
+        {
+            "pos_scans": [
+                scan(fecha_carga=datetime(2024, 3, 16, 5, 59, 59, 999_999)),
+                scan(fecha_carga=datetime(2024, 3, 16, 6)),
+                scan(fecha_carga=datetime(2024, 3, 18)),
+                scan(fecha_carga=None),
+            ],
+            "tenders": [tender(fecha_pos="20240230")],
+        },
+        "source month row_count late_rows late_share max_days_late",
+        [("pos_scans", "202403", 4, 2, 0.5, 3), ("tenders", "202402", 1, 0, 0, None)],
+    ),
     steps.tax_entries: Case(
         {"pos_scans": [scan(), scan(codigo=BAG, neto=60)]},
         """taxableAmountCurrency taxableAmountValue taxAmountCurrency taxAmountValue taxSchemeId
@@ -271,6 +286,27 @@ def test_report(spark, tmp_path, side_by_side, plan):
     side_by_side(check)
 
 
+def test_the_audit_sample_takes_one_in_a_hundred_and_five_at_least(spark, tmp_path):
+    strata = {"01": (4, 4), "02": (500, 5), "03": (501, 6)}
+    numbers, expected = [], []
+    for store, (size, drawn) in strata.items():
+        numbers += [numbered(trx, trx, almacen_pos=store) for trx in range(size)] * 2
+        keys = (f"audit1|20240315|{store}|007|{trx:04}" for trx in range(size))
+        lots = sorted(sha256(key.encode()).hexdigest() for key in keys)
+        expected += [(store, lot, size / drawn) for lot in lots[:drawn]]
+    sample = reports.audit_ticket_sample(spark, write_tables(tmp_path, fiscal_numbers=numbers))
+    assert sorted(sample.select("almacen", "lot", "weight").collect()) == expected
+
+
+def test_a_total_too_wide_for_its_type_is_reported_though_every_line_fits(spark, tmp_path):
+    lines = [scan(codigo=str(n), iva=9 * 10**13) for n in range(112)]
+    folder = write_tables(tmp_path, pos_scans=[*lines, scan(trx="1", iva=9 * 10**13)])
+    listed = invoicing.ticket_exceptions(spark, folder).where("reason = 'wide_amount'")
+    assembled = read_tickets(spark, folder).where("array_contains(reasons, 'wide_amount')")
+    assert listed.select("trx", "withheld").collect() == [("0042", False)]
+    assert assembled.selectExpr("trx", "taxes[0].tax_amount").collect() == [("0042", None)]
+
+
 def test_eligibility_ignores_store_and_till(spark, tmp_path):
     register_sql(spark, write_tables(tmp_path, customer_registry=[{"cedula": "7"}]))
     for arguments in ("'7'", "'7', '01'", "'7', NULL, '3'"):

@@ -21,8 +21,11 @@ WITHHOLDING_REASONS = ("zero_gross", "bad_code", "wide_terminal")
 
 # Amounts from these on take more than the ten characters that invoice layouts allow.
 WIDE_POSITIVE, WIDE_NEGATIVE = 10_000_000, -1_000_000
+# Two sums of this size, such as VAT and discount, can give a total that is too wide for its type.
+HALF_OF_WIDEST_TOTAL = 5 * 10**15
 
 TENDER_FACTS = ("allowance_tender", "bad_tender", "wide_tender_till")
+_SUMMED_FACTS = ("printed_gross", "printed_bound")
 
 
 def any_row(condition: Callable[[Record], Column]) -> Column:
@@ -38,6 +41,12 @@ def _printed_gross(line: Record) -> Column:
     return F.when(line("kind").isNotNull(), line("gross"))
 
 
+def _printed_bound(line: Record) -> Column:
+    """The most that a line adds to, or takes from, a sum other than the gross."""
+    largest = F.greatest(*(F.abs(line(name)) for name in ("discount", "iva", "neto")))
+    return F.when(line("kind").isNotNull(), largest)
+
+
 def _lost_amount(line: Record) -> Column:
     """An amount too wide even for its type is null, so no comparison would report it."""
     return line("kind").isNotNull() & line("overflowed")
@@ -55,6 +64,7 @@ def line_facts(any_of: Tester, sum_of: Summer) -> Fields:
         "free_line": any_of(lambda line: _printed_gross(line) == 0),
         "bad_indicator": any_of(_has_bad_indicator),
         "printed_gross": sum_of(_printed_gross),
+        "printed_bound": sum_of(_printed_bound),
     }
 
 
@@ -86,7 +96,7 @@ def number_facts(number: Column) -> Fields:
 
 def combined(facts: Iterable[str]) -> Fields:
     """Aggregates that give the named facts of a ticket from those of its parts."""
-    return {name: F.sum(name) if name == "printed_gross" else F.bool_or(name) for name in facts}
+    return {name: F.sum(name) if name in _SUMMED_FACTS else F.bool_or(name) for name in facts}
 
 
 def reasons(facts: Record) -> Column:
@@ -96,6 +106,7 @@ def reasons(facts: Record) -> Column:
     is_complete = F.least(headers, numbers, stores) > 0
     has_repeats = F.greatest(headers, numbers, stores, own_classes) > 1
     share_of_nothing = (facts("allowance_base") == 0) & facts("allowance_tender")
+    may_overflow = facts("printed_bound") >= HALF_OF_WIDEST_TOTAL
     return labels_where(
         {
             "no_tenders": headers == 0,
@@ -104,7 +115,7 @@ def reasons(facts: Record) -> Column:
             "no_own_lines": own_classes == 0,
             "unclassified_line": facts("unclassified_line"),
             "multiple_invoices": is_complete & has_repeats,
-            "wide_amount": facts("wide_line") | _is_wide(facts("printed_gross")),
+            "wide_amount": facts("wide_line") | _is_wide(facts("printed_gross")) | may_overflow,
             "zero_gross": facts("free_line") | share_of_nothing,
             "bad_code": facts("bad_indicator") | facts("bad_tender") | facts("bad_instalments"),
             "wide_terminal": facts("wide_tender_till") | facts("wide_fiscal_till"),
