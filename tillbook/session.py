@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     # Keep generated code from one streaming batch to the next, also with several streams.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A few megabytes of Parquet hold so many scans that each row group is worth its own task.
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
