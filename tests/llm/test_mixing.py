@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import bag, odd_documents, table
 from tillbook.llm.mixing import OTHERS, capped_weights, mix_sources, period_slots, schedule_sources
 from tillbook.llm.queries import source_mixture
+from tillbook.llm.slots import period_of, slot_table
 
 SOURCED = "doc_id bigint, text string, source string"
 WEIGHTS = {"books": 30, "web": 50, "banned": 0, OTHERS: 20}
@@ -74,13 +75,51 @@ def test_the_mixture_is_in_order_and_does_not_depend_on_partitions(spark, config
     assert [row.doc_id for row in mixed.collect()] == [row.doc_id for row in in_order]
 
 
-def test_tiny_sources_share_a_weight_and_do_not_end_the_mixture(spark):
+def test_tiny_sources_have_their_own_weights_and_do_not_end_the_mixture(spark):
     rows = [(n, "x" * 100, "abbbbbcdef"[n % 10]) for n in range(2000)]
     given = table(spark, [*rows, (-1, "x" * 30, "tiny"), (-2, "x" * 30, None)], SOURCED)
     weights = capped_weights(given, max_share=0.2)
-    assert weights.keys() == {*"abcdef", OTHERS} and weights["b"] // weights["a"] == 2
+    of = dict(weights.collect())
+    assert of.keys() == {*"abcdef", "tiny", None} and of["b"] // of["a"] == 2
     kept = Counter(row.source for row in mix_sources(given, weights, 100).collect())
-    assert 399 <= kept["b"] <= 401 and all(kept[source] >= 199 for source in "acdef")
+    assert 399 <= kept["b"] <= 401 and all(kept[source] == 200 for source in "acdef")
+    assert kept["tiny"] == kept[None] == 1
+
+
+@pytest.mark.parametrize("block_chars", [100, 4096])
+def test_only_the_hot_source_is_thinned_beside_a_thousand_small_ones(spark, block_chars):
+    rows = [(n, "x" * 100, "hot" if n < 1000 else f"s{n % 1000}") for n in range(3000)]
+    given = table(spark, [*rows, *((-n, "x" * 100, "mid") for n in range(1, 31))], SOURCED)
+    placed = schedule_sources(given, capped_weights(given), block_chars).collect()
+    assert len(placed) == 3030 and all(row.selected for row in placed if row.source != "hot")
+    kept = [row.source for row in placed if row.selected]
+    assert 0.18 <= kept.count("hot") / len(kept) < 0.2
+    assert all(row.release <= row.slot < row.deadline for row in placed)
+    assert len({row.slot for row in placed}) == len({(row.source, row.block) for row in placed})
+
+
+def test_a_table_of_weights_agrees_with_a_simulation(spark):
+    sizes = {None: 1, "z": 1, "b": 7, "c": 7, "d": 7, "a": 17, "hot": 60}
+    sources = [source for source, size in sizes.items() for _ in range(size)]
+    given = table(spark, [(n, "x" * 10, source) for n, source in enumerate(sources)], SOURCED)
+    steps = zip(range(400), simulate([1, 1, 7, 7, 7, 17, 20]))
+    timetable = {(stream, block): (*window, slot) for slot, (stream, block, *window) in steps}
+    rows = schedule_sources(given, capped_weights(given, max_share=0.2), 10).collect()
+    assert sorted(row.slot for row in rows if row.selected) == list(range(60))
+    for row in rows:
+        stream = list(sizes).index(row.source)
+        assert (row.release, row.deadline, row.slot) == timetable[stream, row.block]
+
+
+@pytest.mark.parametrize("span_per_group", [1, 7, 1000])
+def test_slots_do_not_depend_on_how_the_period_is_cut(spark, span_per_group):
+    groups = [(1, 9), (2, 1), (5, 4), (13, 2), (31, 1), (90, 1)]
+    sources = [(weight, peers, n) for weight, peers in groups for n in range(peers)]
+    steps = zip(range(period_of(groups)), simulate([weight for weight, *_ in sources]))
+    served = [(slot, block, *sources[stream]) for slot, (stream, block, *_) in steps]
+    assert bag(slot_table(spark, groups, span_per_group)) == bag(
+        (weight, block * peers + n, slot) for slot, block, weight, peers, n in served
+    )
 
 
 def test_no_documents_and_a_source_without_any(spark):

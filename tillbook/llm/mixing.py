@@ -7,6 +7,7 @@ every source is less than one block off its share (Baruah et al., "Proportionate
 
 With whole-number weights the schedule repeats after as many slots as they sum to. So one period is
 worked out from the weights alone, and Spark places every block by a join and a multiplication.
+Weights in a table may be any in number and size; ``slots`` spreads their period over tasks.
 """
 
 import heapq
@@ -19,37 +20,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.rows import shuffle_partitions
+from tillbook.llm.slots import period_of, slot_table
+from tillbook.operators.ordering import with_serial
 from tillbook.sources.scratch import staged
 
 BLOCK_CHARS = 4096
 MAX_PERIOD = 1 << 16
 # The key of the weight that all sources without one of their own share, the null source included.
 OTHERS = None
-_MAX_NAMED_SOURCES = 500
 _SLICES_PER_PARTITION = 8
 _DRAW_BITS = 62
 
-Weights = Mapping[str | None, int]
+NamedWeights = Mapping[str | None, int]
+Weights = NamedWeights | DataFrame
 
 
-def capped_weights(documents: DataFrame, max_share: float = 0.15) -> dict[str | None, int]:
-    """Weights by the characters of each source, where none counts for over ``max_share`` of all.
+def capped_weights(documents: DataFrame, max_share: float = 0.15) -> DataFrame:
+    """Each ``source`` with its characters as ``weight``, but none over ``max_share`` of all.
 
-    Mixing to them thins out the dominant sources and keeps the others all but whole. Sources with
-    under a 500th of the corpus share the weight of ``OTHERS``.
+    Mixing to them thins out the dominant sources and keeps the others whole. Every source has a
+    positive weight of its own, also the null source and one whose texts are all empty.
     """
     sizes = staged(documents.groupBy(_source()).agg(F.sum(_size()).alias("size")))
-    total = sizes.agg(F.sum("size")).first()[0]
-    if not total:
-        return {OTHERS: 1}
-    is_named = F.col("source").isNotNull() & (F.col("size") * _MAX_NAMED_SOURCES >= total)
-    named = dict(sizes.where(is_named).collect())
-    shares = {
-        source: min(size / total, max_share)
-        for source, size in [*sorted(named.items()), (OTHERS, total - sum(named.values()))]
-    }
-    whole = sum(shares.values())
-    return {source: int(share / whole * MAX_PERIOD) for source, share in shares.items()}
+    limit = round((sizes.agg(F.sum("size")).first()[0] or 0) * max_share)
+    weight = F.greatest(F.least("size", F.lit(limit)), F.lit(1))
+    return sizes.select("source", weight.alias("weight"))
 
 
 def schedule_sources(
@@ -57,18 +52,25 @@ def schedule_sources(
 ) -> DataFrame:
     """Place every document (``doc_id``, ``source``, ``text``) in the mixture.
 
-    ``weights`` are whole numbers that sum to ``MAX_PERIOD`` at most, once reduced. The result has
-    ``doc_id``, ``source``, ``n_chars``, the ``start`` of the document among its source's
-    characters, the ``block`` in which that lies, and the block's ``release``, ``deadline`` and
-    ``slot``. The mixture ends at the first slot whose source has run out, and the documents before
-    it are ``selected``. Documents are never cut, so a long one also uses up the following blocks
-    of its source; in characters, a source can be ahead by that document too.
+    The result has ``doc_id``, ``source``, ``n_chars``, the ``start`` of the document among its
+    source's characters, the ``block`` in which that lies, and the block's ``release``, ``deadline``
+    and ``slot``. The documents before the end of the mixture are ``selected``. Documents are never
+    cut, so a long one also uses up the following blocks of its source; in characters, a source can
+    be ahead by that document too.
+
+    ``weights`` in a mapping are whole numbers that sum to ``MAX_PERIOD`` at most, once reduced. The
+    mixture ends at the first slot whose source has run out, so a weighted source without documents
+    ends it at its first slot. Equal deadlines go to the source whose name sorts first.
+
+    ``weights`` in a table (``source``, ``weight``) have no such bound, and null is a source like
+    any other. The mixture ends when sources that together fill a block have run out of characters,
+    so a stray row does not end it. What each source gives until then is rounded up to whole blocks,
+    and those are interleaved. Equal deadlines go to the source with fewer blocks, then by name.
 
     A null text is empty and takes no room. A source with a weight of zero, or with none and no
-    ``OTHERS``, gets nulls and is not selected. A weighted source without documents ends the
-    mixture at its first slot. Equal deadlines go to the source whose name sorts first. A repeated
-    row or a null id counts like any other. No documents give no rows, and other columns are
-    ignored. The same ``seed`` gives the same result however the rows are partitioned.
+    ``OTHERS``, gets nulls and is not selected. A repeated row or a null id counts like any other.
+    No documents give no rows, and other columns are ignored. The same ``seed`` gives the same
+    result however the rows are partitioned.
     """
     placement = ("source", "n_chars", "start", "block", "release", "deadline", "slot", "selected")
     scheduled = _scheduled(documents, F.struct("doc_id"), weights, block_chars, seed)
@@ -102,7 +104,7 @@ def period_slots(weights: Sequence[int]) -> list[list[int]]:
 class _Timetable:
     """One period of the schedule. Each source with a positive weight is a numbered stream."""
 
-    def __init__(self, weights: Weights) -> None:
+    def __init__(self, weights: NamedWeights) -> None:
         if min(weights.values(), default=0) < 0 or not any(weights.values()):
             raise ValueError("weights must not be negative, and one must be positive")
         by_name = sorted(weights, key=lambda source: (source is OTHERS, source))
@@ -141,53 +143,111 @@ def _scheduled(
 ) -> DataFrame:
     if block_chars < 1:
         raise ValueError("block_chars must be at least 1")
-    timetable = _Timetable(weights)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _DRAW_BITS)
     drawn = documents.select(
-        row.alias("row"),
-        _source(),
-        timetable.stream_of(_source()).alias("stream"),
-        _size().alias("n_chars"),
-        draw.alias("draw"),
+        row.alias("row"), _source(), _size().alias("n_chars"), draw.alias("draw")
     )
-    placed, sizes = _with_starts(drawn)
+    schedule = _by_table if isinstance(weights, DataFrame) else _by_names
+    return schedule(drawn, weights, block_chars)
+
+
+def _by_names(drawn: DataFrame, weights: NamedWeights, block_chars: int) -> DataFrame:
+    timetable = _Timetable(weights)
+    drawn, cells = _in_cells(drawn, timetable.stream_of(F.col("source")))
+    sizes = dict(cells.groupBy("stream").agg(F.sum("n_chars")).collect())
     blocks = [-(-sizes.get(stream, 0) // block_chars) for stream in range(len(timetable.weights))]
     end = min(timetable.slot_of(stream, count) for stream, count in enumerate(blocks))
 
-    period = timetable.period
     slots = [slot for stream in timetable.slots for slot in stream]
-    turns = pa.table({"turn": range(period), "period_slot": slots})
+    turns = pa.table({"turn": range(timetable.period), "period_slot": slots})
     first_turn = F.get(F.lit(list(accumulate(timetable.weights, initial=0))), "stream")
-    return (
-        placed.withColumn("weight", F.get(F.lit(timetable.weights), "stream"))
+    placed = (
+        _with_starts(drawn, cells)
+        .withColumn("weight", F.get(F.lit(timetable.weights), "stream"))
         .withColumn("block", F.expr(f"start div {block_chars}"))
         .withColumn("turn", first_turn + F.col("block") % F.col("weight"))
         # A row for each slot of a period: MAX_PERIOD rows at most.
-        .join(F.broadcast(documents.sparkSession.createDataFrame(turns)), "turn", "left")
-        .withColumn("release", F.expr(f"block * {period} div weight"))
-        .withColumn("deadline", F.expr(f"((block + 1) * {period} + weight - 1) div weight"))
+        .join(F.broadcast(drawn.sparkSession.createDataFrame(turns)), "turn", "left")
+    )
+    timed = _with_times(placed, timetable.period)
+    return timed.withColumn("selected", F.coalesce(F.col("slot") < end, F.lit(False)))
+
+
+def _by_table(drawn: DataFrame, weights: DataFrame, block_chars: int) -> DataFrame:
+    """Weigh each source by the blocks that it gives, so that the mixture is exactly one period."""
+    # In a struct, the null source joins like any other.
+    stream = F.struct(_source())
+    drawn, cells = _in_cells(drawn, stream)
+    weights = weights.groupBy(stream.alias("stream")).agg(F.sum("weight").alias("weight"))
+    sizes = cells.groupBy("stream").agg(F.sum("n_chars").alias("size"))
+    streams = _in_blocks(sizes.join(weights.where("weight > 0"), "stream"), block_chars)
+    streams = with_serial(streams, "number", 0, order=["weight", "stream"])
+    peers = streams.groupBy("weight").agg(F.count("*").alias("peers"), F.min("number").alias("low"))
+    groups = sorted(map(tuple, peers.select("weight", "peers").collect()))
+    placed = (
+        _with_starts(drawn, cells.join(streams.join(peers, "weight"), "stream"))
+        # An empty text after the last character of its source still lies in the last block.
+        .withColumn("block", F.expr(f"least(start div {block_chars}, blocks - 1)"))
+        .withColumn("turn", F.expr("block % weight * peers + number - low"))
+        .withColumn("selected", F.coalesce(F.col("block") < F.col("weight"), F.lit(False)))
+        .join(slot_table(drawn.sparkSession, groups), ["weight", "turn"], "left")
+    )
+    return _with_times(placed, period_of(groups))
+
+
+def _in_blocks(streams: DataFrame, block_chars: int) -> DataFrame:
+    """The ``blocks`` that each stream has, and as its ``weight`` those within the mixture."""
+    lasts = F.col("size") / F.col("weight")
+    endings = streams.where("size > 0").groupBy(lasts.alias("lasts")).agg(F.sum("size"))
+    end = run_out = 0
+    # Each ending is of one character at least, so no more than these are needed to fill a block.
+    for end, size in endings.orderBy("lasts").take(block_chars):
+        run_out += size
+        if run_out >= block_chars:
+            break
+
+    def blocks(chars: str) -> Column:
+        return F.expr(f"greatest(({chars} + {block_chars - 1}) div {block_chars}, 1)")
+
+    given = F.when(lasts <= end, F.col("size")).otherwise(F.round(F.col("weight") * end))
+    return streams.withColumn("given", given.cast("bigint")).select(
+        "stream", blocks("size").alias("blocks"), blocks("given").alias("weight")
+    )
+
+
+def _with_times(placed: DataFrame, period: int) -> DataFrame:
+    # The product of a block and a long period can exceed 64 bits.
+    wide = f"CAST({period} AS DECIMAL(18))"
+    return (
+        placed.withColumn("release", F.expr(f"block * {wide} div weight"))
+        .withColumn("deadline", F.expr(f"((block + 1) * {wide} + weight - 1) div weight"))
         .withColumn("slot", F.expr(f"(block div weight) * {period} + period_slot"))
-        .withColumn("selected", F.coalesce(F.col("slot") < end, F.lit(False)))
     )
 
 
-def _with_starts(drawn: DataFrame) -> tuple[DataFrame, dict[int, int]]:
-    """Add the characters of its stream that were drawn before each row; also sum each stream.
+def _in_cells(drawn: DataFrame, stream: Column) -> tuple[DataFrame, DataFrame]:
+    """Add each row's ``stream`` and ``cell``; also sum the characters of each cell.
 
     Draws are uniform, so equal ranges of them cut even a dominant source into cells of equal size.
-    A running sum within each cell then only lacks the total of the cells before it.
     """
     slices = shuffle_partitions(drawn) * _SLICES_PER_PARTITION
     width = (1 << _DRAW_BITS) // slices + 1
-    drawn = drawn.withColumn("cell", F.expr(f"coalesce(stream, -1L) * {slices} + draw div {width}"))
+    drawn = drawn.withColumns({"stream": stream, "cell": F.expr(f"draw div {width}")})
     streamed = drawn.where(F.col("stream").isNotNull())
-    cells = staged(streamed.groupBy("stream", "cell").agg(F.sum("n_chars").alias("n_chars")))
+    return drawn, staged(streamed.groupBy("stream", "cell").agg(F.sum("n_chars").alias("n_chars")))
+
 
-    def before(group: str, order: str) -> Column:
+def _with_starts(drawn: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add the characters of its stream that were drawn before each row, and its cell's columns.
+
+    A running sum within each cell only lacks the total of the cells before it.
+    """
+
+    def before(group: list[str], order: str) -> Column:
         so_far = Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
         return F.sum("n_chars").over(so_far) - F.col("n_chars")
 
-    offsets = cells.select("cell", before("stream", "cell").alias("cell_start"))
-    placed = drawn.withColumn("in_cell", before("cell", "draw")).join(offsets, "cell", "left")
-    sizes = dict(cells.groupBy("stream").agg(F.sum("n_chars")).collect())
-    return placed.withColumn("start", F.col("cell_start") + F.col("in_cell")), sizes
+    cell = ["stream", "cell"]
+    offsets = cells.withColumn("cell_start", before(["stream"], "cell")).drop("n_chars")
+    placed = drawn.withColumn("in_cell", before(cell, "draw")).join(offsets, cell, "left")
+    return placed.withColumn("start", F.col("cell_start") + F.col("in_cell"))
