@@ -39,7 +39,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out the dominant sources and interleave all of them. The rows themselves do not change.
 
-    The null source shares a weight with the very small ones.
+    Every other source is kept whole, however small it is. Null is a source like any other.
     """
     return mix_sources(docs, capped_weights(docs))
 

@@ -122,6 +122,21 @@ def test_slots_do_not_depend_on_how_the_period_is_cut(spark, span_per_group):
     )
 
 
+@pytest.mark.parametrize("n_sources", [2, 10])
+def test_a_vanishing_source_is_kept_and_costs_the_others_nothing(spark, n_sources):
+    rows = [(n, "x" * 4096, f"s{n % n_sources}") for n in range(200)]
+    given = table(spark, [*rows, (-1, "x" * 5, None)], SOURCED)
+    placed = schedule_sources(given, capped_weights(given)).collect()
+    assert len(placed) == 201 and all(row.selected for row in placed)
+    assert all(row.release <= row.slot < row.deadline for row in placed)
+
+
+def test_empty_texts_and_sources_of_nothing_else_are_kept(spark):
+    rows = [(n, "x" * 100 * (n < 10), f"s{n % 10}") for n in range(100)]
+    given = table(spark, [*rows, (-1, "", "blank"), (-2, None, None)], SOURCED)
+    assert bag(mix_sources(given, capped_weights(given), 100)) == bag(given)
+
+
 def test_no_documents_and_a_source_without_any(spark):
     nothing = table(spark, [], SOURCED)
     assert not mix_sources(nothing, capped_weights(nothing)).collect()
