@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.decontamination import drop_contaminated
-from tillbook.llm.mixing import capped_weights, mix_sources
+from tillbook.llm.mixing import capped_weights, mix_sources, schedule_sources
 from tillbook.llm.quality import clean_documents
 from tillbook.llm.queries import read_corpus_table, token_checksums
 from tillbook.llm.simhash import drop_near_duplicates
-from tillbook.sources.scratch import staged
+from tillbook.sources.files import Folder
+from tillbook.sources.scratch import new_folder, staged
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,12 +37,24 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
-def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def mix_to_target_weights(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Thin out the dominant sources and interleave all of them. The rows themselves do not change.
 
     Every other source is kept whole, however small it is. Null is a source like any other.
+
+    Token files are in order of id, so the interleaving is saved as the table ``<output>/schedule``:
+    each kept row's ``doc_id``, ``slot`` and ``start`` among its source's characters. Sorting by the
+    last two gives the mixture. Without ``output`` the table goes to a new folder on shared storage.
     """
-    return mix_sources(docs, capped_weights(docs))
+    folder = Folder(spark, output or new_folder(spark, "mixture"))
+    if folder.exists("documents"):
+        raise FileExistsError(f"{output} already holds the token files of another run")
+    weights = capped_weights(docs)
+    selected = schedule_sources(docs, weights).where("selected")
+    selected.select("doc_id", "slot", "start").write.parquet(folder.path("schedule"))
+    return mix_sources(docs, weights)
 
 
 def write_token_ids(
@@ -66,10 +79,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the folder's ``documents``, and write the token files to ``output``.
 
-    A stage that is given no rows gives none.
+    The mixture's ``schedule`` is written beside them. A stage that is given no rows gives none.
     """
-    *selecting, (_, encode) = STAGES
+    *selecting, (_, mix), (_, encode) = STAGES
+    output = output or new_folder(spark, "tokens")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in selecting:
         docs = staged(stage(spark, docs, sf_dir))
+    docs = staged(mix(spark, docs, sf_dir, output))
     return staged(encode(spark, docs, sf_dir, output))

@@ -2,6 +2,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import bag, odd_documents, prose, table
+from tillbook.llm.mixing import capped_weights, mix_sources
 from tillbook.sources.scratch import staged
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -59,3 +60,25 @@ def test_run_on_the_sample(spark, sample):
     rows = sorted(corpus_pipeline.run(spark, sample).collect())
     assert len(rows) > 50 and rows[0].start == 0
     assert all(a.start + a.n_tokens == b.start for a, b in zip(rows, rows[1:]))
+
+
+def test_run_saves_the_order_of_the_mixture(spark, folder, tmp_path):
+    rows = [(n, prose(n, 300), "en", f"s{max(n % 20 - 10, 0)}", 0) for n in range(60)]
+    given = table(spark, [*rows, (300, "Too short.", "en", "s1", 0)], COLUMNS)
+    given.write.parquet(f"{folder}/documents.parquet")
+    written = corpus_pipeline.run(spark, folder, str(tmp_path))
+
+    schedule = spark.read.parquet(f"{tmp_path}/schedule")
+    assert schedule.columns == ["doc_id", "slot", "start"]
+    assert bag(schedule.select("doc_id")) == bag(written.select("doc_id"))
+    clean = table(spark, rows, COLUMNS)
+    mixed = [row.doc_id for row in mix_sources(clean, capped_weights(clean)).collect()]
+    assert [row.doc_id for row in schedule.orderBy("slot", "start").collect()] == mixed
+    assert mixed != sorted(mixed)
+
+
+def test_no_schedule_is_put_beside_the_token_files_of_another_run(spark, folder, tmp_path):
+    (tmp_path / "documents").mkdir()
+    with pytest.raises(FileExistsError):
+        STAGES["source_mixing"](spark, table(spark, [], COLUMNS), folder, str(tmp_path))
+    assert not (tmp_path / "schedule").exists()
