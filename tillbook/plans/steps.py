@@ -35,6 +35,7 @@ from tillbook.plans.common import (
 )
 from tillbook.sources.schemas import TICKET_COLUMNS
 from tillbook.sources.tables import (
+    LISTS,
     PointOfSale,
     read_fiscal_numbers,
     read_scans,
@@ -43,6 +44,7 @@ from tillbook.sources.tables import (
 )
 
 _LINE = (*TICKET, *lines.LINE_KEY)
+_DIMENSIONS = (*LISTS, "authority_codes", "customer_registry", "new_customers")
 
 
 def scan_sale_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,9 +62,17 @@ def scan_fiscal_numbers(spark: SparkSession, folder: str) -> DataFrame:
     return read_fiscal_numbers(spark, folder)
 
 
-def scan_dimension(spark: SparkSession, folder: str, name: str = "customer_registry") -> DataFrame:
-    """A list or registry as it is read."""
-    return read_table(spark, folder, name)
+def scan_dimension(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+    """Every row of every list and registry, under its ``table_name``.
+
+    A column that a row's table lacks is null. With ``name``, just that table as it is read.
+    """
+    if name is not None:
+        return read_table(spark, folder, name)
+    return stack(
+        read_table(spark, folder, table).select(F.lit(table).alias("table_name"), "*")
+        for table in _DIMENSIONS
+    )
 
 
 def normalise_keys(spark: SparkSession, folder: str) -> DataFrame:
