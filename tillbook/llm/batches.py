@@ -1,7 +1,7 @@
 """Moving between Spark columns, Arrow batches and NumPy arrays, a bounded amount at a time."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -76,6 +76,17 @@ def chunks(
             yield batch[cut]
 
 
+def groups(batches: Iterable[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:
+    """Each run of rows that agree in a numeric column without nulls, as one batch."""
+    parts = (
+        batch[start:stop]
+        for batch in batches
+        for start, stop in pairwise([*np.flatnonzero(changes(batch[name].to_numpy())), len(batch)])
+    )
+    for _, run in groupby(parts, lambda part: part[name][0].as_py()):
+        yield pa.concat_batches(list(run))
+
+
 def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The values of a binary column without nulls as one byte array, and their offsets in it."""
     column = column.cast(pa.large_binary())

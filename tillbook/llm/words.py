@@ -2,6 +2,11 @@
 
 import re
 
+import numpy as np
+import pyarrow as pa
+
+from tillbook.llm.batches import binary_column, flat_bytes
+
 _ASCII_GAPS = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256))
 _OTHER_GAPS = re.compile(r"[^\x00-\x7f\w]")
 
@@ -11,6 +16,18 @@ def ascii_folded_words(text: bytes) -> list[bytes]:
     return text.lower().translate(_ASCII_GAPS).split()
 
 
+def ascii_folded_column(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The ``ascii_folded_words`` of a binary column end to end, and how many each text has."""
+    data, offsets = flat_bytes(texts)
+    folded = np.frombuffer(data.tobytes().translate(_ASCII_GAPS.lower()), np.uint8)
+    in_word = folded != ord(" ")
+    after_gap = np.append(True, ~in_word)
+    after_gap[offsets] = True
+    opens = in_word & after_gap[:-1]
+    words = binary_column(folded[in_word], np.flatnonzero(np.append(opens[in_word], True)))
+    return words, np.diff(np.searchsorted(np.flatnonzero(opens), offsets))
+
+
 def folded_words(text: bytes) -> list[bytes]:
     """Runs of letters and digits of any script, case-folded."""
     if not text.isascii():
