@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from collections.abc import Iterable
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,3 +47,11 @@ def odd_documents(first_id: int = 9000) -> list[tuple]:
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """Rows as a multiset of tuples."""
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
+
+
+def stated(folder: str, sql: str) -> list[tuple]:
+    """The rows that DuckDB gives for a statement over the corpus tables of a folder."""
+    with duckdb.connect() as database:
+        for name in ("documents", "benchmark", "labels"):
+            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        return database.sql(sql).fetchall()

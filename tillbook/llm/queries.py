@@ -1,7 +1,7 @@
 """Each operator of this package, with production settings, over a folder of Parquet tables.
 
-The folder holds ``documents``, ``benchmark``, ``pages`` and ``conversations``. Where an operator's
-own output is bulky, the query reports counts and digests of it, which are easy to compare.
+The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations``. Where an
+operator's own output is bulky, the query reports counts and digests, which are easy to compare.
 """
 
 import hashlib
@@ -18,16 +18,21 @@ from tillbook.llm.batches import chunks
 from tillbook.llm.chat import PART_CHARS, format_conversations, parse_conversations
 from tillbook.llm.decontamination import flag_contaminated
 from tillbook.llm.extraction import extract_main_text
+from tillbook.llm.filter_audit import audit_orders, standard_verdicts
+from tillbook.llm.lattice import Lattice
 from tillbook.llm.licenses import scan_licenses
 from tillbook.llm.mixing import capped_weights, schedule_sources
+from tillbook.llm.packing import cut_documents, pack_pieces
 from tillbook.llm.quality import assess_quality
 from tillbook.llm.repeats import remove_repeats
+from tillbook.llm.search import rank_documents
 from tillbook.llm.simhash import near_duplicate_groups
 from tillbook.llm.token_files import read_token_files, write_token_files
 from tillbook.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from tillbook.sources.scratch import new_folder, staged
 
 END_OF_DOCUMENT = 2
+END_OF_PACKED_DOCUMENT = 0
 URL_RULES = (
     UrlRule(ALLOW, "org", "/"),
     UrlRule(BLOCK, "example.org", "/es/"),
@@ -129,6 +134,25 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def benchmark_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that are most like each benchmark item, by BM25."""
+    documents = read_corpus_table(spark, folder, "documents")
+    return rank_documents(documents, read_corpus_table(spark, folder, "benchmark"))
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, and its CRC-32."""
+    pieces = cut_documents(read_corpus_table(spark, folder, "documents"), END_OF_PACKED_DOCUMENT)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five common filters remove from each language, at each step of each of their orders."""
+    documents = read_corpus_table(spark, folder, "documents")
+    verdicts = standard_verdicts(documents, read_corpus_table(spark, folder, "labels"))
+    return audit_orders(verdicts, Lattice("ABCDE"), labels=("good", "toxic"))
+
+
 def chat_digests(conversations: DataFrame, part_chars: int = PART_CHARS) -> DataFrame:
     """Format conversations, write them, and digest what their ids and masks read back as.
 
