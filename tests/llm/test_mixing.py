@@ -1,3 +1,4 @@
+from bisect import bisect_left
 from collections import Counter
 from fractions import Fraction
 from itertools import accumulate, count
@@ -8,7 +9,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import bag, odd_documents, table
-from tillbook.llm.mixing import OTHERS, capped_weights, mix_sources, period_slots, schedule_sources
+from tillbook.llm.mixing import (
+    OTHERS,
+    capped_weights,
+    mix_sources,
+    period_slots,
+    schedule_sources,
+    selected_rows,
+    water_level,
+)
 from tillbook.llm.queries import source_mixture
 from tillbook.llm.slots import period_of, slot_table
 
@@ -27,6 +36,15 @@ def simulate(weights):
         done[stream] += 1
 
 
+def highest_level(sizes, percent):
+    """The greatest cap under which no source has over its share, by bisection."""
+
+    def is_too_high(cap):
+        return 100 * cap > percent * sum(min(size, cap) for size in sizes)
+
+    return bisect_left(range(max(sizes) + 1), True, key=is_too_high) - 1
+
+
 def documents():
     sources = ["web", "web", "web", "books", "books", "code", None, "banned"]
     plain = [(n, "x" * (n * 37 % 90), sources[n % 8]) for n in range(400)]
@@ -43,12 +61,50 @@ def test_no_source_is_ever_a_whole_block_off(weights):
             assert abs(sum(slot < time for slot in own) - Fraction(weight * time, period)) < 1
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.integers(1, 300) | st.integers(1, 5000), min_size=1, max_size=15))
+def test_the_water_level_is_exact_where_affordable_and_never_jumps(sizes):
+    def level(sizes):
+        return min(water_level(sorted(sizes, reverse=True)[:7], sum(sizes), 0.15, 0.25), max(sizes))
+
+    exact = highest_level(sizes, 15)
+    if sum(min(size, exact) for size in sizes) >= sum(sizes) / 4:
+        assert level(sizes) == exact
+    if sum(min(size, exact + 1) for size in sizes) <= sum(sizes) / 8:
+        assert level(sizes) == max(sizes)
+    # A character adds up to 10 to the mixture, and the limit is eased over an eighth of the corpus.
+    assert abs(level([*sizes, 1]) - level(sizes)) <= 10 * 8 + 2
+
+
+@pytest.mark.parametrize("strays", [[4095], [4096], [4096] * 8])
+def test_stray_sources_cost_two_large_ones_nothing(spark, side_by_side, strays):
+    def check(strays):
+        rows = [(n, "x" * 4000, "ab"[n % 2]) for n in range(1000)]
+        rows += [(-n, "x" * size, f"stray{n}") for n, size in enumerate(strays, 1)]
+        given = table(spark, rows, SOURCED)
+        assert schedule_sources(given, capped_weights(given)).where("selected").count() == len(rows)
+
+    side_by_side(check)
+
+
+def test_rows_are_selected_without_moving_their_texts(spark, capsys):
+    rows = [(n // 3, "x" * 70, [None, "a", "b", "unweighted"][n // 3 % 4]) for n in range(240)]
+    given = table(spark, rows, SOURCED)
+    weights = spark.createDataFrame([(None, 1000), ("a", 300), ("b", 10**9)], ["source", "weight"])
+    schedule = schedule_sources(given, weights, 100, seed=5)
+    kept = selected_rows(given, schedule, seed=5)
+    kept.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out and kept.columns == given.columns
+    assert bag(kept.select("doc_id")) == bag(schedule.where("selected").select("doc_id"))
+    assert Counter(row.source for row in kept.collect()) == {None: 12, "a": 3, "b": 60}
+
+
 def test_agrees_with_a_simulation(spark):
     rows = schedule_sources(table(spark, documents(), SOURCED), WEIGHTS, 100).collect()
     assert bag((row.doc_id, row.n_chars, row.source) for row in rows) == bag(
         (doc_id, len(text or ""), source) for doc_id, text, source in documents()
     )
-    assert {row[3:] for row in rows if row.source == "banned"} == {(*[None] * 5, False)}
+    assert {row[4:] for row in rows if row.source == "banned"} == {(*[None] * 5, False)}
 
     names = (["books"], ["web"], ["code", None])
     streams = [[row for row in rows if row.source in own] for own in names]
@@ -80,9 +136,9 @@ def test_tiny_sources_have_their_own_weights_and_do_not_end_the_mixture(spark):
     given = table(spark, [*rows, (-1, "x" * 30, "tiny"), (-2, "x" * 30, None)], SOURCED)
     weights = capped_weights(given, max_share=0.2)
     of = dict(weights.collect())
-    assert of.keys() == {*"abcdef", "tiny", None} and of["b"] // of["a"] == 2
+    assert of.keys() == {*"abcdef", "tiny", None} and of["b"] == 0.2 * sum(of.values())
     kept = Counter(row.source for row in mix_sources(given, weights, 100).collect())
-    assert 399 <= kept["b"] <= 401 and all(kept[source] == 200 for source in "acdef")
+    assert kept["b"] == 251 and all(kept[source] == 200 for source in "acdef")
     assert kept["tiny"] == kept[None] == 1
 
 
@@ -93,7 +149,7 @@ def test_only_the_hot_source_is_thinned_beside_a_thousand_small_ones(spark, bloc
     placed = schedule_sources(given, capped_weights(given), block_chars).collect()
     assert len(placed) == 3030 and all(row.selected for row in placed if row.source != "hot")
     kept = [row.source for row in placed if row.selected]
-    assert 0.18 <= kept.count("hot") / len(kept) < 0.2
+    assert 100 * abs(kept.count("hot") - 0.15 * len(kept)) <= block_chars
     assert all(row.release <= row.slot < row.deadline for row in placed)
     assert len({row.slot for row in placed}) == len({(row.source, row.block) for row in placed})
 
@@ -102,10 +158,10 @@ def test_a_table_of_weights_agrees_with_a_simulation(spark):
     sizes = {None: 1, "z": 1, "b": 7, "c": 7, "d": 7, "a": 17, "hot": 60}
     sources = [source for source, size in sizes.items() for _ in range(size)]
     given = table(spark, [(n, "x" * 10, source) for n, source in enumerate(sources)], SOURCED)
-    steps = zip(range(400), simulate([1, 1, 7, 7, 7, 17, 20]))
+    steps = zip(range(400), simulate([1, 1, 7, 7, 7, 8, 8]))
     timetable = {(stream, block): (*window, slot) for slot, (stream, block, *window) in steps}
     rows = schedule_sources(given, capped_weights(given, max_share=0.2), 10).collect()
-    assert sorted(row.slot for row in rows if row.selected) == list(range(60))
+    assert sorted(row.slot for row in rows if row.selected) == list(range(39))
     for row in rows:
         stream = list(sizes).index(row.source)
         assert (row.release, row.deadline, row.slot) == timetable[stream, row.block]
@@ -150,8 +206,15 @@ def test_unusable_weights_are_refused(spark, weights):
         schedule_sources(table(spark, [], SOURCED), weights)
 
 
-def test_query_places_every_document(spark, corpus, corpus_texts):
+def test_query_selects_what_filling_each_source_by_hand_does(spark, corpus, corpus_texts):
     rows = source_mixture(spark, corpus).collect()
-    assert sorted(row.doc_id for row in rows) == sorted(doc_id for doc_id, _ in corpus_texts)
+    assert bag((r.doc_id, r.n_chars) for r in rows) == bag((n, len(it)) for n, it in corpus_texts)
     assert all(row.release <= row.slot < row.deadline for row in rows)
-    assert sum(row.selected for row in rows) > len(rows) / 2
+    sizes, kept, ends = Counter(), Counter(), {}
+    for row in sorted(rows, key=lambda row: row.draw):
+        sizes[row.source] += row.n_chars
+        kept[row.source] += row.n_chars * row.selected
+        ends[row.doc_id] = sizes[row.source]
+    quota = ceil(highest_level(sizes.values(), 15) / 4096) * 4096
+    assert all(row.selected == (ends[row.doc_id] <= quota) for row in rows)
+    assert max(kept.values()) <= 0.15 * kept.total() + 4096

@@ -38,7 +38,8 @@ def test_each_stage_removes_what_it_is_for(spark, folder):
 
     assert removed[:3] == [{300, 301}, {302, 303}, {304}] and not removed[4]
     of_dominant_source = {n for n in removed[3] if n % 20 <= 10}
-    assert 75 <= len(of_dominant_source) <= 85 and len(removed[3] - of_dominant_source) < 10
+    # Beside the 90 documents of the other sources, 15% are 16 of the dominant one's 110.
+    assert len(of_dominant_source) in (93, 94, 95) and removed[3] == of_dominant_source
 
 
 @pytest.mark.parametrize("name", STAGES)

@@ -12,8 +12,10 @@ Weights in a table may be any in number and size; ``slots`` spreads their period
 
 import heapq
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 from itertools import accumulate
-from math import gcd
+from math import ceil, floor, gcd
+from operator import sub
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -35,16 +37,39 @@ NamedWeights = Mapping[str | None, int]
 Weights = NamedWeights | DataFrame
 
 
-def capped_weights(documents: DataFrame, max_share: float = 0.15) -> DataFrame:
-    """Each ``source`` with its characters as ``weight``, but none over ``max_share`` of all.
+def capped_weights(
+    documents: DataFrame, max_share: float = 0.15, min_kept: float = 0.25
+) -> DataFrame:
+    """Each ``source`` with its characters as ``weight``, but none above the ``water_level``.
 
     Mixing to them thins out the dominant sources and keeps the others whole. Every source has a
     positive weight of its own, also the null source and one whose texts are all empty.
     """
+    if not (0 < max_share <= 1 and 0 < min_kept <= 1):
+        raise ValueError("max_share and min_kept must be above 0, and 1 at most")
     sizes = staged(documents.groupBy(_source()).agg(F.sum(_size()).alias("size")))
-    limit = round((sizes.agg(F.sum("size")).first()[0] or 0) * max_share)
-    weight = F.greatest(F.least("size", F.lit(limit)), F.lit(1))
-    return sizes.select("source", weight.alias("weight"))
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    largest = [row.size for row in sizes.orderBy(F.desc("size")).take(ceil(1 / max_share))]
+    level = F.lit(water_level(largest, total, max_share, min_kept))
+    return sizes.select("source", F.greatest(F.least("size", level), F.lit(1)).alias("weight"))
+
+
+def water_level(largest: Sequence[int], total: int, max_share: float, min_kept: float) -> int:
+    """The most that a source may give, from the ``largest`` sizes, falling, and the sum of all.
+
+    It is the highest level at which no source has over ``max_share`` of what all of them give, as
+    long as that keeps ``min_kept`` of the corpus. With too few sources no level meets the limit,
+    and tiny ones could meet it only if nearly everything went. So a limit that would keep less is
+    eased in proportion, and one that would keep half of ``min_kept`` or less cuts nothing. The
+    level never jumps as the sizes change.
+    """
+    if not total:
+        return 0
+    share, rests = Fraction(str(max_share)), accumulate(largest, sub, initial=total)
+    # If the first n sources have exactly their share, the rest are 1 - n * share of the mixture.
+    mixture = min(rest / (1 - n * share) for n, rest in enumerate(rests) if n * share < 1)
+    firmness = min(max(2 * mixture / (total * Fraction(str(min_kept))) - 1, 0), 1)
+    return floor(firmness * share * mixture + (1 - firmness) * largest[0])
 
 
 def schedule_sources(
@@ -52,36 +77,49 @@ def schedule_sources(
 ) -> DataFrame:
     """Place every document (``doc_id``, ``source``, ``text``) in the mixture.
 
-    The result has ``doc_id``, ``source``, ``n_chars``, the ``start`` of the document among its
-    source's characters, the ``block`` in which that lies, and the block's ``release``, ``deadline``
-    and ``slot``. The documents before the end of the mixture are ``selected``. Documents are never
-    cut, so a long one also uses up the following blocks of its source; in characters, a source can
-    be ahead by that document too.
+    The result has ``doc_id``, ``source``, ``n_chars``, the random ``draw`` that orders a source's
+    documents, the ``start`` of the document among its source's characters, the ``block`` in which
+    that lies, the block's ``release``, ``deadline`` and ``slot``, and whether the document is
+    ``selected``. Documents are never cut, so a long one also uses up the following blocks of its
+    source; in characters, a source can be off by that document too.
 
     ``weights`` in a mapping are whole numbers that sum to ``MAX_PERIOD`` at most, once reduced. The
     mixture ends at the first slot whose source has run out, so a weighted source without documents
     ends it at its first slot. Equal deadlines go to the source whose name sorts first.
 
     ``weights`` in a table (``source``, ``weight``) have no such bound, and null is a source like
-    any other. The mixture ends when sources that together fill a block have run out of characters,
-    so a stray row does not end it. What each source gives until then is rounded up to whole blocks,
-    and those are interleaved. Equal deadlines go to the source with fewer blocks, then by name.
+    any other. They are characters: a source gives so many, or all that it has, rounded up to whole
+    blocks. The documents that lie wholly within those are selected, repeated rows all or none.
+    Equal deadlines go to the source with fewer blocks, then by name.
 
     A null text is empty and takes no room. A source with a weight of zero, or with none and no
     ``OTHERS``, gets nulls and is not selected. A repeated row or a null id counts like any other.
     No documents give no rows, and other columns are ignored. The same ``seed`` gives the same
     result however the rows are partitioned.
     """
-    placement = ("source", "n_chars", "start", "block", "release", "deadline", "slot", "selected")
-    scheduled = _scheduled(documents, F.struct("doc_id"), weights, block_chars, seed)
-    return scheduled.select("row.doc_id", *placement)
+    placement = ("draw", "start", "block", "release", "deadline", "slot", "selected")
+    drawn = staged(_drawn(documents, F.struct("doc_id"), seed))
+    scheduled = _scheduled(drawn, weights, block_chars)
+    return scheduled.select("row.doc_id", "source", "n_chars", *placement)
+
+
+def selected_rows(documents: DataFrame, schedule: DataFrame, seed: int = 0) -> DataFrame:
+    """The rows, with all columns, that their ``schedule_sources`` of the same seed selects.
+
+    A source is selected up to some draw, so only a row for each thinned source is joined. The texts
+    stay where they are, and not in the mixture's order. Repeated rows go if any of them does.
+    """
+    left_out = schedule.where(~F.col("selected")).groupBy(F.col("source").alias("thinned"))
+    cuts = staged(left_out.agg(F.min("draw").alias("cut")))
+    is_cut = F.col("source").eqNullSafe(F.col("thinned")) & (F.col("draw") >= F.col("cut"))
+    return _drawn(documents, F.struct("*"), seed).join(cuts, is_cut, "left_anti").select("row.*")
 
 
 def mix_sources(
     documents: DataFrame, weights: Weights, block_chars: int = BLOCK_CHARS, seed: int = 0
 ) -> DataFrame:
-    """The rows that ``schedule_sources`` selects, in the mixture's order, with all columns."""
-    scheduled = _scheduled(documents, F.struct("*"), weights, block_chars, seed)
+    """The rows that ``schedule_sources`` selects, with all columns, sorted into the mixture."""
+    scheduled = _scheduled(_drawn(documents, F.struct("*"), seed), weights, block_chars)
     return scheduled.where("selected").orderBy("slot", "start", "draw").select("row.*")
 
 
@@ -138,15 +176,14 @@ def _size() -> Column:
     return F.coalesce(F.length("text"), F.lit(0)).cast("bigint")
 
 
-def _scheduled(
-    documents: DataFrame, row: Column, weights: Weights, block_chars: int, seed: int
-) -> DataFrame:
+def _drawn(documents: DataFrame, row: Column, seed: int) -> DataFrame:
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _DRAW_BITS)
+    return documents.select(row, _source(), _size(), draw).toDF("row", "source", "n_chars", "draw")
+
+
+def _scheduled(drawn: DataFrame, weights: Weights, block_chars: int) -> DataFrame:
     if block_chars < 1:
         raise ValueError("block_chars must be at least 1")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _DRAW_BITS)
-    drawn = documents.select(
-        row.alias("row"), _source(), _size().alias("n_chars"), draw.alias("draw")
-    )
     schedule = _by_table if isinstance(weights, DataFrame) else _by_names
     return schedule(drawn, weights, block_chars)
 
@@ -189,7 +226,7 @@ def _by_table(drawn: DataFrame, weights: DataFrame, block_chars: int) -> DataFra
         # An empty text after the last character of its source still lies in the last block.
         .withColumn("block", F.expr(f"least(start div {block_chars}, blocks - 1)"))
         .withColumn("turn", F.expr("block % weight * peers + number - low"))
-        .withColumn("selected", F.coalesce(F.col("block") < F.col("weight"), F.lit(False)))
+        .withColumn("selected", F.expr(f"coalesce(end <= weight * {block_chars}, false)"))
         .join(slot_table(drawn.sparkSession, groups), ["weight", "turn"], "left")
     )
     return _with_times(placed, period_of(groups))
@@ -197,22 +234,12 @@ def _by_table(drawn: DataFrame, weights: DataFrame, block_chars: int) -> DataFra
 
 def _in_blocks(streams: DataFrame, block_chars: int) -> DataFrame:
     """The ``blocks`` that each stream has, and as its ``weight`` those within the mixture."""
-    lasts = F.col("size") / F.col("weight")
-    endings = streams.where("size > 0").groupBy(lasts.alias("lasts")).agg(F.sum("size"))
-    end = run_out = 0
-    # Each ending is of one character at least, so no more than these are needed to fill a block.
-    for end, size in endings.orderBy("lasts").take(block_chars):
-        run_out += size
-        if run_out >= block_chars:
-            break
 
     def blocks(chars: str) -> Column:
         return F.expr(f"greatest(({chars} + {block_chars - 1}) div {block_chars}, 1)")
 
-    given = F.when(lasts <= end, F.col("size")).otherwise(F.round(F.col("weight") * end))
-    return streams.withColumn("given", given.cast("bigint")).select(
-        "stream", blocks("size").alias("blocks"), blocks("given").alias("weight")
-    )
+    given = blocks("least(size, ceil(weight))").alias("weight")
+    return streams.select("stream", blocks("size").alias("blocks"), given)
 
 
 def _with_times(placed: DataFrame, period: int) -> DataFrame:
@@ -238,7 +265,7 @@ def _in_cells(drawn: DataFrame, stream: Column) -> tuple[DataFrame, DataFrame]:
 
 
 def _with_starts(drawn: DataFrame, cells: DataFrame) -> DataFrame:
-    """Add the characters of its stream that were drawn before each row, and its cell's columns.
+    """Add each row's ``start`` in its stream, the ``end`` of its draw, and its cell's columns.
 
     A running sum within each cell only lacks the total of the cells before it.
     """
@@ -249,5 +276,7 @@ def _with_starts(drawn: DataFrame, cells: DataFrame) -> DataFrame:
 
     cell = ["stream", "cell"]
     offsets = cells.withColumn("cell_start", before(["stream"], "cell")).drop("n_chars")
-    placed = drawn.withColumn("in_cell", before(cell, "draw")).join(offsets, cell, "left")
-    return placed.withColumn("start", F.col("cell_start") + F.col("in_cell"))
+    with_equal_draws = F.sum("n_chars").over(Window.partitionBy(cell).orderBy("draw"))
+    in_cell = {"start": before(cell, "draw"), "end": with_equal_draws}
+    placed = drawn.withColumns(in_cell).join(offsets, cell, "left")
+    return placed.withColumns({name: F.col("cell_start") + F.col(name) for name in in_cell})

@@ -23,6 +23,8 @@ from tillbook.sources.scratch import staged
 
 # A border's state has a number for each group, so spans grow with the number of groups.
 SPAN_PER_GROUP = 4096
+# The states are collected, so spans also grow rather than let those exceed so many numbers in all.
+_MAX_STATE_NUMBERS = 1 << 20
 _RUNS_PER_BATCH = 1 << 16
 _RUN = ("weight", "turn", "slot", "length")
 
@@ -39,7 +41,7 @@ def slot_table(
     spark: SparkSession, groups: Groups, span_per_group: int = SPAN_PER_GROUP
 ) -> DataFrame:
     """The ``period_slot`` of each ``turn`` of each ``weight``. Ties go to the earlier group."""
-    span = span_per_group * max(len(groups), 1)
+    span = max(span_per_group, period_of(groups) // _MAX_STATE_NUMBERS + 1) * max(len(groups), 1)
     starts = range(0, max(period_of(groups), 1), span)
     states = [[0] * len(groups)]
     if len(starts) > 1:
