@@ -8,7 +8,7 @@ from functools import partial
 from itertools import islice, repeat
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -55,18 +55,19 @@ def drop_near_duplicates(
     """Exactly one row of each of the ``near_duplicate_groups``, with all its columns.
 
     It is the one with the least ``doc_id``. Null ids come last, and a hash of the row breaks ties.
+    The texts are shuffled once at most, and not at all if few enough rows go.
     """
     members = _members(documents, shingle_words, max_distance, max_subtrie)
     rank = F.struct(F.col("key.doc_id").isNull(), "key")
-    kept = staged(members.groupBy("root").agg(F.min(rank)["key"].alias("key")).select("key"))
-    copies = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string")))
-    return (
-        keyed(documents)
-        .withColumn("copy", F.row_number().over(copies))
-        .where(F.col("copy") == 1)
-        .join(kept, "key")
-        .select("row.*")
-    )
+    firsts = members.groupBy("root").agg(F.min(rank)["key"], F.lit(True))
+    keys = members.groupBy("key").count().join(firsts.toDF("root", "key", "stays"), "key", "left")
+    # The keys of which all rows go, and those of which one of several stays.
+    affected = staged(keys.where("stays IS NULL OR count > 1").select("key", "stays"))
+    kept, repeated = keyed(documents).join(affected, "key", "left_anti"), affected.where("stays")
+    if not repeated.isEmpty():
+        copies = keyed(documents).join(staged(repeated), "key", "left_semi").groupBy("key")
+        kept = kept.union(copies.agg(F.min_by("row", F.xxhash64(F.col("row").cast("string")))))
+    return kept.select("row.*")
 
 
 def _members(
