@@ -5,8 +5,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import bag, odd_documents, prose, table
-from tillbook.llm.decontamination import SpacedSeeds, drop_contaminated, flag_contaminated
+from tillbook.llm.decontamination import BenchmarkIndex, drop_contaminated, flag_contaminated
 from tillbook.llm.queries import benchmark_contamination
+from tillbook.llm.seeds import SpacedSeeds
 
 ITEMS = "item_id bigint, text string"
 
@@ -33,7 +34,7 @@ def brute_force(documents, items):
         scores = [
             (-equal, item_id)
             for item_id, item in items
-            if len(item_words := words_of(item)) >= 6
+            if (item_words := words_of(item))
             and (equal := best_window(words_of(text), item_words)) >= min(10, len(item_words))
         ]
         rank, closest = min(scores, default=(0, None))
@@ -54,7 +55,7 @@ def test_agrees_with_trying_every_alignment(spark):
     documents += [(None, items[7][1]), (400, f"{prose(7, 30_000)} {items[7][1]}")]
 
     expected = bag(brute_force(documents, items))
-    assert {row[4] for row in expected} >= {0, 6, 9, 10, 11, 12, 13}
+    assert {row[4] for row in expected} >= {0, 3, 6, 9, 10, 11, 12, 13}
     assert bag(flag_contaminated(table(spark, documents), table(spark, items, ITEMS))) == expected
 
 
@@ -74,6 +75,55 @@ def test_three_replaced_words_are_a_leak_and_four_are_not(spark):
     assert bag(kept.select("doc_id", "text")) == bag(documents[n] for n in (1, 3, 4, 5))
 
 
+def test_short_items_and_unspaced_scripts_are_found(spark):
+    chinese = "下列哪一项最能说明光合作用在地球碳循环以及大气氧含量变化之中所起的作用"
+    items = [(1, "Who wrote Pride and Prejudice?"), (2, f"{chinese}？"), (3, "Antidisestablishment")]
+    documents = [
+        (1, "Quiz: who wrote 'Pride and Prejudice'? Nobody knew."),
+        (2, f"请回答{chinese.replace('地球', '全球')}并说明理由"),
+        (3, "antidisestablishment"),
+        (4, "Who wrote Pride and Sensibility? 光合作用在哪里"),
+    ]
+    flagged = flag_contaminated(table(spark, documents), table(spark, items, ITEMS))
+    expected = [(1, True, 1, 1, 5), (2, True, 1, 2, 13), (3, True, 1, 3, 1), (4, False, 0, None, 0)]
+    assert bag(flagged) == bag(expected)
+
+
+@pytest.mark.parametrize("max_groups", [0, 3, 1000])
+def test_lengthening_crowded_seeds_changes_no_verdict(spark, side_by_side, max_groups):
+    chance, prompts = random.Random(2), [prose(size, size).split() for size in (8, 11, 16)]
+
+    def text(prompt_count):
+        words = []
+        for prompt in chance.choices(prompts, k=prompt_count):
+            words += chance.choices("abcdef", k=chance.randint(0, 4))
+            words += [word if chance.random() < 0.9 else "other" for word in prompt]
+        return " ".join(words + chance.choices("abcdef", k=chance.randint(0, 6)))
+
+    items = [(n, text(1)) for n in range(60)]
+    documents = [(n, text(chance.randint(1, 2))) for n in range(150)]
+
+    def check(max_groups):
+        given = table(spark, documents), table(spark, items, ITEMS)
+        flagged = flag_contaminated(*given, max_groups=max_groups)
+        assert bag(flagged) == bag(brute_force(documents, items))
+
+    side_by_side(check)
+
+
+@pytest.mark.parametrize("prompt_words", [9, 12])
+def test_joined_rows_grow_linearly_with_a_shared_prompt(spark, side_by_side, prompt_words):
+    def joined_rows(prompt_words, count):
+        texts = [(n, f"{prose(0, prompt_words)} u{n} v{n} w{n} x{n}") for n in range(2 * count)]
+        index = BenchmarkIndex(table(spark, texts[:count], ITEMS))
+        return index.hits(table(spark, texts[count:])).count()
+
+    def check(prompt_words):
+        assert joined_rows(prompt_words, 200) <= 4 * joined_rows(prompt_words, 50)
+
+    side_by_side(check)
+
+
 def test_periodic_texts_do_not_meet_at_every_pair_of_places(spark):
     documents, items = [(1, "la " * 300_000), (2, "la " * 9)], [(5, "la " * 3000)]
     flagged = flag_contaminated(table(spark, documents), table(spark, items, ITEMS))

@@ -1,109 +1,65 @@
 """Finds benchmark passages in training documents, also where some of their words were replaced.
 
-A spaced seed (Ma, Tromp and Li, "PatternHunter", 2002) hashes the words under the ones of a fixed
-mask and ignores those under its zeros. The seeds of the documents are joined with those of the
-benchmark, and the words around each hit are then compared one by one.
+The spaced ``seeds`` of the documents are joined with those of the benchmark, and the words around
+each hit are then compared one by one. Nearly all seeds of a corpus match nothing. A Bloom filter of
+bounded size discards them where they are made, so only the hits are shuffled.
 
-Nearly all seeds of a corpus match nothing. A Bloom filter of bounded size discards them where
-they are made, so only the hits are shuffled. Items that are copies of one another are searched as
-one, so a group of copies in the corpus never meets a group of them pair by pair.
+A hit meets a bounded number of rows, however many items share a prompt. Items that have a seed
+among the same words are one row, a group. A seed that is still crowded is replaced, on both sides,
+by all the long seeds that hold it, which lose no overlap and have a single group each.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from tillbook.llm.batches import binary_column, changes, chunks, flat_bytes, offsets_of, utf8
+from tillbook.llm.batches import chunks, flat_bytes, utf8
 from tillbook.llm.rows import KEY_TYPE, document_key, keyed
-from tillbook.llm.words import folded_words
+from tillbook.llm.seeds import HashedWords, SeedFilter, SpacedSeeds
+from tillbook.operators.joins import look_up
 from tillbook.sources.scratch import staged
 
+MAX_GROUPS = 16
 # Stand-ins for the words beyond the ends of a text. They differ, so they never count as equal.
 _BEYOND_DOCUMENT, _BEYOND_ITEM = 0, 1
-_FILTER_BITS_PER_SEED = 128
-_MAX_FILTER_BITS = 1 << 27
-# The filter is probed with the bits of a seed from each of these places on.
-_PROBE_SHIFTS = (36, 0, 24, 12)
 _BYTES_PER_STEP = 1 << 18
-_SEEDS_PER_BATCH = 1 << 16
-
-
-@dataclass(frozen=True)
-class SpacedSeeds:
-    """What counts as an overlap, and the masks that find it.
-
-    Two texts overlap if ``window`` consecutive words of one equal those of the other but for
-    ``substitutions`` places. Masks that could miss such an overlap are refused.
-    """
-
-    window: int = 13
-    substitutions: int = 3
-    masks: tuple[str, ...] = (
-        "111111",
-        "11101011",
-        "110101101",
-        "1100111001",
-        "10110010011",
-        "11001000111",
-    )
-
-    def __post_init__(self) -> None:
-        for mask in self.masks:
-            if not (mask.startswith("1") and mask.endswith("1") and len(mask) <= self.window):
-                raise ValueError(f"mask {mask!r} must start and end with 1, and fit the window")
-        placements = [
-            {start + place for place in places}
-            for places in self.places
-            for start in range(self.window - places[-1])
-        ]
-        for replaced in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(replaced) for placement in placements):
-                raise ValueError(f"no mask finds a window whose words {replaced} were replaced")
-
-    @property
-    def places(self) -> list[list[int]]:
-        """For each mask, the places of the words that it hashes."""
-        return [[place for place, bit in enumerate(mask) if bit == "1"] for mask in self.masks]
-
-    @property
-    def lead(self) -> int:
-        """How many words before a seed a window that holds it may begin."""
-        return self.window - min(map(len, self.masks))
+# A hit of a long or whole seed proves so many equal words. An ordinary seed has 0, and its context.
+_ITEM_SEEDS = "seed bigint, item_words binary, proves bigint, item_id bigint, copies bigint"
+_GROUP = "struct<n_items: bigint, digest: bigint, item_id: bigint>"
 
 
 def flag_contaminated(
-    documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
+    documents: DataFrame,
+    benchmark: DataFrame,
+    seeds: SpacedSeeds = SpacedSeeds(),
+    max_groups: int = MAX_GROUPS,
 ) -> DataFrame:
     """Say of each document (``doc_id``, ``text``) whether it overlaps a benchmark item.
 
     ``benchmark`` has ``item_id`` and ``text``. The result has ``doc_id``, ``contaminated``,
     ``n_items`` that it overlaps, and of the closest one the ``item_id`` (on a tie, the least) and
-    the ``equal_words`` in its best window. Case and punctuation are ignored.
-
-    An item with fewer words than must be equal in a window has to occur whole and unchanged. One
-    that is shorter than every mask is no evidence, and matches nothing; nor does a null or empty
-    text. Texts of any length are searched whole. Every row gets a verdict on its own text, also if
-    it is repeated or its id is null. Items with the same id, or none, count as one. An empty
-    benchmark flags nothing, no documents give no rows, and other columns are ignored.
+    the ``equal_words`` in its best window. Case and punctuation are ignored, and in scripts that
+    are written without spaces each character is a word.
+
+    An item with fewer words than must be equal in a window has to occur whole and unchanged. That
+    holds down to a single word, so leave bare answers such as "yes" out of the benchmark. A null or
+    empty text matches nothing, and texts of any length are searched whole. Every row gets a verdict
+    on its own text, also if it is repeated or its id is null. Items with the same id, or none,
+    count as one. An empty benchmark flags nothing, no documents give no rows, and other columns are
+    ignored. A seed with over ``max_groups`` is crowded, which shapes the work and not the result.
     """
-    closest = F.min(F.struct((-F.col("equal_words")).alias("rank"), "item_id"))
-    found = (
-        _overlaps(documents, benchmark, seeds)
-        .groupBy("key")
-        .agg(F.sum("copies").alias("n_items"), closest.alias("closest"))
-    )
+    index = BenchmarkIndex(benchmark, seeds, max_groups)
+    closest = F.min(F.struct((-F.col("equal_words")).alias("rank"), "group.item_id"))
+    groups = F.sort_array(F.collect_set("group"), asc=False).alias("groups")
+    found = staged(index.overlaps(documents).groupBy("key").agg(groups, closest.alias("closest")))
     return (
         documents.select(document_key())
-        .join(found, "key", "left")
+        .join(index.with_item_counts(found), "key", "left")
         .select(
             "key.doc_id",
             F.col("n_items").isNotNull().alias("contaminated"),
@@ -118,28 +74,72 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
 ) -> DataFrame:
     """The rows that ``flag_contaminated`` does not flag, with all their columns."""
-    flagged = staged(_overlaps(documents, benchmark, seeds).select("key").distinct())
+    flagged = staged(BenchmarkIndex(benchmark, seeds).overlaps(documents).select("key").distinct())
     return keyed(documents).join(flagged, "key", "left_anti").select("row.*")
 
 
-def _overlaps(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """Each document ``key`` and distinct item that overlap, with the most ``equal_words``."""
-    item_seeds = staged(
-        _distinct_items(benchmark).mapInArrow(
-            partial(_item_seeds, seeds),
-            "seed bigint, item_id bigint, copies bigint, needed bigint, item_words binary",
+class BenchmarkIndex:
+    """The seeds of a benchmark, each with its groups of items.
+
+    A ``group`` has its number of items, a digest of their ids, and the least of those.
+    """
+
+    def __init__(
+        self, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds(), max_groups: int = MAX_GROUPS
+    ) -> None:
+        items = _distinct_items(benchmark)
+        entries = staged(items.mapInArrow(partial(_item_seeds, seeds), _ITEM_SEEDS).distinct())
+        longest_whole = entries.agg(F.max("proves")).first()[0] or 0
+        ordinary = entries.where("proves = 0").groupBy("seed")
+        contexts = ordinary.agg(F.count_distinct("item_words").alias("groups"))
+        crowded, crowded_filter = staged(contexts.where(F.col("groups") > max_groups)), None
+        if not crowded.isEmpty():
+            crowded_filter = SeedFilter(crowded)
+            long = items.mapInArrow(partial(_long_item_seeds, seeds, crowded_filter), _ITEM_SEEDS)
+            entries = staged(entries.join(crowded, "seed", "left_anti").union(long.distinct()))
+
+        least = F.min(F.struct("item_id"))["item_id"]
+        group = F.struct(F.sum("copies"), F.bit_xor(F.xxhash64("item_id")), least).cast(_GROUP)
+        grouped = entries.groupBy("seed", "item_words", "proves").agg(group.alias("group"))
+        self._seeds, self._entries, self._postings = seeds, entries, staged(grouped)
+        known = SeedFilter(self._postings)
+        self._probe = partial(_document_seeds, seeds, known, crowded_filter, longest_whole)
+
+    def hits(self, documents: DataFrame) -> DataFrame:
+        """Each seed of a document with each group that has it too."""
+        texts = documents.select(document_key(), utf8("text").alias("text"))
+        probes = texts.mapInArrow(self._probe, f"seed bigint, key {KEY_TYPE}, words binary")
+        return probes.join(self._postings, "seed")
+
+    def overlaps(self, documents: DataFrame) -> DataFrame:
+        """The ``hits`` that are overlaps: a document's ``key``, a ``group``, ``equal_words``."""
+        schema = f"key {KEY_TYPE}, group {_GROUP}, equal_words bigint"
+        return self.hits(documents).mapInArrow(partial(_verify, self._seeds), schema)
+
+    def with_item_counts(self, found: DataFrame) -> DataFrame:
+        """Add ``n_items``: how many different items each row's ``groups``, largest first, hold.
+
+        Only what a group has beyond the largest is listed, and that once for all rows alike. So
+        the items that share a prompt are counted for a document without being paired with it.
+        """
+        postings = self._postings.select("seed", "item_words", "group.digest")
+        members = self._entries.join(postings.dropDuplicates(["digest"]), ["seed", "item_words"])
+        members = staged(members.select("digest", F.xxhash64("item_id").alias("item"), "copies"))
+
+        found = found.withColumn("blend", F.xxhash64("groups"))
+        others = F.slice("groups.digest", 2, F.size("groups"))
+        pairs = found.select("blend", F.col("groups")[0]["digest"], F.explode(others))
+        pairs = pairs.toDF("blend", "largest", "digest").distinct()
+        beyond = (
+            pairs.select("largest", "digest")
+            .distinct()
+            .join(members, "digest")
+            .join(members.withColumnRenamed("digest", "largest"), ["largest", "item"], "left_anti")
         )
-    )
-    known = documents.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds))
-    document_seeds = documents.select(document_key(), utf8("text").alias("text")).mapInArrow(
-        partial(_document_seeds, seeds, known), f"seed bigint, key {KEY_TYPE}, words binary"
-    )
-    verified = document_seeds.join(item_seeds, "seed").mapInArrow(
-        partial(_verify, seeds),
-        f"key {KEY_TYPE}, item_id bigint, copies bigint, equal_words bigint",
-    )
-    best = F.max("equal_words").alias("equal_words")
-    return verified.groupBy("key", "item_id", "copies").agg(best)
+        further = pairs.join(beyond, ["largest", "digest"]).select("blend", "item", "copies")
+        counts = further.distinct().groupBy("blend").agg(F.sum("copies").alias("further"))
+        n_items = F.col("groups")[0]["n_items"] + F.coalesce("further", F.lit(0))
+        return look_up(found, counts, ["blend"]).withColumn("n_items", n_items)
 
 
 def _distinct_items(benchmark: DataFrame) -> DataFrame:
@@ -156,109 +156,82 @@ def _distinct_items(benchmark: DataFrame) -> DataFrame:
     return texts.join(originals, "item").select("item.item_id", "copies", "text")
 
 
-class _HashedWords:
-    """The word hashes of several texts in one array, with a window of padding around each text."""
-
-    def __init__(self, texts: pa.Array, seeds: SpacedSeeds, beyond: int) -> None:
-        padding = np.full(seeds.window, beyond, np.uint64)
-        parts = [padding]
-        for text in texts.to_pylist():
-            parts += np.fromiter(map(xxh3_64_intdigest, folded_words(text)), np.uint64), padding
-        self.hashes = np.concatenate(parts)
-        self.word_counts = np.array([len(part) for part in parts[1::2]])
-        self._starts = offsets_of(self.word_counts + seeds.window)[:-1]
-        self._seeds = seeds
-
-    def masked(self) -> Iterator[tuple[np.ndarray, int]]:
-        """For each mask, the seed that starts at each position, and the place of its last word."""
-        count = len(self.hashes) - self._seeds.window
-        weight = max(map(len, self._seeds.places))
-        factors = (xxh3_64_intdigest(bytes([rank])) | 1 for rank in range(weight))
-        by_rank = [self.hashes * np.uint64(factor) for factor in factors]
-        for number, places in enumerate(self._seeds.places):
-            values = np.full(count, number, np.uint64)
-            for hashes, place in zip(by_rank, places):
-                values += hashes[place : place + count]
-            yield values.view(np.int64), places[-1]
-
-    def in_context(
-        self, positions: np.ndarray, values: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
-        """Batches of some seeds: the number of each one's text, its value, and the words around it.
-
-        Those are short hashes of the words of all windows that can hold the seed. What a text
-        repeats is given once, or two periodic texts would meet at every pair of places.
-        """
-        reach = np.arange(-self._seeds.lead, self._seeds.window)
-        for first in range(0, len(positions), _SEEDS_PER_BATCH):
-            at, found = (each[first : first + _SEEDS_PER_BATCH] for each in (positions, values))
-            texts = np.searchsorted(self._starts, at, "right") - 1
-            words = self.hashes[at[:, None] + reach].astype("<u4").ravel()
-            around = binary_column(words, np.arange(len(at) + 1) * len(reach))
-            identity = (around.dictionary_encode().indices.to_numpy(), found, texts)
-            order = np.lexsort(identity)
-            once = order[np.any([changes(part[order]) for part in identity], axis=0)]
-            yield texts[once], found[once], around.take(once)
-
-
 def _item_seeds(seeds: SpacedSeeds, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for items in chunks(batches, "text", _BYTES_PER_STEP):
-        words = _HashedWords(items["text"], seeds, _BEYOND_ITEM)
-        needed = np.minimum(words.word_counts, seeds.window - seeds.substitutions)
-        inside = np.flatnonzero(words.hashes != _BEYOND_ITEM)
+        words = HashedWords(items["text"], seeds, _BEYOND_ITEM)
+        counts = words.word_counts
+        of_long_items = np.flatnonzero(words.is_word)[np.repeat(counts >= seeds.needed, counts)]
         for values, last in words.masked():
-            positions = inside[words.hashes[inside + last] != _BEYOND_ITEM]
-            for rows, found, around in words.in_context(positions, values[positions]):
-                item = {name: items[name].take(rows) for name in ("item_id", "copies")}
-                yield pa.record_batch(
-                    {"seed": found, **item, "needed": needed[rows], "item_words": around}
-                )
-
-
-def _bloom_filter(item_seeds: DataFrame) -> np.ndarray:
-    """A bit table of at most 16 MB. A benchmark too large for it only lets more seeds through."""
-    wanted = max(item_seeds.count(), 1) * _FILTER_BITS_PER_SEED
-    size = min(1 << wanted.bit_length(), _MAX_FILTER_BITS)
-    probes = [F.shiftright("seed", shift).bitwiseAND(size - 1) for shift in _PROBE_SHIFTS]
-    filled = (
-        item_seeds.select(F.explode(F.array(*probes)).alias("bit"))
-        .groupBy(F.shiftright("bit", 6).alias("word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("bits"))
-        .toArrow()
-    )
-    table = np.zeros(size // 64, "<i8")
-    table[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return table.view(np.uint8)
+            starts = of_long_items[words.is_word[of_long_items + last]]
+            yield from _entries(items, words, starts, values[starts], np.zeros_like(starts))
+        for values, length in words.unmasked(seeds.needed - 1):
+            starts = words.starts[counts == length]
+            yield from _entries(items, words, starts, values[starts], np.full_like(starts, length))
 
 
-def _positions_in_filter(table: np.ndarray, values: np.ndarray) -> np.ndarray:
-    positions = np.arange(len(values))
-    for shift in _PROBE_SHIFTS:
-        bits = (values >> shift) & (len(table) * 8 - 1)
-        passed = np.flatnonzero((table[bits >> 3] >> (bits & 7).astype(np.uint8)) & 1 == 1)
-        positions, values = positions[passed], values[passed]
-    return positions
+def _long_item_seeds(
+    seeds: SpacedSeeds, crowded: SeedFilter, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for items in chunks(batches, "text", _BYTES_PER_STEP):
+        words = HashedWords(items["text"], seeds, _BEYOND_ITEM)
+        positions = np.concatenate([crowded.passing(values) for values, _ in words.masked()])
+        for long_seeds in words.lengthened(positions):
+            yield from _entries(items, words, *long_seeds)
+
+
+def _entries(
+    items: pa.RecordBatch,
+    words: HashedWords,
+    starts: np.ndarray,
+    values: np.ndarray,
+    proves: np.ndarray,
+) -> Iterator[pa.RecordBatch]:
+    for kept, rows, around in words.once_each(starts, values, in_context=not proves.any()):
+        seed = {"seed": values[kept], "item_words": around, "proves": proves[kept]}
+        yield pa.record_batch(seed | {it: items[it].take(rows) for it in ("item_id", "copies")})
 
 
 def _document_seeds(
-    seeds: SpacedSeeds, known: Broadcast, batches: Iterator[pa.RecordBatch]
+    seeds: SpacedSeeds,
+    known: SeedFilter,
+    crowded: SeedFilter | None,
+    longest_whole: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for documents in chunks(batches, "text", _BYTES_PER_STEP):
-        words = _HashedWords(documents["text"], seeds, _BEYOND_DOCUMENT)
-        hits = []
-        for values, _ in words.masked():
-            positions = _positions_in_filter(known.value, values)
-            hits.append((positions, values[positions]))
-        for rows, found, around in words.in_context(*np.concatenate(hits, axis=1)):
-            keys = documents["key"].take(rows)
-            yield pa.record_batch({"seed": found, "key": keys, "words": around})
+        words = HashedWords(documents["text"], seeds, _BEYOND_DOCUMENT)
+        for starts, values, in_context in _known_seeds(words, known, crowded, longest_whole):
+            for kept, rows, around in words.once_each(starts, values, in_context):
+                keys = documents["key"].take(rows)
+                yield pa.record_batch({"seed": values[kept], "key": keys, "words": around})
+
+
+def _known_seeds(
+    words: HashedWords, known: SeedFilter, crowded: SeedFilter | None, longest_whole: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    """The starts and values of the seeds that pass the filter, and whether they are ordinary."""
+    ordinary, at_crowded = [], [np.arange(0)]
+    for values, _ in words.masked():
+        starts = known.passing(values)
+        ordinary.append((starts, values[starts]))
+        if crowded:
+            at_crowded.append(crowded.passing(values))
+    yield *np.concatenate(ordinary, axis=1), True
+    for values, _ in words.unmasked(longest_whole):
+        starts = known.passing(values)
+        yield starts, values[starts], False
+    for starts, values, _ in words.lengthened(np.concatenate(at_crowded)):
+        passed = known.passing(values)
+        yield starts[passed], values[passed], False
 
 
 def _verify(seeds: SpacedSeeds, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for hits in batches:
-        ours, theirs = (flat_bytes(hits[name])[0].view("<u4") for name in ("words", "item_words"))
-        equal = (ours == theirs).reshape(-1, seeds.lead + seeds.window)
-        best = sliding_window_view(equal, seeds.window, axis=1).sum(axis=2).max(axis=1)
-        pairs = hits.select(["key", "item_id", "copies"])
-        scored = pairs.append_column("equal_words", pa.array(best))
-        yield scored.filter(best >= hits["needed"].to_numpy())
+        best = hits["proves"].to_numpy().copy()
+        if len(hints := hits.filter(best == 0)):
+            ours, theirs = (flat_bytes(hints[it])[0].view("<u4") for it in ("words", "item_words"))
+            equal = (ours == theirs).reshape(-1, seeds.lead + seeds.window)
+            windows = sliding_window_view(equal, seeds.window, axis=1)
+            counts = windows.sum(axis=2).max(axis=1)
+            best[best == 0] = np.where(counts >= seeds.needed, counts, 0)
+        yield hits.select(["key", "group"]).append_column("equal_words", best).filter(best > 0)

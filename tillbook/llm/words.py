@@ -9,6 +9,13 @@ from tillbook.llm.batches import binary_column, flat_bytes
 
 _ASCII_GAPS = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256))
 _OTHER_GAPS = re.compile(r"[^\x00-\x7f\w]")
+# The blocks of Thai and Lao, Myanmar, Khmer, kana and the Han ideographs.
+_UNSPACED = re.compile(
+    r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f"
+    r"\U00020000-\U0003ffff]"
+)
+# All that UTF-8 needs for characters of one or two bytes, of which none is in those blocks.
+_BYTES_OF_SHORT_CHARACTERS = bytes(range(0xE0))
 
 
 def ascii_folded_words(text: bytes) -> list[bytes]:
@@ -29,7 +36,10 @@ def ascii_folded_column(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def folded_words(text: bytes) -> list[bytes]:
-    """Runs of letters and digits of any script, case-folded."""
+    """Runs of letters and digits, case-folded; in an unspaced script, single characters."""
     if not text.isascii():
-        text = _OTHER_GAPS.sub(" ", text.decode(errors="replace")).casefold().encode()
+        spaced = _OTHER_GAPS.sub(" ", text.decode(errors="replace"))
+        if text.translate(None, _BYTES_OF_SHORT_CHARACTERS):
+            spaced = _UNSPACED.sub(r" \g<0> ", spaced)
+        text = spaced.casefold().encode()
     return ascii_folded_words(text)
