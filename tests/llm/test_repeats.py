@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 from types import SimpleNamespace
 
@@ -127,6 +128,22 @@ def test_the_bytes_dealt_for_a_crowded_periodic_text_do_not_grow_with_it(unit):
     assert 0 < dealt(640) == dealt(6400)
 
 
+def test_many_matches_cost_no_more_in_two_long_texts_than_in_many_short_ones(spark):
+    letters = np.random.default_rng(1).integers(ord("a"), ord("m"), (2, 50_000, 160), np.uint8)
+    # The two sides share 60 of every 160 bytes, and use different letters for the others.
+    letters[1, :, :60] = letters[0, :, :60]
+    letters[1, :, 60:] += 13
+
+    def seconds(count):
+        texts = [part.tobytes().decode() for part in letters.reshape(count, -1)]
+        given, started = table(spark, enumerate(texts)), time.perf_counter()
+        kept = remove_repeats(given).selectExpr("sum(size(spans))", "sum(length(kept))").first()
+        assert kept == (50_000, letters.size - 50_000 * 60)
+        return time.perf_counter() - started
+
+    assert 3 * seconds(1000) > seconds(2)
+
+
 def test_no_documents(spark):
     assert not remove_repeats(table(spark, [])).collect()
 

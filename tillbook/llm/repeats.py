@@ -24,7 +24,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.batches import (
@@ -34,6 +34,7 @@ from tillbook.llm.batches import (
     flat_bytes,
     offsets_of,
     ranges,
+    sizes_of,
     utf8,
 )
 from tillbook.llm.parcels import FAN_OUT, PARCELS, Buckets
@@ -83,24 +84,17 @@ def remove_repeats(
     tags = passages.mapInArrow(partial(_deal_tags, plan), PARCELS)
     candidates = _sifted(tags, plan.buckets, _shared_runs, ["doc_id"])
 
-    excerpts = _with_texts(texts, candidates, "inner").select(
-        "doc_id", F.xxhash64("text").alias("digest"), "start", _excerpt(F.col("windows"), length)
+    runs = (
+        _with_texts(texts, candidates, "inner", "start", "windows")
+        # In a fixed order, so that a task that is run again settles the same copies.
+        .sortWithinPartitions("doc_id", "digest")
+        .mapInArrow(partial(_deal_runs, plan), PARCELS)
     )
-    # Rows with one id get each other's candidates too, which may lie beyond their end.
-    excerpts = excerpts.where(F.octet_length("text") >= length)
-    # In a fixed order, so that a task that is run again settles the same copies.
-    in_order = excerpts.sortWithinPartitions("doc_id", "digest", "start")
-    runs = in_order.mapInArrow(partial(_deal_runs, plan), PARCELS)
     owners = ["doc_id", "digest", "echo"]
     repeats = _sifted(runs, plan.buckets, partial(_sorted_by_shelf, length), owners)
 
-    stretch = F.struct("start", "windows", "digest", "echo")
-    by_document = repeats.groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(stretch)).alias("repeats")
-    )
     return (
-        _with_texts(texts, by_document, "left")
-        .withColumn("digest", F.xxhash64("text"))
+        _with_texts(texts, repeats, "left", "start", "windows", "digest", "echo")
         .mapInArrow(
             partial(_cut_out, length),
             "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, "
@@ -160,21 +154,23 @@ def _passages(texts: DataFrame, length: int) -> DataFrame:
     """The texts in pieces of bounded size, which overlap so that each window lies in just one."""
     last = F.octet_length("text") - length
     starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(_PASSAGE_WINDOWS)))
+    passage = F.substring("text", F.col("start") + 1, _PASSAGE_WINDOWS + length - 1)
     return (
         texts.where(F.col("doc_id").isNotNull())
         .withColumn("start", F.explode(starts))
-        .select("doc_id", "start", _excerpt(F.lit(_PASSAGE_WINDOWS), length))
+        .select("doc_id", "start", passage.alias("text"))
     )
 
 
-def _excerpt(windows: Column, length: int) -> Column:
-    return F.substring("text", F.col("start") + 1, windows + (length - 1)).alias("text")
-
+def _with_texts(texts: DataFrame, stretches: DataFrame, how: str, *fields: str) -> DataFrame:
+    """Each text once, with its ``digest`` and a sorted list of the ``stretches`` of its id.
 
-def _with_texts(texts: DataFrame, rows: DataFrame, how: str) -> DataFrame:
-    """Join by id. Null-safe equality adds no filter, so all such joins share one text shuffle."""
-    rows = rows.withColumnRenamed("doc_id", "owner")
-    return texts.join(rows, F.col("doc_id").eqNullSafe(F.col("owner")), how).drop("owner")
+    Null-safe equality adds no filter, so all such joins share one shuffle of the texts.
+    """
+    listed = F.sort_array(F.collect_list(F.struct(*fields))).alias("stretches")
+    lists = stretches.groupBy(F.col("doc_id").alias("owner")).agg(listed)
+    joined = texts.join(lists, F.col("doc_id").eqNullSafe(F.col("owner")), how).drop("owner")
+    return joined.withColumn("digest", F.xxhash64("text"))
 
 
 class _Runs:
@@ -258,9 +254,25 @@ class _SeenRuns:
         return start - before if before < start else _UNSEEN
 
 
+def _excerpts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The bytes under each stretch of some rows of ``_with_texts``."""
+    for documents in batches:
+        (data, offsets), stretches = flat_bytes(documents["text"]), documents["stretches"].flatten()
+        rows = np.repeat(np.arange(len(documents)), sizes_of(documents["stretches"]))
+        starts, windows = (stretches.field(name).to_numpy() for name in ("start", "windows"))
+        begins = offsets[rows] + starts
+        # Rows with one id get each other's stretches too, which may lie beyond their end.
+        ends = np.minimum(begins + windows + length - 1, offsets[rows + 1])
+        fits = ends - begins >= length
+        texts = [data[begin:end].tobytes() for begin, end in zip(begins[fits], ends[fits])]
+        places = documents.select(["doc_id", "digest"]).take(rows[fits])
+        places = places.append_column("start", starts[fits])
+        yield places.append_column("text", pa.array(texts, pa.binary()))
+
+
 def _deal_runs(plan: _Plan, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen = _SeenRuns()
-    for batch in chunks(batches, "text", _BYTES_PER_DEAL // 2):
+    for batch in chunks(_excerpts(batches, plan.length), "text", _BYTES_PER_DEAL // 2):
         parts = []
         for excerpts in chunks([batch], "text", _PASSAGE_WINDOWS):
             parts += _routed(plan, _Runs(excerpts, plan.length), seen)
@@ -383,7 +395,7 @@ def _sifted(
 def _cut_out(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for documents in chunks(batches, "text"):
         rows = documents.to_pylist()
-        spans = [_spans(row["repeats"] or [], row["digest"], length) for row in rows]
+        spans = [_spans(row["stretches"] or [], row["digest"], length) for row in rows]
         yield pa.record_batch(
             {
                 "doc_id": documents["doc_id"],
