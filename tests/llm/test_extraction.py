@@ -1,13 +1,17 @@
 import html
 import re
+from math import prod
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import bag, prose, table
-from tillbook.llm.extraction import extract_main_text, main_text
+from tillbook.llm.extraction import PUNCTUATION, PathTree, extract_main_text, main_text
+from tillbook.llm.html_blocks import CONTAINERS, read_leaves
+from tillbook.llm.outline import Outline
 from tillbook.llm.queries import page_texts
 
 PAGES = "page_id bigint, url string, html string"
@@ -55,6 +59,26 @@ LAYOUTS = {
         <p>{THIRD}</div><div class="d"><h3>Your views</h3>{thread}</div>""",
     "comments as articles": """<article><div class="post-header"><h1>{TITLE}</h1></div><p>{THIRD}
         <section><article><p>{essay}</article><article><p>{blurb}</article></section></article>""",
+    "sections named after titles": """<article><h1>{TITLE}</h1><p>{FIRST}
+        <section id="side-effects"><h2>{HEADING}</h2><p>{THIRD}</section>
+        <section id="related-work"><p>{SHORT}</section><section id="informed-consent">{SHORT}
+        </section><div class="cookie-recipe"><p>{ITEM}</div></article>""",
+    "beside a sidebar": """<div class="content has-sidebar"><p>{FIRST}<p>{SECOND}<p>{THIRD}
+        <p>{SHORT}<p>{SHORT}</div><div class="sidebar"><p>{blurb}</div>""",
+    "in a form, without a headline": """<form><p>{FIRST}<p>{SECOND}<p>{THIRD}<p>{SHORT}<p>{SHORT}
+        </form><footer>{essay}</footer>""",
+    "misnamed": """<header><h1>Site</h1></header><div class="page-sidebar"><p>{FIRST}<p>{SECOND}
+        <p>{THIRD}</div><div><p>{blurb}</div>""",
+    "below its headline": """<h1>{TITLE}</h1><article class="post category-social-media">
+        <p>{FIRST}<p>{SECOND}</article>""",
+    "named comments in the article": """<article><h1>{TITLE}</h1><p>{FIRST}<p>{SECOND}
+        <section id="discussion"><h2>Discussion</h2><p>{blurb}<p>{blurb}</section>
+        <div class="kommentare"><p>{essay}</div></article>""",
+    "unnamed comments in the article": """<article><h1>{TITLE}</h1><div class="a"><p>{SHORT}</div>
+        <div class="b"><p>{FIRST}<p>{SECOND}</div><div class="c">{thread}</div></article>""",
+    "a container for each paragraph": """<article><h1>{TITLE}</h1><p>{SHORT}</p><div><p>{FIRST}
+        </div><div><p>{SECOND}</div><div><h2>{HEADING}</h2></div></article>""",
+    "teasers": """<article><h1>{TITLE}</h1><p>{THIRD}</article><article><h2>More</h2><p>{essay}""",
     "no article": """<nav><ul>{menu}</ul></nav><div class="notice">{blurb}</div>""",
 }
 
@@ -74,13 +98,49 @@ def test_the_article_of_each_layout(name):
         ("<p><b>open<br><p>next</p></div></span>", "open\nnext"),
         ("<![if x]><p>a &#" + "9" * 5000 + ";<![what]>", "a \ufffd"),
         ("plain text", "plain text"),
+        ("<p>a <span class=hljs-comment>b</span> <a class=cookie-recipe>c</a>.", "a b c."),
+        ("<p>a<small class=advert>b</small> <b hidden>c</b><i class=ad>d</i>e.", "a e."),
+        ("<pre>a <span class='token comment'># b</span></pre>", "a # b"),
     ],
-    ids=["references", "inline", "unread", "unclosed", "hostile", "plain"],
+    ids=["references", "inline", "unread", "unclosed", "hostile", "plain", "names", "ads", "code"],
 )
 def test_markup(markup, text):
     assert main_text(markup) == text
 
 
+def naive_scores(tree, outline, leaves):
+    """Each leaf's score, by walking to its path from that of every other leaf."""
+
+    def lineage(leaf):
+        numbers = [tree.path_of[leaf.element]]
+        while numbers[-1]:
+            numbers.append(tree.paths[numbers[-1]].parent)
+        return set(numbers)
+
+    def measures(leaf):
+        alike = (other.element for other in leaves if lineage(other) == lineage(leaf))
+        containers = {it if it.tag in CONTAINERS else it.parent for it in alike}
+        text = max(len(" ".join(leaf.text.split())) - leaf.link_chars, 1)
+        marks = sum(character in PUNCTUATION for character in leaf.text) or 0.5
+        sums = outline.weights[leaf.element] * np.array([text, marks])
+        return np.append(sums, sums / len(containers))
+
+    def passing(origin, target):
+        up = prod(tree.paths[number].up for number in lineage(origin) - lineage(target))
+        return up * prod(tree.paths[number].down for number in lineage(target) - lineage(origin))
+
+    measured = {leaf: measures(leaf) for leaf in leaves}
+    smoothed = (sum(passing(other, leaf) * measured[other] for other in leaves) for leaf in leaves)
+    return [sums.prod() ** 0.25 for sums in smoothed]
+
+
+@pytest.mark.parametrize("name", LAYOUTS)
+def test_scores_agree_with_a_walk_between_all_pairs_of_paths(name):
+    elements, leaves = read_leaves(LAYOUTS[name].format(**PARTS))
+    tree = PathTree(outline := Outline(elements, leaves))
+    assert tree.scores(leaves) == pytest.approx(naive_scores(tree, outline, leaves), abs=1e-6)
+
+
 TAGS = "p div article h1 li td tr a nav form span main header svg".split()
 SOUP = [*(f"<{tag}>" for tag in TAGS), *(f"</{tag}>" for tag in TAGS), "<a href=x>", *"x.<&"]
 
@@ -106,11 +166,32 @@ def test_odd_rows(spark):
     assert not extract_main_text(table(spark, [], PAGES)).collect()
 
 
-def test_query_gives_the_article_element_of_each_sample_page(spark, corpus):
-    expected = []
-    for page in pq.read_table(f"{corpus}/pages.parquet").to_pylist():
+@pytest.fixture(scope="module")
+def sample_pages(corpus):
+    """Each sample page with the ``text`` of its article element."""
+    pages = pq.read_table(f"{corpus}/pages.parquet").to_pylist()
+    for page in pages:
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
         blocks = (" ".join(html.unescape(part).split()) for part in re.split("<[^>]*>", article))
-        text = "\n".join(filter(None, blocks))
-        expected.append((page["page_id"], page["url"], text, len(text)))
+        page["text"] = "\n".join(filter(None, blocks))
+    return pages
+
+
+def test_query_gives_the_article_element_of_each_sample_page(spark, corpus, sample_pages):
+    expected = ((it["page_id"], it["url"], it["text"], len(it["text"])) for it in sample_pages)
     assert bag(page_texts(spark, corpus)) == bag(expected)
+
+
+def test_no_sample_page_comes_out_right_without_the_ratios(sample_pages, monkeypatch):
+    monkeypatch.setattr(PathTree, "scores", lambda _, leaves: [1.0] * len(leaves))
+    assert not any(main_text(page["html"]) == page["text"] for page in sample_pages)
+
+
+def test_most_sample_pages_come_out_right_by_the_ratios_alone(sample_pages):
+    def anonymous(markup):
+        for number, tag in enumerate(["nav", "article", "footer"]):
+            markup = markup.replace(f"<{tag}>", f"<div id={number}>").replace(f"</{tag}>", "</div>")
+        return markup.replace('<div class="ad">', "<div>").replace("h1>", "p>")
+
+    right = sum(main_text(anonymous(page["html"])) == page["text"] for page in sample_pages)
+    assert right > 0.9 * len(sample_pages)

@@ -7,27 +7,35 @@ extraction via path ratios", 2013). For each page:
 1. Text and punctuation are summed per path, and also divided by the containers that they lie in.
    A thread of comments has much text, but little in each container.
 2. The four measures are smoothed over the tree of paths. A heading or list takes the full measure
-   of the paragraphs beside it, and a fifth of it passes each border of a container.
+   of the paragraphs beside it, and only a part of it passes the border of a container.
 3. They are fused into their geometric mean, and the paths near the best score are selected.
 
-Elements that the markup itself calls furniture are set aside first. Nothing is shuffled.
+Tags and names that suggest furniture, and distance from the headline, lower the weight of text (see
+``outline``), but only the scores select. Nothing is shuffled.
 """
 
 from collections import Counter, defaultdict
+from itertools import groupby
 from math import prod
+from operator import attrgetter
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.batches import per_text
-from tillbook.llm.html_blocks import CONTAINERS, HEADINGS, Block, Element, read_blocks
+from tillbook.llm.html_blocks import CONTAINERS, Element, Leaf, read_leaves
+from tillbook.llm.outline import Outline, headline_of
 
 THRESHOLD = 0.5
-_PUNCTUATION = ".,;:!?。、，"
-_ACROSS_BORDER = 0.2
-# What text counts for if it lies outside the part of the page that the headline belongs to.
-_AWAY_FROM_HEADLINE = 0.1
-# How many blocks, such as a date or a byline, may part a headline from its article.
+PUNCTUATION = ".,;:!?。、，"
+# What passes the border of a container that stands apart, and of one that is part of an article.
+_APART, _WITHIN_ARTICLE = 0.2, 0.9
+# Prose that lies between selected text needs only this part of the threshold.
+_IN_BETWEEN = 0.05
+# Just under the score of one letter with full weight. A page with no better path has no article.
+_LEAST_SCORE = 0.5
+# How many leaves, such as a date or a byline, may part a headline from its article.
 _HEADLINE_GAP = 2
 
 
@@ -53,179 +61,113 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The article of one page."""
-    elements, blocks = read_blocks(html)
-    paths = _PathTree(elements)
-    blocks = _without_link_lists(paths, _without_furniture(elements, blocks))
-    weights = _weights(elements, blocks)
-    blocks = [block for block in blocks if weights[block.element]]
-    if not blocks:
-        return ""
-    scores = paths.scores(blocks, weights)
-    least = min(threshold, 1) * max(scores)
-    article = _completed(blocks, [score >= least for score in scores], paths)
-    return "\n".join(block.text for block in article)
-
-
-class _PathTree:
-    """The distinct tag paths of a page. A path is numbered after its parent."""
-
-    def __init__(self, elements: list[Element]) -> None:
-        self._numbers, self._parents, self._couplings = {}, [0], [0.0]
-        self._of_element, self._of_text = {None: 0}, {}
-        for element in elements:
-            # The sections of an article belong together, but loose text in one must earn its place.
-            is_section = element.in_article and element.tag != "article"
-            is_container = element.tag in CONTAINERS
-            coupling = _ACROSS_BORDER if is_container and not is_section else 1.0
-            path = self._extend(self._of_element[element.parent], element.label, coupling)
-            self._of_element[element] = self._of_text[element] = path
-            if is_container and is_section and element.tag != "td":
-                self._of_text[element] = self._extend(path, "", _ACROSS_BORDER)
-
-    def _extend(self, parent: int, label: str, coupling: float) -> int:
-        if (parent, label) not in self._numbers:
-            self._numbers[parent, label] = len(self._parents)
-            self._parents.append(parent)
-            self._couplings.append(coupling)
-        return self._numbers[parent, label]
-
-    def path_of(self, block: Block) -> int:
-        """The number of a block's path."""
-        return self._of_text[block.element]
-
-    def below(self, blocks: list[Block]) -> set[int]:
-        """The paths at or below the containers of some blocks."""
-        found = set()
-        for path in {self._of_element[block.element] for block in blocks}:
-            while self._couplings[path] == 1.0 and path not in found:
-                found.add(path)
-                path = self._parents[path]
-            found.add(path)
-        for path in range(1, len(self._parents)):
-            if self._parents[path] in found:
-                found.add(path)
-        return found
-
-    def scores(self, blocks: list[Block], weights: dict[Element, float]) -> list[float]:
-        """The fused score of each block's path."""
-        text, marks = [0.0] * len(self._parents), [0.0] * len(self._parents)
+    elements, leaves = read_leaves(html)
+    outline = Outline(elements, leaves)
+    tree = PathTree(outline)
+    texts = tree.without_link_lists(leaves)
+    article = set(_with_headline(_selected(texts, tree.scores(texts), threshold), texts, outline))
+
+    def shown(leaf: Leaf) -> str:
+        return leaf.text if leaf in article else " " * leaf.text.endswith(" ")
+
+    lines = ("".join(map(shown, line)).split() for _, line in groupby(leaves, attrgetter("line")))
+    return "\n".join(" ".join(words) for words in lines if words)
+
+
+class Path(NamedTuple):
+    """The last step of a tag path, and what part of a measure passes ``up`` and ``down`` it."""
+
+    parent: int
+    label: str
+    up: float
+    down: float
+
+
+class PathTree:
+    """The distinct tag ``paths`` of a page, parents first, and the ``path_of`` each element."""
+
+    def __init__(self, outline: Outline) -> None:
+        self._outline, self.path_of = outline, {}
+        numbers, of_children = {Path(0, "", 0, 0): 0}, {None: 0}
+        for element in outline.elements:
+            up, down = self._couplings(element)
+            # The page's own article does not share its paths with the teasers of others.
+            label = "own" if element is outline.scope and element.in_article else element.label
+            path = Path(of_children[element.parent], label, up, down * outline.credits[element])
+            self.path_of[element] = of_children[element] = numbers.setdefault(path, len(numbers))
+            if element.tag == "div" and element.in_article:
+                loose = Path(of_children[element], "", 1.0, _APART)
+                self.path_of[element] = numbers.setdefault(loose, len(numbers))
+        self.paths = list(numbers)
+
+    def _couplings(self, element: Element) -> tuple[float, float]:
+        outline, parent = self._outline, element.parent
+        if element.tag not in CONTAINERS:
+            return 1.0, 1.0
+        if parent.tag in CONTAINERS and outline.leaf_counts[element] == outline.leaf_counts[parent]:
+            return 1.0, 1.0
+        if parent.in_article or (element.tag == "section" and parent in outline.in_scope):
+            return _WITHIN_ARTICLE, _APART if outline.is_repeated(element) else _WITHIN_ARTICLE
+        return _APART, _APART
+
+    def without_link_lists(self, leaves: list[Leaf]) -> list[Leaf]:
+        """Drop leaves that are mostly links, but no headline, nor prose on a path that is not."""
+        excess = Counter()
+        for leaf in leaves:
+            excess[self.path_of[leaf.element]] += 2 * leaf.link_chars - leaf.chars
+        return [
+            leaf
+            for leaf in leaves
+            if 2 * leaf.link_chars <= leaf.chars
+            or leaf.may_be_headline
+            or (leaf.element.tag not in CONTAINERS and excess[self.path_of[leaf.element]] <= 0)
+        ]
+
+    def scores(self, leaves: list[Leaf]) -> list[float]:
+        """The fused score of each leaf's path."""
+        text, marks = [0.0] * len(self.paths), [0.0] * len(self.paths)
         containers = defaultdict(set)
-        for block in blocks:
-            element, path = block.element, self.path_of(block)
-            text[path] += weights[element] * max(len(block.text) - block.link_chars, 1)
-            marks[path] += weights[element] * (sum(map(block.text.count, _PUNCTUATION)) or 0.5)
+        for leaf in leaves:
+            element = leaf.element
+            path, weight = self.path_of[element], self._outline.weights[element]
+            text[path] += weight * max(leaf.chars - leaf.link_chars, 1)
+            marks[path] += weight * (sum(map(leaf.text.count, PUNCTUATION)) or 0.5)
             containers[path].add(element if element.tag in CONTAINERS else element.parent)
         ratios = [
             [total and total / len(containers[path]) for path, total in enumerate(totals)]
             for totals in (text, marks)
         ]
         smoothed = [self._smoothed(measure) for measure in (text, marks, *ratios)]
-        fused = [prod(measures) ** (1 / len(measures)) for measures in zip(*smoothed)]
-        return [fused[self.path_of(block)] for block in blocks]
+        fused = [round(prod(measures) ** (1 / len(measures)), 6) for measures in zip(*smoothed)]
+        return [fused[self.path_of[leaf.element]] for leaf in leaves]
 
     def _smoothed(self, measure: list[float]) -> list[float]:
-        """For each path, the sum over all paths, each damped by the couplings between the two."""
-        sums = list(measure)
-        for path in range(len(sums) - 1, 0, -1):
-            sums[self._parents[path]] += self._couplings[path] * sums[path]
-        for path in range(1, len(sums)):
-            coupling = self._couplings[path]
-            sums[path] = coupling * sums[self._parents[path]] + (1 - coupling**2) * sums[path]
+        """For each path, the sum over all paths, each damped by the steps from there to here."""
+        sums, steps = list(measure), list(enumerate(self.paths))[1:]
+        for number, (parent, _, up, _) in reversed(steps):
+            sums[parent] += up * sums[number]
+        for number, (parent, _, up, down) in steps:
+            sums[number] = down * sums[parent] + (1 - up * down) * sums[number]
         return sums
 
 
-def _lineage(element: Element | None) -> list[Element]:
-    """An element and its ancestors, upwards."""
-    lineage = []
-    while element:
-        lineage.append(element)
-        element = element.parent
-    return lineage
-
-
-def _headline(blocks: list[Block]) -> Element | None:
-    """The candidate that is in an article, or else the longest: a short one may name the site."""
-    headings = [block for block in blocks if block.may_be_headline]
-    best = max(headings, key=lambda h: (h.element.in_article, len(h.text)), default=None)
-    return best and best.element
-
-
-def _body_chars(elements: list[Element], blocks: list[Block]) -> Counter:
-    """How much text there is in and below each element, without headings and links."""
-    chars = Counter()
-    for block in blocks:
-        if block.element.tag not in HEADINGS:
-            chars[block.element] += len(block.text) - block.link_chars
-    for element in reversed(elements):
-        chars[element.parent] += chars[element]
-    return chars
-
-
-def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """Drop suspect elements, but not a wrapper of the article, nor a header of its paragraphs."""
-    chars = _body_chars(elements, blocks)
-    with_paragraphs = {block.element.parent for block in blocks if block.element.tag == "p"}
-    spared = {
-        element
-        for element in _lineage(_headline(blocks))
-        if 2 * chars[element] > chars[None]
-        or element.tag == "article"
-        or (element.tag == "header" and _heads(element.parent, with_paragraphs))
-    }
-    dropped = set()
-    for element in elements:
-        is_spared = element in spared or element.tag in ("body", "main")
-        if element.parent in dropped or (element.suspect and not is_spared):
-            dropped.add(element)
-    return [block for block in blocks if block.element not in dropped]
-
-
-def _heads(parent: Element, with_paragraphs: set[Element]) -> bool:
-    """Whether a header with this parent heads a text, and not the page."""
-    is_page = parent.tag in ("body", "html")
-    return parent.tag == "main" or (parent in with_paragraphs and not is_page)
-
-
-def _without_link_lists(paths: _PathTree, blocks: list[Block]) -> list[Block]:
-    """Drop blocks that are mostly links, but not a headline, nor one paragraph among plain ones."""
-    excess = Counter()
-    for block in blocks:
-        excess[paths.path_of(block)] += 2 * block.link_chars - len(block.text)
+def _selected(leaves: list[Leaf], scores: list[float], threshold: float) -> list[Leaf]:
+    if max(scores, default=0) < _LEAST_SCORE:
+        return []
+    least = min(threshold, 1) * max(scores)
+    places = [place for place, score in enumerate(scores) if score >= least]
+    span, loose = slice(places[0], places[-1] + 1), CONTAINERS - {"td"}
     return [
-        block
-        for block in blocks
-        if 2 * block.link_chars <= len(block.text)
-        or block.may_be_headline
-        or (block.element.tag not in CONTAINERS and excess[paths.path_of(block)] <= 0)
+        leaf
+        for leaf, score in zip(leaves[span], scores[span])
+        if score >= least * (1 if leaf.element.tag in loose else _IN_BETWEEN)
     ]
 
 
-def _weights(elements: list[Element], blocks: list[Block]) -> dict[Element, float]:
-    """What each element's text counts for: all near the headline, and none beyond its article."""
-    chars, headline = _body_chars(elements, blocks), _headline(blocks)
-    marked = [element for element in elements if element.tag in ("article", "main")]
-    fullest = max((element for element in marked if chars[element]), key=chars.get, default=None)
-    lineage = _lineage(headline or fullest)
-    article = next((element for element in lineage if element.tag == "article"), None)
-    with_text = (element for element in lineage if element.tag in CONTAINERS and chars[element])
-    scope = article or next(with_text, elements[0])
-    weights = {None: 0.0 if article and headline else _AWAY_FROM_HEADLINE}
-    for element in elements:
-        weights[element] = 1.0 if element is scope else weights[element.parent]
-    return weights
-
-
-def _completed(blocks: list[Block], selected: list[bool], paths: _PathTree) -> list[Block]:
-    """The selected blocks, the prose that is nested between them, and the headline above them."""
-    places = [place for place, chosen in enumerate(selected) if chosen]
-    nested = paths.below([blocks[place] for place in places])
-    article = [
-        block
-        for place, block in enumerate(blocks[places[0] : places[-1] + 1], places[0])
-        if selected[place]
-        or (paths.path_of(block) in nested and block.element.tag not in CONTAINERS - {"td"})
-    ]
-    if _headline(article):
+def _with_headline(article: list[Leaf], leaves: list[Leaf], outline: Outline) -> list[Leaf]:
+    """An article without a headline takes one that stands just above it."""
+    if not article or headline_of(article):
         return article
-    above = blocks[max(places[0] - _HEADLINE_GAP - 1, 0) : places[0]]
-    return [block for block in above if block.may_be_headline][-1:] + article
+    trusted = set(outline.trusted)
+    above = [leaf for leaf in leaves[: leaves.index(article[0])] if leaf in trusted]
+    return [leaf for leaf in above[-_HEADLINE_GAP - 1 :] if leaf.may_be_headline][-1:] + article

@@ -1,28 +1,30 @@
-"""The text blocks of a page and the elements around them, read with the standard HTML parser."""
+"""The text of a page and the elements around it, read with the standard HTML parser."""
 
 import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
-from typing import NamedTuple
+
+from tillbook.llm.furniture import UNLIKELY, credit_of
 
 # HTML elements, by the part that they play in a page.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset("article body center details div fieldset form main section td".split())
-_FURNITURE = frozenset("aside dialog footer menu nav".split())
+_MARGINS = frozenset("aside dialog footer menu nav".split())
 _PROSE = frozenset(
     "address blockquote caption dd dl dt figcaption figure header hgroup li ol p pre summary "
     "table tbody tfoot th thead tr ul".split()
 )
-_BLOCKS = HEADINGS | CONTAINERS | _FURNITURE | _PROSE
+_BLOCKS = HEADINGS | CONTAINERS | _MARGINS | _PROSE
 _UNREAD = frozenset(
     "audio button canvas iframe label noscript object script select style svg template textarea "
     "title video".split()
 )
-_UNTRACKED = frozenset(
-    "area b base big code col em embed font head html i img input link meta param s small source "
-    "strong sub sup track tt u wbr".split()
+_IGNORED = frozenset(
+    "area base col embed head html img input link meta param source track wbr".split()
 )
+# These are so often misnested that they are followed only if their attributes matter.
+_FORMATTING = frozenset("b big em font i s small strong sub sup tt u".split())
 # The open elements that a start tag closes, besides a paragraph.
 _CLOSES = {
     "li": ("li",),
@@ -33,16 +35,6 @@ _CLOSES = {
     "tr": ("td", "th", "tr"),
 }
 
-# Words by which a class, id or role gives page furniture away.
-_FURNITURE_WORDS = re.compile(
-    r"(?<![a-z])(?:ads?|advert[a-z]*|alert|banner|breadcrumbs?|byline|comments?|commentlist|"
-    r"complementary|consent|contentinfo|cookies?|copyright|dialog|foot|footer|gdpr|masthead|"
-    r"menu|menubar|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|"
-    r"replies|reply|share|sharing|side|sidebar|signup|social|sponsor[a-z]*|subscribe|toolbar|"
-    r"topbar|widget)(?![a-z])"
-)
-_PAGE_HEADER = re.compile(r"(?<![\w-])(?:(?:global|main|page|site|top)[-_])?head(?:er)?(?![a-z])")
-_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Eight digits are already beyond Unicode, and Python refuses to convert thousands.
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
@@ -50,100 +42,110 @@ _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 @dataclass(eq=False)
 class Element:
-    """An element of a page.
+    """An element of a page. It is ``unread`` if it or an ancestor is hidden, a script or a control.
 
-    It is ``excluded`` if it or an ancestor is hidden, or has a tag that is never content. It is
-    ``suspect`` if it is a form, a header outside an article or an article inside one, which is how
-    comments are marked up, or if its names suggest furniture.
+    Its own ``credit`` is below 1 if its tag or its names suggest furniture. Such tags are those of
+    the margins, a form, a header outside an article, and an article inside one, as comments are.
     """
 
     tag: str
     label: str
     parent: "Element | None" = field(default=None, repr=False)
-    excluded: bool = False
-    suspect: bool = False
+    credit: float = 1.0
+    unread: bool = False
+    in_margin: bool = False
     in_link: bool = False
     in_article: bool = False
+    in_code: bool = False
 
 
-class Block(NamedTuple):
-    """A run of text with its white space collapsed, and the block element that holds it.
+@dataclass(eq=False)
+class Leaf:
+    """A run of ``text`` in one element. The leaves of one block share their number of ``line``.
 
     It ``may_be_headline`` if it is a first-level heading, or a heading that the title quotes.
     """
 
     element: Element
+    line: int
     text: str
+    chars: int
     link_chars: int
     may_be_headline: bool
 
 
-def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
-    """The block elements of a page, parents first, and its text that is not excluded, in order."""
-    reader = _BlockReader()
+def read_leaves(html: str) -> tuple[list[Element], list[Leaf]]:
+    """The elements that make up a page's tag paths, parents first, and its text in order.
+
+    Those are the blocks, and the inline elements that are named as furniture.
+    """
+    reader = _LeafReader()
     reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
-    reader.end_block()
-    return reader.elements, reader.blocks
+    reader.end_leaf()
+    return reader.elements, reader.leaves
 
 
-class _BlockReader(HTMLParser):
+class _LeafReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         root = Element("html", "html")
-        self.elements, self.blocks = [root], []
-        # Each open element, with the block element that its text belongs to.
-        self._open = [(root, root)]
+        self.elements, self.leaves = [root], []
+        # Each open element, with the one that its text belongs to and the block around that.
+        self._open = [(root, root, root)]
         self._open_tags = Counter()
-        self._title = ""
+        self._title, self._line = "", 0
         self._pieces, self._link_chars = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("br", "hr"):
-            self.end_block()
+            self.end_leaf()
         elif tag in _BLOCKS:
-            self.end_block()
-            while (holder := self._open[-1][1]).tag == "p" or holder.tag in _CLOSES.get(tag, ()):
-                self.handle_endtag(holder.tag)
+            while (block := self._open[-1][2]).tag == "p" or block.tag in _CLOSES.get(tag, ()):
+                self.handle_endtag(block.tag)
             self._push(tag, dict(attrs))
-        elif tag not in _UNTRACKED:
+        elif tag not in _IGNORED:
             self._push(tag, dict(attrs))
 
     def _push(self, tag: str, attrs: dict[str, str | None]) -> None:
-        outer, holder = self._open[-1]
+        outer, holder, block = self._open[-1]
+        is_suspect = tag in _MARGINS or tag in ("form", "article" if outer.in_article else "header")
         element = Element(
             tag,
             tag,
             holder,
-            excluded=outer.excluded or tag in _UNREAD or tag in _FURNITURE,
-            suspect=tag in ("form", "article" if outer.in_article else "header"),
+            credit=UNLIKELY if is_suspect else 1.0,
+            unread=outer.unread or tag in _UNREAD,
+            in_margin=outer.in_margin or tag in _MARGINS,
             in_link=outer.in_link or (tag == "a" and "href" in attrs),
             in_article=outer.in_article or tag == "article",
+            in_code=outer.in_code or tag in ("code", "pre"),
         )
-        if attrs and not element.excluded:
+        if attrs and not element.unread:
             _apply_attributes(element, attrs)
-        if tag in _BLOCKS:
+        if tag in _BLOCKS or (element.credit == UNLIKELY and not element.in_code):
+            self.end_leaf(ends_line=tag in _BLOCKS)
             self.elements.append(holder := element)
-        elif element.suspect:
-            element.excluded = True
-        self._open.append((element, holder))
+        elif tag in _FORMATTING and element.unread == outer.unread:
+            return
+        self._open.append((element, holder, element if tag in _BLOCKS else block))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         while self._open_tags[tag]:
-            element, holder = self._open[-1]
+            element, holder, block = self._open[-1]
             if element is holder:
-                self.end_block()
+                self.end_leaf(ends_line=element is block)
             self._open.pop()
             self._open_tags[element.tag] -= 1
             if element.tag == tag:
                 return
 
     def handle_data(self, data: str) -> None:
-        element, _ = self._open[-1]
+        element = self._open[-1][0]
         if element.tag == "title":
             self._title = self._title or " ".join(data.split())
-        elif not element.excluded:
+        elif not element.unread:
             self._pieces.append(data)
             if element.in_link:
                 self._link_chars += len(" ".join(data.split()))
@@ -152,22 +154,27 @@ class _BlockReader(HTMLParser):
         """Skip ``<![...]>`` as browsers do; some versions of the parser raise an error on it."""
         return self.parse_bogus_comment(i, report)
 
-    def end_block(self) -> None:
-        """Make a block of the text read since the last one."""
+    def end_leaf(self, ends_line: bool = True) -> None:
+        """Make a leaf of the text read since the last one."""
         if self._pieces:
-            if text := " ".join("".join(self._pieces).split()):
-                _, holder = self._open[-1]
-                is_title = holder.tag == "h1" or (holder.tag in HEADINGS and text in self._title)
-                self.blocks.append(Block(holder, text, self._link_chars, is_title))
+            text, holder = "".join(self._pieces), self._open[-1][1]
+            if words := " ".join(text.split()):
+                is_title = holder.tag == "h1" or (holder.tag in HEADINGS and words in self._title)
+                leaf = Leaf(holder, self._line, text, len(words), self._link_chars, is_title)
+                self.leaves.append(leaf)
+            elif self.leaves and not self.leaves[-1].text.endswith(" "):
+                self.leaves[-1].text += " "
             self._pieces, self._link_chars = [], 0
+        self._line += ends_line
 
 
 def _apply_attributes(element: Element, attrs: dict[str, str | None]) -> None:
-    classes, name, role, style = (attrs.get(key) or "" for key in ("class", "id", "role", "style"))
-    element.label = ".".join([element.tag, *(classes.split() or name.split())[:1]])
-    element.excluded = "hidden" in attrs or bool(_HIDING_STYLE.search(style))
-    # The id of a heading is usually made from its words, and says nothing about its part.
-    name = "" if element.tag in HEADINGS else name
-    names = _CAMEL_HUMP.sub(" ", f"{classes} {name} {role}").lower()
-    is_page_header = bool(_PAGE_HEADER.search(names)) and not element.in_article
-    element.suspect |= is_page_header or bool(_FURNITURE_WORDS.search(names))
+    classes, ids, roles = ((attrs.get(key) or "").split() for key in ("class", "id", "role"))
+    element.unread = "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style") or ""))
+    # The id of a heading or a section is usually made from the words of its title.
+    titles = ids if element.tag == "section" else []
+    names = classes + ([] if titles or element.tag in HEADINGS else ids) + roles
+    element.label = ".".join([element.tag, *names[:1]])
+    for name in names + titles:
+        whole_name_only = name in titles or element.tag not in _BLOCKS
+        element.credit = min(element.credit, credit_of(name, element.in_article, whole_name_only))
