@@ -5,7 +5,7 @@ from fractions import Fraction
 import pytest
 
 from tests.llm.corpus import bag, odd_documents, prose, table
-from tillbook.llm.license_notices import PHRASES
+from tillbook.llm.license_notices import NAMES, PHRASES, TEMPLATES
 from tillbook.llm.licenses import scan_licenses
 from tillbook.llm.queries import license_labels
 
@@ -14,8 +14,15 @@ WRAPPED_NOTICE = """/*
  *
  * Permission is hereby granted, free of charge, to anyone obtaining a copy
  * of this software and associated documentation files (the "Software"), to deal
- * in the Software without restriction, including the rights to use it.
+ * in the Software without restriction, including without limitation the rights
+ * to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+ * copies of the Software, and to permit persons to whom the Software is
+ * furnished to do so, subject to the following conditions:
  */"""
+GNU_NOTICE = """# This library is free software; you can redistribute it and/or
+# modify it under the terms of the GNU {} Public
+# {} as published by the Free Software Foundation; either
+# version 2.1 of the License, or (at your option) any later version."""
 
 
 def words_of(text):
@@ -33,6 +40,19 @@ def places_in(text):
     ]
 
 
+def labels_of(text):
+    """Try every name at every word, and every template on every line."""
+    words, labels = words_of(text), {label for _, label in places_in(text)}
+    names = [(words_of(name), label) for name, label in NAMES.items()]
+    for start in range(len(words)):
+        standing = [(len(it), label) for it, label in names if words[start : start + len(it)] == it]
+        labels.update(label for _, label in sorted(standing)[-1:])
+    templates = [(label, set(words_of(template))) for label, template in TEMPLATES]
+    for line in map(set, map(words_of, text.split("\n"))):
+        labels.update(label for label, it in templates if 10 * len(it & line) >= 9 * len(it))
+    return ",".join(sorted(labels))
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.7, 1.0])
 def test_the_join_finds_what_comparing_all_pairs_does(spark, side_by_side, threshold):
     def check(threshold):
@@ -67,6 +87,11 @@ def test_notices_phrases_and_odd_rows(spark):
         "Licensed under CC BY-NC 4.0.": ("cc-by", "cc-by-nc"),
         "the GNU General\n\nPublic_License, cc by cc by": ("cc-by", "gpl"),
         "Submit license plates. The éMIT license, and the MIT licenses.": (),
+        "All the tables were reserved for the civil rights dinner.": (),
+        GNU_NOTICE.format("Lesser General", "License"): ("lgpl",),
+        GNU_NOTICE.format("Affero General", "Licence"): ("agpl",),
+        GNU_NOTICE.format("General", "Licence"): ("gpl",),
+        "A Creative Commons Attribution-NonCommercial-ShareAlike work.": ("cc-by-nc-sa",),
         "All is well.\nRights are reserved.": (),
         f"{prose(1, 30_000)}\nAll rights reserved.": ("all-rights-reserved",),
     }
@@ -77,7 +102,7 @@ def test_notices_phrases_and_odd_rows(spark):
         (doc_id, len(words_of(text)), *places_in(text), *labelled.get(text, ()))
         for doc_id, text in documents
     )
-    assert {row.score for row in rows if row.labels == ["mit"]} == {22 / 24}
+    assert {row.score for row in rows if row.labels == ["mit"]} == {43 / 45}
     assert {row.score for row in rows if row.places} == {1}
     assert {row.score for row in rows if not row.labels} == {0}
 
@@ -96,4 +121,4 @@ def test_query_on_the_sample(spark, corpus, corpus_texts):
         ends = min(places, default=None), max(places, default=None)
         labels = ",".join(sorted(set(places.values())))
         assert row[1:6] == (len(words_of(text)), len(places), *ends, labels)
-        assert set(places.values()) <= set(row.labels.split(",")) and 0 <= row.score <= 1
+        assert row.labels == labels_of(text) and row.score == bool(row.labels)

@@ -1,6 +1,6 @@
 """The wordings by which ``licenses`` knows a licence, each with its label."""
 
-# Names of licences, which count wherever their words stand in a row.
+# Names of licences that count wherever their words stand in a row.
 PHRASES = {
     "gnu general public license": "gpl",
     "apache license": "apache",
@@ -8,58 +8,107 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# One telling sentence from each standard notice or licence text, and the usual short forms.
-# Licences whose notices differ in a single word have only short forms, which must be found whole.
+# The words that tell the GNU licences apart, and those of Creative Commons.
+_GNU = {"gpl": "General", "lgpl": "Lesser General", "agpl": "Affero General"}
+_CREATIVE_COMMONS = {
+    "cc-by": "Attribution",
+    "cc-by-nc": "Attribution-NonCommercial",
+    "cc-by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+    "cc-by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+    "cc-by-nd": "Attribution-NoDerivatives",
+    "cc-by-sa": "Attribution-ShareAlike",
+}
+# The labels with which an SPDX identifier begins.
+_SPDX = "agpl apache bsd bsl cc0 epl gfdl gpl isc lgpl mit mpl unlicense zlib".split()
+
+# Further names. They count where their words stand in a row, unless a longer one stands there too.
+NAMES = {
+    "All rights reserved": "all-rights-reserved",
+    "Boost Software License": "bsl",
+    "BSD License": "bsd",
+    "CC0 1.0": "cc0",
+    "Eclipse Public License": "epl",
+    "GNU Free Documentation License": "gfdl",
+    "ISC License": "isc",
+    "Mozilla Public License": "mpl",
+    **{f"GNU {kind} Public License": label for label, kind in _GNU.items()},
+    **{f"Creative Commons {terms}": label for label, terms in _CREATIVE_COMMONS.items()},
+    **{label: label for label in _CREATIVE_COMMONS},
+    **{f"SPDX-License-Identifier: {label}": label for label in _SPDX},
+}
+
+# The paragraph of each standard notice that grants the licence, without the name of the work and,
+# where the wording is otherwise the same, without the number of the version.
 TEMPLATES = (
-    ("agpl", "GNU Affero General Public License"),
-    ("all-rights-reserved", "All rights reserved."),
-    ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("apache", "SPDX-License-Identifier: Apache-2.0"),
+    (
+        "apache",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
+        "except in compliance with the License.",
+    ),
     (
         "bsd",
         "Redistribution and use in source and binary forms, with or without modification, are "
-        "permitted provided that the following conditions are met",
+        "permitted provided that the following conditions are met:",
+    ),
+    (
+        "bsl",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a "
+        "copy of the software and accompanying documentation covered by this license (the "
+        '"Software") to use, reproduce, display, distribute, execute, and transmit the Software, '
+        "and to prepare derivative works of the Software, and to permit third-parties to whom the "
+        "Software is furnished to do so, all subject to the following:",
+    ),
+    (
+        "cc0",
+        "To the extent possible under law, has waived all copyright and related or neighboring "
+        "rights to this work.",
     ),
-    ("bsd", "SPDX-License-Identifier: BSD"),
-    ("bsl", "Distributed under the Boost Software License, Version 1.0."),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution License."),
-    ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
-    ("cc-by-nc", "Licensed under CC BY-NC"),
-    ("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
-    ("cc-by-nd", "Licensed under CC BY-ND"),
-    ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
-    ("cc-by-sa", "Licensed under CC BY-SA"),
-    ("cc0", "CC0 1.0 Universal"),
     (
         "epl",
         "This program and the accompanying materials are made available under the terms of the "
-        "Eclipse Public License",
+        "Eclipse Public License which is available at",
     ),
     (
         "gfdl",
         "Permission is granted to copy, distribute and/or modify this document under the terms of "
-        "the GNU Free Documentation License",
+        "the GNU Free Documentation License, Version or any later version published by the Free "
+        "Software Foundation; with no Invariant Sections, no Front-Cover Texts, and no Back-Cover "
+        "Texts.",
     ),
-    (
-        "gpl",
-        "you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation",
+    *(
+        (
+            label,
+            "is free software: you can redistribute it and/or modify it under the terms of the GNU "
+            f"{kind} Public License as published by the Free Software Foundation, either version "
+            "of the License, or (at your option) any later version.",
+        )
+        for label, kind in _GNU.items()
     ),
-    ("gpl", "SPDX-License-Identifier: GPL"),
     (
         "isc",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
         "without fee is hereby granted, provided that the above copyright notice and this "
         "permission notice appear in all copies.",
     ),
-    ("lgpl", "GNU Lesser General Public License"),
     (
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         'software and associated documentation files (the "Software"), to deal in the Software '
-        "without restriction",
+        "without restriction, including without limitation the rights to use, copy, modify, merge, "
+        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+        "persons to whom the Software is furnished to do so, subject to the following conditions:",
     ),
-    ("mit", "SPDX-License-Identifier: MIT"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("unlicense", "This is free and unencumbered software released into the public domain."),
+    (
+        "unlicense",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, "
+        "either in source code form or as a compiled binary, for any purpose, commercial or "
+        "non-commercial, and by any means.",
+    ),
+    (
+        "zlib",
+        "Permission is granted to anyone to use this software for any purpose, including "
+        "commercial applications, and to alter it and redistribute it freely, subject to the "
+        "following restrictions:",
+    ),
 )

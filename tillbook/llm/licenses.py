@@ -8,11 +8,14 @@ only those prefixes are joined, and common words never become join keys. Length
 rule out more pairs before any overlap is counted. No filter loses a match.
 
 A block is a paragraph. It ends at a line without words, and at a line that ends a sentence; so a
-notice that is wrapped over several lines stays in one piece.
+notice that is wrapped over several lines stays in one piece. Related licences have
+nearly the same notice, so a match gives way to one that explains its words and more.
+
+A name is too short to be told by a set of words, and counts only where its words stand in a row.
 """
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from math import ceil
 
@@ -20,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.batches import per_text
-from tillbook.llm.license_notices import PHRASES, TEMPLATES
+from tillbook.llm.license_notices import NAMES, PHRASES, TEMPLATES
 from tillbook.llm.rows import document_key
 from tillbook.llm.words import ascii_folded_words
 from tillbook.operators.joins import broadcast_if_small
@@ -28,10 +31,9 @@ from tillbook.sources.scratch import staged
 
 _BLOCK_END = re.compile(rb"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|(?=[^\w\n\x80-\xff]*\n))")
 _SCANNED = (
-    "n_words bigint, places array<struct<start: bigint, label: string>>, "
+    "n_words bigint, places array<struct<start: bigint, label: string>>, names array<string>, "
     "blocks array<struct<start: bigint, tokens: array<int>>>"
 )
-_MATCHES = "array<struct<start: bigint, label: string, containment: double>>"
 
 
 def scan_licenses(
@@ -39,13 +41,15 @@ def scan_licenses(
     templates: Sequence[tuple[str, str]] = TEMPLATES,
     phrases: Mapping[str, str] = PHRASES,
     threshold: float = 0.9,
+    names: Mapping[str, str] = NAMES,
 ) -> DataFrame:
     """Find the licences that each document (``doc_id``, ``text``) names or quotes.
 
     The result has ``doc_id``, ``n_words``, the ``places`` (``start``, ``label``) where one of the
-    ``phrases`` stands, the ``matches`` (``start``, ``label``, ``containment``) of blocks with
-    ``templates`` (label, text), the sorted ``labels`` of both, and a ``score``: the greatest
-    containment, 1 for a phrase, or 0. A ``start`` counts words from 0.
+    ``phrases`` stands, and all ``matches`` (``start``, ``label``, ``containment``) of blocks with
+    ``templates`` (label, text). A ``start`` counts words from 0. The sorted ``labels`` are those of
+    the places, of the longest of the ``names`` at each word, and of the matches that give way to
+    none. ``score`` is 1 for a phrase or a name, and else the greatest containment, or 0.
 
     A containment exactly on the threshold matches, and a block may match several templates. A null
     text is empty and has empty lists, and texts of any length are searched whole. Every row is
@@ -54,58 +58,88 @@ def scan_licenses(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0, and 1 at most")
-    scanner = _Scanner(templates, phrases)
+    scanner = _Scanner(templates, phrases, names)
     scanned = staged(documents.select(document_key(), per_text(scanner.scan, "text", _SCANNED)))
     blocks = scanned.select("key", F.inline("blocks"))
+    matches = F.collect_set(F.struct("start", "label", "containment")).alias("matches")
+    closest = _most_specific(F.collect_set(F.struct("label", "containment", "shared")))
     found = (
         _containment_join(blocks, scanner.templates, Fraction(str(threshold)))
+        .groupBy("key", "start")
+        .agg(matches, closest["label"].alias("quoted"))
         .groupBy("key")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "label", "containment"))).alias("found"))
+        .agg(*(F.flatten(F.collect_list(name)).alias(name) for name in ("matches", "quoted")))
     )
-    labels = F.array_sort(F.array_union("places.label", "matches.label"))
-    score = F.greatest(F.array_max("matches.containment"), (F.size("places") > 0).cast("double"))
+    named = F.array_union("places.label", "names")
+    labels = F.array_sort(F.array_union(named, F.coalesce("quoted", F.array())))
+    score = F.greatest(F.array_max("matches.containment"), (F.size(named) > 0).cast("double"))
     return (
         scanned.join(found, "key", "left")
-        .withColumn("matches", F.coalesce("found", F.array().cast(_MATCHES)))
+        .withColumn("matches", F.coalesce(F.sort_array("matches"), F.array()))
         .withColumns({"labels": labels, "score": score})
         .select("key.doc_id", "n_words", "places", "matches", "labels", "score")
     )
 
 
 class _Scanner:
-    """Reduces a text to its phrases, and its blocks to the numbers of their template words.
+    """Reduces a text to its phrases and names, and its blocks to the numbers of template words.
 
     Other words cannot add to an overlap, so nothing more of a text has to leave its task.
     """
 
-    def __init__(self, templates: Sequence[tuple[str, str]], phrases: Mapping[str, str]) -> None:
+    def __init__(
+        self,
+        templates: Sequence[tuple[str, str]],
+        phrases: Mapping[str, str],
+        names: Mapping[str, str],
+    ) -> None:
         worded = [(label, ascii_folded_words(text.encode())) for label, text in templates]
-        self._phrases = [(phrases[text], ascii_folded_words(text.encode())) for text in phrases]
-        if not all(words for _, words in worded + self._phrases):
-            raise ValueError("every template and phrase needs a word")
-        self._vocabulary = {word for _, words in worded for word in words}
-        self._numbers = {word: number for number, word in enumerate(sorted(self._vocabulary))}
-        self.templates = [(label, self._tokens(words)) for label, words in worded]
-
-    def _tokens(self, words: Iterable[bytes]) -> list[int]:
-        return sorted(self._numbers[word] for word in self._vocabulary.intersection(words))
-
-    def scan(self, text: bytes) -> tuple[int, list, list]:
-        """The number of words, the places of the phrases, and the blocks with a template word."""
-        words, blocks = [], []
+        self._phrases, self._names = (
+            [(label, ascii_folded_words(text.encode())) for text, label in wordings.items()]
+            for wordings in (phrases, names)
+        )
+        wordings = [words for _, words in worded + self._phrases + self._names]
+        if not all(wordings):
+            raise ValueError("every template, phrase and name needs a word")
+        self._vocabulary = set().union(*wordings)
+        template_words = sorted({word for _, words in worded for word in words})
+        self._numbers = {word: number for number, word in enumerate(template_words)}
+        self.templates = [(label, self._tokens(set(words))) for label, words in worded]
+
+    def _tokens(self, words: set[bytes]) -> list[int]:
+        return sorted(self._numbers[word] for word in words if word in self._numbers)
+
+    def scan(self, text: bytes) -> tuple[int, list, list, list]:
+        """The number of words, the phrases' places, the names' labels, and the blocks."""
+        words, blocks, present = [], [], set()
         for block in map(ascii_folded_words, _BLOCK_END.split(text)):
-            if tokens := self._tokens(block):
+            present |= (known := self._vocabulary.intersection(block))
+            if tokens := self._tokens(known):
                 blocks.append((len(words), tokens))
             words += block
-        joined = b" ".join(words)
-        places = [
-            (start, label)
-            for label, phrase in self._phrases
-            if b" ".join(phrase) in joined
-            for start, word in enumerate(words)
-            if word == phrase[0] and words[start : start + len(phrase)] == phrase
-        ]
-        return len(words), sorted(places), blocks
+
+        def places_of(wordings: list[tuple[str, list[bytes]]]) -> list[tuple[int, str]]:
+            possible = (wording for wording in wordings if present.issuperset(wording[1]))
+            return [
+                (start, label)
+                for label, wording in sorted(possible, key=lambda it: len(it[1]))
+                for start, word in enumerate(words)
+                if word == wording[0] and words[start : start + len(wording)] == wording
+            ]
+
+        longest_names = dict(places_of(self._names))
+        return len(words), sorted(places_of(self._phrases)), [*longest_names.values()], blocks
+
+
+def _most_specific(matches: Column) -> Column:
+    """A block's matches, less those whose words another has too, with more or a closer fit."""
+
+    def gives_way(match: Column, other: Column) -> Column:
+        is_explained = F.size(F.array_except(match["shared"], other["shared"])) == 0
+        has_more = F.size(other["shared"]) > F.size(match["shared"])
+        return is_explained & (has_more | (other["containment"] > match["containment"]))
+
+    return F.filter(matches, lambda match: ~F.exists(matches, lambda it: gives_way(match, it)))
 
 
 def _containment_join(
