@@ -1,13 +1,13 @@
 import random
 import re
+from collections import defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
-import pytest
 
 from tests.llm.corpus import bag, table
 from tillbook.llm.queries import URL_RULES, url_verdicts
-from tillbook.llm.url_filter import ALLOW, BLOCK, Propagation, UrlRule, host_scores, judge_urls
+from tillbook.llm.url_filter import ALLOW, BLOCK, Propagation, UrlRule, judge_urls
 
 PAGES = "page_id bigint, url string, html string"
 RULED = [
@@ -36,25 +36,31 @@ def test_hosts_paths_and_rules(spark):
     assert bag(judged.select("host", "path", "rule", "verdict")) == bag(r[1:] for r in RULED * 2)
 
 
-def test_scores_agree_with_matrix_powers(spark):
+def test_scores_and_verdicts_agree_with_a_dense_solution(spark):
     chance, size = random.Random(4), 30
-    edges = [(chance.randrange(size), chance.randrange(size) * (n % 2)) for n in range(90)]
-    seeds = [(1, ALLOW, 1.0), (2, ALLOW, 0.5), (0, BLOCK, 1.0), (2, BLOCK, 0.25)]
-    scores = host_scores(
-        spark.createDataFrame(edges, "origin int, target int"),
-        spark.createDataFrame(seeds, "host int, verdict string, weight double"),
-        Propagation(steps=4),
-    ).collect()
+    edges = [(chance.randrange(size), chance.randrange(size) * (n % 3 > 0)) for n in range(70)]
+    pages = [
+        (n, f"http://h{n}/a", links_to(*(f"h{target}" for origin, target in edges if origin == n)))
+        for n in range(size)
+    ]
+    rules = [UrlRule(BLOCK, "h0"), UrlRule(ALLOW, "h1"), UrlRule(ALLOW, "h2", "/b")]
+    given = table(spark, [*pages, (size, "http://h2/b", None)], PAGES)
+    rows = sorted(judge_urls(given, rules, propagation=Propagation(damping=0.5)).collect())[:size]
 
     linked = np.zeros((size, size))
     linked[tuple(zip(*edges))] = 1
     np.fill_diagonal(linked, 0)
-    for column, verdict, moves in (("trust", ALLOW, linked), ("distrust", BLOCK, linked.T)):
-        step = 0.85 * moves / np.maximum(moves.sum(axis=1, keepdims=True), 1)
-        reach = 0.15 * sum(np.linalg.matrix_power(step, power) for power in range(5))
-        expected = sum(weight * reach[host] for host, kind, weight in seeds if kind == verdict)
-        found = {row.host: row[column] for row in scores}
-        assert [found.get(host, 0) for host in range(size)] == pytest.approx(expected, abs=1e-8)
+
+    def solved(moves, seeds):
+        step = 0.5 * moves / np.maximum(moves.sum(axis=1, keepdims=True), 1)
+        return 0.5 * np.linalg.solve(np.eye(size) - step.T, np.pad(seeds, (0, size - len(seeds))))
+
+    trust, distrust = solved(linked, [0, 1, 0.5]), solved(linked.T, [1])
+    assert np.abs(trust - [row.trust for row in rows]).sum() <= 1.5e-4
+    assert np.abs(distrust - [row.distrust for row in rows]).sum() <= 1e-4
+    blocked = (distrust >= 0.02) & (distrust > 2 * trust)
+    assert [row.verdict == BLOCK for row in rows[2:]] == blocked[2:].tolist()
+    assert 3 < blocked.sum() < size - 3
 
 
 def test_distrust_flows_against_links_and_trust_outweighs_it(spark):
@@ -83,6 +89,7 @@ def test_query_on_the_sample(spark, corpus):
     found = {row.page_id: row for row in url_verdicts(spark, corpus).collect()}
     pages = pq.read_table(f"{corpus}/pages.parquet").to_pylist()
     assert len(found) == len(pages)
+    ruled, verdicts = {}, defaultdict(list)
     for page in pages:
         host, path = re.search("://([^/?#]*)([^?#]*)", page["url"]).groups()
         fitting = [
@@ -90,6 +97,11 @@ def test_query_on_the_sample(spark, corpus):
             for rule in URL_RULES
             if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
         ]
-        row = found[page["page_id"]]
-        ruling = max(fitting, key=lambda fit: len(fit[0]), default=(None, row.verdict))
-        assert (row.host, row.path, row.rule, row.verdict) == (host, path, *ruling)
+        rule, verdict = max(fitting, key=lambda fit: len(fit[0]), default=(None, None))
+        ruled[page["page_id"]] = host, path, rule, verdict
+        verdicts[host].append(verdict)
+    for page_id, (host, path, rule, verdict) in ruled.items():
+        # These pages link to no other host, so each host keeps just its own part of its seeds.
+        trust, distrust = (0.15 * verdicts[host].count(it) for it in (ALLOW, BLOCK))
+        is_blocked = distrust >= 0.02 * len(verdicts[host]) and distrust > 2 * trust
+        assert found[page_id][1:5] == (host, path, rule, verdict or (ALLOW, BLOCK)[is_blocked])

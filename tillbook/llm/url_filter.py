@@ -37,17 +37,21 @@ class UrlRule(NamedTuple):
 class Propagation:
     """How far scores spread, and which hosts they block.
 
-    A host passes ``damping`` of what reaches it on, in equal parts, for ``steps`` links. A seed
-    starts with 1 at most, however many there are, so the limits mean the same in a crawl of any
-    size. A host is blocked if its distrust reaches ``min_distrust`` and is more than
-    ``distrust_ratio`` times its trust.
+    A host passes ``damping`` of what reaches it on, in equal parts, until what still moves is at
+    most ``tolerance`` of what the seeds of its kind began with. A seed begins with 1 at most,
+    however many there are, so the limits mean the same in a crawl of any size. A host is blocked
+    if its distrust reaches ``min_distrust`` and is more than ``distrust_ratio`` times its trust.
     """
 
     damping: float = 0.85
-    steps: int = 20
+    tolerance: float = 1e-4
     min_distrust: float = 0.02
     distrust_ratio: float = 2.0
 
+    def __post_init__(self) -> None:
+        if not (0 <= self.damping < 1 and self.tolerance > 0):
+            raise ValueError("the walk ends only with a damping below 1 and a tolerance above 0")
+
 
 def judge_urls(
     pages: DataFrame,
@@ -102,8 +106,8 @@ def host_scores(
     """The ``trust`` and ``distrust`` of every ``host`` that a seed reaches.
 
     ``links`` has ``origin`` and ``target``, and ``seeds`` has ``host``, ``verdict`` and ``weight``.
-    Both walks advance together. Each step's result is written to shared storage, and the walk
-    stops early when nothing moves any more. Links from a host to itself are ignored.
+    Both walks advance together, until both are within the tolerance. Each step's result is written
+    to shared storage. Links from a host to itself are ignored.
     """
     state = ["verdict", "host"]
     edges = links.select("origin", "target").where("origin != target").distinct()
@@ -111,8 +115,12 @@ def host_scores(
     moves = staged(edges.select(F.stack(F.lit(2), *forwards, *backwards).alias(*state, "next")))
     degrees = staged(moves.groupBy(*state).count())
 
+    def masses(weights: DataFrame) -> dict[str, float]:
+        return dict(weights.where("weight > 0").groupBy("verdict").sum("weight").collect())
+
     arrivals = [staged(seeds.select(*state, "weight"))]
-    for _ in range(propagation.steps):
+    moving = at_first = masses(arrivals[0])
+    while any(mass > propagation.tolerance * at_first[kind] for kind, mass in moving.items()):
         share = F.col("weight") * propagation.damping / F.col("count")
         leaving = arrivals[-1].join(degrees, state).select(*state, share.alias("weight"))
         arriving = staged(
@@ -120,9 +128,8 @@ def host_scores(
             .groupBy("verdict", F.col("next").alias("host"))
             .agg(F.sum("weight").alias("weight"))
         )
-        if arriving.isEmpty():
-            break
         arrivals.append(arriving)
+        moving = masses(arriving)
 
     def score(verdict: str) -> Column:
         arrived = F.sum(F.when(F.col("verdict") == verdict, F.col("weight")).otherwise(0.0))
