@@ -4,7 +4,13 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, odd_documents, prose, table
-from tillbook.llm.quality import QualityRules, assess_quality, clean_documents, line_fault
+from tillbook.llm.quality import (
+    BOILERPLATE,
+    QualityRules,
+    assess_quality,
+    clean_documents,
+    line_fault,
+)
 from tillbook.llm.queries import quality_verdicts
 
 BASE = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
@@ -85,6 +91,34 @@ def test_failing_lines_go_and_so_do_documents_that_lose_too_much(spark):
     assert clean_documents(given, QualityRules(max_lost_percent=0, boilerplate=())).count() == 2
 
 
+def plainly_cleaned(text):
+    """The lines that break no rule, without Spark and with plain string methods."""
+
+    def fails(line):
+        separators, marks = (sum(map(line.count, it)) for it in ("|>»›·•", "#*$%&|<>!?~^="))
+        spaced = "".join(it if it.isalnum() else " " for it in f" {line.lower()} ")
+        ends = (word.rstrip("\"'”’»)]")[-1:] for word in line.split())
+        has_end = {*".!?…"}.intersection(ends) or {*"。！？؟।"}.intersection(line)
+        return (
+            separators >= max(2, len(line) / 30)
+            or (len(line) <= 160 and any(f" {phrase} " in spaced for phrase in BOILERPLATE))
+            or marks > max(3, len(line) / 10)
+            or (line.strip() and not has_end)
+        )
+
+    return "\n".join(line for line in text.split("\n") if not fails(line))
+
+
+def test_verdicts_agree_with_a_plain_version(spark, corpus, corpus_texts):
+    expected = []
+    for doc_id, text in corpus_texts:
+        lost = len(text) - len(plainly_cleaned(text))
+        *_, base_failed = base_measures(doc_id, text)
+        expected.append((doc_id, lost, not base_failed and 4 * lost <= len(text)))
+    verdicts = quality_verdicts(spark, corpus).select("doc_id", "lost_chars", "kept")
+    assert bag(verdicts) == bag(expected)
+
+
 def test_no_documents(spark):
     assert not assess_quality(table(spark, [])).collect()
 
