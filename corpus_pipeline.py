@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.decontamination import drop_contaminated
-from tillbook.llm.mixing import capped_weights, mix_sources, schedule_sources
+from tillbook.llm.mixing import capped_weights, schedule_sources, selected_rows
 from tillbook.llm.quality import clean_documents
 from tillbook.llm.queries import read_corpus_table, token_checksums
 from tillbook.llm.simhash import drop_near_duplicates
@@ -19,30 +19,40 @@ from tillbook.sources.scratch import new_folder, staged
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove failing lines and rejected documents, among them those with a null or empty text.
 
-    ``n_chars`` is counted anew. Other columns pass through, and repeated rows stay repeated.
+    ``n_chars`` is counted anew. A text of any length is judged whole, a value exactly on a limit
+    passes, and repeated rows stay repeated. No rows give none. Other columns pass through, whatever
+    their names and nulls.
     """
     return clean_documents(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates, unchanged: the one with the least id.
+    """Keep one row of each group of near duplicates: the one with the least id, null ids last.
 
-    Repeated rows are such a group, and so are all null and empty texts together.
+    Repeated rows are such a group, and so are all null and empty texts together. A text of any
+    length is hashed whole, and a hash of the row breaks a tie. No rows give none. All columns pass
+    through, whatever their names and nulls.
     """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that overlap the folder's ``benchmark``. All others pass through unchanged."""
+    """Drop the rows that overlap the folder's ``benchmark``.
+
+    A null or empty text overlaps nothing, one of any length is searched whole, and repeated rows
+    share a fate. No rows give none. All columns pass through, whatever their names and nulls.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_target_weights(
     spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Thin out the dominant sources and interleave all of them. The rows themselves do not change.
+    """Thin each dominant source to 15% of the mixture, as ``capped_weights`` does, and interleave.
 
-    Every other source is kept whole, however small it is. Null is a source like any other.
+    Every other source is kept whole, however small it is, and null is a source like any other. A
+    null or empty text takes no room, a long one is never cut, and repeated rows stay or go
+    together. No rows give none. All columns pass through, whatever their names and nulls.
 
     Token files are in order of id, so the interleaving is saved as the table ``<output>/schedule``:
     each kept row's ``doc_id``, ``slot`` and ``start`` among its source's characters. Sorting by the
@@ -51,10 +61,10 @@ def mix_to_target_weights(
     folder = Folder(spark, output or new_folder(spark, "mixture"))
     if folder.exists("documents"):
         raise FileExistsError(f"{output} already holds the token files of another run")
-    weights = capped_weights(docs)
-    selected = schedule_sources(docs, weights).where("selected")
+    schedule = staged(schedule_sources(docs, capped_weights(docs)))
+    selected = schedule.where("selected")
     selected.select("doc_id", "slot", "start").write.parquet(folder.path("schedule"))
-    return mix_sources(docs, weights)
+    return selected_rows(docs, schedule)
 
 
 def write_token_ids(
@@ -62,7 +72,9 @@ def write_token_ids(
 ) -> DataFrame:
     """Write token files, and give the place and checksum of every row in them.
 
-    A null text is empty. Without ``output`` the files go to a new folder on shared storage.
+    A null or empty text is just the end id, and one of any length is encoded whole. Repeated rows
+    are all written, null ids first. No rows give none, and other columns are ignored, whatever
+    their names. Without ``output`` the files go to a new folder on shared storage.
     """
     return token_checksums(docs, output)
 
