@@ -55,15 +55,18 @@ def messy(tmp_path_factory, messy_rows) -> str:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""
-    changed = []
+    before = {}
 
     def change(name: str, value: object) -> None:
-        changed.append(name)
+        before.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, str(value))
 
     yield change
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture(autouse=True)

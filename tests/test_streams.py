@@ -18,7 +18,6 @@ from tillbook.streaming import customers, vat
 
 STREAMED = (*FEEDS, "document_changes")
 PLANS = [
-    streams.document_audit_log,
     streams.new_document_feed,
     streams.current_documents,
     streams.stream_stalled_documents,

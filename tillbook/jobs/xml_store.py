@@ -13,8 +13,10 @@ from tillbook.jobs.inbox import highest_id
 from tillbook.operators import changes
 from tillbook.operators.changes import DELETE, DOCUMENT_FIELDS, DOCUMENT_ID
 from tillbook.operators.joins import stack
-from tillbook.sources.output import Commit, Snapshot, Table
+from tillbook.sources.files import Folder
+from tillbook.sources.output import Commit, OutputFolder, Snapshot, Table
 from tillbook.sources.partitions import by_blocks_of
+from tillbook.sources.schemas import SCHEMAS
 
 CHANGE_FEED, SUBMISSION, BACKLOG = "change_feed", "submission", "backlog"
 _HIGHEST_ID = "xml_documents.highest_id"
@@ -27,8 +29,11 @@ def _latest_versions(versions: DataFrame) -> DataFrame:
 # A version has the seq of the last change to its document, and counts the other writes since then
 # in revision. Deletes stay, so that an older change that arrives late cannot undo them.
 XML_DOCUMENTS = Table("xml_documents", by_blocks_of(DOCUMENT_ID), combine=_latest_versions)
-AUDIT_LOG = Table("audit_log", by_blocks_of("seq"), sort_by=("seq",))
 DOCUMENT_FEED = Table("document_feed", by_blocks_of("txn_id"))
+# The two parts of the log: what is published together with a write to the table, and the folder of
+# the change stream's file sink.
+AUDIT_LOG = Table("audit_log", by_blocks_of("seq"), sort_by=("seq",))
+STREAMED_LOG = "audit_log_stream"
 
 
 def versions_of(feed: DataFrame) -> DataFrame:
@@ -41,6 +46,16 @@ def read_documents(store: Snapshot) -> DataFrame:
     return changes.not_deleted(store.read(XML_DOCUMENTS))
 
 
+def read_audit_log(output: OutputFolder) -> DataFrame:
+    """The whole audit log, with the ``origin`` of each entry."""
+    spark, store = output.spark, output.snapshot()
+    streamed = changes.audit_log(spark.createDataFrame([], SCHEMAS["document_changes"]))
+    if Folder(spark, output.path(STREAMED_LOG)).exists("_spark_metadata"):
+        streamed = spark.read.schema(streamed.schema).parquet(output.path(STREAMED_LOG))
+    log = streamed.withColumn("origin", F.lit(CHANGE_FEED))
+    return log.unionByName(store.read(AUDIT_LOG)) if store.has(AUDIT_LOG) else log
+
+
 def open_store(commit: Commit, history: DataFrame) -> int:
     """Start a missing table from the change feed, and return the highest id ever used."""
     if not commit.has(XML_DOCUMENTS):
@@ -77,12 +92,12 @@ def record_writes(
         commit.notes[_HIGHEST_ID] = max(highest, commit.notes.get(_HIGHEST_ID, highest))
 
 
-def store_report(store: Snapshot) -> DataFrame:
+def store_report(output: OutputFolder) -> DataFrame:
     """For each id ever written: what the table holds, and how often it was logged and announced."""
-    present = F.col("op") != DELETE
+    store, present = output.snapshot(), F.col("op") != DELETE
     held = (F.when(present, F.col(n)).alias(n) for n in ("estado", "xml_texto", "observaciones"))
     entries = {
-        "log_rows": store.read(AUDIT_LOG).select(DOCUMENT_ID),
+        "log_rows": read_audit_log(output).select(DOCUMENT_ID),
         "notifications": store.read(DOCUMENT_FEED).select(F.col("payload").cast("bigint")),
     }
     counts = (

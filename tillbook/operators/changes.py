@@ -54,14 +54,17 @@ def notifications(changes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 
 
 def collapse_notifications(feed: DataFrame) -> DataFrame:
-    """Equal notifications of one transaction, once."""
+    """Equal notifications of one transaction, once. A stream needs ``start_distinct``."""
     return feed.distinct()
 
 
-def latest_changes(changes: DataFrame, order: Column | str = "seq") -> DataFrame:
-    """Each document's last change, deletes included. Older ones are dropped before the shuffle."""
-    fields = [name for name in changes.columns if name != DOCUMENT_ID]
-    return changes.groupBy(DOCUMENT_ID).agg(*(F.max_by(name, order).alias(name) for name in fields))
+def latest_changes(changes: DataFrame, order: Column | str = "seq", *extra: Column) -> DataFrame:
+    """Each document's last change, deletes included, with any ``extra`` aggregates of them all.
+
+    Older changes are dropped before the shuffle.
+    """
+    last = [F.max_by(name, order).alias(name) for name in changes.columns if name != DOCUMENT_ID]
+    return changes.groupBy(DOCUMENT_ID).agg(*last, *extra)
 
 
 def not_deleted(latest: DataFrame) -> DataFrame:

@@ -26,15 +26,22 @@ def document_audit_log(spark: SparkSession, folder: str, output: str | None = No
     """The append-only log of every insert and update of an XML invoice."""
     written = open_output(spark, output)
     documents.start_audit_log(_changes(spark, folder), written).awaitTermination()
-    return written.read(xml_store.AUDIT_LOG).drop("origin")
+    return xml_store.read_audit_log(written).drop("origin")
 
 
 def new_document_feed(
-    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    horizon: int = documents.HORIZON_TRANSACTIONS,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The announcements of XML invoices that are new or ready to be sent."""
-    written = open_output(spark, output)
-    documents.start_document_feed(_changes(spark, folder), written, rules=rules).awaitTermination()
+    """The announcements of XML invoices that are new or ready to be sent.
+
+    Repeats of the last ``horizon`` transactions are recognised without a search of the feed.
+    """
+    written, changes = open_output(spark, output), _changes(spark, folder)
+    documents.start_document_feed(changes, written, rules=rules, horizon=horizon).awaitTermination()
     return written.read(xml_store.DOCUMENT_FEED).drop("origin")
 
 
@@ -57,7 +64,7 @@ def xml_document_store(
     )
     submissions, history = read_tables(spark, folder, "document_inbox", "document_changes")
     xml_documents.load_xml_documents(submissions, history, written, rules)
-    return xml_store.store_report(written.snapshot())
+    return xml_store.store_report(written)
 
 
 def stream_stalled_documents(

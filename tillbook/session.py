@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A few megabytes of Parquet hold so many scans that each row group is worth its own task.
     "spark.sql.files.openCostInBytes": "1m",
+    # No stream emits rows when its watermark moves, so expired state can wait for the next data.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -1,7 +1,6 @@
 """Structured Streaming jobs.
 
 Stores upload days late and the change feed repeats itself, so no job here drops a row for being
-late. Spark's state store holds only what is bounded by the calendar or by the authorisations.
-What must be remembered per ticket, document or change is kept in partitioned tables, of which a
-batch reads only the partitions that it touches.
+late. Spark's state store holds counters, bits and serial numbers, but never a ticket or a document.
+Those are kept in partitioned tables, of which a batch reads only the partitions that it touches.
 """

@@ -6,44 +6,59 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.config import DEFAULT_RULES, Rules
 from tillbook.jobs.xml_store import (
-    AUDIT_LOG,
     CHANGE_FEED,
     DOCUMENT_FEED,
+    STREAMED_LOG,
     XML_DOCUMENTS,
     versions_of,
 )
-from tillbook.operators.changes import audit_log, notifications
-from tillbook.sources.output import Commit, OutputFolder, Table
-from tillbook.streaming.runner import kept, start, start_appending
+from tillbook.operators.changes import DOCUMENT_ID, audit_log, latest_changes, notifications
+from tillbook.operators.joins import stack
+from tillbook.sources.output import Commit, OutputFolder
+from tillbook.streaming.deliveries import advanced_keys, first_deliveries, start_distinct
+from tillbook.streaming.runner import start, start_files
+
+HORIZON_TRANSACTIONS = 1_000_000
 
 
 def start_audit_log(
     changes: DataFrame, output: OutputFolder, every: str | None = None
 ) -> StreamingQuery:
-    """Log every insert and update once, however often and however late it is delivered."""
-    return _start_adding(AUDIT_LOG, audit_log(changes), ["seq"], output, every)
+    """Log every insert and update once, however often and however late it is delivered.
+
+    A batch neither reads the log nor adds to the folder's manifest.
+    """
+    return start_files(STREAMED_LOG, first_deliveries(audit_log(changes), "seq"), output, every)
 
 
 def start_document_feed(
-    changes: DataFrame, output: OutputFolder, every: str | None = None, rules: Rules = DEFAULT_RULES
+    changes: DataFrame,
+    output: OutputFolder,
+    every: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    horizon: int = HORIZON_TRANSACTIONS,
 ) -> StreamingQuery:
-    """Announce each document once per transaction, even if the transaction spans batches."""
-    announced = notifications(changes, rules)
-    return _start_adding(DOCUMENT_FEED, announced, ["txn_id", "payload"], output, every)
+    """Announce each document once per transaction, even if the transaction spans batches.
+
+    The written feed is searched only for a transaction whose id lies ``horizon`` or more below the
+    greatest so far. The horizon trades state for such searches, and never changes the feed.
+    """
+    announced = notifications(changes, rules).withColumn("origin", F.lit(CHANGE_FEED))
+    return start_distinct(DOCUMENT_FEED, announced, "txn_id", horizon, output, every)
 
 
 def start_current_documents(
     changes: DataFrame, output: OutputFolder, every: str | None = None
 ) -> StreamingQuery:
-    """Merge the changes into the XML invoice table."""
-    return start_appending(XML_DOCUMENTS, versions_of(changes), output, every)
+    """Merge the changes into the XML invoice table. A stale or repeated one writes nothing.
 
+    The state knows only each document's latest ``seq``; the payloads pass by it.
+    """
 
-def _start_adding(
-    table: Table, rows: DataFrame, identity: list[str], output: OutputFolder, every: str | None
-) -> StreamingQuery:
     def apply(batch: DataFrame, commit: Commit) -> None:
-        with kept(batch):
-            commit.append_new(table, batch, ["origin", *identity])
+        latest = latest_changes(batch, "seq", F.bool_or("advanced").alias("is_newer"))
+        commit.append(XML_DOCUMENTS, latest.where("is_newer").drop("advanced", "is_newer"))
 
-    return start(table.name, rows.withColumn("origin", F.lit(CHANGE_FEED)), output, apply, every)
+    advanced = advanced_keys(changes, DOCUMENT_ID, "seq").withColumn("advanced", F.lit(True))
+    both = stack([versions_of(changes), advanced])
+    return start(XML_DOCUMENTS.name, both, output, apply, every, mode="update")

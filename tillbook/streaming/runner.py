@@ -3,8 +3,8 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillbook.sources.output import Commit, OutputFolder, Table
 
@@ -29,18 +29,41 @@ def start(
             # A stateful query advances its state only if the batch is read.
             batch.write.format("noop").mode("append").save()
             return
-        with output.commit() as commit:
+        with _as_adaptive_as(output.spark, batch), output.commit() as commit:
             apply(batch, commit)
             commit.notes[progress] = number
 
+    return _writer(name, rows, output, every).outputMode(mode).foreachBatch(apply_once).start()
+
+
+def start_files(
+    name: str, rows: DataFrame, output: OutputFolder, every: str | None = None
+) -> StreamingQuery:
+    """Like ``start``, for rows that need only be appended, by Spark's file sink, to a subfolder.
+
+    The sink keeps its own list of the finished batches' files, and ``spark.read`` goes by it.
+    """
+    return _writer(name, rows, output, every).format("parquet").start(output.path(name))
+
+
+def _writer(
+    name: str, rows: DataFrame, output: OutputFolder, every: str | None
+) -> DataStreamWriter:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        rows.writeStream.outputMode(mode)
-        .option("checkpointLocation", output.path(f"_streams/{name}"))
-        .trigger(**trigger)
-        .foreachBatch(apply_once)
-        .start()
-    )
+    checkpoints = output.path(f"_streams/{name}")
+    return rows.writeStream.option("checkpointLocation", checkpoints).trigger(**trigger)
+
+
+@contextmanager
+def _as_adaptive_as(spark: SparkSession, batch: DataFrame) -> Iterator[None]:
+    """Spark turns adaptive execution off for a stateful query. A finished batch may have it."""
+    settings, name = batch.sparkSession.conf, "spark.sql.adaptive.enabled"
+    for_the_stream = settings.get(name)
+    settings.set(name, spark.conf.get(name))
+    try:
+        yield
+    finally:
+        settings.set(name, for_the_stream)
 
 
 def start_appending(
