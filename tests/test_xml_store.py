@@ -39,7 +39,7 @@ def test_changes_and_submissions_meet_in_one_store(spark, tmp_path):
         (2, False, None, None, None, 1, 1),
         (3, True, 0, "<Invoice/>", None, 1, 1),
     ]
-    with stopped(output, at_commit=4, published=True):
+    with stopped(output, at_commit=3, published=True):
         streams.xml_document_store(spark, folder, output)
     add_file(folder, "document_changes", [inserted])
     assert sorted(streams.xml_document_store(spark, folder, output).collect()) == expected
@@ -60,6 +60,20 @@ def test_an_update_rewrites_no_block(spark, tmp_path):
     assert [spark.read.parquet(write).count() for write in writes] == [50, 1]
 
 
+def test_a_ticket_of_an_impossible_date_cannot_be_filed(spark, tmp_path):
+    day = {"fecha_pos": "20240230"}
+    folder = write_tables(
+        tmp_path,
+        pos_scans=[scan(**day)],
+        tenders=[tender(**day)],
+        fiscal_numbers=[fiscal_number(**day)],
+        stores=[{"numero": "002"}],
+        customer_registry=[{"cedula": "12345678"}],
+    )
+    (ticket,) = documents.issue_xml_backlog(spark, folder).collect()
+    assert ticket.outcome == "invalid"
+
+
 def test_the_backlog_is_issued_once(spark, tmp_path):
     # A made-up product code with all that XML must escape or forbids.
     awkward = 'a<b>&"\r\x01\U0001f600'
@@ -102,14 +116,16 @@ def test_the_backlog_is_issued_once(spark, tmp_path):
         7: "number_taken",
         9: "issued",
     }
-    assert {row[5:] for row in rows[1:-1]} == {(None, None, None, None)}
+    assert {row[5:] for row in rows[1:-1]} == {(None,) * 5}
     assert rows[-1][6:] == (
         "FE029",
         Decimal(11900),
         "<Invoice><ID>FE029</ID><IssueDate>2024-03-15</IssueDate><Customer>12345678</Customer>"
         '<TotalAmount currencyID="COP">11900.00</TotalAmount>'
         "<Line><ID>101</ID><Quantity>1.00</Quantity></Line></Invoice>",
+        SOLD_AT.replace(hour=0, minute=0),
     )
+    assert rows[0].fecha_pos == SOLD_AT
     lines = ElementTree.fromstring(rows[0].xml_texto).findall("Line")
     assert [line.findtext("ID") for line in lines] == ["", *codes, awkward.replace("\x01", "")]
 

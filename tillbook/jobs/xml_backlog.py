@@ -51,9 +51,9 @@ def issue_backlog(
 
         is_issued = F.col("outcome") == ISSUED
         issued = with_serial(decided.where(is_issued), DOCUMENT_ID, last_id)
-        receipt = (*TICKET, "outcome", DOCUMENT_ID, "invoice_id", "payable_amount", "xml_texto")
+        receipt = (DOCUMENT_ID, "invoice_id", "payable_amount", "xml_texto", "fecha_pos")
         record_writes(commit, staged(_as_inserts(issued, rules)), BACKLOG, rules)
-        commit.append(ISSUED_TICKETS, issued.select(*receipt))
+        commit.append(ISSUED_TICKETS, issued.select(*TICKET, "outcome", *receipt))
         commit.replace(WAITING_TICKETS, decided.where(~is_issued).select(*TICKET, "outcome"))
     return stack([commit.read(ISSUED_TICKETS), commit.read(WAITING_TICKETS)])
 
@@ -72,9 +72,9 @@ def _decided(
         **{name: summary[name] for name in ("invoice_id", "customer", "payable_amount")},
         "prefijo": invoice["number"]["prefijo"],
         "numero": serial(invoice["number"].getField),
-        "sold_at": invoice["header"]["fecha_hora"],
+        "fecha_pos": _filing_time(invoice["header"]["fecha_hora"]),
     }
-    is_incomplete = F.isnull("invoice_id") | F.isnull("payable_amount") | F.isnull("sold_at")
+    is_incomplete = F.isnull("invoice_id") | F.isnull("payable_amount") | F.isnull("fecha_pos")
     long_prefix = longer_than(F.col("prefijo"), WIDTHS["prefijo"])
     long_store = longer_than(F.col("almacen"), WIDTHS["tienda_pos"])
     outcome = (
@@ -98,11 +98,14 @@ def _with_rivals(waiting: DataFrame, sales: PointOfSale) -> DataFrame:
     return staged(waiting.union(rivals).distinct())
 
 
-def _filing_time() -> Column:
-    """The time of sale. If that is off the business date, the date's start keeps the ticket key."""
-    is_off = business_date_of(F.col("sold_at")) != F.col("fecha")
+def _filing_time(sold_at: Column) -> Column:
+    """The time of sale. If that is off the business date, the date's start keeps the ticket key.
+
+    It is null without a time of sale, or if the business date is no date.
+    """
     midnight = parse_business_date(F.col("fecha")).cast("timestamp_ntz")
-    return F.coalesce(F.when(is_off, midnight), "sold_at")
+    is_on_date = business_date_of(sold_at) == business_date_of(midnight)
+    return F.when(is_on_date, sold_at).when(~is_on_date, midnight)
 
 
 def _as_inserts(issued: DataFrame, rules: Rules) -> DataFrame:
@@ -114,11 +117,10 @@ def _as_inserts(issued: DataFrame, rules: Rules) -> DataFrame:
         **dict.fromkeys(("xml_cufe", "xml_qr", "observaciones"), no_text),
         "op": F.lit(INSERT),
         "prefijo": F.substring("prefijo", 1, WIDTHS["prefijo"]),
-        "fecha_pos": _filing_time(),
         "transaccion": F.col("trx"),
         "tienda_pos": F.col("almacen"),
         "estado": F.lit(rules.ready_status).cast("smallint"),
         "held_seq": F.lit(None).cast("bigint"),
         "held_revision": F.lit(None).cast("int"),
     }
-    return issued.select("numero", "xml_texto", "terminal", *named(values))
+    return issued.select("numero", "xml_texto", "fecha_pos", "terminal", *named(values))
