@@ -25,7 +25,7 @@ WIDE_POSITIVE, WIDE_NEGATIVE = 10_000_000, -1_000_000
 HALF_OF_WIDEST_TOTAL = 5 * 10**15
 
 TENDER_FACTS = ("allowance_tender", "bad_tender", "wide_tender_till")
-_SUMMED_FACTS = ("printed_gross", "printed_bound")
+_SUMMED_FACTS = ("printed_gross", "printed_bound", "header_count", "number_count")
 
 
 def any_row(condition: Callable[[Record], Column]) -> Column:

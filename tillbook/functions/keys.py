@@ -6,11 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import business_date_of
-from tillbook.functions.records import Fields
+from tillbook.functions.records import Fields, Record
 from tillbook.functions.text import without_leading_zeros, zero_padded
 
 TILL_DAY = ("fecha", "almacen", "terminal")
 TICKET = (*TILL_DAY, "trx")
+# What the feeds are partitioned by: a business day, and a share of that day's tickets.
+LOT = ("fecha", "lot")
+# The column in which landed feeds hold the ``ticket_hash``.
+TICKET_HASH = "ticket_hash"
 
 STORE_WIDTH = 3
 TILL_WIDTH = 3
@@ -23,6 +27,11 @@ def ticket_key(date: Column, store: Column, till: Column, transaction: Column) -
     return dict(zip(TICKET, (date, store, *padded)))
 
 
+def ticket_hash(key: Record = F.col) -> Column:
+    """The four columns of the ticket key as one number."""
+    return F.xxhash64(*map(key, TICKET))
+
+
 def document_ticket_key() -> Fields:
     """The key of the ticket under which a stored document is filed."""
     date = business_date_of(F.col("fecha_pos"))

@@ -36,15 +36,23 @@ def _taxable(line: Record) -> Column:
     return F.when((line("kind") != MANDATE) & line("vat_excluded"), 0).otherwise(_base(line))
 
 
+# What a line adds to each sum of its class of goods, and to each sum of its VAT rate.
+GOODS_ADDENDS = {
+    "gross": lambda line: line("gross"),
+    "discount": lambda line: line("discount"),
+    "vat": lambda line: line("iva"),
+    "base": _base,
+    "taxable": _taxable,
+}
+RATE_ADDENDS = {
+    "taxable_amount": lambda line: F.when(line("is_bag"), 0).otherwise(line("neto")),
+    "tax_amount": lambda line: F.when(line("is_bag"), line("neto")).otherwise(line("iva")),
+}
+
+
 def goods_sums(sum_of: Summer) -> Fields:
     """The five sums over the lines of one class of goods."""
-    return {
-        "gross": money(sum_of(lambda line: line("gross"))),
-        "discount": money(sum_of(lambda line: line("discount"))),
-        "vat": money(sum_of(lambda line: line("iva"))),
-        "base": money(sum_of(_base)),
-        "taxable": money(sum_of(_taxable)),
-    }
+    return {name: money(sum_of(addend)) for name, addend in GOODS_ADDENDS.items()}
 
 
 def goods_totals(sums: Record) -> Fields:
@@ -62,14 +70,7 @@ def or_no_goods(totals: Column) -> Column:
 
 def rate_totals(sum_of: Summer) -> Fields:
     """Base and tax at one VAT rate. The price of a bag counts as tax."""
-
-    def base(line: Record) -> Column:
-        return F.when(line("is_bag"), 0).otherwise(line("neto"))
-
-    def tax(line: Record) -> Column:
-        return F.when(line("is_bag"), line("neto")).otherwise(line("iva"))
-
-    return {"taxable_amount": money(sum_of(base)), "tax_amount": money(sum_of(tax))}
+    return {name: money(sum_of(addend)) for name, addend in RATE_ADDENDS.items()}
 
 
 def printed_rate(rate: Record, style: AmountStyle) -> Fields:

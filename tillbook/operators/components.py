@@ -15,7 +15,7 @@ from tillbook.sources.scratch import checkpointed
 def connected_components(links: DataFrame) -> DataFrame:
     """Pair every linked ``node`` but the least of its component with that least one, ``root``.
 
-    ``links`` has two text columns, in either order.
+    ``links`` has two columns of one ordered type, such as texts or longs, in either order.
     """
     a, b = links.columns
     edges = links.where(F.col(a) != F.col(b)).select(
@@ -30,11 +30,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _shortcut_neighbours(edges: DataFrame) -> DataFrame:
     """Solve each Arrow batch of the sorted edges on its own.
 
-    Linked invoice numbers tend to be consecutive, so this leaves the star steps little to do.
+    Where linked nodes tend to be neighbours in that order, this leaves the star steps little to do.
     """
 
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def find(parents: dict[str, str], node: str) -> str:
+        def find(parents: dict, node: object) -> object:
             while node in parents:
                 parents[node] = parents.get(parents[node], parents[node])
                 node = parents[node]

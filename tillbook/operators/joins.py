@@ -9,6 +9,13 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 
+def is_over_broadcast_threshold(table: DataFrame) -> bool:
+    """Whether Spark would broadcast the table but for its estimated size. No job runs."""
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return 0 <= settings.autoBroadcastJoinThreshold() < size
+
+
 def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Measure a derived code list, and mark it for broadcast only if it is small.
 

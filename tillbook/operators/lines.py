@@ -12,8 +12,10 @@ from tillbook.functions.money import exact, money, or_zero, without_vat
 from tillbook.functions.records import Fields, named
 from tillbook.functions.styles import AS_TEXT
 from tillbook.functions.text import product_key
+from tillbook.operators.joins import broadcast_if_small, is_over_broadcast_threshold
 from tillbook.operators.ordering import OrderedGroups
 from tillbook.operators.skew import has_hot_group
+from tillbook.sources.scratch import staged
 
 # Scans of one ticket that agree in all of these are one line.
 LINE_KEY = (
@@ -76,11 +78,25 @@ def consolidate_lines(scans: DataFrame) -> DataFrame:
     return strip_tax(line_groups(scans).where(~F.col("voided")).drop("voided"))
 
 
+def sold_products(products: DataFrame, scans: DataFrame) -> DataFrame:
+    """A catalogue that describes the scans as ``products`` does, and is broadcast if it can be.
+
+    A chain sells few of all the products that it has ever listed. So a catalogue that Spark would
+    shuffle is cut down to the scanned codes, at the cost of reading that column, and measured.
+    """
+    if not is_over_broadcast_threshold(products):
+        return products
+    codes = staged(scans.select(product_key(F.col("codigo")).alias("product")).distinct())
+    sold = products.join(codes, product_key(F.col("prd_code")) == F.col("product"), "left_semi")
+    description = F.substring("prd_desc", 1, DESCRIPTION_WIDTH).alias("prd_desc")
+    return broadcast_if_small(staged(sold.select("prd_code", description)))
+
+
 def describe_products(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Add the catalogue's ``description``. A product that is listed twice repeats its line.
 
-    Spark broadcasts a catalogue that is under its size threshold. A larger one is shuffled, and
-    adaptive execution then splits the partitions of the bag and other best sellers.
+    If even the ``sold_products`` are too many to broadcast, the lines are shuffled, and adaptive
+    execution splits the partitions of the bag and other best sellers.
     """
     catalogue = products.select(
         product_key(F.col("prd_code")).alias("product"),

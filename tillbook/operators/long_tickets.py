@@ -1,43 +1,30 @@
-"""Tickets with too many lines to sum and number in one task, as from a till whose counter sticks.
+"""Slices for tickets that are too long for one task, as from a till whose counter sticks.
 
-They are summed as flat tables and numbered in sorted slices. Only the finished slices come
-together, as the last step, so the invoice is the same as on any other path.
+One line in every few thousand, picked by a hash of its key, is a border. The lines between two
+borders are sorted and summed together, and the slices laid end to end are the ticket in order. So
+nothing has to be measured first, and an ordinary ticket, which has no border, is one slice.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions import faults
 from tillbook.functions.keys import TICKET
-from tillbook.functions.records import named
-from tillbook.functions.totals import sum_of_rows
-from tillbook.operators.lines import PRINTED_DETAIL, number_lines, order_lines
-from tillbook.operators.totals import class_totals, combine_totals, rate_totals
+from tillbook.functions.money import or_zero
+from tillbook.operators.joins import look_up
+from tillbook.operators.lines import LINE_KEY
 
 SLICE_LINES = 5_000
 
 
-def summed_in_slices(lines: DataFrame) -> DataFrame:
-    """Each ticket of some described lines, with its printed ``lines`` and all their sums."""
-    facts = faults.line_facts(faults.any_row, sum_of_rows)
-    printed = F.sum(F.when(F.col("goods_class").isNotNull(), F.col("line_count")).otherwise(0))
-    goods = combine_totals(
-        class_totals(lines, *named(facts)),
-        *named(faults.combined(facts)),
-        printed.alias("line_count"),
-    )
-    rates = F.collect_list(F.struct("porcentaje", "taxable_amount", "tax_amount"))
-    taxes = rate_totals(lines).groupBy(*TICKET).agg(F.sort_array(rates).alias("taxes"))
-
-    slices = (
-        order_lines(number_lines(lines, hot=True), hot=True)
-        .groupBy(*TICKET, F.ceil(F.col("position") / SLICE_LINES).alias("slice"))
-        .agg(F.sort_array(F.collect_list(F.struct("line_id", *PRINTED_DETAIL))).alias("lines"))
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("slice", "lines")))
-    joined = slices.groupBy(*TICKET).agg(F.flatten(in_order["lines"]).alias("lines"))
-    return (
-        goods.join(taxes, list(TICKET))
-        .join(joined, list(TICKET), "left")
-        .withColumn("lines", F.ifnull("lines", F.array()))
-    )
+def with_slices(lines: DataFrame, scans: DataFrame) -> DataFrame:
+    """Add ``slice`` to the lines of some scans. Within a ticket it rises with the ``LINE_KEY``."""
+    key = F.struct(*LINE_KEY)
+    is_border = F.pmod(F.xxhash64(*TICKET, key), SLICE_LINES) == 0
+    borders = scans.where(is_border).groupBy(*TICKET).agg(F.collect_set(key).alias("borders"))
+    passed = F.array_size(F.filter("borders", lambda border: border <= key))
+    return look_up(lines, borders, TICKET).withColumn("slice", or_zero(passed)).drop("borders")
+
+
+def end_to_end(name: str) -> Column:
+    """Aggregate: the arrays of a ticket's slices as one, in order."""
+    return F.flatten(F.sort_array(F.collect_list(F.struct("slice", name)))[name])

@@ -17,11 +17,6 @@ def group_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys of the groups that are too large for one task."""
-    return rows.groupBy(*keys).count().where(F.col("count") > group_limit(rows)).select(*keys)
-
-
 def probed_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The groups that a small probe sees, their ``count`` in it, and whether they may be ``hot``.
 
@@ -33,14 +28,9 @@ def probed_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).count().withColumn("hot", F.col("count") > limit)
 
 
-def likely_hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``hot_groups`` and those that come close, from a probe that shuffles next to nothing."""
-    return probed_groups(rows, keys).where("hot").select(*keys)
-
-
 def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether there are any ``likely_hot_groups``."""
-    return likely_hot_groups(rows, keys).count() > 0
+    """Whether a group is too large for one task, or close to it. Next to nothing is shuffled."""
+    return probed_groups(rows, keys).where("hot").count() > 0
 
 
 def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

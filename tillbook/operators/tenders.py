@@ -1,5 +1,7 @@
 """From tenders to a ticket's header and its list of payments."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,11 +41,16 @@ def classify_tenders(tenders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     return tenders.withColumn("kind", kind)
 
 
-def ticket_headers(tenders: DataFrame, rules: Rules = DEFAULT_RULES, *extra: Column) -> DataFrame:
-    """One row per ticket, time and customer, with any ``extra`` aggregates of its tenders."""
+def ticket_headers(
+    tenders: DataFrame, rules: Rules = DEFAULT_RULES, *extra: Column, also_by: Sequence[str] = ()
+) -> DataFrame:
+    """One row per ticket, time and customer, with any ``extra`` aggregates of its tenders.
+
+    ``also_by`` keeps columns that follow from the ticket.
+    """
     return (
         with_header_key(tenders, rules)
-        .groupBy(*TICKET, *HEADER_KEY)
+        .groupBy(*TICKET, *HEADER_KEY, *also_by)
         .agg(
             dashed_date(F.col("fecha")).alias("issue_date"),
             headers.transaction_id(F.col).alias("transaction_id"),

@@ -1,10 +1,15 @@
 """Assembles everything that a ticket's invoices need into one compact row.
 
-The scans, which are most of the data, are shuffled once, in lots of one day's tickets. There they
-meet the summed tenders and the fiscal numbers. A ticket's row holds what its invoice document will,
-in a fraction of the space, so the document is printed last.
+Each feed is shuffled once, in lots of one day's tickets, or not at all if it was landed in such
+lots. There the lines meet the summed tenders and the fiscal numbers. A ticket's row holds what its
+invoice document will, in a fraction of the space, so the document is printed last.
+
+If a ticket may be too long for one task, the same work is first done on slices of it, and only
+their sorted lists and their sums come together.
 """
 
+from collections.abc import Iterable
+from dataclasses import replace
 from functools import cache, partial
 from math import ceil
 
@@ -15,8 +20,9 @@ from tillbook.config import DEFAULT_RULES, Rules
 from tillbook.functions import faults, totals
 from tillbook.functions.arrays import array_any, array_flat_map, array_group_by, array_sum
 from tillbook.functions.headers import HEADER_KEY, is_payment
-from tillbook.functions.keys import TICKET
+from tillbook.functions.keys import LOT, TICKET, ticket_hash
 from tillbook.functions.lines import MANDATE_CLASS, goods_class
+from tillbook.functions.money import money
 from tillbook.functions.records import Fields, named, pick, struct_of
 from tillbook.operators.context import with_store_profiles
 from tillbook.operators.joins import look_up, stack
@@ -27,9 +33,10 @@ from tillbook.operators.lines import (
     described_lines,
     line_groups,
     overflowed,
+    sold_products,
 )
-from tillbook.operators.long_tickets import summed_in_slices
-from tillbook.operators.skew import hot_groups, likely_hot_groups, probed_groups
+from tillbook.operators.long_tickets import end_to_end, with_slices
+from tillbook.operators.skew import probed_groups
 from tillbook.operators.tenders import (
     PAYMENT_KEY,
     largest_allowances,
@@ -49,9 +56,14 @@ NUMBER_FIELDS = (
     "prefijo", "consecutivo_fiscal", "resolucion", "fecha_ini", "fecha_fin", "rango_ini",
     "rango_fin", "nro_terminal",
 )
-# What the feeds are shuffled by: a business day, and a share of that day's tickets.
-_LOT = ("fecha", "lot")
 _ANY_NUMBER_OF_LOTS = 1 << 30
+# Headers and fiscal rows need no order among slices, and are dealt to this many by their hash.
+_HASHED_SLICES = 256
+# The two lists of sums: the field that divides the lines, and what each line adds.
+_SUMS = {
+    "classes": ("goods_class", totals.GOODS_ADDENDS),
+    "taxes": ("porcentaje", totals.RATE_ADDENDS),
+}
 
 
 def assemble_tickets(
@@ -64,21 +76,22 @@ def assemble_tickets(
     store listing: one for a sound ticket, none if a part is missing or the ticket is ``withheld``.
     ``reasons`` says what is wrong with it.
 
-    The options choose a plan and never change a row. Without ``measure`` no probe runs, and the
-    scans are merged into lines before they are gathered, in case a ticket is hot. With ``by_day``
-    each partition gets few business days, so it can go to date folders with no further shuffle.
+    The options choose a plan and never change a row. Without ``measure`` no job runs until the
+    result is used, and the work is done in slices in case a ticket is hot. With ``by_day`` each
+    partition gets few business days, so it can go to date folders with no further shuffle.
     """
-    is_hot, lots = _measured(sales.scans) if measure else (False, _ANY_NUMBER_OF_LOTS)
-    lot = F.pmod(F.xxhash64(*TICKET), F.lit(lots if by_day else _ANY_NUMBER_OF_LOTS))
-    if is_hot:
-        tickets = _with_long_tickets(sales, rules, lot)
-    else:
-        scans = sales.scans.withColumn("lot", lot)
-        lines = _lines(scans.repartition(*_LOT) if measure else scans, sales, rules)
-        tickets = _summed(_gathered(_detail(lines), sales, rules, lot))
-
+    is_hot, lots = True, _ANY_NUMBER_OF_LOTS
+    if measure:
+        is_hot, lots = probe_tickets(sales.feeds)
+        sales = replace(sales, products=sold_products(sales.products, sales.scans))
+    if is_hot or not sales.buckets:
+        lot = F.pmod(ticket_hash(), F.lit(lots if by_day else _ANY_NUMBER_OF_LOTS))
+        sales = sales.narrowed(lambda feed: feed.withColumn("lot", lot))
+    summed = _joined(ticket_slices(sales, rules)) if is_hot else _summed_whole(sales, rules)
+
+    tickets = with_store_profiles(summed.withColumns(_own_and_mandate()), sales.stores, rules)
     return (
-        with_allowance_base(with_store_profiles(tickets, sales.stores, rules))
+        with_allowance_base(tickets)
         .withColumns(_allowances_and_reasons())
         .withColumn("withheld", F.exists("reasons", faults.withholds))
         .withColumn("invoices", _invoices())
@@ -91,62 +104,60 @@ def staged_tickets(sales: PointOfSale, rules: Rules = DEFAULT_RULES) -> DataFram
     return staged(assemble_tickets(sales, rules, by_day=True))
 
 
-def _measured(scans: DataFrame) -> tuple[bool, int]:
+def probe_tickets(feeds: Iterable[DataFrame]) -> tuple[bool, int]:
     """Whether a ticket is hot, and how many lots keep the busiest day from crowding a partition."""
-    by_day = probed_groups(scans, TICKET).groupBy("fecha")
+    keys = stack(feed.select(*TICKET) for feed in feeds)
+    by_day = probed_groups(keys, TICKET).groupBy("fecha")
     days = by_day.agg(F.bool_or("hot").alias("hot"), F.sum("count").alias("count"))
     is_hot, share = days.agg(F.bool_or("hot"), F.max("count") / F.sum("count")).first()
-    partitions = int(scans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return bool(is_hot), ceil(2 * partitions * (share or 1))
 
 
-def _with_long_tickets(sales: PointOfSale, rules: Rules, lot: Column) -> DataFrame:
-    """Merge the scans before they are gathered, and sum in slices what is still too long."""
-    busy = sales.of_tickets(staged(likely_hot_groups(sales.scans, TICKET)))
-    busy_lines = staged(_lines(busy.scans.withColumn("lot", lot), sales, rules))
-    long = staged(hot_groups(busy_lines, TICKET))
-    sums = summed_in_slices(staged(look_up(busy_lines, long, TICKET, "left_semi")))
-    the_rest = _gathered(long.withColumn("lot", lot), sales.of_tickets(long), rules, lot)
+def ticket_slices(sales: PointOfSale, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One sorted and summed row for each ``slice`` of each ticket, from feeds with a ``lot``."""
+    detail = _detail(with_slices(_lines(sales, rules), sales.scans), "slice")
+    dealt = F.pmod(F.hash("headers", "numbers"), _HASHED_SLICES)
+    others = stack([_headers(sales, rules), _numbers(sales)]).withColumn("slice", dealt)
+    rows = stack([detail, others]).repartition(*TICKET, "slice")
+    return _gathered(rows, "slice").withColumns(_slice_sums()).drop("detail")
 
-    usual = sales.narrowed(lambda feed: feed.join(long, list(TICKET), "left_anti"))
-    lines = _lines(usual.scans.withColumn("lot", lot), sales, rules)
-    whole = _summed(_gathered(_detail(lines), usual, rules, lot))
-    return stack([whole, the_rest.join(sums, list(TICKET))])
 
+def _summed_whole(sales: PointOfSale, rules: Rules) -> DataFrame:
+    def in_lots(rows: DataFrame) -> DataFrame:
+        return rows.repartition(sales.buckets, *LOT) if sales.buckets else rows.repartition(*LOT)
 
-def _gathered(scanned: DataFrame, sales: PointOfSale, rules: Rules, lot: Column) -> DataFrame:
-    """One row per ticket that is ``scanned``, tendered or numbered.
+    # Spark leaves out each of these shuffles where it sees that the rows are in their lots already.
+    sales = sales.narrowed(in_lots)
+    parts = _detail(_lines(sales, rules)), _headers(sales, rules), _numbers(sales)
+    return _gathered(stack(map(in_lots, parts))).withColumns(_line_sums())
 
-    Its ``headers``, ``numbers`` and any ``detail`` of the scanned rows become sorted arrays.
-    """
-    others = (part.withColumn("lot", lot) for part in (_headers(sales, rules), _numbers(sales)))
-    names = ["headers", "numbers", *scanned.drop(*TICKET, "lot").columns]
-    lists = {name: F.sort_array(F.collect_list(name)) for name in names}
-    return (
-        # Spark sees that the parts are partitioned alike, and shuffles none of them again.
-        stack(part.repartition(*_LOT) for part in (scanned, *others))
-        # Collecting sorts the rows, and a leading number spares most comparisons of the key.
-        .groupBy(F.xxhash64(*TICKET), "lot", *TICKET)
-        .agg(*named(lists | _tender_and_number_facts()))
-    )
 
+def _gathered(rows: DataFrame, *also_by: str) -> DataFrame:
+    """One row per ticket, whose ``headers``, ``numbers`` and ``detail`` are sorted arrays."""
+    lists = {name: F.sort_array(F.collect_list(name)) for name in ("headers", "numbers", "detail")}
+    # Collecting sorts the rows, and a leading number spares most comparisons of the key.
+    tickets = rows.groupBy(ticket_hash(), "lot", *TICKET, *also_by)
+    return tickets.agg(*named(lists | _tender_sums() | _tender_and_number_facts()))
 
-def _summed(tickets: DataFrame) -> DataFrame:
-    """Add the printed ``lines`` and all sums over the ``detail``."""
-    return tickets.withColumns(_line_sums()).withColumns(_own_and_mandate())
 
+def _joined(slices: DataFrame) -> DataFrame:
+    """The tickets that some ``ticket_slices`` make up."""
+    tickets = slices.repartition(*LOT).groupBy(ticket_hash(), "lot", *TICKET)
+    return tickets.agg(*named(_slices_together())).withColumns(_sums_of_slices())
 
-def _lines(scans: DataFrame, sales: PointOfSale, rules: Rules) -> DataFrame:
-    """The lines that were sold. Grouping by the lot as well keeps a partitioning by it."""
-    groups = line_groups(scans, overflowed(), also_by=["lot"])
-    return described_lines(groups.where(~F.col("voided")), sales.products, rules)
 
+def _lines(sales: PointOfSale, rules: Rules) -> DataFrame:
+    """The described lines. Grouping by the lot as well keeps a partitioning by it."""
+    groups = line_groups(sales.scans, overflowed(), also_by=["lot"])
+    return described_lines(groups, sales.products, rules)
 
-def _detail(lines: DataFrame) -> DataFrame:
-    """Each line as a struct that sorts in ``LINE_ORDER``."""
+
+def _detail(lines: DataFrame, *also: str) -> DataFrame:
+    """Each line as a struct that sorts in ``LINE_ORDER``. A voided one only names its ticket."""
     fields = dict.fromkeys((*LINE_ORDER, *LINE_DETAIL, "overflowed"))
     line = F.struct(*fields, goods_class(F.col).alias("goods_class"))
-    return lines.select(*TICKET, "lot", line.alias("detail"))
+    return lines.select(*TICKET, "lot", *also, F.when(~F.col("voided"), line).alias("detail"))
 
 
 def _headers(sales: PointOfSale, rules: Rules) -> DataFrame:
@@ -158,17 +169,17 @@ def _headers(sales: PointOfSale, rules: Rules) -> DataFrame:
         .where(is_payment(F.col, rules))
     )
     extras = {
-        "paid_by": F.flatten(F.collect_set("listed_as")),
+        "payments": F.flatten(F.collect_set("listed_as")),
         **largest_allowances(rules),
         **faults.tender_facts(rules),
     }
     listed = look_up(sales.tenders, listings, ["medio_pago"])
-    header = F.struct(*HEADER_FIELDS).alias("headers")
-    return ticket_headers(listed, rules, *named(extras)).select(*TICKET, header, *extras)
+    headers = ticket_headers(listed, rules, *named(extras), also_by=["lot"])
+    return headers.select(*TICKET, "lot", F.struct(*HEADER_FIELDS).alias("headers"), *extras)
 
 
 def _numbers(sales: PointOfSale) -> DataFrame:
-    return sales.fiscal_numbers.select(*TICKET, F.struct(*NUMBER_FIELDS).alias("numbers"))
+    return sales.fiscal_numbers.select(*TICKET, "lot", F.struct(*NUMBER_FIELDS).alias("numbers"))
 
 
 # The expressions below are cached, because a stream would build them anew for every batch.
@@ -184,20 +195,64 @@ def _line_sums() -> Fields:
         "taxes": array_group_by(
             lines, "porcentaje", lambda group: totals.rate_totals(partial(array_sum, group))
         ),
-        **faults.line_facts(partial(array_any, lines), partial(array_sum, lines)),
-        "line_count": F.size(F.array_compact(lines["kind"])).cast("bigint"),
-        "lines": _printed(lines),
+        **_line_facts(),
+        **_printed(lines),
     }
 
 
-def _printed(lines: Column) -> Column:
+@cache
+def _line_facts() -> Fields:
+    lines = F.col("detail")
+    return faults.line_facts(partial(array_any, lines), partial(array_sum, lines))
+
+
+@cache
+def _slice_sums() -> Fields:
+    """The sums stay wide here, because those of the other slices may cancel them."""
+
+    def summed(key: str, addends: dict) -> Column:
+        def sums(group: Column) -> Fields:
+            return {name: array_sum(group, addend) for name, addend in addends.items()}
+
+        return array_group_by(F.col("detail"), key, sums)
+
+    trimmed = F.transform("detail", lambda line: struct_of(pick(line.getField, *PRINTED_DETAIL)))
+    return {name: summed(*how) for name, how in _SUMS.items()} | _line_facts() | {"lines": trimmed}
+
+
+@cache
+def _slices_together() -> Fields:
+    """Aggregates over a ticket's ``ticket_slices``."""
+    return {
+        **{name: F.sort_array(F.flatten(F.collect_list(name))) for name in ("headers", "numbers")},
+        **{name: F.flatten(F.collect_list(name)) for name in _SUMS},
+        "detail": end_to_end("lines"),
+        **_tender_sums(),
+        **faults.combined(_line_facts() | _tender_and_number_facts()),
+    }
+
+
+@cache
+def _sums_of_slices() -> Fields:
+    def added(parts: str, key: str, names: Iterable[str]) -> Column:
+        def total(group: Column, name: str) -> Column:
+            return money(array_sum(group, lambda part: part(name)))
+
+        return array_group_by(F.col(parts), key, lambda group: {n: total(group, n) for n in names})
+
+    return {name: added(name, *how) for name, how in _SUMS.items()} | _printed(F.col("detail"))
+
+
+def _printed(lines: Column) -> Fields:
     """The classified lines, numbered among all lines and then sorted as text: 1, 10, 11, 2."""
 
     def numbered(line: Column, index: Column) -> Column:
         line_id = (index + 1).cast("string")
         return struct_of({"line_id": line_id} | pick(line.getField, *PRINTED_DETAIL))
 
-    return F.sort_array(F.filter(F.transform(lines, numbered), lambda it: it["kind"].isNotNull()))
+    classified = F.filter(F.transform(lines, numbered), lambda line: line["kind"].isNotNull())
+    line_count = F.size(F.array_compact(lines["kind"])).cast("bigint")
+    return {"line_count": line_count, "lines": F.sort_array(classified)}
 
 
 @cache
@@ -217,12 +272,19 @@ def _own_and_mandate() -> Fields:
 
 
 @cache
-def _tender_and_number_facts() -> Fields:
-    """Aggregates over a ticket's rows of ``_headers`` and ``_numbers``."""
+def _tender_sums() -> Fields:
+    """Aggregates over a ticket's rows of ``_headers``, or over its slices."""
     return {
-        "payments": F.sort_array(F.array_distinct(F.flatten(F.collect_set("paid_by")))),
+        "payments": F.sort_array(F.array_distinct(F.flatten(F.collect_set("payments")))),
         "expense": F.max("expense"),
         "change": F.max("change"),
+    }
+
+
+@cache
+def _tender_and_number_facts() -> Fields:
+    """Aggregates over a ticket's rows of ``_headers`` and ``_numbers``."""
+    return {
         **faults.combined(faults.TENDER_FACTS),
         **faults.header_facts(F.col("headers")),
         **faults.number_facts(F.col("numbers")),

@@ -66,12 +66,17 @@ INVOICE = f"""
 """
 
 
-def register_sql(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
-    """Register the folder's tables as views and the routines on top, replacing earlier ones."""
+def register_sql(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, sales: PointOfSale | None = None
+) -> None:
+    """Register the folder's tables as views and the routines on top, replacing earlier ones.
+
+    ``invoice`` builds from ``sales`` if they are given, such as landed ones from ``read_sales``.
+    """
     present = [name for name in SCHEMAS if Folder(spark, folder).exists(f"{name}.parquet")]
     tables = {name: read_table(spark, folder, name) for name in present}
-    # Measuring would read the whole history now, for the sake of calls that ask for one ticket.
-    tickets = assemble_tickets(PointOfSale.read(spark, folder), rules, measure=False)
+    # Measuring would read the whole history now. Without it, a long ticket is worked in slices.
+    tickets = assemble_tickets(sales or PointOfSale.read(spark, folder), rules, measure=False)
     derived = {
         "payment_code_matches": payment_code_matches(
             tables["tender_types"], tables["authority_codes"], rules

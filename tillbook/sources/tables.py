@@ -8,13 +8,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.keys import TICKET, TicketSelection, ticket_key
+from tillbook.functions.keys import TICKET, TICKET_HASH, TicketSelection, ticket_hash, ticket_key
 from tillbook.functions.records import named
 from tillbook.sources.schemas import FEEDS, SCHEMAS, TICKET_COLUMNS
 
 LISTS = ("products", "stores", "tender_types")
-# A filter on more days than this would skip too little to be worth collecting them.
-_MAX_DAYS_IN_FILTER = 4000
+# A filter on more days or tickets than this would skip too little to be worth collecting them.
+_MAX_DAYS_IN_FILTER, _MAX_TICKETS_IN_FILTER = 4000, 1000
 
 
 class SchemaMismatch(ValueError):
@@ -87,7 +87,10 @@ def read_fiscal_numbers(spark: SparkSession, folder: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class PointOfSale:
-    """Everything that invoices are made from: three keyed feeds and three lists."""
+    """Everything that invoices are made from: three keyed feeds and three lists.
+
+    With ``buckets``, the feeds have a column ``lot`` and lie in so many buckets of day and lot.
+    """
 
     scans: DataFrame
     tenders: DataFrame
@@ -95,6 +98,7 @@ class PointOfSale:
     products: DataFrame
     stores: DataFrame
     tender_types: DataFrame
+    buckets: int | None = None
 
     @classmethod
     def read(
@@ -126,14 +130,33 @@ class PointOfSale:
 
     def select(self, selection: TicketSelection) -> "PointOfSale":
         """The same tables, with only the selected tickets."""
-        condition = selection.condition()
-        return self.narrowed(lambda feed: feed.where(condition))
+        condition, parts = selection.condition(), selection.parts()
+        hashes = [ticket_hash(parts.get)] if len(parts) == len(TICKET) else None
+        return self._skipping_to(hashes).narrowed(lambda feed: feed.where(condition))
 
     def of_tickets(self, tickets: DataFrame) -> "PointOfSale":
         """The same tables, with only the given tickets. Only their business days are read."""
-        days = [day.fecha for day in tickets.select("fecha").distinct().take(_MAX_DAYS_IN_FILTER)]
-        is_complete = len(days) < _MAX_DAYS_IN_FILTER
-        on_those_days = F.col("fecha").isin(days) if is_complete else F.lit(True)
-        return self.narrowed(
+        days, hashes = business_days(tickets), None
+        if TICKET_HASH in self.scans.columns:
+            hashes = _few_values(tickets.select(ticket_hash()), _MAX_TICKETS_IN_FILTER)
+        on_those_days = F.lit(True) if days is None else F.col("fecha").isin(days)
+        return self._skipping_to(hashes).narrowed(
             lambda feed: feed.where(on_those_days).join(tickets, list(TICKET), "left_semi")
         )
+
+    def _skipping_to(self, hashes: list | None) -> "PointOfSale":
+        """Let landed feeds skip the row groups whose Bloom filters hold none of some tickets."""
+        if hashes is None or TICKET_HASH not in self.scans.columns:
+            return self
+        may_be_wanted = F.col(TICKET_HASH).isin(hashes)
+        return self.narrowed(lambda feed: feed.where(may_be_wanted))
+
+
+def business_days(tickets: DataFrame) -> list[str] | None:
+    """The dates of some tickets, or ``None`` if they are so many that all may as well be read."""
+    return _few_values(tickets.select("fecha").dropna(), _MAX_DAYS_IN_FILTER)
+
+
+def _few_values(column: DataFrame, limit: int) -> list | None:
+    values = [value for (value,) in column.distinct().take(limit + 1)]
+    return values if len(values) <= limit else None
