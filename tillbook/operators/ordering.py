@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero
 from tillbook.operators.skew import has_hot_group
-from tillbook.sources.scratch import checkpointed
+from tillbook.sources.scratch import checkpointed, staged
 
 _SLICE = "_slice"
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
@@ -129,7 +129,7 @@ def with_serial(rows: DataFrame, name: str, after: int, order: Sequence[str] = (
     if order:
         rows = _in_ranges(rows, order).sortWithinPartitions(*order)
     place = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK)
-    placed = checkpointed(rows.withColumns({_SLICE: F.spark_partition_id(), name: place}))
+    placed = staged(rows.withColumns({_SLICE: F.spark_partition_id(), name: place}))
 
     sizes = dict(placed.groupBy(_SLICE).count().collect())
     earlier_sizes = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
