@@ -60,6 +60,8 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
     for name, rows in _rare_tickets().items():
         tables[name] += rows
     tables["refund_links"] = [_link(dice, tickets, number) for number in range(400)]
+    of_voided = {"day": DAYS[0], "store": "02", "till": "7", "trx": "3"}
+    tables["refund_links"].append(_link(dice, [of_voided], 400))
     return tables
 
 
@@ -72,11 +74,12 @@ def _link(dice: Dice, tickets: list[dict], number: int) -> dict:
 
 
 def _rare_tickets() -> dict[str, list[dict]]:
-    """Cases too rare to leave to chance: one spoiled by a late tender, one without a time."""
+    """Cases too rare to leave to chance: spoiled by a late tender, without a time, only voided."""
     sale = {"fecha_pos": DAYS[0], "fecha_carga": datetime(2023, 1, 31, 23)}
     late = {"fecha_carga": datetime(2023, 2, 1, 6), "medio_pago": "X1"}
+    voided = scan(trx="3", neto=-10000, **sale)
     return {
-        "pos_scans": [scan(trx=trx, **sale) for trx in "12"],
+        "pos_scans": [*(scan(trx=trx, **sale) for trx in "123"), voided],
         "tenders": [
             tender(transaccion="1", **sale),
             tender(transaccion="1", **sale | late),

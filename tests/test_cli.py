@@ -22,6 +22,13 @@ def test_options_take_the_types_of_the_parameters():
     assert parse(["find-invoices", "in", "--store", "01"]).store == "01"
 
 
+def test_connection_settings_come_from_a_file(tmp_path):
+    # Made-up credentials.
+    (file := tmp_path / "tills.properties").write_text("# a=b\n\nuser = clerk\npassword=x=y\n")
+    options = build_parser().parse_args(["find-invoices", "in", "--settings", str(file)])
+    assert options.settings == {"user": "clerk", "password": "x=y"}
+
+
 def test_a_job_that_writes_must_be_told_where():
     with pytest.raises(SystemExit):
         build_parser().parse_args(["issue-invoices", "in"])

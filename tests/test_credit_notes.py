@@ -4,7 +4,7 @@ import json
 from pathlib import Path
 
 from tests.support.tables import fiscal_number, scan, tender, write_tables
-from tillbook.jobs.credit_notes import UNCREDITED_REFUNDS
+from tillbook.jobs.credit_notes import CREDIT_NOTES, UNCREDITED_REFUNDS
 from tillbook.plans import invoicing
 from tillbook.sources.output import OutputFolder
 
@@ -19,6 +19,41 @@ def link(number: int, refund: str, sale: str | None, **values) -> dict:
     } | values
 
 
+def test_notes_use_up_their_sale_in_order(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        pos_scans=[scan(trx="1"), scan(trx="1"), *(scan(trx=trx, **REFUNDED) for trx in "23456")],
+        tenders=[tender(transaccion=trx) for trx in "123456"],
+        # The sale has two invoices, and the second refund has no number.
+        fiscal_numbers=[fiscal_number(nro_transaccion=trx) for trx in "112456"],
+        stores=[{"numero": "002"}],
+        refund_links=[*(link(9 - int(trx), trx, "1") for trx in "23456"), link(9, "5", "unknown")],
+    )
+    notes = invoicing.credit_note_balances(spark, folder).collect()
+    assert sorted((note.trx, *note[6:]) for note in notes) == [
+        ("0002", 1, 11900, 23800, 11900, False),
+        ("0004", 2, 11900, 23800, 0, False),
+        ("0006", 3, 11900, 23800, -11900, True),
+    ]
+
+
+def test_a_long_refund_is_sorted_in_slices(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillbook.operators.long_tickets.SLICE_LINES", 10)
+    codes = [str(n) for n in range(300)]
+    folder = write_tables(
+        tmp_path,
+        pos_scans=[scan(trx="1"), *(scan(trx="2", codigo=it, **REFUNDED) for it in [*codes, None])],
+        tenders=[tender(transaccion=trx) for trx in "12"],
+        fiscal_numbers=[fiscal_number(nro_transaccion=trx) for trx in "12"],
+        stores=[{"numero": "002"}],
+        refund_links=[link(1, "2", "1")],
+    )
+    invoicing.credit_notes(spark, folder, f"{folder}/output")
+    (note,) = OutputFolder(spark, f"{folder}/output").read(CREDIT_NOTES).collect()
+    expected = [(str(place), code) for place, code in enumerate([None, *sorted(codes)], 1)]
+    assert [line[:2] for line in note.lines] == expected
+
+
 def test_each_refund_is_credited_or_set_aside(spark, tmp_path):
     next_day = {"fecha_pos": "20240316"}
     folder = write_tables(

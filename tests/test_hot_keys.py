@@ -1,5 +1,6 @@
 """One key with a large share of the rows is spread over tasks, and changes no result."""
 
+import json
 from random import Random
 
 import pytest
@@ -14,9 +15,11 @@ from tillbook.operators.components import connected_components
 from tillbook.operators.joins import broadcast_if_small, look_up
 from tillbook.operators.ordering import OrderedGroups, with_serial
 from tillbook.operators.skew import MAX_GROUP_ROWS_SETTING, has_hot_group
+from tillbook.operators.tickets import ticket_slices
 from tillbook.plans import blocks, documents, invoicing, reports, steps, streams
 from tillbook.routines import register_sql
 from tillbook.sources.output import OutputFolder
+from tillbook.sources.tables import PointOfSale
 from tillbook.streaming.invoices import read_live_invoices
 
 
@@ -66,6 +69,7 @@ def test_sliced_groups_equal_a_window(skewed, configure):
         invoicing.backfill_invoices,
         invoicing.issue_invoices,
         invoicing.ticket_exceptions,
+        invoicing.credit_note_balances,
     ],
 )
 def test_plans_when_groups_count_as_hot(spark, messy, configure, monkeypatch, side_by_side, plan):
@@ -81,6 +85,42 @@ def test_no_threshold_changes_an_invoice(spark, messy, configure, monkeypatch):
     assert_same_rows(invoicing.invoice_json(spark, messy), whole)
 
 
+def test_sql_slices_a_ticket_that_is_long_in_any_feed(spark, tmp_path, monkeypatch):
+    # The sums of the first ticket's two halves cancel, but each alone is too wide for an amount.
+    huge = [{"neto": 9 * 10**13}] * 600 + [{"neto": -9 * 10**13}] * 600
+    folder = write_tables(
+        tmp_path,
+        pos_scans=[
+            *(scan(trx="1", remision=f"{n:04}", **amounts) for n, amounts in enumerate(huge)),
+            *(scan(trx="1", codigo=None, indicat3=kind, rec1=kind) for kind in (None, "40", "09")),
+            *(scan(trx=trx) for trx in "23"),
+        ],
+        tenders=[
+            *(tender(transaccion="2", numero_cliente=str(n), valor=n) for n in range(600)),
+            *(tender(transaccion=trx, medio_pago="81") for trx in "123"),
+        ],
+        fiscal_numbers=[
+            *(fiscal_number(nro_transaccion="3", consecutivo_fiscal=str(n)) for n in range(600)),
+            *(fiscal_number(nro_transaccion=trx) for trx in "1233"),
+        ],
+        stores=[{"numero": "002"}],
+    )
+    monkeypatch.setattr(long_tickets, "SLICE_LINES", 25)
+    sales = PointOfSale.read(spark, folder).narrowed(lambda feed: feed.withColumn("lot", F.lit(0)))
+    slices = ticket_slices(sales).collect()
+    for trx, name in zip(("0001", "0002", "0003"), ("lines", "headers", "numbers")):
+        sizes = [len(row[name]) for row in slices if row.trx == trx]
+        assert max(sizes) < sum(sizes) / 3
+
+    register_sql(spark, folder)
+    invoices = spark.sql("SELECT * FROM invoice()").collect()
+    whole = invoicing.invoice_json(spark, folder).collect()
+    assert len(whole) == 3
+    for ticket in whole:
+        texts = [row.document for row in invoices if row.trx == ticket.trx]
+        assert json.loads(ticket.json_texto) == [json.loads(text) for text in texts]
+
+
 def lines_of(rows, name: str, path: str = "$[0].lines"):
     return rows.select(F.json_array_length(F.get_json_object(name, path)))
 

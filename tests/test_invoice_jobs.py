@@ -12,7 +12,7 @@ import pytest
 from tests.support.compare import assert_same_rows, rows_of, stated, ticket_of
 from tests.support.faults import stopped
 from tests.support.messy import DAYS
-from tests.support.tables import fiscal_number, scan, tender, write_tables
+from tests.support.tables import add_file, fiscal_number, json_document, scan, tender, write_tables
 from tillbook.functions.keys import TICKET
 from tillbook.jobs.backfill import FINISHED_DAYS
 from tillbook.jobs.issue import INVOICES, WITHHELD_TICKETS, read_invoices
@@ -116,6 +116,20 @@ def test_storing_a_new_day_assembles_only_that_day(spark, tmp_path, monkeypatch,
     assert len(list(Path(output).glob("json_documents/*/calendar_day=2024-03-15"))) == 2
 
 
+def test_storing_a_day_opens_no_file_of_another(spark, tmp_path):
+    days = [(day, store, "0001") for day in DAYS[:2] for store in ("01", "00001")]
+    folder, output = sales_of(tmp_path / "tables", *days), tmp_path / "output"
+    add_file(folder, "json_documents", [json_document(id_transaccion=70)])
+    (first,) = invoicing.store_json_invoices(spark, folder, str(output), DAYS[0]).collect()
+    assert OutputFolder(spark, str(output)).read(UNSTORABLE_TICKETS).count() == 1
+    for file in (*output.rglob("*.parquet"), *Path(folder, "json_documents.parquet").iterdir()):
+        file.write_text("deliberately unreadable")
+
+    (second,) = invoicing.store_json_invoices(spark, folder, str(output), DAYS[1]).collect()
+    assert second.fecha == DAYS[1] and second.id_transaccion > first.id_transaccion > 70
+    assert invoicing.store_json_invoices(spark, folder, str(output), DAYS[1]).isEmpty()
+
+
 def test_a_backfill_resumes_where_it_stopped(spark, messy, issued, tmp_path):
     output = OutputFolder(spark, str(tmp_path))
     with stopped(tmp_path, at_commit=2):
@@ -196,7 +210,7 @@ def test_landing_a_date_again_replaces_only_that_date(spark, messy, messy_rows,
     totals = invoicing.land_pos_history(spark, messy, output, date=DAYS[0])
     assert_same_rows(totals, stated(messy, "land_pos_history"))
     landed = OutputFolder(spark, output).read(LANDED["tenders"])
-    assert_same_rows(landed, stated(messy, "keyed_tenders"))
+    assert_same_rows(landed.drop("ticket_hash", "lot"), stated(messy, "keyed_tenders"))
 
     from_landed = invoicing.issue_invoices(spark, messy, date=DAYS[0], landed=output)
     expected = [row for row in stated(messy, "issue_invoices") if row["fecha"] == DAYS[0]]

@@ -6,9 +6,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrame
 
-from tillbook.plans import blocks, documents, invoicing, lookups, models, reports
+from tests.support.compare import assert_same_rows, stated
+from tests.support.tables import write_tables
+from tillbook.operators.joins import is_over_broadcast_threshold
+from tillbook.plans import blocks, documents, invoicing, lookups, models, reports, steps
 from tillbook.routines import register_sql
 from tillbook.sources.scratch import shared_folder
+from tillbook.sources.tables import LISTS, read_table
 
 
 @pytest.fixture
@@ -25,9 +29,9 @@ def plan_of(capsys, configure):
 def test_invoices_read_each_table_once_and_stay_in_the_jvm(spark, sample, plan_of):
     plan = plan_of(invoicing.invoice_json(spark, sample))
     assert plan.count("FileScan") == 6
-    # Each feed is shuffled by day and lot, and only the tenders once before that, to be summed.
+    # Each feed is shuffled once, by day and lot.
     shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*fecha[^)]*)\)", plan)
-    assert sorted(keys.count("#") for keys in shuffles) == [2, 2, 2, 7]
+    assert sorted(keys.count("#") for keys in shuffles) == [2, 2, 2]
     assert "SortMergeJoin" not in plan
     assert "Python" not in plan
 
@@ -46,13 +50,28 @@ def test_sql_merges_scans_into_lines_before_it_gathers_a_ticket(spark, sample, p
     assert re.search(r"Exchange hashpartitioning\([^)]*codigo", plan)
 
 
-def test_a_request_reaches_all_three_scans(spark, sample, plan_of):
+def test_a_large_catalogue_is_cut_down_and_the_lines_are_shuffled_once(
+    spark, messy_rows, tmp_path, plan_of, configure
+):
+    unsold = [{"prd_code": f"unsold{n}", "prd_desc": f"{n * 7919:x}"} for n in range(50_000)]
+    folder = write_tables(tmp_path, **messy_rows | {"products": messy_rows["products"] + unsold})
+    configure("spark.sql.autoBroadcastJoinThreshold", "100k")
+    assert is_over_broadcast_threshold(read_table(spark, folder, "products"))
+    described = steps.describe_products(spark, folder)
+    assert plan_of(described).count("Exchange hashpartitioning") == 1
+    assert "SortMergeJoin" not in plan_of(invoicing.invoice_json(spark, folder))
+    assert_same_rows(described, stated(folder, "describe_products"))
+
+
+def test_a_request_reaches_every_scan_of_a_feed(spark, sample, plan_of):
     register_sql(spark, sample)
     from_sql = spark.sql("SELECT * FROM invoice('20230209', '01', '1', '11')")
-    for result in (invoicing.invoice_for_ticket(spark, sample), from_sql):
+    # SQL reads the keys of the scans once more, for the borders of a long ticket's slices.
+    for result, reads in ((invoicing.invoice_for_ticket(spark, sample), 3), (from_sql, 4)):
         plan = plan_of(result)
-        assert plan.count("EqualTo(fecha_pos,20230209)") == 3
-        assert plan.count("EqualTo(almacen_pos,01)") == 3
+        assert plan.count("FileScan") == reads + len(LISTS)
+        assert plan.count("EqualTo(fecha_pos,20230209)") == reads
+        assert plan.count("EqualTo(almacen_pos,01)") == reads
 
 
 @pytest.mark.parametrize(

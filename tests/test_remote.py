@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import write_tables
 from tillbook import Rules
+from tillbook.functions.keys import TICKET
 from tillbook.jobs.issue import read_invoices
+from tillbook.operators.refunds import linked_sales
+from tillbook.operators.requests import answer_requests
 from tillbook.plans import invoicing
 from tillbook.plans.reports import remote_tender_totals
 from tillbook.reports.tills import tender_totals_by_store
 from tillbook.sources.output import OutputFolder
-from tillbook.sources.remote import RemoteTable
+from tillbook.sources.remote import RemoteTable, remote_tables
 from tillbook.sources.schemas import FEEDS
-from tillbook.sources.tables import read_table
+from tillbook.sources.tables import PointOfSale, read_table
 
 URL = "jdbc:derby:memory:tills"
 
@@ -67,10 +70,36 @@ def test_the_database_applies_the_filter(spark, tenders, capsys):
     assert pushed in capsys.readouterr().out
 
 
-def test_invoices_from_the_database_equal_those_from_files(spark, messy, messy_rows, tmp_path):
+@pytest.fixture(scope="module")
+def products(spark, messy, messy_rows, tmp_path_factory) -> str:
+    """Put the sales in the database, and give a folder with only the products and the links."""
     for table in (*FEEDS, "stores", "tender_types"):
         put_in_database(read_table(spark, messy, table), table)
-    products = write_tables(tmp_path / "products", products=messy_rows["products"])
+    local = {name: messy_rows[name] for name in ("products", "refund_links")}
+    return write_tables(tmp_path_factory.mktemp("products"), **local)
+
+
+def test_requests_get_the_same_answers_from_the_database(spark, messy, products):
+    answers = invoicing.answer_invoice_requests(spark, products, url=URL)
+    requests = linked_sales(read_table(spark, messy, "refund_links"))
+    from_files = answer_requests(requests, PointOfSale.read(spark, messy))
+    assert_same_rows(answers, rows_of(from_files.select(answers.columns)))
+
+    ticket = from_files.where("outcome = 'answered'").select(*TICKET).first()
+    found = invoicing.find_invoices(spark, products, *ticket, url=URL)
+    assert_same_rows(found, rows_of(invoicing.find_invoices(spark, messy, *ticket)))
+
+
+def test_settings_reach_the_database_apart_from_its_address(spark, products):
+    # Made-up credentials. Derby looks for a table in the schema that is named after the user.
+    clerk = {"user": "clerk", "password": "made-up"}
+    with pytest.raises(Exception, match="Schema 'CLERK' does not exist"):
+        invoicing.request_invoice(spark, products, "1", "1", "1", "1", url=URL, settings=clerk)
+    stores = remote_tables(URL, clerk | {"table.stores": "app.stores"})["stores"]
+    assert stores.read_list(spark, "stores").count() and "made-up" not in repr(stores)
+
+
+def test_invoices_from_the_database_equal_those_from_files(spark, messy, products, tmp_path):
     local, remote = (str(tmp_path / name) for name in ("local", "remote"))
     options = {"store": "01", "till": "1", "rules": Rules(bag_code="101")}
 

@@ -2,9 +2,10 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from datetime import datetime
+from pathlib import Path
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,16 @@ from tillbook.plans import blocks, documents, invoicing, lookups, models, report
 from tillbook.session import build_session
 
 _MODULES = (invoicing, blocks, lookups, documents, streams, reports, models, steps)
-_PARSERS = {int: int, datetime: datetime.fromisoformat}
+
+
+def settings_file(path: str) -> dict[str, str]:
+    """The ``name=value`` lines of a file, which keeps a password off the command line."""
+    lines = (line.partition("=") for line in Path(path).read_text("utf-8").splitlines())
+    pairs = ((name.strip(), value.strip()) for name, equals, value in lines if equals)
+    return {name: value for name, value in pairs if not name.startswith("#")}
+
+
+_PARSERS = {int: int, datetime: datetime.fromisoformat, Mapping[str, str]: settings_file}
 
 
 def commands() -> dict[str, Callable[..., DataFrame]]:

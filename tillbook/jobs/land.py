@@ -1,49 +1,105 @@
-"""Lands the three raw feeds under one ticket key, in folders by business date."""
+"""Lands the three raw feeds under one ticket key, in folders by business date.
+
+The landing pays once for what every later job needs. A day is divided into lots of whole tickets,
+and the feeds are bucketed alike by day and lot, so invoices are built from them without a shuffle.
+A day has only as many files as lots, while different days fill different buckets. Each row group
+has a Bloom filter of its tickets, so a request for one ticket reads one row group of each feed.
+"""
+
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.keys import TICKET
+from tillbook.functions.keys import LOT, TICKET, TICKET_HASH, ticket_hash
 from tillbook.functions.money import EXACT
 from tillbook.operators.joins import stack
+from tillbook.operators.tickets import probe_tickets
+from tillbook.sources.buckets import BucketedTable
 from tillbook.sources.output import OutputFolder, Table
 from tillbook.sources.partitions import BY_BUSINESS_DATE, BY_BUSINESS_MONTH
 from tillbook.sources.schemas import FEEDS
-from tillbook.sources.tables import check_schema, has_ticket_key, read_table, with_ticket_key
+from tillbook.sources.scratch import staged
+from tillbook.sources.tables import (
+    PointOfSale,
+    check_schema,
+    has_ticket_key,
+    read_table,
+    with_ticket_key,
+)
 
-LANDED = {feed: Table(feed, BY_BUSINESS_DATE, sort_by=TICKET) for feed in FEEDS}
+_BLOOM = {
+    "parquet.block.size": str(16 << 20),
+    f"parquet.enable.dictionary#{TICKET_HASH}": "false",
+    f"parquet.bloom.filter.enabled#{TICKET_HASH}": "true",
+    # Of so many halvings of the largest filter, the smallest that holds the tickets is kept.
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    f"parquet.bloom.filter.candidates.number#{TICKET_HASH}": "10",
+}
+LANDED = {
+    feed: BucketedTable(feed, BY_BUSINESS_DATE, spread_by=LOT, sort_by=TICKET, options=_BLOOM)
+    for feed in FEEDS
+}
 UNKEYED = {feed: Table(f"unkeyed_{feed}", BY_BUSINESS_MONTH) for feed in FEEDS}
 CONTROL_AMOUNTS = {"pos_scans": "precio", "tenders": "valor"}
+_BUCKETS = "landed.buckets"
+# A job that asks for more than so many partitions a bucket is better served by a shuffle.
+_MAX_PARTITIONS_PER_BUCKET = 4
 
 
-def land_pos_history(
-    spark: SparkSession, folder: str, output: OutputFolder, date: str | None = None
-) -> DataFrame:
+def land_feeds(
+    spark: SparkSession,
+    folder: str,
+    output: OutputFolder,
+    date: str | None = None,
+    buckets: int | None = None,
+) -> None:
     """Land the feeds' dates, or only ``date``, in place of what was landed for them before.
 
-    Rows without a ticket key are set aside. Returns the ``control_totals``.
+    Rows without a ticket key are set aside. The first landing fixes the number of ``buckets``, by
+    default that of the shuffle partitions. It is the number of tasks that can build invoices.
     """
     for feed in FEEDS:
         check_schema(spark, folder, feed)
+    on_date = F.lit(True) if date is None else F.col("fecha_pos") == date
+    raw = {feed: read_table(spark, folder, feed).where(on_date) for feed in FEEDS}
+    keyed = {feed: with_ticket_key(rows, feed) for feed, rows in raw.items()}
+    _, lots = probe_tickets(keyed.values())
+    layout = {TICKET_HASH: ticket_hash(), "lot": F.pmod(ticket_hash(), F.lit(lots))}
+    # A day is replaced in all three feeds, so that they always divide it into the same lots.
+    days = staged(stack(rows.select("fecha_pos") for rows in raw.values()).toDF("fecha").distinct())
+
     with output.commit() as commit:
-        for feed in FEEDS:
-            rows = read_table(spark, folder, feed)
-            if date is not None:
-                rows = rows.where(F.col("fecha_pos") == date)
-            dated = rows.withColumn("fecha", F.col("fecha_pos"))
-            days = dated.select("fecha").distinct()
-            commit.merge(LANDED[feed], with_ticket_key(rows, feed), replacing=days)
-            commit.merge(UNKEYED[feed], dated.where(~has_ticket_key(feed)), replacing=days)
-    return control_totals(output)
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        fixed = commit.notes.setdefault(_BUCKETS, buckets or partitions)
+        if buckets not in (None, fixed):
+            raise ValueError(f"this folder was landed in {fixed} buckets")
+        for feed, rows in raw.items():
+            unkeyed = rows.where(~has_ticket_key(feed)).withColumn("fecha", F.col("fecha_pos"))
+            table = replace(LANDED[feed], buckets=fixed)
+            commit.merge(table, keyed[feed].withColumns(layout), replacing=days)
+            commit.merge(UNKEYED[feed], unkeyed, replacing=days)
 
 
-def read_landed(output: OutputFolder, date: str | None = None) -> list[DataFrame]:
-    """The three landed feeds. With ``date``, only that date's folders are listed and read."""
-    folders = None
+def read_landed(
+    output: OutputFolder, folder: str, date: str | Sequence[str] | None = None
+) -> PointOfSale:
+    """The landed feeds, with the lists of a source folder.
+
+    With one or several dates, only their folders are listed and read.
+    """
+    spark, landed, partitions = output.spark, output.snapshot(), None
     if date is not None:
-        folders = BY_BUSINESS_DATE.folders_of(output.spark.sql("SELECT ? AS fecha", args=[date]))
-    landed = output.snapshot()
-    return [landed.read(LANDED[feed], folders) for feed in FEEDS]
+        dates = F.lit([date] if isinstance(date, str) else list(date)).cast("array<string>")
+        days = spark.range(1).select(F.explode(dates).alias("fecha"))
+        partitions = BY_BUSINESS_DATE.folders_of(days)
+    buckets = landed.notes.get(_BUCKETS, 0)
+    if int(spark.conf.get("spark.sql.shuffle.partitions")) > buckets * _MAX_PARTITIONS_PER_BUCKET:
+        feeds = [landed.read(LANDED[feed], partitions) for feed in FEEDS]
+        return PointOfSale.read(spark, folder, feeds)
+    feeds = [replace(LANDED[feed], buckets=buckets).read(landed, partitions) for feed in FEEDS]
+    return replace(PointOfSale.read(spark, folder, feeds), buckets=buckets)
 
 
 def control_totals(output: OutputFolder) -> DataFrame:

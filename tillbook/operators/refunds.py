@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from tillbook.config import DEFAULT_RULES, Rules
 from tillbook.functions.dates import dashed_date
 from tillbook.functions.keys import TICKET, ticket_key
-from tillbook.functions.money import amount_text, total
+from tillbook.functions.money import MONEY_TOTAL, amount_text, or_zero, total
 from tillbook.functions.records import named, struct_of
 from tillbook.operators.invoices import invoice_summaries
 from tillbook.operators.joins import look_up
 from tillbook.operators.lines import LINE_KEY, consolidate_lines
+from tillbook.operators.long_tickets import end_to_end, with_slices
+from tillbook.operators.ordering import OrderedGroups
 from tillbook.operators.tickets import assemble_tickets
 from tillbook.sources.scratch import staged
 from tillbook.sources.tables import PointOfSale
@@ -21,6 +23,11 @@ _REFUND_COLUMNS = ("fecha_pos", "almacen_pos", "terminal", "transaccion")
 _SALE_COLUMNS = ("fecha_venta", "almacen_venta", "terminal_venta", "transaccion_venta")
 
 
+def linked_sales(links: DataFrame) -> DataFrame:
+    """Each entry's ``enlace_id`` and the key of its sale, of which any part may be null."""
+    return links.select("enlace_id", *named(ticket_key(*map(F.col, _SALE_COLUMNS))))
+
+
 def refund_statuses(
     sales: PointOfSale, links: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -56,6 +63,33 @@ def refund_statuses(
         "net",
         "vat",
         "reason",
+        "sale",
+    )
+
+
+def credit_note_balances(statuses: DataFrame, sales: PointOfSale) -> DataFrame:
+    """Each issued note of some ``refund_statuses``, and the ``balance`` that it leaves of its sale.
+
+    A sale's notes count in the order of their ticket keys. Amounts include VAT.
+    """
+    credited = (F.col("net") + F.col("vat")).try_cast(MONEY_TOTAL)
+    notes = staged(statuses.where(F.col("status") == ISSUED).withColumn("credited", credited))
+    sold = consolidate_lines(sales.of_tickets(staged(notes.select("sale.*").distinct())).scans)
+    sale_totals = sold.groupBy(F.struct(*TICKET).alias("sale")).agg(
+        (total("neto") + total("iva")).try_cast(MONEY_TOTAL).alias("sale_total")
+    )
+    in_order = OrderedGroups.of(notes, ["sale"], TICKET).numbered("position")
+    running = in_order.running_sum("used", or_zero(F.col("credited"))).rows()
+    sale_total = or_zero(F.col("sale_total"))
+    return look_up(running, sale_totals, ["sale"]).select(
+        *TICKET,
+        "note_id",
+        "original_invoice_id",
+        F.col("position").cast("int"),
+        "credited",
+        sale_total.alias("sale_total"),
+        (sale_total - F.col("used")).try_cast(MONEY_TOTAL).alias("balance"),
+        (F.col("used") > sale_total).alias("over_credited"),
     )
 
 
@@ -64,11 +98,13 @@ def credit_note_documents(
 ) -> DataFrame:
     """The nested credit note of each issued refund. Credited amounts are positive."""
     issued = statuses.where(F.col("status") == ISSUED)
-    line = F.struct(*LINE_KEY, "cantidad", "neto", "iva")
+    scans, line = sales.of_tickets(issued).scans, F.struct(*LINE_KEY, "cantidad", "neto", "iva")
     lines = (
-        consolidate_lines(sales.of_tickets(issued).scans)
-        .groupBy(*TICKET)
+        with_slices(consolidate_lines(scans), scans)
+        .groupBy(*TICKET, "slice")
         .agg(F.sort_array(F.collect_list(line)).alias("lines"))
+        .groupBy(*TICKET)
+        .agg(end_to_end("lines").alias("lines"))
     )
     note = {
         "creditNoteId": F.col("note_id"),

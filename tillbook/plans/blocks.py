@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.config import DEFAULT_RULES, Rules
 from tillbook.operators import context, lines, tenders, totals
-from tillbook.plans.common import read_consolidated, read_scanned_lines, read_sold_lines
+from tillbook.plans.common import (
+    read_catalogue,
+    read_consolidated,
+    read_scanned_lines,
+    read_sold_lines,
+)
 from tillbook.sources.tables import read_fiscal_numbers, read_scans, read_table, read_tenders
 
 
@@ -15,8 +20,7 @@ def consolidate_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def detail_lines(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each ticket's lines, described, classified and numbered."""
-    products = read_table(spark, folder, "products")
-    return lines.detail_lines(read_scans(spark, folder), products, rules)
+    return lines.detail_lines(read_scans(spark, folder), read_catalogue(spark, folder), rules)
 
 
 def invoice_lines(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -1,16 +1,19 @@
 """Inputs and outputs that several plans share."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.config import DEFAULT_RULES, Rules
 from tillbook.functions.keys import TICKET
+from tillbook.jobs.land import read_landed
 from tillbook.operators import lines
 from tillbook.operators.lookups import merged_registry
 from tillbook.operators.skew import clustered
-from tillbook.operators.tickets import assemble_tickets
 from tillbook.sources.output import OutputFolder
+from tillbook.sources.remote import read_remote_sales, remote_tables
 from tillbook.sources.scratch import new_folder
-from tillbook.sources.tables import PointOfSale, read_scans, read_table
+from tillbook.sources.tables import PointOfSale, check_schema, read_scans, read_table
 
 
 def open_output(spark: SparkSession, path: str | None) -> OutputFolder:
@@ -28,21 +31,46 @@ def read_consolidated(spark: SparkSession, folder: str) -> DataFrame:
     return lines.consolidate_lines(read_clustered_scans(spark, folder))
 
 
+def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """The products, ready to be joined to the lines of all scans."""
+    return lines.sold_products(*read_tables(spark, folder, "products", "pos_scans"))
+
+
 def read_sold_lines(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The described and classified lines of all scans."""
-    products = read_table(spark, folder, "products")
+    products = read_catalogue(spark, folder)
     return lines.sold_lines(read_clustered_scans(spark, folder), products, rules)
 
 
 def read_scanned_lines(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """``read_sold_lines`` and the voided lines."""
-    products = read_table(spark, folder, "products")
+    products = read_catalogue(spark, folder)
     return lines.scanned_lines(read_clustered_scans(spark, folder), products, rules)
 
 
-def read_tickets(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """All tickets, assembled."""
-    return assemble_tickets(PointOfSale.read(spark, folder), rules)
+def read_sales(
+    spark: SparkSession,
+    folder: str,
+    landed: str | None = None,
+    url: str | None = None,
+    settings: Mapping[str, str] | None = None,
+    date: str | Sequence[str] | None = None,
+    store: str | None = None,
+) -> PointOfSale:
+    """The sales in a source folder, or with their feeds ``landed``, or in the database at ``url``.
+
+    ``settings`` are as for ``remote_tables``. One or several dates, and a store, spare the source
+    work, but rows of others may still come.
+    """
+    if landed and url:
+        raise ValueError("give a landed folder or a database, not both")
+    if landed:
+        return read_landed(OutputFolder(spark, landed), folder, date)
+    if url:
+        check_schema(spark, folder, "products")
+        products = read_table(spark, folder, "products")
+        return read_remote_sales(remote_tables(url, settings), products, date, store)
+    return PointOfSale.read(spark, folder)
 
 
 def read_registry(spark: SparkSession, folder: str) -> DataFrame:

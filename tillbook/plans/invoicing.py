@@ -1,21 +1,27 @@
 """Whole invoices: issuing, storing, backfilling, correcting and crediting them."""
 
+from collections.abc import Mapping
 from dataclasses import asdict
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT_RULES, Rules
-from tillbook.functions.keys import TICKET, TicketSelection
+from tillbook.functions.keys import TICKET, TicketSelection, ticket_key
+from tillbook.functions.records import named
 from tillbook.jobs import backfill, issue, json_documents, land, late
 from tillbook.jobs.credit_notes import issue_credit_notes
-from tillbook.operators import exceptions, invoices
+from tillbook.operators import exceptions, invoices, refunds
+from tillbook.operators.requests import answer_requests
 from tillbook.operators.tickets import assemble_tickets
-from tillbook.plans.common import open_output, read_registry, read_scanned_lines, read_tickets
+from tillbook.plans.common import open_output, read_registry, read_sales, read_scanned_lines
 from tillbook.reports import customers
-from tillbook.sources.remote import RemoteTable, read_remote_sales
+from tillbook.sources.remote import read_remote_sales, remote_tables
+from tillbook.sources.scratch import new_folder
 from tillbook.sources.tables import (
     PointOfSale,
+    business_days,
     check_schema,
     read_fiscal_numbers,
     read_table,
@@ -38,9 +44,7 @@ def issue_invoices(
 
     With ``landed``, the feeds are read from that output folder of ``land_pos_history``.
     """
-    feeds = land.read_landed(open_output(spark, landed), date) if landed else ()
-    sales = PointOfSale.read(spark, folder, feeds)
-    selection = TicketSelection(date, store)
+    sales, selection = read_sales(spark, folder, landed, date=date), TicketSelection(date, store)
     tickets = issue.issue_invoices(sales, open_output(spark, output), selection, rules)
     return invoices.invoice_register(tickets, rules)
 
@@ -60,17 +64,21 @@ def remote_invoices(
     stores_table: str = "stores",
     tender_types_table: str = "tender_types",
     connections: int = 8,
+    settings: Mapping[str, str] | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Issue invoices straight from the point-of-sale database. Only the products are local."""
+    """Issue invoices straight from the point-of-sale database. Only the products are local.
+
+    ``settings``, such as ``user`` and ``password``, are those of the connection.
+    """
     names = {
-        "pos_scans": scans_table,
-        "tenders": tenders_table,
-        "fiscal_numbers": fiscal_table,
-        "stores": stores_table,
-        "tender_types": tender_types_table,
+        "table.pos_scans": scans_table,
+        "table.tenders": tenders_table,
+        "table.fiscal_numbers": fiscal_table,
+        "table.stores": stores_table,
+        "table.tender_types": tender_types_table,
     }
-    tables = {table: RemoteTable(url, name, connections) for table, name in names.items()}
+    tables = remote_tables(url, {**names, **(settings or {})}, connections)
     check_schema(spark, folder, "products")
     sales = read_remote_sales(tables, read_table(spark, folder, "products"), date, store)
     selection = TicketSelection(date, store, till, transaction)
@@ -85,17 +93,33 @@ def credit_notes(
     """Write a credit note for each refund that names an invoiced sale, and list all refunds."""
     check_schema(spark, folder, "refund_links")
     sales, links = PointOfSale.read(spark, folder), read_table(spark, folder, "refund_links")
-    return issue_credit_notes(sales, links, open_output(spark, output), rules).drop("reason")
+    statuses = issue_credit_notes(sales, links, open_output(spark, output), rules)
+    return statuses.drop("reason", "sale")
+
+
+def credit_note_balances(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """What is left of each sale after each of its credit notes, and which give back too much."""
+    check_schema(spark, folder, "refund_links")
+    sales, links = PointOfSale.read(spark, folder), read_table(spark, folder, "refund_links")
+    return refunds.credit_note_balances(refunds.refund_statuses(sales, links, rules), sales)
 
 
-def invoice_json(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each invoiced ticket with the JSON array of its invoices."""
-    return invoices.invoices_to_json(read_tickets(spark, folder, rules), rules)
+def invoice_json(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, landed: str | None = None
+) -> DataFrame:
+    """Each invoiced ticket, of the raw or ``landed`` feeds, with the JSON array of its invoices."""
+    tickets = assemble_tickets(read_sales(spark, folder, landed), rules)
+    return invoices.invoices_to_json(tickets, rules)
 
 
-def build_invoices(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each invoice as a nested row, with its values as the document prints them."""
-    return invoices.build_invoices(read_tickets(spark, folder, rules), rules=rules)
+def build_invoices(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, landed: str | None = None
+) -> DataFrame:
+    """Each invoice of the raw or ``landed`` feeds as a nested row, with its values as printed."""
+    tickets = assemble_tickets(read_sales(spark, folder, landed), rules)
+    return invoices.build_invoices(tickets, rules=rules)
 
 
 def nested_invoice_table(
@@ -118,10 +142,17 @@ def find_invoices(
     till: str | None = None,
     transaction: str | None = None,
     rules: Rules = DEFAULT_RULES,
+    landed: str | None = None,
+    url: str | None = None,
+    settings: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Build the invoices of a ticket on request. A part that is left out matches everything."""
-    sales = PointOfSale.read(spark, folder).select(TicketSelection(date, store, till, transaction))
-    tickets = assemble_tickets(sales, rules)
+    """Build the invoices of a ticket on request. A part that is left out matches everything.
+
+    The feeds are the folder's, or those ``landed`` in an output folder of ``land_pos_history``, or
+    those of the database at ``url``, whose user, password and table names are in ``settings``.
+    """
+    sales = read_sales(spark, folder, landed, url, settings, date, store)
+    tickets = assemble_tickets(sales.select(TicketSelection(date, store, till, transaction)), rules)
     return invoices.invoices_with_documents(tickets, rules).select(
         *TICKET, "invoice_id", "customer", "line_count", "payable_amount", "document"
     )
@@ -132,6 +163,48 @@ def invoice_for_ticket(spark: SparkSession, folder: str, rules: Rules = DEFAULT_
     return find_invoices(spark, folder, **asdict(EXAMPLE_TICKET), rules=rules)
 
 
+def request_invoice(
+    spark: SparkSession,
+    folder: str,
+    date: str,
+    store: str,
+    till: str,
+    transaction: str,
+    landed: str | None = None,
+    url: str | None = None,
+    settings: Mapping[str, str] | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """One row with a ticket's invoice JSON, or with the reason why there is none.
+
+    The feeds are chosen as for ``find_invoices``.
+    """
+    key = ticket_key(*(F.lit(part).cast("string") for part in (date, store, till, transaction)))
+    sales = read_sales(spark, folder, landed, url, settings, [] if date is None else date, store)
+    return answer_requests(spark.range(1).select(*named(key)), sales, rules)
+
+
+def answer_invoice_requests(
+    spark: SparkSession,
+    folder: str,
+    landed: str | None = None,
+    url: str | None = None,
+    settings: Mapping[str, str] | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Answer, as ``request_invoice`` would, each refund link's request for the invoice of its sale.
+
+    Without a ``landed`` folder or a ``url``, the feeds are first landed on shared storage.
+    """
+    check_schema(spark, folder, "refund_links")
+    if not (landed or url):
+        landed = new_folder(spark, "landed")
+        land.land_feeds(spark, folder, open_output(spark, landed))
+    requests = refunds.linked_sales(read_table(spark, folder, "refund_links"))
+    sales = read_sales(spark, folder, landed, url, settings, business_days(requests))
+    return answer_requests(requests, sales, rules).drop(*TICKET)
+
+
 def ticket_exceptions(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every reason why a ticket gives no invoice, a partial one or several."""
     return exceptions.ticket_exceptions(
@@ -211,7 +284,16 @@ def rebuild_late_tickets(
 
 
 def land_pos_history(
-    spark: SparkSession, folder: str, output: str | None = None, date: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    date: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Land the raw feeds under the ticket key by business date, and give control totals."""
-    return land.land_pos_history(spark, folder, open_output(spark, output), date)
+    """Land the raw feeds under the ticket key by business date, and give control totals.
+
+    Invoices are built from them in as many tasks as the first landing has ``buckets``.
+    """
+    written = open_output(spark, output)
+    land.land_feeds(spark, folder, written, date, buckets)
+    return land.control_totals(written)

@@ -1,9 +1,12 @@
 """Tax and sales reports, and the audits of tills and invoice numbers."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.config import DEFAULT_RULES, Rules
 from tillbook.jobs.extracts import write_reach_sketches
+from tillbook.operators.changes import current_documents
 from tillbook.operators.sketches import customer_reach
 from tillbook.plans.common import (
     open_output,
@@ -30,6 +33,15 @@ def monthly_vat_return(spark: SparkSession, folder: str, rules: Rules = DEFAULT_
     return tax.monthly_vat_return(read_consolidated(spark, folder), stores, rules)
 
 
+def vat_return_reconciliation(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """How much of each store's monthly VAT stands on accepted, pending, rejected or no invoices."""
+    stores, changes = read_tables(spark, folder, "stores", "document_changes")
+    lines = read_consolidated(spark, folder)
+    return tax.vat_return_reconciliation(lines, stores, current_documents(changes), rules)
+
+
 def bag_levy_report(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The plastic-bag levy per store and month."""
     return tax.bag_levy_report(read_consolidated(spark, folder), rules)
@@ -119,9 +131,11 @@ def remote_tender_totals(
     date: str | None = None,
     store: str | None = None,
     connections: int = 8,
+    settings: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Daily totals of the tenders in another database, checked against the local store list."""
-    tenders = RemoteTable(url, table, connections).read(spark, "tenders", date, store)
+    remote = RemoteTable(url, table, connections, settings or {})
+    tenders = remote.read(spark, "tenders", date, store)
     return tills.tender_totals_by_store(tenders, read_table(spark, folder, "stores"))
 
 

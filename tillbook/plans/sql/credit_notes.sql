@@ -1,4 +1,4 @@
--- uses: consolidate_lines, issue_invoices
+-- uses: consolidate_lines, issue_invoices, last_refund_links
 WITH refunds AS (
     SELECT
         fecha, almacen, terminal, trx, [fecha, almacen, terminal, trx] AS ticket,
@@ -12,17 +12,6 @@ numbers AS (
     SELECT [fecha, almacen, terminal, trx] AS ticket, min(invoice_id) AS invoice_id
     FROM issue_invoices
     GROUP BY ticket
-),
-links AS (
-    SELECT
-        [fecha_pos, almacen_pos, right('000' || terminal, 3), right('0000' || transaccion, 4)]
-            AS ticket,
-        [
-            fecha_venta, almacen_venta, right('000' || terminal_venta, 3),
-            right('0000' || transaccion_venta, 4)
-        ] AS sale
-    FROM refund_links
-    QUALIFY enlace_id = max(enlace_id) OVER (PARTITION BY ticket)
 )
 SELECT
     fecha, almacen, terminal, trx,
@@ -34,7 +23,7 @@ SELECT
     END AS status,
     note.invoice_id AS note_id, original.invoice_id AS original_invoice_id, line_count, net, vat
 FROM refunds
-LEFT JOIN links ON links.ticket = refunds.ticket
+LEFT JOIN last_refund_links AS links ON links.ticket = refunds.ticket
 LEFT JOIN numbers AS note ON note.ticket = refunds.ticket
 LEFT JOIN (FROM numbers ANTI JOIN refunds USING (ticket)) AS original
     ON original.ticket = links.sale AND original.ticket[1] <= refunds.fecha

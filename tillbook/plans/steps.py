@@ -30,6 +30,7 @@ from tillbook.plans.common import (
     open_output,
     read_changes,
     read_consolidated,
+    read_sales,
     read_sold_lines,
     read_tables,
 )
@@ -47,18 +48,20 @@ _LINE = (*TICKET, *lines.LINE_KEY)
 _DIMENSIONS = (*LISTS, "authority_codes", "customer_registry", "new_customers")
 
 
-def scan_sale_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The item scans as they are read, under the ticket key."""
-    return read_scans(spark, folder)
+def scan_sale_lines(spark: SparkSession, folder: str, landed: str | None = None) -> DataFrame:
+    """The raw or ``landed`` item scans as they are read, under the ticket key."""
+    return read_sales(spark, folder, landed).scans if landed else read_scans(spark, folder)
 
 
-def scan_tenders(spark: SparkSession, folder: str) -> DataFrame:
-    """The tenders as they are read, under the ticket key."""
-    return read_tenders(spark, folder)
+def scan_tenders(spark: SparkSession, folder: str, landed: str | None = None) -> DataFrame:
+    """The raw or ``landed`` tenders as they are read, under the ticket key."""
+    return read_sales(spark, folder, landed).tenders if landed else read_tenders(spark, folder)
 
 
-def scan_fiscal_numbers(spark: SparkSession, folder: str) -> DataFrame:
-    """The fiscal numbers as they are read, under the ticket key."""
+def scan_fiscal_numbers(spark: SparkSession, folder: str, landed: str | None = None) -> DataFrame:
+    """The raw or ``landed`` fiscal numbers as they are read, under the ticket key."""
+    if landed:
+        return read_sales(spark, folder, landed).fiscal_numbers
     return read_fiscal_numbers(spark, folder)
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tillbook.config import DEFAULT_RULES, Rules
 from tillbook.functions.dates import month_of, parse_business_date
 from tillbook.functions.headers import TEST_PROFILE
-from tillbook.functions.keys import TICKET
+from tillbook.functions.keys import TICKET, document_ticket_key
 from tillbook.functions.lines import MANDATE
 from tillbook.functions.money import EXACT_TOTAL, MONEY_TOTAL, share, total
+from tillbook.functions.records import named
 from tillbook.functions.text import product_key
 from tillbook.operators.context import with_store_profiles
 from tillbook.operators.lines import classify_lines
@@ -24,8 +25,7 @@ def monthly_vat_return(
         return total(F.when(condition, F.col(amount)))
 
     return (
-        with_store_profiles(classify_lines(lines, rules), stores, rules)
-        .where(~F.col("is_bag") & ~F.array_contains("profiles", TEST_PROFILE))
+        _declared(lines, stores, rules)
         .groupBy(
             month_of(F.col("fecha")).alias("month"),
             F.coalesce("kind", F.lit("unclassified")).alias("kind"),
@@ -43,6 +43,42 @@ def monthly_vat_return(
     )
 
 
+def vat_return_reconciliation(
+    lines: DataFrame, stores: DataFrame, documents: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The lines of the VAT return by month, store and the ``standing`` of their XML documents.
+
+    A ticket stands ``accepted`` if any of its documents is, and ``rejected`` if all of them are.
+    Otherwise it is ``pending``, or has ``no_document``.
+    """
+    status = F.col("estado")
+    standing = (
+        F.when(F.bool_or(status == rules.accepted_status), "accepted")
+        .when(F.bool_and(status.eqNullSafe(rules.rejected_status)), "rejected")
+        .otherwise("pending")
+    )
+    standings = documents.groupBy(*named(document_ticket_key())).agg(standing.alias("standing"))
+    tickets = _declared(lines, stores, rules).groupBy(*TICKET)
+    return (
+        tickets.agg(F.count("*").alias("lines"), *(total(it).alias(it) for it in ("neto", "iva")))
+        .join(standings, list(TICKET), "left")
+        .fillna("no_document", "standing")
+        .groupBy(month_of(F.col("fecha")).alias("month"), "almacen", "standing")
+        .agg(
+            F.count("*").alias("tickets"),
+            F.sum("lines").alias("line_count"),
+            total("neto").alias("base"),
+            total("iva").alias("vat"),
+        )
+    )
+
+
+def _declared(lines: DataFrame, stores: DataFrame, rules: Rules) -> DataFrame:
+    """The classified lines that belong in a VAT return."""
+    listed = with_store_profiles(classify_lines(lines, rules), stores, rules)
+    return listed.where(~F.col("is_bag") & ~F.array_contains("profiles", TEST_PROFILE))
+
+
 def bag_levy_report(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The bag levy per store and month, and the part that was not rung up as mandate goods."""
     is_bag = F.col("is_bag")

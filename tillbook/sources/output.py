@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from threading import Lock
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,6 +41,7 @@ class Table:
     partitioning: Partitioning | None = None
     key: tuple[str, ...] = ()
     combine: Callable[[DataFrame], DataFrame] | None = None
+    spread_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
@@ -49,6 +50,10 @@ class Table:
         """The partitions that the rows belong in."""
         return self.partitioning.folders_of(rows) if self.partitioning else [_WHOLE_TABLE]
 
+    def save(self, spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
+        """Write a new folder of the table."""
+        writer.save(path)
+
 
 def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match none of ``keys`` in all its columns. Null matches null."""
@@ -204,7 +209,7 @@ class Commit(Snapshot):
 
         path = self.new_path(table.name)
         writer = rows.write.format(table.format).options(**table.options).partitionBy(*by)
-        writer.save(self._folder.path(path))
+        table.save(self._spark, writer, self._folder.path(path))
 
         entry = self._tables.setdefault(table.name, {"partitions": {}})
         entry["schema"] = rows.drop(*by).schema.jsonValue()
@@ -220,7 +225,7 @@ def _arranged(table: Table, rows: DataFrame, shuffle: bool) -> DataFrame:
         return rows.sortWithinPartitions(*table.sort_by) if table.sort_by else rows
     by = table.partitioning.name
     rows = rows.withColumn(by, table.partitioning.value())
-    spread = rows.hint("rebalance", by) if shuffle else rows
+    spread = rows.hint("rebalance", by, *table.spread_by) if shuffle else rows
     return spread.sortWithinPartitions(by, *table.sort_by)
 
 
