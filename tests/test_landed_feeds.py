@@ -24,7 +24,9 @@ def landed(spark, messy, tmp_path_factory) -> str:
     """All days landed together, and then one of them again, in another number of lots."""
     output = str(tmp_path_factory.mktemp("landed") / "it's here")
     invoicing.land_pos_history(spark, messy, output, buckets=5)
-    invoicing.land_pos_history(spark, messy, output, date=DAYS[0])
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("tillbook.jobs.land.probe_tickets", lambda feeds: (False, 3))
+        invoicing.land_pos_history(spark, messy, output, date=DAYS[0])
     return output
 
 

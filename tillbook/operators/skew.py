@@ -18,14 +18,16 @@ def group_limit(rows: DataFrame) -> int:
 
 
 def probed_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The groups that a small probe sees, their ``count`` in it, and whether they may be ``hot``.
+    """The groups that a small probe sees, their likely ``size``, and whether they may be ``hot``.
 
     The probe only chooses a plan. Every row is processed whatever it finds.
     """
-    limit = group_limit(rows)
+    limit, share = group_limit(rows), 1.0
     if limit > _PROBED_ROWS:
-        rows, limit = rows.select(*keys).sample(_PROBED_ROWS / limit, seed=0), _PROBED_ROWS // 2
-    return rows.groupBy(*keys).count().withColumn("hot", F.col("count") > limit)
+        share, limit = _PROBED_ROWS / limit, limit / 2
+        rows = rows.select(*keys).sample(share, seed=0)
+    sizes = rows.groupBy(*keys).agg((F.count("*") / share).alias("size"))
+    return sizes.withColumn("hot", F.col("size") > limit)
 
 
 def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:

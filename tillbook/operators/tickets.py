@@ -57,6 +57,8 @@ NUMBER_FIELDS = (
     "rango_fin", "nro_terminal",
 )
 _ANY_NUMBER_OF_LOTS = 1 << 30
+# Each lot of a day becomes a file, so a day is not divided into lots of fewer rows than this.
+_MIN_LOT_ROWS = 25_000
 # Headers and fiscal rows need no order among slices, and are dealt to this many by their hash.
 _HASHED_SLICES = 256
 # The two lists of sums: the field that divides the lines, and what each line adds.
@@ -108,10 +110,12 @@ def probe_tickets(feeds: Iterable[DataFrame]) -> tuple[bool, int]:
     """Whether a ticket is hot, and how many lots keep the busiest day from crowding a partition."""
     keys = stack(feed.select(*TICKET) for feed in feeds)
     by_day = probed_groups(keys, TICKET).groupBy("fecha")
-    days = by_day.agg(F.bool_or("hot").alias("hot"), F.sum("count").alias("count"))
-    is_hot, share = days.agg(F.bool_or("hot"), F.max("count") / F.sum("count")).first()
+    days = by_day.agg(F.bool_or("hot").alias("hot"), F.sum("size").alias("size"))
+    is_hot, busiest, total = days.agg(F.bool_or("hot"), F.max("size"), F.sum("size")).first()
+    if not total:
+        return False, 1
     partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return bool(is_hot), ceil(2 * partitions * (share or 1))
+    return is_hot, ceil(busiest / max(total / (2 * partitions), _MIN_LOT_ROWS))
 
 
 def ticket_slices(sales: PointOfSale, rules: Rules = DEFAULT_RULES) -> DataFrame:
