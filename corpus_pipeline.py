@@ -13,7 +13,7 @@ from tillbook.llm.quality import clean_documents
 from tillbook.llm.queries import read_corpus_table, token_checksums
 from tillbook.llm.simhash import drop_near_duplicates
 from tillbook.sources.files import Folder
-from tillbook.sources.scratch import new_folder, staged
+from tillbook.sources.scratch import new_folder, staged, staging_scope
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -91,12 +91,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the folder's ``documents``, and write the token files to ``output``.
 
-    The mixture's ``schedule`` is written beside them. A stage that is given no rows gives none.
+    The mixture's ``schedule`` is written beside them. The tables between the stages are removed at
+    the end.
     """
     *selecting, (_, mix), (_, encode) = STAGES
     output = output or new_folder(spark, "tokens")
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in selecting:
-        docs = staged(stage(spark, docs, sf_dir))
-    docs = staged(mix(spark, docs, sf_dir, output))
-    return staged(encode(spark, docs, sf_dir, output))
+    with staging_scope(spark):
+        for _, stage in selecting:
+            docs = staged(stage(spark, docs, sf_dir))
+        docs = staged(mix(spark, docs, sf_dir, output))
+        read_back = encode(spark, docs, sf_dir, output)
+    return staged(read_back)

@@ -9,16 +9,14 @@ from pyspark.sql import DataFrame
 
 from tillbook.functions.keys import TICKET
 from tillbook.plans.statements import statement
-from tillbook.sources.schemas import SCHEMAS
 
 
 def query_tables(folder: str, sql: str) -> pa.Table:
-    """Run SQL in DuckDB over the source tables of a folder."""
+    """Run SQL in DuckDB over the tables of a folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            table = Path(folder) / f"{name}.parquet"
+        for table in Path(folder).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
-            database.read_parquet(str(files)).create_view(name)
+            database.read_parquet(str(files)).create_view(table.stem)
         return database.sql(sql).to_arrow_table()
 
 

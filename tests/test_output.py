@@ -1,4 +1,4 @@
-"""Output folders change atomically and delete nothing."""
+"""Output folders change atomically and delete nothing. Only staged tables are ever removed."""
 
 from pathlib import Path
 
@@ -10,6 +10,7 @@ from tests.support.faults import stopped
 from tillbook.sources import output as output_module
 from tillbook.sources.output import OutputFolder, Table, WriteConflict
 from tillbook.sources.partitions import BY_BUSINESS_DATE, GARBLED_DATE_FOLDERS
+from tillbook.sources.scratch import staged, staging_scope
 
 PLAIN = Table("plain")
 DAILY = Table("daily", BY_BUSINESS_DATE)
@@ -111,3 +112,16 @@ def test_jobs_share_a_folder_but_not_a_table(output, rows):
         quick.append(PLAIN, rows("('1', 'quick', 1)"))
     assert content(output.read(PLAIN)) == [("1", "quick", 1), ("1", "slow", 1)]
     assert content(output.read(DAILY)) == [("1", "quick", 1)]
+
+
+def test_a_scope_removes_just_what_was_staged_in_it(spark):
+    def stage() -> Path:
+        return Path(staged(spark.range(1)).inputFiles()[0].removeprefix("file:")).parent
+
+    before = stage()
+    with staging_scope(spark):
+        outer = stage()
+        with staging_scope(spark):
+            inner = stage()
+        assert outer.exists() and not inner.exists()
+    assert before.exists() and stage().exists() and not outer.exists()

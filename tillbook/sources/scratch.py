@@ -1,12 +1,17 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_STAGED_IN_SCOPE: ContextVar[list[str]] = ContextVar("staged_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -42,4 +47,18 @@ def staged(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "staged")
     rows.write.parquet(path)
+    _STAGED_IN_SCOPE.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the tables that ``staged`` has made in it, and no others."""
+    token = _STAGED_IN_SCOPE.set(made := [])
+    try:
+        yield
+    finally:
+        _STAGED_IN_SCOPE.reset(token)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+            files.delete(path, True)

@@ -138,7 +138,7 @@ class PointOfSale:
         """The same tables, with only the given tickets. Only their business days are read."""
         days, hashes = business_days(tickets), None
         if TICKET_HASH in self.scans.columns:
-            hashes = _few_values(tickets.select(ticket_hash()), _MAX_TICKETS_IN_FILTER)
+            hashes = few_values(tickets.select(ticket_hash()), _MAX_TICKETS_IN_FILTER)
         on_those_days = F.lit(True) if days is None else F.col("fecha").isin(days)
         return self._skipping_to(hashes).narrowed(
             lambda feed: feed.where(on_those_days).join(tickets, list(TICKET), "left_semi")
@@ -154,9 +154,10 @@ class PointOfSale:
 
 def business_days(tickets: DataFrame) -> list[str] | None:
     """The dates of some tickets, or ``None`` if they are so many that all may as well be read."""
-    return _few_values(tickets.select("fecha").dropna(), _MAX_DAYS_IN_FILTER)
+    return few_values(tickets.select("fecha").dropna(), _MAX_DAYS_IN_FILTER)
 
 
-def _few_values(column: DataFrame, limit: int) -> list | None:
+def few_values(column: DataFrame, limit: int) -> list | None:
+    """The distinct values of a table of one column, or ``None`` if there are more than so many."""
     values = [value for (value,) in column.distinct().take(limit + 1)]
     return values if len(values) <= limit else None

@@ -17,12 +17,13 @@ from tillbook.operators.tickets import assemble_tickets
 from tillbook.sources.output import Commit, OutputFolder, Table
 from tillbook.sources.partitions import BY_BUSINESS_DATE
 from tillbook.sources.scratch import staged
-from tillbook.sources.tables import PointOfSale
+from tillbook.sources.tables import PointOfSale, few_values
 from tillbook.streaming.runner import start, start_appending
 
 # The feeds, in the order of PointOfSale.feeds.
 _FEEDS = ("scan", "tender", "fiscal")
 _LAST_DELIVERY = "received_rows.last_delivery"
+_MAX_DELIVERIES_IN_FILTER = 1000
 
 
 def _sum_arrivals(arrivals: DataFrame) -> DataFrame:
@@ -82,8 +83,10 @@ def _rows_of_touched_tickets(batch: DataFrame, commit: Commit) -> DataFrame:
     touched = staged(arrived.select(*TICKET).distinct())
     days = commit.read(RECEIVED_ROWS, RECEIVED_ROWS.partitions_of(touched))
     earlier = look_up(days.where(F.col("delivery") < delivery), touched, TICKET, "left_semi")
-    deliveries = [row.delivery for row in earlier.select("delivery").distinct().collect()]
-    return arrived.unionByName(staged(earlier.where(F.col("delivery").isin(deliveries))))
+    deliveries = few_values(earlier.select("delivery"), _MAX_DELIVERIES_IN_FILTER)
+    if deliveries is not None:
+        earlier = earlier.where(F.col("delivery").isin(deliveries))
+    return arrived.unionByName(staged(earlier))
 
 
 def _invoice_columns(rules: Rules) -> list[Column | str]:

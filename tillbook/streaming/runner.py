@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillbook.sources.output import Commit, OutputFolder, Table
+from tillbook.sources.scratch import staging_scope
 
 
 def start(
@@ -20,7 +21,7 @@ def start(
     """Start a stream that runs at the interval ``every``, or without one until it has caught up.
 
     A batch's number is published together with what ``apply`` wrote for it. A batch that Spark
-    delivers again after a stop is recognised by that number.
+    delivers again after a stop is recognised by that number. What a batch stages goes with it.
     """
     progress = f"{name}.last_batch"
 
@@ -29,7 +30,8 @@ def start(
             # A stateful query advances its state only if the batch is read.
             batch.write.format("noop").mode("append").save()
             return
-        with _as_adaptive_as(output.spark, batch), output.commit() as commit:
+        spark = output.spark
+        with _as_adaptive_as(spark, batch), staging_scope(spark), output.commit() as commit:
             apply(batch, commit)
             commit.notes[progress] = number
 
