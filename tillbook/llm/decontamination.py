@@ -6,7 +6,7 @@ bounded size discards them where they are made, so only the hits are shuffled.
 
 A hit meets a bounded number of rows, however many items share a prompt. Items that have a seed
 among the same words are one row, a group. A seed that is still crowded is replaced, on both sides,
-by all the long seeds that hold it, which lose no overlap and have a single group each.
+by the long seeds of those overlaps that no other seed would find. Each of them has a single group.
 """
 
 from collections.abc import Iterator
@@ -98,7 +98,7 @@ class BenchmarkIndex:
             long = items.mapInArrow(partial(_long_item_seeds, seeds, crowded_filter), _ITEM_SEEDS)
             entries = staged(entries.join(crowded, "seed", "left_anti").union(long.distinct()))
 
-        least = F.min(F.struct("item_id"))["item_id"]
+        least = F.when(F.count("item_id") == F.count("*"), F.min("item_id"))
         group = F.struct(F.sum("copies"), F.bit_xor(F.xxhash64("item_id")), least).cast(_GROUP)
         grouped = entries.groupBy("seed", "item_words", "proves").agg(group.alias("group"))
         self._seeds, self._entries, self._postings = seeds, entries, staged(grouped)
@@ -174,8 +174,7 @@ def _long_item_seeds(
 ) -> Iterator[pa.RecordBatch]:
     for items in chunks(batches, "text", _BYTES_PER_STEP):
         words = HashedWords(items["text"], seeds, _BEYOND_ITEM)
-        positions = np.concatenate([crowded.passing(values) for values, _ in words.masked()])
-        for long_seeds in words.lengthened(positions):
+        for long_seeds in words.lengthened(crowded):
             yield from _entries(items, words, *long_seeds)
 
 
@@ -210,17 +209,15 @@ def _known_seeds(
     words: HashedWords, known: SeedFilter, crowded: SeedFilter | None, longest_whole: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
     """The starts and values of the seeds that pass the filter, and whether they are ordinary."""
-    ordinary, at_crowded = [], [np.arange(0)]
+    ordinary = []
     for values, _ in words.masked():
         starts = known.passing(values)
         ordinary.append((starts, values[starts]))
-        if crowded:
-            at_crowded.append(crowded.passing(values))
     yield *np.concatenate(ordinary, axis=1), True
     for values, _ in words.unmasked(longest_whole):
         starts = known.passing(values)
         yield starts, values[starts], False
-    for starts, values, _ in words.lengthened(np.concatenate(at_crowded)):
+    for starts, values, _ in words.lengthened(crowded) if crowded else ():
         passed = known.passing(values)
         yield starts[passed], values[passed], False
 

@@ -49,11 +49,7 @@ class SpacedSeeds:
         for mask in self.masks:
             if not (mask.startswith("1") and mask.endswith("1") and len(mask) <= self.window):
                 raise ValueError(f"mask {mask!r} must start and end with 1, and fit the window")
-        placements = [
-            {start + place for place in places}
-            for places in self.places
-            for start in range(self.window - places[-1])
-        ]
+        placements = self.placements.values()
         for replaced in combinations(range(self.window), self.substitutions):
             if not any(placement.isdisjoint(replaced) for placement in placements):
                 raise ValueError(f"no mask finds a window whose words {replaced} were replaced")
@@ -63,6 +59,15 @@ class SpacedSeeds:
         """For each mask, the places of the words that it hashes."""
         return [[place for place, bit in enumerate(mask) if bit == "1"] for mask in self.masks]
 
+    @property
+    def placements(self) -> dict[tuple[int, int], set[int]]:
+        """For each mask's number and each start that it can have in a window, its places there."""
+        return {
+            (number, start): {start + place for place in places}
+            for number, places in enumerate(self.places)
+            for start in range(self.window - places[-1])
+        }
+
     @property
     def lead(self) -> int:
         """How many words before a seed a window that holds it may begin."""
@@ -139,22 +144,31 @@ class HashedWords:
             values = values + self._hashes[place : place + len(values)] * factor
             yield values.view(np.int64), place + 1
 
-    def lengthened(self, positions: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Batches of the long seeds that can hold a seed at one of the positions.
+    def lengthened(self, crowded: SeedFilter) -> Iterator[tuple[np.ndarray, ...]]:
+        """Batches of the long seeds within which every ordinary seed is ``crowded``.
 
-        Each has their starts, their values and their numbers of words.
+        Any other overlap has an ordinary seed left to find it. A batch has the long seeds' starts,
+        their values and their numbers of words.
         """
+        seeds = self._seeds
+        is_crowded = np.zeros((len(seeds.masks), len(self._hashes)), bool)
+        for number, (values, _) in enumerate(self.masked()):
+            is_crowded[number, crowded.passing(values)] = True
+        positions = np.flatnonzero(is_crowded.any(axis=0) & self.is_word)
         if not len(positions):
             return
-        masks, window = self._seeds.long_masks.T, self._seeds.window
-        factors, weights = masks * _factors(b"place", window)[:, None], masks.sum(axis=0)
-        starts = np.unique(positions[:, None] - np.arange(self._seeds.lead + 1))
-        starts = starts[self.is_word[starts]]
+
+        masks, placements = seeds.long_masks.T, seeds.placements
+        numbers, shifts = np.array(list(placements)).T
+        lies_within = np.array([masks[list(places)].all(axis=0) for places in placements.values()])
+        factors, weights = masks * _factors(b"place", seeds.window)[:, None], masks.sum(axis=0)
+        starts = np.unique(positions[:, None] - np.arange(seeds.lead + 1))
         for some in np.array_split(starts, len(starts) * len(weights) // _SEEDS_PER_BATCH + 1):
-            places = some[:, None] + np.arange(window)
-            windows, fitting = np.nonzero(~(~self.is_word[places] @ masks))
-            values = (self._hashes[places] @ factors)[windows, fitting]
-            yield some[windows], values.view(np.int64), weights[fitting]
+            places = some[:, None] + np.arange(seeds.window)
+            has_free_seed = ~is_crowded[numbers, some[:, None] + shifts] @ lies_within
+            windows, needed = np.nonzero(~(has_free_seed | ~self.is_word[places] @ masks))
+            values = (self._hashes[places] @ factors)[windows, needed]
+            yield some[windows], values.view(np.int64), weights[needed]
 
     def once_each(
         self, positions: np.ndarray, values: np.ndarray, in_context: bool
