@@ -10,6 +10,7 @@ from tillbook.jobs.land import read_landed
 from tillbook.operators import lines
 from tillbook.operators.lookups import merged_registry
 from tillbook.operators.skew import clustered
+from tillbook.operators.tickets import assemble_tickets
 from tillbook.sources.output import OutputFolder
 from tillbook.sources.remote import read_remote_sales, remote_tables
 from tillbook.sources.scratch import new_folder
@@ -73,6 +74,13 @@ def read_sales(
     return PointOfSale.read(spark, folder)
 
 
+def read_tickets(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, landed: str | None = None
+) -> DataFrame:
+    """All tickets of the raw or ``landed`` feeds, assembled."""
+    return assemble_tickets(read_sales(spark, folder, landed), rules)
+
+
 def read_registry(spark: SparkSession, folder: str) -> DataFrame:
     """Both customer registries, merged."""
     return merged_registry(*read_tables(spark, folder, "customer_registry", "new_customers"))

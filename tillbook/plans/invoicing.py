@@ -15,7 +15,13 @@ from tillbook.jobs.credit_notes import issue_credit_notes
 from tillbook.operators import exceptions, invoices, refunds
 from tillbook.operators.requests import answer_requests
 from tillbook.operators.tickets import assemble_tickets
-from tillbook.plans.common import open_output, read_registry, read_sales, read_scanned_lines
+from tillbook.plans.common import (
+    open_output,
+    read_registry,
+    read_sales,
+    read_scanned_lines,
+    read_tickets,
+)
 from tillbook.reports import customers
 from tillbook.sources.remote import read_remote_sales, remote_tables
 from tillbook.sources.scratch import new_folder
@@ -110,16 +116,14 @@ def invoice_json(
     spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, landed: str | None = None
 ) -> DataFrame:
     """Each invoiced ticket, of the raw or ``landed`` feeds, with the JSON array of its invoices."""
-    tickets = assemble_tickets(read_sales(spark, folder, landed), rules)
-    return invoices.invoices_to_json(tickets, rules)
+    return invoices.invoices_to_json(read_tickets(spark, folder, rules, landed), rules)
 
 
 def build_invoices(
     spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, landed: str | None = None
 ) -> DataFrame:
     """Each invoice of the raw or ``landed`` feeds as a nested row, with its values as printed."""
-    tickets = assemble_tickets(read_sales(spark, folder, landed), rules)
-    return invoices.build_invoices(tickets, rules=rules)
+    return invoices.build_invoices(read_tickets(spark, folder, rules, landed), rules=rules)
 
 
 def nested_invoice_table(
