@@ -63,6 +63,20 @@ def test_a_hot_ticket_or_too_few_buckets_bring_the_shuffle_back(
     assert_same_rows(built, invoices)
 
 
+def test_landed_feeds_need_no_broadcast(spark, messy, landed, invoices, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert_same_rows(invoicing.invoice_json(spark, messy, landed=landed), invoices)
+
+
+def test_a_day_that_lacks_feeds_or_was_never_landed(spark, tmp_path):
+    folder, output = write_tables(tmp_path / "tables", tenders=[tender()]), str(tmp_path / "landed")
+    invoicing.land_pos_history(spark, folder, output)
+    outcomes = {"20240315": "incomplete", "20240316": "unknown", None: "bad_request"}
+    for date, outcome in outcomes.items():
+        answer = invoicing.request_invoice(spark, folder, date, "02", "7", "42", output).first()
+        assert (answer.outcome, answer.invoice_count, answer.json_texto) == (outcome, 0, None)
+
+
 def test_the_number_of_buckets_cannot_change(spark, messy, landed):
     with pytest.raises(ValueError, match="5 buckets"):
         invoicing.land_pos_history(spark, messy, landed, buckets=6)

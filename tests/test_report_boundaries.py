@@ -51,6 +51,20 @@ CASES = {
         "kind line_count sales_vat refund_vat vat_due",
         [("own", 2, 1900, -1900, 0)],
     ),
+    reports.vat_return_reconciliation: Case(
+        {
+            "pos_scans": [*(scan(trx=n) for n in "1234"), scan(trx="5", **VOID), scan(codigo=BAG)],
+            "document_changes": [
+                *(
+                    change(n, id_transaccion=n, transaccion=trx, estado=status)
+                    for n, (trx, status) in enumerate(zip("1122334", (4, 3, 4, 4, 4, 2, 3)))
+                ),
+                change(9, id_transaccion=6, op="DELETE"),
+            ],
+        },
+        "standing tickets vat",
+        [("accepted", 1, 1900), ("no_document", 2, 0), ("pending", 1, 1900), ("rejected", 1, 1900)],
+    ),
     reports.bag_levy_report: Case(
         {"pos_scans": [scan(trx="1"), scan(codigo=BAG, neto=60, indicat3="40"), scan(trx="2")]},
         "tickets bag_tickets levy misclassified_levy",
