@@ -109,7 +109,8 @@ class BenchmarkIndex:
         """Each seed of a document with each group that has it too."""
         texts = documents.select(document_key(), utf8("text").alias("text"))
         probes = texts.mapInArrow(self._probe, f"seed bigint, key {KEY_TYPE}, words binary")
-        return probes.join(self._postings, "seed")
+        # A broadcast would put hashing and verifying in one task, with two Python workers.
+        return probes.join(self._postings.hint("merge"), "seed")
 
     def overlaps(self, documents: DataFrame) -> DataFrame:
         """The ``hits`` that are overlaps: a document's ``key``, a ``group``, ``equal_words``."""
