@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 source tables. Its result is written as Parquet, and the next stage reads that.
+
+The stages share their executors, and the buffers that one needed for its Arrow batches stay beside
+the next one's. So unless the session has a size for those batches, a stage gives it a small one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +18,13 @@ from tillbook.llm.simhash import drop_near_duplicates
 from tillbook.sources.files import Folder
 from tillbook.sources.scratch import new_folder, staged, staging_scope
 
+_BATCH_SIZE_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(_BATCH_SIZE_SETTING, _BATCH_SIZE)
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove failing lines and rejected documents, among them those with a null or empty text.
@@ -23,6 +33,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     passes, and repeated rows stay repeated. No rows give none. Other columns pass through, whatever
     their names and nulls.
     """
+    _use_small_batches(spark)
     return clean_documents(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
@@ -33,6 +44,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     length is hashed whole, and a hash of the row breaks a tie. No rows give none. All columns pass
     through, whatever their names and nulls.
     """
+    _use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
@@ -42,6 +54,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A null or empty text overlaps nothing, one of any length is searched whole, and repeated rows
     share a fate. No rows give none. All columns pass through, whatever their names and nulls.
     """
+    _use_small_batches(spark)
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
@@ -76,6 +89,7 @@ def write_token_ids(
     are all written, null ids first. No rows give none, and other columns are ignored, whatever
     their names. Without ``output`` the files go to a new folder on shared storage.
     """
+    _use_small_batches(spark)
     return token_checksums(docs, output)
 
 
