@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import bag, odd_documents, prose, table
+from tillbook.llm.covering import cheapest_parts, covering_masks
 from tillbook.llm.hamming_trie import close_pairs, spanning_links
 from tillbook.llm.queries import simhash_groups
 from tillbook.llm.simhash import drop_near_duplicates, near_duplicate_groups
@@ -67,8 +68,29 @@ def test_the_walk_finds_each_close_pair_once(tries, distance):
     assert sorted(found) == sorted(pair for trie in tries for pair in within(trie, distance))
 
 
-@pytest.mark.parametrize("max_subtrie", [60, 1024])
-def test_dividing_a_dense_cluster_loses_no_link(spark, max_subtrie):
+@pytest.mark.parametrize("parts", range(1, 6))
+def test_any_four_errors_leave_a_mask_untouched(parts):
+    errors = np.array([sum(bits) for bits in combinations([1 << n for n in range(64)], 4)], "u8")
+    masks = np.array(covering_masks(range(64), 4, parts), "u8")
+    assert ((errors[:, None] & masks) == 0).any(axis=1).all()
+
+
+@given(st.sets(st.integers(0, 63), max_size=63), st.integers(0, 10**12))
+def test_the_cheapest_masks_cover_any_distance(errors, n_values):
+    masks = covering_masks(range(64), len(errors), cheapest_parts(64, len(errors), n_values))
+    assert any(not any(mask >> bit & 1 for bit in errors) for mask in masks)
+
+
+@pytest.mark.parametrize(("n_values", "n_masks"), [(0, 5), (10**7, 10), (10**11, 31)])
+def test_subtries_stay_small_as_the_corpus_grows(n_values, n_masks):
+    masks = covering_masks(range(64), 4, cheapest_parts(64, 4, n_values))
+    assert len(masks) == n_masks
+    assert all(n_values >> mask.bit_count() < 32 for mask in masks)
+
+
+@pytest.mark.parametrize(("max_subtrie", "parts"), [(60, None), (1024, None), (64, 2), (1024, 1)])
+def test_dividing_a_dense_cluster_loses_no_link(spark, configure, max_subtrie, parts):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
     chance = random.Random(3)
     centre = chance.getrandbits(64)
     flips = (sum(1 << bit for bit in chance.sample(range(64), 3 + n % 4)) for n in range(400))
@@ -76,7 +98,7 @@ def test_dividing_a_dense_cluster_loses_no_link(spark, max_subtrie):
     prints = spark.createDataFrame([(value,) for value in values], "fingerprint bigint")
     expected = groups_of(values, within(values, 4))
     assert 1 < len(set(expected.values())) < len(values)
-    assert groups_of(values, spanning_links(prints, 4, max_subtrie).collect()) == expected
+    assert groups_of(values, spanning_links(prints, 4, max_subtrie, parts).collect()) == expected
 
 
 def test_groups_agree_with_comparing_all_pairs(spark):

@@ -87,6 +87,18 @@ def groups(batches: Iterable[pa.RecordBatch], name: str) -> Iterator[pa.RecordBa
         yield pa.concat_batches(list(run))
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:
+    """The batches, cut anew so that none of their ``groups`` lies in two of them."""
+    held = []
+    for batch in filter(len, batches):
+        if last_start := np.flatnonzero(changes(batch[name].to_numpy()))[-1]:
+            yield pa.concat_batches([*held, batch[:last_start]])
+            held = []
+        held.append(batch[last_start:])
+    if held:
+        yield pa.concat_batches(held)
+
+
 def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The values of a binary column without nulls as one byte array, and their offsets in it."""
     column = column.cast(pa.large_binary())

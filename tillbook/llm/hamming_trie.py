@@ -1,15 +1,16 @@
 """Links 64-bit fingerprints that differ in few bits, by joining a binary trie with itself.
 
-Two nodes are walked down together. Each step at which they take different branches adds an error,
-and a pair of nodes is dropped, with everything below it, once it exceeds the budget.
-
-To spread the walk over a cluster, the bits are dealt into one block more than there may be errors,
-and a trie is built with each block on top. Linked fingerprints agree on a whole block, so in one of
-these tries they lie below the same node, and the subtries can be joined one by one. A subtrie that
-is too large is divided again in the same way, by the bits in which its members differ.
+A node settles the bits in which all its leaves agree, so each step down settles more. Two nodes are
+walked down together. Each bit that they settle differently adds an error, and the pair is dropped,
+with everything below it, once it exceeds the budget.
+
+To spread the walk over a cluster, a trie is built with each of some ``covering`` masks on top.
+Linked fingerprints agree under a whole mask, so in one of these tries they lie below the same node,
+and the subtries can be joined one by one. More fingerprints get wider masks, which keeps subtries
+small. One that is too large all the same is divided again, by the bits in which its members differ.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
 import numpy as np
@@ -17,53 +18,68 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import chunks, offsets_of, sizes_of
+from tillbook.llm.batches import changes, offsets_of, whole_groups
+from tillbook.llm.covering import cheapest_parts, covering_masks
 from tillbook.sources.scratch import staged
 
 BITS = 64
 MAX_SUBTRIE = 1024
 _SUBTRIE = ["mask", "prefix"]
-_LEAVES_PER_WALK = 1 << 14
-_PAIRS_PER_STEP = 1 << 13
+# The probe for large subtries sees about so many members of one that is just at the limit.
+_PROBED_MEMBERS = 32
+_PAIRS_PER_STEP = 1 << 15
+_ALL_BITS = ~np.uint64(0)
 
 
 def spanning_links(
-    fingerprints: DataFrame, max_distance: int, max_subtrie: int = MAX_SUBTRIE
+    fingerprints: DataFrame,
+    max_distance: int,
+    max_subtrie: int = MAX_SUBTRIE,
+    parts: int | None = None,
 ) -> DataFrame:
     """Pairs (``a``, ``b``) that connect what links of up to ``max_distance`` bits connect.
 
     ``fingerprints`` holds distinct longs in ``fingerprint``. The links within a subtrie are reduced
     to a forest where they are found, so a dense subtrie gives fewer pairs than it has members.
-    ``max_subtrie`` bounds the work of one task and does not change what is connected.
+
+    ``max_subtrie`` is about the size from which a subtrie is divided. ``parts`` is that of
+    ``covering_masks``, and follows from the number of fingerprints unless it is given. Neither
+    changes what is connected.
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must lie between 0 and {BITS - 1}")
-    subtries = reduce(DataFrame.union, _small_subtries(fingerprints, max_distance, max_subtrie))
+    parts = parts or cheapest_parts(BITS, max_distance, fingerprints.count())
+    levels = _small_subtries(fingerprints, max_distance, max_subtrie, parts)
+    # One long sorts fastest. Two subtries with the same hash are merely walked as one.
     return (
-        subtries.groupBy(*_SUBTRIE)
-        .agg(F.collect_set("fingerprint").alias("leaves"))
-        .where(F.size("leaves") > 1)
-        .select("leaves")
+        reduce(DataFrame.union, levels)
+        .select(F.xxhash64(*_SUBTRIE).alias("subtrie"), "fingerprint")
+        .repartition("subtrie")
+        .sortWithinPartitions("subtrie")
         .mapInArrow(partial(_join_subtries, max_distance), "a bigint, b bigint")
     )
 
 
 def _small_subtries(
-    fingerprints: DataFrame, max_distance: int, max_subtrie: int
+    fingerprints: DataFrame, max_distance: int, max_subtrie: int, parts: int
 ) -> Iterator[DataFrame]:
     """Level by level, the members of the subtries that need no further division.
 
-    A subtrie holds the fingerprints whose bits under ``mask`` equal ``prefix``.
+    A subtrie holds the fingerprints whose bits under ``mask`` equal ``prefix``. Its size is only
+    estimated, since it is joined whole whether or not it is divided first.
     """
 
     @F.arrow_udf("array<bigint>")
     def blocks_of(varying: pa.Array) -> pa.Array:
-        blocks = [_blocks(bits, max_distance + 1) for bits in varying.to_pylist()]
+        positions = ([n for n in range(BITS) if bits >> n & 1] for bits in varying.to_pylist())
+        blocks = [_blocks(bits, max_distance, max_distance + 1) for bits in positions]
         return pa.array(blocks, pa.list_(pa.int64()))
 
-    top_blocks = F.lit(_blocks(-1, max_distance + 1)).cast("array<bigint>").alias("blocks")
-    crowded = fingerprints.select("fingerprint", F.lit(0).cast("bigint").alias("mask"), top_blocks)
+    top_blocks = F.lit(_blocks(range(BITS), max_distance, parts)).cast("array<bigint>")
+    no_mask = F.lit(0).cast("bigint")
+    crowded = fingerprints.select("fingerprint", no_mask.alias("mask"), top_blocks.alias("blocks"))
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
+    one_in = max(max_subtrie // _PROBED_MEMBERS, 1)
     while True:
         members = (
             crowded.select("fingerprint", "mask", F.explode("blocks").alias("block"))
@@ -71,8 +87,9 @@ def _small_subtries(
             .withColumn("prefix", F.col("fingerprint").bitwiseAND(F.col("mask")))
         )
         large = staged(
-            members.groupBy(*_SUBTRIE)
-            .agg(F.count("*").alias("size"), varying.alias("varying"))
+            members.where(F.pmod(F.xxhash64("fingerprint"), one_in) == 0)
+            .groupBy(*_SUBTRIE)
+            .agg((F.count("*") * one_in).alias("size"), varying.alias("varying"))
             .where((F.col("size") > max_subtrie) & (F.bit_count("varying") > max_distance))
         )
         if large.isEmpty():
@@ -83,26 +100,34 @@ def _small_subtries(
         crowded = staged(members.join(divided, _SUBTRIE))
 
 
-def _blocks(mask: int, count: int) -> list[int]:
-    """The bits of a mask, dealt out in turn to so many masks."""
-    bits = [bit for bit in range(BITS) if mask >> bit & 1]
-    masks = [sum(1 << bit for bit in bits[first::count]) for first in range(count)]
-    return np.array(masks, np.uint64).view(np.int64).tolist()
+def _blocks(bits: Sequence[int], max_distance: int, parts: int) -> list[int]:
+    """The ``covering_masks`` as signed longs."""
+    return np.array(covering_masks(bits, max_distance, parts), np.uint64).view(np.int64).tolist()
 
 
 def _join_subtries(
     max_distance: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for subtries in chunks(batches, "leaves", _LEAVES_PER_WALK):
-        sizes = sizes_of(subtries["leaves"])
-        leaves = subtries["leaves"].flatten().to_numpy().view(np.uint64)
-        leaves = leaves[np.lexsort((leaves, np.repeat(np.arange(len(sizes)), sizes)))]
-        nodes, node_of = np.unique(leaves.view(np.int64), return_inverse=True)
-        roots = np.arange(len(nodes))
-        for a, b in close_pairs(leaves, offsets_of(sizes), max_distance):
-            _unite(roots, node_of[a], node_of[b])
-        linked = roots != np.arange(len(nodes))
-        yield pa.record_batch({"a": nodes[linked], "b": nodes[roots[linked]]})
+    for members in whole_groups(batches, "subtrie"):
+        leaves, bounds = _tries(members)
+        values, value_of = np.unique(leaves.view(np.int64), return_inverse=True)
+        roots = np.arange(len(values))
+        for a, b in close_pairs(leaves, bounds, max_distance):
+            _unite(roots, value_of[a], value_of[b])
+        linked = roots != np.arange(len(values))
+        yield pa.record_batch({"a": values[linked], "b": values[roots[linked]]})
+
+
+def _tries(members: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The leaves and bounds, as ``close_pairs`` takes them, of the subtries that have a pair."""
+    subtries = members["subtrie"].to_numpy()
+    leaves = members["fingerprint"].to_numpy().view(np.uint64)
+    leaves = leaves[np.lexsort((leaves, subtries))]
+    opens = changes(subtries)
+    distinct = opens | changes(leaves)
+    leaves, opens = leaves[distinct], opens[distinct]
+    sizes = np.diff(np.flatnonzero(opens), append=len(leaves))
+    return leaves[np.repeat(sizes > 1, sizes)], offsets_of(sizes[sizes > 1])
 
 
 def close_pairs(
@@ -110,45 +135,44 @@ def close_pairs(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The index pairs of leaves of one trie that are within the distance, a batch at a time.
 
-    Between two ``bounds`` lie the distinct leaves of a trie in ascending order. So a node is a
-    range of leaves, in which those with a zero in the next bit come first.
+    Between two ``bounds`` lie the distinct leaves of a trie in ascending order. Any two leaves part
+    at exactly one node, so the walk starts from the two children of every node.
     """
-    ones = [offsets_of((leaves >> bit) & 1) for bit in range(BITS)]
-    low, high = bounds[:-1], bounds[1:]
-    pending = [(BITS - 1, np.stack([low, high, low, high, np.zeros_like(low)]))]
+    bits, settled, children = _nodes(leaves, bounds)
+    pending = [children]
     while pending:
-        bit, pairs = pending.pop()
-        pairs = _child_pairs(pairs, ones[bit], max_distance)
+        a, b = pending.pop()
+        in_budget = np.bitwise_count((bits[a] ^ bits[b]) & settled[a] & settled[b]) <= max_distance
+        lower, higher = np.minimum(a, b)[in_budget], np.maximum(a, b)[in_budget]
+        arrived = higher < len(leaves)
+        yield lower[arrived], higher[arrived]
+
+        below = children.take(higher[~arrived] - len(leaves), axis=1)
+        pairs = np.stack([np.tile(lower[~arrived], 2), below.ravel()])
+        for first in range(0, pairs.shape[1], _PAIRS_PER_STEP):
+            pending.append(pairs[:, first : first + _PAIRS_PER_STEP])
 
-        # Below two single leaves nothing branches, so their remaining bits are counted at once.
-        a_low, a_high, b_low, b_high, _ = pairs
-        arrived = (a_high - a_low == 1) & (b_high - b_low == 1)
-        a, b = a_low[arrived], b_low[arrived]
-        close = (a != b) & (np.bitwise_count(leaves[a] ^ leaves[b]) <= max_distance)
-        yield a[close], b[close]
 
-        pairs = pairs.compress(~arrived, axis=1)
-        for first in range(0, pairs.shape[1], _PAIRS_PER_STEP):
-            pending.append((bit - 1, pairs[:, first : first + _PAIRS_PER_STEP]))
-
-
-def _child_pairs(pairs: np.ndarray, ones: np.ndarray, max_distance: int) -> np.ndarray:
-    """Take node pairs one bit down. Each unordered pair of children is kept once, if in budget."""
-    a_low, a_high, b_low, b_high, errors = pairs
-    a_split = a_high - (ones[a_high] - ones[a_low])
-    b_split = b_high - (ones[b_high] - ones[b_low])
-    children = np.concatenate(
-        [
-            (a_low, a_split, b_low, b_split, errors),
-            (a_split, a_high, b_split, b_high, errors),
-            (a_low, a_split, b_split, b_high, errors + 1),
-            (a_split, a_high, b_low, b_split, errors + 1),
-        ],
-        axis=1,
-    )
-    a_low, a_high, b_low, b_high, errors = children
-    alive = (a_low < a_high) & (b_low < b_high) & (a_low <= b_low) & (errors <= max_distance)
-    return children.compress(alive, axis=1)
+def _nodes(leaves: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Build the tries from below, with a node only where one branches. The leaves come first.
+
+    Returns the bits of one leaf below each node, the mask of the bits that the node settles, and
+    the two children of each node that is no leaf.
+    """
+    bits, settled = np.tile(leaves, 2), np.full(2 * len(leaves), _ALL_BITS)
+    tops, n_nodes, children = np.arange(len(leaves)), len(leaves), [np.empty((2, 0), np.int64)]
+    # Neighbours that part higher up have a wider gap. Halved, so that a trie's border is widest.
+    gaps = np.append((leaves ^ np.roll(leaves, 1)) >> 1, _ALL_BITS)
+    gaps[bounds] = _ALL_BITS
+    while len(siblings := np.flatnonzero(gaps[1:-1] < np.minimum(gaps[:-2], gaps[2:]))):
+        left, right = tops[siblings], tops[siblings + 1]
+        parents = tops[siblings] = np.arange(n_nodes, n_nodes + len(siblings))
+        bits[parents] = bits[left]
+        settled[parents] = settled[left] & settled[right] & ~(bits[left] ^ bits[right])
+        children.append(np.stack([left, right]))
+        n_nodes += len(parents)
+        tops, gaps = np.delete(tops, siblings + 1), np.delete(gaps, siblings + 1)
+    return bits, settled, np.hstack(children)
 
 
 def _unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
