@@ -107,6 +107,22 @@ def test_files_hold_every_row_in_order(spark, tmp_path, library_tokenizer, end_i
     assert one == [row for row in rows if row.doc_id == 3]
 
 
+@pytest.mark.parametrize("hot_id", [None, 0])
+def test_the_rows_of_one_id_spread_over_files(spark, tmp_path, library_tokenizer, hot_id):
+    documents = [(hot_id, prose(n % 2, 100)) for n in range(300)] + [(-1, "low"), (1, "high")]
+    write_token_files(table(spark, documents), str(tmp_path), 2, tokens_per_file=4000)
+
+    files = [pq.read_table(file) for file in sorted((tmp_path / "documents").glob("*.parquet"))]
+    stored = pa.concat_tables(files).to_pydict()
+    assert max(map(len, files)) < 75
+    assert stored["doc_id"] == sorted(stored["doc_id"], key=lambda n: (n is not None, n))
+    assert stored["start"] == [0, *accumulate(stored["n_tokens"][:-1])]
+    rows = read_token_files(spark, str(tmp_path)).collect()
+    assert bag((row.doc_id, *np.frombuffer(row.ids, "<u4").tolist()) for row in rows) == bag(
+        (doc_id, *library_tokenizer.encode(text).ids, 2) for doc_id, text in documents
+    )
+
+
 def test_no_documents_and_a_folder_in_use(spark, tmp_path):
     write_token_files(table(spark, []), str(tmp_path), 2)
     assert not read_token_files(spark, str(tmp_path)).collect()

@@ -33,6 +33,8 @@ MAX_FILES = 1 << 17
 # Large steps let many words share one look-up; small ones keep the coder's arrays in the cache.
 _TEXT_BYTES_PER_STEP = 1 << 22
 _CODER_BYTES_PER_STEP = 1 << 19
+# The order of the rows. It has no ties, so a file may end amid the rows of one id.
+_PLACE = ("has_id", "doc_id", "digest", "row")
 
 
 def write_token_files(
@@ -49,32 +51,36 @@ def write_token_files(
 
     A null or empty text is just the end id, and texts of any length are encoded whole. Bytes that
     are not UTF-8 become replacement characters. Every row is written, also if it is repeated. Null
-    ids come first, and rows with equal ids are ordered by their codes. No documents give empty
-    tables, other columns are ignored, and a folder that is in use is an error.
+    ids come first. Rows with equal ids are ordered by a hash of their tokens, and fill as many
+    files as they need. No documents give empty tables, other columns are ignored, and a folder that
+    is in use is an error.
     """
     spark = documents.sparkSession
     tokenizer = SharedTokenizer(spark, tokenizer_path)
     id_limit = max(tokenizer.vocabulary_size, end_id + 1)
     id_type = np.dtype("<u2" if id_limit <= 1 << 16 else "<u4")
     text = F.make_valid_utf8(utf8("text").cast("string")).cast("binary")
-    tokens = staged(
-        documents.select(doc_id(), text.alias("text")).mapInArrow(
-            partial(_tokenize, tokenizer, end_id, id_type),
-            "doc_id bigint, n_tokens bigint, ids binary",
-        )
+    tokenized = documents.select(doc_id(), text.alias("text")).mapInArrow(
+        partial(_tokenize, tokenizer, end_id, id_type), "doc_id bigint, n_tokens bigint, ids binary"
     )
+    place = {
+        "has_id": F.col("doc_id").isNotNull().cast("bigint"),
+        "digest": F.xxhash64("ids"),
+        "row": F.monotonically_increasing_id(),
+    }
+    tokens = staged(tokenized.withColumns(place))
 
     codebook = _codebook(tokens, id_limit, id_type, max_code_bits)
-    first_ids, file_starts = _plan_files(tokens, codebook, tokens_per_file)
+    first_places, file_starts = _plan_files(tokens, codebook, tokens_per_file)
     coded = tokens.mapInArrow(
-        partial(_encode, codebook, id_type, first_ids, file_starts),
-        "file int, file_start bigint, doc_id bigint, n_tokens bigint, "
+        partial(_encode, codebook, id_type, first_places, file_starts),
+        "file int, file_start bigint, doc_id bigint, digest bigint, n_tokens bigint, "
         "checkpoints array<bigint>, bits binary",
     )
-    so_far = Window.partitionBy("file").orderBy("doc_id", "bits", "n_tokens")
+    so_far = Window.partitionBy("file").orderBy("doc_id", "digest", "bits")
     end = F.sum("n_tokens").over(so_far.rowsBetween(Window.unboundedPreceding, 0))
     (
-        coded.repartitionById(len(first_ids) + 1, "file")
+        coded.repartitionById(len(first_places) + 1, "file")
         .withColumn("start", F.col("file_start") + end - F.col("n_tokens"))
         .select("doc_id", "start", "n_tokens", "checkpoints", "bits")
         .write.parquet(f"{path}/documents")
@@ -131,18 +137,24 @@ def _codebook(tokens: DataFrame, id_limit: int, id_type: np.dtype, max_code_bits
 def _plan_files(
     tokens: DataFrame, codebook: pa.Table, tokens_per_file: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The least ``doc_id`` of each file but the first, and the number of ids before each file."""
+    """The least ``_PLACE`` of each file but the first, and the number of ids before each file."""
     files = min(int(codebook["count"].to_numpy().sum()) // tokens_per_file + 1, MAX_FILES)
     plan = (
-        tokens.select("doc_id", "n_tokens")
-        .repartitionByRange(files, "doc_id")
+        tokens.select(*_PLACE, "n_tokens")
+        .repartitionByRange(files, *_PLACE)
         .withColumn("file", F.spark_partition_id())
         .groupBy("file")
-        .agg(F.min("doc_id").alias("first_id"), F.sum("n_tokens").alias("n_tokens"))
+        .agg(F.min(F.struct(*_PLACE)).alias("first"), F.sum("n_tokens").alias("n_tokens"))
+        .select("file", "first.*", "n_tokens")
         .toArrow()
         .sort_by("file")
     )
-    return plan["first_id"][1:].to_numpy(), offsets_of(plan["n_tokens"].to_numpy())
+    return _places(plan)[1:], offsets_of(plan["n_tokens"].to_numpy())
+
+
+def _places(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """Each row's ``_PLACE`` as a record, which NumPy orders as Spark does."""
+    return np.rec.fromarrays([rows[name].fill_null(0).to_numpy() for name in _PLACE])
 
 
 def _code_of(codebook: pa.Table) -> HuffmanCode:
@@ -152,7 +164,7 @@ def _code_of(codebook: pa.Table) -> HuffmanCode:
 def _encode(
     codebook: pa.Table,
     id_type: np.dtype,
-    first_ids: np.ndarray,
+    first_places: np.ndarray,
     file_starts: np.ndarray,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
@@ -160,14 +172,14 @@ def _encode(
     for documents in chunks(batches, "ids", _CODER_BYTES_PER_STEP):
         ids = flat_bytes(documents["ids"])[0].view(id_type)
         coded = code.encode(ids, documents["n_tokens"].to_numpy())
-        doc_ids = documents["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()
-        files = np.searchsorted(first_ids, doc_ids, "right").astype(np.int32)
+        files = np.searchsorted(first_places, _places(documents), "right").astype(np.int32)
         block_offsets = offsets_of(block_counts(coded.sizes))
         yield pa.record_batch(
             {
                 "file": files,
                 "file_start": file_starts[files],
                 "doc_id": documents["doc_id"],
+                "digest": documents["digest"],
                 "n_tokens": coded.sizes,
                 "checkpoints": list_column(coded.checkpoints, block_offsets),
                 "bits": binary_column(coded.data, coded.byte_offsets),
