@@ -64,9 +64,10 @@ def _unfinished_days(
 
 def _issue_days(sales: PointOfSale, output: OutputFolder, rules: Rules) -> None:
     tickets = staged_tickets(sales, rules)
+    totals = staged(_day_totals(tickets, rules))
     with output.commit() as commit:
-        replace_tickets(commit, tickets, tickets.select("fecha").distinct(), rules)
-        commit.append(FINISHED_DAYS, _day_totals(tickets, rules))
+        replace_tickets(commit, tickets, totals.select("fecha"), rules)
+        commit.append(FINISHED_DAYS, totals)
 
 
 def _day_totals(tickets: DataFrame, rules: Rules) -> DataFrame:

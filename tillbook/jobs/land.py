@@ -65,7 +65,7 @@ def land_feeds(
     on_date = F.lit(True) if date is None else F.col("fecha_pos") == date
     raw = {feed: read_table(spark, folder, feed).where(on_date) for feed in FEEDS}
     keyed = {feed: with_ticket_key(rows, feed) for feed, rows in raw.items()}
-    _, lots = probe_tickets(keyed.values())
+    lots = probe_tickets(keyed.values())[1]
     layout = {TICKET_HASH: ticket_hash(), "lot": F.pmod(ticket_hash(), F.lit(lots))}
     # A day is replaced in all three feeds, so that they always divide it into the same lots.
     days = staged(stack(rows.select("fecha_pos") for rows in raw.values()).toDF("fecha").distinct())

@@ -36,7 +36,7 @@ from tillbook.operators.lines import (
     sold_products,
 )
 from tillbook.operators.long_tickets import end_to_end, with_slices
-from tillbook.operators.skew import probed_groups
+from tillbook.operators.skew import partitions_for, probed_groups, shuffled
 from tillbook.operators.tenders import (
     PAYMENT_KEY,
     largest_allowances,
@@ -59,6 +59,8 @@ NUMBER_FIELDS = (
 _ANY_NUMBER_OF_LOTS = 1 << 30
 # Each lot of a day becomes a file, so a day is not divided into lots of fewer rows than this.
 _MIN_LOT_ROWS = 25_000
+# Lots are dealt by a hash. With fewer than these, a few waves of tasks would end very unevenly.
+_LOTS_PER_CORE = 16
 # Headers and fiscal rows need no order among slices, and are dealt to this many by their hash.
 _HASHED_SLICES = 256
 # The two lists of sums: the field that divides the lines, and what each line adds.
@@ -82,14 +84,17 @@ def assemble_tickets(
     result is used, and the work is done in slices in case a ticket is hot. With ``by_day`` each
     partition gets few business days, so it can go to date folders with no further shuffle.
     """
-    is_hot, lots = True, _ANY_NUMBER_OF_LOTS
+    is_hot, lots, partitions = True, _ANY_NUMBER_OF_LOTS, None
     if measure:
-        is_hot, lots = probe_tickets(sales.feeds)
+        is_hot, lots, partitions = probe_tickets(sales.feeds)
         sales = replace(sales, products=sold_products(sales.products, sales.scans))
     if is_hot or not sales.buckets:
         lot = F.pmod(ticket_hash(), F.lit(lots if by_day else _ANY_NUMBER_OF_LOTS))
         sales = sales.narrowed(lambda feed: feed.withColumn("lot", lot))
-    summed = _joined(ticket_slices(sales, rules)) if is_hot else _summed_whole(sales, rules)
+    if is_hot:
+        summed = _joined(ticket_slices(sales, rules, partitions), partitions)
+    else:
+        summed = _summed_whole(sales, rules, sales.buckets or partitions)
 
     tickets = with_store_profiles(summed.withColumns(_own_and_mandate()), sales.stores, rules)
     return (
@@ -106,31 +111,36 @@ def staged_tickets(sales: PointOfSale, rules: Rules = DEFAULT_RULES) -> DataFram
     return staged(assemble_tickets(sales, rules, by_day=True))
 
 
-def probe_tickets(feeds: Iterable[DataFrame]) -> tuple[bool, int]:
-    """Whether a ticket is hot, and how many lots keep the busiest day from crowding a partition."""
+def probe_tickets(feeds: Iterable[DataFrame]) -> tuple[bool, int, int | None]:
+    """Whether a ticket is hot, a number of lots, and the ``partitions_for`` the feeds' rows.
+
+    So many lots keep the busiest day from crowding a partition.
+    """
     keys = stack(feed.select(*TICKET) for feed in feeds)
     by_day = probed_groups(keys, TICKET).groupBy("fecha")
     days = by_day.agg(F.bool_or("hot").alias("hot"), F.sum("size").alias("size"))
     is_hot, busiest, total = days.agg(F.bool_or("hot"), F.max("size"), F.sum("size")).first()
     if not total:
-        return False, 1
-    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return is_hot, ceil(busiest / max(total / (2 * partitions), _MIN_LOT_ROWS))
+        return False, 1, None
+    partitions = partitions_for(keys.sparkSession, total)
+    tasks = partitions or int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = max(2 * tasks, _LOTS_PER_CORE * keys.sparkSession.sparkContext.defaultParallelism)
+    return is_hot, ceil(busiest / max(total / shares, _MIN_LOT_ROWS)), partitions
 
 
-def ticket_slices(sales: PointOfSale, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def ticket_slices(
+    sales: PointOfSale, rules: Rules = DEFAULT_RULES, partitions: int | None = None
+) -> DataFrame:
     """One sorted and summed row for each ``slice`` of each ticket, from feeds with a ``lot``."""
     detail = _detail(with_slices(_lines(sales, rules), sales.scans), "slice")
     dealt = F.pmod(F.hash("headers", "numbers"), _HASHED_SLICES)
     others = stack([_headers(sales, rules), _numbers(sales)]).withColumn("slice", dealt)
-    rows = stack([detail, others]).repartition(*TICKET, "slice")
+    rows = shuffled(stack([detail, others]), [*TICKET, "slice"], partitions)
     return _gathered(rows, "slice").withColumns(_slice_sums()).drop("detail")
 
 
-def _summed_whole(sales: PointOfSale, rules: Rules) -> DataFrame:
-    def in_lots(rows: DataFrame) -> DataFrame:
-        return rows.repartition(sales.buckets, *LOT) if sales.buckets else rows.repartition(*LOT)
-
+def _summed_whole(sales: PointOfSale, rules: Rules, partitions: int | None) -> DataFrame:
+    in_lots = partial(shuffled, keys=LOT, partitions=partitions)
     # Spark leaves out each of these shuffles where it sees that the rows are in their lots already.
     sales = sales.narrowed(in_lots)
     parts = _detail(_lines(sales, rules)), _headers(sales, rules), _numbers(sales)
@@ -145,9 +155,9 @@ def _gathered(rows: DataFrame, *also_by: str) -> DataFrame:
     return tickets.agg(*named(lists | _tender_sums() | _tender_and_number_facts()))
 
 
-def _joined(slices: DataFrame) -> DataFrame:
+def _joined(slices: DataFrame, partitions: int | None) -> DataFrame:
     """The tickets that some ``ticket_slices`` make up."""
-    tickets = slices.repartition(*LOT).groupBy(ticket_hash(), "lot", *TICKET)
+    tickets = shuffled(slices, LOT, partitions).groupBy(ticket_hash(), "lot", *TICKET)
     return tickets.agg(*named(_slices_together())).withColumns(_sums_of_slices())
 
 
