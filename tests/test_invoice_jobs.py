@@ -18,7 +18,7 @@ from tillbook.jobs.backfill import FINISHED_DAYS
 from tillbook.jobs.issue import INVOICES, WITHHELD_TICKETS, read_invoices
 from tillbook.jobs.json_documents import UNSTORABLE_TICKETS
 from tillbook.jobs.land import LANDED
-from tillbook.operators.tickets import assemble_tickets
+from tillbook.operators.tickets import assemble_tickets, staged_tickets
 from tillbook.plans import invoicing, steps
 from tillbook.sources.output import OutputFolder
 from tillbook.sources.schemas import FEEDS
@@ -176,6 +176,23 @@ def test_late_rows_are_merged_in(spark, messy, messy_rows, issued, tmp_path):
     assert_same_output(spark, output, issued)
 
 
+@pytest.mark.parametrize("sieved", [0, 1])
+def test_a_rebuild_searches_the_feeds_once(spark, tmp_path, monkeypatch, sieved):
+    def noted(sales, rules):
+        assembled.extend(sales.feeds)
+        return staged_tickets(sales, rules)
+
+    assembled = []
+    folder = sales_of(tmp_path / "tables", *(("20240315", "02", trx) for trx in "123"))
+    add_file(folder, "pos_scans", [scan(trx="2", codigo="7", fecha_carga=datetime(2024, 3, 20))])
+    monkeypatch.setattr("tillbook.jobs.late.staged_tickets", noted)
+    monkeypatch.setattr("tillbook.jobs.late.MAX_TICKETS_IN_SIEVE", sieved)
+    (invoice,) = invoicing.merge_late_rows(spark, folder, str(tmp_path / "output")).collect()
+    assert (invoice.trx, invoice.line_count) == ("0002", 2)
+    assert [feed.count() for feed in assembled] == [2, 1, 1]
+    assert not any(folder in file for feed in assembled for file in feed.inputFiles())
+
+
 def test_each_ticket_is_stored_once(spark, messy, messy_rows, tmp_path):
     with stopped(tmp_path):
         invoicing.store_json_invoices(spark, messy, str(tmp_path))

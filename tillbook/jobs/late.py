@@ -1,5 +1,6 @@
 """Corrects written invoices for rows that reached the warehouse after the nightly run."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT_RULES, Rules
 from tillbook.functions.dates import clock_time, is_late
-from tillbook.functions.keys import TICKET
+from tillbook.functions.keys import TICKET, ticket_hash
 from tillbook.functions.money import money
 from tillbook.jobs.issue import INVOICES, revise_tickets
 from tillbook.jobs.listings import publish_listing
@@ -18,6 +19,9 @@ from tillbook.sources.output import OutputFolder
 from tillbook.sources.scratch import staged
 from tillbook.sources.tables import PointOfSale
 
+# The hashes of so many tickets take 16 MB. More are not broadcast.
+MAX_TICKETS_IN_SIEVE = 2_000_000
+
 
 def on_time(sales: PointOfSale) -> PointOfSale:
     """The sales as the nightly runs saw them."""
@@ -36,11 +40,24 @@ def late_tickets(sales: PointOfSale, since: datetime | None = None) -> DataFrame
     return staged(rows.groupBy(*TICKET).agg(F.count("*").alias("late_rows")))
 
 
+def sieve_for(tickets: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps all rows of the tickets, and drops what others it can without a shuffle.
+
+    It goes by a hash of the key, so an exact join has to follow.
+    """
+    if tickets.count() > MAX_TICKETS_IN_SIEVE:
+        return lambda rows: rows
+    hashes = F.broadcast(tickets.select(ticket_hash().alias("_wanted")))
+    return lambda rows: rows.join(hashes, ticket_hash() == F.col("_wanted"), "left_semi")
+
+
 def rebuild_tickets(
     sales: PointOfSale, output: OutputFolder, tickets: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Issue the given tickets anew from all their rows; return the register of their invoices."""
-    rebuilt = staged_tickets(sales.of_tickets(tickets), rules)
+    # The assembly measures its feeds before it reads them, so the rows are picked out only once.
+    theirs = sales.narrowed(sieve_for(tickets)).of_tickets(tickets).narrowed(staged)
+    rebuilt = staged_tickets(theirs, rules)
     with output.commit() as commit:
         revise_tickets(commit, rebuilt, rules)
     publish_listing(output, INVOICES)

@@ -284,7 +284,8 @@ def rebuild_late_tickets(
     issued = issue.issue_invoices(late.on_time(sales), written, rules=rules)
     tickets = late.late_tickets(sales)
     after = late.rebuild_tickets(sales, written, tickets, rules)
-    return late.rebuild_report(tickets, invoices.invoice_register(issued, rules), after)
+    before = invoices.invoice_register(issued.transform(late.sieve_for(tickets)), rules)
+    return late.rebuild_report(tickets, before, after)
 
 
 def land_pos_history(
