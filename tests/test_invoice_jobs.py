@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -18,6 +19,7 @@ from tillbook.jobs.backfill import FINISHED_DAYS
 from tillbook.jobs.issue import INVOICES, WITHHELD_TICKETS, read_invoices
 from tillbook.jobs.json_documents import UNSTORABLE_TICKETS
 from tillbook.jobs.land import LANDED
+from tillbook.operators.skew import MAX_GROUP_ROWS_SETTING
 from tillbook.operators.tickets import assemble_tickets, staged_tickets
 from tillbook.plans import invoicing, steps
 from tillbook.sources.output import OutputFolder
@@ -116,6 +118,27 @@ def test_storing_a_new_day_assembles_only_that_day(spark, tmp_path, monkeypatch,
     assert len(list(Path(output).glob("json_documents/*/calendar_day=2024-03-15"))) == 2
 
 
+@pytest.mark.parametrize("largest_group", [100, 2])
+def test_storing_joins_no_feed_to_the_stored_keys_and_compresses_well(
+    spark, tmp_path, monkeypatch, configure, capsys, largest_group
+):
+    def explained(sales, *arguments, **options):
+        tickets = assemble_tickets(sales, *arguments, **options)
+        tickets.explain()
+        return tickets
+
+    folder = sales_of(tmp_path / "tables", *(("20240315", "02", trx) for trx in "1234567"))
+    stored = [json_document(id_transaccion=n, transaccion=trx) for n, trx in enumerate("229")]
+    add_file(folder, "json_documents", stored)
+    configure(MAX_GROUP_ROWS_SETTING, largest_group)
+    monkeypatch.setattr("tillbook.jobs.json_documents.assemble_tickets", explained)
+    table = steps.write_json_documents(spark, folder, str(tmp_path / "output"))
+    assert sorted(int(row.transaccion) for row in table.collect()) == [1, 2, 2, 3, 4, 5, 6, 7, 9]
+    assert not re.search("LeftAnti|LeftSemi", capsys.readouterr().out)
+    files = map(pq.read_metadata, tmp_path.glob("output/json_documents/*/*/*.parquet"))
+    assert {file.row_group(0).column(3).compression for file in files} == {"ZSTD"}
+
+
 def test_storing_a_day_opens_no_file_of_another(spark, tmp_path):
     days = [(day, store, "0001") for day in DAYS[:2] for store in ("01", "00001")]
     folder, output = sales_of(tmp_path / "tables", *days), tmp_path / "output"
