@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.config import DEFAULT_RULES, Rules
-from tillbook.functions.document import invoice_documents
+from tillbook.functions.document import invoices_json
 from tillbook.functions.keys import TICKET
 from tillbook.functions.money import or_zero
-from tillbook.functions.styles import AS_TEXT
-from tillbook.operators.invoices import as_json, invoice_summaries
+from tillbook.operators.invoices import invoice_summaries
 from tillbook.operators.joins import look_up, stack
 from tillbook.operators.tickets import assemble_tickets
-from tillbook.sources.output import Commit, OutputFolder, Table
+from tillbook.sources.output import FOR_DOCUMENTS, Commit, OutputFolder, Table
 from tillbook.sources.partitions import BY_BUSINESS_DATE
 from tillbook.sources.scratch import staged
 from tillbook.sources.tables import PointOfSale, few_values
@@ -24,6 +23,10 @@ from tillbook.streaming.runner import start, start_appending
 _FEEDS = ("scan", "tender", "fiscal")
 _LAST_DELIVERY = "received_rows.last_delivery"
 _MAX_DELIVERIES_IN_FILTER = 1000
+# No invoice is made from these raw columns once a row has its ticket key.
+_UNUSED_COLUMNS = (
+    "fecha_pos", "almacen_pos", "term", "trx_pos", "transaccion", "nro_transaccion", "fecha_carga",
+)
 
 
 def _sum_arrivals(arrivals: DataFrame) -> DataFrame:
@@ -34,8 +37,10 @@ def _sum_arrivals(arrivals: DataFrame) -> DataFrame:
 
 
 TICKET_ARRIVALS = Table("ticket_arrivals", BY_BUSINESS_DATE, combine=_sum_arrivals)
-RECEIVED_ROWS = Table("received_rows", BY_BUSINESS_DATE, sort_by=TICKET)
-LIVE_INVOICES = Table("live_invoices", BY_BUSINESS_DATE, key=TICKET, sort_by=TICKET)
+RECEIVED_ROWS = Table("received_rows", BY_BUSINESS_DATE, sort_by=("feed",))
+LIVE_INVOICES = Table(
+    "live_invoices", BY_BUSINESS_DATE, key=TICKET, sort_by=TICKET, options=FOR_DOCUMENTS
+)
 
 
 def start_invoices(
@@ -57,7 +62,7 @@ def start_invoices(
         commit.append(LIVE_INVOICES, tickets, _invoice_columns(rules))
 
     def tagged(feed: str, rows: DataFrame) -> DataFrame:
-        values = F.struct(*rows.drop(*TICKET).columns)
+        values = F.struct(*rows.drop(*TICKET, *_UNUSED_COLUMNS).columns)
         return rows.select(*TICKET, F.lit(feed).alias("feed"), values.alias(feed))
 
     return start(LIVE_INVOICES.name, stack(map(tagged, _FEEDS, sales.feeds)), output, apply, every)
@@ -97,7 +102,7 @@ def _invoice_columns(rules: Rules) -> list[Column | str]:
         F.array_min(summaries["invoice_id"]).alias("invoice_id"),
         "line_count",
         F.array_max(summaries["payable_amount"]).alias("payable_amount"),
-        as_json(invoice_documents(AS_TEXT, rules)).alias("json_texto"),
+        invoices_json(rules).alias("json_texto"),
     ]
 
 
