@@ -102,6 +102,17 @@ def test_a_plain_reader_finds_each_current_ticket_once(spark, tmp_path):
     assert listed() == [tickets[0], tickets[1], tickets[3]]
 
 
+def test_nested_invoices_are_written_straight_and_replace_their_days(spark, tmp_path, monkeypatch):
+    tickets = [(DAYS[0], "01", "0001"), (DAYS[0], "02", "0001"), (DAYS[1], "02", "0001")]
+    output = str(tmp_path / "output")
+    monkeypatch.setattr("tillbook.sources.scratch.shared_folder", lambda _: pytest.fail("staged"))
+    invoicing.nested_invoice_table(spark, sales_of(tmp_path / "all", *tickets), output)
+
+    unlisted_store = sales_of(tmp_path / "one", (DAYS[0], "03", "0001"))
+    table = invoicing.nested_invoice_table(spark, unlisted_store, output)
+    assert table.select("fecha", "almacen", "trx").collect() == tickets[2:]
+
+
 def test_storing_a_new_day_assembles_only_that_day(spark, tmp_path, monkeypatch, configure, capsys):
     def explained(sales, *arguments, **options):
         tickets = assemble_tickets(sales, *arguments, **options)
