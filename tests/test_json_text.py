@@ -1,5 +1,7 @@
 """Invoices that are joined from pieces are, byte for byte, what Spark's JSON writer prints."""
 
+import gzip
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -8,9 +10,14 @@ from tests.support.tables import BAG, fiscal_number, scan, tender, write_tables
 from tillbook import Rules
 from tillbook.functions.document import invoice_documents, invoices_json
 from tillbook.functions.json_text import as_json, escaped, json_object
+from tillbook.functions.keys import TICKET
 from tillbook.functions.styles import AS_TEXT
+from tillbook.jobs.issue import issue_invoices
+from tillbook.operators.invoices import is_invoiced
 from tillbook.plans import streams
 from tillbook.plans.common import read_tickets
+from tillbook.sources.output import OutputFolder
+from tillbook.sources.tables import PointOfSale
 
 # Deliberately garbled texts, made up for these tests.
 ODD_TEXTS = ['"', "\\", "\n", "\x00", "\x1f", "\x7f", "\u2028", "ñ", "😀", "\uFFFD", '"]', "", None]
@@ -62,3 +69,15 @@ def test_the_stream_keeps_its_rows_narrow_and_its_invoices_small(spark, garbled,
     assert "fecha_pos" not in [column.name for column in received.field("scan").type]
     files = map(pq.read_metadata, tmp_path.glob("live_invoices/*/*/*.parquet"))
     assert {file.row_group(0).column(8).compression for file in files} == {"ZSTD"}
+
+
+def test_issued_files_equal_those_of_the_json_writer(spark, garbled, tmp_path):
+    tickets = issue_invoices(PointOfSale.read(spark, garbled), OutputFolder(spark, str(tmp_path)))
+    assert not tickets.inputFiles()
+    documents = invoice_documents(AS_TEXT, Rules()).alias("invoices")
+    tickets.where(is_invoiced()).select(*TICKET, documents).write.json(str(tmp_path / "expected"))
+
+    issued = (gzip.decompress(it.read_bytes()) for it in tmp_path.glob("invoices/*/*/*.json.gz"))
+    expected = (file.read_bytes() for file in tmp_path.glob("expected/*.json"))
+    lines = sorted(b"".join(issued).splitlines())
+    assert lines and lines == sorted(b"".join(expected).splitlines())
