@@ -36,6 +36,13 @@ def test_invoices_read_each_table_once_and_stay_in_the_jvm(spark, sample, plan_o
     assert "Python" not in plan
 
 
+def test_lines_are_checked_and_numbered_without_lambdas(spark, messy, plan_of, configure):
+    configure("spark.sql.debug.maxToStringFields", 1000)
+    plan = plan_of(invoicing.build_invoices(spark, messy))
+    assert not re.search(r"(exists|transform)\(detail#", plan)
+    assert not re.search(r"Filter .*lambdafunction", plan)
+
+
 @pytest.mark.parametrize(
     "query", [invoicing.ticket_exceptions, blocks.mandate_totals, blocks.monetary_totals]
 )

@@ -19,11 +19,6 @@ def array_sum(items: Column, addend: Callable[[Record], Column]) -> Column:
     return F.aggregate(items, F.lit(None).cast(MONEY_TOTAL), add)
 
 
-def array_any(items: Column, condition: Callable[[Record], Column]) -> Column:
-    """Whether some struct of the array meets the condition."""
-    return F.exists(items, lambda item: condition(item.getField))
-
-
 def array_group_by(items: Column, key: str, summarise: Callable[[Column], Fields]) -> Column:
     """One struct per distinct value of a field, in order: the value and a summary of its items."""
 

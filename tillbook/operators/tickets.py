@@ -8,7 +8,7 @@ If a ticket may be too long for one task, the same work is first done on slices
 their sorted lists and their sums come together.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import replace
 from functools import cache, partial
 from math import ceil
@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT_RULES, Rules
 from tillbook.functions import faults, totals
-from tillbook.functions.arrays import array_any, array_flat_map, array_group_by, array_sum
+from tillbook.functions.arrays import array_flat_map, array_group_by, array_sum
 from tillbook.functions.headers import HEADER_KEY, is_payment
 from tillbook.functions.keys import LOT, TICKET, ticket_hash
 from tillbook.functions.lines import MANDATE_CLASS, goods_class
 from tillbook.functions.money import money
-from tillbook.functions.records import Fields, is_true, named, pick, struct_of
+from tillbook.functions.records import Fields, Record, is_true, named, pick, struct_of
 from tillbook.operators.context import with_store_profiles
 from tillbook.operators.joins import look_up, stack
 from tillbook.operators.lines import (
@@ -166,7 +166,7 @@ def _gathered(rows: DataFrame, *also_by: str) -> DataFrame:
     lists = {name: F.sort_array(F.collect_list(name)) for name in ("headers", "numbers", "detail")}
     # Collecting sorts the rows, and a leading number spares most comparisons of the key.
     tickets = rows.groupBy(ticket_hash(), "lot", *TICKET, *also_by)
-    return tickets.agg(*named(lists | _tender_sums() | _tender_and_number_facts()))
+    return tickets.agg(*named(lists | _tender_sums() | _line_facts() | _tender_and_number_facts()))
 
 
 def _joined(slices: DataFrame, partitions: int | None) -> DataFrame:
@@ -225,15 +225,19 @@ def _line_sums() -> Fields:
         "taxes": array_group_by(
             lines, "porcentaje", lambda group: totals.rate_totals(partial(array_sum, group))
         ),
-        **_line_facts(),
         **_printed(lines),
     }
 
 
 @cache
 def _line_facts() -> Fields:
-    lines = F.col("detail")
-    return faults.line_facts(partial(array_any, lines), partial(array_sum, lines))
+    """Aggregates over a ticket's rows of ``_detail``. Unlike lambdas, Spark compiles them."""
+    line = F.col("detail")
+
+    def any_line(condition: Callable[[Record], Column]) -> Column:
+        return F.bool_or(line.isNotNull() & condition(line.getField))
+
+    return faults.line_facts(any_line, lambda addend: F.sum(addend(line.getField)))
 
 
 @cache
@@ -247,7 +251,7 @@ def _slice_sums() -> Fields:
         return array_group_by(F.col("detail"), key, sums)
 
     trimmed = F.transform("detail", lambda line: struct_of(pick(line.getField, *PRINTED_DETAIL)))
-    return {name: summed(*how) for name, how in _SUMS.items()} | _line_facts() | {"lines": trimmed}
+    return {name: summed(*how) for name, how in _SUMS.items()} | {"lines": trimmed}
 
 
 @cache
@@ -275,12 +279,11 @@ def _sums_of_slices() -> Fields:
 
 def _printed(lines: Column) -> Fields:
     """The classified lines, numbered among all lines and then sorted as text: 1, 10, 11, 2."""
-
-    def numbered(line: Column, index: Column) -> Column:
-        line_id = (index + 1).cast("string")
-        return struct_of({"line_id": line_id} | pick(line.getField, *PRINTED_DETAIL))
-
-    classified = F.filter(F.transform(lines, numbered), lambda line: line["kind"].isNotNull())
+    line_ids = F.array_remove(F.sequence(F.lit(0), F.size(lines)), 0).cast("array<string>")
+    numbered = F.arrays_zip(*named({"line_id": line_ids} | pick(lines.getField, *PRINTED_DETAIL)))
+    # Spark interprets a filter and all that is below it, so only tickets that need one get it.
+    filtered = F.filter(numbered, lambda line: line["kind"].isNotNull())
+    classified = F.when(F.col("unclassified_line"), filtered).otherwise(numbered)
     line_count = F.size(F.array_compact(lines["kind"])).cast("bigint")
     return {"line_count": line_count, "lines": F.sort_array(classified)}
 
