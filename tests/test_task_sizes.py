@@ -5,7 +5,7 @@ import pytest
 from tests.support.compare import assert_same_rows, stated
 from tests.support.tables import change, fiscal_number, scan, tender, write_tables
 from tillbook.operators.skew import MAX_GROUP_ROWS_SETTING, PARTITION_ROWS_SETTING, partitions_for
-from tillbook.plans import invoicing
+from tillbook.plans import invoicing, reports
 
 
 @pytest.fixture(scope="module")
@@ -52,3 +52,9 @@ def test_a_backfill_sizes_its_tasks_by_all_three_feeds(
     manifest = invoicing.backfill_invoices(spark, folder)
     assert set(partition_counts) == {7}
     assert_same_rows(manifest, stated(folder, "backfill_invoices"))
+
+
+def test_the_rollup_sizes_its_tasks_by_the_scans(spark, folder, partition_counts):
+    result = reports.sales_rollup(spark, folder)
+    assert partition_counts == [6]
+    assert_same_rows(result, stated(folder, "sales_rollup"))
