@@ -5,7 +5,7 @@ import pytest
 from tests.support.compare import assert_same_rows, stated
 from tests.support.tables import change, fiscal_number, scan, tender, write_tables
 from tillbook.operators.skew import MAX_GROUP_ROWS_SETTING, PARTITION_ROWS_SETTING, partitions_for
-from tillbook.plans import invoicing, reports
+from tillbook.plans import invoicing, models, reports
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +58,12 @@ def test_the_rollup_sizes_its_tasks_by_the_scans(spark, folder, partition_counts
     result = reports.sales_rollup(spark, folder)
     assert partition_counts == [6]
     assert_same_rows(result, stated(folder, "sales_rollup"))
+
+
+def test_baskets_size_their_tasks_by_the_scans_and_then_the_frequent_ones(
+    spark, tmp_path, partition_counts
+):
+    scans = [scan(trx=str(n), codigo=code) for n in range(200) for code in ("a", "b", str(n))]
+    sets = models.frequent_baskets(spark, write_tables(tmp_path, pos_scans=scans))
+    assert partition_counts == [6, 4]
+    assert sets.collect() == [(["a", "b"], 2, 200, 1.0)]

@@ -14,6 +14,7 @@ from tillbook.config import DEFAULT_RULES, Rules
 from tillbook.functions.keys import TICKET
 from tillbook.functions.money import share
 from tillbook.operators.joins import look_up, stack
+from tillbook.operators.skew import partitions_for, shuffled
 from tillbook.sources.scratch import staged
 
 MIN_BASKETS = 5
@@ -30,8 +31,10 @@ def frequent_baskets(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     # At most ONE_BASKET_IN times as many products as the mean basket holds can be frequent. That
     # bounds what is gathered of a basket, however large it is.
     products = staged(held.groupBy("codigo").agg(F.count("*").alias("baskets")).where(is_frequent))
+    (gathered,) = products.agg(F.sum("baskets")).first()
+    partitions = partitions_for(lines.sparkSession, gathered or 0)
     projected = staged(
-        look_up(held, products, ["codigo"], "left_semi")
+        shuffled(look_up(held, products, ["codigo"], "left_semi"), TICKET, partitions)
         .groupBy(*TICKET)
         .agg(F.sort_array(F.collect_list("codigo")).alias("tail"))
         .where(F.size("tail") > 1)
