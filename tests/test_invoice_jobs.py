@@ -150,6 +150,15 @@ def test_storing_joins_no_feed_to_the_stored_keys_and_compresses_well(
     assert {file.row_group(0).column(3).compression for file in files} == {"ZSTD"}
 
 
+def test_storing_takes_no_lines_apart_into_columns(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillbook.sources.scratch.shared_folder", lambda _: str(tmp_path))
+    folder = sales_of(tmp_path / "tables", (DAYS[0], "01", "0001"))
+    (stored,) = steps.write_json_documents(spark, folder).collect()
+    files = list(tmp_path.glob("staged-*/*.parquet"))
+    assert files and not any("lines" in pq.read_schema(file).names for file in files)
+    assert stored.json_texto == invoicing.invoice_json(spark, folder).first().json_texto
+
+
 def test_storing_a_day_opens_no_file_of_another(spark, tmp_path):
     days = [(day, store, "0001") for day in DAYS[:2] for store in ("01", "00001")]
     folder, output = sales_of(tmp_path / "tables", *days), tmp_path / "output"
