@@ -5,7 +5,7 @@ import pytest
 from tests.support.compare import assert_same_rows, stated
 from tests.support.tables import change, fiscal_number, scan, tender, write_tables
 from tillbook.operators.skew import MAX_GROUP_ROWS_SETTING, PARTITION_ROWS_SETTING, partitions_for
-from tillbook.plans import invoicing, models, reports
+from tillbook.plans import invoicing, models, reports, steps
 
 
 @pytest.fixture(scope="module")
@@ -67,3 +67,9 @@ def test_baskets_size_their_tasks_by_the_scans_and_then_the_frequent_ones(
     sets = models.frequent_baskets(spark, write_tables(tmp_path, pos_scans=scans))
     assert partition_counts == [6, 4]
     assert sets.collect() == [(["a", "b"], 2, 200, 1.0)]
+
+
+def test_numbering_lines_sizes_its_tasks_by_the_scans(spark, folder, partition_counts):
+    result = steps.number_lines(spark, folder)
+    assert partition_counts == [6]
+    assert_same_rows(result, stated(folder, "number_lines"))
