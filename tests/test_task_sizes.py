@@ -73,3 +73,9 @@ def test_numbering_lines_sizes_its_tasks_by_the_scans(spark, folder, partition_c
     result = steps.number_lines(spark, folder)
     assert partition_counts == [6]
     assert_same_rows(result, stated(folder, "number_lines"))
+
+
+def test_lines_are_ordered_in_the_tasks_that_number_them(spark, folder, partition_counts):
+    result = steps.order_lines(spark, folder)
+    assert partition_counts == [result.rdd.getNumPartitions()] == [6]
+    assert_same_rows(result, stated(folder, "order_lines"))
