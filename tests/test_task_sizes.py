@@ -79,3 +79,9 @@ def test_lines_are_ordered_in_the_tasks_that_number_them(spark, folder, partitio
     result = steps.order_lines(spark, folder)
     assert partition_counts == [result.rdd.getNumPartitions()] == [6]
     assert_same_rows(result, stated(folder, "order_lines"))
+
+
+def test_the_vat_reconciliation_sizes_its_tasks_by_the_scans(spark, folder, partition_counts):
+    result = reports.vat_return_reconciliation(spark, folder)
+    assert partition_counts == [6]
+    assert_same_rows(result, stated(folder, "vat_return_reconciliation"))
