@@ -1,11 +1,18 @@
 """A larger input is given more tasks, not larger ones, and the same result."""
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, stated
 from tests.support.tables import change, fiscal_number, scan, tender, write_tables
+from tillbook.operators.lines import line_groups
+from tillbook.operators.ordering import OrderedGroups
 from tillbook.operators.skew import MAX_GROUP_ROWS_SETTING, PARTITION_ROWS_SETTING, partitions_for
-from tillbook.plans import invoicing, models, reports, steps
+from tillbook.plans import blocks, invoicing, models, reports, steps
+from tillbook.plans.common import read_clustered_scans
 
 
 @pytest.fixture(scope="module")
@@ -22,6 +29,26 @@ def folder(tmp_path_factory) -> str:
     )
 
 
+@pytest.fixture(scope="module")
+def with_hot_tickets(tmp_path_factory) -> str:
+    """Fifty tickets of twelve scans, one of 600 lines, and one whose only line has 300 scans."""
+    return write_tables(
+        tmp_path_factory.mktemp("hot"),
+        pos_scans=[
+            *(scan(trx=str(trx), codigo=str(n)) for trx in range(50) for n in range(12)),
+            *(scan(trx="50", codigo=str(n)) for n in range(600)),
+            *[scan(trx="51", codigo=None)] * 300,
+        ],
+        stores=[{"numero": "002"}],
+    )
+
+
+def largest_partition(rows: DataFrame) -> int:
+    # Whole rows are collected, so that Spark prunes no step from the plan.
+    placed = rows.withColumn("task", F.spark_partition_id()).collect()
+    return max(Counter(row.task for row in placed).values())
+
+
 @pytest.fixture
 def partition_counts(spark, configure, monkeypatch) -> list[int | None]:
     """The number of partitions of each shuffle that is asked for, at 100 rows to a task."""
@@ -81,6 +108,31 @@ def test_lines_are_ordered_in_the_tasks_that_number_them(spark, folder, partitio
     assert_same_rows(result, stated(folder, "order_lines"))
 
 
+@pytest.mark.parametrize(
+    "plan", [blocks.consolidate_lines, steps.describe_products, steps.order_lines]
+)
+def test_hot_tickets_leave_no_task_with_all_the_lines(
+    spark, with_hot_tickets, partition_counts, plan
+):
+    result = plan(spark, with_hot_tickets)
+    assert largest_partition(result) < 200
+    assert_same_rows(result, stated(with_hot_tickets, plan.__name__))
+
+
+def test_the_scans_of_a_hot_ticket_are_clustered_by_line(spark, tmp_path, partition_counts):
+    folder = write_tables(tmp_path, pos_scans=[scan(codigo=str(n)) for n in range(600)])
+    groups = line_groups(read_clustered_scans(spark, folder))
+    assert largest_partition(groups) < 200
+    assert groups.count() == 600
+
+
+def test_the_slices_of_a_hot_group_follow_its_rows(spark, partition_counts):
+    groups = OrderedGroups.of(spark.range(1000).withColumn("key", F.lit(0)), ["key"], ["id"])
+    numbered = groups.numbered("place").rows()
+    assert largest_partition(numbered) < 200
+    assert numbered.where(F.col("place") == F.col("id") + 1).count() == 1000
+
+
 def test_the_vat_reconciliation_sizes_its_tasks_by_the_scans(spark, folder, partition_counts):
     result = reports.vat_return_reconciliation(spark, folder)
     assert partition_counts == [6]

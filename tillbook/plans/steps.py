@@ -24,7 +24,7 @@ from tillbook.jobs.xml_store import read_documents
 from tillbook.operators import changes, context, lines, tenders, totals, validation
 from tillbook.operators.changes import DOCUMENT_ID
 from tillbook.operators.joins import look_up, stack
-from tillbook.operators.skew import has_hot_group
+from tillbook.operators.skew import Groups
 from tillbook.plans import blocks
 from tillbook.plans.common import (
     open_output,
@@ -145,8 +145,9 @@ def nest_lines(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -
 
 def order_lines(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each ticket's line ids in the order in which its invoice lists them."""
-    hot = has_hot_group(read_scans(spark, folder), TICKET)
-    ordered = lines.order_lines(blocks.detail_lines(spark, folder, rules), hot)
+    tickets = Groups.of(read_scans(spark, folder), TICKET)
+    parts = tickets.parts(blocks.detail_lines(spark, folder, rules), again=True)
+    ordered = stack(lines.order_lines(part.rows, part.hot, part.partitions) for part in parts)
     return ordered.select(*TICKET, "position", "line_id")
 
 
