@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, stated
 from tests.support.tables import change, fiscal_number, scan, tender, write_tables
+from tillbook.operators.changes import current_documents
 from tillbook.operators.lines import line_groups
 from tillbook.operators.ordering import OrderedGroups
 from tillbook.operators.skew import MAX_GROUP_ROWS_SETTING, PARTITION_ROWS_SETTING, partitions_for
 from tillbook.plans import blocks, invoicing, models, reports, steps
-from tillbook.plans.common import read_clustered_scans
+from tillbook.plans.common import read_changes, read_clustered_scans
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +41,29 @@ def with_hot_tickets(tmp_path_factory) -> str:
             *[scan(trx="51", codigo=None)] * 300,
         ],
         stores=[{"numero": "002"}],
+        document_changes=[
+            change(n, id_transaccion=n, transaccion=str(n), estado=n % 3 + 2) for n in range(40, 51)
+        ],
+    )
+
+
+@pytest.fixture(scope="module")
+def with_many_documents(tmp_path_factory) -> str:
+    """600 documents, of which 200 are filed under one ticket, and one more with 300 changes."""
+    return write_tables(
+        tmp_path_factory.mktemp("documents"),
+        pos_scans=[scan(trx=str(trx)) for trx in range(390, 410)],
+        stores=[{"numero": "002"}],
+        document_changes=[
+            *(
+                change(n, id_transaccion=n, transaccion=str(min(n, 400)), estado=n % 3 + 2)
+                for n in range(600)
+            ),
+            *(
+                change(n, id_transaccion=600, transaccion="401", estado=n % 5)
+                for n in range(600, 900)
+            ),
+        ],
     )
 
 
@@ -137,3 +161,25 @@ def test_the_vat_reconciliation_sizes_its_tasks_by_the_scans(spark, folder, part
     result = reports.vat_return_reconciliation(spark, folder)
     assert partition_counts == [6]
     assert_same_rows(result, stated(folder, "vat_return_reconciliation"))
+
+
+def test_the_vat_reconciliation_totals_hot_tickets_apart(spark, with_hot_tickets, partition_counts):
+    result = reports.vat_return_reconciliation(spark, with_hot_tickets)
+    # All scans by ticket, the hot tickets' scans by line, and the lines by ticket.
+    assert partition_counts == [15, 9, 15]
+    assert_same_rows(result, stated(with_hot_tickets, "vat_return_reconciliation"))
+
+
+def test_the_vat_reconciliation_sizes_its_tasks_by_changes_and_then_documents(
+    spark, with_many_documents, partition_counts
+):
+    result = reports.vat_return_reconciliation(spark, with_many_documents)
+    assert partition_counts == [None, 9, 7]
+    assert_same_rows(result, stated(with_many_documents, "vat_return_reconciliation"))
+
+
+def test_no_task_has_all_the_current_documents(spark, with_many_documents, partition_counts):
+    documents = current_documents(read_changes(spark, with_many_documents))
+    assert largest_partition(documents) < 200
+    statuses = sorted(documents.select("id_transaccion", "estado").collect())
+    assert statuses == [*((n, n % 3 + 2) for n in range(600)), (600, 4)]

@@ -15,7 +15,7 @@ from tillbook.functions.dates import clock_time
 from tillbook.functions.records import is_true, labels_where
 from tillbook.functions.text import fingerprint
 from tillbook.operators.ordering import OrderedGroups
-from tillbook.operators.skew import has_hot_group
+from tillbook.operators.skew import aggregated, has_hot_group
 
 DOCUMENT_ID = "id_transaccion"
 DOCUMENT_FIELDS = (
@@ -73,8 +73,10 @@ def not_deleted(latest: DataFrame) -> DataFrame:
 
 
 def current_documents(changes: DataFrame) -> DataFrame:
-    """The document table after all the changes."""
-    return not_deleted(latest_changes(changes))
+    """The document table after all the changes. A batch is measured, to size its tasks."""
+    if changes.isStreaming:
+        return not_deleted(latest_changes(changes))
+    return not_deleted(aggregated(changes, [DOCUMENT_ID], latest_changes))
 
 
 def documents_as_of(changes: DataFrame, moment: datetime) -> DataFrame:

@@ -5,9 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.config import DEFAULT_RULES, Rules
+from tillbook.functions.keys import TICKET
 from tillbook.jobs.extracts import write_reach_sketches
 from tillbook.operators.changes import current_documents
 from tillbook.operators.sketches import customer_reach
+from tillbook.operators.skew import Groups
 from tillbook.plans.common import (
     open_output,
     read_clustered_scans,
@@ -38,8 +40,9 @@ def vat_return_reconciliation(
 ) -> DataFrame:
     """How much of each store's monthly VAT stands on accepted, pending, rejected or no invoices."""
     stores, changes = read_tables(spark, folder, "stores", "document_changes")
-    lines = read_consolidated(spark, folder)
-    return tax.vat_return_reconciliation(lines, stores, current_documents(changes), rules)
+    tickets = Groups.of(read_scans(spark, folder), TICKET)
+    lines = read_consolidated(spark, folder, tickets)
+    return tax.vat_return_reconciliation(lines, stores, current_documents(changes), rules, tickets)
 
 
 def bag_levy_report(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -12,7 +12,9 @@ from tillbook.functions.money import EXACT_TOTAL, MONEY_TOTAL, share, total
 from tillbook.functions.records import named
 from tillbook.functions.text import product_key
 from tillbook.operators.context import with_store_profiles
+from tillbook.operators.joins import stack
 from tillbook.operators.lines import classify_lines
+from tillbook.operators.skew import Groups, aggregated
 
 
 def monthly_vat_return(
@@ -44,12 +46,17 @@ def monthly_vat_return(
 
 
 def vat_return_reconciliation(
-    lines: DataFrame, stores: DataFrame, documents: DataFrame, rules: Rules = DEFAULT_RULES
+    lines: DataFrame,
+    stores: DataFrame,
+    documents: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    tickets: Groups | None = None,
 ) -> DataFrame:
     """The lines of the VAT return by month, store and the ``standing`` of their XML documents.
 
     A ticket stands ``accepted`` if any of its documents is, and ``rejected`` if all of them are.
-    Otherwise it is ``pending``, or has ``no_document``.
+    Otherwise it is ``pending``, or has ``no_document``. ``tickets`` are the groups by which the
+    lines were merged; with them, a hot ticket does not enlarge the tasks of the others.
     """
     status = F.col("estado")
     standing = (
@@ -57,11 +64,15 @@ def vat_return_reconciliation(
         .when(F.bool_and(status.eqNullSafe(rules.rejected_status)), "rejected")
         .otherwise("pending")
     )
-    standings = documents.groupBy(*named(document_ticket_key())).agg(standing.alias("standing"))
-    tickets = _declared(lines, stores, rules).groupBy(*TICKET)
+    filed = documents.select(*named(document_ticket_key()), status)
+    standings = aggregated(
+        filed, TICKET, lambda rows: rows.groupBy(*TICKET).agg(standing.alias("standing"))
+    )
+    declared = _declared(lines, stores, rules)
+    parts = [part.rows for part in tickets.parts(declared, again=True)] if tickets else [declared]
+    sums = F.count("*").alias("lines"), *(total(it).alias(it) for it in ("neto", "iva"))
     return (
-        tickets.agg(F.count("*").alias("lines"), *(total(it).alias(it) for it in ("neto", "iva")))
-        .join(standings, list(TICKET), "left")
+        stack(it.groupBy(*TICKET).agg(*sums).join(standings, list(TICKET), "left") for it in parts)
         .fillna("no_document", "standing")
         .groupBy(month_of(F.col("fecha")).alias("month"), "almacen", "standing")
         .agg(
